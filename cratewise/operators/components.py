@@ -1,0 +1,75 @@
+"""Connected components of a graph whose nodes are ``long`` ids.
+
+Each pass lets the tasks replace the edges they hold by stars, and then links neighbouring stars with the
+large-star step of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Chains shrink
+geometrically, so the number of passes grows only with the logarithm of their length. No task needs to see a
+whole component, nor all the edges of one node.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cratewise.operators.skew import lookup
+from cratewise.workspace import materialize
+
+# The most edges that a task holds in memory at once.
+_EDGES_PER_CHUNK = 4_000_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For every ``node`` in a table of two node columns, the lowest node that it is linked to as ``component``.
+
+    A node that is linked only to itself gets no row.
+    """
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    while True:
+        links = materialize(links.hint("rebalance", "node").mapInArrow(_contract, "node long, parent long"))
+        if _are_stars(links):
+            labels = links.union(links.select("parent", "parent")).distinct()
+            return labels.toDF("node", "component")
+        links = _large_star(links)
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one parent only, counting a node that is a parent as its own."""
+    claims = links.union(links.select("parent", "parent")).groupBy("node")
+    return claims.agg((F.min("parent") < F.max("parent")).alias("is_torn")).where("is_torn").isEmpty()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link the higher neighbours of every node to its lowest neighbour."""
+    lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+    return lookup(links, lowest, ["parent"], "left").select("node", F.coalesce("grandparent", "parent").alias("parent"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        count += batch.num_rows
+        if count >= _EDGES_PER_CHUNK:
+            yield _stars(np.hstack(held))
+            held, count = [], 0
+    if held:
+        yield _stars(np.hstack(held))
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    """Link every node to the lowest node that these edges connect it to, by hooking and pointer jumping."""
+    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != (jumped := root[root])).any():
+            root = jumped
+    is_leaf = nodes != nodes[root]
+    return pa.record_batch([nodes[is_leaf], nodes[root][is_leaf]], names=["node", "parent"])

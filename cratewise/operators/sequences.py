@@ -1,0 +1,64 @@
+"""Row numbers and running totals over sequences too long for one task.
+
+A window sends each of its partitions to a single task. Here the rows are cut into ordered slices by range
+instead; every slice counts for itself, and then adds what the slices before it hold. That carry is one row per
+slice and sequence, so these functions suit a few long sequences. ``skew.per_group`` picks them for hot groups.
+"""
+
+from __future__ import annotations
+
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cratewise.workspace import materialize, small_frame
+
+
+def row_numbers(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each value of ``keys`` from 1, without gaps, as a ``long`` column."""
+    sliced = _slice(rows, keys, order_by)
+    runs = sliced.groupBy("_slice", "_sequence").agg(F.count("*").alias("_before"), F.min("_row").alias("_first"))
+    number = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    return _with_carry(sliced, runs, ["_before"]).select(*rows.columns, number.alias(name))
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add, under each given name, the sum of a non-null amount over the row and those before it."""
+    sliced = _slice(rows, keys, order_by)
+    carried = {name: f"_{name}_before" for name in amounts}
+    runs = sliced.groupBy("_slice", "_sequence").agg(*(F.sum(amounts[name]).alias(carried[name]) for name in amounts))
+    so_far = Window.partitionBy("_slice", *keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    sums = [(F.col(carried[name]) + F.sum(amounts[name]).over(so_far)).alias(name) for name in amounts]
+    return _with_carry(sliced, runs, list(carried.values())).select(*rows.columns, *sums)
+
+
+def assign_ids(rows: DataFrame, order_by: Sequence[Column | str] = (), start: int = 1) -> DataFrame:
+    """Add a dense ``id`` that counts up from ``start``.
+
+    With ``order_by`` the ids follow that order however the input is split. Without it no shuffle is needed.
+    """
+    return row_numbers(rows, [], order_by, "id").withColumn("id", F.col("id") + (start - 1))
+
+
+def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """Range bounds come from a sample, so the slices are written down before anything is counted."""
+    if order := [*keys, *order_by]:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    return sliced.withColumn("_sequence", F.struct(*keys) if keys else F.lit(0))
+
+
+def _with_carry(sliced: DataFrame, runs: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Join each row to its run, whose ``totals`` are turned into those of the earlier runs of its sequence."""
+    so_far: defaultdict[object, Counter] = defaultdict(Counter)
+    carried = []
+    for run in sorted(runs.collect(), key=lambda run: run["_slice"]):
+        earlier = so_far[run["_sequence"]]
+        carried.append([earlier[name] if name in totals else run[name] for name in runs.columns])
+        earlier.update({name: run[name] for name in totals})
+    carry = small_frame(sliced.sparkSession, carried, runs.schema)
+    return sliced.join(F.broadcast(carry), ["_slice", "_sequence"])

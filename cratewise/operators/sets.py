@@ -1,0 +1,73 @@
+"""Telling equal sets apart from different ones without ever gathering a set in one place.
+
+Folders, archives and texts are all compared as sets, and one of them may hold a large share of all items. A
+set's fingerprint is the XOR of 180 bits of the SHA-256 digests of its items. That is a plain aggregate, so it
+is combined before the shuffle and doesn't depend on order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cratewise.operators.skew import lookup
+from cratewise.workspace import materialize
+
+_LANES = 3
+_HEX_DIGITS_PER_LANE = 15
+
+
+def fingerprints(rows: DataFrame, keys: Sequence[str], item: Sequence[Column | str], **measures: Column) -> DataFrame:
+    """Per value of ``keys``: the ``fingerprint`` of its items, which must be distinct, and further aggregates."""
+    fields = (F.col(part) if isinstance(part, str) else part for part in item)
+    encoded = F.to_json(F.struct(*(field.alias(str(index)) for index, field in enumerate(fields))))
+    hex_lanes = (F.substring("_digest", 1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE) for lane in range(_LANES))
+    fingerprint = F.concat_ws("-", *(F.hex(F.bit_xor(F.conv(lane, 16, 10).cast("long"))) for lane in hex_lanes))
+    return (
+        rows.withColumn("_digest", F.sha2(encoded, 256))
+        .groupBy(*keys)
+        .agg(fingerprint.alias("fingerprint"), *(measure.alias(name) for name, measure in measures.items()))
+    )
+
+
+def with_equals(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``fingerprint`` repeats, with the number of ``copies`` and the ``first`` keys among them."""
+    summaries = materialize(summaries)
+    groups = summaries.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min(F.struct(*keys)).alias("first"))
+    return lookup(summaries, groups.where(F.col("copies") > 1), ["fingerprint"])
+
+
+class DistinctSets(NamedTuple):
+    """Sets with their equal copies folded together."""
+
+    owners: DataFrame
+    """Per owner: its keys as the struct ``owner``, ``set_id``, ``set_size``, ``set_weight`` and ``copies``."""
+    sets: DataFrame
+    """The same for only the lowest owner of each set."""
+    items: DataFrame
+    """Per set and item: ``set_id``, ``set_size``, ``item`` and ``weight``."""
+
+
+def distinct_sets(
+    rows: DataFrame, keys: Sequence[str], itemize: Callable[[DataFrame], DataFrame], min_size: int = 1
+) -> DistinctSets:
+    """Fold the owners, named by ``keys``, that have equal sets. Sets below ``min_size`` are left out.
+
+    ``itemize`` turns ``rows`` into one row per owner and distinct ``item`` with its ``weight``, and keeps the
+    other columns. A thousand copies of one album then cost a comparison no more than one copy does.
+    """
+    measured = fingerprints(itemize(rows), keys, ["item"], set_size=F.count("*"), set_weight=F.sum("weight"))
+    summaries = materialize(
+        measured.where(F.col("set_size") >= min_size)
+        .withColumns({"owner": F.struct(*keys), "owner_id": F.monotonically_increasing_id()})
+        .drop(*keys)
+    )
+    sets = summaries.groupBy("fingerprint", "set_size", "set_weight").agg(
+        F.min("owner").alias("owner"), F.min("owner_id").alias("set_id"), F.count("*").alias("copies")
+    )
+    owners = lookup(summaries.select("fingerprint", "owner"), sets.drop("owner"), ["fingerprint"])
+    items = itemize(lookup(rows, sets.select("owner.*", "set_id", "set_size"), keys))
+    return DistinctSets(owners.drop("fingerprint"), sets.drop("fingerprint"), items.select("set_id", "set_size", "item", "weight"))

@@ -1,0 +1,193 @@
+"""Exact Jaccard similarity between sets: all similar pairs, each set's nearest neighbour, and clusters.
+
+Candidates come from prefix and positional filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", WWW 2008). The items of a set are ordered from rare to common, and an item's *tail* is the number of
+items from it onwards. Two sets can share no more than the shorter tail of their first common item. A set is
+therefore posted only under its rare items, and an item that is in every set normally pairs nothing.
+
+An item can still be *crowded*, posted by many sets, as in a large family of near-copies. Pairing those would be
+quadratic. Instead each is compared with a few pivots, which settles most of them, and only the pairs that could
+still change the answer are formed after that. No similar pair is ever missed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cratewise.operators.components import connected_components
+from cratewise.operators.sets import DistinctSets
+from cratewise.operators.skew import blocked_join, lookup, per_group
+from cratewise.workspace import materialize
+
+# An item under which more sets than this are posted is crowded.
+CROWD_SIZE = 64
+
+
+class SetSimilarity:
+    """Two sets are similar if they share ``min_shared`` items and their Jaccard index reaches ``threshold``."""
+
+    def __init__(self, sets: DistinctSets, threshold: float, min_shared: int = 1, crowd_size: int = CROWD_SIZE):
+        if not 0 < threshold <= 1:
+            raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
+        self._sets = sets
+        self._threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self._min_shared = min_shared
+        self._crowd_size = crowd_size
+        self._tokens = _shared_tokens(sets.items)
+        self._sparse, self._crowded = self._postings()
+
+    def pairs(self) -> DataFrame:
+        """Every similar pair as ``owner_a`` below ``owner_b``, with ``shared``, ``shared_weight`` and ``jaccard``."""
+        candidates = self._sparse_candidates()
+        if self._crowded is not None:
+            candidates = candidates.union(self._crowded_candidates(self._crowded, _a("set_size") <= _b("set_size")))
+        equal = self._sets.sets.where(F.col("copies") > 1).select("set_id", "set_id", "set_size", "set_weight", F.lit(1.0))
+        set_pairs = materialize(self._verify(candidates).union(equal))
+        owners = materialize(self._sets.owners.select("set_id", "owner"))
+        paired = blocked_join(_side(owners, "b"), blocked_join(_side(owners, "a"), set_pairs, ["set_id_a"]), ["set_id_b"])
+        return paired.where((_a("set_id") != _b("set_id")) | (_a("owner") < _b("owner"))).select(
+            F.least(_a("owner"), _b("owner")).alias("owner_a"),
+            F.greatest(_a("owner"), _b("owner")).alias("owner_b"),
+            "shared",
+            "shared_weight",
+            "jaccard",
+        )
+
+    def nearest(self) -> DataFrame:
+        """Every owner with the ``match`` whose set is most similar without being equal, and their ``jaccard``."""
+        found = self._verify(self._cheap_candidates())
+        if self._crowded is not None:
+            found = materialize(found)
+            probes = lookup(self._crowded, self._best(found).select("set_id", "jaccard"), ["set_id"], "left")
+            could_improve = _jaccard(_most_shared()) > F.coalesce(_a("jaccard"), F.lit(0.0))
+            found = found.union(self._verify(self._crowded_candidates(materialize(probes), could_improve)))
+        return lookup(self._sets.owners, self._best(found), ["set_id"], "left")
+
+    def clusters(self) -> DataFrame:
+        """The owners that are similar to another, each with the id of its ``cluster``, through chains of any length."""
+        ends = ["set_id_a", "set_id_b"]
+        components = connected_components(self._verify(self._cheap_candidates()).select(*ends))
+        if self._crowded is not None:
+            sizes = components.groupBy("component").count()
+            settled = lookup(components, sizes.where(F.col("count") > self._crowd_size), ["component"], "left_semi")
+            labelled = materialize(lookup(self._crowded, settled.toDF("set_id", "component"), ["set_id"], "left"))
+            apart = F.coalesce(_a("component") != _b("component"), F.lit(True)) & (_a("set_size") <= _b("set_size"))
+            bridges = self._verify(self._crowded_candidates(labelled, apart, ["component"]))
+            components = connected_components(components.union(bridges.select(*ends)))
+        owners = lookup(self._sets.owners, components.toDF("set_id", "cluster"), ["set_id"], "left")
+        linked = owners.where(F.col("cluster").isNotNull() | (F.col("copies") > 1))
+        return materialize(linked.withColumn("cluster", F.coalesce("cluster", "set_id")))
+
+    def _reaches_threshold(self, shared: Column, union: Column) -> Column:
+        """Decided in whole numbers, so that a pair exactly at the threshold isn't lost to rounding."""
+        scaled = shared.cast("long") * self._threshold.denominator
+        return (shared >= self._min_shared) & (scaled >= union * self._threshold.numerator)
+
+    def _are_similar(self, shared: Column) -> Column:
+        return self._reaches_threshold(shared, _a("set_size") + _b("set_size") - shared)
+
+    def _postings(self) -> tuple[DataFrame, DataFrame | None]:
+        """Each set under each item of its prefix: the sparse items, and the crowded ones if there are any."""
+        common_first = [F.desc("frequency"), F.desc("token")]
+        ordered = per_group(self._tokens, ["set_id"], lambda rows, groups: groups.number(rows, common_first, "tail"))
+        prefixes = ordered.where(self._reaches_threshold(F.col("tail"), F.col("set_size")))
+        postings = materialize(prefixes.select("token", "set_id", "set_size", "tail"))
+        crowds = postings.groupBy("token").count().where(F.col("count") > self._crowd_size)
+        if crowds.isEmpty():
+            return postings, None
+        return tuple(materialize(lookup(postings, crowds, ["token"], how)) for how in ("left_anti", "left_semi"))
+
+    def _sparse_candidates(self) -> DataFrame:
+        met = _side(self._sparse, "a").join(_side(self._sparse, "b"), "token")
+        return _candidates(met.where((_a("set_id") < _b("set_id")) & self._are_similar(_most_shared())))
+
+    def _cheap_candidates(self) -> DataFrame:
+        """A linear number of pairs: those of sparse items, and every set of a crowd with two pivots.
+
+        One pivot serves the whole crowd. The other serves the sets with the same MinHash, so that several
+        families in one crowd each get their own. The best pivot is the set with the fewest items of its own.
+        """
+        candidates = self._sparse_candidates()
+        if self._crowded is None:
+            return candidates
+        min_hashes = self._tokens.groupBy("set_id").agg(F.min(F.xxhash64("token")).alias("min_hash"))
+        crowded = materialize(lookup(self._crowded, min_hashes, ["set_id"]))
+        pivot = F.min(F.struct((F.col("set_size") - F.col("tail")).alias("own"), "set_size", "set_id", "tail"))
+        for keys in (["token"], ["token", "min_hash"]):
+            pivots = crowded.groupBy(*keys).agg(pivot.alias("pivot")).select(*keys, "pivot.*")
+            met = lookup(_side(crowded, "a", keys), _side(pivots, "b", keys), keys)
+            candidates = candidates.union(_candidates(met.where(self._are_similar(_most_shared()))))
+        return candidates
+
+    def _crowded_candidates(self, postings: DataFrame, wanted: Column, labels: Sequence[str] = ()) -> DataFrame:
+        """The ``wanted`` pairs within crowds.
+
+        A set first meets the classes of its crowd's sets that agree in size, tail and ``labels``. A class that
+        is unwanted or can't be similar is dismissed at once, and only the others are opened into their sets.
+        """
+        classes = postings.select("token", "set_size", "tail", *labels).distinct()
+        met = blocked_join(_side(postings, "a"), _side(classes, "b"), ["token"])
+        open_classes = met.where(self._are_similar(_most_shared()) & wanted)
+        return _candidates(blocked_join(_side(postings, "b"), open_classes, _side(classes, "b").columns))
+
+    def _verify(self, candidates: DataFrame) -> DataFrame:
+        """Count the shared items of candidate pairs by joining, which works for sets of any size."""
+        items_a = self._tokens.select(F.col("set_id").alias("set_id_a"), "token")
+        items_b = self._tokens.select(F.col("set_id").alias("set_id_b"), "token", "weight")
+        counted = (
+            lookup(items_a, candidates.distinct(), ["set_id_a"])
+            .join(items_b, ["set_id_b", "token"])
+            .groupBy(*candidates.columns)
+            .agg(F.count("*").alias("shared"), F.sum("weight").alias("shared_weight"))
+        )
+        shared = F.col("shared")
+        return counted.where(self._are_similar(shared)).select(
+            "set_id_a", "set_id_b", "shared", "shared_weight", _jaccard(shared).alias("jaccard")
+        )
+
+    def _best(self, similar: DataFrame) -> DataFrame:
+        ways = [F.struct(F.col(f"set_id_{me}").alias("me"), F.col(f"set_id_{you}").alias("set_id")) for me, you in ("ab", "ba")]
+        directed = similar.select(F.inline(F.array(*ways)), "jaccard")
+        named = lookup(directed, self._sets.sets.select("set_id", "owner"), ["set_id"])
+        return named.groupBy(F.col("me").alias("set_id")).agg(
+            F.min_by("owner", F.struct(-F.col("jaccard"), "owner")).alias("match"), F.max("jaccard").alias("jaccard")
+        )
+
+
+def _shared_tokens(items: DataFrame) -> DataFrame:
+    """The items that are in several sets, each replaced by a unique number. Only these can be shared."""
+    repeated = items.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
+    dictionary = materialize(repeated.withColumn("token", F.monotonically_increasing_id()))
+    return materialize(lookup(items, dictionary, ["item"]).drop("item"))
+
+
+def _side(rows: DataFrame, side: str, keep: Sequence[str] = ("token",)) -> DataFrame:
+    return rows.toDF(*(name if name in keep else f"{name}_{side}" for name in rows.columns))
+
+
+def _a(name: str) -> Column:
+    return F.col(f"{name}_a")
+
+
+def _b(name: str) -> Column:
+    return F.col(f"{name}_b")
+
+
+def _most_shared() -> Column:
+    """The most that two posted sets can share if this is their first common item."""
+    return F.least(_a("tail"), _b("tail"))
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (_a("set_size") + _b("set_size") - shared)
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs of different sets in one form, the smaller set first."""
+    sides = [F.struct(side("set_size").alias("set_size"), side("set_id").alias("set_id")) for side in (_a, _b)]
+    ordered = met.where(_a("set_id") != _b("set_id")).select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b"))
+    return ordered.select("a.*", "b.*").toDF("set_size_a", "set_id_a", "set_size_b", "set_id_b")

@@ -1,0 +1,144 @@
+"""Joins and per-group work that stay balanced when one key holds a large share of the rows.
+
+File inventories are skewed by nature: every empty file has the same hash, one cover image sits in thousands
+of folders, and one library can dwarf the rest. All results here are exact; skew only changes the route.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cratewise.operators import sequences
+
+HOT_GROUP_ROWS_SETTING = "spark.cratewise.hotGroupRows"
+DEFAULT_HOT_GROUP_ROWS = 20_000
+
+# Only this many of the largest groups take the spread route, which bounds what it broadcasts. Any other group
+# then holds less than one part in this many of the rows, which is a fair share for a task.
+MAX_HOT_GROUPS = 10_000
+
+# How often the probe expects to meet a group that is just large enough to be hot.
+_PROBE_HITS = 200
+
+_BLOCK_ROWS = 256
+
+
+def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, which may have hot keys, to ``other``. NULL is a key like any other.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A plain join
+    to an aggregate by the same keys reuses the aggregate's partitioning and so is never split. The null-safe
+    condition gives the join shuffles of its own. Spark still broadcasts a side that it measures to be small.
+    """
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many join whose output, and not only its input, is spread evenly.
+
+    Adaptive execution sees only input sizes. So the ``left`` rows of each key are salted into as many blocks as
+    their number calls for, and the ``right`` rows are repeated for each block. A rare key has a single block.
+    """
+    counts = left.groupBy(*keys).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("_blocks"))
+    salted = lookup(left, counts, keys).withColumn("_block", F.pmod(F.xxhash64(*left.columns), "_blocks"))
+    repeated = lookup(right, counts, keys).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    on = [*keys, "_block"]
+    spread = salted.drop("_blocks").repartition(left.sparkSession.sparkContext.defaultParallelism, *on)
+    return spread.hint("merge").join(repeated.drop("_blocks"), on).drop("_block")
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The last row of each key. As an aggregate, it reduces a hot key before the shuffle."""
+    values = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_last")).select(*keys, "_last.*")
+
+
+@dataclass(frozen=True)
+class SmallGroups:
+    """Per-group steps for groups that fit a task: windows, which all share one shuffle."""
+
+    keys: Sequence[str]
+
+    def aggregate(self, rows: DataFrame, also_by: Sequence[str] = (), **values: Column) -> DataFrame:
+        """Add aggregates of each row's group, or of the part of it that agrees in ``also_by``."""
+        group = Window.partitionBy(*self.keys, *also_by)
+        return rows.withColumns({name: value.over(group) for name, value in values.items()})
+
+    def count_distinct(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the number of different non-null values that ``column`` has in each row's group."""
+        values = F.collect_set(column).over(Window.partitionBy(*self.keys))
+        return rows.withColumn(name, F.size(values).cast("long"))
+
+    def number(self, rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+        """Number the rows of each group from 1."""
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order_by)))
+
+    def running_totals(self, rows: DataFrame, order_by: Sequence[Column | str], **amounts: Column) -> DataFrame:
+        """Add the sum of each non-null amount over the row and those before it in its group."""
+        so_far = Window.partitionBy(*self.keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """The same steps for at most ``MAX_HOT_GROUPS`` groups of any size, whose rows stay spread over all tasks."""
+
+    keys: Sequence[str]
+
+    def aggregate(self, rows: DataFrame, also_by: Sequence[str] = (), **values: Column) -> DataFrame:
+        keys = [*self.keys, *also_by]
+        totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
+        return lookup(rows, totals if also_by else F.broadcast(totals), keys)
+
+    def count_distinct(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        return self.aggregate(rows, **{name: F.count_distinct(column)})
+
+    def number(self, rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+        return sequences.row_numbers(rows, self.keys, order_by, name).withColumn(name, F.col(name).cast("int"))
+
+    def running_totals(self, rows: DataFrame, order_by: Sequence[Column | str], **amounts: Column) -> DataFrame:
+        return sequences.running_totals(rows, self.keys, order_by, **amounts)
+
+
+Groups = SmallGroups | HotGroups
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Apply window-like ``work`` to the groups of ``rows`` without sending a hot group to one task.
+
+    ``work`` is called for the ordinary groups and, if there are any, again for the hot ones, each time with the
+    steps that suit them. ``rows`` is read more than once, so it should be a scan or a materialized table.
+    """
+    hot_hashes = _hot_key_hashes(rows, keys)
+    if not hot_hashes:
+        return work(rows.repartition(*keys), SmallGroups(keys))
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    ordinary = work(rows.where(~is_hot).repartition(*keys), SmallGroups(keys))
+    return ordinary.unionByName(work(rows.where(is_hot), HotGroups(keys)))
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``name``."""
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Up to this threshold, Spark keeps only each task's own best rows ahead of the window's shuffle.
+        numbered = SmallGroups(keys).number(rows, order_by, name)
+    else:
+        numbered = per_group(rows, keys, lambda part, groups: groups.number(part, order_by, name))
+    return numbered.where(F.col(name) <= count)
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that look hot in a sample. A miss in either direction costs only time."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    fraction = min(1.0, _PROBE_HITS / hot_rows)
+    hits = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
+    hot = hits.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
+    return [row.key_hash for row in hot.collect()]
