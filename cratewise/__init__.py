@@ -8,7 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Task functions travel with their tasks, so the package needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

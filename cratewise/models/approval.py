@@ -42,7 +42,8 @@ def with_traits(plan: DataFrame, entries: DataFrame, sep: str = "/") -> DataFram
 
 def score(described: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``score``, the probability of approval, to the rows of ``with_traits``."""
-    return model.transform(described).select(*described.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    approval = vector_to_array(F.col("probability"))[1]
+    return model.transform(described).select(*described.columns, approval.alias("score"))
 
 
 def suggest_approvals(catalog: Catalog, actions: DataFrame, test_from: datetime, sep: str = "/") -> DataFrame:
@@ -60,13 +61,11 @@ def suggest_approvals(catalog: Catalog, actions: DataFrame, test_from: datetime,
         )
         described = with_traits(catalog.plan, catalog.entries, sep)
         rows = materialize(described.join(labels, "entry_id", "left").fillna("unlabeled", "data_split"))
-        counts = {(split, label): count for split, label, count in rows.groupBy("data_split", "label").count().collect()}
-        train, test = ([counts.get((split, label), 0) for label in (0, 1)] for split in ("train", "test"))
+        train, test = _label_counts(rows)
         path = catalog.new_folder("approval_model") if all(train) else None
         if path:
             regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
-            model = fit_and_save(rows.where(F.col("data_split") == "train"), sum(train), regression, path, max_traits=100_000, min_rows_per_trait=10)
-            scored = score(rows, model)
+            scored = score(rows, fit_and_save(rows, sum(train), regression, path, max_traits=100_000))
         else:
             scored = rows.withColumn("score", F.lit(0.5))
         suggestions = catalog.stage("approval_suggestions", scored.select("entry_id", "data_split", "label", "score"))
@@ -76,3 +75,9 @@ def suggest_approvals(catalog: Catalog, actions: DataFrame, test_from: datetime,
     catalog.commit(suggestions, marks={"approval_model": quality})
     log.info("Approval model: %s", quality)
     return catalog.read("approval_suggestions")
+
+
+def _label_counts(rows: DataFrame) -> list[list[int]]:
+    """The numbers of rejections and approvals, for training and for testing."""
+    counts = {(split, label): count for split, label, count in rows.groupBy("data_split", "label").count().collect()}
+    return [[counts.get((split, label), 0) for label in (0, 1)] for split in ("train", "test")]

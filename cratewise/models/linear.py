@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from cratewise.workspace import materialize
 
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_TASK = 25_000
+
+# Rarer traits would only let the model memorize single rows.
+_MIN_ROWS_PER_TRAIT = 10
 
 
 def trait(name: str, *values: Column | str) -> Column:
@@ -22,19 +25,21 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0))
 
 
-def fit_and_save(
-    train: DataFrame, row_count: int, estimator: Estimator, path: str, max_traits: int, min_rows_per_trait: int
-) -> PipelineModel:
-    """Fit ``estimator`` to the ``label`` of rows with ``entry_id`` and ``traits``; return the model as saved.
+def fit_and_save(rows: DataFrame, train_rows: int, estimator: Estimator, path: str, max_traits: int) -> PipelineModel:
+    """Fit ``estimator`` to the ``label`` of the rows whose ``data_split`` is ``train``; return the model as saved.
 
     The model knows the ``max_traits`` most frequent traits. Vocabulary and row order are fixed by the data alone,
     so the same training rows give the same model however they are split.
     """
-    tasks = 1 + row_count // _ROWS_PER_TASK
-    rows = materialize(train.select("entry_id", "traits", "label").repartition(tasks, "entry_id").sortWithinPartitions("entry_id"))
-    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    train = materialize(
+        rows.where(F.col("data_split") == "train")
+        .select("entry_id", "traits", "label")
+        .repartition(1 + train_rows // _ROWS_PER_TASK, "entry_id")
+        .sortWithinPartitions("entry_id")
+    )
+    counts = train.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     frequent = counts.orderBy(F.desc("count"), "trait").take(max_traits)
-    vocabulary = [name for name, count in frequent if count >= min_rows_per_trait] or [frequent[0].trait]
+    vocabulary = [name for name, count in frequent if count >= _MIN_ROWS_PER_TRAIT] or [frequent[0].trait]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features", binary=True)
-    Pipeline(stages=[vectorizer, estimator]).fit(rows).write().save(path)
+    Pipeline(stages=[vectorizer, estimator]).fit(train).write().save(path)
     return PipelineModel.load(path)

@@ -42,7 +42,8 @@ def with_traits(entries: DataFrame) -> DataFrame:
 def estimate(described: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``estimated_bytes`` to the rows of ``with_traits``."""
     log_ratio = F.greatest(F.least("prediction", F.lit(_MAX_LOG_RATIO)), F.lit(-_MAX_LOG_RATIO))
-    return model.transform(described).select(*described.columns, (F.col("size_bytes") * F.exp(log_ratio)).alias("estimated_bytes"))
+    unpacked = F.col("size_bytes") * F.exp(log_ratio)
+    return model.transform(described).select(*described.columns, unpacked.alias("estimated_bytes"))
 
 
 def estimate_unpacked_sizes(catalog: Catalog, test_from: datetime) -> DataFrame:
@@ -61,16 +62,17 @@ def estimate_unpacked_sizes(catalog: Catalog, test_from: datetime) -> DataFrame:
         )
         known = lookup(with_traits(catalog.entries), listed.where(F.col("known_bytes") > 0), FILE, "left")
         rows = materialize(known.withColumns({"data_split": split, "label": _log_ratio("size_bytes")}))
-        train = rows.where(F.col("data_split") == "train")
-        train_rows = train.count()
+        train_rows = rows.where(F.col("data_split") == "train").count()
         path = catalog.new_folder("unpacked_size_model") if train_rows else None
         if path:
             regression = LinearRegression(regParam=0.01, solver="normal")
-            estimated = estimate(rows, fit_and_save(train, train_rows, regression, path, max_traits=1_000, min_rows_per_trait=8))
+            estimated = estimate(rows, fit_and_save(rows, train_rows, regression, path, max_traits=1_000))
         else:
             estimated = rows.withColumn("estimated_bytes", F.col("size_bytes").cast("double"))
-        sizes = catalog.stage("unpacked_sizes", estimated.select("entry_id", "data_split", "size_bytes", "known_bytes", "estimated_bytes"))
-    errors = sizes.read(catalog.spark).where(F.col("data_split") == "test").agg(
+        reported = ["entry_id", "data_split", "size_bytes", "known_bytes", "estimated_bytes"]
+        sizes = catalog.stage("unpacked_sizes", estimated.select(*reported))
+    held_out = sizes.read(catalog.spark).where(F.col("data_split") == "test")
+    errors = held_out.agg(
         F.count("*").alias("test_rows"),
         F.avg(F.abs(_log_ratio("estimated_bytes"))).alias("test_error"),
         F.avg(F.abs(_log_ratio("size_bytes"))).alias("plain_guess_error"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cratewise.functions.catalog import flag
 from cratewise.functions.text import starts_with_folded
 from cratewise.operators.planning import is_approved, is_flagged
-from cratewise.operators.skew import latest, lookup, top_per_group
+from cratewise.operators.skew import latest, top_per_group
 
 # What stands between a row's reason and the label of the rule that approved it.
 APPROVAL_NOTE = "; auto-verified: "
@@ -37,15 +37,17 @@ class ApprovalRule:
     """It lies somewhere below this absolute folder, ignoring the case of A to Z."""
     keeper_root: str | None = None
     """Its keeper is in this library."""
-    where: Column | None = None
-    """Any further condition on the columns of the plan."""
+    where: Column | str | None = None
+    """Any further condition on the columns of the plan, as a column or as SQL."""
 
     def __post_init__(self) -> None:
         if all(value is None for value in (self.root, self.group_size, self.folder, self.keeper_root, self.where)):
             raise ValueError(f"The rule {self.label!r} has no condition and would approve every deletion.")
 
     def matches(self, library_ids: Mapping[str, int], sep: str) -> Column:
-        condition = F.lit(True) if self.where is None else self.where
+        condition = F.lit(True)
+        if self.where is not None:
+            condition &= F.expr(self.where) if isinstance(self.where, str) else self.where
         if self.root is not None:
             condition &= F.col("library_id") == F.lit(library_ids.get(self.root))
         if self.group_size is not None:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import CONTENT, flag, has_hash, is_file, is_hashed_file, total
 from cratewise.functions.paths import folder_path, join_path
-from cratewise.operators.skew import lookup
+from cratewise.operators.skew import CountDistinct, Groups, lookup, per_group
+from cratewise.workspace import materialize
 
 DUP_CHECK_COLUMNS = ["filename", "folder_path", "size_bytes", "hash_value"]
 
@@ -40,9 +41,15 @@ def duplicate_keys(entries: DataFrame, library_ids: Sequence[int] | None = None)
     return content_counts(entries, library_ids).where(F.col("copies") > 1)
 
 
+def sharing(rows: DataFrame, keys: Sequence[str], name: str, **values: Column | CountDistinct) -> DataFrame:
+    """The rows that agree with another in ``keys``, with their group's size as ``name`` and further aggregates."""
+    counted = per_group(rows, keys, lambda part, groups: groups.aggregate(part, **{name: F.count("*")}, **values))
+    return counted.where(F.col(name) > 1)
+
+
 def duplicate_files(entries: DataFrame, library_ids: Sequence[int] | None = None) -> DataFrame:
-    """Every entry that has an exact copy, including the one that will be kept."""
-    return lookup(eligible_files(entries, library_ids), duplicate_keys(entries, library_ids), CONTENT, "left_semi")
+    """Every entry that has an exact copy, including the one that will be kept, with its number of ``copies``."""
+    return sharing(eligible_files(entries, library_ids), CONTENT, "copies")
 
 
 def locate(files: DataFrame, libraries: DataFrame, sep: str = "/") -> DataFrame:
@@ -73,13 +80,14 @@ def top_duplicate_groups(duplicates: DataFrame, k: int = 10) -> DataFrame:
 
 def duplicate_groups(entries: DataFrame) -> DataFrame:
     """One row per duplicated content: its copies, paths and libraries, and the space that the spares take."""
-    # Most contents are unique. Dropping them first keeps their paths out of the distinct counts.
-    groups = duplicate_files(entries).groupBy(*CONTENT).agg(
-        F.count("*").alias("copies"),
-        F.count_distinct("full_path").alias("path_count"),
-        F.count_distinct("library_id").alias("library_count"),
-    )
-    return groups.withColumn("redundant_bytes", F.col("size_bytes") * (F.col("copies") - 1))
+
+    def summarize(files: DataFrame, groups: Groups) -> DataFrame:
+        return groups.summarize(
+            files, copies=F.count("*"), path_count=CountDistinct("full_path"), library_count=CountDistinct("library_id")
+        )
+
+    contents = per_group(eligible_files(entries), CONTENT, summarize).where(F.col("copies") > 1)
+    return contents.withColumn("redundant_bytes", F.col("size_bytes") * (F.col("copies") - 1))
 
 
 def duplicate_savings(entries: DataFrame) -> DataFrame:
@@ -102,17 +110,8 @@ def duplicate_savings(entries: DataFrame) -> DataFrame:
 def duplicate_archives(entries: DataFrame) -> DataFrame:
     """Archives that have an identical archive. A ``place_count`` of 1 is one file catalogued repeatedly."""
     archives = eligible_files(entries).where(F.col("is_archive") == 1)
-    groups = archives.groupBy(*CONTENT).agg(
-        F.count("*").alias("copies"), F.count_distinct("full_path").alias("place_count")
-    )
     listed = archives.select(F.col("id").alias("entry_id"), "library_id", "full_path", *CONTENT)
-    return lookup(listed, groups.where(F.col("copies") > 1), CONTENT)
-
-
-def sharing(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The rows that agree with another row in ``keys``, with the size of their group in the column ``name``."""
-    groups = rows.groupBy(*keys).agg(F.count("*").alias(name))
-    return lookup(rows, groups.where(F.col(name) > 1), keys)
+    return sharing(listed, CONTENT, "copies", place_count=CountDistinct("full_path"))
 
 
 def candidate_duplicates(entries: DataFrame, keys: Sequence[str] = ("size_bytes", "ext")) -> DataFrame:
@@ -138,10 +137,14 @@ def relink_entries(duplicates: DataFrame, entries: DataFrame, sep: str = "/") ->
         .agg(F.count("*").alias("line_count"))
         .withColumn("full_path", join_path(F.col("folder_path"), F.col("filename"), sep))
     )
-    counted = lines.join(files.groupBy(*keys).agg(F.count("*").alias("match_count")), keys, "left")
-    # An outer join from the lines could not split a path that is catalogued very often; these two halves can.
-    matched = lookup(files, counted, keys)
-    unmatched = counted.where(F.col("match_count").isNull()).drop("full_path").fillna(0, "match_count")
-    return matched.unionByName(unmatched, allowMissingColumns=True).select(
+    matches = files.groupBy(*keys).agg(
+        F.min("entry_id").alias("entry_id"), F.min("library_id").alias("library_id"), F.count("*").alias("match_count")
+    )
+    counted = materialize(lines.join(matches, keys, "left").fillna(0, "match_count"))
+    # The aggregate already names a line's only match. The few ambiguous lines go back for all of theirs.
+    is_ambiguous = F.col("match_count") > 1
+    ambiguous = lookup(files, materialize(counted.where(is_ambiguous).drop("entry_id", "library_id")), keys)
+    linked = counted.where(~is_ambiguous).unionByName(ambiguous)
+    return linked.withColumn("full_path", F.when(F.col("match_count") > 0, F.col("full_path"))).select(
         "folder_path", "filename", *CONTENT, "line_count", "entry_id", "library_id", "full_path", "match_count"
     )

@@ -18,7 +18,8 @@ _TREE = ["library_id", "folder"]
 
 def folder_sizes(entries: DataFrame, sep: str = "/") -> DataFrame:
     """Files and bytes under every folder, at any depth. Folders, not files, are rolled up the tree."""
-    direct = entries.where(is_file()).groupBy(*FOLDER).agg(F.count("*").alias("files"), total("size_bytes").alias("bytes"))
+    files = entries.where(is_file())
+    direct = files.groupBy(*FOLDER).agg(F.count("*").alias("files"), total("size_bytes").alias("bytes"))
     folder = F.col("folder")
     depth = F.when(folder == ROOT_FOLDER, 0).otherwise(separator_count(folder, sep) + 1)
     return (
@@ -35,7 +36,9 @@ def folder_sizes(entries: DataFrame, sep: str = "/") -> DataFrame:
 
 def savings_by_folder(entries: DataFrame, plan: DataFrame) -> DataFrame:
     """The folders that the plan shrinks. ``emptied`` is 1 where it flags every file directly in the folder."""
-    flagged = plan.where(is_flagged()).select(F.col("entry_id").alias("id"), is_approved().alias("approved"), "bytes_to_free")
+    flagged = plan.where(is_flagged()).select(
+        F.col("entry_id").alias("id"), is_approved().alias("approved"), "bytes_to_free"
+    )
     folders = (
         entries.where(is_file())
         .join(flagged, "id", "left")
@@ -63,10 +66,15 @@ def identical_folders(entries: DataFrame, sep: str = "/") -> DataFrame:
     direct = fingerprints(
         files, FOLDER, ["name", *CONTENT], files=F.count("*"), bytes=total("size_bytes"), comparable=comparable
     )
-    nested = direct.withColumn("folder", F.explode(F.array_remove(enclosing_folders(F.col("parent_path"), sep), ROOT_FOLDER)))
-    below = F.substr("parent_path", F.length("folder") + 1)
+    enclosing = F.array_remove(enclosing_folders(F.col("parent_path"), sep), ROOT_FOLDER)
+    path_below = F.substr("parent_path", F.length("folder") + 1)
     trees = fingerprints(
-        nested, _TREE, [below, "fingerprint"], file_count=F.sum("files"), total_bytes=F.sum("bytes"), comparable=comparable
+        direct.withColumn("folder", F.explode(enclosing)),
+        _TREE,
+        [path_below, "fingerprint"],
+        file_count=F.sum("files"),
+        total_bytes=F.sum("bytes"),
+        comparable=comparable,
     )
     return with_equals(trees.where(F.col("comparable") & (F.col("total_bytes") != 0)), _TREE).select(
         *_TREE,
@@ -80,7 +88,8 @@ def identical_folders(entries: DataFrame, sep: str = "/") -> DataFrame:
 
 def folder_overlap(entries: DataFrame, threshold: float = 0.5, min_shared: int = 3) -> DataFrame:
     """Pairs of folders whose sets of contents are similar, such as partial copies and later editions."""
-    return SetSimilarity(_content_sets(entries, min_shared), threshold, min_shared).pairs().select(
+    pairs = SetSimilarity(_content_sets(entries, min_shared), threshold, min_shared).pairs()
+    return pairs.select(
         F.col("owner_a.library_id").alias("library_a"),
         F.col("owner_a.parent_path").alias("folder_a"),
         F.col("owner_b.library_id").alias("library_b"),
@@ -96,7 +105,8 @@ def folder_families(entries: DataFrame, threshold: float = 0.5, min_shared: int
     sets = _content_sets(entries, min_shared)
     folders = SetSimilarity(sets, threshold, min_shared).clusters()
     contents = lookup(sets.items, folders.select("set_id", "cluster").distinct(), ["set_id"])
-    merged = contents.select("cluster", "item", "weight").distinct().groupBy("cluster").agg(F.sum("weight").alias("merged_bytes"))
+    once_each = contents.select("cluster", "item", "weight").distinct()
+    merged = once_each.groupBy("cluster").agg(F.sum("weight").alias("merged_bytes"))
     families = folders.groupBy("cluster").agg(
         F.min("owner").alias("first"), F.count("*").alias("folder_count"), F.sum("set_weight").alias("stored_bytes")
     )

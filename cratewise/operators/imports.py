@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import flag
-from cratewise.functions.text import parse_number
+from cratewise.functions.text import parse_field
 from cratewise.functions.times import epoch_from_iso
 from cratewise.operators.sequences import running_totals
 from cratewise.operators.skew import lookup
@@ -26,8 +26,7 @@ class Field(NamedTuple):
     required: bool = False
 
     def typed(self) -> Column:
-        text = F.col(self.name)
-        return text if self.data_type == "string" else parse_number(text, self.data_type)
+        return parse_field(F.col(self.name), self.data_type)
 
     def problem(self) -> Column:
         """``missing``, ``malformed``, or NULL for a sound field."""
@@ -105,7 +104,8 @@ def _typed(records: DataFrame, kind: str) -> DataFrame:
 def with_epoch_mtime(entries: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Replace ``mtime_iso``, a clock time in ``time_zone``, by ``mtime``. An existing ``mtime`` goes first."""
     given = ["mtime"] if "mtime" in entries.columns else []
-    return entries.withColumn("mtime", F.coalesce(*given, epoch_from_iso(F.col("mtime_iso"), time_zone))).drop("mtime_iso")
+    mtime = F.coalesce(*given, epoch_from_iso(F.col("mtime_iso"), time_zone))
+    return entries.withColumn("mtime", mtime).drop("mtime_iso")
 
 
 def import_entries(records: DataFrame, time_zone: str = "UTC") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cratewise.functions.catalog import ARCHIVE_EXTENSIONS, flag, is_file, total
 from cratewise.functions.paths import dotted_extension, extension, file_name, has_extension, relative_parent
 from cratewise.functions.times import iso_from_epoch
-from cratewise.operators.skew import latest, lookup
+from cratewise.operators.skew import latest, skewed_lookup
 from cratewise.schemas import ENTRIES_CSV, FLAT_INDEX_CSV, MEMBERS_CSV, conform
 
 # What tells one state of an archive from another in a flat index.
@@ -31,8 +31,8 @@ def is_listed() -> Column:
 def path_parts(files: DataFrame, sep: Column | str = "/") -> DataFrame:
     """Add ``name``, its lower-cased ``ext``, and ``parent_path`` relative to ``root_path``."""
     path = F.col("full_path")
-    named = files.withColumns({"parent_path": relative_parent(path, F.col("root_path"), sep), "name": file_name(path, sep)})
-    return named.withColumn("ext", extension(F.col("name")))
+    parts = {"parent_path": relative_parent(path, F.col("root_path"), sep), "name": file_name(path, sep)}
+    return files.withColumns(parts).withColumn("ext", extension(F.col("name")))
 
 
 def classify_archives(files: DataFrame, archive_exts: Iterable[str] = ARCHIVE_EXTENSIONS) -> DataFrame:
@@ -171,6 +171,10 @@ def members_from_flat_index(flat: DataFrame, entries: DataFrame) -> DataFrame:
     """The normalized member index of the archive versions in ``entries_from_flat_index(flat)``."""
     version = ["root_path", *ARCHIVE_VERSION]
     current = entries.select("root_path", "full_path", "size_bytes", "mtime_iso").toDF(*version)
-    members = lookup(flat.where(_is_member_row() & is_file()), current, version, "left_semi")
-    names = {"archive_path": "archive_full_path", "entry_path_in_archive": "member_path", "entry_size_bytes": "member_size"}
+    members = skewed_lookup(flat.where(_is_member_row() & is_file()), current, version, "left_semi")
+    names = {
+        "archive_path": "archive_full_path",
+        "entry_path_in_archive": "member_path",
+        "entry_size_bytes": "member_size",
+    }
     return conform(members.withColumnsRenamed(names), MEMBERS_CSV)

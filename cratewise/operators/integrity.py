@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cratewise.functions.catalog import ARCHIVE, FILE, flag
+from cratewise.functions.catalog import ARCHIVE, FILE, flag, total
 from cratewise.operators.skew import lookup
+from cratewise.workspace import materialize
 
 
 class CatalogError(ValueError):
@@ -26,32 +27,35 @@ def check_schema(table: str, actual: StructType, expected: StructType) -> None:
 def check_rows(table: str, rows: DataFrame, expected: StructType) -> None:
     """Raise ``CatalogError`` if a required column holds a NULL or an id repeats."""
     required = [field.name for field in expected if not field.nullable]
-    per_id = rows.groupBy(F.col("id").alias("row_id")).agg(
-        (F.count("*") - 1).alias("repeated ids"),
-        *(F.count_if(F.col(name).isNull()).alias(f"NULLs in {name}") for name in required),
-    )
-    counts = per_id.agg(*(F.sum(name).alias(name) for name in per_id.columns[1:])).first()
-    if broken := [f"{count} {problem}" for problem, count in counts.asDict().items() if count]:
+    counts = rows.agg(*(F.count_if(F.isnull(name)).alias(f"NULLs in {name}") for name in required)).first().asDict()
+    counts["repeated ids"] = rows.groupBy("id").count().where(F.col("count") > 1).count()
+    if broken := [f"{count} {problem}" for problem, count in counts.items() if count]:
         raise CatalogError(f"{table} has {', '.join(broken)}")
 
 
 def integrity_violations(libraries: DataFrame, entries: DataFrame, members: DataFrame) -> DataFrame:
     """One row per row and rule it breaks: links that lead nowhere, and paths that are catalogued twice."""
     known_libraries = libraries.select(F.col("id").alias("library_id"), F.lit(True).alias("library_known"))
-    known_entries = entries.select(F.col("id").alias("archive_entry_id"), F.lit(True).alias("entry_known"))
-    paths = entries.groupBy(*FILE).agg(F.min("id").alias("first_id"))
     unknown_library = F.col("library_known").isNull()
 
-    checked_entries = lookup(lookup(entries, known_libraries, ["library_id"], "left"), paths, FILE, "left")
+    # A sound catalog has one entry per path and per link, so these two tables of exceptions are small.
+    mentions = entries.select(*FILE, "id").union(members.select(*ARCHIVE, F.lit(None).cast("long")))
+    paths = mentions.groupBy(*FILE).agg(F.count("id").alias("path_entries"), F.min("id").alias("first_id"))
+    odd_paths = materialize(paths.where(F.col("path_entries") != 1))
+    link = ["archive_entry_id"]
+    dead_links = members.select(*link).dropna().distinct().join(entries.select("id").toDF(*link), link, "left_anti")
+    dead_links = materialize(dead_links.withColumn("is_dead", F.lit(True)))
+
+    checked_entries = lookup(lookup(entries, known_libraries, ["library_id"], "left"), odd_paths, FILE, "left")
     entry_rules = {"unknown_library": unknown_library, "repeated_path": F.col("first_id") < F.col("id")}
 
-    checked_members = lookup(members, known_libraries, ["library_id"], "left")
-    checked_members = lookup(checked_members, paths.toDF(*ARCHIVE, "first_id"), ARCHIVE, "left")
-    checked_members = lookup(checked_members, known_entries, ["archive_entry_id"], "left")
+    checked_members = members.withColumnRenamed("archive_full_path", "full_path")
+    for facts, keys in ((known_libraries, ["library_id"]), (odd_paths, FILE), (dead_links, link)):
+        checked_members = lookup(checked_members, facts, keys, "left")
     member_rules = {
         "unknown_library": unknown_library,
-        "unknown_entry": F.col("archive_entry_id").isNotNull() & F.col("entry_known").isNull(),
-        "unknown_archive": F.col("first_id").isNull(),
+        "unknown_entry": F.col("is_dead"),
+        "unknown_archive": F.col("path_entries") == 0,
     }
     return _findings("file_entries", checked_entries, entry_rules).union(
         _findings("archive_members", checked_members, member_rules)
@@ -60,10 +64,8 @@ def integrity_violations(libraries: DataFrame, entries: DataFrame, members: Data
 
 def _findings(table: str, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     violations = F.array(*(F.when(broken, name) for name, broken in rules.items()))
-    found = rows.select(
-        F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.explode(violations).alias("violation"), "library_id"
-    )
-    return found.where(F.col("violation").isNotNull())
+    found = rows.withColumn("violation", F.explode(violations)).where(F.col("violation").isNotNull())
+    return found.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), "violation", "library_id")
 
 
 def library_totals(libraries: DataFrame, entries: DataFrame, members: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def library_totals(libraries: DataFrame, entries: DataFrame, members: DataFrame)
     return rows.groupBy("library_id").agg(
         F.count("entry_id").alias("entry_count"),
         F.count("is_member").alias("member_count"),
-        F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("total_bytes"),
+        total("size_bytes").alias("total_bytes"),
         F.min("entry_id").alias("first_entry_id"),
     )
 

@@ -9,11 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.functions.catalog import ARCHIVE, CONTENT, FILE, flag, has_content, has_hash, is_file, is_real_member, total
+from cratewise.functions.catalog import (
+    ARCHIVE,
+    CONTENT,
+    FILE,
+    flag,
+    has_content,
+    has_hash,
+    is_file,
+    is_real_member,
+    total,
+)
 from cratewise.functions.paths import member_name
 from cratewise.operators.sets import distinct_sets, fingerprints, with_equals
 from cratewise.operators.similarity import SetSimilarity
-from cratewise.operators.skew import latest, lookup
+from cratewise.operators.skew import latest, lookup, skewed_lookup
 from cratewise.sources.listings import listing_succeeded
 from cratewise.workspace import materialize
 
@@ -26,7 +36,8 @@ def link_members(members: DataFrame, entries: DataFrame) -> DataFrame:
     ``link_state`` tells what became of the stored link: ``filled``, ``confirmed``, ``corrected`` or ``unmatched``.
     """
     # Most files aren't archives. Dropping them first keeps their paths out of the aggregate.
-    named = lookup(entries.where(is_file()), members.select(*ARCHIVE).distinct().toDF(*FILE), FILE, "left_semi")
+    archive_paths = materialize(members.select(*ARCHIVE).distinct().toDF(*FILE))
+    named = lookup(entries.where(is_file()), archive_paths, FILE, "left_semi")
     archives = named.groupBy(*FILE).agg(F.min("id")).toDF(*ARCHIVE, "found_id")
     stored, found = F.col("archive_entry_id"), F.col("found_id")
     state = (
@@ -35,8 +46,8 @@ def link_members(members: DataFrame, entries: DataFrame) -> DataFrame:
         .when(stored == found, "confirmed")
         .otherwise("corrected")
     )
-    linked = lookup(members, archives, ARCHIVE, "left").withColumns({"archive_entry_id": found, "link_state": state})
-    return linked.drop("found_id")
+    linked = skewed_lookup(members, archives, ARCHIVE, "left")
+    return linked.withColumns({"archive_entry_id": found, "link_state": state}).drop("found_id")
 
 
 def latest_listings(listings: DataFrame) -> DataFrame:
@@ -65,7 +76,9 @@ def extracted_archives(members: DataFrame, entries: DataFrame) -> DataFrame:
 
 def repacked_archives(members: DataFrame) -> DataFrame:
     """Archives that have exactly the items of another archive."""
-    summaries = fingerprints(archive_items(members), ARCHIVE, _ITEM, item_count=F.count("*"), unpacked_bytes=F.sum("size_bytes"))
+    summaries = fingerprints(
+        archive_items(members), ARCHIVE, _ITEM, item_count=F.count("*"), unpacked_bytes=F.sum("size_bytes")
+    )
     return with_equals(summaries, ARCHIVE).select(
         *ARCHIVE,
         "item_count",
@@ -101,4 +114,4 @@ def loose_files_in_archives(entries: DataFrame, members: DataFrame) -> DataFrame
         )
     )
     files = entries.where(has_content()).select(F.col("id").alias("entry_id"), "full_path", *CONTENT)
-    return lookup(files, archived, CONTENT).drop("hash_value")
+    return skewed_lookup(files, archived, CONTENT).drop("hash_value")

@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 from cratewise.functions.catalog import LOSSLESS_EXTENSIONS, LOSSY_EXTENSIONS, is_file, is_real_member
 from cratewise.functions.paths import file_name, member_name, stem
 from cratewise.functions.text import contains_folded, fold_ascii
-from cratewise.operators.skew import lookup
+from cratewise.operators.skew import skewed_lookup
 
 
 def catalog_search(entries: DataFrame, members: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per term and file, ``loose`` or ``archived``, whose name contains it, ignoring the case of A to Z."""
-    loose = entries.where(is_file()).select(
-        F.lit("loose"), "id", "library_id", "full_path", F.lit(None).cast("string"), "size_bytes", "name"
+    found = ["row_id", "library_id", "disk_path", "member_path", "size_bytes"]
+    loose = (
+        entries.where(is_file())
+        .select("id", "library_id", "full_path", F.lit(None).cast("string"), "size_bytes", "name")
+        .withColumn("placement", F.lit("loose"))
     )
-    archived = members.where(is_real_member()).select(
-        F.lit("archived"), "id", "library_id", "archive_full_path", "member_path", "member_size",
-        member_name(F.col("member_path")),
+    archived = (
+        members.where(is_real_member())
+        .select("id", "library_id", "archive_full_path", "member_path", "member_size")
+        .withColumns({"name": member_name(F.col("member_path")), "placement": F.lit("archived")})
     )
-    found = ["placement", "row_id", "library_id", "disk_path", "member_path", "size_bytes"]
     hits = F.array(*(F.when(contains_folded(F.col("name"), term), term) for term in dict.fromkeys(terms)))
-    files = loose.union(archived).toDF(*found, "name")
-    return files.select(F.explode_outer(hits.cast("array<string>")).alias("term"), *found).where(F.col("term").isNotNull())
+    files = loose.union(archived).toDF(*found, "name", "placement")
+    matches = files.select(F.explode_outer(hits.cast("array<string>")).alias("term"), "placement", *found)
+    return matches.where(F.col("term").isNotNull())
 
 
 def name_conflicts(entries: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def lossy_variants(entries: DataFrame, sep: str = "/") -> DataFrame:
             F.min_by("id", F.struct(-F.col("size_bytes"), "id")).alias("best_entry_id"),
         )
     )
-    return lookup(files.where(F.col("ext").isin(*LOSSY_EXTENSIONS)), lossless, track).select(
+    return skewed_lookup(files.where(F.col("ext").isin(*LOSSY_EXTENSIONS)), lossless, track).select(
         F.col("id").alias("entry_id"), "full_path", "size_bytes", "lossless_count", "best_entry_id"
     )
 

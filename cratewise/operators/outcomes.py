@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import FILE, flag, succeeded
 from cratewise.operators.planning import is_approved
-from cratewise.operators.skew import Groups, lookup, per_group
+from cratewise.operators.skew import Groups, lookup, per_group, skewed_lookup
 from cratewise.workspace import materialize
 
 _UNSAFE_STATES = ["removed", "changed", "unreadable"]
@@ -21,19 +21,19 @@ def plan_recheck(plan: DataFrame, changes: DataFrame) -> DataFrame:
     A deletion is ``safe`` only if both were seen unchanged, ``unsafe`` if either is gone, changed or unreadable,
     and otherwise ``unverified``.
     """
-    states = changes.select(*FILE, "change_type")
+    states = materialize(changes.select(*FILE, "change_type"))
     keeper = ["keeper_library_id", "keeper_path"]
-    checked = lookup(plan.where(is_approved()), states.toDF(*FILE, "copy_state"), FILE, "left")
-    checked = lookup(checked, states.toDF(*keeper, "keeper_state"), keeper, "left")
+    checked = skewed_lookup(plan.where(is_approved()), states.toDF(*keeper, "keeper_state"), keeper, "left")
+    checked = lookup(checked, states.toDF(*FILE, "copy_state"), FILE, "left")
     copy_state, keeper_state = F.col("copy_state"), F.col("keeper_state")
     verdict = (
         F.when(copy_state.isin(_UNSAFE_STATES) | keeper_state.isin(_UNSAFE_STATES), "unsafe")
         .when((copy_state == "unchanged") & (keeper_state == "unchanged"), "safe")
         .otherwise("unverified")
     )
-    return checked.fillna("not_scanned", ["copy_state", "keeper_state"]).select(
-        "entry_id", *FILE, "keeper_entry_id", "keeper_path", copy_state, keeper_state, verdict.alias("verdict"),
-        "bytes_to_free",
+    judged = checked.fillna("not_scanned", ["copy_state", "keeper_state"]).withColumn("verdict", verdict)
+    return judged.select(
+        "entry_id", *FILE, "keeper_entry_id", "keeper_path", "copy_state", "keeper_state", "verdict", "bytes_to_free"
     )
 
 
@@ -61,7 +61,7 @@ def stray_events(plan: DataFrame, log: DataFrame) -> DataFrame:
     """The attempts, once each, to delete entries that are ``not_planned`` or ``not_approved``."""
     states = plan.select("entry_id", is_approved().alias("approved"))
     problem = F.when(F.col("approved").isNull(), "not_planned").when(~F.col("approved"), "not_approved")
-    events = lookup(log, states, ["entry_id"], "left").withColumn("problem", problem)
+    events = skewed_lookup(log, states, ["entry_id"], "left").withColumn("problem", problem)
     return events.where(F.col("problem").isNotNull()).drop("approved").distinct()
 
 
@@ -108,7 +108,13 @@ def follow_up_approvals(approvals: DataFrame, events: DataFrame, within: timedel
     ends = approvals.withColumn("edge", F.explode(F.lit([start, end]))).select(
         "entry_id", "action_id", "edge", (F.unix_micros("acted_at") + delay).alias("micros")
     )
-    attempts = events.select("entry_id", F.lit(attempt).alias("edge"), F.unix_micros("ts").alias("micros"), "event_id", succeeded().alias("ok"))
+    attempts = events.select(
+        "entry_id",
+        "event_id",
+        F.lit(attempt).alias("edge"),
+        F.unix_micros("ts").alias("micros"),
+        succeeded().alias("ok"),
+    )
 
     def count_up(rows: DataFrame, groups: Groups) -> DataFrame:
         order = ["micros", "edge", "action_id", "event_id"]
@@ -125,5 +131,9 @@ def follow_up_approvals(approvals: DataFrame, events: DataFrame, within: timedel
         )
     )
     successes = counted.where("ok").select("entry_id", "done", F.timestamp_micros("micros").alias("deleted_at"))
-    outcome = F.when(F.col("deleted_at").isNotNull(), "deleted").when(F.col("attempts") > 0, "failed").otherwise("not_attempted")
+    outcome = (
+        F.when(F.col("deleted_at").isNotNull(), "deleted")
+        .when(F.col("attempts") > 0, "failed")
+        .otherwise("not_attempted")
+    )
     return lookup(periods, successes, ["entry_id", "done"], "left").drop("done").withColumn("outcome", outcome)

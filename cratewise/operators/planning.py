@@ -51,7 +51,11 @@ def is_approved() -> Column:
 
 
 def _group_totals() -> dict[str, Column]:
-    return {"group_size": F.count("*"), "group_bytes_total": F.sum("size_bytes"), "keepers": F.count_if(F.col("rn") == 1)}
+    return {
+        "group_size": F.count("*"),
+        "group_bytes_total": F.sum("size_bytes"),
+        "keepers": F.count_if(F.col("rn") == 1),
+    }
 
 
 def _keeper_flags() -> dict[str, Column]:
@@ -132,15 +136,14 @@ def plan_cleanup(
 
 def review_plan(plan: DataFrame) -> DataFrame:
     """What would be deleted, approved or not, in reading order."""
-    return plan.where(is_flagged()).select(*REVIEW_COLUMNS).orderBy("hash_value", F.desc("group_size"), "full_path")
+    flagged = plan.where(is_flagged()).select(*REVIEW_COLUMNS)
+    return flagged.orderBy("hash_value", F.desc("group_size"), "full_path", "entry_id")
 
 
 def unsafe_groups(plan: DataFrame) -> DataFrame:
     """The rows of the groups that a safety check blocked, in reading order."""
-    blocked = plan.where(F.col("safety_status") != OK)
-    return blocked.select("safety_status", "hash_value", "rn", "edited", "entry_id", "library_id", "full_path").orderBy(
-        "safety_status", "hash_value", "rn", "entry_id"
-    )
+    order = ["safety_status", "hash_value", "rn", "entry_id"]
+    return plan.where(F.col("safety_status") != OK).select(*order, "edited", "library_id", "full_path").orderBy(*order)
 
 
 def approved_totals(plan: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from cratewise.functions.catalog import CONTENT, flag
 from cratewise.functions.paths import separator_count
 from cratewise.operators.duplicates import eligible_files, locate
 from cratewise.operators.preferences import Preferences, preference_rank
-from cratewise.operators.skew import Groups, latest, per_group
+from cratewise.operators.skew import CountDistinct, Groups, latest, per_group
 
 # The best copy is in the most preferred folder, then the shallowest, then the one with the shortest path.
 KEEPER_ORDER = ["pref_rank", "depth", "path_len", "folder_path", "filename"]
@@ -98,13 +98,15 @@ def cross_library_duplicates(
     """The ranked groups that span several libraries, each row with its group's keeper."""
 
     def rank(files: DataFrame, groups: Groups) -> DataFrame:
-        ranked = rank_in_groups(files, groups, libraries, preferences, sep)
-        spanning = groups.count_distinct(ranked, "library_id", "library_count").where(F.col("library_count") > 1)
         return groups.aggregate(
-            spanning, keeper_entry_id=F.min_by("entry_id", "rn"), keeper_library_id=F.min_by("library_id", "rn")
+            rank_in_groups(files, groups, libraries, preferences, sep),
+            library_count=CountDistinct("library_id"),
+            keeper_entry_id=F.min_by("entry_id", "rn"),
+            keeper_library_id=F.min_by("library_id", "rn"),
         )
 
-    return per_group(eligible_files(entries), ["hash_value"], rank).select(
+    spanning = per_group(eligible_files(entries), ["hash_value"], rank).where(F.col("library_count") > 1)
+    return spanning.select(
         "entry_id", "library_id", "full_path", *CONTENT, "rn", "library_count", "keeper_entry_id", "keeper_library_id"
     )
 
@@ -116,7 +118,8 @@ def apply_rank_edits(ranked: DataFrame, actions: DataFrame) -> DataFrame:
     by the plan's safety checks.
     """
     edits = actions.where((F.col("verdict") == "set_rank") & F.col("new_rn").isNotNull())
-    last_edits = latest(edits.select("entry_id", "acted_at", "action_id", "new_rn"), ["entry_id"], ["acted_at", "action_id"])
+    order = ["acted_at", "action_id"]
+    last_edits = latest(edits.select("entry_id", *order, "new_rn"), ["entry_id"], order)
     joined = ranked.join(last_edits.select("entry_id", "new_rn"), "entry_id", "left")
     edited = joined.withColumns({"rn": F.coalesce("new_rn", "rn"), "edited": flag(F.col("new_rn").isNotNull())})
     return edited.drop("new_rn")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratewise.functions.catalog import FILE, flag, has_hash, is_file, is_hashed_file, succeeded
+from cratewise.functions.catalog import CONTENT, FILE, flag, has_hash, is_file, is_hashed_file, succeeded
 from cratewise.functions.text import fold_ascii, null_if_empty
 from cratewise.operators.indexes import classify_archives, path_parts
 from cratewise.operators.skew import latest, lookup
+from cratewise.workspace import materialize
 
 # What a scan finds out about a file.
 OBSERVED = ["size_bytes", "mtime", "hash_algo", "hash_value"]
@@ -16,13 +17,6 @@ OBSERVED = ["size_bytes", "mtime", "hash_algo", "hash_value"]
 _SIGHTING_ORDER = ["seen_at", "sighting_id"]
 
 
-def current_sightings(sightings: DataFrame) -> DataFrame:
-    """The last sighting of each path in the latest scan of its library."""
-    last_scans = sightings.groupBy("library_id").agg(F.max("scan_no").alias("scan_no"))
-    in_last_scan = lookup(sightings, last_scans, ["library_id", "scan_no"], "left_semi")
-    return latest(in_last_scan.select(*FILE, *_SIGHTING_ORDER, *OBSERVED, "error_msg"), FILE, _SIGHTING_ORDER)
-
-
 def incremental_rescan(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Label each path of two listings ``removed``, ``unreadable``, ``new``, ``unchanged`` or ``changed``.
 
@@ -47,9 +41,13 @@ def incremental_rescan(previous: DataFrame, current: DataFrame) -> DataFrame:
 
 def rescan_changes(entries: DataFrame, sightings: DataFrame) -> DataFrame:
     """Label every path of the rescanned libraries. Of a path that is catalogued twice, the newer entry counts."""
-    rescanned = lookup(entries.where(is_file()), sightings.select("library_id").distinct(), ["library_id"], "left_semi")
-    catalogued = latest(rescanned.select(*FILE, "id", *OBSERVED), FILE, ["id"])
-    return incremental_rescan(catalogued, current_sightings(sightings))
+    last_scans = materialize(sightings.groupBy("library_id").agg(F.max("scan_no").alias("scan_no")))
+    catalogued = lookup(entries.where(is_file()), last_scans, ["library_id"], "left_semi")
+    seen = lookup(sightings, last_scans, ["library_id", "scan_no"], "left_semi")
+    return incremental_rescan(
+        latest(catalogued.select(*FILE, "id", *OBSERVED), FILE, ["id"]),
+        latest(seen.select(*FILE, *_SIGHTING_ORDER, *OBSERVED, "error_msg"), FILE, _SIGHTING_ORDER),
+    )
 
 
 def changed_entries(entries: DataFrame, changes: DataFrame) -> DataFrame:
@@ -103,16 +101,24 @@ def silent_corruption(entries: DataFrame, sightings: DataFrame) -> DataFrame:
     """Files whose hash changed although size and time didn't, with the other paths that hold the old content."""
     order = ["scan_no", *_SIGHTING_ORDER]
     checks = latest(sightings.where(succeeded() & has_hash()).select(*FILE, *order, *OBSERVED), FILE, order)
-    files = entries.where(is_hashed_file()).withColumn("digest", fold_ascii(F.col("hash_value")))
-    check = F.col("check")
-    rotten = lookup(files, checks.select(*FILE, F.struct("scan_no", *OBSERVED).alias("check")), FILE).where(
+    files = entries.where(is_hashed_file())
+    check, digest = F.col("check"), fold_ascii(F.col("hash_value")).alias("digest")
+    has_rotted = (
         (check["size_bytes"] == F.col("size_bytes"))
         & (check["mtime"] == F.col("mtime"))
         & (fold_ascii(check["hash_algo"]) == fold_ascii(F.col("hash_algo")))
-        & (fold_ascii(check["hash_value"]) != F.col("digest"))
+        & (fold_ascii(check["hash_value"]) != digest)
     )
-    copies = files.groupBy("size_bytes", "digest").agg((F.count_distinct("full_path") - 1).alias("other_copies"))
-    return lookup(rotten, copies, ["size_bytes", "digest"]).select(
+    checked_libraries = materialize(sightings.select("library_id").distinct())
+    checkable = lookup(files, checked_libraries, ["library_id"], "left_semi")
+    checked = lookup(checkable, checks.select(*FILE, F.struct("scan_no", *OBSERVED).alias("check")), FILE)
+    rotten = materialize(checked.where(has_rotted).select("id", *FILE, *CONTENT, "check", digest))
+
+    content = ["size_bytes", "digest"]
+    lost = rotten.select(*content).distinct()
+    holders = lookup(files.select("full_path", "size_bytes", digest), lost, content, "left_semi")
+    copies = holders.groupBy(*content).agg((F.count_distinct("full_path") - 1).alias("other_copies"))
+    return lookup(rotten, copies, content).select(
         F.col("id").alias("entry_id"),
         *FILE,
         F.col("hash_value").alias("old_hash"),

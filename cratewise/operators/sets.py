@@ -1,8 +1,8 @@
 """Telling equal sets apart from different ones without ever gathering a set in one place.
 
 Folders, archives and texts are all compared as sets, and one of them may hold a large share of all items. A
-set's fingerprint is the XOR of 180 bits of the SHA-256 digests of its items. That is a plain aggregate, so it
-is combined before the shuffle and doesn't depend on order.
+set's fingerprint is the XOR of its items' hashes under three seeds, 192 bits in all. That is a plain aggregate,
+so it is combined before the shuffle and doesn't depend on order.
 """
 
 from __future__ import annotations
@@ -13,24 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.operators.skew import lookup
+from cratewise.operators.skew import lookup, skewed_lookup
 from cratewise.workspace import materialize
 
-_LANES = 3
-_HEX_DIGITS_PER_LANE = 15
+_SEEDS = (1, 2, 3)
 
 
 def fingerprints(rows: DataFrame, keys: Sequence[str], item: Sequence[Column | str], **measures: Column) -> DataFrame:
     """Per value of ``keys``: the ``fingerprint`` of its items, which must be distinct, and further aggregates."""
-    fields = (F.col(part) if isinstance(part, str) else part for part in item)
-    encoded = F.to_json(F.struct(*(field.alias(str(index)) for index, field in enumerate(fields))))
-    hex_lanes = (F.substring("_digest", 1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE) for lane in range(_LANES))
-    fingerprint = F.concat_ws("-", *(F.hex(F.bit_xor(F.conv(lane, 16, 10).cast("long"))) for lane in hex_lanes))
-    return (
-        rows.withColumn("_digest", F.sha2(encoded, 256))
-        .groupBy(*keys)
-        .agg(fingerprint.alias("fingerprint"), *(measure.alias(name) for name, measure in measures.items()))
-    )
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *item)) for seed in _SEEDS))
+    named = (measure.alias(name) for name, measure in measures.items())
+    return rows.groupBy(*keys).agg(fingerprint.alias("fingerprint"), *named)
 
 
 def with_equals(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,5 +62,5 @@ def distinct_sets(
         F.min("owner").alias("owner"), F.min("owner_id").alias("set_id"), F.count("*").alias("copies")
     )
     owners = lookup(summaries.select("fingerprint", "owner"), sets.drop("owner"), ["fingerprint"])
-    items = itemize(lookup(rows, sets.select("owner.*", "set_id", "set_size"), keys))
-    return DistinctSets(owners.drop("fingerprint"), sets.drop("fingerprint"), items.select("set_id", "set_size", "item", "weight"))
+    items = itemize(skewed_lookup(rows, sets.select("owner.*", "set_id", "set_size"), keys))
+    return DistinctSets(owners, sets, items.select("set_id", "set_size", "item", "weight"))

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.operators.components import connected_components
-from cratewise.operators.sets import DistinctSets
-from cratewise.operators.skew import blocked_join, lookup, per_group
+from cratewise.operators.sets import DistinctSets, fingerprints
+from cratewise.operators.skew import Groups, blocked_join, lookup, per_group
 from cratewise.workspace import materialize
 
 # An item under which more sets than this are posted is crowded.
@@ -45,10 +45,12 @@ class SetSimilarity:
         candidates = self._sparse_candidates()
         if self._crowded is not None:
             candidates = candidates.union(self._crowded_candidates(self._crowded, _a("set_size") <= _b("set_size")))
-        equal = self._sets.sets.where(F.col("copies") > 1).select("set_id", "set_id", "set_size", "set_weight", F.lit(1.0))
+        repeated = self._sets.sets.where(F.col("copies") > 1)
+        equal = repeated.select("set_id", "set_id", "set_size", "set_weight", F.lit(1.0))
         set_pairs = materialize(self._verify(candidates).union(equal))
         owners = materialize(self._sets.owners.select("set_id", "owner"))
-        paired = blocked_join(_side(owners, "b"), blocked_join(_side(owners, "a"), set_pairs, ["set_id_a"]), ["set_id_b"])
+        with_owner_a = blocked_join(_side(owners, "a"), set_pairs, ["set_id_a"])
+        paired = blocked_join(_side(owners, "b"), with_owner_a, ["set_id_b"])
         return paired.where((_a("set_id") != _b("set_id")) | (_a("owner") < _b("owner"))).select(
             F.least(_a("owner"), _b("owner")).alias("owner_a"),
             F.greatest(_a("owner"), _b("owner")).alias("owner_b"),
@@ -92,8 +94,11 @@ class SetSimilarity:
 
     def _postings(self) -> tuple[DataFrame, DataFrame | None]:
         """Each set under each item of its prefix: the sparse items, and the crowded ones if there are any."""
-        common_first = [F.desc("frequency"), F.desc("token")]
-        ordered = per_group(self._tokens, ["set_id"], lambda rows, groups: groups.number(rows, common_first, "tail"))
+
+        def add_tails(tokens: DataFrame, groups: Groups) -> DataFrame:
+            return groups.running_totals(tokens, [F.desc("frequency"), F.desc("token")], tail=F.col("items"))
+
+        ordered = per_group(self._tokens, ["set_id"], add_tails)
         prefixes = ordered.where(self._reaches_threshold(F.col("tail"), F.col("set_size")))
         postings = materialize(prefixes.select("token", "set_id", "set_size", "tail"))
         crowds = postings.groupBy("token").count().where(F.col("count") > self._crowd_size)
@@ -137,12 +142,12 @@ class SetSimilarity:
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """Count the shared items of candidate pairs by joining, which works for sets of any size."""
         items_a = self._tokens.select(F.col("set_id").alias("set_id_a"), "token")
-        items_b = self._tokens.select(F.col("set_id").alias("set_id_b"), "token", "weight")
+        items_b = self._tokens.select(F.col("set_id").alias("set_id_b"), "token", "items", "weight")
         counted = (
             lookup(items_a, candidates.distinct(), ["set_id_a"])
             .join(items_b, ["set_id_b", "token"])
             .groupBy(*candidates.columns)
-            .agg(F.count("*").alias("shared"), F.sum("weight").alias("shared_weight"))
+            .agg(F.sum("items").alias("shared"), F.sum("weight").alias("shared_weight"))
         )
         shared = F.col("shared")
         return counted.where(self._are_similar(shared)).select(
@@ -150,7 +155,7 @@ class SetSimilarity:
         )
 
     def _best(self, similar: DataFrame) -> DataFrame:
-        ways = [F.struct(F.col(f"set_id_{me}").alias("me"), F.col(f"set_id_{you}").alias("set_id")) for me, you in ("ab", "ba")]
+        ways = [F.struct(me("set_id").alias("me"), you("set_id").alias("set_id")) for me, you in ((_a, _b), (_b, _a))]
         directed = similar.select(F.inline(F.array(*ways)), "jaccard")
         named = lookup(directed, self._sets.sets.select("set_id", "owner"), ["set_id"])
         return named.groupBy(F.col("me").alias("set_id")).agg(
@@ -159,10 +164,19 @@ class SetSimilarity:
 
 
 def _shared_tokens(items: DataFrame) -> DataFrame:
-    """The items that are in several sets, each replaced by a unique number. Only these can be shared."""
-    repeated = items.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    dictionary = materialize(repeated.withColumn("token", F.monotonically_increasing_id()))
-    return materialize(lookup(items, dictionary, ["item"]).drop("item"))
+    """The sets in terms of numbered tokens, each with its number of ``items`` and their ``weight``.
+
+    Items that occur in exactly the same sets make one token, so the common text of many near-copies costs one
+    row per copy. An item that occurs in a single set can't be shared and gets no token.
+    """
+    occurrences = fingerprints(items, ["item", "weight"], ["set_id"], frequency=F.count("*"))
+    dictionary = (
+        occurrences.where(F.col("frequency") > 1)
+        .groupBy("fingerprint", "frequency")
+        .agg(F.min("item").alias("item"), F.count("*").alias("items"), F.sum("weight").alias("weight"))
+        .select(F.monotonically_increasing_id().alias("token"), "item", "frequency", "items", "weight")
+    )
+    return materialize(lookup(items.drop("weight"), materialize(dictionary), ["item"]).drop("item"))
 
 
 def _side(rows: DataFrame, side: str, keep: Sequence[str] = ("token",)) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratewise.operators import sequences
+from cratewise.workspace import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.cratewise.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 20_000
+DEFAULT_HOT_GROUP_ROWS = 15_000
 
-# Only this many of the largest groups take the spread route, which bounds what it broadcasts. Any other group
+# Only this many of the largest groups take the hot route, which bounds what it broadcasts. Any other group
 # then holds less than one part in this many of the rows, which is a fair share for a task.
 MAX_HOT_GROUPS = 10_000
 
@@ -26,19 +27,36 @@ _PROBE_HITS = 200
 
 _BLOCK_ROWS = 256
 
+Order = Sequence[Column | str]
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``. NULL is a key like any other.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A plain join
     to an aggregate by the same keys reuses the aggregate's partitioning and so is never split. The null-safe
-    condition gives the join shuffles of its own. Spark still broadcasts a side that it measures to be small.
+    condition gives the join shuffles of its own. Spark still broadcasts a side that it measures to be small;
+    materialize a side that is likely to be, so that its size is known before ``rows`` is shuffled.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other_key}`" for key, other_key in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def skewed_lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` for keys that are expected to be hot, whose rows then aren't shuffled at all.
+
+    The few rows of ``one_per_key`` that have a hot key are broadcast to them. As in ``per_group``, ``rows`` is
+    read more than once.
+    """
+    is_hot = _hot_rows(rows, keys)
+    if is_hot is None:
+        return lookup(rows, one_per_key, keys, how)
+    one_per_key = materialize(one_per_key)
+    ordinary = lookup(rows.where(~is_hot), one_per_key, keys, how)
+    return ordinary.union(lookup(rows.where(is_hot), F.broadcast(one_per_key.where(is_hot)), keys, how))
+
+
 def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many join whose output, and not only its input, is spread evenly.
 
@@ -59,31 +77,46 @@ def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_last")).select(*keys, "_last.*")
 
 
+@dataclass(frozen=True)
+class CountDistinct:
+    """The number of different values of a column, for use as a per-group aggregate. Windows have none built in."""
+
+    column: str
+
+
 @dataclass(frozen=True)
 class SmallGroups:
-    """Per-group steps for groups that fit a task: windows, which all share one shuffle."""
+    """Per-group steps for groups that fit a task. They all share the one shuffle that gathers the groups."""
 
     keys: Sequence[str]
 
-    def aggregate(self, rows: DataFrame, also_by: Sequence[str] = (), **values: Column) -> DataFrame:
+    def summarize(self, rows: DataFrame, **values: Column | CountDistinct) -> DataFrame:
+        """One row per group, with the given aggregates."""
+        return rows.groupBy(*self.keys).agg(*self._named(values, lambda aggregate: aggregate))
+
+    def aggregate(self, rows: DataFrame, also_by: Sequence[str] = (), **values: Column | CountDistinct) -> DataFrame:
         """Add aggregates of each row's group, or of the part of it that agrees in ``also_by``."""
         group = Window.partitionBy(*self.keys, *also_by)
-        return rows.withColumns({name: value.over(group) for name, value in values.items()})
-
-    def count_distinct(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the number of different non-null values that ``column`` has in each row's group."""
-        values = F.collect_set(column).over(Window.partitionBy(*self.keys))
-        return rows.withColumn(name, F.size(values).cast("long"))
+        return rows.select("*", *self._named(values, lambda aggregate: aggregate.over(group)))
 
-    def number(self, rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    def number(self, rows: DataFrame, order_by: Order, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order_by)))
 
-    def running_totals(self, rows: DataFrame, order_by: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    def running_totals(self, rows: DataFrame, order_by: Order, **amounts: Column) -> DataFrame:
         """Add the sum of each non-null amount over the row and those before it in its group."""
         so_far = Window.partitionBy(*self.keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
+    @staticmethod
+    def _named(values: dict[str, Column | CountDistinct], apply: Callable[[Column], Column]) -> list[Column]:
+        def column(value: Column | CountDistinct) -> Column:
+            if isinstance(value, CountDistinct):
+                return F.size(apply(F.collect_set(value.column))).cast("long")
+            return apply(value)
+
+        return [column(value).alias(name) for name, value in values.items()]
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -91,18 +124,21 @@ class HotGroups:
 
     keys: Sequence[str]
 
-    def aggregate(self, rows: DataFrame, also_by: Sequence[str] = (), **values: Column) -> DataFrame:
-        keys = [*self.keys, *also_by]
-        totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
-        return lookup(rows, totals if also_by else F.broadcast(totals), keys)
+    def summarize(self, rows: DataFrame, **values: Column | CountDistinct) -> DataFrame:
+        def column(value: Column | CountDistinct) -> Column:
+            return F.count_distinct(value.column) if isinstance(value, CountDistinct) else value
+
+        return rows.groupBy(*self.keys).agg(*(column(value).alias(name) for name, value in values.items()))
 
-    def count_distinct(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        return self.aggregate(rows, **{name: F.count_distinct(column)})
+    def aggregate(self, rows: DataFrame, also_by: Sequence[str] = (), **values: Column | CountDistinct) -> DataFrame:
+        if also_by:
+            return per_group(rows, [*self.keys, *also_by], lambda part, groups: groups.aggregate(part, **values))
+        return lookup(rows, F.broadcast(materialize(self.summarize(rows, **values))), self.keys)
 
-    def number(self, rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    def number(self, rows: DataFrame, order_by: Order, name: str) -> DataFrame:
         return sequences.row_numbers(rows, self.keys, order_by, name).withColumn(name, F.col(name).cast("int"))
 
-    def running_totals(self, rows: DataFrame, order_by: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    def running_totals(self, rows: DataFrame, order_by: Order, **amounts: Column) -> DataFrame:
         return sequences.running_totals(rows, self.keys, order_by, **amounts)
 
 
@@ -115,17 +151,14 @@ def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, G
     ``work`` is called for the ordinary groups and, if there are any, again for the hot ones, each time with the
     steps that suit them. ``rows`` is read more than once, so it should be a scan or a materialized table.
     """
-    hot_hashes = _hot_key_hashes(rows, keys)
-    if not hot_hashes:
+    is_hot = _hot_rows(rows, keys)
+    if is_hot is None:
         return work(rows.repartition(*keys), SmallGroups(keys))
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
     ordinary = work(rows.where(~is_hot).repartition(*keys), SmallGroups(keys))
     return ordinary.unionByName(work(rows.where(is_hot), HotGroups(keys)))
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], count: int, name: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``name``."""
     if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Up to this threshold, Spark keeps only each task's own best rows ahead of the window's shuffle.
@@ -135,10 +168,11 @@ def top_per_group(
     return numbered.where(F.col(name) <= count)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that look hot in a sample. A miss in either direction costs only time."""
+def _hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that picks the rows of hot keys, if any. A probe finds them, and a miss costs only time."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _PROBE_HITS / hot_rows)
-    hits = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
-    hot = hits.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
-    return [row.key_hash for row in hot.collect()]
+    key_hash = F.xxhash64(*keys)
+    hits = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
+    hot = hits.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
+    return key_hash.isin([key.key_hash for key in hot]) if hot else None

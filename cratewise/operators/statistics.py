@@ -13,17 +13,21 @@ from cratewise.functions.times import epoch_seconds, utc_month_number
 from cratewise.operators.duplicates import content_counts
 from cratewise.operators.indexes import DIGEST_LENGTHS
 from cratewise.operators.skew import lookup, top_per_group
+from cratewise.workspace import materialize
 
 
 def storage_stats(entries: DataFrame) -> DataFrame:
     """File count and bytes by ``extension``, by ``folder``, by ``device`` and in ``total``, named by ``grain``."""
     files = entries.where(is_file())
     measures = [F.count("*").alias("file_count"), total("size_bytes").alias("total_bytes")]
-    grain = F.when(F.grouping("ext") == 0, "extension").when(F.grouping("parent_path") == 0, "folder").otherwise("device")
+    grain = (
+        F.when(F.grouping("ext") == 0, "extension").when(F.grouping("parent_path") == 0, "folder").otherwise("device")
+    )
     parts = files.groupingSets([["ext"], FOLDER, ["library_id"]], "ext", *FOLDER).agg(grain.alias("grain"), *measures)
     # As a grouping set, the total would have no row for an empty catalog.
     overall = files.agg(F.lit("total").alias("grain"), *measures)
-    return parts.unionByName(overall, allowMissingColumns=True).select("grain", "ext", *FOLDER, "file_count", "total_bytes")
+    stats = parts.unionByName(overall, allowMissingColumns=True)
+    return stats.select("grain", "ext", *FOLDER, "file_count", "total_bytes")
 
 
 def collection_summary(
@@ -64,8 +68,8 @@ def hash_coverage(entries: DataFrame) -> DataFrame:
 def largest_files(entries: DataFrame, count: int = 20) -> DataFrame:
     """Each library's ``count`` largest files, with the number of ``copies`` in the whole catalog if hashed."""
     sized = entries.where(is_file() & F.col("size_bytes").isNotNull()).select("id", "library_id", "full_path", *CONTENT)
-    largest = top_per_group(sized, ["library_id"], [F.desc("size_bytes"), "id"], count, "size_rank")
-    copies = content_counts(lookup(entries, largest.select(*CONTENT), CONTENT, "left_semi"))
+    largest = materialize(top_per_group(sized, ["library_id"], [F.desc("size_bytes"), "id"], count, "size_rank"))
+    copies = content_counts(lookup(entries, largest.select(*CONTENT).distinct(), CONTENT, "left_semi"))
     return lookup(largest, copies, CONTENT, "left").select(
         "library_id", "size_rank", F.col("id").alias("entry_id"), "full_path", "size_bytes", "copies"
     )

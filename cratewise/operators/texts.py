@@ -50,8 +50,8 @@ def similar_file_clusters(
 def _text_files(files: DataFrame, extensions: Sequence[str]) -> DataFrame:
     is_text = F.col("full_path").rlike(rf"(?i)\.(?:{'|'.join(map(re.escape, extensions))})\z")
     loaded = with_content(files.where((F.col("status") == "file") & is_text))
-    texts = loaded.select("full_path", F.sha2("content", 256).alias("digest"), F.col("content").cast("string").alias("text"))
-    return texts.where(F.is_valid_utf8("text"))
+    text = F.col("content").cast("string").alias("text")
+    return loaded.select("full_path", F.sha2("content", 256).alias("digest"), text).where(F.is_valid_utf8("text"))
 
 
 def _compare(text_files: DataFrame, threshold: float) -> tuple[DataFrame, SetSimilarity]:
@@ -65,7 +65,7 @@ def _compare(text_files: DataFrame, threshold: float) -> tuple[DataFrame, SetSim
 
 def _shingles(texts: DataFrame) -> DataFrame:
     words = F.col("words")
-    count = F.greatest(F.size(words) - (WORDS_PER_SHINGLE - 1), F.lit(0))
-    shingles = F.transform(F.slice(words, 1, count), lambda _, index: F.array_join(F.slice(words, index + 1, WORDS_PER_SHINGLE), " "))
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (WORDS_PER_SHINGLE - 1), F.lit(0)))
+    shingles = F.transform(first_words, lambda _, at: F.array_join(F.slice(words, at + 1, WORDS_PER_SHINGLE), " "))
     split = texts.withColumn("words", F.array_remove(F.split(F.lower("text"), r"\s+"), "")).drop("text")
     return split.withColumn("item", F.explode(F.array_distinct(shingles))).drop("words").withColumn("weight", F.lit(1))

@@ -44,13 +44,17 @@ class CleanupPolicy:
 
     def plan(self, entries: DataFrame, libraries: DataFrame) -> DataFrame:
         plan = planning.plan_cleanup(self.files(entries), libraries, self.preferences, sep=self.sep)
+        return self.approved(plan, libraries)
+
+    def approved(self, plan: DataFrame, libraries: DataFrame) -> DataFrame:
         return approvals.apply_approvals(plan, libraries, self.approval_rules, self.sep)
 
 
 def rebuild_duplicates(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
     """Replace the duplicate list ``dup_check``."""
-    found = duplicates.dup_check(policy.files(catalog.entries), catalog.libraries, sep=policy.sep)
-    return rebuild_table(catalog, "dup_check", found)
+    with scratch_scope(catalog.spark):
+        found = duplicates.dup_check(policy.files(catalog.entries), catalog.libraries, sep=policy.sep)
+        return rebuild_table(catalog, "dup_check", found)
 
 
 def export_duplicate_report(catalog: Catalog) -> DataFrame:
@@ -60,8 +64,9 @@ def export_duplicate_report(catalog: Catalog) -> DataFrame:
 
 def rebuild_name_ranking(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
     """Replace ``dup_ranked_by_name``, the ranking of the stored duplicate list."""
-    ranked = ranking.rank_duplicates(catalog.read("dup_check"), policy.preferences, policy.sep)
-    return rebuild_table(catalog, "dup_ranked_by_name", ranked)
+    with scratch_scope(catalog.spark):
+        ranked = ranking.rank_duplicates(catalog.read("dup_check"), policy.preferences, policy.sep)
+        return rebuild_table(catalog, "dup_ranked_by_name", ranked)
 
 
 def rebuild_ranking(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
@@ -80,8 +85,7 @@ def rebuild_plan_with_edits(catalog: Catalog, actions: DataFrame, policy: Cleanu
     """Replace ``delete_plan`` using hand-edited ranks, and write the blocked groups as the CSV ``unsafe_groups``."""
     with scratch_scope(catalog.spark):
         edited = materialize(ranking.apply_rank_edits(policy.ranking(catalog.entries, catalog.libraries), actions))
-        plan = approvals.apply_approvals(planning.delete_plan(edited), catalog.libraries, policy.approval_rules, policy.sep)
-        staged = catalog.stage("delete_plan", plan)
+        staged = catalog.stage("delete_plan", policy.approved(planning.delete_plan(edited), catalog.libraries))
     catalog.commit(staged, Export("unsafe_groups", planning.unsafe_groups(staged.read(catalog.spark))))
     return catalog.plan
 
@@ -92,7 +96,7 @@ def approve(catalog: Catalog, rules: Sequence[ApprovalRule], sep: str = "/") ->
 
 
 def merge_decisions(catalog: Catalog, actions: DataFrame) -> DataFrame:
-    """Merge people's approvals and rejections into the stored plan. Those that can't apply go to ``unusable_decisions``."""
+    """Merge people's decisions into the stored plan. Those that can't apply go to ``unusable_decisions``."""
     catalog.commit(
         Replace("delete_plan", approvals.apply_decisions(catalog.plan, actions)),
         Replace("unusable_decisions", approvals.unusable_decisions(catalog.plan, actions)),
@@ -121,7 +125,9 @@ def export_deletion_lists(catalog: Catalog, sightings: DataFrame) -> DataFrame:
 
     The verdicts go to ``plan_recheck`` and the lists to ``deletion_lists``.
     """
-    checked = catalog.stage("plan_recheck", outcomes.plan_recheck(catalog.plan, rescan_changes(catalog.entries, sightings)))
+    with scratch_scope(catalog.spark):
+        changes = rescan_changes(catalog.entries, sightings)
+        checked = catalog.stage("plan_recheck", outcomes.plan_recheck(catalog.plan, changes))
     safe = checked.read(catalog.spark).where(F.col("verdict") == "safe")
     lists = safe.select("entry_id", "full_path", "keeper_path", "bytes_to_free", "library_id")
     catalog.commit(checked, Export("deletion_lists", lists.hint("rebalance", "library_id"), ["library_id"]))
@@ -130,14 +136,17 @@ def export_deletion_lists(catalog: Catalog, sightings: DataFrame) -> DataFrame:
 
 def merge_outcomes(catalog: Catalog, deletion_log: DataFrame) -> DataFrame:
     """Merge the deletion log into the stored plan. Attempts that it didn't approve go to ``stray_deletions``."""
-    catalog.commit(
-        Replace("delete_plan", outcomes.record_outcomes(catalog.plan, deletion_log)),
-        Replace("stray_deletions", outcomes.stray_events(catalog.plan, deletion_log)),
-    )
+    with scratch_scope(catalog.spark):
+        catalog.commit(
+            Replace("delete_plan", outcomes.record_outcomes(catalog.plan, deletion_log)),
+            Replace("stray_deletions", outcomes.stray_events(catalog.plan, deletion_log)),
+        )
     return catalog.plan
 
 
-def replan_after_cleanup(catalog: Catalog, deletion_log: DataFrame, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
+def replan_after_cleanup(
+    catalog: Catalog, deletion_log: DataFrame, policy: CleanupPolicy = CleanupPolicy()
+) -> DataFrame:
     """Take the deleted files and their members out of the catalog, and plan again from what is left.
 
     The plan that was carried out stays available as ``previous_plan``.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cratewise.operators.skew import lookup
 from cratewise.schemas import CATALOG_TABLES, FLAT_INDEX_CSV, FLAT_INDEX_ROWS, IMPORT_REQUESTS_CSV
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.csv_files import read_index_csv
+from cratewise.sources.csv_records import read_typed_csv
 from cratewise.sources.hadoop import SharedPath
 from cratewise.sources.store import Export, Merge, Replace, Store, upsert
 from cratewise.workspace import concurrently, materialize, scratch_scope, small_frame
@@ -65,7 +67,8 @@ def load_imports(catalog: Catalog, requests: DataFrame, time_zone: str = "UTC")
     with scratch_scope(catalog.spark):
         if "imports" in catalog:
             requests = requests.join(catalog.read("imports").where(_is_loaded()), "import_id", "left_anti")
-        records, last_ids = concurrently(catalog.spark, [lambda: imports.read_import_records(requests), catalog.last_ids])
+        read_records = partial(imports.read_import_records, requests)
+        records, last_ids = concurrently(catalog.spark, [read_records, catalog.last_ids])
         faults = materialize(imports.bad_fields(records))
         outcomes = materialize(imports.import_outcomes(requests, records, faults, last_ids))
         added = outcomes.agg(
@@ -77,13 +80,14 @@ def load_imports(catalog: Catalog, requests: DataFrame, time_zone: str = "UTC")
         ).first()
         if added.import_ids < added.requests:
             raise ImportFailedError("Every request needs an import_id of its own; nothing was loaded.")
-        if not added.requests:
+        if not added.requests and "imports" in catalog:
             return
         libraries = outcomes.where(_is_loaded()).withColumnsRenamed({"library_id": "id", "library_name": "name"})
+        entries, members = imports.import_entries(records, time_zone), imports.import_members(records)
         new_rows = {
             "libraries": libraries.withColumn("created_at", F.current_timestamp()),
-            "file_entries": imports.with_catalog_ids(imports.import_entries(records, time_zone), outcomes, "first_entry_id"),
-            "archive_members": imports.with_catalog_ids(imports.import_members(records), outcomes, "first_member_id"),
+            "file_entries": imports.with_catalog_ids(entries, outcomes, "first_entry_id"),
+            "archive_members": imports.with_catalog_ids(members, outcomes, "first_member_id"),
         }
         catalog.commit(
             *(Merge(table, add=rows) for table, rows in new_rows.items() if added[table]),
@@ -117,13 +121,14 @@ def ingest_library(
         raise ImportFailedError(f"The root {root!r} is already in the catalog.")
     if import_id is None:
         lowest = catalog.read("imports").agg(F.min("import_id")).first()[0] if "imports" in catalog else 0
-        import_id = min(lowest, 0) - 1
+        import_id = min(lowest or 0, 0) - 1
     files = [path and SharedPath(spark, str(path)).qualified() for path in (entries_file, members_file)]
     load_imports(catalog, small_frame(spark, [(import_id, name, root, note, *files)], IMPORT_REQUESTS_CSV), time_zone)
     this_import = F.col("import_id") == import_id
     outcome = catalog.read("imports").where(this_import).first()
     if outcome.status != "loaded":
-        fault = catalog.read("import_faults").where(this_import).orderBy("file_kind", "record_no", "column_name").first()
+        faults = catalog.read("import_faults").where(this_import)
+        fault = faults.orderBy("file_kind", "record_no", "column_name").first()
         raise ImportFailedError(
             f"{name!r} has {outcome.fault_count} faults, which import_faults lists. The first is in {fault.file_kind} "
             f"record {fault.record_no}: {fault.column_name or 'the file'} is {fault.problem} ({fault.raw_value!r})."
@@ -176,12 +181,16 @@ def migrate_flat_index(spark: SparkSession, flat_csv: str, output: str, root: st
     """
     store = Store(spark, output)
     with scratch_scope(spark):
-        flat = read_index_csv(spark, str(flat_csv), FLAT_INDEX_ROWS if root is None else FLAT_INDEX_CSV)
-        flat = materialize(flat if root is None else flat.withColumn("root_path", F.lit(root)))
+        flat = read_typed_csv(spark, flat_csv, FLAT_INDEX_ROWS if root is None else FLAT_INDEX_CSV)
+        if broken := flat.where(~F.col("is_sound")).agg(F.min("record_no")).first()[0]:
+            raise ImportFailedError(f"Record {broken} of {flat_csv} can't be read in the flat layout.")
+        if root is not None:
+            flat = flat.withColumn("root_path", F.lit(root))
         entries = materialize(indexes.entries_from_flat_index(flat))
 
         def per_root(table: str, rows: DataFrame) -> Export:
-            return Export(table, rows.withColumn("root_key", F.md5("root_path")).hint("rebalance", "root_key"), ["root_key"])
+            keyed = rows.withColumn("root_key", F.md5("root_path"))
+            return Export(table, keyed.hint("rebalance", "root_key"), ["root_key"])
 
         def folder(table: str) -> Column:
             return F.concat(F.lit(f"{store.location(table)}/root_key="), F.md5("root_path"))

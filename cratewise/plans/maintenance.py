@@ -27,7 +27,7 @@ def reset_catalog(catalog: Catalog, library_ids: Sequence[int] | None = None) ->
         emptied = (Attach(table, [], schema) for table, schema in CATALOG_TABLES.items())
         catalog.commit(*emptied, marks={"last_ids": catalog.last_ids(), "loaded_index": None})
     else:
-        _drop_libraries(catalog, small_frame(catalog.spark, [(library,) for library in library_ids], columns(library_id="long")))
+        _drop_libraries(catalog, small_frame(catalog.spark, zip(library_ids), columns(library_id="long")))
 
 
 def drop_repeated_libraries(catalog: Catalog) -> DataFrame:
@@ -36,7 +36,8 @@ def drop_repeated_libraries(catalog: Catalog) -> DataFrame:
     before = _row_counts(catalog, "entries_before", "members_before")
     _drop_libraries(catalog, libraries.where(F.col("dropped") == 1).select("library_id"))
     after = _row_counts(catalog, "entries_left", "members_left")
-    return libraries.join(before, "library_id").join(after, "library_id", "left").fillna(0).select(
+    counted = libraries.join(before, "library_id").join(after, "library_id", "left").fillna(0)
+    return counted.select(
         *libraries.columns,
         (F.col("entries_before") - F.col("entries_left")).alias("entries_removed"),
         (F.col("members_before") - F.col("members_left")).alias("members_removed"),
@@ -65,8 +66,9 @@ def audit_catalog(catalog: Catalog) -> DataFrame:
     Raises ``CatalogError`` first if a table has the wrong columns, lacks a required value or repeats an id.
     """
     concurrently(catalog.spark, [partial(_check_table, catalog, table) for table in CATALOG_TABLES])
-    findings = integrity.integrity_violations(catalog.libraries, catalog.entries, catalog.members)
-    return rebuild_table(catalog, "integrity_violations", findings)
+    with scratch_scope(catalog.spark):
+        findings = integrity.integrity_violations(catalog.libraries, catalog.entries, catalog.members)
+        return rebuild_table(catalog, "integrity_violations", findings)
 
 
 def _check_table(catalog: Catalog, table: str) -> None:
@@ -78,7 +80,8 @@ def _check_table(catalog: Catalog, table: str) -> None:
 
 def relink_members(catalog: Catalog) -> DataFrame:
     """Link every member to the entry of its archive, and return the members with their ``link_state``."""
-    linked = catalog.stage("archive_members", members.link_members(catalog.members, catalog.entries))
+    with scratch_scope(catalog.spark):
+        linked = catalog.stage("archive_members", members.link_members(catalog.members, catalog.entries))
     catalog.commit(Attach("archive_members", linked.paths, CATALOG_TABLES["archive_members"]))
     return linked.read(catalog.spark)
 
@@ -100,8 +103,9 @@ def merge_listings(catalog: Catalog, listings: DataFrame) -> None:
     with scratch_scope(catalog.spark):
         chosen = members.latest_listings(listings)
         if "merged_listings" in catalog:
-            merged = catalog.read("merged_listings").select(*ARCHIVE, F.struct("listed_at", "listing_id").alias("merged"))
-            is_newer = F.coalesce(F.struct("listed_at", "listing_id") > F.col("merged"), F.lit(True))
+            age = F.struct("listed_at", "listing_id")
+            merged = catalog.read("merged_listings").select(*ARCHIVE, age.alias("merged"))
+            is_newer = F.isnull("merged") | (age > F.col("merged"))
             chosen = chosen.join(merged, ARCHIVE, "left").where(is_newer).drop("merged")
         chosen, last_ids = concurrently(catalog.spark, [partial(materialize, chosen), catalog.last_ids])
         listed = members_from_listings(use_all_cores(listings).join(chosen, "listing_id", "left_semi")).where(is_file())
@@ -123,11 +127,12 @@ def merge_rescans(catalog: Catalog, sightings: DataFrame, sep: str = "/") -> Non
     with scratch_scope(catalog.spark):
         labelled = rescans.rescan_changes(catalog.entries, sightings).where(F.col("change_type") != "unchanged")
         changes, last_ids = concurrently(catalog.spark, [partial(materialize, labelled), catalog.last_ids])
+        next_id = last_ids["file_entries"] + 1
         outdated, inserted = concurrently(
             catalog.spark,
             [
                 lambda: materialize(rescans.changed_entries(catalog.entries, changes)),
-                lambda: assign_ids(rescans.new_entries(changes, catalog.libraries, sep), start=last_ids["file_entries"] + 1),
+                lambda: assign_ids(rescans.new_entries(changes, catalog.libraries, sep), start=next_id),
             ],
         )
         last_ids["file_entries"] += inserted.count()

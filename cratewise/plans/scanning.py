@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import ARCHIVE_EXTENSIONS
+from cratewise.functions.paths import has_extension
 from cratewise.operators import indexes
-from cratewise.operators.duplicates import sharing
 from cratewise.operators.indexes import ARCHIVE_VERSION
-from cratewise.operators.skew import lookup
+from cratewise.operators.skew import lookup, per_group, skewed_lookup
 from cratewise.schemas import FLAT_INDEX_CSV
+from cratewise.sources.archive_formats import READABLE_EXTENSIONS
 from cratewise.sources.archives import list_archive_members
-from cratewise.sources.csv_files import read_index_csv
+from cratewise.sources.csv_records import read_typed_csv
 from cratewise.sources.digests import check_algorithms, hash_contents
+from cratewise.sources.listings import list_with_program
 from cratewise.sources.store import Change, Export, Replace, Store
 from cratewise.sources.tree import Roots, roots_table, scan_tree, spread_by_bytes
 from cratewise.workspace import materialize, scratch_scope
@@ -41,6 +43,8 @@ class ScanOptions:
     """The extensions that make a file an archive. ``tar.gz`` may be added."""
     hash_members: bool = False
     """Also fill in the hashes and times in the member index, which means unpacking every archive in memory."""
+    lister: str | None = None
+    """A 7-Zip compatible program on the executors. Without one, RAR and 7z archives get no members."""
 
     def __post_init__(self) -> None:
         check_algorithms([self.hash_algo] if self.hash_algo else [])
@@ -70,7 +74,6 @@ def scan_index(spark: SparkSession, roots: Roots, output: str, options: ScanOpti
             Export("members", indexes.build_members(listed, options.member_hash_algo)),
             *_reports(roots, files, listed),
         )
-    log.info("Wrote the file index to %s and the member index to %s", store.location("entries"), store.location("members"))
     return store
 
 
@@ -92,7 +95,6 @@ def scan_flat_index(
         found = indexes.select_scan_scope(_walk(spark, roots, options), include_files)
         files, listed = _read(found if file_exts is None else indexes.filter_extensions(found, file_exts), options)
         store.commit(Export("flat_index", indexes.flat_index(files, listed)), *_reports(roots, files, listed))
-    log.info("Wrote the flat index to %s", store.location("flat_index"))
     return store
 
 
@@ -106,19 +108,18 @@ def resume_flat_index(
     """
     store = Store(spark, output)
     with scratch_scope(spark):
-        earlier = materialize(read_index_csv(spark, str(earlier_csv), FLAT_INDEX_CSV))
+        earlier = _intact_archives(read_typed_csv(spark, earlier_csv, FLAT_INDEX_CSV))
         known = earlier.select(*ARCHIVE_VERSION).distinct().withColumn("reused", F.lit(True))
         archives = indexes.with_archive_version(indexes.select_scan_scope(_walk(spark, roots, options), False))
         archives = materialize(lookup(archives, known, ARCHIVE_VERSION, "left"))
         unchanged = archives.where("reused")
         files, listed = _read(archives.where(F.col("reused").isNull()), options)
-        completed = lookup(earlier, unchanged, ARCHIVE_VERSION, "left_semi").union(indexes.flat_index(files, listed))
+        reused = skewed_lookup(earlier, unchanged.select(*ARCHIVE_VERSION).distinct(), ARCHIVE_VERSION, "left_semi")
         store.commit(
-            Export("flat_index", completed),
+            Export("flat_index", reused.union(indexes.flat_index(files, listed))),
             Replace("reused_archives", unchanged.select("archive_path")),
             *_reports(roots, files.unionByName(unchanged, allowMissingColumns=True), listed),
         )
-    log.info("Wrote the completed flat index to %s", store.location("flat_index"))
     return store
 
 
@@ -127,9 +128,23 @@ def staged_duplicate_scan(files: DataFrame, hash_algo: str = "sha256") -> DataFr
 
     Every such candidate gets a row with its number of ``copies``; 1 means that it proved unique.
     """
-    candidates = sharing(files.where(F.col("status") == "file"), ["size_bytes"], "same_size")
-    hashed = materialize(_hash(candidates, hash_algo).where(indexes.is_readable()).select("full_path", "size_bytes", "hash_value"))
-    return lookup(hashed, hashed.groupBy("hash_value").agg(F.count("*").alias("copies")), ["hash_value"])
+    regular = files.where(F.col("status") == "file")
+    # Sizes are few next to files, so this side is normally broadcast and no content is shuffled.
+    repeated_sizes = materialize(regular.groupBy("size_bytes").count().where(F.col("count") > 1).drop("count"))
+    hashed = _hash(lookup(regular, repeated_sizes, ["size_bytes"], "left_semi"), hash_algo)
+    digests = materialize(hashed.where(indexes.is_readable()).select("full_path", "size_bytes", "hash_value"))
+    return per_group(digests, ["hash_value"], lambda rows, groups: groups.aggregate(rows, copies=F.count("*")))
+
+
+def _intact_archives(records: DataFrame) -> DataFrame:
+    """Flat rows, less those of the archives at and just before a broken record, which may be incomplete."""
+    broken = records.where(~F.col("is_sound"))
+    if not broken.isEmpty():
+        suspect = broken.select(F.explode(F.array(F.col("record_no") - 1, "record_no")).alias("record_no"))
+        paths = materialize(records.join(suspect, "record_no", "left_semi").select("archive_path").distinct())
+        log.warning("The earlier index has broken records; %d of its archives will be scanned again", paths.count())
+        records = lookup(records, paths, ["archive_path"], "left_anti")
+    return records.select(*FLAT_INDEX_CSV.names)
 
 
 def _walk(spark: SparkSession, roots: Roots, options: ScanOptions) -> DataFrame:
@@ -148,7 +163,12 @@ def _read(files: DataFrame, options: ScanOptions) -> tuple[DataFrame, DataFrame]
     else:
         files = files.withColumns(dict.fromkeys(["hash_algo", "hash_value"], F.lit(None).cast("string")))
     archives = spread_by_bytes(indexes.readable_archives(files))
-    return files, materialize(list_archive_members(archives, options.member_hash_algo))
+    if not options.lister:
+        return files, materialize(list_archive_members(archives, options.member_hash_algo))
+    is_readable = has_extension(F.col("name"), READABLE_EXTENSIONS)
+    listed = materialize(list_archive_members(archives.where(is_readable), options.member_hash_algo))
+    others = list_with_program(archives.where(~is_readable), options.lister)
+    return files, listed.unionByName(others, allowMissingColumns=True)
 
 
 def _reports(roots: Roots, files: DataFrame, listed: DataFrame) -> list[Change]:

@@ -31,6 +31,11 @@ def dup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of size and hash that more than one file has: the cheapest view of the duplicates."""
+    return duplicates.duplicate_keys(read_table(spark, data_dir, "file_entries"))
+
+
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the library being cleaned up that have an exact copy in that same library."""
     in_library = rows_in_library(*read_tables(spark, data_dir, "file_entries", "libraries"), MESSY_ROOT)
@@ -78,7 +83,7 @@ def cross_library_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a report of the archives that are stored more than once, with each group's rows together."""
     found = duplicates.duplicate_archives(read_table(spark, data_dir, "file_entries"))
-    return export_table(scratch_store(spark), "duplicate_archives", found.orderBy("hash_value", "size_bytes", "entry_id"))
+    return export_table(scratch_store(spark), "duplicate_archives", found.orderBy(*CONTENT, "entry_id"))
 
 
 def candidate_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,8 @@ FROM file_entries WHERE {IS_HASHED}
 GROUP BY size_bytes, hash_value HAVING copies > 1
 """
 
+DUPLICATE_KEYS = f"SELECT size_bytes, hash_value, copies FROM ({DUPLICATE_GROUPS})"
+
 DUPLICATE_SAVINGS = f"""
 SELECT *, redundant_files / nullif(file_count, 0) AS file_ratio, redundant_bytes / nullif(total_bytes, 0) AS byte_ratio
 FROM (

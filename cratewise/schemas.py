@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TYPES = {
@@ -26,14 +25,12 @@ def columns(**types: str) -> T.StructType:
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the columns of ``schema`` with its types. Optional columns that ``rows`` lacks become NULL."""
     present = set(rows.columns)
-    return rows.select(
-        [
-            (F.lit(None) if field.nullable and field.name not in present else F.col(field.name))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+
+    def typed(field: T.StructField) -> str:
+        value = "NULL" if field.nullable and field.name not in present else f"`{field.name}`"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return rows.selectExpr(*map(typed, schema))
 
 
 LIBRARIES = columns(id="long!", name="string!", root_path="string!", note="string", created_at="timestamp!")

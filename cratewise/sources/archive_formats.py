@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
+READABLE_EXTENSIONS = ("zip", "tar", "tgz", "tar.gz")
+
 _ZIP_METHODS = {zipfile.ZIP_STORED: "Store", zipfile.ZIP_DEFLATED: "Deflate"}
 _ZIP_ENCRYPTED_BIT = 0x1
 _ZIP_UTF8_BIT = 0x800

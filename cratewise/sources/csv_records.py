@@ -18,18 +18,20 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratewise.functions.catalog import total
+from cratewise.functions.text import parse_field
 from cratewise.operators.skew import lookup
 from cratewise.schemas import columns
+from cratewise.sources.hadoop import SharedPath
 from cratewise.sources.tasks import describe_error, map_rows, use_all_cores
-from cratewise.workspace import materialize
+from cratewise.workspace import materialize, small_frame
 
 PIECE_BYTES_SETTING = "spark.cratewise.csvPieceBytes"
-DEFAULT_PIECE_BYTES = 64 << 20
+DEFAULT_PIECE_BYTES = 32 << 20
 
 _PIECE = columns(piece_no="long", file="string", start="long", end="long", ends_file="int")
 _FILES_PER_TASK = 2_000
@@ -75,6 +77,21 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     return numbered.withColumn("record_no", F.col("record_no") + F.col("before")).drop("piece_no", "before")
 
 
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The records of one CSV file of any size, or of a folder of them, with the columns and types of ``schema``.
+
+    ``is_sound`` is false where a record is unreadable, lacks a required field or has a malformed number.
+    """
+    source = small_frame(spark, [(SharedPath(spark, str(path)).qualified(), 0)], columns(path="string", source="int"))
+    values, is_sound = [], F.isnull("read_error")
+    for field in schema:
+        text = F.col(field.name)
+        value = parse_field(text, field.dataType.simpleString())
+        values.append(value.alias(field.name))
+        is_sound &= value.isNotNull() | (text.isNull() & field.nullable)
+    return records_from_files(source, schema.names).select(*values, "record_no", is_sound.alias("is_sound"))
+
+
 def _record_schema(keys: StructType, fields: Sequence[str]) -> StructType:
     return StructType([*keys, *columns(record_no="long", read_error="string", **dict.fromkeys(fields, "string"))])
 

@@ -28,6 +28,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def children(self) -> list[str]:
+        """The qualified paths directly in this folder; none if it doesn't exist."""
+        return [child.getPath().toString() for child in self._fs.listStatus(self._path)] if self.exists() else []
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

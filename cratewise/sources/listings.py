@@ -6,12 +6,21 @@ with blank lines between them. Parsing is done entirely by Spark's string functi
 
 from __future__ import annotations
 
+import subprocess
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import flag
 from cratewise.functions.paths import dotted_extension, member_name
-from cratewise.functions.text import null_if_empty, parse_number
+from cratewise.functions.text import null_if_empty, parse_field
+from cratewise.schemas import columns
+from cratewise.sources.tasks import read_each
+from cratewise.workspace import materialize
+
+# The arguments that make 7-Zip print a listing of this form.
+_LISTER_ARGUMENTS = ["l", "-slt"]
 
 # In these patterns, (?md) lets ^ and $ match at every LF and at nothing else.
 _PREAMBLE_END = r"(?md)^[ \t]*-{10}[ \t]*$"
@@ -52,13 +61,37 @@ def members_from_listings(listings: DataFrame) -> DataFrame:
     )
     return fields.withColumns(
         {
-            "member_size": F.coalesce(parse_number(F.col("member_size"), "long"), F.lit(0)),
+            "member_size": F.coalesce(parse_field(F.col("member_size"), "long"), F.lit(0)),
             "method": null_if_empty(F.col("method")),
             "member_ext": F.when(F.col("is_dir") == 0, dotted_extension(member_name(F.col("member_path")))),
         }
     )
 
 
+def run_lister(archives: DataFrame, program: str) -> DataFrame:
+    """Add the ``exit_code`` and ``listing`` of a 7-Zip compatible ``program``, which every executor must have."""
+
+    def run(_: str, local_path: str) -> Iterator[tuple]:
+        # Without input, a lister that asks for a password fails instead of waiting.
+        done = subprocess.run([program, *_LISTER_ARGUMENTS, local_path], stdin=subprocess.DEVNULL, capture_output=True)
+        yield done.returncode, done.stdout.decode(errors="replace")
+
+    return read_each(archives, run, columns(exit_code="int", listing="string"))
+
+
+def list_with_program(archives: DataFrame, program: str) -> DataFrame:
+    """Rows like those of ``list_archive_members``, from an external lister. A failed run counts as damage."""
+    listings = materialize(run_lister(archives, program))
+    failure = {
+        "member_no": F.lit(0),
+        "listing_status": F.lit("damaged"),
+        "listing_error": F.format_string("The lister ended with code %d", "exit_code"),
+    }
+    members = members_from_listings(listings).withColumn("listing_status", F.lit("ok"))
+    listed = members.unionByName(failed_listings(listings).withColumns(failure), allowMissingColumns=True)
+    return listed.drop("exit_code", "member_ext")
+
+
 def _field_pattern(key: str) -> str:
     return rf"(?md)^[ \t]*{key}[ \t]*=(.*)$"
 

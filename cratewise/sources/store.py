@@ -13,11 +13,13 @@ a writer that has fallen behind fails instead of undoing the other's work.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import chain
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -30,6 +32,12 @@ from cratewise.sources.csv_files import read_index_csv, write_index_csv
 from cratewise.sources.hadoop import SharedPath, literal_path
 from cratewise.workspace import concurrently, small_frame
 
+log = logging.getLogger(__name__)
+
+
+class MissingTableError(LookupError):
+    """The job that writes this table hasn't run yet."""
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the store after this one had read it."""
@@ -85,6 +93,16 @@ class Store:
         """Whether ``table`` exists and ``source`` hasn't changed since it was written."""
         return table in self and self.tables[table].version >= self._stored(source).version
 
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that this version doesn't use: those of earlier versions and of stopped jobs.
+
+        Removing them, at a time when no job is running, is left to whoever decides how much history to keep.
+        """
+        used = {path for table in self.tables.values() for path in table.paths}
+        used |= {path.rpartition("/")[0] for path in used}
+        folders = (SharedPath(self.spark, f"{self.path}/{table}").children() for table in self.tables)
+        return sorted(folder for folder in chain.from_iterable(folders) if folder not in used)
+
     def new_folder(self, table: str) -> str:
         """An unused path for files that the next commit will publish."""
         return f"{self.path}/{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -109,10 +127,13 @@ class Store:
         except FileExistsError as clash:
             raise ConcurrentCommitError(f"{self.path} has changed since version {self.version}") from clash
         self.version, self.tables, self.marks = self.version + 1, tables, marks
+        for name, table in zip(names, written):
+            if table.format == "csv":
+                log.info("Wrote %s to %s", name, self.location(name))
 
     def _stored(self, table: str) -> StoredTable:
         if table not in self:
-            raise KeyError(f"{self.path} has no table {table!r}; it holds {sorted(self.tables)}")
+            raise MissingTableError(f"{self.path} has no table {table!r}; it holds {sorted(self.tables)}")
         return self.tables[table]
 
     def _commit_file(self, version: int) -> SharedPath:
@@ -206,10 +227,10 @@ class Merge:
             return [], paths
         rows, keys = store.read(self.table), self.drop.columns
         hits = lookup(rows.select(*keys, "_metadata.file_path"), self.drop, keys, "left_semi")
-        touched = {_plain_path(hit.file_path) for hit in hits.select("file_path").distinct().collect()}
+        touched = {_path_of(hit.file_path) for hit in hits.select("file_path").distinct().collect()}
         if not touched:
             return [], paths
-        return sorted(touched), sorted(set(map(_plain_path, rows.inputFiles())) - touched)
+        return sorted(touched), sorted(set(map(_path_of, rows.inputFiles())) - touched)
 
 
 Change = Replace | Export | Attach | Merge
@@ -226,6 +247,11 @@ def rebuild_table(store: Store, table: str, rows: DataFrame) -> DataFrame:
     return store.read(table)
 
 
+def compact_table(store: Store, table: str) -> DataFrame:
+    """Rewrite a Parquet table that many small commits have scattered into files of a healthy size."""
+    return rebuild_table(store, table, store.read(table).hint("rebalance"))
+
+
 def export_table(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Replace one CSV report with a query result and return it as written."""
     store.commit(Export(table, rows))
@@ -238,7 +264,7 @@ def _read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
-def _plain_path(uri: str) -> str:
-    """Spark reports file names as URIs, and spells them in more than one way."""
+def _path_of(uri: str) -> str:
+    """Spark reports file names as URIs, in more than one spelling. This is Hadoop's plain form of them."""
     parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+    return f"{parts.scheme}:{'//' if parts.netloc else ''}{parts.netloc}{unquote(parts.path)}"

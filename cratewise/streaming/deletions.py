@@ -39,7 +39,8 @@ def track_freed_space(log: DataFrame, entries: DataFrame, store: Store, every: s
         totals = bookings.groupBy("library_id", "deleted_on").agg(
             total("files_deleted").alias("files_deleted"), total("bytes_freed").alias("bytes_freed")
         )
-        return [upsert("freed_entries", freed, ["id"]), Replace("freed_space", totals.where(F.col("files_deleted") > 0))]
+        days = totals.where(F.col("files_deleted") > 0)
+        return [upsert("freed_entries", freed, ["id"]), Replace("freed_space", days)]
 
     return start_commits(first_success, store, "freed_space", changes, every)
 
@@ -59,7 +60,8 @@ def track_approvals(
     def changes(new: DataFrame) -> list[Change]:
         touched = new
         if "approval_timeline" in store:
-            earlier = lookup(store.read("approval_timeline"), new.select("entry_id").distinct(), ["entry_id"], "left_semi")
+            entry_ids = new.select("entry_id").distinct()
+            earlier = lookup(store.read("approval_timeline"), entry_ids, ["entry_id"], "left_semi")
             touched = materialize(new.unionByName(earlier))
         is_approval = F.col("action_id").isNotNull()
         outcomes = materialize(follow_up_approvals(touched.where(is_approval), touched.where(~is_approval), within))

@@ -25,7 +25,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     """Stream a folder that Parquet files arrive in, or a single Parquet file."""
     # The file source accepts a single file only if it is spelled as a pattern, here one with a single choice.
     folder, slash, name = literal_path(str(path).rstrip("/")).rpartition("/")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}{slash}{{{name}}}")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def start_batches(
@@ -52,7 +53,11 @@ def start_batches(
 
 
 def start_commits(
-    stream: DataFrame, store: Store, name: str, changes: Callable[[DataFrame], Sequence[Change]], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    changes: Callable[[DataFrame], Sequence[Change]],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Commit the ``changes`` of each micro-batch exactly once."""
     mark = f"last_batch.{name}"
