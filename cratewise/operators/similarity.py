@@ -45,7 +45,7 @@ class SetSimilarity:
         candidates = self._sparse_candidates()
         if self._crowded is not None:
             candidates = candidates.union(self._crowded_candidates(self._crowded, _a("set_size") <= _b("set_size")))
-        repeated = self._sets.sets.where(F.col("copies") > 1)
+        repeated = self._sets.sets.where(self._has_similar_copies())
         equal = repeated.select("set_id", "set_id", "set_size", "set_weight", F.lit(1.0))
         set_pairs = materialize(self._verify(candidates).union(equal))
         owners = materialize(self._sets.owners.select("set_id", "owner"))
@@ -60,13 +60,14 @@ class SetSimilarity:
         )
 
     def nearest(self) -> DataFrame:
-        """Every owner with the ``match`` whose set is most similar without being equal, and their ``jaccard``."""
+        """Every owner with the ``match`` whose set is most similar without being equal; ties go to the lowest."""
         found = self._verify(self._cheap_candidates())
         if self._crowded is not None:
             found = materialize(found)
-            probes = lookup(self._crowded, self._best(found).select("set_id", "jaccard"), ["set_id"], "left")
-            could_improve = _jaccard(_most_shared()) > F.coalesce(_a("jaccard"), F.lit(0.0))
-            found = found.union(self._verify(self._crowded_candidates(materialize(probes), could_improve)))
+            probes = materialize(lookup(self._crowded, self._best(found), ["set_id"], "left").fillna(0.0, "jaccard"))
+            at_best = _jaccard(_most_shared())
+            could_win = (at_best > _a("jaccard")) | ((at_best == _a("jaccard")) & (_b("lowest") < _a("match")))
+            found = found.union(self._verify(self._crowded_candidates(probes, could_win)))
         return lookup(self._sets.owners, self._best(found), ["set_id"], "left")
 
     def clusters(self) -> DataFrame:
@@ -81,9 +82,12 @@ class SetSimilarity:
             bridges = self._verify(self._crowded_candidates(labelled, apart, ["component"]))
             components = connected_components(components.union(bridges.select(*ends)))
         owners = lookup(self._sets.owners, components.toDF("set_id", "cluster"), ["set_id"], "left")
-        linked = owners.where(F.col("cluster").isNotNull() | (F.col("copies") > 1))
+        linked = owners.where(F.col("cluster").isNotNull() | self._has_similar_copies())
         return materialize(linked.withColumn("cluster", F.coalesce("cluster", "set_id")))
 
+    def _has_similar_copies(self) -> Column:
+        return (F.col("copies") > 1) & (F.col("set_size") >= self._min_shared)
+
     def _reaches_threshold(self, shared: Column, union: Column) -> Column:
         """Decided in whole numbers, so that a pair exactly at the threshold isn't lost to rounding."""
         scaled = shared.cast("long") * self._threshold.denominator
@@ -104,7 +108,8 @@ class SetSimilarity:
         crowds = postings.groupBy("token").count().where(F.col("count") > self._crowd_size)
         if crowds.isEmpty():
             return postings, None
-        return tuple(materialize(lookup(postings, crowds, ["token"], how)) for how in ("left_anti", "left_semi"))
+        sparse, crowded = (lookup(postings, crowds, ["token"], how) for how in ("left_anti", "left_semi"))
+        return materialize(sparse), materialize(lookup(crowded, self._sets.sets.select("set_id", "owner"), ["set_id"]))
 
     def _sparse_candidates(self) -> DataFrame:
         met = _side(self._sparse, "a").join(_side(self._sparse, "b"), "token")
@@ -121,7 +126,8 @@ class SetSimilarity:
             return candidates
         min_hashes = self._tokens.groupBy("set_id").agg(F.min(F.xxhash64("token")).alias("min_hash"))
         crowded = materialize(lookup(self._crowded, min_hashes, ["set_id"]))
-        pivot = F.min(F.struct((F.col("set_size") - F.col("tail")).alias("own"), "set_size", "set_id", "tail"))
+        own_items = F.col("set_size") - F.col("tail")
+        pivot = F.min_by(F.struct("set_id", "set_size", "tail"), F.struct(own_items, "set_size", "owner"))
         for keys in (["token"], ["token", "min_hash"]):
             pivots = crowded.groupBy(*keys).agg(pivot.alias("pivot")).select(*keys, "pivot.*")
             met = lookup(_side(crowded, "a", keys), _side(pivots, "b", keys), keys)
@@ -134,10 +140,12 @@ class SetSimilarity:
         A set first meets the classes of its crowd's sets that agree in size, tail and ``labels``. A class that
         is unwanted or can't be similar is dismissed at once, and only the others are opened into their sets.
         """
-        classes = postings.select("token", "set_size", "tail", *labels).distinct()
+        alike = ["token", "set_size", "tail", *labels]
+        classes = postings.groupBy(*alike).agg(F.min("owner").alias("lowest"))
         met = blocked_join(_side(postings, "a"), _side(classes, "b"), ["token"])
         open_classes = met.where(self._are_similar(_most_shared()) & wanted)
-        return _candidates(blocked_join(_side(postings, "b"), open_classes, _side(classes, "b").columns))
+        partners = _side(postings.select(*alike, "set_id"), "b")
+        return _candidates(blocked_join(partners, open_classes, partners.drop("set_id_b").columns))
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """Count the shared items of candidate pairs by joining, which works for sets of any size."""

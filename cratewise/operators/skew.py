@@ -58,17 +58,22 @@ def skewed_lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str],
 
 
 def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many join whose output, and not only its input, is spread evenly.
+    """A many-to-many join whose output, and not only its input, is spread evenly. NULL is a key like any other.
 
     Adaptive execution sees only input sizes. So the ``left`` rows of each key are salted into as many blocks as
     their number calls for, and the ``right`` rows are repeated for each block. A rare key has a single block.
     """
     counts = left.groupBy(*keys).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("_blocks"))
-    salted = lookup(left, counts, keys).withColumn("_block", F.pmod(F.xxhash64(*left.columns), "_blocks"))
-    repeated = lookup(right, counts, keys).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    on = [*keys, "_block"]
-    spread = salted.drop("_blocks").repartition(left.sparkSession.sparkContext.defaultParallelism, *on)
-    return spread.hint("merge").join(repeated.drop("_blocks"), on).drop("_block")
+
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        numbered = lookup(rows, counts, keys).withColumn("_block", block)
+        return numbered.withColumn("_block", F.struct(*keys, "_block")).drop("_blocks")
+
+    salted = in_blocks(left, F.pmod(F.xxhash64(*left.columns), "_blocks"))
+    repeated = in_blocks(right, F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop(*keys)
+    spread = salted.repartition(left.sparkSession.sparkContext.defaultParallelism, "_block")
+    joined = spread.hint("merge").join(repeated, "_block")
+    return joined.select(*keys, *joined.drop("_block", *keys).columns)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -34,7 +34,9 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     def resolved(name: Column) -> Column:
         return F.when(name.rlike(r"\A(/|\w+:/)"), name).otherwise(F.concat(F.lit(f"{folder}/"), name))
 
-    requests = read_index_csv(spark, f"{folder}/requests.csv", IMPORT_REQUESTS_CSV)
+    # A request without an entries file must fail, not load as an empty library.
+    when_empty = {"library_name": "", "root_path": "", "entries_file": "(no file named)"}
+    requests = read_index_csv(spark, f"{folder}/requests.csv", IMPORT_REQUESTS_CSV).fillna(when_empty)
     return requests.withColumns({name: resolved(F.col(name)) for name in ("entries_file", "members_file")})
 
 

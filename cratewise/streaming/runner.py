@@ -25,8 +25,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     """Stream a folder that Parquet files arrive in, or a single Parquet file."""
     # The file source accepts a single file only if it is spelled as a pattern, here one with a single choice.
     folder, slash, name = literal_path(str(path).rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
+    pattern = folder + slash + "{" + name.replace(",", r"\,") + "}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def start_batches(
