@@ -8,18 +8,18 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from cratewise.schemas import columns
 
 READ_CHUNK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096
+_BYTES_PER_BATCH = 16 << 20
 
 
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType) -> DataFrame:
@@ -29,17 +29,29 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inputs = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        outputs = iter(work(inputs))
-        while chunk := list(islice(outputs, _ROWS_PER_BATCH)):
+        for chunk in _chunks(work(inputs), schema):
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def read_each(
-    files: DataFrame, read: Callable[[str, str | bytes], Iterable[tuple]], added: StructType
-) -> DataFrame:
+def _chunks(rows: Iterable[tuple], schema: StructType) -> Iterator[list[tuple]]:
+    """Cut rows into batches of a bounded number, and of a bounded size where they carry file contents."""
+    binary = [index for index, field in enumerate(schema) if field.dataType == BinaryType()]
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        for index in binary:
+            size += len(row[index] or b"")
+        if len(chunk) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+def read_each(files: DataFrame, read: Callable[[str, str | bytes], Iterable[tuple]], added: StructType) -> DataFrame:
     """Give each file one row per tuple that ``read(full_path, source)`` yields.
 
     The file's other columns ride along, which spares the caller a join; its bytes don't.
