@@ -15,7 +15,7 @@ from cratewise.operators.duplicates import top_duplicate_groups
 from cratewise.operators.integrity import CatalogError, catalog_overview
 from cratewise.operators.planning import approved_totals
 from cratewise.operators.preferences import Preference
-from cratewise.plans import cleanup, flows, loading, maintenance, scanning
+from cratewise.plans import cleanup, flows, loading, maintenance, refreshing, scanning
 from cratewise.plans.cleanup import CleanupPolicy
 from cratewise.plans.scanning import ScanOptions
 from cratewise.session import get_session
@@ -73,6 +73,13 @@ def _load_inbox(spark: SparkSession, args: Arguments) -> DataFrame:
     return catalog.read("imports").groupBy("status").count()
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring libraries up to date with their folders, reading only new and changed files."""
+    catalog = Catalog(spark, args.catalog)
+    refreshing.refresh_libraries(catalog, args.library_ids, _scan_options(args))
+    return catalog.read("entry_changes").groupBy("library_id", "merge_action").count()
+
+
 def _overview(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the libraries with their files and members."""
     catalog = Catalog(spark, args.catalog)
@@ -116,6 +123,12 @@ def _review(spark: SparkSession, args: Arguments) -> DataFrame:
     return catalog.read("approved_totals")
 
 
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a SQL query on the catalog's tables."""
+    Catalog(spark, args.catalog).register_views()
+    return spark.sql(args.query)
+
+
 def _scan_options(args: Arguments) -> ScanOptions:
     return ScanOptions(args.hash, args.mount, hash_members=args.hash_members, lister=args.lister)
 
@@ -129,16 +142,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    def add_scan(name: str, job: Callable, default_hash: str | None = None) -> argparse.ArgumentParser:
-        command = add(name, job)
-        command.add_argument("roots", nargs="+", help="folders that every executor can see")
-        command.add_argument("--output", required=True, help="folder for the results")
+    def with_scan_options(command: argparse.ArgumentParser, default_hash: str | None) -> argparse.ArgumentParser:
         command.add_argument("--hash", default=default_hash, help="md5, sha1, sha256 or another hashlib algorithm")
         command.add_argument("--hash-members", action="store_true", help="also hash the files inside archives")
         command.add_argument("--lister", help="7-Zip compatible program for RAR and 7z archives")
         command.add_argument("--mount", default="", help="folder below which the executors see the roots")
         return command
 
+    def add_scan(name: str, job: Callable, default_hash: str | None = None) -> argparse.ArgumentParser:
+        command = add(name, job)
+        command.add_argument("roots", nargs="+", help="folders that every executor can see")
+        command.add_argument("--output", required=True, help="folder for the results")
+        return with_scan_options(command, default_hash)
+
     def add_catalog(name: str, job: Callable) -> argparse.ArgumentParser:
         command = add(name, job)
         command.add_argument("catalog", help="folder of the catalog")
@@ -161,8 +177,12 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (load, inbox):
         command.add_argument("--time-zone", default="UTC", help="zone of the times in mtime_iso")
 
+    refresh = with_scan_options(add_catalog("refresh", _refresh), default_hash=None)
+    refresh.add_argument("--library-ids", nargs="+", type=int, required=True)
+
     add_catalog("overview", _overview)
     add_catalog("audit", _audit)
+    add_catalog("sql", _sql).add_argument("query")
     add_catalog("reset", _reset).add_argument("--library-ids", nargs="+", type=int, help="default: all")
 
     planning = [add_catalog("duplicates", _duplicates), add_catalog("plan", _plan), add_catalog("approve", _approve)]

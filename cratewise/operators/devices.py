@@ -22,9 +22,14 @@ _COVER = columns(pick_no="int", library_id="long", new_contents="long", new_byte
 # The libraries that compete in one pass of the cover. Their overlaps fit in 2^16 rows whatever the data.
 _CONTENDERS = 16
 
+_HOLDERS_PER_BLOCK = 64
+
 
 def holdings(entries: DataFrame) -> DataFrame:
-    """Per set of libraries ``holders``: the number and ``bytes`` of the ``contents`` that exactly they hold."""
+    """Per set of libraries ``holders``: the number and ``bytes`` of the ``contents`` that exactly they hold.
+
+    Repeats are dropped first, so a list has one id per library even for a content with a billion copies.
+    """
     held = entries.where(has_content()).select(*CONTENT, "library_id").distinct()
     by_content = held.groupBy(*CONTENT).agg(F.sort_array(F.collect_list("library_id")).alias("holders"))
     return by_content.groupBy("holders").agg(F.count("*").alias("contents"), F.sum("size_bytes").alias("bytes"))
@@ -32,14 +37,19 @@ def holdings(entries: DataFrame) -> DataFrame:
 
 def library_overlap(entries: DataFrame) -> DataFrame:
     """Per ordered pair of libraries with common content: how much it is, and its share of the first one's bytes."""
-    holders = holdings(entries).withColumn("library_id", F.explode("holders"))
+    held = materialize(holdings(entries))
+    own = held.select(F.explode("holders").alias("library_id"), "bytes").groupBy("library_id").sum("bytes")
+    # Every pair within a holding belongs to the result. Those of a very wide one are formed by several tasks.
+    starts = F.sequence(F.lit(1), F.size("holders"), F.lit(_HOLDERS_PER_BLOCK))
     shared = (
-        holders.withColumn("other_library_id", F.explode("holders"))
+        held.withColumn("start", F.explode(starts))
+        .repartition(entries.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("library_id", F.explode(F.slice("holders", "start", _HOLDERS_PER_BLOCK)))
+        .withColumn("other_library_id", F.explode(F.array_remove("holders", F.col("library_id"))))
         .groupBy("library_id", "other_library_id")
         .agg(F.sum("contents").alias("shared_contents"), F.sum("bytes").alias("shared_bytes"))
     )
-    own = holders.groupBy("library_id").agg(F.sum("bytes").alias("own_bytes"))
-    pairs = lookup(shared.where(F.col("library_id") != F.col("other_library_id")), own, ["library_id"])
+    pairs = lookup(shared, own.toDF("library_id", "own_bytes"), ["library_id"])
     return pairs.withColumn("covered_share", F.col("shared_bytes") / F.col("own_bytes")).drop("own_bytes")
 
 

@@ -45,13 +45,16 @@ def readable_archives(files: DataFrame) -> DataFrame:
 
 
 def select_scan_scope(files: DataFrame, include_files: bool) -> DataFrame:
-    """Archives only, or with ``include_files`` everything."""
-    return files if include_files else files.where(F.col("is_archive") == 1)
+    """Everything, or without ``include_files`` no plain files."""
+    return files if include_files else filter_extensions(files, [])
 
 
 def filter_extensions(files: DataFrame, extensions: str | Iterable[str]) -> DataFrame:
-    """All archives, and the plain files that have one of the extensions, given as in ``".mp3,.wav"``."""
-    return files.where((F.col("is_archive") == 1) | has_extension(F.col("name"), extensions))
+    """All archives, and the plain files that have one of the extensions, given as in ``".mp3,.wav"``.
+
+    Unreadable paths stay too, so that they are reported: one may be a folder full of archives.
+    """
+    return files.where((F.col("is_archive") == 1) | has_extension(F.col("name"), extensions) | ~is_readable())
 
 
 def build_entries(files: DataFrame) -> DataFrame:
@@ -60,24 +63,26 @@ def build_entries(files: DataFrame) -> DataFrame:
     return conform(dated.withColumn("is_dir", F.lit(0)), ENTRIES_CSV)
 
 
-def member_files(listed: DataFrame, hash_algo: str | None = None) -> DataFrame:
-    """The files among listed members, under the catalog's column names. ``hash_algo`` is what hashed them."""
+def member_files(listed: DataFrame, hash_algo: str | None = None, owner: str = "root_path") -> DataFrame:
+    """The files among listed members, under the catalog's column names and with the column ``owner``.
+
+    Times and hashes stay empty unless the members were hashed, with ``hash_algo``.
+    """
     return listed.where(is_listed() & is_file()).select(
-        "root_path",
+        owner,
         F.col("full_path").alias("archive_full_path"),
         "member_no",
         "member_path",
         "member_size",
-        "member_mtime",
+        F.when(F.lit(hash_algo is not None), F.col("member_mtime")).alias("member_mtime"),
         F.when(F.col("member_hash").isNotNull(), F.lit(hash_algo).cast("string")).alias("hash_algo"),
         F.col("member_hash").alias("hash_value"),
     )
 
 
 def build_members(listed: DataFrame, hash_algo: str | None = None) -> DataFrame:
-    """The normalized member index. Times and hashes stay empty unless the members were hashed."""
-    members = member_files(listed, hash_algo)
-    return conform(members if hash_algo else members.drop("member_mtime"), MEMBERS_CSV)
+    """The normalized member index: one row per file inside an archive."""
+    return conform(member_files(listed, hash_algo), MEMBERS_CSV)
 
 
 def with_archive_version(files: DataFrame) -> DataFrame:

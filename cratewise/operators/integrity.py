@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cratewise.functions.catalog import ARCHIVE, FILE, flag, total
+from cratewise.functions.catalog import ARCHIVE, CONTENT, FILE, flag, total
 from cratewise.operators.skew import lookup
 from cratewise.workspace import materialize
 
@@ -62,6 +62,14 @@ def integrity_violations(libraries: DataFrame, entries: DataFrame, members: Data
     )
 
 
+def plan_violations(plan: DataFrame, entries: DataFrame) -> DataFrame:
+    """The same for the rows of a plan whose entry has left the catalog or has changed since it was planned."""
+    facts = F.struct(*FILE, *CONTENT)
+    current = entries.select(F.col("id").alias("entry_id"), facts.alias("current"))
+    rules = {"unknown_entry": F.isnull("current"), "changed_entry": F.col("current") != facts}
+    return _findings("delete_plan", plan.join(current, "entry_id", "left"), rules)
+
+
 def _findings(table: str, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     violations = F.array(*(F.when(broken, name) for name, broken in rules.items()))
     found = rows.withColumn("violation", F.explode(violations)).where(F.col("violation").isNotNull())

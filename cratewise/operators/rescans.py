@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cratewise.functions.catalog import CONTENT, FILE, flag, has_hash, is_file, is_hashed_file, succeeded
+from cratewise.functions.paths import leading_folders
 from cratewise.functions.text import fold_ascii, null_if_empty
 from cratewise.operators.indexes import classify_archives, path_parts
 from cratewise.operators.skew import latest, lookup
+from cratewise.schemas import SCAN_SIGHTINGS, conform
 from cratewise.workspace import materialize
 
 # What a scan finds out about a file.
@@ -39,15 +42,38 @@ def incremental_rescan(previous: DataFrame, current: DataFrame) -> DataFrame:
     return packed(previous, "old").join(packed(current, "new"), FILE, "full").withColumn("change_type", change_type)
 
 
+def catalogued_files(entries: DataFrame, libraries: DataFrame) -> DataFrame:
+    """What the catalog knows of each path in a table of ``library_id``. Of a repeated path, the newer entry counts."""
+    files = lookup(entries.where(is_file()), libraries, ["library_id"], "left_semi")
+    return latest(files.select(*FILE, "id", *OBSERVED), FILE, ["id"])
+
+
+def as_observed(files: DataFrame) -> DataFrame:
+    """Scanned files, hashed or not, in the terms of a sighting."""
+    renamed = files.withColumnsRenamed({"mtime_seconds": "mtime", "error": "error_msg"})
+    return conform(renamed, StructType([SCAN_SIGHTINGS[name] for name in (*FILE, *OBSERVED, "error_msg")]))
+
+
 def rescan_changes(entries: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Label every path of the rescanned libraries. Of a path that is catalogued twice, the newer entry counts."""
+    """Label every path of the rescanned libraries by its last sighting in the library's latest scan."""
     last_scans = materialize(sightings.groupBy("library_id").agg(F.max("scan_no").alias("scan_no")))
-    catalogued = lookup(entries.where(is_file()), last_scans, ["library_id"], "left_semi")
     seen = lookup(sightings, last_scans, ["library_id", "scan_no"], "left_semi")
-    return incremental_rescan(
-        latest(catalogued.select(*FILE, "id", *OBSERVED), FILE, ["id"]),
-        latest(seen.select(*FILE, *_SIGHTING_ORDER, *OBSERVED, "error_msg"), FILE, _SIGHTING_ORDER),
+    current = latest(seen.select(*FILE, *_SIGHTING_ORDER, *OBSERVED, "error_msg"), FILE, _SIGHTING_ORDER)
+    return incremental_rescan(catalogued_files(entries, last_scans), current)
+
+
+def without_unseen_folders(changes: DataFrame, sep: str = "/") -> DataFrame:
+    """Leave out the paths that only seem removed, because a folder above them couldn't be read."""
+    folder = ["library_id", "folder"]
+    unreadable = changes.where(F.col("change_type") == "unreadable")
+    removed = changes.where(F.col("change_type") == "removed")
+    unseen = lookup(
+        removed.withColumn("folder", F.explode(leading_folders(F.col("full_path"), sep))),
+        unreadable.select("library_id", F.rtrim("full_path", F.lit(sep))).toDF(*folder),
+        folder,
+        "left_semi",
     )
+    return lookup(changes, unseen.select(*FILE), FILE, "left_anti")
 
 
 def changed_entries(entries: DataFrame, changes: DataFrame) -> DataFrame:

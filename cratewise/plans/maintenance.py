@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.functions.catalog import ARCHIVE, FILE, is_file
-from cratewise.operators import integrity, members, rescans
+from cratewise.functions.catalog import ARCHIVE, is_file
+from cratewise.operators import integrity, members
 from cratewise.operators.sequences import assign_ids
-from cratewise.operators.skew import lookup
 from cratewise.schemas import CATALOG_TABLES, columns
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.hadoop import literal_path
@@ -61,13 +60,15 @@ def _drop_libraries(catalog: Catalog, doomed: DataFrame) -> None:
 
 
 def audit_catalog(catalog: Catalog) -> DataFrame:
-    """Publish broken links and repeated paths in ``integrity_violations``.
+    """Publish broken links, repeated paths and outdated plan rows in ``integrity_violations``.
 
     Raises ``CatalogError`` first if a table has the wrong columns, lacks a required value or repeats an id.
     """
     concurrently(catalog.spark, [partial(_check_table, catalog, table) for table in CATALOG_TABLES])
     with scratch_scope(catalog.spark):
         findings = integrity.integrity_violations(catalog.libraries, catalog.entries, catalog.members)
+        if "delete_plan" in catalog:
+            findings = findings.union(integrity.plan_violations(catalog.plan, catalog.entries))
         return rebuild_table(catalog, "integrity_violations", findings)
 
 
@@ -116,45 +117,3 @@ def merge_listings(catalog: Catalog, listings: DataFrame) -> None:
             upsert("merged_listings", chosen, ARCHIVE),
             marks={"last_ids": last_ids},
         )
-
-
-def merge_rescans(catalog: Catalog, sightings: DataFrame, sep: str = "/") -> None:
-    """Insert the new files of each library's latest scan, update the changed ones and delete the vanished ones.
-
-    Unchanged and unreadable files keep their hashes and members; changed and vanished archives lose theirs.
-    ``entry_changes`` records what this merge did to which entry.
-    """
-    with scratch_scope(catalog.spark):
-        labelled = rescans.rescan_changes(catalog.entries, sightings).where(F.col("change_type") != "unchanged")
-        changes, last_ids = concurrently(catalog.spark, [partial(materialize, labelled), catalog.last_ids])
-        next_id = last_ids["file_entries"] + 1
-        outdated, inserted = concurrently(
-            catalog.spark,
-            [
-                lambda: materialize(rescans.changed_entries(catalog.entries, changes)),
-                lambda: assign_ids(rescans.new_entries(changes, catalog.libraries, sep), start=next_id),
-            ],
-        )
-        last_ids["file_entries"] += inserted.count()
-        touched = outdated.unionByName(inserted, allowMissingColumns=True)
-        catalog.commit(
-            Merge("file_entries", add=touched.where(F.col("merge_action") != "deleted"), drop=outdated.select("id")),
-            Merge("archive_members", drop=outdated.select(*FILE).distinct().toDF(*ARCHIVE)),
-            Replace("entry_changes", touched.select("id", *FILE, "merge_action")),
-            marks={"last_ids": last_ids},
-        )
-
-
-def update_file_history(store: Store, sightings: DataFrame) -> DataFrame:
-    """Merge sightings into ``file_history``, with the same result as building it from all sightings at once.
-
-    Only the paths in ``sightings`` are recomputed. What each scan saw of them is kept in ``file_observations``,
-    so sightings may come late, twice or in any order.
-    """
-    with scratch_scope(store.spark):
-        seen = materialize(rescans.scan_observations(sightings))
-        if "file_observations" in store:
-            earlier = lookup(store.read("file_observations"), seen, FILE, "left_semi")
-            seen = materialize(rescans.scan_observations(seen.unionByName(earlier)))
-        store.commit(upsert("file_observations", seen, FILE), upsert("file_history", rescans.file_versions(seen), FILE))
-    return store.read("file_history")

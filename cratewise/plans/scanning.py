@@ -56,6 +56,26 @@ class ScanOptions:
         return self.hash_algo if self.hash_members else None
 
 
+def find_files(spark: SparkSession, roots: Roots, options: ScanOptions) -> DataFrame:
+    """The first half of a scan: every file with its name, folder and kind. No file is opened."""
+    return indexes.classify_archives(indexes.path_parts(scan_tree(spark, roots, options.mount)), options.archive_exts)
+
+
+def read_files(files: DataFrame, options: ScanOptions) -> tuple[DataFrame, DataFrame]:
+    """The second half: the files with their hashes, and the archives' members. Both are computed only once."""
+    if options.hash_algo:
+        files = materialize(_hash(files, options.hash_algo))
+    else:
+        files = files.withColumns(dict.fromkeys(["hash_algo", "hash_value"], F.lit(None).cast("string")))
+    archives = spread_by_bytes(indexes.readable_archives(files))
+    if not options.lister:
+        return files, materialize(list_archive_members(archives, options.member_hash_algo))
+    is_readable = has_extension(F.col("name"), READABLE_EXTENSIONS)
+    listed = materialize(list_archive_members(archives.where(is_readable), options.member_hash_algo))
+    others = list_with_program(archives.where(~is_readable), options.lister)
+    return files, listed.unionByName(others, allowMissingColumns=True)
+
+
 def store_listing(spark: SparkSession, roots: Roots, output: str, mount: str = "") -> Store:
     """Walk the roots and publish the table ``listing``, without opening any file."""
     store = Store(spark, output)
@@ -68,7 +88,7 @@ def scan_index(spark: SparkSession, roots: Roots, output: str, options: ScanOpti
     """Publish the normalized file index ``entries`` and the member index ``members`` from one scan."""
     store = Store(spark, output)
     with scratch_scope(spark):
-        files, listed = _read(_walk(spark, roots, options), options)
+        files, listed = read_files(find_files(spark, roots, options), options)
         store.commit(
             Export("entries", indexes.build_entries(files)),
             Export("members", indexes.build_members(listed, options.member_hash_algo)),
@@ -92,8 +112,10 @@ def scan_flat_index(
     """
     store = Store(spark, output)
     with scratch_scope(spark):
-        found = indexes.select_scan_scope(_walk(spark, roots, options), include_files)
-        files, listed = _read(found if file_exts is None else indexes.filter_extensions(found, file_exts), options)
+        found = indexes.select_scan_scope(find_files(spark, roots, options), include_files)
+        if file_exts is not None:
+            found = indexes.filter_extensions(found, file_exts)
+        files, listed = read_files(found, options)
         store.commit(Export("flat_index", indexes.flat_index(files, listed)), *_reports(roots, files, listed))
     return store
 
@@ -110,10 +132,10 @@ def resume_flat_index(
     with scratch_scope(spark):
         earlier = _intact_archives(read_typed_csv(spark, earlier_csv, FLAT_INDEX_CSV))
         known = earlier.select(*ARCHIVE_VERSION).distinct().withColumn("reused", F.lit(True))
-        archives = indexes.with_archive_version(indexes.select_scan_scope(_walk(spark, roots, options), False))
+        archives = indexes.with_archive_version(indexes.select_scan_scope(find_files(spark, roots, options), False))
         archives = materialize(lookup(archives, known, ARCHIVE_VERSION, "left"))
         unchanged = archives.where("reused")
-        files, listed = _read(archives.where(F.col("reused").isNull()), options)
+        files, listed = read_files(archives.where(F.col("reused").isNull()), options)
         reused = skewed_lookup(earlier, unchanged.select(*ARCHIVE_VERSION).distinct(), ARCHIVE_VERSION, "left_semi")
         store.commit(
             Export("flat_index", reused.union(indexes.flat_index(files, listed))),
@@ -123,6 +145,11 @@ def resume_flat_index(
     return store
 
 
+def hash_members(archives: DataFrame, hash_algo: str = "sha256") -> DataFrame:
+    """The files inside archives with their times and digests. A digest equals that of the same bytes as a file."""
+    return indexes.member_files(list_archive_members(spread_by_bytes(archives), hash_algo), hash_algo)
+
+
 def staged_duplicate_scan(files: DataFrame, hash_algo: str = "sha256") -> DataFrame:
     """Find identical files in an unhashed listing, reading only those whose size occurs more than once.
 
@@ -147,30 +174,11 @@ def _intact_archives(records: DataFrame) -> DataFrame:
     return records.select(*FLAT_INDEX_CSV.names)
 
 
-def _walk(spark: SparkSession, roots: Roots, options: ScanOptions) -> DataFrame:
-    return indexes.classify_archives(indexes.path_parts(scan_tree(spark, roots, options.mount)), options.archive_exts)
-
-
 def _hash(files: DataFrame, algorithm: str) -> DataFrame:
     hashed = hash_contents(spread_by_bytes(files), [algorithm]).withColumnRenamed(f"{algorithm}_hex", "hash_value")
     return hashed.withColumn("hash_algo", F.when(F.col("hash_value").isNotNull(), algorithm))
 
 
-def _read(files: DataFrame, options: ScanOptions) -> tuple[DataFrame, DataFrame]:
-    """Hash the files and list the archives. Both results are written down, so that no file is read again."""
-    if options.hash_algo:
-        files = materialize(_hash(files, options.hash_algo))
-    else:
-        files = files.withColumns(dict.fromkeys(["hash_algo", "hash_value"], F.lit(None).cast("string")))
-    archives = spread_by_bytes(indexes.readable_archives(files))
-    if not options.lister:
-        return files, materialize(list_archive_members(archives, options.member_hash_algo))
-    is_readable = has_extension(F.col("name"), READABLE_EXTENSIONS)
-    listed = materialize(list_archive_members(archives.where(is_readable), options.member_hash_algo))
-    others = list_with_program(archives.where(~is_readable), options.lister)
-    return files, listed.unionByName(others, allowMissingColumns=True)
-
-
 def _reports(roots: Roots, files: DataFrame, listed: DataFrame) -> list[Change]:
     return [
         Replace("scan_summary", indexes.scan_summary(roots_table(files.sparkSession, roots), files, listed)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import FILE
 from cratewise.operators import rescans
-from cratewise.plans import maintenance
+from cratewise.plans import refreshing
 from cratewise.queries.collection import SEP, read_table, read_tables, scratch_store, working_catalog
 
 
@@ -25,7 +25,7 @@ def rescan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescan_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the catalog from the latest rescans, and show its files with what the merge did to each."""
     catalog = working_catalog(spark, data_dir)
-    maintenance.merge_rescans(catalog, read_table(spark, data_dir, "scan_sightings"), SEP)
+    refreshing.merge_rescans(catalog, read_table(spark, data_dir, "scan_sightings"), SEP)
     actions = catalog.read("entry_changes").select("id", "merge_action")
     old_id = F.when(F.col("merge_action") != "inserted", F.col("id"))
     merged = catalog.entries.join(actions, "id", "left").fillna("kept", "merge_action")
@@ -39,7 +39,7 @@ def moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the versions of every rescanned file, each with the period in which it held."""
-    return maintenance.update_file_history(scratch_store(spark), read_table(spark, data_dir, "scan_sightings"))
+    return refreshing.update_file_history(scratch_store(spark), read_table(spark, data_dir, "scan_sightings"))
 
 
 def silent_corruption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from cratewise.workspace import materialize, small_frame
 
 PIECE_BYTES_SETTING = "spark.cratewise.csvPieceBytes"
 DEFAULT_PIECE_BYTES = 32 << 20
+_MIN_PIECE_BYTES = 4 << 20
 
 _PIECE = columns(piece_no="long", file="string", start="long", end="long", ends_file="int")
 _FILES_PER_TASK = 2_000
@@ -63,14 +64,14 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     count, size, last_piece_no = pieces.agg(F.count("*"), total(pieces.end - pieces.start), F.max("piece_no")).first()
     cores = sources.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, count // _FILES_PER_TASK, size // DEFAULT_PIECE_BYTES)
-    pieces = pieces.repartition(tasks, "file", "start")
+    pieces = pieces.repartition(tasks)
     if not last_piece_no:
         return _parse_pieces(pieces.withColumn("quotes_before", F.lit(0)), keys, fields).drop("piece_no")
 
     earlier = Window.orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
     quotes_before = F.coalesce(F.sum("quotes").over(earlier.partitionBy(*keys, "file")), F.lit(0))
     counted = _count_quotes(pieces).withColumn("quotes_before", quotes_before)
-    records = _parse_pieces(counted.repartition(tasks, "file", "start"), keys, fields)
+    records = _parse_pieces(counted.repartition(tasks), keys, fields)
     records_before = F.coalesce(F.sum("count").over(earlier.partitionBy(*keys)), F.lit(0))
     offsets = records.groupBy(*keys, "piece_no").count().select(*keys, "piece_no", records_before.alias("before"))
     numbered = lookup(records, offsets, [*keys, "piece_no"])
@@ -99,15 +100,18 @@ def _record_schema(keys: StructType, fields: Sequence[str]) -> StructType:
 def _list_pieces(sources: DataFrame) -> DataFrame:
     spark, keys = sources.sparkSession, sources.drop("path")
     piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+    cores = spark.sparkContext.defaultParallelism
+
+    def ranges(path: str) -> Iterator[tuple]:
+        for file, size in _files(path):
+            step = min(piece_bytes, max(size // cores + 1, _MIN_PIECE_BYTES))
+            for start in range(0, size or 1, step):
+                yield file, start, min(start + step, size), int(start + step >= size)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for path, *key in rows:
-            starts = ((file, size, start) for file, size in _files(path) for start in range(0, size or 1, piece_bytes))
-            for piece_no, (file, size, start) in enumerate(starts):
-                end = min(start + piece_bytes, size)
-                yield *key, piece_no, file, start, end, int(end == size)
+        return ((*key, number, *piece) for path, *key in rows for number, piece in enumerate(ranges(path)))
 
-    dealt = sources.select("path", *keys.columns).repartition(spark.sparkContext.defaultParallelism, "path")
+    dealt = sources.select("path", *keys.columns).repartition(cores)
     return materialize(map_rows(dealt, cut, StructType([*keys.schema, *_PIECE])))
 
 

@@ -84,6 +84,11 @@ class Store:
             return read_index_csv(self.spark, self.location(table), stored.schema)
         return _read_parquet(self.spark, stored.paths, stored.schema)
 
+    def register_views(self) -> None:
+        """Make every table of this version available to ``spark.sql`` under its name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def location(self, table: str) -> str:
         """The folder that holds the current files of an exported or replaced table."""
         (folder,) = self._stored(table).paths

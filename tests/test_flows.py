@@ -8,7 +8,7 @@ import pytest
 from cratewise import cli
 from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.preferences import Preference
-from cratewise.plans import flows
+from cratewise.plans import flows, maintenance, refreshing
 from cratewise.plans.cleanup import CleanupPolicy
 from cratewise.plans.scanning import ScanOptions
 from cratewise.sources.catalog import Catalog
@@ -72,6 +72,30 @@ def test_a_stopped_reindex_ends_with_the_same_rows_under_fresh_ids(spark, drive,
         assert catalog.members.count() == 1 and catalog.entries.where("mtime IS NULL").isEmpty()
 
 
+def test_a_refresh_reads_only_what_changed_and_spares_a_missing_drive(spark, drive, tmp_path):
+    catalog = flows.tree_to_plan(spark, ROOTS, tmp_path / "flow", POLICY, ScanOptions("md5", str(drive)))
+    assert maintenance.audit_catalog(catalog).isEmpty()
+    (drive / "aa/x/1").unlink()
+    (drive / "aa/x/2").write_bytes(b"grown")
+    (drive / "aa/p.zip").write_bytes(zip_bytes(("repacked", b"")))
+    (drive / "aa/x/new.zip").write_bytes(zip_bytes(("fresh", b"")))
+    (drive / "cleaned").rename(drive / "unplugged")
+    for _ in range(2):
+        refreshing.refresh_libraries(catalog, [1, 2], ScanOptions("sha1", str(drive)))
+        assert values(catalog.entries, "full_path", "hash_algo") == [
+            ("/aa/p.zip", "sha1"),
+            ("/aa/song.mp3", "md5"),
+            ("/aa/x/2", "sha1"),
+            ("/aa/x/new.zip", "sha1"),
+            ("/cleaned/a/b/song", "md5"),
+            ("/cleaned/a/link", None),
+        ]
+        assert values(catalog.members, "member_path") == ["fresh", "repacked"]
+        assert values(catalog.members, "id") == [2, 3]
+    findings = values(maintenance.audit_catalog(catalog), "table_name", "violation")
+    assert findings == [("delete_plan", "changed_entry"), ("delete_plan", "unknown_entry")]
+
+
 def test_the_command_line_goes_step_by_step(spark, drive, tmp_path, capsys):
     def run(*arguments):
         with mock.patch.object(cli, "get_session", return_value=spark):
@@ -94,5 +118,7 @@ def test_the_command_line_goes_step_by_step(spark, drive, tmp_path, capsys):
     for command, heading in (("review", "bytes_to_free"), ("duplicates", "dup_count"), ("audit", "violation")):
         capsys.readouterr()
         assert run(command, catalog) == 0 and heading in capsys.readouterr().out
+    assert run("sql", catalog, "SELECT max(keeper_path) FROM delete_plan") == 0
+    assert "/cleaned/a/b/song" in capsys.readouterr().out
     assert run("reset", catalog, "--library-ids", 1) == 0
     assert values(Catalog(spark, catalog).libraries, "root_path") == ["/cleaned"]

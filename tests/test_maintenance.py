@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratewise.operators.integrity import CatalogError
-from cratewise.plans import maintenance
+from cratewise.plans import maintenance, refreshing
 from cratewise.queries.collection import read_table, working_catalog
 from cratewise.schemas import CATALOG_TABLES
 from cratewise.sources.catalog import Catalog
@@ -23,7 +23,7 @@ from tests.helpers import (
 )
 
 JOBS = {
-    "rescans": lambda catalog, read: maintenance.merge_rescans(catalog, read("scan_sightings"), "\\"),
+    "rescans": lambda catalog, read: refreshing.merge_rescans(catalog, read("scan_sightings"), "\\"),
     "listings": lambda catalog, read: maintenance.merge_listings(catalog, read("archive_listings")),
     "links": lambda catalog, read: maintenance.relink_members(catalog),
     "repeated libraries": lambda catalog, read: maintenance.drop_repeated_libraries(catalog),
@@ -71,7 +71,7 @@ def test_a_rescan_completes_new_entries_and_drops_outdated_members(spark, catalo
     seen = {"same.zip": {}, "grown.zip": {"size_bytes": 2}, "locked.zip": {"error_msg": ""}, "new/N.RAR": {}}
     usual = {"library_id": 1, "scan_no": 1, "sighting_id": 1, "seen_at": NEW_YEAR, "size_bytes": 1, "mtime": 1.0}
     rows = [{**usual, "full_path": f"/aa/{name}", **changes} for name, changes in seen.items()]
-    maintenance.merge_rescans(catalog, frame(spark, "scan_sightings", rows))
+    refreshing.merge_rescans(catalog, frame(spark, "scan_sightings", rows))
     assert values(catalog.entries, "id", "hash_value") == [(1, "h"), (2, None), (4, "h"), (9, "h"), (10, None)]
     inserted = catalog.entries.where("id = 10")
     assert values(inserted, "parent_path", "name", "ext", "is_dir", "is_archive") == [("new", "N.RAR", "rar", 0, 1)]
@@ -112,5 +112,5 @@ def test_a_history_merged_in_any_order_equals_a_rebuild(spark, odd_dir, tmp_path
     sightings = read_table(spark, odd_dir, "scan_sightings")
     store = Store(spark, tmp_path / "merged")
     for part in ("scan_no < 5 AND sighting_id % 2 = 0", "scan_no > 2", "scan_no < 3"):
-        merged = maintenance.update_file_history(store, sightings.where(part))
-    assert_same_rows(merged, maintenance.update_file_history(Store(spark, tmp_path / "whole"), sightings))
+        merged = refreshing.update_file_history(store, sightings.where(part))
+    assert_same_rows(merged, refreshing.update_file_history(Store(spark, tmp_path / "whole"), sightings))

@@ -96,6 +96,7 @@ JOBS = {
 def test_a_stream_loses_and_doubles_nothing(spark, odd_dir, tmp_path, table):
     start, sql = JOBS[table]
     assert_matches_sql(run_with_stops(spark, odd_dir, tmp_path, start).read(table), odd_dir, sql)
+    assert "RocksDB" in (tmp_path / "store/_streams" / table / "offsets/0").read_text()
 
 
 def test_arriving_imports_are_loaded_once(spark, odd_dir, tmp_path):
