@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cratewise.operators.components import connected_components
 from cratewise.operators.sets import DistinctSets, fingerprints
-from cratewise.operators.skew import Groups, blocked_join, lookup, per_group
+from cratewise.operators.skew import Groups, blocked_join, lookup, per_group, top_per_group
 from cratewise.workspace import materialize
 
 # An item under which more sets than this are posted is crowded.
@@ -61,20 +61,26 @@ class SetSimilarity:
 
     def nearest(self) -> DataFrame:
         """Every owner with the ``match`` whose set is most similar without being equal; ties go to the lowest."""
-        found = self._verify(self._cheap_candidates())
-        if self._crowded is not None:
-            found = materialize(found)
-            probes = materialize(lookup(self._crowded, self._best(found), ["set_id"], "left").fillna(0.0, "jaccard"))
-            at_best = _jaccard(_most_shared())
-            could_win = (at_best > _a("jaccard")) | ((at_best == _a("jaccard")) & (_b("lowest") < _a("match")))
-            found = found.union(self._verify(self._crowded_candidates(probes, could_win)))
-        return lookup(self._sets.owners, self._best(found), ["set_id"], "left")
+        if self._crowded is None:
+            return lookup(self._sets.owners, self._best(self._verify(self._sparse_candidates())), ["set_id"], "left")
+        stand_ins = self._stand_ins()
+        crowded = materialize(lookup(self._crowded, stand_ins.where("set_id = stand_in"), ["set_id"], "left_semi"))
+        found = materialize(self._verify(self._sparse_candidates().union(self._pivot_candidates(crowded))))
+        probes = materialize(lookup(crowded, self._best(found), ["set_id"], "left").fillna(0.0, "jaccard"))
+        at_best = _jaccard(_most_shared())
+        could_win = (at_best > _a("jaccard")) | ((at_best == _a("jaccard")) & (_b("lowest") < _a("match")))
+        best = self._best(found.union(self._verify(self._crowded_candidates(probes, could_win))))
+        inherited = lookup(stand_ins, best.withColumnRenamed("set_id", "stand_in"), ["stand_in"]).drop("stand_in")
+        return lookup(self._sets.owners, inherited, ["set_id"], "left")
 
     def clusters(self) -> DataFrame:
         """The owners that are similar to another, each with the id of its ``cluster``, through chains of any length."""
         ends = ["set_id_a", "set_id_b"]
-        components = connected_components(self._verify(self._cheap_candidates()).select(*ends))
-        if self._crowded is not None:
+        if self._crowded is None:
+            components = connected_components(self._verify(self._sparse_candidates()).select(*ends))
+        else:
+            first_links = self._verify(self._sparse_candidates().union(self._pivot_candidates(self._crowded)))
+            components = connected_components(first_links.select(*ends))
             sizes = components.groupBy("component").count()
             settled = lookup(components, sizes.where(F.col("count") > self._crowd_size), ["component"], "left_semi")
             labelled = materialize(lookup(self._crowded, settled.toDF("set_id", "component"), ["set_id"], "left"))
@@ -115,24 +121,40 @@ class SetSimilarity:
         met = _side(self._sparse, "a").join(_side(self._sparse, "b"), "token")
         return _candidates(met.where((_a("set_id") < _b("set_id")) & self._are_similar(_most_shared())))
 
-    def _cheap_candidates(self) -> DataFrame:
-        """A linear number of pairs: those of sparse items, and every set of a crowd with two pivots.
+    def _pivot_candidates(self, crowded: DataFrame) -> DataFrame:
+        """Each set with the pivots of its rarest and its commonest crowded item: at most four pairs per set.
 
-        One pivot serves the whole crowd. The other serves the sets with the same MinHash, so that several
-        families in one crowd each get their own. The best pivot is the set with the fewest items of its own.
+        One pivot serves a whole crowd. Another serves its sets of the same MinHash, so that several families in
+        one crowd each get their own. The best pivot is the set with the fewest items of its own.
         """
-        candidates = self._sparse_candidates()
-        if self._crowded is None:
-            return candidates
         min_hashes = self._tokens.groupBy("set_id").agg(F.min(F.xxhash64("token")).alias("min_hash"))
-        crowded = materialize(lookup(self._crowded, min_hashes, ["set_id"]))
+        crowded = materialize(lookup(crowded, min_hashes, ["set_id"]))
+        posting = F.struct("tail", "token")
+        probes = crowded.groupBy("set_id", "set_size", "min_hash").agg(
+            F.inline(F.array_distinct(F.array(F.min(posting), F.max(posting))))
+        )
         own_items = F.col("set_size") - F.col("tail")
-        pivot = F.min_by(F.struct("set_id", "set_size", "tail"), F.struct(own_items, "set_size", "owner"))
-        for keys in (["token"], ["token", "min_hash"]):
+        pivot = F.min_by(F.struct("set_id", "set_size"), F.struct(own_items, "set_size", "owner"))
+
+        def with_pivots(*keys: str) -> DataFrame:
             pivots = crowded.groupBy(*keys).agg(pivot.alias("pivot")).select(*keys, "pivot.*")
-            met = lookup(_side(crowded, "a", keys), _side(pivots, "b", keys), keys)
-            candidates = candidates.union(_candidates(met.where(self._are_similar(_most_shared()))))
-        return candidates
+            return _candidates(lookup(_side(probes, "a", keys), _side(pivots, "b", keys), keys))
+
+        return with_pivots("token").union(with_pivots("token", "min_hash"))
+
+    def _stand_ins(self) -> DataFrame:
+        """For each set that shares an item, a ``stand_in`` that has the same nearest neighbour.
+
+        Sets of one size that differ only in items of their own are equally similar to every other set. The two
+        lowest of such a class stand for themselves, and the second also stands for all the rest.
+        """
+        cores = fingerprints(self._tokens, ["set_id", "set_size"], ["token"])
+        cores = materialize(cores.join(self._sets.sets.select("set_id", "owner"), "set_id"))
+        alike = ["fingerprint", "set_size"]
+        leaders = top_per_group(cores, alike, ["owner"], 2, "place").groupBy(*alike)
+        leaders = leaders.agg(F.min_by("set_id", "place").alias("first"), F.max_by("set_id", "place").alias("second"))
+        stand_in = F.when(F.col("set_id") == F.col("first"), F.col("first")).otherwise(F.col("second"))
+        return materialize(lookup(cores, leaders, alike).select("set_id", stand_in.alias("stand_in")))
 
     def _crowded_candidates(self, postings: DataFrame, wanted: Column, labels: Sequence[str] = ()) -> DataFrame:
         """The ``wanted`` pairs within crowds.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import total
 from cratewise.operators import imports, indexes
+from cratewise.operators.integrity import library_totals
 from cratewise.operators.sequences import assign_ids
 from cratewise.operators.skew import lookup
 from cratewise.schemas import CATALOG_TABLES, FLAT_INDEX_CSV, FLAT_INDEX_ROWS, IMPORT_REQUESTS_CSV
@@ -100,6 +101,15 @@ def load_imports(catalog: Catalog, requests: DataFrame, time_zone: str = "UTC")
     log.info("Loaded %d of %d imports with %d files", added.libraries, added.requests, added.file_entries)
 
 
+def import_report(catalog: Catalog) -> DataFrame:
+    """Every import with its status, and the rows and bytes that the catalog now holds under its library."""
+    outcome = ["import_id", "status", "library_id", "library_name", "root_path"]
+    totals = ["entry_count", "member_count", "total_bytes"]
+    stored = library_totals(catalog.libraries, catalog.entries, catalog.members)
+    counted = lookup(catalog.read("imports").select(*outcome), stored, ["library_id"], "left")
+    return counted.fillna(0, totals).select(*outcome, *totals)
+
+
 def ingest_library(
     catalog: Catalog,
     name: str,

@@ -86,7 +86,7 @@ def store_listing(spark: SparkSession, roots: Roots, output: str, mount: str = "
 
 def scan_index(spark: SparkSession, roots: Roots, output: str, options: ScanOptions = ScanOptions()) -> Store:
     """Publish the normalized file index ``entries`` and the member index ``members`` from one scan."""
-    store = Store(spark, output)
+    store, roots = Store(spark, output), roots_table(spark, roots, options.mount)
     with scratch_scope(spark):
         files, listed = read_files(find_files(spark, roots, options), options)
         store.commit(
@@ -110,7 +110,7 @@ def scan_flat_index(
     It holds the members of all archives and, with ``include_files``, the plain files too. ``file_exts``, such
     as ``".mp3,.wav"``, narrows those to some types before anything is hashed.
     """
-    store = Store(spark, output)
+    store, roots = Store(spark, output), roots_table(spark, roots, options.mount)
     with scratch_scope(spark):
         found = indexes.select_scan_scope(find_files(spark, roots, options), include_files)
         if file_exts is not None:
@@ -128,7 +128,7 @@ def resume_flat_index(
     An archive whose path, size and time are in the earlier index keeps its rows and is neither opened nor
     hashed; the table ``reused_archives`` names these. The earlier index is left as it is.
     """
-    store = Store(spark, output)
+    store, roots = Store(spark, output), roots_table(spark, roots, options.mount)
     with scratch_scope(spark):
         earlier = _intact_archives(read_typed_csv(spark, earlier_csv, FLAT_INDEX_CSV))
         known = earlier.select(*ARCHIVE_VERSION).distinct().withColumn("reused", F.lit(True))
@@ -179,8 +179,8 @@ def _hash(files: DataFrame, algorithm: str) -> DataFrame:
     return hashed.withColumn("hash_algo", F.when(F.col("hash_value").isNotNull(), algorithm))
 
 
-def _reports(roots: Roots, files: DataFrame, listed: DataFrame) -> list[Change]:
+def _reports(roots: DataFrame, files: DataFrame, listed: DataFrame) -> list[Change]:
     return [
-        Replace("scan_summary", indexes.scan_summary(roots_table(files.sparkSession, roots), files, listed)),
+        Replace("scan_summary", indexes.scan_summary(roots, files, listed)),
         Replace("scan_errors", indexes.scan_errors(files, listed)),
     ]

@@ -7,17 +7,8 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import CONTENT, FILE
 from cratewise.operators import duplicates, ranking
-from cratewise.operators.approvals import rows_in_library
 from cratewise.plans import cleanup
-from cratewise.queries.collection import (
-    MESSY_ROOT,
-    SEP,
-    cleanup_policy,
-    read_table,
-    read_tables,
-    scratch_store,
-    working_catalog,
-)
+from cratewise.queries.collection import SEP, cleanup_policy, read_table, read_tables, scratch_store, working_catalog
 from cratewise.sources.store import export_table
 
 _RANKING_INPUTS = ("file_entries", "libraries", "folder_preferences")
@@ -37,9 +28,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the library being cleaned up that have an exact copy in that same library."""
-    in_library = rows_in_library(*read_tables(spark, data_dir, "file_entries", "libraries"), MESSY_ROOT)
-    return duplicates.duplicate_files(in_library).select(F.col("id").alias("entry_id"), *FILE, *CONTENT)
+    """Every entry that has an exact copy, by id and with its number of copies, in known and unknown libraries."""
+    copies = duplicates.duplicate_files(read_table(spark, data_dir, "file_entries"))
+    return copies.select(F.col("id").alias("entry_id"), *FILE, *CONTENT, "copies")
 
 
 def dup_ranked_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ _KEEPER_ORDER = "pref_rank, depth, path_len, folder_path, filename"
 
 DUP_CHECK = f"SELECT filename, folder_path, size_bytes, hash_value FROM ({_LOCATED})"
 
-DUPLICATE_FILES = rf"""
-SELECT entry_id, library_id, full_path, size_bytes, hash_value
-FROM ({_LOCATED})
-WHERE copies_in_library > 1 AND library_id = (SELECT min(id) FROM libraries WHERE root_path = 'D:\AA')
+DUPLICATE_FILES = f"""
+SELECT id AS entry_id, library_id, full_path, size_bytes, hash_value,
+       count(*) OVER (PARTITION BY size_bytes, hash_value) AS copies
+FROM file_entries WHERE {IS_HASHED} QUALIFY copies > 1
 """
 
 DUP_RANKED_BY_NAME = f"""

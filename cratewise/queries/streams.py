@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratewise.operators.integrity import library_totals
+from cratewise.plans.loading import import_report
 from cratewise.queries.collection import read_table, scratch_store, table_path
 from cratewise.schemas import TABLES
 from cratewise.sources.catalog import create_catalog
@@ -17,10 +17,7 @@ def stream_csv_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load import requests into a new catalog as they arrive, and show what is stored for each."""
     catalog = create_catalog(spark, scratch_path(spark, "catalog"))
     imports.load_arriving_imports(_stream(spark, data_dir, "csv_imports"), catalog).awaitTermination()
-    stored = library_totals(catalog.libraries, catalog.entries, catalog.members)
-    outcome, totals = ["import_id", "status", "library_id"], ["entry_count", "member_count", "total_bytes"]
-    counted = catalog.read("imports").select(*outcome).join(stored, "library_id", "left")
-    return counted.fillna(0, totals).select(*outcome, *totals)
+    return import_report(catalog).drop("library_name", "root_path")
 
 
 def stream_file_state(spark: SparkSession, data_dir: str) -> DataFrame:

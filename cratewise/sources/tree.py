@@ -40,14 +40,24 @@ _BYTES_PER_READ_TASK = 4 << 30
 _FILES_PER_READ_TASK = 100_000
 
 
-def roots_table(spark: SparkSession, roots: Roots) -> DataFrame:
-    """The distinct roots as a table. Roots given as text are made absolute first."""
+def roots_table(spark: SparkSession, roots: Roots, mount: str = "") -> DataFrame:
+    """The distinct roots as a table.
+
+    Roots given as text are resolved first. Otherwise a root that is a link to another would make every file
+    look like a copy of itself.
+    """
     if not isinstance(roots, DataFrame):
         listed = [roots] if isinstance(roots, (str, os.PathLike)) else roots
-        roots = small_frame(spark, [(os.path.abspath(root),) for root in listed], columns(root_path="string"))
+        roots = small_frame(spark, [(_resolved(root, mount),) for root in listed], columns(root_path="string"))
     return roots.select("root_path").distinct()
 
 
+def _resolved(root: str, mount: str) -> str:
+    base = os.path.realpath(mount or "/").rstrip("/")
+    real = os.path.realpath(base + os.path.abspath(root))
+    return real.removeprefix(base) if real.startswith(f"{base}/") else os.path.abspath(root)
+
+
 def scan_tree(spark: SparkSession, roots: Roots, mount: str = "", steps: int = FIRST_PASS_STEPS) -> DataFrame:
     """One row per file under the roots, with ``size_bytes`` and ``mtime_seconds``. No file is opened.
 
@@ -56,7 +66,7 @@ def scan_tree(spark: SparkSession, roots: Roots, mount: str = "", steps: int = F
     the folder ``mount`` if one is given. Reported paths leave ``mount`` out, and ``local_path`` includes it.
     """
     mount = str(mount).rstrip("/")
-    pending = roots_table(spark, roots).withColumn("full_path", F.col("root_path"))
+    pending = roots_table(spark, roots, mount).withColumn("full_path", F.col("root_path"))
     passes = []
     while not passes or not pending.isEmpty():
         dealt = pending.repartition(spark.sparkContext.defaultParallelism, "full_path")

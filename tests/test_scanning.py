@@ -57,7 +57,7 @@ def test_the_walk_finds_every_file_and_survives_what_it_cannot_read(spark, root)
     os.mkfifo(root / "pipe")
     (root / "loop").symlink_to("loop")
     (root / os.fsdecode(b"latin-\xe9")).write_bytes(b"")
-    listing = scan_tree(spark, [root, root / "sub" / "..", root / "missing"])
+    listing = scan_tree(spark, [root, root / "sub" / "..", root / "sub" / "up", root / "missing"])
     expected = {
         "file": sorted(FILES),
         "link": ["link.mp3"],
