@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.operators.skew import lookup
+from cratewise.algorithms.skew import lookup
 from cratewise.workspace import materialize
 
 # The most edges that a task holds in memory at once.

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.operators.skew import lookup, skewed_lookup
+from cratewise.algorithms.skew import lookup, skewed_lookup
 from cratewise.workspace import materialize
 
 _SEEDS = (1, 2, 3)

@@ -18,9 +18,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.operators.components import connected_components
-from cratewise.operators.sets import DistinctSets, fingerprints
-from cratewise.operators.skew import Groups, blocked_join, lookup, per_group, top_per_group
+from cratewise.algorithms.components import connected_components
+from cratewise.algorithms.sets import DistinctSets, fingerprints
+from cratewise.algorithms.skew import Groups, blocked_join, lookup, per_group, top_per_group
 from cratewise.workspace import materialize
 
 # An item under which more sets than this are posted is crowded.
@@ -173,9 +173,12 @@ class SetSimilarity:
         """Count the shared items of candidate pairs by joining, which works for sets of any size."""
         items_a = self._tokens.select(F.col("set_id").alias("set_id_a"), "token")
         items_b = self._tokens.select(F.col("set_id").alias("set_id_b"), "token", "items", "weight")
+        if self._crowded is None:
+            expanded = lookup(items_a, candidates.distinct(), ["set_id_a"])
+        else:
+            expanded = blocked_join(materialize(candidates.distinct()), items_a, ["set_id_a"])
         counted = (
-            lookup(items_a, candidates.distinct(), ["set_id_a"])
-            .join(items_b, ["set_id_b", "token"])
+            expanded.join(items_b, ["set_id_b", "token"])
             .groupBy(*candidates.columns)
             .agg(F.sum("items").alias("shared"), F.sum("weight").alias("shared_weight"))
         )
@@ -185,6 +188,7 @@ class SetSimilarity:
         )
 
     def _best(self, similar: DataFrame) -> DataFrame:
+        """Per set in any of the pairs: the owner of its most similar partner as ``match``, and their ``jaccard``."""
         ways = [F.struct(me("set_id").alias("me"), you("set_id").alias("set_id")) for me, you in ((_a, _b), (_b, _a))]
         directed = similar.select(F.inline(F.array(*ways)), "jaccard")
         named = lookup(directed, self._sets.sets.select("set_id", "owner"), ["set_id"])
@@ -210,6 +214,7 @@ def _shared_tokens(items: DataFrame) -> DataFrame:
 
 
 def _side(rows: DataFrame, side: str, keep: Sequence[str] = ("token",)) -> DataFrame:
+    """``rows`` as side ``a`` or ``b`` of a pair: all columns but the join keys get that suffix."""
     return rows.toDF(*(name if name in keep else f"{name}_{side}" for name in rows.columns))
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratewise.operators import sequences
+from cratewise.algorithms import sequences
 from cratewise.workspace import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.cratewise.hotGroupRows"
@@ -71,8 +71,10 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 
     salted = in_blocks(left, F.pmod(F.xxhash64(*left.columns), "_blocks"))
     repeated = in_blocks(right, F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop(*keys)
-    spread = salted.repartition(left.sparkSession.sparkContext.defaultParallelism, "_block")
-    joined = spread.hint("merge").join(repeated, "_block")
+    # A fixed number of tasks, and no broadcast, keep Spark from running a small input in a single task.
+    spark = left.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    joined = salted.repartition(tasks, "_block").hint("merge").join(repeated, "_block")
     return joined.select(*keys, *joined.drop("_block", *keys).columns)
 
 

@@ -10,10 +10,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import ARCHIVE, FILE, is_file
 from cratewise.functions.paths import stem
 from cratewise.models.linear import fit_and_save, trait, words
-from cratewise.operators.skew import lookup
 from cratewise.sources.catalog import Catalog
 from cratewise.workspace import materialize, scratch_scope
 

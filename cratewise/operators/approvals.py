@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import latest, top_per_group
 from cratewise.functions.catalog import flag
 from cratewise.functions.text import starts_with_folded
 from cratewise.operators.planning import is_approved, is_flagged
-from cratewise.operators.skew import latest, top_per_group
 
 # What stands between a row's reason and the label of the rule that approved it.
 APPROVAL_NOTE = "; auto-verified: "

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import CONTENT, has_content, has_hash, is_file, total
-from cratewise.operators.skew import lookup
 from cratewise.schemas import columns
 from cratewise.workspace import materialize, scratch_scope, small_frame
 

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import CountDistinct, Groups, lookup, per_group
 from cratewise.functions.catalog import CONTENT, flag, has_hash, is_file, is_hashed_file, total
 from cratewise.functions.paths import folder_path, join_path
-from cratewise.operators.skew import CountDistinct, Groups, lookup, per_group
 from cratewise.workspace import materialize
 
 DUP_CHECK_COLUMNS = ["filename", "folder_path", "size_bytes", "hash_value"]

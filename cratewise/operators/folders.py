@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sets import DistinctSets, distinct_sets, fingerprints, with_equals
+from cratewise.algorithms.similarity import SetSimilarity
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import CONTENT, FOLDER, flag, has_content, is_file, is_hashed_file, total
 from cratewise.functions.paths import ROOT_FOLDER, enclosing_folders, separator_count
 from cratewise.operators.planning import is_approved, is_flagged
-from cratewise.operators.sets import DistinctSets, distinct_sets, fingerprints, with_equals
-from cratewise.operators.similarity import SetSimilarity
-from cratewise.operators.skew import lookup
 from cratewise.workspace import materialize
 
 _TREE = ["library_id", "folder"]

@@ -12,11 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sequences import running_totals
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import flag
 from cratewise.functions.text import parse_field
 from cratewise.functions.times import epoch_from_iso
-from cratewise.operators.sequences import running_totals
-from cratewise.operators.skew import lookup
 from cratewise.sources.csv_records import records_from_files, records_from_texts
 
 

@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import latest, skewed_lookup
 from cratewise.functions.catalog import ARCHIVE_EXTENSIONS, flag, is_file, total
 from cratewise.functions.paths import dotted_extension, extension, file_name, has_extension, relative_parent
 from cratewise.functions.times import iso_from_epoch
-from cratewise.operators.skew import latest, skewed_lookup
 from cratewise.schemas import ENTRIES_CSV, FLAT_INDEX_CSV, MEMBERS_CSV, conform
 
 # What tells one state of an archive from another in a flat index.

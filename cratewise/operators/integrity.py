@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import ARCHIVE, CONTENT, FILE, flag, total
-from cratewise.operators.skew import lookup
 from cratewise.workspace import materialize
 
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sets import distinct_sets, fingerprints, with_equals
+from cratewise.algorithms.similarity import SetSimilarity
+from cratewise.algorithms.skew import latest, lookup, skewed_lookup
 from cratewise.functions.catalog import (
     ARCHIVE,
     CONTENT,
@@ -21,9 +24,6 @@ from cratewise.functions.catalog import (
     total,
 )
 from cratewise.functions.paths import member_name
-from cratewise.operators.sets import distinct_sets, fingerprints, with_equals
-from cratewise.operators.similarity import SetSimilarity
-from cratewise.operators.skew import latest, lookup, skewed_lookup
 from cratewise.sources.listings import listing_succeeded
 from cratewise.workspace import materialize
 

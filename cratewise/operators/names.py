@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import skewed_lookup
 from cratewise.functions.catalog import LOSSLESS_EXTENSIONS, LOSSY_EXTENSIONS, is_file, is_real_member
 from cratewise.functions.paths import file_name, member_name, stem
 from cratewise.functions.text import contains_folded, fold_ascii
-from cratewise.operators.skew import skewed_lookup
 
 
 def catalog_search(entries: DataFrame, members: DataFrame, terms: Sequence[str]) -> DataFrame:

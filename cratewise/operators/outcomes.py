@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import Groups, lookup, per_group, skewed_lookup
 from cratewise.functions.catalog import FILE, flag, succeeded
 from cratewise.operators.planning import is_approved
-from cratewise.operators.skew import Groups, lookup, per_group, skewed_lookup
 from cratewise.workspace import materialize
 
 _UNSAFE_STATES = ["removed", "changed", "unreadable"]

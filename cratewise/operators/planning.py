@@ -12,11 +12,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import Groups, per_group
 from cratewise.functions.catalog import flag
 from cratewise.operators.duplicates import eligible_files
 from cratewise.operators.preferences import Preferences
 from cratewise.operators.ranking import rank_in_groups
-from cratewise.operators.skew import Groups, per_group
 from cratewise.schemas import DELETE_PLAN, conform
 
 # The values of safety_status, and the reason that every row starts with.

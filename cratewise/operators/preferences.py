@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.paths import leading_folders
 from cratewise.functions.text import fold_ascii, starts_with_folded
-from cratewise.operators.skew import lookup
 
 # The rank of a folder that no rule matches.
 DEFAULT_RANK = 99

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import CountDistinct, Groups, latest, per_group
 from cratewise.functions.catalog import CONTENT, flag
 from cratewise.functions.paths import separator_count
 from cratewise.operators.duplicates import eligible_files, locate
 from cratewise.operators.preferences import Preferences, preference_rank
-from cratewise.operators.skew import CountDistinct, Groups, latest, per_group
 
 # The best copy is in the most preferred folder, then the shallowest, then the one with the shortest path.
 KEEPER_ORDER = ["pref_rank", "depth", "path_len", "folder_path", "filename"]

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sets import distinct_sets
+from cratewise.algorithms.similarity import SetSimilarity
+from cratewise.algorithms.skew import Groups, per_group
 from cratewise.functions.catalog import AUDIO_EXTENSIONS, flag
 from cratewise.functions.paths import file_name, has_extension
-from cratewise.operators.sets import distinct_sets
-from cratewise.operators.similarity import SetSimilarity
-from cratewise.operators.skew import Groups, per_group
 from cratewise.sources.audio import audio_landmarks
 from cratewise.sources.tree import spread_by_bytes
 from cratewise.workspace import materialize

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratewise.algorithms.skew import latest, lookup
 from cratewise.functions.catalog import CONTENT, FILE, flag, has_hash, is_file, is_hashed_file, succeeded
 from cratewise.functions.paths import leading_folders
 from cratewise.functions.text import fold_ascii, null_if_empty
 from cratewise.operators.indexes import classify_archives, path_parts
-from cratewise.operators.skew import latest, lookup
 from cratewise.schemas import SCAN_SIGHTINGS, conform
 from cratewise.workspace import materialize
 

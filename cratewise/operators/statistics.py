@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import lookup, top_per_group
 from cratewise.functions.catalog import AUDIO_EXTENSIONS, CONTENT, FOLDER, has_hash, is_file, is_real_member, total
 from cratewise.functions.paths import extension, member_name
 from cratewise.functions.times import epoch_seconds, utc_month_number
 from cratewise.operators.duplicates import content_counts
 from cratewise.operators.indexes import DIGEST_LENGTHS
-from cratewise.operators.skew import lookup, top_per_group
 from cratewise.workspace import materialize
 
 

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.operators.sets import distinct_sets
-from cratewise.operators.similarity import SetSimilarity
-from cratewise.operators.skew import lookup
+from cratewise.algorithms.sets import distinct_sets
+from cratewise.algorithms.similarity import SetSimilarity
+from cratewise.algorithms.skew import lookup
 from cratewise.sources.tasks import use_all_cores, with_content
 from cratewise.workspace import materialize
 

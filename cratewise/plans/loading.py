@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sequences import assign_ids
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import total
 from cratewise.operators import imports, indexes
 from cratewise.operators.integrity import library_totals
-from cratewise.operators.sequences import assign_ids
-from cratewise.operators.skew import lookup
 from cratewise.schemas import CATALOG_TABLES, FLAT_INDEX_CSV, FLAT_INDEX_ROWS, IMPORT_REQUESTS_CSV
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.csv_files import read_index_csv

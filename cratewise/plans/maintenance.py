@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sequences import assign_ids
 from cratewise.functions.catalog import ARCHIVE, is_file
 from cratewise.operators import integrity, members
-from cratewise.operators.sequences import assign_ids
 from cratewise.schemas import CATALOG_TABLES, columns
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.hadoop import literal_path

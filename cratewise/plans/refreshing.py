@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sequences import assign_ids
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import ARCHIVE, FILE
 from cratewise.operators import indexes, rescans
-from cratewise.operators.sequences import assign_ids
-from cratewise.operators.skew import lookup
 from cratewise.plans.scanning import ScanOptions, find_files, read_files
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.store import Merge, Replace, Store, upsert

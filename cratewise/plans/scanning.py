@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.skew import lookup, per_group, skewed_lookup
 from cratewise.functions.catalog import ARCHIVE_EXTENSIONS
 from cratewise.functions.paths import has_extension
 from cratewise.operators import indexes
 from cratewise.operators.indexes import ARCHIVE_VERSION
-from cratewise.operators.skew import lookup, per_group, skewed_lookup
 from cratewise.schemas import FLAT_INDEX_CSV
 from cratewise.sources.archive_formats import READABLE_EXTENSIONS
 from cratewise.sources.archives import list_archive_members

@@ -8,7 +8,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -90,24 +90,33 @@ def _member_digest(member: Member, algorithm: str | None) -> str | None:
         return None
 
 
+class _Level(NamedTuple):
+    """An archive that is being listed, the path that leads into it, and the files that it has left."""
+
+    stream: BinaryIO
+    size: int
+    prefix: str
+    remaining: Iterator[Member]
+
+
 def _nested_rows(path: str, source: str | bytes) -> Iterator[tuple]:
     try:
         outermost = open_source(source)
     except OSError:
         return
     with outermost:
-        # One level per archive that is open: its stream, the path that leads into it, and its remaining files.
-        levels = [(outermost, "", iter(_files_in(path, outermost) or []))]
+        size = outermost.seek(0, io.SEEK_END)
+        outermost.seek(0)
+        levels = [_Level(outermost, size, "", iter(_files_in(path, outermost) or []))]
         while levels:
-            _, prefix, remaining = levels[-1]
-            if (member := next(remaining, None)) is None:
+            if (member := next(levels[-1].remaining, None)) is None:
                 levels.pop()
                 continue
-            inner = _open_inner(member, [stream for stream, _, _ in levels])
+            inner_path, inner = levels[-1].prefix + member.path, _open_inner(member, levels)
             files = None if inner is None else _files_in(member.path, inner)
-            yield prefix + member.path, len(levels), member.size, int(files is not None)
+            yield inner_path, len(levels), member.size, int(files is not None)
             if files:
-                levels.append((inner, prefix + member.path + NESTING_SEPARATOR, iter(files)))
+                levels.append(_Level(inner, member.size, inner_path + NESTING_SEPARATOR, iter(files)))
 
 
 def _files_in(path: str, stream: BinaryIO) -> list[Member] | None:
@@ -118,7 +127,7 @@ def _files_in(path: str, stream: BinaryIO) -> list[Member] | None:
         return None
 
 
-def _open_inner(member: Member, enclosing: list[BinaryIO]) -> BinaryIO | None:
+def _open_inner(member: Member, enclosing: list[_Level]) -> BinaryIO | None:
     """A seekable stream of a member that should be opened as an archive, otherwise None."""
     if member.is_encrypted or member_reader(member.path) is None:
         return None
@@ -126,15 +135,16 @@ def _open_inner(member: Member, enclosing: list[BinaryIO]) -> BinaryIO | None:
         inner = member.open()
         if member.size <= _MAX_BUFFERED_BYTES:
             inner = io.BytesIO(inner.read())
-        same_size = [outer for outer in enclosing if outer.seek(0, io.SEEK_END) == member.size]
-        if any(_whole_digest(outer) == _whole_digest(inner) for outer in same_size):
-            return None
-        inner.seek(0)
-        return inner
+        same_size = (outer.stream for outer in enclosing if outer.size == member.size)
+        return None if any(_whole_digest(outer) == _whole_digest(inner) for outer in same_size) else inner
     except Exception:
         return None
 
 
 def _whole_digest(stream: BinaryIO) -> list[str]:
+    """Leaves the stream where it was, because a decompressor may be in the middle of it."""
+    position = stream.tell()
     stream.seek(0)
-    return digest_stream(stream, ["sha256"])
+    digest = digest_stream(stream, ["sha256"])
+    stream.seek(position)
+    return digest

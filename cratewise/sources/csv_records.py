@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import total
 from cratewise.functions.text import parse_field
-from cratewise.operators.skew import lookup
 from cratewise.schemas import columns
 from cratewise.sources.hadoop import SharedPath
 from cratewise.sources.tasks import describe_error, map_rows, use_all_cores
@@ -119,7 +119,11 @@ def _count_quotes(pieces: DataFrame) -> DataFrame:
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for row in rows:
             *_, file, start, end, ends_file = row
-            yield *row, 0 if ends_file else _quotes_between(file, start, end)
+            if ends_file:
+                yield *row, 0
+            else:
+                with _open(file) as stream:
+                    yield *row, _quotes_between(stream, start, end)
 
     return map_rows(pieces, count, StructType([*pieces.schema, *columns(quotes="long")]))
 
@@ -148,12 +152,15 @@ def _read_piece(
             places = [header.index(name) if name in header else None for name in fields]
             if start > stream.tell():
                 _seek_record(stream, start, quotes_before)
-            records = csv.reader(map(bytes.decode, stream), strict=True)
+            first, records = stream.tell(), csv.reader(map(bytes.decode, stream), strict=True)
             while stream.tell() < end and (record := next(records, None)) is not None:
                 if record:
                     number += 1
                     values = dict(enumerate(record))
                     yield number, None, *[values.get(place) or None for place in places]
+            last = stream.tell()
+            if stream.read(1) and _quotes_between(stream, first, last) % 2:
+                raise csv.Error("a quote inside an unquoted field hides where the later records start")
     except (OSError, UnicodeError, csv.Error) as error:
         yield number + 1, describe_error(error), *[None] * len(fields)
 
@@ -167,10 +174,9 @@ def _seek_record(stream: BinaryIO, start: int, quotes: int) -> None:
         quotes += line.count(b'"')
 
 
-def _quotes_between(file: str, start: int, end: int) -> int:
-    with _open(file) as stream:
-        stream.seek(start)
-        return stream.read(end - start).count(b'"')
+def _quotes_between(stream: BinaryIO, start: int, end: int) -> int:
+    stream.seek(start)
+    return stream.read(end - start).count(b'"')
 
 
 def _files(path: str) -> list[tuple[str, int]]:

@@ -26,7 +26,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cratewise.operators.skew import lookup
+from cratewise.algorithms.skew import lookup
 from cratewise.schemas import conform
 from cratewise.sources.csv_files import read_index_csv, write_index_csv
 from cratewise.sources.hadoop import SharedPath, literal_path

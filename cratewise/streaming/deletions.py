@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import succeeded, total
 from cratewise.functions.times import epoch_seconds, utc_date
 from cratewise.operators.outcomes import follow_up_approvals
-from cratewise.operators.skew import lookup
 from cratewise.sources.store import Change, Merge, Replace, Store, upsert
 from cratewise.streaming.runner import start_commits
 from cratewise.workspace import materialize

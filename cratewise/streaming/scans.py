@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import CONTENT, FILE, has_content, has_hash, succeeded, total
-from cratewise.operators.skew import lookup
 from cratewise.sources.store import Change, Store, upsert
 from cratewise.streaming.runner import start_commits
 from cratewise.workspace import materialize

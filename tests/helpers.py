@@ -11,7 +11,7 @@ from unittest import mock
 import duckdb
 import pytest
 
-from cratewise.operators.skew import HOT_GROUP_ROWS_SETTING
+from cratewise.algorithms.skew import HOT_GROUP_ROWS_SETTING
 from cratewise.schemas import CATALOG_TABLES, TABLES
 from cratewise.sources.catalog import create_catalog
 from cratewise.sources.csv_records import PIECE_BYTES_SETTING

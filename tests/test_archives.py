@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import random
 import tarfile
 from unittest import mock
 
@@ -92,6 +93,12 @@ def test_inner_archives_too_large_to_buffer_are_read_in_place():
     assert [row[0] for row in in_place] == ["t.tgz", "t.tgz!/z.zip", "t.tgz!/z.zip!/core", "t.tgz!/after", "last"]
 
 
+def test_every_inner_archive_of_a_large_tgz_is_opened():
+    inner = [(f"{number}.zip", zip_bytes(("noise", random.Random(number).randbytes(400_000)))) for number in range(4)]
+    rows = list(archives._nested_rows("/a.tgz", tar_bytes(*inner, mode="w:gz")))
+    assert [opened for _, level, _, opened in rows if level == 1] == [1, 1, 1, 1]
+
+
 def test_an_archive_that_contains_itself_stays_closed():
     content = b"stands for an archive whose only member has these same bytes"
     itself = Member("self.zip", len(content), 0.0, 0, 0, None, lambda: io.BytesIO(content))

@@ -55,6 +55,14 @@ def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, piece_
         assert values(records_from_files(sources, ["a", "b"]), "record_no", "read_error", "a", "b") == expected
 
 
+def test_a_stray_quote_cannot_make_a_split_file_lose_records(spark, catalog, tmp_path):
+    file = write(tmp_path, "e.csv", SOUND + '/r/c,.,12" single,1,h\n' + "/r/d,.,d,1,h\n" * 30)
+    with settings(spark, {PIECE_BYTES_SETTING: "120"}), pytest.raises(ImportFailedError, match="unquoted field"):
+        ingest_library(catalog, "disk", "/r", file)
+    library_id = ingest_library(catalog, "disk", "/r", file)
+    assert catalog.entries.where(f"library_id = {library_id}").count() == 33
+
+
 def test_fields_are_found_by_name_and_typed(catalog, tmp_path):
     text = (
         "\ufeffname,surplus,size_bytes,parent_path,full_path,mtime_iso,mtime,is_archive\r\n"

@@ -8,10 +8,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from cratewise.operators import components
+from cratewise.algorithms import components
+from cratewise.algorithms.sets import distinct_sets
+from cratewise.algorithms.similarity import SetSimilarity
 from cratewise.operators.devices import library_cover
-from cratewise.operators.sets import distinct_sets
-from cratewise.operators.similarity import SetSimilarity
 from cratewise.schemas import columns
 from cratewise.workspace import small_frame
 from tests.helpers import assert_same_rows, entry, frame, settings, values

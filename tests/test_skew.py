@@ -6,9 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cratewise.operators import planning, skew
-from cratewise.operators.sequences import assign_ids
-from cratewise.operators.skew import CountDistinct, SmallGroups
+from cratewise.algorithms import skew
+from cratewise.algorithms.sequences import assign_ids
+from cratewise.algorithms.skew import CountDistinct, SmallGroups
+from cratewise.operators import planning
 from cratewise.queries.collection import read_tables
 from cratewise.workspace import materialize
 from tests.helpers import assert_same_rows, frame, library, settings, values
