@@ -1,9 +1,9 @@
 """Connected components of a graph whose nodes are ``long`` ids.
 
 Each pass lets the tasks replace the edges they hold by stars, and then links neighbouring stars with the
-large-star step of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Chains shrink
-geometrically, so the number of passes grows only with the logarithm of their length. No task needs to see a
-whole component, nor all the edges of one node.
+small-star and large-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
+Chains shrink geometrically, so even very long ones take few passes. No task needs to see a whole component, nor
+all the edges of one node.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if _are_stars(links):
             labels = links.union(links.select("parent", "parent")).distinct()
             return labels.toDF("node", "component")
-        links = _large_star(links)
+        links = _large_star(_small_star(links))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -43,6 +43,13 @@ def _are_stars(links: DataFrame) -> bool:
     return claims.agg((F.min("parent") < F.max("parent")).alias("is_torn")).where("is_torn").isEmpty()
 
 
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its lower neighbours to the lowest of them."""
+    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    linked = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    return lookup(links, lowest, ["node"]).select(linked, "lowest").toDF("node", "parent")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to its lowest neighbour."""
     lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")

@@ -102,10 +102,14 @@ def load_imports(catalog: Catalog, requests: DataFrame, time_zone: str = "UTC")
 
 
 def import_report(catalog: Catalog) -> DataFrame:
-    """Every import with its status, and the rows and bytes that the catalog now holds under its library."""
+    """Every import with its status, and the rows and bytes of it that the catalog now holds."""
     outcome = ["import_id", "status", "library_id", "library_name", "root_path"]
     totals = ["entry_count", "member_count", "total_bytes"]
-    stored = library_totals(catalog.libraries, catalog.entries, catalog.members)
+    # Older rows belong to no import, not even orphans that happen to carry the id of a new library.
+    first_entry, first_member = catalog.read("imports").agg(F.min("first_entry_id"), F.min("first_member_id")).first()
+    entries = catalog.entries.where(F.col("id") >= F.lit(first_entry))
+    members = catalog.members.where(F.col("id") >= F.lit(first_member))
+    stored = library_totals(catalog.libraries, entries, members)
     counted = lookup(catalog.read("imports").select(*outcome), stored, ["library_id"], "left")
     return counted.fillna(0, totals).select(*outcome, *totals)
 

@@ -130,6 +130,12 @@ def test_an_inbox_can_be_stopped_repeated_and_repaired(spark, catalog, tmp_path)
     assert set(old_files) < set(catalog.entries.inputFiles())
 
 
+def test_the_import_report_leaves_out_older_orphans(spark, tmp_path):
+    catalog = make_catalog(spark, tmp_path / "catalog", file_entries=[entry(70, "orphan", library_id=1)])
+    assert ingest_library(catalog, "disk", "/r", write(tmp_path, "e.csv", SOUND)) == 1
+    assert values(loading.import_report(catalog), "entry_count", "member_count", "total_bytes") == [(2, 0, 2)]
+
+
 def test_requests_that_share_an_id_are_refused(spark, catalog, tmp_path):
     write(tmp_path, "e.csv", SOUND)
     write_requests(tmp_path, "1,one,/r,,e.csv,", "1,other,/s,,e.csv,")

@@ -98,13 +98,14 @@ def test_large_families_of_near_copies_cost_a_linear_number_of_comparisons(spark
     assert max(compared) <= 4 * size
 
 
-def test_a_long_chain_and_a_huge_star_are_found_in_few_passes(spark):
+@pytest.mark.parametrize("switched_off", ["coalescePartitions.enabled", "enabled"])
+def test_a_long_chain_and_a_huge_star_are_found_in_few_passes(spark, switched_off):
     rng = random.Random(0)
     chain = rng.sample(range(5_000), 5_000)
     edges = list(zip(chain, chain[1:])) + [(20_000, leaf) for leaf in range(10_000, 15_000)]
     edges += [(rng.randrange(-900, -450), rng.randrange(-450, 0)) for _ in range(400)]
     with (
-        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        settings(spark, {f"spark.sql.adaptive.{switched_off}": "false"}),
         mock.patch.object(components, "_large_star", wraps=components._large_star) as further_pass,
     ):
         found = components.connected_components(small_frame(spark, edges, columns(a="long", b="long")))
