@@ -178,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--time-zone", default="UTC", help="zone of the times in mtime_iso")
 
     refresh = with_scan_options(add_catalog("refresh", _refresh), default_hash=None)
-    refresh.add_argument("--library-ids", nargs="+", type=int, required=True)
+    refresh.add_argument("--library-ids", nargs="+", type=int, help="default: all")
 
     add_catalog("overview", _overview)
     add_catalog("audit", _audit)

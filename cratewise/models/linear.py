@@ -29,7 +29,7 @@ def fit_and_save(rows: DataFrame, train_rows: int, estimator: Estimator, path: s
     """Fit ``estimator`` to the ``label`` of the rows whose ``data_split`` is ``train``; return the model as saved.
 
     The model knows the ``max_traits`` most frequent traits. Vocabulary and row order are fixed by the data alone,
-    so the same training rows give the same model however they are split.
+    so the same training rows give the same model, up to rounding, however they are split.
     """
     train = materialize(
         rows.where(F.col("data_split") == "train")

@@ -74,6 +74,29 @@ def extracted_archives(members: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def redundant_archives(members: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per archive: how much of it is proven by hash to lie loose too. ``is_redundant`` is 1 if all of it does.
+
+    A member without a hash or a size proves nothing and counts as ``unchecked``. Empty members are ignored.
+    """
+    files = members.where(is_real_member() & ~F.col("member_size").eqNullSafe(0))
+    contents = files.select(*ARCHIVE, F.col("member_size").alias("size_bytes"), "hash_value")
+    is_checkable = has_hash() & F.col("size_bytes").isNotNull()
+    loose = entries.where(has_content()).select(*CONTENT).distinct().withColumn("loose_size", F.col("size_bytes"))
+    checked = skewed_lookup(contents.where(is_checkable), loose, CONTENT, "left")
+    return (
+        checked.unionByName(contents.where(~is_checkable), allowMissingColumns=True)
+        .groupBy(*ARCHIVE)
+        .agg(
+            F.count("*").alias("member_count"),
+            F.count_if(~is_checkable).alias("unchecked"),
+            F.count("loose_size").alias("loose_members"),
+            total("loose_size").alias("loose_bytes"),
+            flag(F.count("*") == F.count("loose_size")).alias("is_redundant"),
+        )
+    )
+
+
 def repacked_archives(members: DataFrame) -> DataFrame:
     """Archives that have exactly the items of another archive."""
     summaries = fingerprints(

@@ -69,7 +69,7 @@ def without_unseen_folders(changes: DataFrame, sep: str = "/") -> DataFrame:
     removed = changes.where(F.col("change_type") == "removed")
     unseen = lookup(
         removed.withColumn("folder", F.explode(leading_folders(F.col("full_path"), sep))),
-        unreadable.select("library_id", F.rtrim("full_path", F.lit(sep))).toDF(*folder),
+        unreadable.select(*FILE).toDF(*folder),
         folder,
         "left_semi",
     )

@@ -154,7 +154,7 @@ def replan_after_cleanup(
     with scratch_scope(catalog.spark):
         deleted_ids = outcomes.deleted_entries(deletion_log).select(F.col("entry_id").alias("id"))
         deleted = materialize(catalog.entries.join(deleted_ids, "id", "left_semi").select("id", *FILE))
-        previous = catalog.tables["delete_plan"]
+        previous = catalog.describe("delete_plan")
         catalog.commit(
             Merge("file_entries", drop=deleted.select("id")),
             Merge("archive_members", drop=deleted.select(*FILE).distinct().toDF(*ARCHIVE)),

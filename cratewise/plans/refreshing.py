@@ -28,16 +28,22 @@ def merge_rescans(catalog: Catalog, sightings: DataFrame, sep: str = "/") -> Non
         _merge(catalog, rescans.rescan_changes(catalog.entries, sightings), sep)
 
 
-def refresh_libraries(catalog: Catalog, library_ids: Sequence[int], options: ScanOptions = ScanOptions()) -> None:
-    """The same from the libraries' own folders. Only new and changed files are hashed and listed.
+def refresh_libraries(
+    catalog: Catalog, library_ids: Sequence[int] | None = None, options: ScanOptions = ScanOptions()
+) -> None:
+    """The same from the folders of some or all libraries. Only new and changed files are hashed and listed.
 
-    Files below a folder that can't be read are kept, so a missing drive doesn't empty its library.
+    A library whose root can't be read, such as a drive that isn't attached, stays as it is. So do the files
+    below any other folder that can't be read.
     """
     with scratch_scope(catalog.spark):
-        chosen = catalog.libraries.where(F.col("id").isin(list(library_ids)))
-        roots = materialize(chosen.select(F.col("id").alias("library_id"), "root_path"))
+        roots = catalog.libraries.select(F.col("id").alias("library_id"), "root_path")
+        if library_ids is not None:
+            roots = roots.where(F.col("library_id").isin(list(library_ids)))
         found = materialize(lookup(find_files(catalog.spark, roots, options), roots, ["root_path"]))
-        known = materialize(rescans.catalogued_files(catalog.entries, roots))
+        detached = found.where(~indexes.is_readable() & (F.col("full_path") == F.col("root_path")))
+        attached = materialize(roots.join(detached, "library_id", "left_anti"))
+        known = materialize(rescans.catalogued_files(catalog.entries, attached))
         unchanged = materialize(
             rescans.incremental_rescan(known, rescans.as_observed(found))
             .where(F.col("change_type") == "unchanged")

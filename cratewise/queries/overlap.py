@@ -43,6 +43,11 @@ def extracted_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.extracted_archives(*read_tables(spark, data_dir, "archive_members", "file_entries"))
 
 
+def redundant_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each archive is proven by hash to exist as loose files, so that the archive could go."""
+    return members.redundant_archives(*read_tables(spark, data_dir, "archive_members", "file_entries"))
+
+
 def repacked_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that hold the same files although format, compression or inner folders differ."""
     return members.repacked_archives(read_table(spark, data_dir, "archive_members"))

@@ -110,6 +110,18 @@ FROM (
 ) GROUP BY library_id, archive_full_path
 """
 
+REDUNDANT_ARCHIVES = f"""
+SELECT library_id, archive_full_path, count(*) AS member_count,
+       count(*) FILTER (member_size IS NULL OR coalesce(hash_value, '') = '') AS unchecked,
+       count(*) FILTER (is_loose) AS loose_members, {total("if(is_loose, member_size, 0)")} AS loose_bytes,
+       bool_and(is_loose)::INT AS is_redundant
+FROM (
+    SELECT *, EXISTS (FROM file_entries WHERE {HAS_CONTENT} AND size_bytes = member_size AND hash_value = m.hash_value)
+              AS is_loose
+    FROM archive_members m WHERE member_path <> archive_full_path AND member_size IS DISTINCT FROM 0
+) GROUP BY library_id, archive_full_path
+"""
+
 REPACKED_ARCHIVES = f"""
 SELECT library_id, archive_full_path, item_count, unpacked_bytes, count(*) OVER (PARTITION BY items) AS copies,
        first_value(library_id) OVER in_order AS first_library_id,

@@ -78,8 +78,13 @@ class Store:
         """Move to the latest commit."""
         self._load(self._latest_version())
 
+    def describe(self, table: str) -> StoredTable:
+        if table not in self:
+            raise MissingTableError(f"{self.path} has no table {table!r}; it holds {sorted(self.tables)}")
+        return self.tables[table]
+
     def read(self, table: str) -> DataFrame:
-        stored = self._stored(table)
+        stored = self.describe(table)
         if stored.format == "csv":
             return read_index_csv(self.spark, self.location(table), stored.schema)
         return _read_parquet(self.spark, stored.paths, stored.schema)
@@ -91,12 +96,12 @@ class Store:
 
     def location(self, table: str) -> str:
         """The folder that holds the current files of an exported or replaced table."""
-        (folder,) = self._stored(table).paths
+        (folder,) = self.describe(table).paths
         return folder
 
     def is_current(self, table: str, source: str) -> bool:
         """Whether ``table`` exists and ``source`` hasn't changed since it was written."""
-        return table in self and self.tables[table].version >= self._stored(source).version
+        return table in self and self.tables[table].version >= self.describe(source).version
 
     def obsolete_folders(self) -> list[str]:
         """The data folders that this version doesn't use: those of earlier versions and of stopped jobs.
@@ -136,11 +141,6 @@ class Store:
             if table.format == "csv":
                 log.info("Wrote %s to %s", name, self.location(name))
 
-    def _stored(self, table: str) -> StoredTable:
-        if table not in self:
-            raise MissingTableError(f"{self.path} has no table {table!r}; it holds {sorted(self.tables)}")
-        return self.tables[table]
-
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
@@ -212,9 +212,9 @@ class Merge:
     drop: DataFrame | None = None
 
     def write(self, store: Store) -> StoredTable:
-        if self.table not in store:
+        if self.table not in store and self.add is not None:
             return Replace(self.table, self.add).write(store)
-        stored = store.tables[self.table]
+        stored = store.describe(self.table)
         touched, untouched = self._split_files(store)
         if not touched and self.add is None:
             return stored

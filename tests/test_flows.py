@@ -96,6 +96,15 @@ def test_a_refresh_reads_only_what_changed_and_spares_a_missing_drive(spark, dri
     assert findings == [("delete_plan", "changed_entry"), ("delete_plan", "unknown_entry")]
 
 
+def test_a_refresh_keeps_what_it_cannot_see(spark, drive, tmp_path):
+    (drive / "aa/unreadable").symlink_to("nowhere")
+    files = [entry(1, "unreadable/a/b"), entry(2, "unreadable too"), entry(3, "a/b", library_id=2, root="W:", sep="\\")]
+    libraries = [library(1, "/aa"), library(2, "W:")]
+    catalog = make_catalog(spark, tmp_path / "catalog", libraries=libraries, file_entries=files)
+    refreshing.refresh_libraries(catalog, options=ScanOptions(mount=str(drive)))
+    assert values(catalog.entries, "id") == [1, 3, 4, 5, 6, 7]
+
+
 def test_the_command_line_goes_step_by_step(spark, drive, tmp_path, capsys):
     def run(*arguments):
         with mock.patch.object(cli, "get_session", return_value=spark):
