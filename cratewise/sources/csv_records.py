@@ -13,12 +13,13 @@ import csv
 import io
 import os
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,16 +46,23 @@ def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     Each record has ``record_no``, counted from 1 after the header, and the named ``fields``. An empty or absent
     field is NULL, and empty lines are no records. A source that can't be read gives a row with ``read_error``.
     """
-    keys = sources.drop("text")
+    spark, keys = sources.sparkSession, sources.drop("text").columns
+    step = min(_piece_bytes(spark), _MIN_PIECE_BYTES)
+
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((part, *key, number) for data, *key, _ in rows for number, part in enumerate(_headed_parts(data, step)))
 
     def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for text, *key in rows:
-            data = text.encode()
+        for data, *key in rows:
             for record in _read_piece(partial(io.BytesIO, data), 0, len(data), 0, fields):
                 yield *key, *record
 
-    texts = use_all_cores(sources.select("text", *keys.columns))
-    return materialize(map_rows(texts, parse, _record_schema(keys.schema, fields)))
+    whole = sources.select(F.col("text").cast("binary"), *keys, F.lit(0).cast("long").alias("piece_no"))
+    is_long = F.length("text") > step
+    parts = map_rows(whole.where(is_long), cut, whole.schema).repartition(spark.sparkContext.defaultParallelism)
+    pieces = use_all_cores(whole.where(~is_long)).union(parts)
+    records = materialize(map_rows(pieces, parse, _record_schema(whole.drop("text").schema, fields)))
+    return records.drop("piece_no") if records.where("piece_no > 0").isEmpty() else _number_through(records, keys)
 
 
 def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -64,18 +72,15 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     count, size, last_piece_no = pieces.agg(F.count("*"), total(pieces.end - pieces.start), F.max("piece_no")).first()
     cores = sources.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, count // _FILES_PER_TASK, size // DEFAULT_PIECE_BYTES)
-    pieces = pieces.repartition(tasks)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """Successive pieces of one source, which are the large ones, go to different tasks."""
+        return rows.repartitionById(tasks, F.pmod(F.hash(*keys) + F.col("piece_no"), F.lit(tasks)).cast("int"))
+
     if not last_piece_no:
-        return _parse_pieces(pieces.withColumn("quotes_before", F.lit(0)), keys, fields).drop("piece_no")
-
-    earlier = Window.orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
-    quotes_before = F.coalesce(F.sum("quotes").over(earlier.partitionBy(*keys, "file")), F.lit(0))
-    counted = _count_quotes(pieces).withColumn("quotes_before", quotes_before)
-    records = _parse_pieces(counted.repartition(tasks), keys, fields)
-    records_before = F.coalesce(F.sum("count").over(earlier.partitionBy(*keys)), F.lit(0))
-    offsets = records.groupBy(*keys, "piece_no").count().select(*keys, "piece_no", records_before.alias("before"))
-    numbered = lookup(records, offsets, [*keys, "piece_no"])
-    return numbered.withColumn("record_no", F.col("record_no") + F.col("before")).drop("piece_no", "before")
+        return _parse_pieces(dealt(pieces).withColumn("quotes_before", F.lit(0)), keys, fields).drop("piece_no")
+    counted = _count_quotes(dealt(pieces)).withColumn("quotes_before", _in_earlier_pieces("quotes", [*keys, "file"]))
+    return _number_through(_parse_pieces(dealt(counted), keys, fields), keys)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -97,10 +102,27 @@ def _record_schema(keys: StructType, fields: Sequence[str]) -> StructType:
     return StructType([*keys, *columns(record_no="long", read_error="string", **dict.fromkeys(fields, "string"))])
 
 
+def _piece_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+
+
+def _in_earlier_pieces(amount: str, keys: Sequence[str]) -> Column:
+    """A window over one row per piece, which even for a terabyte is some ten thousand rows."""
+    earlier = Window.partitionBy(*keys).orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+
+def _number_through(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn record numbers that start again in every piece into numbers that run through the source."""
+    counts = records.groupBy(*keys, "piece_no").count()
+    offsets = counts.select(*keys, "piece_no", _in_earlier_pieces("count", keys).alias("before"))
+    numbered = lookup(records, materialize(offsets), [*keys, "piece_no"])
+    return numbered.withColumn("record_no", F.col("record_no") + F.col("before")).drop("piece_no", "before")
+
+
 def _list_pieces(sources: DataFrame) -> DataFrame:
     spark, keys = sources.sparkSession, sources.drop("path")
-    piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
-    cores = spark.sparkContext.defaultParallelism
+    piece_bytes, cores = _piece_bytes(spark), spark.sparkContext.defaultParallelism
 
     def ranges(path: str) -> Iterator[tuple]:
         for file, size in _files(path):
@@ -142,13 +164,10 @@ def _read_piece(
     open_file: Callable[[], BinaryIO], start: int, end: int, quotes_before: int, fields: Sequence[str]
 ) -> Iterator[tuple]:
     """Yield the number, error and fields of every record that starts within the byte range."""
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
     number = 0
     try:
         with open_file() as stream:
-            if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-                stream.seek(0)
-            header = next(filter(None, csv.reader(map(bytes.decode, stream))), [])
+            header = _read_header(stream)
             places = [header.index(name) if name in header else None for name in fields]
             if start > stream.tell():
                 _seek_record(stream, start, quotes_before)
@@ -165,6 +184,27 @@ def _read_piece(
         yield number + 1, describe_error(error), *[None] * len(fields)
 
 
+def _read_header(stream: BinaryIO) -> list[str]:
+    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    return next(filter(None, csv.reader(map(bytes.decode, stream))), [])
+
+
+def _headed_parts(data: bytes, step: int) -> Iterator[bytes]:
+    """Cut a CSV file between records into smaller ones that each repeat its header."""
+    stream = io.BytesIO(data)
+    with suppress(csv.Error):
+        # Parsing the parts meets a broken header again, and reports it.
+        _read_header(stream)
+    header = data[: stream.tell()]
+    yield header
+    while (start := stream.tell()) < len(data):
+        end = min(start + step, len(data))
+        _seek_record(stream, end, data.count(b'"', start, end))
+        yield header + data[start : stream.tell()]
+
+
 def _seek_record(stream: BinaryIO, start: int, quotes: int) -> None:
     """Move to the first place from ``start`` on that follows a line break outside quotes."""
     stream.seek(start - 1)

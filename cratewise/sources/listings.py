@@ -26,6 +26,8 @@ _LISTER_ARGUMENTS = ["l", "-slt"]
 _PREAMBLE_END = r"(?md)^[ \t]*-{10}[ \t]*$"
 _BLANK_LINE = r"\n[ \t]*\n"
 
+_LONG_LISTING_BYTES = 1 << 20
+
 
 def listing_succeeded() -> Column:
     """A run of the lister that ended well and left its text."""
@@ -46,18 +48,22 @@ def members_from_listings(listings: DataFrame) -> DataFrame:
     body = F.element_at(F.split(text, _PREAMBLE_END, 2), -1)
     records = F.filter(F.split(body, _BLANK_LINE), lambda record: record.rlike(_field_pattern("Path")))
     carried = listings.drop("listing").columns
-    fields = (
-        listings.where(listing_succeeded())
-        .select(*carried, F.posexplode(records).alias("position", "record"))
-        .select(
-            *carried,
-            (F.col("position") + 1).alias("member_no"),
-            _field("Path").alias("member_path"),
-            _field("Size").alias("member_size"),
-            flag(_field("Attributes").startswith("D")).alias("is_dir"),
-            flag(_field("Encrypted") == "+").alias("is_encrypted"),
-            _field("Method").alias("method"),
-        )
+
+    def exploded(condition: Column) -> DataFrame:
+        chosen = listings.where(listing_succeeded() & condition)
+        return chosen.select(*carried, F.posexplode(records).alias("position", "record"))
+
+    # Reading the fields is most of the work, so the records of a very long listing are dealt out first.
+    is_long = F.octet_length("listing") > _LONG_LISTING_BYTES
+    dealt = exploded(is_long).repartition(listings.sparkSession.sparkContext.defaultParallelism)
+    fields = dealt.union(exploded(~is_long)).select(
+        *carried,
+        (F.col("position") + 1).alias("member_no"),
+        _field("Path").alias("member_path"),
+        _field("Size").alias("member_size"),
+        flag(_field("Attributes").startswith("D")).alias("is_dir"),
+        flag(_field("Encrypted") == "+").alias("is_encrypted"),
+        _field("Method").alias("method"),
     )
     return fields.withColumns(
         {

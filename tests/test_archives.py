@@ -147,3 +147,10 @@ def test_listing_text_becomes_members(spark, line_end):
         (4, "y.mp3", ".mp3", 2, 0, 0, None),
     ]
     assert values(failed_listings(listings), "listing_id", "exit_code") == [(1, 2), (2, None), (3, 0)]
+
+
+def test_a_very_long_listing_is_read_by_several_tasks(spark):
+    text = "".join(f"Path = {number}.wav\nSize = {number}\n\n" for number in range(1, 50_001))
+    members = members_from_listings(frame(spark, "archive_listings", [{"exit_code": 0, "listing": text}]))
+    assert values(members, "member_no", "member_size") == [(number, number) for number in range(1, 50_001)]
+    assert members.selectExpr("spark_partition_id()").distinct().count() > 1
