@@ -179,7 +179,8 @@ def _hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The condition that picks the rows of hot keys, if any. A probe finds them, and a miss costs only time."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _PROBE_HITS / hot_rows)
-    key_hash = F.xxhash64(*keys)
+    # Hashes depend on types, and the condition must also hold for a table whose keys are wider or narrower.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hits = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
     hot = hits.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
     return key_hash.isin([key.key_hash for key in hot]) if hot else None

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.duplicates import top_duplicate_groups
@@ -108,7 +109,8 @@ def _duplicates(spark: SparkSession, args: Arguments) -> DataFrame:
 def _plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build a new cleanup plan."""
     plan = cleanup.rebuild_plan(Catalog(spark, args.catalog), args.policy)
-    return plan.groupBy("safety_status", "delete_flag", "verify_flag").agg({"*": "count", "size_bytes": "sum"})
+    state = ["safety_status", "delete_flag", "verify_flag"]
+    return plan.groupBy(*state).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")).orderBy(*state)
 
 
 def _approve(spark: SparkSession, args: Arguments) -> DataFrame:

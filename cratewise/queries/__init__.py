@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of inventory tables.
 
-Every public function takes ``(spark, data_dir)``, reads ``<data_dir>/<table>.parquet`` and returns a DataFrame.
+Every query takes ``(spark, data_dir)``, reads ``<data_dir>/<table>.parquet`` and returns a DataFrame.
 A query that changes tables does so in a working catalog in scratch space, never in ``data_dir``.
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL. The tests compare the two.

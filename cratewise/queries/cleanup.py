@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,31 +15,19 @@ from cratewise.queries.collection import (
     SCRATCH_RULE,
     SEP,
     TRUSTED_KEEPER_RULE,
+    approved_plan,
     cleanup_policy,
+    planned_catalog,
     read_table,
     read_tables,
     working_catalog,
 )
-from cratewise.sources.catalog import Catalog
 
 _FILE = ["entry_id", "hash_value", "library_id", "full_path"]
 _ROLE = ["rn", "size_bytes", "is_keep", "delete_flag"]
 _GROUP = ["safety_status", "group_size", "group_has_rn1", "group_multi_rn1", "group_bytes_total"]
 
 
-def planned_catalog(spark: SparkSession, data_dir: str, rules: Sequence[ApprovalRule] = ()) -> Catalog:
-    """A working catalog with a stored plan, approved by ``rules``."""
-    catalog = working_catalog(spark, data_dir)
-    cleanup.rebuild_plan(catalog, cleanup_policy(spark, data_dir, rules))
-    return catalog
-
-
-def approved_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole rule-approved plan, without storing it."""
-    policy = cleanup_policy(spark, data_dir, APPROVAL_RULES)
-    return policy.plan(*read_tables(spark, data_dir, "file_entries", "libraries"))
-
-
 def delete_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the keep-or-delete plan for all duplicates, with group statistics and safety checks."""
     plan = planned_catalog(spark, data_dir).plan

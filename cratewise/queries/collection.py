@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.operators.approvals import ApprovalRule
-from cratewise.plans.cleanup import CleanupPolicy
+from cratewise.plans.cleanup import CleanupPolicy, rebuild_plan
 from cratewise.schemas import CATALOG_TABLES, TABLES
 from cratewise.sources.catalog import Catalog, create_catalog
 from cratewise.sources.hadoop import literal_path
@@ -53,3 +53,16 @@ def working_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """A catalog in scratch space that starts with the collection's tables and leaves them as they are."""
     tables = {table: table_path(data_dir, table) for table in CATALOG_TABLES}
     return create_catalog(spark, scratch_path(spark, "catalog"), start_from=tables)
+
+
+def planned_catalog(spark: SparkSession, data_dir: str, rules: Sequence[ApprovalRule] = ()) -> Catalog:
+    """A working catalog with a stored plan, approved by ``rules``."""
+    catalog = working_catalog(spark, data_dir)
+    rebuild_plan(catalog, cleanup_policy(spark, data_dir, rules))
+    return catalog
+
+
+def approved_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole rule-approved plan, without storing it."""
+    policy = cleanup_policy(spark, data_dir, APPROVAL_RULES)
+    return policy.plan(*read_tables(spark, data_dir, "file_entries", "libraries"))

@@ -12,9 +12,8 @@ from cratewise.models import approval, unpacked_size
 from cratewise.operators import estimates
 from cratewise.operators.duplicates import duplicate_savings
 from cratewise.queries import estimates as queries
-from cratewise.queries.cleanup import planned_catalog
 from cratewise.queries.cleanup_sql import LATEST_DECISIONS, PLAN_ROWS
-from cratewise.queries.collection import read_table, working_catalog
+from cratewise.queries.collection import planned_catalog, read_table, working_catalog
 from cratewise.queries.fragments_sql import IS_HASHED
 from cratewise.sources.store import rebuild_table
 from tests.helpers import assert_matches_sql, run_sql, values

@@ -105,11 +105,22 @@ def test_a_refresh_keeps_what_it_cannot_see(spark, drive, tmp_path):
     assert values(catalog.entries, "id") == [1, 3, 4, 5, 6, 7]
 
 
-def test_the_command_line_goes_step_by_step(spark, drive, tmp_path, capsys):
-    def run(*arguments):
-        with mock.patch.object(cli, "get_session", return_value=spark):
-            return cli.main([str(argument) for argument in arguments])
+@pytest.fixture
+def run(spark):
+    with mock.patch.object(cli, "get_session", return_value=spark):
+        yield lambda *arguments: cli.main([str(argument) for argument in arguments])
+
+
+def test_the_command_line_writes_and_resumes_a_flat_index(spark, run, drive, tmp_path):
+    common = ["/aa", "--mount", drive, "--output", tmp_path / "index"]
+    assert run("flat-index", *common, "--include-files", "--file-exts", ".mp3") == 0
+    index = Store(spark, tmp_path / "index")
+    assert values(index.read("flat_index"), "archive_path") == ["/aa/p.zip", "/aa/song.mp3"]
+    assert run("resume", *common, "--earlier", index.location("flat_index")) == 0
+    assert values(Store(spark, index.path).read("reused_archives"), "archive_path") == ["/aa/p.zip"]
+
 
+def test_the_command_line_goes_step_by_step(spark, run, drive, tmp_path, capsys):
     catalog, policy = tmp_path / "catalog", tmp_path / "policy.json"
     for root in ROOTS:
         assert run("scan", root, "--mount", drive, "--hash", "sha1", "--output", tmp_path / "index") == 0

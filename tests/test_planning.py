@@ -13,8 +13,7 @@ from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.preferences import MAX_INLINE_RULES, Preference, preference_rank
 from cratewise.plans import cleanup
 from cratewise.plans.cleanup import CleanupPolicy
-from cratewise.queries.cleanup import planned_catalog
-from cratewise.queries.collection import APPROVAL_RULES, read_table
+from cratewise.queries.collection import APPROVAL_RULES, planned_catalog, read_table
 from cratewise.schemas import columns
 from cratewise.sources.catalog import Catalog
 from cratewise.workspace import small_frame

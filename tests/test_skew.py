@@ -61,6 +61,11 @@ def test_a_skewed_lookup_equals_a_plain_one(spark, skewed, how):
         assert largest_share(joined) < 0.2
 
 
+def test_a_skewed_lookup_matches_keys_of_different_widths(spark):
+    rows = spark.range(ROWS).selectExpr("int(id % 2) AS key")
+    assert skew.skewed_lookup(rows, spark.range(2).toDF("key"), ["key"]).count() == ROWS
+
+
 def test_adaptive_execution_can_split_a_lookup_of_an_aggregate(spark, skewed):
     small_limits = {
         "spark.sql.shuffle.partitions": "32",
