@@ -47,7 +47,9 @@ def assign_ids(rows: DataFrame, order_by: Sequence[Column | str] = (), start: in
 def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """Range bounds come from a sample, so the slices are written down before anything is counted."""
     if order := [*keys, *order_by]:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # A range can't end between equal rows, so the partition that they came from tells them apart.
+        traced = rows.withColumn("_origin", F.spark_partition_id())
+        rows = traced.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
     sliced = materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
     return sliced.withColumn("_sequence", F.struct(*keys) if keys else F.lit(0))
 

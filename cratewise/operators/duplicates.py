@@ -69,7 +69,8 @@ def dup_check(
 
 def duplicate_report(duplicates: DataFrame) -> DataFrame:
     """The duplicate list in reading order, with the copies of each hash together."""
-    return duplicates.orderBy("hash_value", "filename", "folder_path")
+    # The last key only lets the sort split a long run of equal lines.
+    return duplicates.orderBy("hash_value", "filename", "folder_path", F.spark_partition_id())
 
 
 def top_duplicate_groups(duplicates: DataFrame, k: int = 10) -> DataFrame:

@@ -52,6 +52,14 @@ def test_hot_groups_give_the_results_of_plain_windows_but_stay_spread(spark, ske
         assert largest_share(windowed.where("number > 0")) > 0.33
 
 
+def test_rows_that_tie_in_every_column_stay_spread_too(spark):
+    equal = spark.range(0, ROWS, 1, 8).selectExpr("id DIV 1000000 AS key")
+    with settings(spark, UNCOALESCED):
+        numbered = skew.per_group(equal, ["key"], lambda rows, groups: groups.number(rows, ["key"], "number"))
+        assert values(numbered, "number") == list(range(1, ROWS + 1))
+        assert largest_share(numbered) < 0.3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_skewed_lookup_equals_a_plain_one(spark, skewed, how):
     facts = skewed.groupBy("key").count().where("count <> 3")
