@@ -62,13 +62,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(np.stack([column.to_numpy() for column in batch.columns]))
         count += batch.num_rows
         if count >= _EDGES_PER_CHUNK:
-            yield _stars(np.hstack(held))
+            yield stars(np.hstack(held))
             held, count = [], 0
     if held:
-        yield _stars(np.hstack(held))
+        yield stars(np.hstack(held))
 
 
-def _stars(edges: np.ndarray) -> pa.RecordBatch:
+def stars(edges: np.ndarray) -> pa.RecordBatch:
     """Link every node to the lowest node that these edges connect it to, by hooking and pointer jumping."""
     nodes, ends = np.unique(edges.ravel(), return_inverse=True)
     left, right = ends.reshape(2, -1)
