@@ -7,14 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from cratewise.llm.arrays import sigmoid
+
 _RIDGE = 1.0
 _MIN_GAIN = 0.5
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 @dataclass(frozen=True)
 class Split:
     feature: int

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cratewise.llm.boosting import sigmoid
+from cratewise.llm.arrays import sigmoid
 
 _PSEUDO_COUNT = 0.05
 

@@ -1,29 +1,26 @@
 """Logistic regression over a few measurements of a text and its hashed words.
 
-Spark ML fits it on the executors. The weights are small and of fixed size, so they are broadcast for scoring.
+Executors reduce a bounded sample of texts to features, the driver fits those, and the weights, which are of fixed size,
+are broadcast for scoring.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cratewise.llm.arrays import bounds_of, occurrences, owners
-from cratewise.llm.texts import Words, in_blocks
+from cratewise.llm.arrays import occurrences, owners, sigmoid
+from cratewise.llm.texts import Words, per_text, struct_of
 from cratewise.workspace import materialize, scratch_scope
 
 _WORD_SLOTS = 1 << 16
-_EXAMPLES = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType())])
+_SWEEPS = 20
 
 
 class Vocabulary:
@@ -39,73 +36,94 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class TextFeatures:
-    """A row of ``measurements`` per text, and its words as a vector of about unit length."""
+    """A row of ``measurements`` per text, and the ``slots`` of its ``n_words``, which count as a vector of length 1."""
 
     measurements: np.ndarray
-    vocabulary: Vocabulary
+    slots: np.ndarray
+    n_words: np.ndarray
 
-    def word_slots(self) -> np.ndarray:
-        return (self.vocabulary.hashes % np.uint64(_WORD_SLOTS)).view(np.int64)
+    @classmethod
+    def of(cls, measurements: np.ndarray, vocabulary: Vocabulary) -> TextFeatures:
+        return cls(measurements, (vocabulary.hashes % np.uint64(_WORD_SLOTS)).astype(np.int32), vocabulary.counts)
 
     def word_values(self) -> np.ndarray:
-        return 1 / np.sqrt(np.maximum(self.vocabulary.counts, 1))
-
-    def vectors(self) -> pa.StructArray:
-        """Sparse vectors in Spark ML's layout: the word slots, then the measurements."""
-        n_texts, n_measurements = self.measurements.shape
-        size = _WORD_SLOTS + n_measurements
-        of_words, repeats = np.unique(self.vocabulary.text_of * size + self.word_slots(), return_counts=True)
-        cells = np.append(of_words, np.arange(n_texts)[:, None] * size + np.arange(_WORD_SLOTS, size))
-        values = np.append(repeats * self.word_values()[of_words // size], self.measurements)
-        order = np.argsort(cells)
-        bounds = bounds_of(np.bincount(cells // size, minlength=n_texts)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(bounds, own[order]) for own in ((cells % size).astype(np.int32), values)]
-        header = [pa.array(np.zeros(n_texts, np.int8)), pa.array(np.full(n_texts, size, np.int32))]
-        layout = VectorUDT.sqlType()
-        return pa.StructArray.from_arrays([*header, *lists], layout.names).cast(to_arrow_type(layout))
+        return 1 / np.sqrt(np.maximum(self.n_words, 1))
+
+    def word_margins(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(owners(self.n_words), weights[self.slots], len(self.n_words)) * self.word_values()
+
+    def slot_totals(self, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(self.slots, np.repeat(amounts, self.n_words), _WORD_SLOTS)
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``base_rate`` is the mean label in training. Without ``weights``, every text gets the odds of that rate."""
+    """``base_rate`` is the mean label in training. Without weights, every text gets the odds of that rate."""
 
     base_rate: float
     intercept: float
-    weights: np.ndarray | None = None
+    measurement_weights: np.ndarray | None = None
+    word_weights: np.ndarray | None = None
 
     def log_odds(self, features: TextFeatures) -> np.ndarray:
-        margins = np.full(len(features.measurements), self.intercept)
-        if self.weights is not None:
-            of_words = np.bincount(features.vocabulary.text_of, self.weights[features.word_slots()], len(margins))
-            margins += of_words * features.word_values() + features.measurements @ self.weights[_WORD_SLOTS:]
-        return margins
+        if self.word_weights is None:
+            return np.full(len(features.n_words), self.intercept)
+        of_measurements = (features.measurements * self.measurement_weights).sum(axis=1)
+        return self.intercept + of_measurements + features.word_margins(self.word_weights)
 
 
 def logit(chance: float) -> float:
     return math.log(chance / (1 - chance))
 
 
-def fit_linear(examples: DataFrame, featurize: Callable[[pa.Array], TextFeatures], ridge: float) -> LinearModel:
-    """Fit rows of ``text`` and a ``label`` from 0 to 1, with a Gaussian prior of precision ``ridge`` on the weights.
+def fit_linear(
+    examples: DataFrame, featurize: Callable[[pa.Array], TextFeatures], max_words: int, ridge: float = 1.0
+) -> LinearModel:
+    """Fit a bounded number of rows of ``text`` and a ``label``, which may be any chance from 0 to 1.
 
-    A fractional label is a positive and a negative example, weighted by it. Too little of either class gives the
-    model of the smoothed base rate.
+    If their distinct words add up to more than ``max_words``, the rows are thinned by hash to about that many.
+    ``ridge`` is the precision of a Gaussian prior on the weights. Too little of either class gives the base rate.
     """
 
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in in_blocks(batch["text"]):
-                vectors = featurize(batch["text"][block]).vectors()
-                yield pa.record_batch([vectors, batch["label"][block]], names=_EXAMPLES.names)
+    def describe(texts: pa.Array) -> pa.StructArray:
+        features = featurize(texts)
+        slots = np.split(features.slots, np.cumsum(features.n_words)[:-1])
+        return struct_of({"measurements": list(features.measurements), "slots": slots})
 
+    described = per_text("text", describe, "measurements array<double>, slots array<int>").alias("features")
+    lot = (F.pmod(F.xxhash64("text"), 1 << 52) / (1 << 52)).alias("lot")
     with scratch_scope(examples.sparkSession):
-        stored = materialize(examples.select("text", "label").mapInArrow(vectorize, _EXAMPLES))
-        count, positives = stored.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-        base_rate = (positives + 1) / (count + 2)
-        if min(positives, count - positives) < 1:
-            return LinearModel(base_rate, logit(base_rate))
-        both = "inline(array(struct(1D AS label, label AS weight), struct(0D AS label, 1 - label AS weight)))"
-        weighted = stored.selectExpr("features", both).where("weight > 1e-3")
-        regression = LogisticRegression(weightCol="weight", regParam=ridge / count, standardization=False, maxIter=30)
-        fitted = regression.fit(weighted.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
-    return LinearModel(base_rate, fitted.intercept, fitted.coefficients.toArray())
+        stored = materialize(examples.select(lot, "label", described).select("lot", "label", "features.*"))
+        words = stored.agg(F.sum(F.size("slots"))).first()[0] or 1
+        drawn = stored.where(F.col("lot") < max_words / words).toArrow()
+    drawn = drawn.sort_by([("lot", "ascending"), ("label", "ascending")])
+    labels = drawn["label"].to_numpy()
+    base_rate = float(labels.sum() + 1) / (len(labels) + 2)
+    if min(labels.sum(), (1 - labels).sum()) < 1:
+        return LinearModel(base_rate, logit(base_rate))
+    measurements, slots = drawn["measurements"].combine_chunks(), drawn["slots"].combine_chunks()
+    flat = (measurements.flatten().to_numpy().reshape(len(labels), -1), slots.flatten().to_numpy())
+    return LinearModel(base_rate, *_newton(TextFeatures(*flat, slots.value_lengths().to_numpy()), labels, ridge))
+
+
+def _newton(features: TextFeatures, labels: np.ndarray, ridge: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Alternate a full Newton step for the few measurements with a diagonal one, rescaled, for the many words."""
+    dense, values = np.column_stack([np.ones(len(labels)), features.measurements]), features.word_values()
+    penalty = np.diag([1e-3] + [ridge] * (dense.shape[1] - 1))
+    of_dense, of_words, word_margins = np.zeros(dense.shape[1]), np.zeros(_WORD_SLOTS), np.zeros(len(labels))
+
+    def slope_and_curvature() -> tuple[np.ndarray, np.ndarray]:
+        chances = sigmoid(dense @ of_dense + word_margins)
+        return labels - chances, chances * (1 - chances)
+
+    for _ in range(_SWEEPS):
+        slope, curvature = slope_and_curvature()
+        of_dense += np.linalg.solve(dense.T * curvature @ dense + penalty, dense.T @ slope - penalty @ of_dense)
+        slope, curvature = slope_and_curvature()
+        gradient = features.slot_totals(slope * values) - ridge * of_words
+        direction = gradient / (features.slot_totals(curvature * values**2) + ridge)
+        along = features.word_margins(direction)
+        step = gradient @ direction / (curvature @ along**2 + ridge * direction @ direction + 1e-12)
+        of_words += step * direction
+        word_margins += step * along
+    return float(of_dense[0]), of_dense[1:], of_words

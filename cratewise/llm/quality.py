@@ -28,9 +28,14 @@ _BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b".,;:", b
 _STRENGTH_RANGE = (1.0, 1e12)
 
 
-def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> LinearModel:
-    """Learn from the ``text`` of at most ``max_labelled`` ids, whose ``label`` is 1 for good and 0 for poor."""
-    return fit_linear(labelled_sample(docs, labels, max_labelled), _features, ridge=1.0)
+def fit_quality_classifier(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 3_000_000
+) -> LinearModel:
+    """Learn from a sample of the ids in ``labels``, whose ``label`` is 1 for good and 0 for poor.
+
+    The sample has at most ``max_examples`` whole texts, and fewer if their distinct words add up to over ``max_words``.
+    """
+    return fit_linear(labelled_sample(docs, labels, max_examples), _features, max_words)
 
 
 def url_levels(url: str | Column) -> tuple[Column, Column]:
@@ -122,7 +127,7 @@ def _features(texts: pa.Array) -> TextFeatures:
     shares += [found["n_repeat_words"] / n_words, 1 - vocabulary.counts / n_words, found["n_symbols"] / n_bytes]
     shares += [words.count_bytes(byte_class(words.data, members)) / n_bytes for members in _BYTE_CLASSES]
     lengths = [np.log(n_words) / 4, np.log1p(found["word_chars"] / n_words)]
-    return TextFeatures(np.column_stack([*(4 * np.array(shares)), *(4 * np.sqrt(shares)), *lengths]), vocabulary)
+    return TextFeatures.of(np.column_stack([*(4 * np.array(shares)), *(4 * np.sqrt(shares)), *lengths]), vocabulary)
 
 
 def _sigmoid(log_odds: Column) -> Column:

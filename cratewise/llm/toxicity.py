@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.llm.boosting import sigmoid
+from cratewise.llm.arrays import sigmoid
 from cratewise.llm.frames import Shared, known_labels, labelled_sample
 from cratewise.llm.label_model import LabelModel, fit_label_model
 from cratewise.llm.linear import LinearModel, TextFeatures, fit_linear
@@ -48,11 +48,13 @@ def fit_toxicity_model(
     lexicons: Mapping[str, str] = SEED_LEXICONS,
     patterns: Mapping[str, str] = SEED_PATTERNS,
     max_examples: int = 20_000,
+    max_words: int = 3_000_000,
 ) -> ToxicityModel:
     """Learn from the votes on all of ``docs``, and from ``labels`` of ``doc_id`` and 0/1 ``label``, which may be empty.
 
     Known labels induce further lexicons and anchor the label model. ``max_examples`` bounds the labelled texts for that
-    induction, and the texts on which the classifier is trained. More than 20 voters raise ``ValueError``.
+    induction, and with ``max_words`` the texts on which the classifier is trained. More than 20 voters raise
+    ``ValueError``.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
@@ -68,7 +70,7 @@ def fit_toxicity_model(
         label_model, posteriors = _posterior_labels(voted, len(voters))
         believed = voted.join(posteriors, "votes").select("doc_id", F.coalesce("label", "posterior").alias("label"))
         featurize = partial(_features, detectors, clean_rates)
-        classifier = fit_linear(labelled_sample(docs, believed, max_examples), featurize, ridge=1.0)
+        classifier = fit_linear(labelled_sample(docs, believed, max_examples), featurize, max_words)
     return ToxicityModel(detectors, clean_rates, list(voters), label_model, classifier)
 
 
@@ -134,4 +136,4 @@ def _features(detectors: Detectors, clean_rates: np.ndarray, texts: pa.Array) ->
     hits, vocabulary = detectors.hits(texts)
     expected = np.maximum(vocabulary.counts, 1)[:, None] * clean_rates
     hits = np.maximum(hits, expected)
-    return TextFeatures(np.log1p(hits * np.log(hits / expected) - hits + expected), vocabulary)
+    return TextFeatures.of(np.log1p(hits * np.log(hits / expected) - hits + expected), vocabulary)
