@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ from cratewise.algorithms.skew import blocked_join, lookup, top_per_group
 from cratewise.llm.frames import private_name, shuffle_tasks
 from cratewise.llm.prefixes import LINK_FIELDS, PREFIX_FIELDS, choose_prefixes, verify_tile
 from cratewise.llm.shingle_sets import shingle_sets
-from cratewise.workspace import concurrently, materialize
+from cratewise.workspace import materialize
 
 # One side of a tile holds about this many sets or this many tokens, whichever comes first.
 _TILE_SETS = 256
@@ -129,18 +129,15 @@ def _spanning_links(sets: DataFrame, hosts: DataFrame, rule: JaccardRule) -> Dat
     return _tiles(sets, hosts, rule).applyInArrow(connect, "node long, parent long")
 
 
-def _tiles(sets: DataFrame, hosts: DataFrame, rule: JaccardRule):
+def _tiles(sets: DataFrame, hosts: DataFrame, rule: JaccardRule) -> GroupedData:
     """Group ``hosts`` with the sets that visit their family. Both are salted by load into a grid of tiles."""
     load = F.sum(F.greatest(F.size("tokens") / _TILE_TOKENS, F.lit(1 / _TILE_SETS))).alias("load")
-    summary = (F.count("*").alias("sets"), load, F.max("is_pending").alias("pending"), F.min("is_connected").alias("whole"))
-    families = sets.groupBy("family").agg(F.struct(*summary).alias("about"))
-    families, neighbours = concurrently(
-        sets.sparkSession, [lambda: materialize(families), lambda: materialize(_neighbours(sets, rule))]
-    )
-    visits = materialize(_visits(families, neighbours))
+    progress = F.max("is_pending").alias("pending"), F.min("is_connected").alias("whole")
+    families = sets.groupBy("family").agg(F.struct(F.count("*").alias("sets"), load, *progress).alias("about"))
+    visits = materialize(_visits(families, _neighbours(sets, rule)))
     guest_parts = visits.groupBy("host").agg(F.ceil(F.sum("load")).alias("columns"))
     host_parts = hosts.groupBy(F.col("family").alias("host")).agg(F.ceil(load).alias("rows"))
-    grids = materialize(host_parts.join(guest_parts, "host"))
+    grids = host_parts.join(guest_parts, "host")
 
     at_home = hosts.withColumns({"host": F.col("family"), "is_guest": F.lit(False)})
     visiting = lookup(sets, visits.drop("load"), ["family"]).withColumn("is_guest", F.lit(True))

@@ -9,7 +9,7 @@ Every shingle is shuffled once, packed in arrays. Texts are read twice and never
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.llm.arrays import HashIndex, mix, occurrences, owners, runs
+from cratewise.llm.arrays import HashIndex, bounds_of, mix, occurrences, owners, runs
 from cratewise.llm.frames import Shared, shuffle_tasks, valid_text
-from cratewise.llm.texts import Words, in_blocks
+from cratewise.llm.texts import Words, in_blocks, struct_of
 from cratewise.workspace import materialize
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20
 _POSTINGS_PER_BUCKET = 1_000_000
 
 # A shingle in this many documents of one chunk may be hot. The most frequent of those are broadcast and salted by
@@ -32,7 +32,17 @@ _POSTINGS_PER_BUCKET = 1_000_000
 _HOT_IN_CHUNK = 4
 _MAX_HOT_SHINGLES = 200_000
 
+# A shingle is known by its bucket and by these bits of its hash. Buckets multiply with the corpus, so the chance that
+# one of them confuses any two of its shingles stays at about one in five hundred.
+_SENT_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
+
 Batches = Iterator[pa.RecordBatch]
+Layout = Mapping[str, str]
+
+_POSTING: Layout = {"doc": "<i8", "high": "<u4", "low": "<u2"}
+_TOKEN: Layout = {"doc": "<i8", "frequency": "<u4", "token": "<u8", "weight": "<u4"}
+_PARCELS = "bucket int, entries binary"
+_SHARED = "doc_id long, n_shared long, tokens array<struct<frequency: long, token: long, weight: long>>"
 
 
 @dataclass(frozen=True)
@@ -55,12 +65,9 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> ShingleSets:
 
     hot = _hot_shingles(census.where("NOT is_doc"))
     buckets = max(shuffle_tasks(docs), (postings or 0) // _POSTINGS_PER_BUCKET)
-    packed = texts.mapInArrow(partial(_scatter, shingle_words, hot, buckets), "bucket int, shingles binary, docs binary")
-    gathered = packed.repartitionById(buckets, "bucket")
-    matched = gathered.mapInArrow(partial(_shared_postings, hot), "doc_id long, frequency long, token long")
-    weighted = matched.repartition("doc_id").groupBy(*matched.columns).agg(F.count("*").alias("weight"))
-    tokens = F.sort_array(F.collect_list(F.struct("frequency", "token", "weight")))
-    return ShingleSets(sizes, weighted.groupBy("doc_id").agg(F.sum("weight").alias("n_shared"), tokens.alias("tokens")))
+    by_shingle = texts.mapInArrow(partial(_scatter, shingle_words, hot, buckets), _PARCELS)
+    by_doc = by_shingle.repartitionById(buckets, "bucket").mapInArrow(partial(_name_tokens, hot, buckets), _PARCELS)
+    return ShingleSets(sizes, by_doc.repartitionById(buckets, "bucket").mapInArrow(_gather_sets, _SHARED))
 
 
 def _distinct_shingles(shingle_words: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,7 +87,7 @@ def _distinct_shingles(shingle_words: int, batches: Batches) -> Iterator[tuple[n
 def _census(shingle_words: int, batches: Batches) -> Batches:
     """The size of each document, and each chunk's count of the shingles that are frequent in it."""
     for doc_ids, sizes, shingles in _distinct_shingles(shingle_words, batches):
-        shingles, counts = np.unique(shingles.view(np.int64), return_counts=True)
+        shingles, counts = np.unique((shingles & _SENT_BITS).view(np.int64), return_counts=True)
         is_frequent = counts >= _HOT_IN_CHUNK
         keys, counts = np.append(doc_ids, shingles[is_frequent]), np.append(sizes, counts[is_frequent])
         yield pa.record_batch({"key": keys, "count": counts, "is_doc": np.arange(len(keys)) < len(doc_ids)})
@@ -94,35 +101,75 @@ def _hot_shingles(partial_counts: DataFrame) -> Shared:
 
 
 def _scatter(shingle_words: int, hot: Shared, buckets: int, batches: Batches) -> Batches:
-    for doc_ids, sizes, shingles in _distinct_shingles(shingle_words, batches):
-        docs, route = np.repeat(doc_ids, sizes), shingles.copy()
+    for doc_ids, sizes, route in _distinct_shingles(shingle_words, batches):
+        docs, shingles = np.repeat(doc_ids, sizes), route & _SENT_BITS
         salted, _ = hot.value[0].find(shingles)
         route[salted] += mix(docs[salted])
-        bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts, _ = runs(bucket[order])
-        bounds = pa.py_buffer((8 * np.append(starts, len(order))).astype(np.int32))
-        packed = [
-            pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, pa.py_buffer(values[order])])
-            for values in (shingles, docs)
-        ]
-        yield pa.record_batch([bucket[order[starts]].astype(np.int32), *packed], names=["bucket", "shingles", "docs"])
-
-
-def _shared_postings(hot: Shared, batches: Batches) -> Batches:
+        halves = {"high": shingles >> np.uint64(32), "low": shingles >> np.uint64(16)}
+        yield _parcels(route, buckets, _POSTING, doc=docs, **halves)
+
+
+def _name_tokens(hot: Shared, buckets: int, batches: Batches) -> Batches:
     """Name each shingle of one bucket by its set of documents. A hot one is seen only in part and keeps its hash."""
-    shingles, docs = bytearray(), bytearray()
-    for batch in batches:
-        shingles += b"".join(batch["shingles"].to_pylist())
-        docs += b"".join(batch["docs"].to_pylist())
-    order = np.argsort(np.frombuffer(shingles, np.uint64))
-    shingles, docs = np.frombuffer(shingles, np.uint64)[order], np.frombuffer(docs, np.int64)[order]
+    docs, high, low = _unpack(batches, _POSTING)
+    shingles = high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64) << np.uint64(16)
+    order = np.argsort(shingles)
+    shingles, docs = shingles[order], docs[order]
     starts, holders = runs(shingles)
     tokens, frequencies = np.add.reduceat(mix(docs), starts), holders.copy()
     hot_index, hot_counts = hot.value
     salted, which = hot_index.find(shingles[starts])
     tokens[salted], frequencies[salted] = shingles[starts[salted]], hot_counts[which]
+
     is_shared = np.repeat(frequencies > 1, holders)
-    shingle = owners(holders)[is_shared]
-    columns = [docs[is_shared], frequencies[shingle], tokens[shingle].view(np.int64)]
-    yield pa.record_batch(columns, names=["doc_id", "frequency", "token"])
+    docs, shingle = docs[is_shared], owners(holders)[is_shared]
+    kept, weights = _merge_equal(docs, tokens[shingle], np.ones(len(docs), np.int64))
+    docs, shingle = docs[kept], shingle[kept]
+    described = {"token": tokens[shingle], "frequency": np.minimum(frequencies[shingle], 2**32 - 1)}
+    yield _parcels(mix(docs), buckets, _TOKEN, doc=docs, weight=weights, **described)
+
+
+def _gather_sets(batches: Batches) -> Batches:
+    docs, frequencies, tokens, weights = _unpack(batches, _TOKEN)
+    kept, weights = _merge_equal(docs, tokens, weights.astype(np.int64))
+    entries = {"frequency": frequencies[kept].astype(np.int64), "token": tokens[kept].view(np.int64), "weight": weights}
+    order = np.lexsort([entries["token"], entries["frequency"], docs[kept]])
+    docs = docs[kept][order]
+    starts, lengths = runs(docs)
+    ordered = struct_of({name: values[order] for name, values in entries.items()})
+    sets = pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), ordered)
+    yield pa.record_batch({"doc_id": docs[starts], "n_shared": np.add.reduceat(weights[order], starts), "tokens": sets})
+
+
+def _merge_equal(docs: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of one entry for each pair of a document and a token, and the pair's total weight."""
+    pairs = mix(tokens) + docs.view(np.uint64)
+    order = np.argsort(pairs)
+    starts, _ = runs(pairs[order])
+    return order[starts], np.add.reduceat(weights[order], starts)
+
+
+def _parcels(route: np.ndarray, buckets: int, layout: Layout, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket that has entries, holding their ``columns`` one after another as raw bytes."""
+    bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts, lengths = runs(bucket[order])
+    packed = []
+    for name, kind in layout.items():
+        bounds = (bounds_of(lengths) * np.dtype(kind).itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(columns[name].astype(kind, copy=False)[order])]
+        packed.append(pa.Array.from_buffers(pa.binary(), len(starts), buffers))
+    entries = pc.binary_join_element_wise(*packed, b"")
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), "entries": entries})
+
+
+def _unpack(batches: Batches, layout: Layout) -> list[np.ndarray]:
+    """The columns of all parcels of a task's bucket."""
+    edges = bounds_of(np.array([np.dtype(kind).itemsize for kind in layout.values()])).tolist()
+    columns = [bytearray() for _ in layout]
+    for batch in batches:
+        for parcel in batch["entries"].to_pylist():
+            count = len(parcel) // edges[-1]
+            for column, start, end in zip(columns, edges, edges[1:]):
+                column += parcel[count * start : count * end]
+    return [np.frombuffer(column, kind) for column, kind in zip(columns, layout.values())]
