@@ -82,4 +82,5 @@ def _grow(features: np.ndarray, residuals: np.ndarray, curvature: np.ndarray, de
 def _values(node: Split | float, features: np.ndarray) -> np.ndarray | float:
     if not isinstance(node, Split):
         return node
-    return np.where(features[:, node.feature] <= node.at_most, _values(node.low, features), _values(node.high, features))
+    is_low = features[:, node.feature] <= node.at_most
+    return np.where(is_low, _values(node.low, features), _values(node.high, features))

@@ -157,8 +157,8 @@ class _ItemIndex:
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
         self._items = _WeightedShingles(items["text"].combine_chunks(), rule.shingle_words)
         bounds = self._items.bounds
-        sizes = np.diff(bounds)
-        self._fingerprints = HammingIndex(self._items.simhashes(bounds[:-1], bounds[1:]), sizes, rule.radius, rule.blocks)
+        sizes, fingerprints = np.diff(bounds), self._items.simhashes(bounds[:-1], bounds[1:])
+        self._fingerprints = HammingIndex(fingerprints, sizes, rule.radius, rule.blocks)
         item_size = np.repeat(sizes, sizes)
         _, distinct = np.unique(self._items.hashes + mix(item_size), return_index=True)
         self._known, self._known_in_size = HashIndex(self._items.hashes[distinct]), item_size[distinct]

@@ -63,7 +63,7 @@ class Page:
         self._line = 0
         self._open, self._open_blocks = [0], [0]
         self._open_by_tag: defaultdict[str, list[int]] = defaultdict(list)
-        at = int(markup.startswith("﻿"))
+        at = int(markup.startswith("\ufeff"))
         while found := _MARKUP.search(markup, at):
             self._add_text(markup[at : found.start()])
             at, (is_end, tag, attribute_text) = found.end(), found.groups()
@@ -80,7 +80,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_ENDLESS_NUMBER.sub("�", text))
+            text = html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text))
         if text:
             self.runs.append((text, self._open[-1], self._line))
 

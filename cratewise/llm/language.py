@@ -89,8 +89,11 @@ def fit_languages(labelled: DataFrame, passages: int = 500, max_languages: int =
     rows = built.limit(max_languages + 1).collect()
     if len(rows) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages")
-    usable = sorted(row for row in rows if row.size)
-    return [LanguageAutomaton(lang, size, np.frombuffer(edges, np.int32).reshape(-1, 3)) for lang, size, edges in usable]
+    return [
+        LanguageAutomaton(lang, size, np.frombuffer(edges, np.int32).reshape(-1, 3))
+        for lang, size, edges in sorted(rows)
+        if size
+    ]
 
 
 def identify_language(docs: DataFrame, automata: Sequence[LanguageAutomaton]) -> DataFrame:

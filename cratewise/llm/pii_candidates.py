@@ -55,7 +55,8 @@ class Generator:
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LUHN = """aggregate(
-    transform(split(reverse(digits), ''), (digit, n) -> int(IF(n % 2 = 0, digit, translate(digit, '123456789', '246813579')))),
+    transform(split(reverse(digits), ''),
+        (digit, n) -> int(IF(n % 2 = 0, digit, translate(digit, '123456789', '246813579')))),
     0, (total, digit) -> total + digit) % 10 = 0"""
 _MOD_97 = """aggregate(
     split(replace(substr(value, 5) || left(value, 4), ' ', ''), ''),

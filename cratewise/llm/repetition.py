@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cratewise.llm.arrays import RollingHash, bounds_of, mix, occurrences, owners, span_hashes
 from cratewise.llm.frames import with_fields

@@ -33,7 +33,7 @@ _MAX_VOTERS = 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``clean_rates`` holds each detector's hits per distinct word of clean text; ``voters`` names the label model's."""
+    """``clean_rates`` are each detector's hits per distinct word of clean text. ``voters`` are the label model's."""
 
     detectors: Detectors
     clean_rates: np.ndarray
@@ -108,7 +108,7 @@ def _clean_rates(found: DataFrame, n_detectors: int) -> np.ndarray:
 
 
 def _voters(detectors: Detectors, clean_rates: np.ndarray) -> dict[str, Column]:
-    """A lexicon's voters fire if its hits are too many for a clean text of that length, by a Poisson likelihood ratio."""
+    """A lexicon's voters fire if a Poisson likelihood ratio finds its hits too many for a clean text that long."""
     voters = {}
     for position, name in enumerate(detectors.names):
         hits, expected = F.col("hits")[position], F.col("words") * float(clean_rates[position])
@@ -123,7 +123,8 @@ def _voters(detectors: Detectors, clean_rates: np.ndarray) -> dict[str, Column]:
 
 def _posterior_labels(voted: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
     """The label model of all documents' votes, and its ``posterior`` for each pattern of ``votes`` that occurs."""
-    counted = voted.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    counted = voted.groupBy("votes", "label").count().toArrow()
+    counted = counted.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in counted.columns)
     model = fit_label_model(patterns[:, None] >> np.arange(n_voters) & 1, counts, labels)
     patterns = np.unique(patterns)
