@@ -1,86 +1,81 @@
 """Reading many CSV files at once, each by its own header, into numbered records of text fields.
 
-Spark's CSV source applies one column order to all files, numbers no records, and reads a file with line breaks
-in its values in a single task. Here tasks tokenize byte ranges instead. Whether a range starts inside a quoted
-value follows from the number of quotes before it, which a first pass counts. So thousands of small files and
-one file of a terabyte both keep the whole cluster busy.
+Spark's CSV source applies one column order to all files, numbers no records, and reads a file with line breaks in its
+values in a single task. Here the files are read as lines, which any number of tasks can do. A line begins either inside
+a quoted value or outside one. Each piece of a file is worked out for both cases, and one row per piece then settles
+which holds. So the records don't depend on where a file is cut, and everything stays in the JVM.
+
+The dialect is lenient: a quote opens a value only at the start of a field, and what follows a closing quote is text.
 """
 
 from __future__ import annotations
 
-import codecs
-import csv
-import io
-import os
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import suppress
-from functools import partial
-from typing import BinaryIO
-from urllib.parse import quote
-
-import pyarrow.fs
+from collections.abc import Mapping, Sequence
+from functools import cache
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import WindowSpec
 
 from cratewise.algorithms.skew import lookup
-from cratewise.functions.catalog import total
+from cratewise.functions.catalog import flag
 from cratewise.functions.text import parse_field
 from cratewise.schemas import columns
-from cratewise.sources.hadoop import SharedPath
-from cratewise.sources.tasks import describe_error, map_rows, use_all_cores
+from cratewise.sources.hadoop import SharedPath, literal_path
 from cratewise.workspace import materialize, small_frame
 
-PIECE_BYTES_SETTING = "spark.cratewise.csvPieceBytes"
-DEFAULT_PIECE_BYTES = 32 << 20
-_MIN_PIECE_BYTES = 4 << 20
+PIECE_LINES_SETTING = "spark.cratewise.csvPieceLines"
+DEFAULT_PIECE_LINES = 200_000
 
-_PIECE = columns(piece_no="long", file="string", start="long", end="long", ends_file="int")
-_FILES_PER_TASK = 2_000
-_MAX_FIELD_CHARACTERS = 2**31 - 1
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED}"|(?!"))[^,]*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+_LINE = columns(file="string", line_no="long", line="string", block="long")
+_PIECE = ["file", "piece"]
 
 
 def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The records of whole CSV files held in the column ``text``. The other columns identify the source.
 
     Each record has ``record_no``, counted from 1 after the header, and the named ``fields``. An empty or absent
-    field is NULL, and empty lines are no records. A source that can't be read gives a row with ``read_error``.
+    field is NULL, and empty lines are no records. A record that isn't UTF-8, or in which the file breaks off inside
+    quotes, has a ``read_error`` instead of fields.
     """
-    spark, keys = sources.sparkSession, sources.drop("text").columns
-    step = min(_piece_bytes(spark), _MIN_PIECE_BYTES)
-
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((part, *key, number) for data, *key, _ in rows for number, part in enumerate(_headed_parts(data, step)))
-
-    def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for data, *key in rows:
-            for record in _read_piece(partial(io.BytesIO, data), 0, len(data), 0, fields):
-                yield *key, *record
-
-    whole = sources.select(F.col("text").cast("binary"), *keys, F.lit(0).cast("long").alias("piece_no"))
-    is_long = F.length("text") > step
-    parts = map_rows(whole.where(is_long), cut, whole.schema).repartition(spark.sparkContext.defaultParallelism)
-    pieces = use_all_cores(whole.where(~is_long)).union(parts)
-    records = materialize(map_rows(pieces, parse, _record_schema(whole.drop("text").schema, fields)))
-    return records.drop("piece_no") if records.where("piece_no > 0").isEmpty() else _number_through(records, keys)
+    file = F.struct(*sources.drop("text").columns).alias("file")
+    split = F.posexplode(F.split(F.regexp_replace("text", "\\A\ufeff", ""), "\n")).alias("line_no", "line")
+    records = _parse(sources.select(file, split, F.lit(0).alias("block")), fields)
+    return materialize(records.select("file.*", *records.columns[1:]))
 
 
 def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The same for the column ``path``: a file, or a folder whose ``.csv`` files continue one another by name."""
-    keys = sources.drop("path").columns
-    pieces = _list_pieces(sources)
-    count, size, last_piece_no = pieces.agg(F.count("*"), total(pieces.end - pieces.start), F.max("piece_no")).first()
-    cores = sources.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, count // _FILES_PER_TASK, size // DEFAULT_PIECE_BYTES)
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        """Successive pieces of one source, which are the large ones, go to different tasks."""
-        return rows.repartitionById(tasks, F.pmod(F.hash(*keys) + F.col("piece_no"), F.lit(tasks)).cast("int"))
+    """The same for the column ``path``: a file, or a folder whose ``.csv`` files continue one another by name.
 
-    if not last_piece_no:
-        return _parse_pieces(dealt(pieces).withColumn("quotes_before", F.lit(0)), keys, fields).drop("piece_no")
-    counted = _count_quotes(dealt(pieces)).withColumn("quotes_before", _in_earlier_pieces("quotes", [*keys, "file"]))
-    return _number_through(_parse_pieces(dealt(counted), keys, fields), keys)
+    A path that can't be read gives one row with ``read_error``. As with any file source, the driver holds the paths.
+    """
+    spark, keys = sources.sparkSession, sources.drop("path").columns
+    locations = _locations(spark, [row.path for row in sources.select("path").distinct().collect()])
+    errors: dict[str, str | None] = {}
+    try:
+        records = _parse_files(spark, set(locations.values()), fields)
+    except (AnalysisException, Py4JJavaError):
+        # Opening every file from the driver is slow, so it waits until there is a reason.
+        errors = {location: SharedPath(spark, location).read_error() for location in set(locations.values())}
+        if not any(errors.values()):
+            raise
+        records = _parse_files(spark, {location for location, error in errors.items() if not error}, fields)
+
+    named = [(path, location, errors.get(location) or _hidden_error(location)) for path, location in locations.items()]
+    named = sources.join(small_frame(spark, named, columns(path="string", location="string", error="string")), "path")
+    folder = F.when(F.col("file").endswith(".csv"), F.regexp_replace("file", r"/[^/]*\z", ""))
+    counts = records.groupBy("file").count().withColumn("location", F.explode(F.array("file", folder)))
+    earlier = F.sum("count").over(Window.partitionBy("location").orderBy("file")) - F.col("count")
+    parts = counts.withColumn("earlier", earlier).join(named, "location").select("file", *keys, "earlier")
+    read = lookup(records, materialize(parts), ["file"]).withColumn("record_no", F.col("record_no") + F.col("earlier"))
+    failed = named.dropna(subset="error").select(*keys, F.lit(1).alias("record_no"), F.col("error").alias("read_error"))
+    return materialize(read.select(*keys, *records.columns[1:]).unionByName(failed, allowMissingColumns=True))
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -98,157 +93,105 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return records_from_files(source, schema.names).select(*values, "record_no", is_sound.alias("is_sound"))
 
 
-def _record_schema(keys: StructType, fields: Sequence[str]) -> StructType:
-    return StructType([*keys, *columns(record_no="long", read_error="string", **dict.fromkeys(fields, "string"))])
-
-
-def _piece_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
-
-
-def _in_earlier_pieces(amount: str, keys: Sequence[str]) -> Column:
-    """A window over one row per piece, which even for a terabyte is some ten thousand rows."""
-    earlier = Window.partitionBy(*keys).orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+def _locations(spark: SparkSession, paths: Sequence[str]) -> Mapping[str, str]:
+    """Each path as Hadoop spells it in full."""
+    qualified = cache(lambda folder: SharedPath(spark, folder or ".").qualified().rstrip("/"))
 
+    def location(path: str) -> str:
+        folder, slash, name = path.rpartition("/")
+        return qualified(path) if name in ("", ".", "..") else f"{qualified(folder + slash)}/{name}"
 
-def _number_through(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn record numbers that start again in every piece into numbers that run through the source."""
-    counts = records.groupBy(*keys, "piece_no").count()
-    offsets = counts.select(*keys, "piece_no", _in_earlier_pieces("count", keys).alias("before"))
-    numbered = lookup(records, materialize(offsets), [*keys, "piece_no"])
-    return numbered.withColumn("record_no", F.col("record_no") + F.col("before")).drop("piece_no", "before")
+    return {path: location(path) for path in paths}
 
 
-def _list_pieces(sources: DataFrame) -> DataFrame:
-    spark, keys = sources.sparkSession, sources.drop("path")
-    piece_bytes, cores = _piece_bytes(spark), spark.sparkContext.defaultParallelism
+def _hidden_error(location: str) -> str | None:
+    """Spark would pass over such a file in silence, which must not look like an empty one."""
+    if location.rpartition("/")[2].startswith(("_", ".")):
+        return "Spark reads no file whose name starts with a dot or an underscore"
+    return None
 
-    def ranges(path: str) -> Iterator[tuple]:
-        for file, size in _files(path):
-            step = min(piece_bytes, max(size // cores + 1, _MIN_PIECE_BYTES))
-            for start in range(0, size or 1, step):
-                yield file, start, min(start + step, size), int(start + step >= size)
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((*key, number, *piece) for path, *key in rows for number, piece in enumerate(ranges(path)))
+def _parse_files(spark: SparkSession, locations: set[str], fields: Sequence[str]) -> DataFrame:
+    if not locations:
+        return _parse(small_frame(spark, [], _LINE), fields)
+    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text([*map(literal_path, sorted(locations))])
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+    plain_path = F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), r"\A(\w+:)///", "$1/")
+    return materialize(_parse(lines, fields).withColumn("file", plain_path))
 
-    dealt = sources.select("path", *keys.columns).repartition(cores)
-    return materialize(map_rows(dealt, cut, StructType([*keys.schema, *_PIECE])))
 
+def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Turn each ``file``'s lines, which are ordered by ``block`` and ``line_no``, into records of named fields."""
+    records = _whole_records(_place_lines(lines))
+    text = F.col("text")
+    plain_cells, any_cells = F.split(text, ","), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    cells = F.when(text.contains('"'), F.transform(any_cells, _unquoted)).otherwise(plain_cells)
+    error = F.when(text.isNull(), "The file ends inside a quoted value").when(~F.is_valid_utf8(text), "Not valid UTF-8")
+    split = records.select("file", "record_no", error.alias("read_error"), F.when(error.isNull(), cells).alias("cells"))
 
-def _count_quotes(pieces: DataFrame) -> DataFrame:
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row in rows:
-            *_, file, start, end, ends_file = row
-            if ends_file:
-                yield *row, 0
-            else:
-                with _open(file) as stream:
-                    yield *row, _quotes_between(stream, start, end)
+    places = F.array(*(F.nullif(F.array_position("cells", name), F.lit(0)).cast("int") for name in fields))
+    headers = materialize(split.where("record_no = 0").select("file", places.alias("places")))
+    values = (f"nullif(try_element_at(cells, places[{at}]), '') AS `{name}`" for at, name in enumerate(fields))
+    described = lookup(split.where("record_no > 0 OR read_error IS NOT NULL"), headers, ["file"])
+    return described.selectExpr("file", "record_no", "read_error", *values)
 
-    return map_rows(pieces, count, StructType([*pieces.schema, *columns(quotes="long")]))
 
+def _unquoted(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, f'(?s)"({_QUOTED})"(.*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
-def _parse_pieces(pieces: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for file, start, end, quotes_before, *key in rows:
-            for record in _read_piece(partial(_open, file), start, end, quotes_before, fields):
-                yield *key, *record
 
-    inputs = pieces.select("file", "start", "end", "quotes_before", *keys, "piece_no")
-    return materialize(map_rows(inputs, parse, _record_schema(pieces.select(*keys, "piece_no").schema, fields)))
+def _place_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its ``record_no``, from 0 for the header, and say whether it is all of it. Empty lines go.
 
-
-def _read_piece(
-    open_file: Callable[[], BinaryIO], start: int, end: int, quotes_before: int, fields: Sequence[str]
-) -> Iterator[tuple]:
-    """Yield the number, error and fields of every record that starts within the byte range."""
-    number = 0
-    try:
-        with open_file() as stream:
-            header = _read_header(stream)
-            places = [header.index(name) if name in header else None for name in fields]
-            if start > stream.tell():
-                _seek_record(stream, start, quotes_before)
-            first, records = stream.tell(), csv.reader(map(bytes.decode, stream), strict=True)
-            while stream.tell() < end and (record := next(records, None)) is not None:
-                if record:
-                    number += 1
-                    values = dict(enumerate(record))
-                    yield number, None, *[values.get(place) or None for place in places]
-            last = stream.tell()
-            if stream.read(1) and _quotes_between(stream, first, last) % 2:
-                raise csv.Error("a quote inside an unquoted field hides where the later records start")
-    except (OSError, UnicodeError, csv.Error) as error:
-        yield number + 1, describe_error(error), *[None] * len(fields)
-
-
-def _read_header(stream: BinaryIO) -> list[str]:
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        stream.seek(0)
-    return next(filter(None, csv.reader(map(bytes.decode, stream))), [])
-
-
-def _headed_parts(data: bytes, step: int) -> Iterator[bytes]:
-    """Cut a CSV file between records into smaller ones that each repeat its header."""
-    stream = io.BytesIO(data)
-    with suppress(csv.Error):
-        # Parsing the parts meets a broken header again, and reports it.
-        _read_header(stream)
-    header = data[: stream.tell()]
-    yield header
-    while (start := stream.tell()) < len(data):
-        end = min(start + step, len(data))
-        _seek_record(stream, end, data.count(b'"', start, end))
-        yield header + data[start : stream.tell()]
-
-
-def _seek_record(stream: BinaryIO, start: int, quotes: int) -> None:
-    """Move to the first place from ``start`` on that follows a line break outside quotes."""
-    stream.seek(start - 1)
-    line = stream.read(1)
-    while line and (quotes % 2 or not line.endswith(b"\n")):
-        line = stream.readline()
-        quotes += line.count(b'"')
-
-
-def _quotes_between(stream: BinaryIO, start: int, end: int) -> int:
-    stream.seek(start)
-    return stream.read(end - start).count(b'"')
-
-
-def _files(path: str) -> list[tuple[str, int]]:
-    """The files and sizes behind a path. An unreadable path passes as an empty file, to fail when it is read."""
-    try:
-        file_system, inner_path = _resolve(path)
-        if file_system.get_file_info(inner_path).type == pyarrow.fs.FileType.Directory:
-            listed = file_system.get_file_info(pyarrow.fs.FileSelector(inner_path))
-            files = sorted(f"{path}/{info.base_name}" for info in listed if info.extension == "csv")
-        else:
-            files = [path]
-        return [(file, _size(file)) for file in files]
-    except OSError:
-        return [(path, 0)]
-
-
-def _size(file: str) -> int:
-    with _open(file) as stream:
-        return stream.seek(0, io.SEEK_END)
-
-
-def _open(path: str) -> BinaryIO:
-    file_system, inner_path = _resolve(path)
-    return io.BufferedReader(file_system.open_input_file(inner_path))
-
-
-def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a local path or a Hadoop-style URI, whose characters aren't percent-encoded."""
-    scheme, _, rest = path.partition(":/")
-    if not scheme.isalnum() or not rest:
-        return pyarrow.fs.LocalFileSystem(), os.path.abspath(path)
-    try:
-        return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, safe='/:@')}")
-    except pyarrow.ArrowInvalid as error:
-        raise OSError(str(error)) from error
+    A state is 0 outside quotes and 1 inside. An array of two holds a value for each state in which its piece may begin.
+    """
+    piece_lines = int(lines.sparkSession.conf.get(PIECE_LINES_SETTING, str(DEFAULT_PIECE_LINES)))
+    pieces = lines.withColumn("piece", F.expr(f"struct(block, line_no DIV {piece_lines})")).repartition(*_PIECE)
+    line, states = F.col("line"), (0, 1)
+    with_quotes = F.array(*(flag(text.rlike(_ENDS_INSIDE_QUOTES)) for text in (line, F.concat(F.lit('"'), line))))
+    moved = pieces.withColumn("move", F.when(line.contains('"'), with_quotes).otherwise(F.lit(list(states))))
+
+    in_piece = Window.partitionBy(*_PIECE).orderBy("line_no")
+    ended = moved.withColumn("ends", _chained("move", in_piece))
+    begun = ended.withColumn("begins", F.coalesce(F.lag("ends").over(in_piece), F.lit(list(states))))
+    is_empty = line.isin("", "\r")
+    counts = [F.count_if((F.col("begins")[state] == 0) & ~is_empty).over(in_piece) for state in states]
+    counted = materialize(begun.select(*_PIECE, "line_no", "line", "begins", "ends", F.array(*counts).alias("records")))
+
+    last_lines = counted.groupBy(*_PIECE).agg(F.max(F.struct("line_no", "ends", "records")).alias("last"))
+    in_file = Window.partitionBy("file").orderBy("piece")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    settled = last_lines.withColumn("leaves", _chained("last.ends", in_file)[0])
+    settled = settled.withColumn("state", F.lag("leaves", 1, 0).over(in_file))
+    state = F.col("state")
+    own = F.col("last.records")[state]
+    cut_off = F.when(F.last("leaves").over(whole_file) == 1, F.sum(own).over(whole_file) - 1)
+    settled = settled.select(*_PIECE, state, (F.sum(own).over(in_file) - own).alias("before"), cut_off.alias("cut_off"))
+
+    begins, ends = F.col("begins")[state], F.col("ends")[state]
+    record_no = F.col("before") + F.col("records")[state] - 1
+    placed = lookup(counted, materialize(settled), _PIECE).where((begins == 1) | ~is_empty)
+    return placed.withColumns({"record_no": record_no, "is_whole": begins + ends == 0})
+
+
+def _chained(move: str, in_order: WindowSpec) -> Column:
+    """The state after all moves so far. A move either sets the state, or keeps it, or flips it."""
+    from_outside, from_inside = F.col(move)[0], F.col(move)[1]
+    flips = F.count_if(from_outside > from_inside).over(in_order)
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True).over(in_order)
+    return F.array(*(((F.coalesce(last_set, F.lit(state)) + flips) % 2).cast("int") for state in (0, 1)))
+
+
+def _whole_records(placed: DataFrame) -> DataFrame:
+    """The ``text`` of each record. It is NULL for one that is cut off, which may have swallowed most of its file."""
+    part = F.when(~F.col("record_no").eqNullSafe(F.col("cut_off")), F.struct("piece", "line_no", "line"))
+    joined = F.nullif(F.array_join(F.sort_array(F.collect_list(part))["line"], "\n"), F.lit(""))
+    long_records = placed.where("NOT is_whole").groupBy("file", "record_no").agg(joined)
+    records = placed.where("is_whole").select("file", "record_no", "line").union(long_records)
+    return records.withColumn("text", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))

@@ -14,7 +14,7 @@ import pytest
 from cratewise.algorithms.skew import HOT_GROUP_ROWS_SETTING
 from cratewise.schemas import CATALOG_TABLES, TABLES
 from cratewise.sources.catalog import create_catalog
-from cratewise.sources.csv_records import PIECE_BYTES_SETTING
+from cratewise.sources.csv_records import PIECE_LINES_SETTING
 from cratewise.sources.hadoop import SharedPath
 from cratewise.sources.store import Replace
 from cratewise.workspace import small_frame
@@ -24,7 +24,7 @@ NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
 # Settings under which tiny tables take the routes that are meant for huge and skewed ones.
 AS_IF_HUGE = {
     HOT_GROUP_ROWS_SETTING: "12",
-    PIECE_BYTES_SETTING: "97",
+    PIECE_LINES_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
