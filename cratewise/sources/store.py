@@ -16,7 +16,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
@@ -45,12 +45,16 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """What a commit records about a table. ``version`` is the commit that last changed it."""
+    """What a commit records about a table. ``version`` is the commit that last changed it.
+
+    With ``keys``, the rows in each of the ``paths`` hide those with the same keys in the paths before it.
+    """
 
     format: str
     schema_json: dict
     paths: list[str]
     version: int
+    keys: list[str] | None = None
 
     @property
     def schema(self) -> StructType:
@@ -87,7 +91,7 @@ class Store:
         stored = self.describe(table)
         if stored.format == "csv":
             return read_index_csv(self.spark, self.location(table), stored.schema)
-        return _read_parquet(self.spark, stored.paths, stored.schema)
+        return _read_layers(self.spark, stored.paths, stored.schema, stored.keys)
 
     def register_views(self) -> None:
         """Make every table of this version available to ``spark.sql`` under its name."""
@@ -172,15 +176,22 @@ class Replace:
 
 @dataclass(frozen=True)
 class Export:
-    """Make ``rows`` the whole content of a CSV table, with a subfolder per value of ``partition_by``."""
+    """Make ``rows`` the whole content of a CSV table, with a subfolder per value of ``partition_by``.
+
+    The subfolders named in ``without_rows`` get a file that holds only the header.
+    """
 
     table: str
     rows: DataFrame
     partition_by: Sequence[str] = ()
+    without_rows: Iterable[str] = ()
 
     def write(self, store: Store) -> StoredTable:
         folder = store.new_folder(self.table)
         write_index_csv(self.rows, folder, self.partition_by)
+        header = ",".join(name for name in self.rows.columns if name not in self.partition_by)
+        for subfolder in self.without_rows:
+            SharedPath(store.spark, f"{folder}/{subfolder}/part-00000.csv").publish_text(f"{header}\n")
         return StoredTable("csv", self.rows.schema.jsonValue(), [folder], store.version + 1)
 
 
@@ -215,6 +226,8 @@ class Merge:
         if self.table not in store and self.add is not None:
             return Replace(self.table, self.add).write(store)
         stored = store.describe(self.table)
+        if stored.keys and len(stored.paths) > 1:
+            raise ValueError(f"Compact {self.table} before merging into it, since it has overlays.")
         touched, untouched = self._split_files(store)
         if not touched and self.add is None:
             return stored
@@ -238,7 +251,33 @@ class Merge:
         return sorted(touched), sorted(set(map(_path_of, rows.inputFiles())) - touched)
 
 
-Change = Replace | Export | Attach | Merge
+@dataclass(frozen=True)
+class Overlay:
+    """Put ``rows`` in the place of stored rows with the same ``keys`` by writing only ``rows``. Without keys, append.
+
+    This suits frequent small changes whose keys are scattered over all files. Readers take the newest rows of each key.
+    To keep that cheap, the newest layer is folded into the one before once it has grown to half that one's size, so
+    both the layers and the times that a row is rewritten stay logarithmic in the number of changes.
+    """
+
+    table: str
+    rows: DataFrame
+    keys: Sequence[str] = ()
+
+    def write(self, store: Store) -> StoredTable:
+        spark, keys = store.spark, list(self.keys)
+        stored = store.tables.get(self.table) or Attach(self.table, [], self.rows.schema).write(store)
+        layers = stored.paths + store.stage(self.table, conform(self.rows, stored.schema)).paths
+        sizes, first = [SharedPath(spark, layer).size() for layer in layers], len(layers) - 1
+        while first and 2 * sum(sizes[first:]) >= sizes[first - 1]:
+            first -= 1
+        if len(layers[first:]) > 1:
+            folded = _read_layers(spark, layers[first:], stored.schema, keys)
+            layers[first:] = store.stage(self.table, folded.hint("rebalance")).paths
+        return StoredTable("parquet", stored.schema_json, layers, store.version + 1, keys)
+
+
+Change = Replace | Export | Attach | Merge | Overlay
 
 
 def upsert(table: str, rows: DataFrame, keys: Sequence[str]) -> Merge:
@@ -269,6 +308,13 @@ def _read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
+def _read_layers(spark: SparkSession, paths: Sequence[str], schema: StructType, keys: list[str] | None) -> DataFrame:
+    if not keys or len(paths) < 2:
+        return _read_parquet(spark, paths, schema)
+    oldest, newer = _read_parquet(spark, paths[:1], schema), _read_parquet(spark, paths[1:], schema)
+    return lookup(oldest, newer.select(*keys), keys, "left_anti").union(_read_layers(spark, paths[1:], schema, keys))
+
+
 def _path_of(uri: str) -> str:
     """Spark reports file names as URIs, in more than one spelling. This is Hadoop's plain form of them."""
     parts = urlsplit(uri)

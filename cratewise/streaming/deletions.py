@@ -12,7 +12,7 @@ from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import succeeded, total
 from cratewise.functions.times import epoch_seconds, utc_date
 from cratewise.operators.outcomes import follow_up_approvals
-from cratewise.sources.store import Change, Merge, Replace, Store, upsert
+from cratewise.sources.store import Change, Overlay, Replace, Store
 from cratewise.streaming.runner import start_commits
 from cratewise.workspace import materialize
 
@@ -40,7 +40,7 @@ def track_freed_space(log: DataFrame, entries: DataFrame, store: Store, every: s
             total("files_deleted").alias("files_deleted"), total("bytes_freed").alias("bytes_freed")
         )
         days = totals.where(F.col("files_deleted") > 0)
-        return [upsert("freed_entries", freed, ["id"]), Replace("freed_space", days)]
+        return [Overlay("freed_entries", freed, ["id"]), Replace("freed_space", days)]
 
     return start_commits(first_success, store, "freed_space", changes, every)
 
@@ -64,7 +64,7 @@ def track_approvals(
             earlier = lookup(store.read("approval_timeline"), entry_ids, ["entry_id"], "left_semi")
             touched = materialize(new.unionByName(earlier))
         is_approval = F.col("action_id").isNotNull()
-        outcomes = materialize(follow_up_approvals(touched.where(is_approval), touched.where(~is_approval), within))
-        return [Merge("approval_timeline", add=new), upsert("approval_outcomes", outcomes, ["action_id"])]
+        outcomes = follow_up_approvals(touched.where(is_approval), touched.where(~is_approval), within)
+        return [Overlay("approval_timeline", new), Overlay("approval_outcomes", outcomes, ["action_id"])]
 
     return start_commits(timeline, store, "approval_outcomes", changes, every)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import CONTENT, FILE, has_content, has_hash, succeeded, total
-from cratewise.sources.store import Change, Store, upsert
+from cratewise.sources.store import Change, Overlay, Store
 from cratewise.streaming.runner import start_commits
 from cratewise.workspace import materialize
 
@@ -36,7 +36,7 @@ def track_file_state(sightings: DataFrame, store: Store, every: str | None = Non
             F.col("hashed.scan_no").alias("last_hash_scan"),
         )
     )
-    return start_commits(state, store, "file_state", lambda rows: [upsert("file_state", rows, FILE)], every)
+    return start_commits(state, store, "file_state", lambda rows: [Overlay("file_state", rows, FILE)], every)
 
 
 def track_scan_progress(
@@ -65,7 +65,7 @@ def track_scan_progress(
         .withColumn("window_start", F.col("window.start"))
         .select(*keys, "file_count", "error_count", "total_bytes")
     )
-    return start_commits(progress, store, "scan_progress", lambda rows: [upsert("scan_progress", rows, keys)], every)
+    return start_commits(progress, store, "scan_progress", lambda rows: [Overlay("scan_progress", rows, keys)], every)
 
 
 def alert_new_duplicates(
@@ -73,17 +73,18 @@ def alert_new_duplicates(
 ) -> StreamingQuery:
     """Keep ``duplicate_alerts``: one row per uncatalogued path that was seen with content the catalog holds.
 
-    The stream's state lets a path and content through once per batch, and only these are looked up.
+    The stream's state lets a path and content through once per batch, and only these are looked up. The catalog's
+    side is summarized once, when the stream starts.
     """
     keys = [*FILE, *CONTENT]
     hashed = sightings.where(succeeded() & has_hash() & (F.col("size_bytes") > 0))
     first_seen = hashed.groupBy(*keys).agg(F.min("seen_at").alias("first_seen_at"))
+    copies = entries.where(has_content()).groupBy(*CONTENT)
+    known = materialize(copies.agg(F.count("*").alias("known_copies"), F.min("id").alias("first_entry_id")))
 
     def changes(seen: DataFrame) -> list[Change]:
-        known_paths = lookup(entries, seen.select(*FILE).distinct(), FILE, "left_semi").select(*FILE).distinct()
-        new = materialize(seen.join(known_paths, FILE, "left_anti"))
-        copies = lookup(entries.where(has_content()), new.select(*CONTENT).distinct(), CONTENT, "left_semi")
-        known = copies.groupBy(*CONTENT).agg(F.count("*").alias("known_copies"), F.min("id").alias("first_entry_id"))
-        return [upsert("duplicate_alerts", materialize(lookup(new, known, CONTENT)), keys)]
+        copied = materialize(lookup(seen, known, CONTENT))
+        catalogued = lookup(entries.select(*FILE), copied.select(*FILE), FILE, "left_semi").distinct()
+        return [Overlay("duplicate_alerts", copied.join(catalogued, FILE, "left_anti"), keys)]
 
     return start_commits(first_seen, store, "duplicate_alerts", changes, every)

@@ -12,6 +12,7 @@ from cratewise.sources.store import (
     Export,
     Merge,
     MissingTableError,
+    Overlay,
     Replace,
     Store,
     compact_table,
@@ -79,6 +80,24 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, store):
     assert len(store.obsolete_folders()) == 3 and store.location("a") not in store.obsolete_folders()
 
 
+def test_overlays_leave_a_large_table_alone_and_stay_few(spark, store):
+    def rows(keys, state):
+        return keys.selectExpr("nullif(id, 0) AS id", f"{state} AS state", "md5(string(id)) AS filler")
+
+    store.commit(Overlay("a", rows(spark.range(0, 20_000, 1, 4), 0), ["id"]))
+    first_files = set(store.read("a").inputFiles())
+    for batch in range(1, 7):
+        store.commit(Overlay("a", rows(spark.range(0, 30_000, 1_000 * batch, 1), batch), ["id"]))
+        assert first_files < set(store.read("a").inputFiles()) and len(store.describe("a").paths) <= 3
+    expected = dict.fromkeys(range(20_000), 0)
+    expected |= {key: batch for batch in range(1, 7) for key in range(0, 30_000, 1_000 * batch)}
+    expected = [(key or None, state) for key, state in sorted(expected.items())]
+    assert values(Store(spark, store.path).read("a"), "id", "state") == expected
+    with pytest.raises(ValueError, match="Compact"):
+        store.commit(Merge("a", drop=spark.range(5)))
+    assert values(compact_table(store, "a"), "id", "state") == expected
+
+
 def test_awkward_text_survives_csv_for_spark_and_for_other_readers(spark, store):
     texts = ["a,b", '"', 'a""b', "a\\", '\\"', " a ", "\t", "a\nb", "a\r\nb", "\r"]
     texts += ["#a", "\ufeffa", "\0a", "NULL", "雨😀"]
