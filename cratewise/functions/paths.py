@@ -13,6 +13,16 @@ from cratewise.functions.text import null_if_empty
 ROOT_FOLDER = "."
 
 
+def own_separator(path: str) -> str:
+    """A slash for an absolute path that starts with one, and otherwise a backslash."""
+    return "/" if path.startswith("/") else "\\"
+
+
+def separator_of(path: Column, sep: str | None = None) -> Column | str:
+    """``sep`` if it is given, or else each path's ``own_separator``."""
+    return sep or F.when(path.startswith("/"), "/").otherwise("\\")
+
+
 def file_name(path: Column, sep: Column | str = "/") -> Column:
     """The text after the last separator."""
     if isinstance(sep, str):
@@ -60,7 +70,7 @@ def join_path(folder: Column, child: Column, sep: Column | str = "/") -> Column:
     return F.concat(folder, F.when(folder.endswith(sep), "").otherwise(sep), child)
 
 
-def folder_path(root: Column, parent: Column, sep: str = "/") -> Column:
+def folder_path(root: Column, parent: Column, sep: Column | str = "/") -> Column:
     """The absolute form of a folder that is given relative to ``root``."""
     return F.when(parent == ROOT_FOLDER, root).otherwise(join_path(root, parent, sep))
 
@@ -73,11 +83,11 @@ def relative_parent(path: Column, root: Column, sep: Column | str = "/") -> Colu
     return F.coalesce(F.when(path.startswith(prefix), null_if_empty(between)), F.lit(ROOT_FOLDER))
 
 
-def separator_count(path: Column, sep: str = "/") -> Column:
+def separator_count(path: Column, sep: Column | str = "/") -> Column:
     return F.length(path) - F.length(F.replace(path, F.lit(sep)))
 
 
-def leading_folders(path: Column, sep: str = "/") -> Column:
+def leading_folders(path: Column, sep: Column | str = "/") -> Column:
     """Every prefix of ``path`` that ends just before a separator, shortest first."""
     slots = F.array_repeat(F.lit(0), separator_count(path, sep))
     return F.transform(slots, lambda _, index: F.call_function("substring_index", path, F.lit(sep), index + 1))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import flag
-from cratewise.functions.paths import file_name, separator_count
+from cratewise.functions.paths import file_name, separator_count, separator_of
 from cratewise.models.linear import fit_and_save, trait
 from cratewise.operators.approvals import latest_decisions
 from cratewise.operators.planning import is_flagged
@@ -23,19 +23,20 @@ from cratewise.workspace import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 
-def with_traits(plan: DataFrame, entries: DataFrame, sep: str = "/") -> DataFrame:
+def with_traits(plan: DataFrame, entries: DataFrame, sep: str | None = None) -> DataFrame:
     """The flagged rows of a plan, described by where each file lies, what it is and how it relates to its keeper."""
     files = entries.select(F.col("id").alias("entry_id"), "parent_path", "name", "ext")
+    own_sep, keeper_sep = (separator_of(F.col(path), sep) for path in ("full_path", "keeper_path"))
     traits = F.array(
         trait("library", "library_id"),
-        trait("top_folder", F.lower(F.substring_index("parent_path", sep, 1))),
-        trait("depth", separator_count(F.col("parent_path"), sep)),
+        trait("top_folder", F.lower(F.split_part("parent_path", F.lit(own_sep), F.lit(1)))),
+        trait("depth", separator_count(F.col("parent_path"), own_sep)),
         trait("ext", "ext"),
         trait("size_digits", F.length(F.col("size_bytes").cast("string"))),
         trait("group_size_bits", F.length(F.bin("group_size"))),
         trait("keeper_library", "keeper_library_id"),
         trait("keeper_in_same_library", F.col("keeper_library_id") == F.col("library_id")),
-        trait("keeper_has_same_name", file_name(F.col("keeper_path"), sep) == F.col("name")),
+        trait("keeper_has_same_name", file_name(F.col("keeper_path"), keeper_sep) == F.col("name")),
     )
     return plan.where(is_flagged()).join(files, "entry_id").select("entry_id", traits.alias("traits"))
 
@@ -46,7 +47,7 @@ def score(described: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(described).select(*described.columns, approval.alias("score"))
 
 
-def suggest_approvals(catalog: Catalog, actions: DataFrame, test_from: datetime, sep: str = "/") -> DataFrame:
+def suggest_approvals(catalog: Catalog, actions: DataFrame, test_from: datetime, sep: str | None = None) -> DataFrame:
     """Score every flagged row of the stored plan into ``approval_suggestions``. The plan itself isn't touched.
 
     Decisions before ``test_from`` train a logistic regression and later ones only measure it. The catalog's mark
@@ -64,8 +65,8 @@ def suggest_approvals(catalog: Catalog, actions: DataFrame, test_from: datetime,
         train, test = _label_counts(rows)
         path = catalog.new_folder("approval_model") if all(train) else None
         if path:
-            regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
-            scored = score(rows, fit_and_save(rows, sum(train), regression, path, max_traits=100_000))
+            regression = LogisticRegression(maxIter=50, tol=1e-4)
+            scored = score(rows, fit_and_save(rows, sum(train), regression, path, ridge=10.0))
         else:
             scored = rows.withColumn("score", F.lit(0.5))
         suggestions = catalog.stage("approval_suggestions", scored.select("entry_id", "data_split", "label", "score"))

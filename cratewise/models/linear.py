@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +11,9 @@ from cratewise.workspace import materialize
 
 _ROWS_PER_TASK = 25_000
 
-# Rarer traits would only let the model memorize single rows.
-_MIN_ROWS_PER_TRAIT = 10
+# Traits are hashed into this many slots each, within the range below, so that few of them share a weight.
+_SLOTS_PER_TRAIT = 16
+_SLOT_RANGE = (1 << 12, 1 << 22)
 
 
 def trait(name: str, *values: Column | str) -> Column:
@@ -25,11 +26,12 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0))
 
 
-def fit_and_save(rows: DataFrame, train_rows: int, estimator: Estimator, path: str, max_traits: int) -> PipelineModel:
+def fit_and_save(rows: DataFrame, train_rows: int, estimator: Estimator, path: str, ridge: float) -> PipelineModel:
     """Fit ``estimator`` to the ``label`` of the rows whose ``data_split`` is ``train``; return the model as saved.
 
-    The model knows the ``max_traits`` most frequent traits. Vocabulary and row order are fixed by the data alone,
-    so the same training rows give the same model, up to rounding, however they are split.
+    Every trait counts, however many and however rare. ``ridge`` is the precision of a Gaussian prior on the weights,
+    which keeps a rare trait from memorizing its rows. Row order is fixed by the data alone, so the same training rows
+    give the same model, up to rounding, however they are split.
     """
     train = materialize(
         rows.where(F.col("data_split") == "train")
@@ -37,9 +39,9 @@ def fit_and_save(rows: DataFrame, train_rows: int, estimator: Estimator, path: s
         .repartition(1 + train_rows // _ROWS_PER_TASK, "entry_id")
         .sortWithinPartitions("entry_id")
     )
-    counts = train.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    frequent = counts.orderBy(F.desc("count"), "trait").take(max_traits)
-    vocabulary = [name for name, count in frequent if count >= _MIN_ROWS_PER_TRAIT] or [frequent[0].trait]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features", binary=True)
+    traits = train.select(F.explode("traits")).distinct().count()
+    slots = min(max(1 << (traits * _SLOTS_PER_TRAIT).bit_length(), _SLOT_RANGE[0]), _SLOT_RANGE[1])
+    vectorizer = HashingTF(numFeatures=slots, binary=True, inputCol="traits", outputCol="features")
+    estimator.setParams(regParam=ridge / train_rows, standardization=False)
     Pipeline(stages=[vectorizer, estimator]).fit(train).write().save(path)
     return PipelineModel.load(path)

@@ -65,8 +65,8 @@ def estimate_unpacked_sizes(catalog: Catalog, test_from: datetime) -> DataFrame:
         train_rows = rows.where(F.col("data_split") == "train").count()
         path = catalog.new_folder("unpacked_size_model") if train_rows else None
         if path:
-            regression = LinearRegression(regParam=0.01, solver="normal")
-            estimated = estimate(rows, fit_and_save(rows, train_rows, regression, path, max_traits=1_000))
+            regression = LinearRegression(solver="l-bfgs", maxIter=50, tol=1e-4)
+            estimated = estimate(rows, fit_and_save(rows, train_rows, regression, path, ridge=2.0))
         else:
             estimated = rows.withColumn("estimated_bytes", F.col("size_bytes").cast("double"))
         reported = ["entry_id", "data_split", "size_bytes", "known_bytes", "estimated_bytes"]
