@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cratewise.algorithms.skew import latest, top_per_group
 from cratewise.functions.catalog import flag
+from cratewise.functions.paths import own_separator
 from cratewise.functions.text import starts_with_folded
 from cratewise.operators.planning import is_approved, is_flagged
 
@@ -44,7 +45,7 @@ class ApprovalRule:
         if all(value is None for value in (self.root, self.group_size, self.folder, self.keeper_root, self.where)):
             raise ValueError(f"The rule {self.label!r} has no condition and would approve every deletion.")
 
-    def matches(self, library_ids: Mapping[str, int], sep: str) -> Column:
+    def matches(self, library_ids: Mapping[str, int], sep: str | None) -> Column:
         condition = F.lit(True)
         if self.where is not None:
             condition &= F.expr(self.where) if isinstance(self.where, str) else self.where
@@ -53,6 +54,7 @@ class ApprovalRule:
         if self.group_size is not None:
             condition &= F.col("group_size") == self.group_size
         if self.folder is not None:
+            sep = sep or own_separator(self.folder)
             condition &= starts_with_folded(F.col("full_path"), self.folder.removesuffix(sep) + sep)
         if self.keeper_root is not None:
             condition &= F.col("keeper_library_id") == F.lit(library_ids.get(self.keeper_root))
@@ -70,7 +72,9 @@ def rows_in_library(rows: DataFrame, libraries: DataFrame, root: str) -> DataFra
     return rows.where(F.col("library_id") == F.lit(_library_ids(libraries, [root]).get(root)))
 
 
-def apply_approvals(plan: DataFrame, libraries: DataFrame, rules: Sequence[ApprovalRule], sep: str = "/") -> DataFrame:
+def apply_approvals(
+    plan: DataFrame, libraries: DataFrame, rules: Sequence[ApprovalRule], sep: str | None = None
+) -> DataFrame:
     """Try ``rules`` in order on every undecided row. The first match approves it and is named in ``reason``.
 
     A rule never overrides a person's rejection. No row is shuffled.
@@ -98,7 +102,7 @@ def approve_by_group_size(
 
 
 def approve_by_folder(
-    plan: DataFrame, libraries: DataFrame, root: str, folder: str, sep: str = "/", label: str | None = None
+    plan: DataFrame, libraries: DataFrame, root: str, folder: str, sep: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Approve the copies of one library that lie below ``folder``."""
     return apply_approvals(plan, libraries, [ApprovalRule(label or folder, root=root, folder=folder)], sep)

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.algorithms.skew import CountDistinct, Groups, lookup, per_group
+from cratewise.algorithms.skew import CountDistinct, lookup, per_group
 from cratewise.functions.catalog import CONTENT, flag, has_hash, is_file, is_hashed_file, total
-from cratewise.functions.paths import folder_path, join_path
+from cratewise.functions.paths import folder_path, join_path, separator_of
 from cratewise.workspace import materialize
 
 DUP_CHECK_COLUMNS = ["filename", "folder_path", "size_bytes", "hash_value"]
@@ -52,16 +52,15 @@ def duplicate_files(entries: DataFrame, library_ids: Sequence[int] | None = None
     return sharing(eligible_files(entries, library_ids), CONTENT, "copies")
 
 
-def locate(files: DataFrame, libraries: DataFrame, sep: str = "/") -> DataFrame:
+def locate(files: DataFrame, libraries: DataFrame, sep: str | None = None) -> DataFrame:
     """Add ``filename`` and the absolute ``folder_path``. Files of unknown libraries have neither and drop out."""
     rooted = lookup(files, libraries.select(F.col("id").alias("library_id"), "root_path"), ["library_id"])
-    return rooted.withColumns(
-        {"filename": F.col("name"), "folder_path": folder_path(F.col("root_path"), F.col("parent_path"), sep)}
-    )
+    folder = folder_path(F.col("root_path"), F.col("parent_path"), separator_of(F.col("root_path"), sep))
+    return rooted.withColumns({"filename": F.col("name"), "folder_path": folder})
 
 
 def dup_check(
-    entries: DataFrame, libraries: DataFrame, library_ids: Sequence[int] | None = None, sep: str = "/"
+    entries: DataFrame, libraries: DataFrame, library_ids: Sequence[int] | None = None, sep: str | None = None
 ) -> DataFrame:
     """The duplicate list: name, absolute folder, size and hash of every file that has an exact copy."""
     return locate(duplicate_files(entries, library_ids), libraries, sep).select(*DUP_CHECK_COLUMNS)
@@ -79,16 +78,28 @@ def top_duplicate_groups(duplicates: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("dup_count"), "hash_value").limit(k)
 
 
-def duplicate_groups(entries: DataFrame) -> DataFrame:
-    """One row per duplicated content: its copies, paths and libraries, and the space that the spares take."""
+def most_copied(entries: DataFrame, libraries: DataFrame, k: int = 10) -> DataFrame:
+    """The same straight from the catalog, by counts alone, without building the duplicate list."""
+    counts = eligible_files(entries).groupBy(*CONTENT, "library_id").count()
+    known = libraries.select(F.col("id").alias("library_id"), F.lit(True).alias("is_known"))
+    contents = lookup(counts, known, ["library_id"], "left").groupBy(*CONTENT)
+    listed = contents.agg(F.sum("count").alias("copies"), F.expr("sum(count) FILTER (WHERE is_known) AS rows"))
+    hashes = listed.where("copies > 1 AND rows > 0").groupBy("hash_value").agg(F.sum("rows").alias("dup_count"))
+    return hashes.orderBy(F.desc("dup_count"), "hash_value").limit(k)
 
-    def summarize(files: DataFrame, groups: Groups) -> DataFrame:
-        return groups.summarize(
-            files, copies=F.count("*"), path_count=CountDistinct("full_path"), library_count=CountDistinct("library_id")
-        )
 
-    contents = per_group(eligible_files(entries), CONTENT, summarize).where(F.col("copies") > 1)
-    return contents.withColumn("redundant_bytes", F.col("size_bytes") * (F.col("copies") - 1))
+def duplicate_groups(entries: DataFrame) -> DataFrame:
+    """One row per duplicated content: its copies, paths and libraries, and the space that the spares take.
+
+    The duplicated contents are found by counts first, so that paths are compared only for those.
+    """
+    files = eligible_files(entries)
+    in_libraries = files.groupBy(*CONTENT, "library_id").count().groupBy(*CONTENT)
+    counted = in_libraries.agg(F.sum("count").alias("copies"), F.count("*").alias("library_count"))
+    copies = lookup(files.select(*CONTENT, "full_path"), materialize(counted.where("copies > 1")), CONTENT)
+    groups = copies.groupBy(*counted.columns).agg(F.count_distinct("full_path").alias("path_count"))
+    redundant = (F.col("size_bytes") * (F.col("copies") - 1)).alias("redundant_bytes")
+    return groups.select(*CONTENT, "copies", "path_count", "library_count", redundant)
 
 
 def duplicate_savings(entries: DataFrame) -> DataFrame:
@@ -125,7 +136,7 @@ def candidate_duplicates(entries: DataFrame, keys: Sequence[str] = ("size_bytes"
     return sharing(marked, keys, "candidates").select("entry_id", *keys, "candidates", "needs_hash")
 
 
-def relink_entries(duplicates: DataFrame, entries: DataFrame, sep: str = "/") -> DataFrame:
+def relink_entries(duplicates: DataFrame, entries: DataFrame, sep: str | None = None) -> DataFrame:
     """Match the lines of a duplicate list, which has no ids, back to entries by path, size and hash.
 
     Each distinct line gives a row per matching entry, or one row without an entry. ``match_count`` exposes
@@ -133,10 +144,11 @@ def relink_entries(duplicates: DataFrame, entries: DataFrame, sep: str = "/") ->
     """
     keys = ["full_path", *CONTENT]
     files = entries.where(has_hash()).select(F.col("id").alias("entry_id"), "library_id", *keys)
+    folder = F.col("folder_path")
     lines = (
         duplicates.groupBy("folder_path", "filename", *CONTENT)
         .agg(F.count("*").alias("line_count"))
-        .withColumn("full_path", join_path(F.col("folder_path"), F.col("filename"), sep))
+        .withColumn("full_path", join_path(folder, F.col("filename"), separator_of(folder, sep)))
     )
     matches = files.groupBy(*keys).agg(
         F.min("entry_id").alias("entry_id"), F.min("library_id").alias("library_id"), F.count("*").alias("match_count")

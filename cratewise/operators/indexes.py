@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from cratewise.algorithms.skew import latest, skewed_lookup
 from cratewise.functions.catalog import ARCHIVE_EXTENSIONS, flag, is_file, total
-from cratewise.functions.paths import dotted_extension, extension, file_name, has_extension, relative_parent
+from cratewise.functions.paths import (
+    dotted_extension,
+    extension,
+    file_name,
+    has_extension,
+    relative_parent,
+    separator_of,
+)
 from cratewise.functions.times import iso_from_epoch
 from cratewise.schemas import ENTRIES_CSV, FLAT_INDEX_CSV, MEMBERS_CSV, conform
 
@@ -166,7 +173,7 @@ def entries_from_flat_index(flat: DataFrame) -> DataFrame:
     )
     named = versions.toDF("root_path", "full_path", "size_bytes", "mtime_iso", "hash_value", "member_count")
     current = latest(named, ["root_path", "full_path"], ["mtime_iso", "size_bytes"])
-    sep = F.when(F.col("root_path").startswith("/"), "/").otherwise("\\")
+    sep = separator_of(F.col("root_path"))
     algorithm = F.coalesce(*(F.when(F.length("hash_value") == digits, name) for name, digits in DIGEST_LENGTHS.items()))
     entries = classify_archives(path_parts(current, sep)).withColumns({"hash_algo": algorithm, "is_dir": F.lit(0)})
     return entries.select(*ENTRIES_CSV.names, "member_count")

@@ -123,7 +123,7 @@ def plan_cleanup(
     libraries: DataFrame,
     preferences: Preferences = (),
     library_ids: Sequence[int] | None = None,
-    sep: str = "/",
+    sep: str | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
     """The same as ``delete_plan(rank_entries(...))``, but detecting, ranking and planning share one shuffle."""

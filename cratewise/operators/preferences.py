@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.algorithms.skew import lookup
-from cratewise.functions.paths import leading_folders
+from cratewise.functions.paths import leading_folders, own_separator, separator_of
 from cratewise.functions.text import fold_ascii, starts_with_folded
 
 # The rank of a folder that no rule matches.
@@ -34,7 +34,7 @@ class Preference(NamedTuple):
 Preferences = Sequence[Preference] | DataFrame
 
 
-def preference_rank(rows: DataFrame, preferences: Preferences, sep: str = "/") -> DataFrame:
+def preference_rank(rows: DataFrame, preferences: Preferences, sep: str | None = None) -> DataFrame:
     """Add ``pref_rank``, the rank that the first rule matching ``folder_path`` gives."""
     if isinstance(preferences, DataFrame):
         rules = preferences.orderBy("rule_no").take(MAX_INLINE_RULES + 1)
@@ -45,13 +45,16 @@ def preference_rank(rows: DataFrame, preferences: Preferences, sep: str = "/") -
     return rows.withColumn("pref_rank", F.coalesce(*ranks, F.lit(DEFAULT_RANK)))
 
 
-def _matches(rule: Preference, sep: str) -> Column:
+def _matches(rule: Preference, sep: str | None) -> Column:
     folder = F.col("folder_path")
     exact = folder == F.lit(rule.folder)
-    return exact if rule.subtree is None else exact | starts_with_folded(folder, rule.subtree + sep)
+    if rule.subtree is None:
+        return exact
+    # A folder that starts like the subtree has the same separator. The empty subtree stands for the root.
+    return exact | starts_with_folded(folder, rule.subtree + (sep or own_separator(rule.subtree or "/")))
 
 
-def _join_rules(rows: DataFrame, rules: DataFrame, sep: str) -> DataFrame:
+def _join_rules(rows: DataFrame, rules: DataFrame, sep: str | None) -> DataFrame:
     """Look each folder up under its own name and under that of every folder above it."""
 
     def key(kind: str, text: Column) -> Column:
@@ -64,7 +67,8 @@ def _join_rules(rows: DataFrame, rules: DataFrame, sep: str) -> DataFrame:
         .agg(F.min("rule").alias("rule"))
     )
     folder = F.col("folder_path")
-    folder_keys = F.array_append(leading_folders(key("<", fold_ascii(folder)), sep), key("=", folder))
+    above = leading_folders(key("<", fold_ascii(folder)), separator_of(folder, sep))
+    folder_keys = F.array_append(above, key("=", folder))
     probes = rows.select(folder).distinct().withColumn("key", F.explode(folder_keys))
     ranks = lookup(probes, first_rules, ["key"]).groupBy(folder).agg(F.min("rule")["pref_rank"].alias("pref_rank"))
     return lookup(rows, ranks, ["folder_path"], "left").fillna(DEFAULT_RANK, "pref_rank")

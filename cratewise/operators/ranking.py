@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cratewise.algorithms.skew import CountDistinct, Groups, latest, per_group
 from cratewise.functions.catalog import CONTENT, flag
-from cratewise.functions.paths import separator_count
+from cratewise.functions.paths import separator_count, separator_of
 from cratewise.operators.duplicates import eligible_files, locate
 from cratewise.operators.preferences import Preferences, preference_rank
 
@@ -35,13 +35,21 @@ RANKED_COLUMNS = [
 ]
 
 
-def path_metrics(rows: DataFrame, sep: str = "/") -> DataFrame:
+def path_metrics(rows: DataFrame, sep: str | None = None) -> DataFrame:
     """Add ``depth``, the number of separators in ``folder_path``, and ``path_len``, its number of characters."""
     folder = F.col("folder_path")
-    return rows.withColumns({"depth": separator_count(folder, sep), "path_len": F.length(folder)})
+    return rows.withColumns({"depth": separator_count(folder, separator_of(folder, sep)), "path_len": F.length(folder)})
 
 
-def rank_duplicates(duplicates: DataFrame, preferences: Preferences = (), sep: str = "/") -> DataFrame:
+def keeper_criteria(
+    files: DataFrame, libraries: DataFrame, preferences: Preferences = (), sep: str | None = None
+) -> DataFrame:
+    """Add what ``KEEPER_ORDER`` compares to the files of known libraries, whose ``id`` becomes ``entry_id``."""
+    located = locate(files, libraries, sep).withColumnRenamed("id", "entry_id")
+    return path_metrics(preference_rank(located, preferences, sep), sep)
+
+
+def rank_duplicates(duplicates: DataFrame, preferences: Preferences = (), sep: str | None = None) -> DataFrame:
     """Rank a duplicate list for reading. It has no entry ids, so it can't be turned into a plan."""
 
     def rank(rows: DataFrame, groups: Groups) -> DataFrame:
@@ -52,16 +60,15 @@ def rank_duplicates(duplicates: DataFrame, preferences: Preferences = (), sep: s
 
 
 def rank_in_groups(
-    files: DataFrame, groups: Groups, libraries: DataFrame, preferences: Preferences, sep: str
+    files: DataFrame, groups: Groups, libraries: DataFrame, preferences: Preferences, sep: str | None
 ) -> DataFrame:
     """Detect and rank the duplicates among hashed ``files``, as a step inside ``per_group``.
 
     Callers chain further per-group steps onto it, and the whole chain shuffles the files once.
     """
     counted = groups.aggregate(files, also_by=["size_bytes"], copies=F.count("*"))
-    copies = locate(counted.where(F.col("copies") > 1), libraries, sep).withColumnRenamed("id", "entry_id")
-    scored = path_metrics(preference_rank(copies, preferences, sep), sep).select(*RANKED_COLUMNS[:-1])
-    return groups.number(scored, [*KEEPER_ORDER, "entry_id"], "rn")
+    scored = keeper_criteria(counted.where(F.col("copies") > 1), libraries, preferences, sep)
+    return groups.number(scored.select(*RANKED_COLUMNS[:-1]), [*KEEPER_ORDER, "entry_id"], "rn")
 
 
 def rank_entries(
@@ -69,7 +76,7 @@ def rank_entries(
     libraries: DataFrame,
     preferences: Preferences = (),
     library_ids: Sequence[int] | None = None,
-    sep: str = "/",
+    sep: str | None = None,
 ) -> DataFrame:
     """Every duplicate with its entry id and its rank ``rn`` among the copies of its hash."""
     return per_group(
@@ -80,7 +87,7 @@ def rank_entries(
 
 
 def within_library_duplicates(
-    entries: DataFrame, libraries: DataFrame, preferences: Preferences = (), sep: str = "/"
+    entries: DataFrame, libraries: DataFrame, preferences: Preferences = (), sep: str | None = None
 ) -> DataFrame:
     """Rank duplicates inside each library on its own, so that every device keeps one copy of what it holds."""
 
@@ -93,7 +100,7 @@ def within_library_duplicates(
 
 
 def cross_library_duplicates(
-    entries: DataFrame, libraries: DataFrame, preferences: Preferences = (), sep: str = "/"
+    entries: DataFrame, libraries: DataFrame, preferences: Preferences = (), sep: str | None = None
 ) -> DataFrame:
     """The ranked groups that span several libraries, each row with its group's keeper."""
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cratewise.algorithms.skew import latest, lookup
 from cratewise.functions.catalog import CONTENT, FILE, flag, has_hash, is_file, is_hashed_file, succeeded
-from cratewise.functions.paths import leading_folders
+from cratewise.functions.paths import leading_folders, separator_of
 from cratewise.functions.text import fold_ascii, null_if_empty
 from cratewise.operators.indexes import classify_archives, path_parts
 from cratewise.schemas import SCAN_SIGHTINGS, conform
@@ -85,11 +85,11 @@ def changed_entries(entries: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.select(*entries.columns, action.alias("merge_action"))
 
 
-def new_entries(changes: DataFrame, libraries: DataFrame, sep: str = "/") -> DataFrame:
+def new_entries(changes: DataFrame, libraries: DataFrame, sep: str | None = None) -> DataFrame:
     """Entries, still without ids, for the new paths. In an unknown library they count as lying at the root."""
     found = changes.where(F.col("change_type") == "new").select(*FILE, *(f"new.{name}" for name in OBSERVED))
     rooted = lookup(found, libraries.select(F.col("id").alias("library_id"), "root_path"), ["library_id"], "left")
-    described = classify_archives(path_parts(rooted, sep)).drop("root_path")
+    described = classify_archives(path_parts(rooted, separator_of(F.col("full_path"), sep))).drop("root_path")
     return described.withColumns({"is_dir": F.lit(0), "merge_action": F.lit("inserted")})
 
 

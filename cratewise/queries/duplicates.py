@@ -47,8 +47,7 @@ def dup_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hashes with the most copies."""
-    entries, libraries = read_tables(spark, data_dir, "file_entries", "libraries")
-    return duplicates.top_duplicate_groups(duplicates.dup_check(entries, libraries, sep=SEP))
+    return duplicates.most_copied(*read_tables(spark, data_dir, "file_entries", "libraries"))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
