@@ -37,7 +37,7 @@ def similar_file_clusters(
     files: DataFrame, threshold: float = 0.8, extensions: Sequence[str] = TEXT_EXTENSIONS
 ) -> DataFrame:
     """Every file whose text is linked to another by a chain of similar texts, with its cluster's lowest path."""
-    text_files = _text_files(files, extensions)
+    text_files = materialize(_text_files(files, extensions))
     texts, similarity = _compare(text_files, threshold)
     clustered = texts.join(similarity.clusters().select("owner.path", "cluster"), "path")
     clusters = clustered.groupBy("cluster").agg(
@@ -60,12 +60,15 @@ def _compare(text_files: DataFrame, threshold: float) -> tuple[DataFrame, SetSim
             F.min("full_path").alias("path"), F.count("*").alias("files"), F.first("text").alias("text")
         )
     )
-    return texts, SetSimilarity(distinct_sets(use_all_cores(texts), ["path"], _shingles), threshold)
+    shingled = materialize(_shingles(use_all_cores(texts)))
+    sets = distinct_sets(shingled, ["path"], lambda rows: rows.selectExpr("*", "explode(shingles) item", "1 weight"))
+    return texts, SetSimilarity(sets, threshold)
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
+    """Each ``path`` with its distinct ``shingles``, as 64-bit hashes so that no text is a shuffle key."""
     words = F.col("words")
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (WORDS_PER_SHINGLE - 1), F.lit(0)))
-    shingles = F.transform(first_words, lambda _, at: F.array_join(F.slice(words, at + 1, WORDS_PER_SHINGLE), " "))
-    split = texts.withColumn("words", F.array_remove(F.split(F.lower("text"), r"\s+"), "")).drop("text")
-    return split.withColumn("item", F.explode(F.array_distinct(shingles))).drop("words").withColumn("weight", F.lit(1))
+    shingles = F.transform(first_words, lambda _, at: F.xxhash64(F.slice(words, at + 1, WORDS_PER_SHINGLE)))
+    split = texts.withColumn("words", F.array_remove(F.split(F.lower("text"), r"\s+"), ""))
+    return split.select("path", F.array_distinct(shingles).alias("shingles"))
