@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,13 +13,14 @@ from cratewise.algorithms.sequences import assign_ids
 from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import ARCHIVE, FILE
 from cratewise.operators import indexes, rescans
+from cratewise.operators.duplicates import eligible_files
 from cratewise.plans.scanning import ScanOptions, find_files, read_files
 from cratewise.sources.catalog import Catalog
-from cratewise.sources.store import Merge, Replace, Store, upsert
+from cratewise.sources.store import Change, Merge, Overlay, Replace, Store
 from cratewise.workspace import concurrently, materialize, scratch_scope
 
 
-def merge_rescans(catalog: Catalog, sightings: DataFrame, sep: str = "/") -> None:
+def merge_rescans(catalog: Catalog, sightings: DataFrame, sep: str | None = None) -> None:
     """Insert the new files of each library's latest scan, update the changed ones and delete the vanished ones.
 
     Unchanged and unreadable files keep their hashes and members; changed and vanished archives lose theirs.
@@ -29,20 +31,27 @@ def merge_rescans(catalog: Catalog, sightings: DataFrame, sep: str = "/") -> Non
 
 
 def refresh_libraries(
-    catalog: Catalog, library_ids: Sequence[int] | None = None, options: ScanOptions = ScanOptions()
+    catalog: Catalog,
+    library_ids: Sequence[int] | None = None,
+    options: ScanOptions = ScanOptions(),
+    allow_emptying: bool = False,
 ) -> None:
     """The same from the folders of some or all libraries. Only new and changed files are hashed and listed.
 
-    A library whose root can't be read, such as a drive that isn't attached, stays as it is. So do the files
-    below any other folder that can't be read.
+    A library whose root can't be read stays as it is, and is listed in ``detached_libraries``. So is one whose root
+    holds no file, like the mount point of a drive that isn't attached, unless ``allow_emptying`` is set. The files
+    below any other folder that can't be read stay too.
     """
     with scratch_scope(catalog.spark):
         roots = catalog.libraries.select(F.col("id").alias("library_id"), "root_path")
         if library_ids is not None:
             roots = roots.where(F.col("library_id").isin(list(library_ids)))
         found = materialize(lookup(find_files(catalog.spark, roots, options), roots, ["root_path"]))
-        detached = found.where(~indexes.is_readable() & (F.col("full_path") == F.col("root_path")))
-        attached = materialize(roots.join(detached, "library_id", "left_anti"))
+        unreadable = found.where(~indexes.is_readable() & (F.col("full_path") == F.col("root_path")))
+        attached = roots.join(unreadable, "library_id", "left_anti")
+        if not allow_emptying:
+            attached = attached.join(found.select("library_id").distinct(), "library_id", "left_semi")
+        attached = materialize(attached)
         known = materialize(rescans.catalogued_files(catalog.entries, attached))
         unchanged = materialize(
             rescans.incremental_rescan(known, rescans.as_observed(found))
@@ -52,10 +61,20 @@ def refresh_libraries(
         files, listed = read_files(found.join(unchanged, FILE, "left_anti"), options)
         changes = rescans.incremental_rescan(known.join(unchanged, FILE, "left_anti"), rescans.as_observed(files))
         members = indexes.member_files(listed, options.member_hash_algo, owner="library_id")
-        _merge(catalog, rescans.without_unseen_folders(materialize(changes)), "/", members)
+        detached = Replace("detached_libraries", roots.join(attached, "library_id", "left_anti"))
+        _merge(catalog, rescans.without_unseen_folders(materialize(changes)), "/", members, detached)
 
 
-def _merge(catalog: Catalog, changes: DataFrame, sep: str, new_members: DataFrame | None = None) -> None:
+def usual_hash_algo(catalog: Catalog, library_ids: Sequence[int] | None = None) -> str | None:
+    """The algorithm that most files of these libraries are hashed with, and that new ones should therefore get."""
+    files = eligible_files(catalog.entries, library_ids).where(F.col("hash_algo").isin(*hashlib.algorithms_guaranteed))
+    commonest = files.groupBy("hash_algo").count().orderBy(F.desc("count"), "hash_algo").first()
+    return commonest and commonest.hash_algo
+
+
+def _merge(
+    catalog: Catalog, changes: DataFrame, sep: str | None, new_members: DataFrame | None = None, *reports: Change
+) -> None:
     differences = changes.where(F.col("change_type") != "unchanged")
     differences, last_ids = concurrently(catalog.spark, [partial(materialize, differences), catalog.last_ids])
 
@@ -77,6 +96,7 @@ def _merge(catalog: Catalog, changes: DataFrame, sep: str, new_members: DataFram
         Merge("file_entries", add=touched.where(F.col("merge_action") != "deleted"), drop=outdated.select("id")),
         Merge("archive_members", add=members, drop=outdated.select(*FILE).distinct().toDF(*ARCHIVE)),
         Replace("entry_changes", touched.select("id", *FILE, "merge_action")),
+        *reports,
         marks={"last_ids": last_ids},
     )
 
@@ -92,5 +112,6 @@ def update_file_history(store: Store, sightings: DataFrame) -> DataFrame:
         if "file_observations" in store:
             earlier = lookup(store.read("file_observations"), seen, FILE, "left_semi")
             seen = materialize(rescans.scan_observations(seen.unionByName(earlier)))
-        store.commit(upsert("file_observations", seen, FILE), upsert("file_history", rescans.file_versions(seen), FILE))
+        versions = rescans.file_versions(seen)
+        store.commit(Overlay("file_observations", seen, FILE), Overlay("file_history", versions, FILE))
     return store.read("file_history")

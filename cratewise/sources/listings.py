@@ -16,7 +16,7 @@ from cratewise.functions.catalog import flag
 from cratewise.functions.paths import dotted_extension, member_name
 from cratewise.functions.text import null_if_empty, parse_field
 from cratewise.schemas import columns
-from cratewise.sources.tasks import read_each
+from cratewise.sources.tasks import describe_error, read_each
 from cratewise.workspace import materialize
 
 # The arguments that make 7-Zip print a listing of this form.
@@ -75,24 +75,27 @@ def members_from_listings(listings: DataFrame) -> DataFrame:
 
 
 def run_lister(archives: DataFrame, program: str) -> DataFrame:
-    """Add the ``exit_code`` and ``listing`` of a 7-Zip compatible ``program``, which every executor must have."""
+    """Add the ``exit_code`` and ``listing`` of a 7-Zip compatible ``program``, or why it failed."""
 
     def run(_: str, local_path: str) -> Iterator[tuple]:
-        # Without input, a lister that asks for a password fails instead of waiting.
-        done = subprocess.run([program, *_LISTER_ARGUMENTS, local_path], stdin=subprocess.DEVNULL, capture_output=True)
-        yield done.returncode, done.stdout.decode(errors="replace")
+        command = [program, *_LISTER_ARGUMENTS, local_path]
+        try:
+            # Without input, a lister that asks for a password fails instead of waiting.
+            done = subprocess.run(command, stdin=subprocess.DEVNULL, capture_output=True)
+        except OSError as error:
+            yield None, None, f"The lister didn't start: {describe_error(error)}"
+        else:
+            error = f"The lister ended with code {done.returncode}" if done.returncode else None
+            yield done.returncode, done.stdout.decode(errors="replace"), error
 
-    return read_each(archives, run, columns(exit_code="int", listing="string"))
+    return read_each(archives, run, columns(exit_code="int", listing="string", listing_error="string"))
 
 
 def list_with_program(archives: DataFrame, program: str) -> DataFrame:
     """Rows like those of ``list_archive_members``, from an external lister. A failed run counts as damage."""
     listings = materialize(run_lister(archives, program))
-    failure = {
-        "member_no": F.lit(0),
-        "listing_status": F.lit("damaged"),
-        "listing_error": F.format_string("The lister ended with code %d", "exit_code"),
-    }
+    status = F.when(F.isnull("exit_code"), "unsupported").otherwise("damaged")
+    failure = {"member_no": F.lit(0), "listing_status": status}
     members = members_from_listings(listings).withColumn("listing_status", F.lit("ok"))
     listed = members.unionByName(failed_listings(listings).withColumns(failure), allowMissingColumns=True)
     return listed.drop("exit_code", "member_ext")
