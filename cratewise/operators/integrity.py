@@ -63,7 +63,28 @@ def integrity_violations(libraries: DataFrame, entries: DataFrame, members: Data
 
 
 def plan_violations(plan: DataFrame, entries: DataFrame) -> DataFrame:
-    """The same for the rows of a plan whose entry has left the catalog or has changed since it was planned."""
+    """The rows of a plan that the catalog no longer bears out, once for each ``violation``.
+
+    That is ``entry_gone``, or ``entry_changed`` if the size or hash isn't the planned one. A flagged row also gets
+    ``keeper_gone`` or ``keeper_changed``, because it may now be the last copy.
+    """
+    content = F.struct(*CONTENT)
+    current = entries.select(F.col("id").alias("entry_id"), content.alias("current"))
+    fate = F.when(F.isnull("current"), "gone").when(F.col("current") != content, "changed").alias("fate")
+    planned = [*FILE, "hash_value", "size_bytes", "is_keep", "delete_flag"]
+    broken = plan.join(current, "entry_id", "left").select("entry_id", fate, *planned).dropna(subset="fate")
+    broken = materialize(broken)
+    keepers = broken.where("is_keep = 1").select(F.col("entry_id").alias("keeper_entry_id"), "fate")
+    bereft = lookup(plan.where("delete_flag = 1"), keepers, ["keeper_entry_id"])
+
+    def described(rows: DataFrame, whose: str) -> DataFrame:
+        return rows.select("entry_id", F.concat(F.lit(whose), "fate").alias("violation"), *planned)
+
+    return described(broken, "entry_").union(described(bereft, "keeper_"))
+
+
+def outdated_plan_rows(plan: DataFrame, entries: DataFrame) -> DataFrame:
+    """Audit findings for the rows of a plan whose entry has left the catalog or has changed since it was planned."""
     facts = F.struct(*FILE, *CONTENT)
     current = entries.select(F.col("id").alias("entry_id"), facts.alias("current"))
     rules = {"unknown_entry": F.isnull("current"), "changed_entry": F.col("current") != facts}

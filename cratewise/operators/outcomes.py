@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 
 from cratewise.algorithms.skew import Groups, lookup, per_group, skewed_lookup
 from cratewise.functions.catalog import FILE, flag, succeeded
-from cratewise.operators.planning import is_approved
+from cratewise.operators.planning import is_approved, is_flagged
 from cratewise.workspace import materialize
 
 _UNSAFE_STATES = ["removed", "changed", "unreadable"]
 
 
-def plan_recheck(plan: DataFrame, changes: DataFrame) -> DataFrame:
+def plan_recheck(plan: DataFrame, changes: DataFrame, doubted: DataFrame) -> DataFrame:
     """Check each approved copy and its keeper against the labels of ``rescan_changes``.
 
     A deletion is ``safe`` only if both were seen unchanged, ``unsafe`` if either is gone, changed or unreadable,
-    and otherwise ``unverified``.
+    and otherwise ``unverified``. The labels compare with today's catalog and not with the plan, so every ``entry_id``
+    in ``doubted``, such as those of ``plan_violations``, is unsafe whatever they say.
     """
     states = materialize(changes.select(*FILE, "change_type"))
     keeper = ["keeper_library_id", "keeper_path"]
     checked = skewed_lookup(plan.where(is_approved()), states.toDF(*keeper, "keeper_state"), keeper, "left")
     checked = lookup(checked, states.toDF(*FILE, "copy_state"), FILE, "left")
+    checked = _marked(checked, doubted, "entry_id", "is_doubted")
     copy_state, keeper_state = F.col("copy_state"), F.col("keeper_state")
     verdict = (
-        F.when(copy_state.isin(_UNSAFE_STATES) | keeper_state.isin(_UNSAFE_STATES), "unsafe")
+        F.when(F.col("is_doubted") | copy_state.isin(_UNSAFE_STATES) | keeper_state.isin(_UNSAFE_STATES), "unsafe")
         .when((copy_state == "unchanged") & (keeper_state == "unchanged"), "safe")
         .otherwise("unverified")
     )
@@ -37,6 +39,40 @@ def plan_recheck(plan: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def deletion_states(
+    plan: DataFrame, violations: DataFrame, suspects: DataFrame, deleted: DataFrame, scanned: DataFrame
+) -> DataFrame:
+    """The ``state`` of every flagged row: the first reason not to delete it now, or else ``listed``.
+
+    The reasons are ``deleted``, ``unapproved``, ``keeper_deleted``, ``unsafe`` and ``unverified``. ``suspects`` and
+    ``deleted`` name by ``entry_id`` the files whose bytes are in doubt or gone, and ``scanned`` by ``library_id`` the
+    libraries that a rescan has looked at.
+    """
+    rows = _marked(plan.where(is_flagged()), violations, "entry_id", "is_violated")
+    for fact, marked, key in (
+        ("deleted", deleted, "entry_id"),
+        ("suspect", suspects, "entry_id"),
+        ("scanned", scanned, "library_id"),
+    ):
+        marked = materialize(marked.select(key).distinct())
+        rows = _marked(rows, marked, key, f"copy_{fact}")
+        rows = _marked(rows, marked.toDF(f"keeper_{key}"), f"keeper_{key}", f"keeper_{fact}")
+    state = """CASE WHEN copy_deleted THEN 'deleted'
+        WHEN verify_flag = 0 THEN 'unapproved'
+        WHEN keeper_deleted THEN 'keeper_deleted'
+        WHEN is_violated OR copy_suspect OR keeper_suspect THEN 'unsafe'
+        WHEN NOT (copy_scanned AND keeper_scanned) THEN 'unverified'
+        ELSE 'listed' END AS state"""
+    planned = ["entry_id", *FILE, "keeper_entry_id", "keeper_path", "verify_flag", "attempts"]
+    return rows.selectExpr(*planned, state, "bytes_to_free")
+
+
+def _marked(rows: DataFrame, marked: DataFrame, key: str, name: str) -> DataFrame:
+    """Add whether each row's ``key`` occurs in ``marked``."""
+    found = lookup(rows, marked.select(key, F.lit(True).alias(name)).distinct(), [key], "left")
+    return found.withColumn(name, F.isnotnull(name))
+
+
 def record_outcomes(plan: DataFrame, log: DataFrame) -> DataFrame:
     """Fill in ``attempts``, ``deleted_at`` and ``error_msg`` of approved rows from the whole deletion log.
 

@@ -5,20 +5,25 @@ Every job is one commit, so a stop leaves either the previous tables or the new
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sets import fingerprints
+from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import ARCHIVE, FILE
-from cratewise.operators import approvals, duplicates, outcomes, planning, ranking
+from cratewise.operators import approvals, duplicates, integrity, outcomes, planning, ranking
 from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.preferences import Preferences
-from cratewise.operators.rescans import rescan_changes
+from cratewise.operators.rescans import rescan_changes, silent_corruption
+from cratewise.plans.refreshing import merge_rescans
+from cratewise.schemas import DELETION_LOG, conform
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.store import Attach, Export, Merge, Replace, export_table, rebuild_table
-from cratewise.workspace import materialize, scratch_scope
+from cratewise.workspace import materialize, scratch_scope, small_frame
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,8 +34,8 @@ class CleanupPolicy:
     """Where the kept copy should live."""
     approval_rules: Sequence[ApprovalRule] = ()
     """Applied, in order, to every newly built plan."""
-    sep: str = "/"
-    """The separator of the catalog's paths."""
+    sep: str | None = None
+    """One separator for all paths. By default a library has a slash if its root starts with one, else a backslash."""
     library_ids: Sequence[int] | None = None
     """The libraries to compare; all by default."""
     min_size: int | None = None
@@ -49,6 +54,13 @@ class CleanupPolicy:
     def approved(self, plan: DataFrame, libraries: DataFrame) -> DataFrame:
         return approvals.apply_approvals(plan, libraries, self.approval_rules, self.sep)
 
+    def digest(self) -> str:
+        """A value that changes whenever the policy does, also in a table of preferences."""
+        preferences = self.preferences
+        if isinstance(preferences, DataFrame):
+            preferences = fingerprints(preferences, [], [F.to_json(F.struct("*"))]).first()[0]
+        return hashlib.sha256(repr(replace(self, preferences=preferences)).encode()).hexdigest()
+
 
 def rebuild_duplicates(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
     """Replace the duplicate list ``dup_check``."""
@@ -77,8 +89,25 @@ def rebuild_ranking(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -
 
 def rebuild_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
     """Replace ``delete_plan`` as a whole. Earlier approvals and outcomes go with the old plan."""
+    return _commit_plan(catalog, policy, None)
+
+
+def ensure_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
+    """Rebuild the plan unless this job made it from the same files and policy. Then its approvals are kept."""
+    source = f"{policy.digest()} on version {catalog.describe('file_entries').version}"
+    return catalog.plan if catalog.marks.get("plan_source") == source else _commit_plan(catalog, policy, source)
+
+
+def new_plan_marks(catalog: Catalog, source: str | None = None) -> dict[str, object]:
+    """What a commit that starts a new plan records, so that nothing that belonged to the old plan is reused."""
+    return {"plan_source": source, "plan_version": catalog.version + 1}
+
+
+def _commit_plan(catalog: Catalog, policy: CleanupPolicy, source: str | None) -> DataFrame:
     with scratch_scope(catalog.spark):
-        return rebuild_table(catalog, "delete_plan", policy.plan(catalog.entries, catalog.libraries))
+        plan = policy.plan(catalog.entries, catalog.libraries)
+        catalog.commit(Replace("delete_plan", plan), marks=new_plan_marks(catalog, source))
+    return catalog.plan
 
 
 def rebuild_plan_with_edits(catalog: Catalog, actions: DataFrame, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
@@ -86,20 +115,29 @@ def rebuild_plan_with_edits(catalog: Catalog, actions: DataFrame, policy: Cleanu
     with scratch_scope(catalog.spark):
         edited = materialize(ranking.apply_rank_edits(policy.ranking(catalog.entries, catalog.libraries), actions))
         staged = catalog.stage("delete_plan", policy.approved(planning.delete_plan(edited), catalog.libraries))
-    catalog.commit(staged, Export("unsafe_groups", planning.unsafe_groups(staged.read(catalog.spark))))
+    blocked = Export("unsafe_groups", planning.unsafe_groups(staged.read(catalog.spark)))
+    catalog.commit(staged, blocked, marks=new_plan_marks(catalog))
     return catalog.plan
 
 
-def approve(catalog: Catalog, rules: Sequence[ApprovalRule], sep: str = "/") -> DataFrame:
+def approve(catalog: Catalog, rules: Sequence[ApprovalRule], sep: str | None = None) -> DataFrame:
     """Apply approval rules, in order, to the stored plan."""
     return rebuild_table(catalog, "delete_plan", approvals.apply_approvals(catalog.plan, catalog.libraries, rules, sep))
 
 
 def merge_decisions(catalog: Catalog, actions: DataFrame) -> DataFrame:
-    """Merge people's decisions into the stored plan. Those that can't apply go to ``unusable_decisions``."""
+    """Merge people's decisions into the stored plan. Those that can't apply go to ``unusable_decisions``.
+
+    ``decisions`` keeps the latest one per entry for this plan, so a log may be merged in any pieces and order.
+    """
+    latest = approvals.latest_decisions(actions)
+    if "decisions" in catalog and catalog.describe("decisions").version > catalog.marks.get("plan_version", 0):
+        latest = approvals.latest_decisions(latest.unionByName(catalog.read("decisions")))
+    decisions = catalog.stage("decisions", latest)
     catalog.commit(
-        Replace("delete_plan", approvals.apply_decisions(catalog.plan, actions)),
-        Replace("unusable_decisions", approvals.unusable_decisions(catalog.plan, actions)),
+        decisions,
+        Replace("delete_plan", approvals.apply_decisions(catalog.plan, decisions.read(catalog.spark))),
+        Replace("unusable_decisions", approvals.unusable_decisions(catalog.plan, decisions.read(catalog.spark))),
     )
     return catalog.plan
 
@@ -120,30 +158,77 @@ def export_review_sample(catalog: Catalog, size: int = 50, seed: int = 0) -> Dat
         return export_table(catalog, "review_sample", sample.sortWithinPartitions("library_id", "draw_no"))
 
 
+def audit_plan(catalog: Catalog) -> DataFrame:
+    """Publish the rows of the stored plan that the catalog no longer bears out as ``plan_violations``."""
+    with scratch_scope(catalog.spark):
+        return rebuild_table(catalog, "plan_violations", integrity.plan_violations(catalog.plan, catalog.entries))
+
+
 def export_deletion_lists(catalog: Catalog, sightings: DataFrame) -> DataFrame:
     """Recheck the approved deletions against the latest rescans, and write the safe ones as a CSV per library.
 
-    The verdicts go to ``plan_recheck`` and the lists to ``deletion_lists``.
+    The verdicts go to ``plan_recheck`` and the lists to ``deletion_lists``. The catalog isn't changed. A row is also
+    unsafe if it or its keeper is no longer what was planned, or is known to have been deleted.
     """
     with scratch_scope(catalog.spark):
+        plan, deleted = catalog.plan, outcomes.deleted_entries(_deletion_events(catalog)).select("entry_id")
+        bereft = lookup(plan, deleted.toDF("keeper_entry_id"), ["keeper_entry_id"], "left_semi").select("entry_id")
+        doubted = integrity.plan_violations(plan, catalog.entries).select("entry_id").union(deleted).union(bereft)
         changes = rescan_changes(catalog.entries, sightings)
-        checked = catalog.stage("plan_recheck", outcomes.plan_recheck(catalog.plan, changes))
-    safe = checked.read(catalog.spark).where(F.col("verdict") == "safe")
-    lists = safe.select("entry_id", "full_path", "keeper_path", "bytes_to_free", "library_id")
-    catalog.commit(checked, Export("deletion_lists", lists.hint("rebalance", "library_id"), ["library_id"]))
+        checked = catalog.stage("plan_recheck", outcomes.plan_recheck(plan, changes, doubted))
+    catalog.commit(checked, _deletion_lists(checked.read(catalog.spark).where("verdict = 'safe'")))
     return catalog.read("plan_recheck")
 
 
+def release_deletions(catalog: Catalog, sightings: DataFrame, sep: str | None = None) -> DataFrame:
+    """Merge the rescans into the catalog, without planning anew, and list what can still be deleted safely.
+
+    Every flagged row's state goes to ``deletion_states``, the listed ones replace the ``deletion_lists``, and the CSV
+    ``held_back`` has the approved ones that have to wait. This takes two commits, and both can be repeated.
+    """
+    plan = catalog.plan
+    merge_rescans(catalog, sightings, sep)
+    with scratch_scope(catalog.spark):
+        violations = catalog.stage("plan_violations", integrity.plan_violations(plan, catalog.entries))
+        unreadable = rescan_changes(catalog.entries, sightings).where("change_type = 'unreadable'").select(*FILE)
+        rotten = silent_corruption(catalog.entries, sightings).select("entry_id")
+        suspects = lookup(plan, unreadable, FILE, "left_semi").select("entry_id").union(rotten)
+        deleted = outcomes.deleted_entries(_deletion_events(catalog))
+        judged = outcomes.deletion_states(plan, violations.read(catalog.spark), suspects, deleted, sightings)
+        staged = catalog.stage("deletion_states", judged)
+    states = staged.read(catalog.spark)
+    held_back = Export("held_back", states.where("state IN ('keeper_deleted', 'unsafe', 'unverified')"))
+    catalog.commit(violations, staged, held_back, _deletion_lists(states.where("state = 'listed'")))
+    return catalog.read("deletion_states")
+
+
+def _deletion_lists(rows: DataFrame) -> Export:
+    lists = rows.select("entry_id", "full_path", "keeper_path", "bytes_to_free", "library_id")
+    return Export("deletion_lists", lists.hint("rebalance", "library_id"), ["library_id"])
+
+
 def merge_outcomes(catalog: Catalog, deletion_log: DataFrame) -> DataFrame:
-    """Merge the deletion log into the stored plan. Attempts that it didn't approve go to ``stray_deletions``."""
+    """Merge the deletion log into the stored plan. Attempts that it didn't approve go to ``stray_deletions``.
+
+    ``deletion_events`` keeps every event once, so a log may be merged in any pieces and order, or again.
+    """
     with scratch_scope(catalog.spark):
+        merged = conform(deletion_log, DELETION_LOG.toNullable()).union(_deletion_events(catalog)).distinct()
+        events = catalog.stage("deletion_events", merged)
         catalog.commit(
-            Replace("delete_plan", outcomes.record_outcomes(catalog.plan, deletion_log)),
-            Replace("stray_deletions", outcomes.stray_events(catalog.plan, deletion_log)),
+            events,
+            Replace("delete_plan", outcomes.record_outcomes(catalog.plan, events.read(catalog.spark))),
+            Replace("stray_deletions", outcomes.stray_events(catalog.plan, events.read(catalog.spark))),
         )
     return catalog.plan
 
 
+def _deletion_events(catalog: Catalog) -> DataFrame:
+    if "deletion_events" in catalog:
+        return catalog.read("deletion_events")
+    return small_frame(catalog.spark, [], DELETION_LOG)
+
+
 def replan_after_cleanup(
     catalog: Catalog, deletion_log: DataFrame, policy: CleanupPolicy = CleanupPolicy()
 ) -> DataFrame:
@@ -160,6 +245,6 @@ def replan_after_cleanup(
             Merge("archive_members", drop=deleted.select(*FILE).distinct().toDF(*ARCHIVE)),
             Attach("previous_plan", previous.paths, previous.schema),
             Replace("delete_plan", policy.plan(catalog.entries.join(deleted, "id", "left_anti"), catalog.libraries)),
-            marks={"last_ids": catalog.last_ids()},
+            marks={"last_ids": catalog.last_ids(), **new_plan_marks(catalog)},
         )
     return catalog.plan

@@ -1,17 +1,17 @@
 """Whole flows from folders or CSV files to a plan.
 
-A flow keeps its progress in its own ``folder``. Each stage is a commit there and is skipped while its result is
-current, so running a stopped flow again continues after the last stage that finished.
+A flow keeps its progress in its own ``folder``. Each stage is a commit there and is skipped while its inputs and
+settings are the same, so running a stopped flow again continues after the last stage that finished.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from cratewise.plans.cleanup import CleanupPolicy, export_review_report, rebuild_plan
+from cratewise.plans.cleanup import CleanupPolicy, ensure_plan, export_review_report
 from cratewise.plans.loading import load_imports, load_index, read_inbox
 from cratewise.plans.maintenance import reset_catalog
-from cratewise.plans.scanning import ScanOptions, scan_index
+from cratewise.plans.scanning import ScanOptions, scan_digest, scan_index
 from cratewise.sources.catalog import Catalog, create_catalog
 from cratewise.sources.store import Store
 from cratewise.sources.tree import Roots
@@ -28,16 +28,19 @@ def tree_to_plan(
 ) -> Catalog:
     """Scan the roots into ``<folder>/index``, load that into ``<folder>/catalog``, plan, approve and export.
 
-    A folder stands for one scan. Use a new one to scan again.
+    Other roots or options scan again, and another policy plans again. To pick up changed files, refresh the catalog.
     """
     if not options.hash_algo:
         raise ValueError("Duplicates can only be found by a scan that hashes.")
     index = Store(spark, f"{folder}/index")
-    if "entries" not in index:
-        index = scan_index(spark, roots, index.path, options)
+    scan = scan_digest(spark, roots, options)
+    if index.marks.get("scan") != scan:
+        index = scan_index(spark, roots, index.path, options, scan)
     catalog = create_catalog(spark, f"{folder}/catalog")
+    if catalog.marks.get("loaded_index") not in (None, index.location("entries")):
+        reset_catalog(catalog)
     load_index(catalog, index)
-    _plan_if_stale(catalog, policy)
+    ensure_plan(catalog, policy)
     if not catalog.is_current("review_list", "delete_plan"):
         export_review_report(catalog)
     return catalog
@@ -47,7 +50,7 @@ def imports_to_plan(spark: SparkSession, inbox: str, folder: str, policy: Cleanu
     """Load the scanner files waiting in ``inbox`` into the catalog at ``folder``, and plan across all of them."""
     catalog = create_catalog(spark, folder)
     load_imports(catalog, read_inbox(spark, inbox))
-    _plan_if_stale(catalog, policy)
+    ensure_plan(catalog, policy)
     return catalog
 
 
@@ -56,8 +59,3 @@ def reindex(catalog: Catalog, roots: Roots, options: ScanOptions = _HASHED_SCAN)
     index = scan_index(catalog.spark, roots, f"{catalog.path}/_index", options)
     reset_catalog(catalog)
     load_index(catalog, index)
-
-
-def _plan_if_stale(catalog: Catalog, policy: CleanupPolicy) -> None:
-    if not catalog.is_current("delete_plan", "file_entries"):
-        rebuild_plan(catalog, policy)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,8 +90,8 @@ def load_imports(catalog: Catalog, requests: DataFrame, time_zone: str = "UTC")
         entries, members = imports.import_entries(records, time_zone), imports.import_members(records)
         new_rows = {
             "libraries": libraries.withColumn("created_at", F.current_timestamp()),
-            "file_entries": imports.with_catalog_ids(entries, outcomes, "first_entry_id"),
-            "archive_members": imports.with_catalog_ids(members, outcomes, "first_member_id"),
+            "file_entries": _by_library(imports.with_catalog_ids(entries, outcomes, "first_entry_id")),
+            "archive_members": _by_library(imports.with_catalog_ids(members, outcomes, "first_member_id")),
         }
         catalog.commit(
             *(Merge(table, add=rows) for table, rows in new_rows.items() if added[table]),
@@ -166,7 +167,7 @@ def load_index(catalog: Catalog, index: Store) -> None:
 
         def numbered(table: str, rows: DataFrame) -> DataFrame:
             owned = lookup(rows, roots.withColumnRenamed("id", "library_id"), ["root_path"])
-            return assign_ids(owned, start=last_ids[table] + 1)
+            return assign_ids(owned, ["library_id"], last_ids[table] + 1)
 
         entries, members = concurrently(
             catalog.spark,
@@ -203,29 +204,38 @@ def migrate_flat_index(spark: SparkSession, flat_csv: str, output: str, root: st
         if root is not None:
             flat = flat.withColumn("root_path", F.lit(root))
         entries = materialize(indexes.entries_from_flat_index(flat))
+        roots = materialize(entries.groupBy("root_path").agg(F.sum("member_count").alias("members")))
+        no_members = roots.where("members = 0").select(F.concat(F.lit("root_key="), F.md5("root_path")))
 
-        def per_root(table: str, rows: DataFrame) -> Export:
+        def per_root(table: str, rows: DataFrame, without_rows: Iterable[str] = ()) -> Export:
             keyed = rows.withColumn("root_key", F.md5("root_path"))
-            return Export(table, keyed.hint("rebalance", "root_key"), ["root_key"])
+            return Export(table, keyed.hint("rebalance", "root_key"), ["root_key"], without_rows)
 
         def folder(table: str) -> Column:
             return F.concat(F.lit(f"{store.location(table)}/root_key="), F.md5("root_path"))
 
+        members = indexes.members_from_flat_index(flat, entries)
         store.commit(
             per_root("entries", entries.drop("member_count")),
-            per_root("members", indexes.members_from_flat_index(flat, entries)),
+            per_root("members", members, (name for (name,) in no_members.toLocalIterator())),
             Replace("migrated_files", entries),
         )
-        requests = entries.groupBy("root_path").agg(
+        requests = roots.select(
+            "root_path",
             F.shiftrightunsigned(F.xxhash64("root_path", F.lit(store.path)), 1).alias("import_id"),
             F.col("root_path").alias("library_name"),
             F.lit("migrated from a flat index").alias("note"),
             folder("entries").alias("entries_file"),
-            F.when(F.sum("member_count") > 0, folder("members")).alias("members_file"),
+            folder("members").alias("members_file"),
         )
         store.commit(Export("requests", requests.select(*IMPORT_REQUESTS_CSV.names)))
     return store
 
 
+def _by_library(rows: DataFrame) -> DataFrame:
+    """Keep each library in few files, so that work on one library skips the files of the others."""
+    return rows.orderBy("library_id", "id")
+
+
 def _is_loaded() -> Column:
     return F.col("status") == "loaded"

@@ -15,25 +15,40 @@ from cratewise.schemas import CATALOG_TABLES, columns
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.hadoop import literal_path
 from cratewise.sources.listings import failed_listings, members_from_listings
-from cratewise.sources.store import Attach, Merge, Replace, Store, rebuild_table, upsert
+from cratewise.sources.store import Attach, Change, Export, Merge, Replace, Store, rebuild_table, upsert
 from cratewise.sources.tasks import use_all_cores
 from cratewise.workspace import concurrently, materialize, scratch_scope, small_frame
 
 
 def reset_catalog(catalog: Catalog, library_ids: Sequence[int] | None = None) -> None:
-    """Empty the member, file and library tables, or take some libraries out of them. Ids are never reused."""
+    """Empty the member, file and library tables, or take some libraries out of them. Ids are never reused.
+
+    Their imports are forgotten, so they can be loaded again. The plan and its deletion lists are emptied, since a
+    keeper may be gone.
+    """
+    plans = [_emptied(catalog, table) for table in ("delete_plan", "deletion_lists") if table in catalog]
+    records = [table for table in ("imports", "merged_listings") if table in catalog]
     if library_ids is None:
-        emptied = (Attach(table, [], schema) for table, schema in CATALOG_TABLES.items())
-        catalog.commit(*emptied, marks={"last_ids": catalog.last_ids(), "loaded_index": None})
+        changes = [_emptied(catalog, table) for table in (*CATALOG_TABLES, *records)]
     else:
-        _drop_libraries(catalog, small_frame(catalog.spark, zip(library_ids), columns(library_id="long")))
+        doomed = small_frame(catalog.spark, zip(library_ids), columns(library_id="long"))
+        changes = [*_without_libraries(doomed), *(Merge(table, drop=doomed) for table in records)]
+    catalog.commit(*changes, *plans, marks={"last_ids": catalog.last_ids(), "loaded_index": None})
+
+
+def _emptied(catalog: Catalog, table: str) -> Change:
+    stored = catalog.describe(table)
+    if stored.format == "csv":
+        return Export(table, small_frame(catalog.spark, [], stored.schema))
+    return Attach(table, [], stored.schema)
 
 
 def drop_repeated_libraries(catalog: Catalog) -> DataFrame:
     """Drop each library whose root was imported before, with its rows, and report on every library."""
     libraries = integrity.repeated_libraries(catalog.libraries)
     before = _row_counts(catalog, "entries_before", "members_before")
-    _drop_libraries(catalog, libraries.where(F.col("dropped") == 1).select("library_id"))
+    doomed = libraries.where(F.col("dropped") == 1).select("library_id")
+    catalog.commit(*_without_libraries(doomed), marks={"last_ids": catalog.last_ids(), "loaded_index": None})
     after = _row_counts(catalog, "entries_left", "members_left")
     counted = libraries.join(before, "library_id").join(after, "library_id", "left").fillna(0)
     return counted.select(
@@ -50,13 +65,9 @@ def _row_counts(catalog: Catalog, *names: str) -> DataFrame:
     return totals.select("library_id", "entry_count", "member_count").toDF("library_id", *names)
 
 
-def _drop_libraries(catalog: Catalog, doomed: DataFrame) -> None:
-    catalog.commit(
-        Merge("archive_members", drop=doomed),
-        Merge("file_entries", drop=doomed),
-        Merge("libraries", drop=doomed.toDF("id")),
-        marks={"last_ids": catalog.last_ids(), "loaded_index": None},
-    )
+def _without_libraries(doomed: DataFrame) -> list[Change]:
+    of_files = [Merge(table, drop=doomed) for table in ("archive_members", "file_entries")]
+    return [*of_files, Merge("libraries", drop=doomed.toDF("id"))]
 
 
 def audit_catalog(catalog: Catalog) -> DataFrame:
@@ -68,7 +79,7 @@ def audit_catalog(catalog: Catalog) -> DataFrame:
     with scratch_scope(catalog.spark):
         findings = integrity.integrity_violations(catalog.libraries, catalog.entries, catalog.members)
         if "delete_plan" in catalog:
-            findings = findings.union(integrity.plan_violations(catalog.plan, catalog.entries))
+            findings = findings.union(integrity.outdated_plan_rows(catalog.plan, catalog.entries))
         return rebuild_table(catalog, "integrity_violations", findings)
 
 

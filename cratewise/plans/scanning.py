@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratewise.algorithms.sets import fingerprints
 from cratewise.algorithms.skew import lookup, per_group, skewed_lookup
 from cratewise.functions.catalog import ARCHIVE_EXTENSIONS
 from cratewise.functions.paths import has_extension
@@ -84,8 +85,15 @@ def store_listing(spark: SparkSession, roots: Roots, output: str, mount: str = "
     return store
 
 
-def scan_index(spark: SparkSession, roots: Roots, output: str, options: ScanOptions = ScanOptions()) -> Store:
-    """Publish the normalized file index ``entries`` and the member index ``members`` from one scan."""
+def scan_digest(spark: SparkSession, roots: Roots, options: ScanOptions) -> str:
+    """A value that changes whenever the set of roots or an option does."""
+    return f"{fingerprints(roots_table(spark, roots, options.mount), [], ['root_path']).first()[0]} {options}"
+
+
+def scan_index(
+    spark: SparkSession, roots: Roots, output: str, options: ScanOptions = ScanOptions(), label: str | None = None
+) -> Store:
+    """Publish the file index ``entries`` and the member index ``members``, with ``label`` as the mark ``scan``."""
     store, roots = Store(spark, output), roots_table(spark, roots, options.mount)
     with scratch_scope(spark):
         files, listed = read_files(find_files(spark, roots, options), options)
@@ -93,6 +101,7 @@ def scan_index(spark: SparkSession, roots: Roots, output: str, options: ScanOpti
             Export("entries", indexes.build_entries(files)),
             Export("members", indexes.build_members(listed, options.member_hash_algo)),
             *_reports(roots, files, listed),
+            marks={"scan": label},
         )
     return store
 

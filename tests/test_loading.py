@@ -3,16 +3,20 @@
 import csv
 import io
 import random
+from contextlib import ExitStack
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
+from cratewise.operators import imports
 from cratewise.plans import flows, loading, maintenance
 from cratewise.plans.loading import ImportFailedError, ingest_library
-from cratewise.schemas import FLAT_INDEX_CSV, IMPORT_REQUESTS_CSV, columns
+from cratewise.schemas import FLAT_INDEX_CSV, IMPORT_REQUESTS_CSV, MEMBERS_CSV, columns
 from cratewise.sources.catalog import Catalog, create_catalog
-from cratewise.sources.csv_records import PIECE_BYTES_SETTING, records_from_files
+from cratewise.sources.csv_records import PIECE_LINES_SETTING, records_from_files, records_from_texts
 from cratewise.workspace import small_frame
-from tests.helpers import entry, library, make_catalog, settings, stop_before_commit, values
+from tests.helpers import entry, frame, library, local_files, make_catalog, settings, stop_before_commit, values
 
 SOUND = "full_path,parent_path,name,size_bytes,hash_value\n/r/a,.,a,1,h\n/r/b,.,b,1,h\n"
 MEMBERS = "member_path,archive_full_path,member_size\nx.wav,/r/a,0\n"
@@ -33,8 +37,23 @@ def catalog(spark, tmp_path):
     return make_catalog(spark, tmp_path / "catalog", libraries=[library(4, "/aa")], file_entries=[entry(70, "old")])
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 7, 64, 1 << 20])
-def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, piece_bytes):
+def cut_into(spark, piece_bytes, piece_lines):
+    """Files are read in splits of so many bytes. Stored tables are left whole, or each would take many tasks."""
+    read_lines = DataFrameReader.text
+
+    def read_in_splits(reader, paths):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(piece_bytes)}):
+            lines = read_lines(reader, paths).select("value", "_metadata")
+            return spark.createDataFrame(lines.toArrow())
+
+    stack = ExitStack()
+    stack.enter_context(mock.patch.object(DataFrameReader, "text", read_in_splits))
+    stack.enter_context(settings(spark, {PIECE_LINES_SETTING: str(piece_lines)}))
+    return stack
+
+
+@pytest.mark.parametrize("piece_bytes, piece_lines", [(7, 1), (64, 100), (1 << 20, 3), (1 << 21, 1000)])
+def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, piece_bytes, piece_lines):
     rng = random.Random(piece_bytes)
     cells = ["plain", "", '"', 'a\n"b",c\r\n\nd', "雨😀", "\n", ",", "\\"]
     expected = []
@@ -51,16 +70,44 @@ def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, piece_
             expected.append((len(expected) + 1, None, record["a"] or None, record["b"] or None))
         write(tmp_path / "odd %20 #?", part, text.getvalue())
     sources = small_frame(spark, [(1, f"file:{tmp_path}/odd %20 #?")], columns(source="int", path="string"))
-    with settings(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
+    with cut_into(spark, piece_bytes, piece_lines):
         assert values(records_from_files(sources, ["a", "b"]), "record_no", "read_error", "a", "b") == expected
 
 
-def test_a_stray_quote_cannot_make_a_split_file_lose_records(spark, catalog, tmp_path):
-    file = write(tmp_path, "e.csv", SOUND + '/r/c,.,12" single,1,h\n' + "/r/d,.,d,1,h\n" * 30)
-    with settings(spark, {PIECE_BYTES_SETTING: "120"}), pytest.raises(ImportFailedError, match="unquoted field"):
-        ingest_library(catalog, "disk", "/r", file)
-    library_id = ingest_library(catalog, "disk", "/r", file)
-    assert catalog.entries.where(f"library_id = {library_id}").count() == 33
+@pytest.mark.parametrize("piece_bytes, piece_lines", [(50, 1), (200, 4), (1 << 20, 1000)])
+def test_stray_quotes_are_read_alike_at_any_size_as_text_and_as_file(spark, tmp_path, piece_bytes, piece_lines):
+    rng = random.Random(0)
+    noise = "".join(rng.choices(['"', '"', '""', ",", ",", "\n", "\r\n", "x", " "], k=700))
+    text = f'a,b\n12" single,"x"y\n{noise}x"x\nlast,row\n'
+    records = [(*record, "")[:2] for record in csv.reader(io.StringIO(text, newline="\n")) if record][1:]
+    expected = [(number, None, a or None, b or None) for number, (a, b) in enumerate(records, 1)]
+    as_file = small_frame(spark, [(1, str(write(tmp_path, "e+.csv", text)))], columns(source="int", path="string"))
+    as_text = small_frame(spark, [(1, text)], columns(source="int", text="string"))
+    with cut_into(spark, piece_bytes, piece_lines):
+        for read in (records_from_files(as_file, ["a", "b"]), records_from_texts(as_text, ["a", "b"])):
+            assert values(read, "record_no", "read_error", "a", "b") == expected
+
+
+def test_a_slip_in_an_ignored_column_hides_no_later_fault(spark):
+    text = 'full_path,parent_path,name,size_bytes,note\n/r/a,.,a,1,"x"y\n/r/b,.,,big,\n'
+    records = imports.read_import_records(frame(spark, "csv_imports", [{"import_id": 1, "entries_csv": text}]))
+    faults = values(imports.bad_fields(records), "record_no", "column_name", "problem")
+    assert faults == [(2, "name", "missing"), (2, "size_bytes", "malformed")]
+
+
+def test_a_file_that_spark_would_skip_is_not_taken_for_empty(catalog, tmp_path):
+    with pytest.raises(ImportFailedError, match="underscore"):
+        ingest_library(catalog, "disk", "/r", write(tmp_path, "_e.csv", SOUND))
+
+
+def test_a_reset_lets_the_inbox_load_again_under_new_ids(spark, tmp_path):
+    write(tmp_path, "e.csv", SOUND)
+    write_requests(tmp_path, "1,one,/r,,e.csv,")
+    catalog = flows.imports_to_plan(spark, tmp_path, tmp_path / "flow")
+    maintenance.reset_catalog(catalog)
+    assert catalog.plan.isEmpty()
+    catalog = flows.imports_to_plan(spark, tmp_path, tmp_path / "flow")
+    assert values(catalog.plan, "entry_id", "library_id") == [(3, 2), (4, 2)]
 
 
 def test_fields_are_found_by_name_and_typed(catalog, tmp_path):
@@ -178,3 +225,9 @@ def test_a_migrated_flat_index_can_be_loaded(spark, tmp_path):
     assert maintenance.audit_catalog(catalog).isEmpty()
     with pytest.raises(ImportFailedError, match="Record 1"):
         loading.migrate_flat_index(spark, write(tmp_path, "e.csv", SOUND), tmp_path / "out", root="/r")
+
+
+def test_a_migrated_root_without_members_gets_a_members_file_too(spark, tmp_path):
+    flat = write(tmp_path, "flat.csv", ",".join(FLAT_INDEX_CSV.names) + "\n/r/b.mp3,.mp3,3,2021,,,,,0,0,\n")
+    (request,) = loading.migrate_flat_index(spark, flat, tmp_path / "out", root="/r").read("requests").collect()
+    assert [file.read_text() for file in local_files(request.members_file)] == [",".join(MEMBERS_CSV.names) + "\n"]
