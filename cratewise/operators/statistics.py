@@ -13,6 +13,7 @@ from cratewise.functions.paths import extension, member_name
 from cratewise.functions.times import epoch_seconds, utc_month_number
 from cratewise.operators.duplicates import content_counts
 from cratewise.operators.indexes import DIGEST_LENGTHS
+from cratewise.sources.digests import has_digest
 from cratewise.workspace import materialize
 
 
@@ -53,9 +54,8 @@ def collection_summary(
 def hash_coverage(entries: DataFrame) -> DataFrame:
     """Each library's files by kind of hash. Only files with well-formed hashes of one algorithm can match."""
     state = F.when(~has_hash(), "missing")
-    for algorithm, digits in DIGEST_LENGTHS.items():
-        well_formed = F.col("hash_value").rlike(rf"\A[0-9a-f]{{{digits}}}\z")
-        state = state.when((F.col("hash_algo") == algorithm) & well_formed, algorithm)
+    for algorithm in DIGEST_LENGTHS:
+        state = state.when(has_digest(algorithm), algorithm)
     states = (
         entries.where(is_file())
         .groupBy("library_id", state.otherwise("irregular").alias("hash_state"))

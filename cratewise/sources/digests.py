@@ -22,6 +22,12 @@ def check_algorithms(algorithms: Sequence[str]) -> None:
             raise ValueError(f"Unsupported hash algorithm {algorithm!r}; try md5, sha1 or sha256.")
 
 
+def has_digest(algorithm: str) -> Column:
+    """Whether a row's hash is of exactly this algorithm and well formed, so that it can match others of it."""
+    well_formed = F.col("hash_value").rlike(rf"\A[0-9a-f]{{{2 * hashlib.new(algorithm).digest_size}}}\z")
+    return F.coalesce((F.col("hash_algo") == algorithm) & well_formed, F.lit(False))
+
+
 def digest_stream(stream: BinaryIO, algorithms: Sequence[str]) -> list[str]:
     """Hex digests of a stream of any length, which is read once."""
     digests = [hashlib.new(algorithm) for algorithm in algorithms]
