@@ -23,19 +23,24 @@ def similar_audio(
     """Group the sound files of a listing that are one recording in another encoding, loudness or trim.
 
     Files are linked if their sets of acoustic landmarks are similar, and a group is named by its lowest path.
-    ``is_best`` marks its largest file, normally the longest and least compressed. Lone files get no row.
+    ``is_best`` marks its largest file, normally the longest and least compressed. Every sound file gets a row, whose
+    ``status`` is ``matched``, ``unmatched``, or ``undecodable`` with the cause in ``decode_error``.
     """
     is_audio = has_extension(file_name(F.col("full_path")), AUDIO_EXTENSIONS)
     sounds = spread_by_bytes(files.where((F.col("status") == "file") & is_audio))
     keys = ["full_path", "size_bytes"]
-    heard = materialize(audio_landmarks(sounds, decoder).select(*keys, F.col("landmark").alias("item")))
-    sets = distinct_sets(heard, keys, lambda rows: rows.withColumn("weight", F.lit(1)), min_shared)
+    heard = materialize(audio_landmarks(sounds, decoder).select(*keys, F.col("landmark").alias("item"), "decode_error"))
+    landmarks = heard.dropna(subset="item")
+    sets = distinct_sets(landmarks, keys, lambda rows: rows.withColumn("weight", F.lit(1)), min_shared)
 
     def describe(versions: DataFrame, groups: Groups) -> DataFrame:
         best = F.min_by("full_path", F.struct(-F.col("size_bytes"), "full_path"))
         return groups.aggregate(versions, recording_path=F.min("full_path"), version_count=F.count("*"), best=best)
 
     versions = SetSimilarity(sets, threshold, min_shared).clusters().select("owner.*", "cluster")
-    return per_group(versions, ["cluster"], describe).select(
+    matched = per_group(versions, ["cluster"], describe).select(
         *keys, "recording_path", "version_count", flag(F.col("full_path") == F.col("best")).alias("is_best")
     )
+    status = F.when(F.isnotnull("decode_error"), "undecodable").when(F.isnotnull("is_best"), "matched")
+    reported = heard.drop("item").distinct().join(matched, keys, "left")
+    return reported.select(*matched.columns, status.otherwise("unmatched").alias("status"), "decode_error")

@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from cratewise.schemas import columns
-from cratewise.sources.tasks import open_source, read_each
+from cratewise.sources.tasks import describe_error, open_source, read_each
 
 # Frames of this length give pitch bins of 8 Hz at any sample rate; these bins span 96 Hz to 3.6 kHz.
 _FRAME_SECONDS = 0.125
@@ -37,29 +37,31 @@ _FRAMES_PER_TIME_STEP = 10
 
 
 def audio_landmarks(files: DataFrame, decoder: Sequence[str] | None = None) -> DataFrame:
-    """Repeat each file's row for every distinct ``landmark`` in it. A file that can't be decoded has none.
+    """Repeat each file's row for every distinct ``landmark`` in it. A file without any gets one row of NULL.
+
+    ``decode_error`` says why a file couldn't be decoded.
 
     PCM WAV is read directly. For other formats, ``decoder`` is a command on the executors that prints the file
     at ``{path}`` as WAV, such as ``["ffmpeg", "-i", "{path}", "-f", "wav", "-"]``.
     """
     if decoder and "content" in files.columns:
         raise ValueError("A decoder needs files that are given by path.")
-    return read_each(files, partial(_landmark_rows, decoder=decoder), columns(landmark="long"))
+    return read_each(files, partial(_landmark_rows, decoder=decoder), columns(landmark="long", decode_error="string"))
 
 
 def _landmark_rows(_: str, source: str | bytes, decoder: Sequence[str] | None) -> list[tuple]:
     try:
         with _decoded(source, decoder) as stream, wave.open(stream) as sound:
             frames, bins = np.hstack([np.empty((2, 0), int), *_peaks(_spectra(sound))])
-    except (wave.Error, EOFError, RuntimeError, ValueError):
-        return []
+    except (wave.Error, EOFError, OSError, RuntimeError, ValueError) as error:
+        return [(None, describe_error(error))]
     found = []
     for second, third in combinations(range(1, _PARTNERS_PER_PEAK + 1), 2):
         first = np.arange(len(frames) - third)
         low, middle, high = np.sort([bins[first], bins[first + second], bins[first + third]], axis=0)
         steps = (frames[first + third] - frames[first]) // _FRAMES_PER_TIME_STEP
         found.append(steps << 30 | high << 20 | middle << 10 | low)
-    return list(zip(np.unique(np.hstack(found)).tolist()))
+    return [(landmark, None) for landmark in np.unique(np.hstack(found)).tolist() or [None]]
 
 
 @contextmanager
@@ -69,29 +71,27 @@ def _decoded(source: str | bytes, decoder: Sequence[str] | None) -> Iterator[Bin
         quiet = dict.fromkeys(["stdin", "stderr"], subprocess.DEVNULL)
         with subprocess.Popen(command, stdout=subprocess.PIPE, **quiet) as process:
             yield process.stdout
-        return
-    try:
+    else:
         with open_source(source) as stream:
             yield stream
-    except OSError as error:
-        raise wave.Error(error) from error
 
 
 def _spectra(sound: wave.Wave_read) -> Iterator[np.ndarray]:
     """Successive blocks of the spectrogram, by frame and pitch bin."""
     rate, width, channels = sound.getframerate(), sound.getsampwidth(), sound.getnchannels()
     length, hop = int(rate * _FRAME_SECONDS), rate // _FRAMES_PER_SECOND
-    if not 8_000 <= rate <= 768_000:
-        raise wave.Error(f"implausible sample rate {rate}")
+    if length <= 2 * _BINS.start:
+        raise wave.Error(f"a sample rate of {rate} Hz holds no pitch that is compared")
     samples = np.empty(0)
-    while data := sound.readframes(rate * _BLOCK_SECONDS):
+    while data := sound.readframes(min(rate, 48_000) * _BLOCK_SECONDS):
         whole = np.frombuffer(data, np.uint8, len(data) - len(data) % (width * channels)).reshape(-1, channels, width)
         # One-byte samples are unsigned. Of wider ones, the top two bytes are detail enough.
         values = whole[..., 0] - 128.0 if width == 1 else whole[..., -1].view(np.int8) * 256.0 + whole[..., -2]
         samples = np.append(samples, values.mean(axis=1))
         if len(samples) >= length:
             windows = sliding_window_view(samples, length)[::hop]
-            yield np.abs(np.fft.rfft(windows * np.hanning(length))[:, _BINS])
+            heard = np.abs(np.fft.rfft(windows * np.hanning(length))[:, _BINS])
+            yield np.pad(heard, [(0, 0), (0, _BINS.stop - _BINS.start - heard.shape[1])])
             samples = samples[len(windows) * hop :]
 
 

@@ -1,6 +1,7 @@
 """Recognizing one recording in other encodings. The tunes, the junk and the stand-in decoder are made up."""
 
 import sys
+from collections import Counter
 from unittest import mock
 
 from cratewise.operators.recordings import similar_audio
@@ -31,7 +32,11 @@ def test_versions_of_a_recording_are_grouped_and_nothing_else_is(spark, tmp_path
         for seed in range(8)
         for name in VERSIONS
     ]
-    assert_same_rows(similar_audio(scan_tree(spark, [tmp_path])).drop("size_bytes"), expected)
+    found = similar_audio(scan_tree(spark, [tmp_path])).toArrow().to_pylist()
+    described = ["full_path", "recording_path", "version_count", "is_best"]
+    assert_same_rows([[row[name] for name in described] for row in found if row["status"] == "matched"], expected)
+    assert Counter(row["status"] for row in found) == {"matched": 40, "unmatched": 44, "undecodable": 2}
+    assert all(bool(row["decode_error"]) == (row["status"] == "undecodable") for row in found)
 
 
 def test_other_formats_go_through_a_decoder(spark, tmp_path):
@@ -39,7 +44,7 @@ def test_other_formats_go_through_a_decoder(spark, tmp_path):
     (tmp_path / "b.mp3").write_bytes(b"ID3" + tune_wav(1, rate=16_000))
     script = "import sys; sys.stdout.buffer.write(open(sys.argv[1], 'rb').read().removeprefix(b'ID3'))"
     found = similar_audio(scan_tree(spark, [tmp_path]), decoder=[sys.executable, "-c", script, "{path}"])
-    assert values(found, "full_path") == [f"{tmp_path}/a.wav", f"{tmp_path}/b.mp3"]
+    assert values(found, "recording_path") == [f"{tmp_path}/a.wav"] * 2
 
 
 def test_reading_in_blocks_loses_no_landmark():
@@ -48,3 +53,8 @@ def test_reading_in_blocks_loses_no_landmark():
     with mock.patch.object(audio, "_BLOCK_SECONDS", 60):
         assert audio._landmark_rows("", sound, None) == in_blocks
     assert len(in_blocks) > 500
+
+
+def test_a_low_sample_rate_is_heard_as_far_as_it_reaches():
+    rows = audio._landmark_rows("", tune_wav(5, rate=4_000), None)
+    assert len(rows) > 20 and not any(error for _, error in rows)
