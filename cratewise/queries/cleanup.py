@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from cratewise.operators import folders, outcomes, planning
 from cratewise.operators.approvals import ApprovalRule, apply_decisions
-from cratewise.operators.ranking import apply_rank_edits
-from cratewise.plans import cleanup
+from cratewise.operators.ranking import apply_rank_edits, keeper_criteria
+from cratewise.plans import cleanup, combining, refreshing
 from cratewise.queries.collection import (
     APPROVAL_RULES,
     PAIR_RULE,
     SCRATCH_RULE,
     SEP,
     TRUSTED_KEEPER_RULE,
+    TRUSTED_ROOT,
     approved_plan,
     cleanup_policy,
     planned_catalog,
+    portable_policy,
     read_table,
     read_tables,
+    tree_catalog,
     working_catalog,
 )
+from cratewise.workspace import scratch_path
 
 _FILE = ["entry_id", "hash_value", "library_id", "full_path"]
 _ROLE = ["rn", "size_bytes", "is_keep", "delete_flag"]
@@ -108,6 +112,39 @@ def plan_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("entry_id", "keeper_entry_id", "copy_state", "keeper_state", "verdict", "bytes_to_free")
 
 
+def plan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the plan whose entry or keeper has gone or changed once the latest rescans are merged."""
+    catalog = planned_catalog(spark, data_dir)
+    refreshing.merge_rescans(catalog, read_table(spark, data_dir, "scan_sightings"), SEP)
+    return cleanup.audit_plan(catalog)
+
+
+def decisions_to_deletion_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge decisions, outcomes and rescans into the approved plan, and list what can still be deleted safely."""
+    catalog = planned_catalog(spark, data_dir, APPROVAL_RULES)
+    actions, log, sightings = read_tables(spark, data_dir, "review_actions", "deletion_log", "scan_sightings")
+    cleanup.merge_decisions(catalog, actions)
+    cleanup.merge_outcomes(catalog, log)
+    return cleanup.release_deletions(catalog, sightings, SEP).drop("keeper_path")
+
+
+def cross_platform_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One plan across the Windows catalog and the POSIX one, under each entry's own ids and with its criteria."""
+    sources = {"main": working_catalog(spark, data_dir), "tree": tree_catalog(spark, data_dir)}
+    policy = portable_policy(spark, data_dir)
+    combined = combining.combine_catalogs(spark, sources, scratch_path(spark, "catalog"), policy)
+    criteria = keeper_criteria(combined.entries, combined.libraries, policy.preferences)
+    plan = combined.plan.join(criteria.select("entry_id", "folder_path", "pref_rank", "depth"), "entry_id")
+    file = ["catalog", "entry_id", "library_id", "full_path", "folder_path", "hash_value", "size_bytes"]
+    decision = ["pref_rank", "depth", "rn", "group_size", "safety_status", "delete_flag", "bytes_to_free"]
+    return combining.with_source_ids(plan, combined).select(*file, *decision)
+
+
+def consolidation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the copying of every content that the trusted library lacks into it."""
+    return combining.plan_consolidation(working_catalog(spark, data_dir), TRUSTED_ROOT, cleanup_policy(spark, data_dir))
+
+
 def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deletion log into the plan: when each approved file was deleted, or why that failed."""
     catalog = planned_catalog(spark, data_dir, APPROVAL_RULES)

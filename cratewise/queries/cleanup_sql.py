@@ -1,8 +1,8 @@
 """The results of ``cleanup`` in DuckDB SQL."""
 
 from cratewise.queries.duplicates_sql import DUP_RANKED
-from cratewise.queries.fragments_sql import fold_ascii, total
-from cratewise.queries.rescans_sql import RESCAN_CHANGES
+from cratewise.queries.fragments_sql import HAS_CONTENT, IS_HASHED, fold_ascii, join_path, total
+from cratewise.queries.rescans_sql import RESCAN_CHANGES, RESCAN_MERGE, SILENT_CORRUPTION
 
 # The plan for a table named ranked.
 _PLAN_OF_RANKED = """
@@ -157,3 +157,96 @@ WITH remaining AS (
 SELECT entry_id, later.hash_value, earlier.rn AS old_rn, later.rn, group_size, safety_status, delete_flag, bytes_to_free
 FROM (WITH file_entries AS (FROM remaining) FROM ({PLAN_ROWS})) later JOIN ({DUP_RANKED}) earlier USING (entry_id)
 """
+
+PLAN_VIOLATIONS = f"""
+WITH fates AS (
+    SELECT p.*, CASE WHEN old_id IS NULL THEN 'gone'
+                     WHEN e.size_bytes IS DISTINCT FROM p.size_bytes OR e.hash_value IS DISTINCT FROM p.hash_value
+                     THEN 'changed' END AS fate
+    FROM ({PLAN_ROWS}) p LEFT JOIN ({RESCAN_MERGE}) e ON old_id = entry_id
+), both_fates AS (
+    SELECT *, if(delete_flag = 1, max(fate) FILTER (rn = 1) OVER (PARTITION BY hash_value), NULL) AS keeper_fate
+    FROM fates
+)
+SELECT entry_id, violation, library_id, full_path, hash_value, size_bytes, is_keep, delete_flag
+FROM both_fates, unnest(['entry_' || fate, 'keeper_' || keeper_fate]) found(violation)
+WHERE violation IS NOT NULL
+"""
+
+DECISIONS_TO_DELETION_LISTS = f"""
+WITH facts AS (
+    SELECT p.*, entry_id IN (SELECT entry_id FROM deletion_log WHERE error_msg IS NULL) AS deleted,
+           entry_id IN (SELECT entry_id FROM ({SILENT_CORRUPTION})) OR unreadable IS NOT NULL AS suspect,
+           library_id IN (SELECT library_id FROM scan_sightings) AS scanned
+    FROM ({_DECIDED}) p
+    LEFT JOIN (
+        SELECT library_id, full_path, true AS unreadable FROM ({RESCAN_CHANGES}) WHERE change_type = 'unreadable'
+    ) USING (library_id, full_path)
+)
+SELECT c.entry_id, c.library_id, c.full_path, k.entry_id AS keeper_entry_id, c.verify_flag,
+       c.verify_flag * (SELECT count(DISTINCT event_id) FROM deletion_log g WHERE g.entry_id = c.entry_id) AS attempts,
+       CASE WHEN c.deleted THEN 'deleted' WHEN c.verify_flag = 0 THEN 'unapproved' WHEN k.deleted THEN 'keeper_deleted'
+            WHEN c.suspect OR k.suspect OR c.entry_id IN (SELECT entry_id FROM ({PLAN_VIOLATIONS})) THEN 'unsafe'
+            WHEN c.scanned AND k.scanned THEN 'listed' ELSE 'unverified' END AS state,
+       c.bytes_to_free
+FROM facts c JOIN facts k ON k.hash_value = c.hash_value AND k.rn = 1
+WHERE c.delete_flag = 1
+"""
+
+# The keeper's criteria for a table named rooted, whose files each have their library's root_path.
+_CRITERIA_OF_ROOTED = rf"""
+SELECT *, (len(string_split(folder_path, sep)) - 1)::INT AS depth,
+       coalesce((
+           SELECT arg_min(pref_rank, rule_no) FROM folder_preferences
+           WHERE folder_path = folder OR starts_with({fold_ascii("folder_path")}, {fold_ascii("subtree")} || sep)
+       ), 99)::INT AS pref_rank
+FROM (
+    SELECT *, if(starts_with(root_path, '/'), '/', '\') AS sep,
+           if(parent_path = '.', root_path, {join_path("root_path", "parent_path", "sep")}) AS folder_path
+    FROM rooted
+)
+"""
+_BY_CRITERIA = "pref_rank, depth, length(folder_path), folder_path, name"
+
+
+def plan_across(**catalogs: tuple[str, str]) -> str:
+    """The plan across catalogs, each given by its name and its tables of entries and of libraries."""
+    files = " UNION ALL ".join(
+        f"""SELECT '{name}' AS catalog, e.* RENAME (id AS entry_id), root_path
+            FROM {entries} e LEFT JOIN {libraries} l ON l.id = e.library_id WHERE {IS_HASHED}"""
+        for name, (entries, libraries) in catalogs.items()
+    )
+    return f"""
+    WITH rooted AS (
+        FROM ({files}) QUALIFY count(*) OVER (PARTITION BY size_bytes, hash_value) > 1 AND root_path IS NOT NULL
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY hash_value ORDER BY {_BY_CRITERIA}, catalog, entry_id)::INT AS rn
+        FROM ({_CRITERIA_OF_ROOTED})
+    ) {_PLAN_OF_RANKED}
+    """
+
+
+CROSS_PLATFORM_PLAN = f"""
+SELECT catalog, entry_id, library_id, full_path, folder_path, hash_value, size_bytes, pref_rank, depth, rn, group_size,
+       safety_status, delete_flag, bytes_to_free
+FROM ({plan_across(main=("file_entries", "libraries"), tree=("tree_entries", "tree_libraries"))})
+"""
+
+# Without target_path, which is any free path where a file is renamed.
+CONSOLIDATION_PLAN = rf"""
+WITH rooted AS (
+    SELECT e.* RENAME (id AS entry_id), root_path FROM file_entries e JOIN libraries l ON l.id = e.library_id
+    WHERE {HAS_CONTENT}
+), sources AS (
+    SELECT *, count(*) OVER same AS copies, concat_ws('\', 'D:\cleaned', nullif(parent_path, '.'), name) AS wanted_path,
+           {fold_ascii("wanted_path")} AS place
+    FROM ({_CRITERIA_OF_ROOTED})
+    WINDOW same AS (PARTITION BY size_bytes, hash_value)
+    QUALIFY row_number() OVER (same ORDER BY {_BY_CRITERIA}, entry_id) = 1
+        AND NOT bool_or(library_id = (SELECT min(id) FROM libraries WHERE root_path = 'D:\cleaned')) OVER same
+)
+SELECT entry_id, library_id, full_path, size_bytes, hash_value, copies, wanted_path,
+       (place IN (SELECT {fold_ascii("full_path")} FROM file_entries)
+        OR entry_id > min(entry_id) OVER (PARTITION BY place))::INT AS renamed
+FROM sources
+"""

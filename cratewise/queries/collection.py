@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.operators.approvals import ApprovalRule
 from cratewise.plans.cleanup import CleanupPolicy, rebuild_plan
-from cratewise.schemas import CATALOG_TABLES, TABLES
+from cratewise.schemas import CATALOG_TABLES, TABLES, TREE_CATALOG
 from cratewise.sources.catalog import Catalog, create_catalog
 from cratewise.sources.hadoop import literal_path
 from cratewise.sources.store import Store
@@ -55,6 +55,17 @@ def working_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return create_catalog(spark, scratch_path(spark, "catalog"), start_from=tables)
 
 
+def tree_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The same for the catalog of the attached tree, which was scanned on a POSIX machine."""
+    tables = {table: table_path(data_dir, name) for table, name in TREE_CATALOG.items()}
+    return create_catalog(spark, scratch_path(spark, "catalog"), start_from=tables)
+
+
+def portable_policy(spark: SparkSession, data_dir: str) -> CleanupPolicy:
+    """The collection's folder preferences, with each library read by its own separator."""
+    return CleanupPolicy(read_table(spark, data_dir, "folder_preferences"))
+
+
 def planned_catalog(spark: SparkSession, data_dir: str, rules: Sequence[ApprovalRule] = ()) -> Catalog:
     """A working catalog with a stored plan, approved by ``rules``."""
     catalog = working_catalog(spark, data_dir)

@@ -23,8 +23,8 @@ def total(amount: str) -> str:
     return f"coalesce(sum({amount}), 0)::BIGINT"
 
 
-def join_path(folder: str, child: str) -> str:
-    return rf"({folder} || CASE WHEN ends_with({folder}, '\') THEN '' ELSE '\' END || {child})"
+def join_path(folder: str, child: str, sep: str = r"'\'") -> str:
+    return f"({folder} || CASE WHEN ends_with({folder}, {sep}) THEN '' ELSE {sep} END || {child})"
 
 
 IS_HASHED = "is_dir = 0 AND size_bytes IS NOT NULL AND hash_value <> ''"

@@ -207,8 +207,12 @@ IMPORT_REQUESTS_CSV = columns(
 
 CATALOG_TABLES = {"libraries": LIBRARIES, "file_entries": FILE_ENTRIES, "archive_members": ARCHIVE_MEMBERS}
 
+# The tables of a collection's second catalog, that of its attached file tree.
+TREE_CATALOG = {"libraries": "tree_libraries", "file_entries": "tree_entries", "archive_members": "tree_members"}
+
 TABLES = {
     **CATALOG_TABLES,
+    **{name: CATALOG_TABLES[table] for table, name in TREE_CATALOG.items()},
     "folder_preferences": FOLDER_PREFERENCES,
     "archive_listings": ARCHIVE_LISTINGS,
     "csv_imports": CSV_IMPORTS,

@@ -4,6 +4,7 @@ Values are drawn from tiny pools, so keys repeat, times tie and NULLs are everyw
 """
 
 import csv
+import hashlib
 import io
 import random
 from datetime import datetime, timedelta, timezone
@@ -48,6 +49,8 @@ def write_odd_tables(folder, seed):
         "review_actions": _with_repeats(rng, [_action(rng, number, len(entries)) for number in range(900)]),
         "deletion_log": _with_repeats(rng, [_event(rng, number, len(entries)) for number in range(900)]),
     }
+    tree_libraries, tree_entries = _tree_catalog(random.Random(seed), disk_files)
+    tables |= {"tree_libraries": tree_libraries, "tree_entries": tree_entries, "tree_members": []}
     for name, rows in tables.items():
         rng.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), folder / f"{name}.parquet")
@@ -238,6 +241,36 @@ def _disk_files(rng):
     return rows
 
 
+def _tree_catalog(rng, disk_files):
+    """An outdated catalog of the tree, whose ids clash with those of the other. Library 5 is unknown."""
+    roots = {"/aa": 1, "/aa2": 2, "/cleaned": 9, "/empty": 4, "/mnt/素 材": 5}
+    typed = {1: "/aa", 2: "/aa2/", 9: "/cleaned", 4: "/empty"}
+    libraries = [{"id": key, "name": "disk", "root_path": root, "created_at": START} for key, root in typed.items()]
+    entries = []
+    for row in disk_files + rng.sample(disk_files, 5):
+        content, algorithm = row.get("content") or b"", rng.choice(["md5", "sha1", "sha1"])
+        digest = hashlib.new(algorithm, rng.choice([content] * 5 + [b"abc"])).hexdigest()
+        path = row["full_path"] + rng.choice([""] * 12 + [" gone"])
+        parent, _, name = path[len(row["root_path"]) + 1 :].rpartition("/")
+        entries.append(
+            {
+                "id": len(entries),
+                "library_id": roots[row["root_path"]],
+                "full_path": path,
+                "parent_path": parent or ".",
+                "name": name,
+                "ext": rng.choice([None, *[name[-3:]] * 4]),
+                "is_dir": row["is_dir"],
+                "is_archive": 0,
+                "size_bytes": rng.choice([len(content)] * 8 + [None, 5]),
+                "mtime": rng.choice([row["modified_at"].timestamp()] * 4 + [None, 1e300]),
+                "hash_algo": algorithm,
+                "hash_value": rng.choice([digest] * 4 + HASHES[:4]),
+            }
+        )
+    return libraries, entries
+
+
 def _flat_rows(rng, disk_files):
     versions = [
         (row["root_path"], row["full_path"], len(row["content"]) + rng.choice([0, 0, 1]), f"{row['modified_at']:%FT%T}")
