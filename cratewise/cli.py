@@ -10,17 +10,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.duplicates import top_duplicate_groups
 from cratewise.operators.integrity import CatalogError, catalog_overview
 from cratewise.operators.planning import approved_totals
 from cratewise.operators.preferences import Preference
-from cratewise.plans import cleanup, flows, loading, maintenance, refreshing, scanning
+from cratewise.plans import cleanup, combining, flows, hashing, loading, maintenance, refreshing, scanning
 from cratewise.plans.cleanup import CleanupPolicy
 from cratewise.plans.scanning import ScanOptions
+from cratewise.schemas import DELETION_LOG, REVIEW_ACTIONS, SCAN_SIGHTINGS, conform
 from cratewise.session import get_session
 from cratewise.sources.catalog import Catalog, create_catalog
+from cratewise.sources.csv_files import read_index_csv, write_index_csv
+from cratewise.sources.hadoop import literal_path
 from cratewise.sources.store import MissingTableError
 
 Arguments = argparse.Namespace
@@ -77,8 +81,30 @@ def _load_inbox(spark: SparkSession, args: Arguments) -> DataFrame:
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring libraries up to date with their folders, reading only new and changed files."""
     catalog = Catalog(spark, args.catalog)
-    refreshing.refresh_libraries(catalog, args.library_ids, _scan_options(args))
-    return catalog.read("entry_changes").groupBy("library_id", "merge_action").count()
+    args.hash = args.hash or refreshing.usual_hash_algo(catalog, args.library_ids)
+    refreshing.refresh_libraries(catalog, args.library_ids, _scan_options(args), args.allow_emptying)
+    detached = catalog.read("detached_libraries").select("library_id", F.lit("detached"), F.lit(None))
+    return catalog.read("entry_changes").groupBy("library_id", "merge_action").count().union(detached)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give possible duplicates one common hash, reading only the files that lack it."""
+    catalog = Catalog(spark, args.catalog)
+    report = hashing.backfill_hashes(catalog, args.library_ids, args.hash, args.all_files, args.mount)
+    return report.groupBy("outcome").count()
+
+
+def _combine(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Combine the catalogs of several machines into one, and plan across it."""
+    sources = {path: Catalog(spark, path) for path in args.sources}
+    return _plan_summary(combining.combine_catalogs(spark, sources, args.catalog, args.policy).plan)
+
+
+def _consolidate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the lists of what to copy so that one library holds everything."""
+    catalog = Catalog(spark, args.catalog)
+    combining.plan_consolidation(catalog, args.target, args.policy)
+    return catalog.read("consolidation_summary").orderBy("library_id")
 
 
 def _overview(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -108,7 +134,10 @@ def _duplicates(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build a new cleanup plan."""
-    plan = cleanup.rebuild_plan(Catalog(spark, args.catalog), args.policy)
+    return _plan_summary(cleanup.rebuild_plan(Catalog(spark, args.catalog), args.policy))
+
+
+def _plan_summary(plan: DataFrame) -> DataFrame:
     state = ["safety_status", "delete_flag", "verify_flag"]
     return plan.groupBy(*state).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")).orderBy(*state)
 
@@ -125,6 +154,41 @@ def _review(spark: SparkSession, args: Arguments) -> DataFrame:
     return catalog.read("approved_totals")
 
 
+def _decide(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge people's approvals and rejections into the stored plan."""
+    actions = _read_log(spark, args.actions, REVIEW_ACTIONS)
+    return approved_totals(cleanup.merge_decisions(Catalog(spark, args.catalog), actions))
+
+
+def _check_plan(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find the plan's rows whose entry or keeper has gone or changed since planning."""
+    return cleanup.audit_plan(Catalog(spark, args.catalog)).groupBy("violation").count()
+
+
+def _verify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare every planned deletion with its keeper, byte for byte."""
+    return hashing.verify_copies(Catalog(spark, args.catalog), args.mount).groupBy("verdict").count()
+
+
+def _deletion_lists(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the latest rescans into the catalog and write the lists of what can be deleted safely."""
+    sightings = _read_log(spark, args.sightings, SCAN_SIGHTINGS)
+    states = cleanup.release_deletions(Catalog(spark, args.catalog), sightings)
+    return states.groupBy("state").agg(F.count("*").alias("files"), F.sum("bytes_to_free").alias("bytes"))
+
+
+def _outcomes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the log of the tool that deletes into the stored plan."""
+    plan = cleanup.merge_outcomes(Catalog(spark, args.catalog), _read_log(spark, args.log, DELETION_LOG))
+    return plan.where("attempts > 0").groupBy(F.isnotnull("deleted_at").alias("deleted")).count()
+
+
+def _read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if path.rstrip("/").endswith(".csv"):
+        return read_index_csv(spark, path, schema)
+    return conform(spark.read.parquet(literal_path(path)).select(*schema.names), schema)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL query on the catalog's tables."""
     Catalog(spark, args.catalog).register_views()
@@ -142,6 +206,8 @@ def build_parser() -> argparse.ArgumentParser:
     def add(name: str, job: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
+        command.add_argument("--save", help="new folder for the whole result: CSV if it ends in .csv, else Parquet")
+        command.add_argument("--show", type=int, default=100, help="rows of the result to print without --save")
         return command
 
     def with_scan_options(command: argparse.ArgumentParser, default_hash: str | None) -> argparse.ArgumentParser:
@@ -180,7 +246,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--time-zone", default="UTC", help="zone of the times in mtime_iso")
 
     refresh = with_scan_options(add_catalog("refresh", _refresh), default_hash=None)
-    refresh.add_argument("--library-ids", nargs="+", type=int, help="default: all")
+    refresh.add_argument("--allow-emptying", action="store_true", help="take a root without files to be really empty")
+    backfill, verify = add_catalog("backfill", _backfill), add_catalog("verify", _verify)
+    backfill.add_argument("--hash", default="md5", help="the common algorithm")
+    backfill.add_argument("--all-files", action="store_true", help="also hash files that can't have a copy")
+    for command in (refresh, backfill):
+        command.add_argument("--library-ids", nargs="+", type=int, help="default: all")
+    for command in (backfill, verify):
+        command.add_argument("--mount", default="", help="folder below which the executors see the catalog's paths")
 
     add_catalog("overview", _overview)
     add_catalog("audit", _audit)
@@ -189,7 +262,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     planning = [add_catalog("duplicates", _duplicates), add_catalog("plan", _plan), add_catalog("approve", _approve)]
     add_catalog("review", _review)
-    for command in (*planning, add_scan("run", _run, default_hash="sha256")):
+    add_catalog("check-plan", _check_plan)
+    add_catalog("decide", _decide).add_argument("actions", help="review actions, as Parquet or .csv")
+    add_catalog("deletion-lists", _deletion_lists).add_argument("sightings", help="scan sightings, as Parquet or .csv")
+    add_catalog("outcomes", _outcomes).add_argument("log", help="deletion log, as Parquet or .csv")
+    combine, consolidate = add_catalog("combine", _combine), add_catalog("consolidate", _consolidate)
+    combine.add_argument("sources", nargs="+", help="folders of the catalogs to combine")
+    consolidate.add_argument("--target", required=True, help="root of the library that should hold everything")
+    for command in (*planning, combine, consolidate, add_scan("run", _run, default_hash="sha256")):
         command.add_argument("--policy", type=read_policy, default=CleanupPolicy(), help="JSON file of cleanup rules")
     return parser
 
@@ -199,8 +279,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.job(get_session(), args).show(100, truncate=False)
+        result = args.job(get_session(), args)
     except (loading.ImportFailedError, CatalogError, MissingTableError) as error:
         log.error("%s", error)
         return 1
+    if not args.save:
+        result.show(args.show, truncate=False)
+    elif args.save.rstrip("/").endswith(".csv"):
+        write_index_csv(result, args.save)
+    else:
+        result.write.parquet(args.save)
     return 0

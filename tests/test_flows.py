@@ -10,10 +10,10 @@ from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.preferences import Preference
 from cratewise.plans import flows, maintenance, refreshing
 from cratewise.plans.cleanup import CleanupPolicy
-from cratewise.plans.scanning import ScanOptions
-from cratewise.sources.catalog import Catalog
+from cratewise.plans.scanning import ScanOptions, scan_index
+from cratewise.sources.catalog import Catalog, create_catalog
 from cratewise.sources.store import Store
-from tests.helpers import entry, library, make_catalog, stop_before_commit, values
+from tests.helpers import NEW_YEAR, entry, frame, library, make_catalog, stop_before_commit, values
 from tests.packing import zip_bytes
 
 FILES = {
@@ -105,6 +105,34 @@ def test_a_refresh_keeps_what_it_cannot_see(spark, drive, tmp_path):
     assert values(catalog.entries, "id") == [1, 3, 4, 5, 6, 7]
 
 
+def test_an_empty_mount_point_keeps_its_library_unless_emptying_is_allowed(spark, tmp_path):
+    (tmp_path / "drive/aa").mkdir(parents=True)
+    catalog = make_catalog(spark, tmp_path / "catalog", libraries=[library(1, "/aa")], file_entries=[entry(1, "a")])
+    options = ScanOptions(mount=str(tmp_path / "drive"))
+    refreshing.refresh_libraries(catalog, options=options)
+    assert values(catalog.entries, "id") == [1] == values(catalog.read("detached_libraries"), "library_id")
+    refreshing.refresh_libraries(catalog, options=options, allow_emptying=True)
+    assert catalog.entries.isEmpty()
+
+
+def test_the_flow_follows_a_changed_policy_and_changed_roots(spark, drive, tmp_path):
+    def run(roots, policy):
+        return decisions(flows.tree_to_plan(spark, roots, tmp_path / "flow", policy, ScanOptions("md5", str(drive))))
+
+    assert run(ROOTS, POLICY) == DECISIONS
+    assert {("/aa/song.mp3", 0, 0), ("/cleaned/a/b/song", 1, 0)} < set(run(ROOTS, CleanupPolicy()))
+    assert run(["/aa"], CleanupPolicy()) == [("/aa/x/1", 0, 0), ("/aa/x/2", 1, 0)]
+
+
+def test_a_missing_lister_is_an_error_of_each_archive_and_not_of_the_scan(spark, drive, tmp_path):
+    (drive / "aa/q.rar").write_bytes(b"Rar!")
+    options = ScanOptions(mount=str(drive), lister=str(tmp_path / "no such program"))
+    index = scan_index(spark, ["/aa"], tmp_path / "index", options)
+    (error,) = index.read("scan_errors").collect()
+    assert "/aa/q.rar" in error and "didn't start" in str(error)
+    assert index.read("entries").count() == 5
+
+
 @pytest.fixture
 def run(spark):
     with mock.patch.object(cli, "get_session", return_value=spark):
@@ -142,3 +170,38 @@ def test_the_command_line_goes_step_by_step(spark, run, drive, tmp_path, capsys)
     assert "/cleaned/a/b/song" in capsys.readouterr().out
     assert run("reset", catalog, "--library-ids", 1) == 0
     assert values(Catalog(spark, catalog).libraries, "root_path") == ["/cleaned"]
+
+
+def test_an_unhashed_library_gains_hashes_and_its_copies_are_proven(spark, run, drive, tmp_path):
+    catalog = create_catalog(spark, tmp_path / "catalog")
+    flows.reindex(catalog, ROOTS, ScanOptions(mount=str(drive)))
+    ids = values(catalog.entries, "full_path", "id")
+    for options, hashed in (([], ["/aa/x/1", "/aa/x/2", "/cleaned/a/b/song"]), (["--all-files"], sorted(FILES)[:2])):
+        assert run("backfill", catalog.path, "--mount", drive, *options) == 0
+        catalog.refresh()
+        assert values(catalog.read("hash_backfill").where("outcome = 'hashed'"), "full_path") == hashed
+    assert values(catalog.entries, "full_path", "id") == ids
+
+    (drive / "cleaned/a/b/song").write_bytes(b"abd")
+    assert run("plan", catalog.path) == run("verify", catalog.path, "--mount", drive) == 0
+    catalog.refresh()
+    verdicts = [("/aa/x/2", "identical"), ("/cleaned/a/b/song", "different")]
+    assert values(catalog.read("copy_verdicts"), "full_path", "verdict") == verdicts
+    assert values(catalog.read("unproven_copies"), "full_path", "verdict") == verdicts[1:]
+
+
+def test_the_command_line_runs_the_second_half_of_a_cleanup(spark, run, tmp_path):
+    files = [entry(number, name, mtime=1.0) for number, name in enumerate("abc", 1)]
+    catalog = make_catalog(spark, tmp_path / "catalog", libraries=[library(1, "/aa")], file_entries=files)
+    logs = {
+        "decide": ("review_actions", [{"entry_id": key, "verdict": "approve", "acted_at": NEW_YEAR} for key in (2, 3)]),
+        "outcomes": ("deletion_log", [{"event_id": 1, "entry_id": 2, "ts": NEW_YEAR}]),
+        "deletion-lists": ("scan_sightings", [{**file, "scan_no": 1} for file in files]),
+    }
+    assert run("plan", catalog.path) == run("check-plan", catalog.path) == 0
+    for command, (table, rows) in logs.items():
+        frame(spark, table, rows).write.parquet(str(tmp_path / table))
+        assert run(command, catalog.path, tmp_path / table) == 0
+    assert values(Catalog(spark, catalog.path).read("deletion_lists"), "full_path") == ["/aa/c"]
+    assert run("sql", catalog.path, "SELECT * FROM range(250)", "--save", tmp_path / "all.csv") == 0
+    assert spark.read.csv(str(tmp_path / "all.csv"), header=True).count() == 250
