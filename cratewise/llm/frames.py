@@ -42,12 +42,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def draw(rows: DataFrame, lot: Column, max_rows: int) -> DataFrame:
+    """A repeatable sample of at most ``max_rows`` distinct rows: those with the lowest ``lot``, a 64-bit hash.
+
+    A plain top-k sends that many rows from every partition to one task. So the rows are counted first, and only about
+    twice as many as are wanted take part.
+    """
+    share = 2 * max_rows / max(rows.count(), 1)
+    likely = rows.where(lot < int((share - 0.5) * 2**64)) if share < 1 else rows
+    return likely.distinct().orderBy(lot, *rows.columns).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled ids, drawn by hash.
 
     The bound is what allows the broadcast, so no text is shuffled.
     """
-    drawn = known_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = draw(known_labels(labels), F.xxhash64("doc_id"), max_rows)
     return docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(drawn), "doc_id")
 
 

@@ -37,8 +37,16 @@ def fit_pii_model(examples: DataFrame, precision: float = 0.97, max_examples: in
     thirds of the texts fit the trees; the others set each kind's threshold as low as ``precision`` allows. A kind
     without evidence is never selected, so no examples give a model that adds nothing to the base spans.
     """
-    drawn = examples.select("text", "spans").orderBy(F.xxhash64("text"), "text").limit(max_examples)
-    proposed = drawn.selectExpr(
+    return _fit(draw(examples.select("text", "spans"), F.xxhash64("text"), max_examples), precision)
+
+
+def fit_to_corpus(docs: DataFrame, precision: float = 0.97, max_examples: int = 12_000) -> PiiModel:
+    """A model for a corpus without annotations, from made-up values planted in ``max_examples`` of its passages."""
+    return _fit(planted_examples(docs, max_examples), precision)
+
+
+def _fit(examples: DataFrame, precision: float) -> PiiModel:
+    proposed = examples.selectExpr(
         "spans", "pmod(xxhash64(text), 3) = 0 AS calibrates", f"explode({candidates(_TEXT)}) AS candidate"
     ).where(f"NOT {_is_base('candidate')}")
     is_same = f"span.kind = {_KIND} AND span.start = candidate.start AND span.end = candidate.end"
@@ -57,11 +65,6 @@ def fit_pii_model(examples: DataFrame, precision: float = 0.97, max_examples: in
     return PiiModel(trees, thresholds)
 
 
-def fit_to_corpus(docs: DataFrame, precision: float = 0.97, max_examples: int = 12_000) -> PiiModel:
-    """A model for a corpus without annotations, from made-up values planted in ``max_examples`` of its passages."""
-    return fit_pii_model(planted_examples(docs, max_examples), precision, max_examples)
-
-
 def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add the ``spans`` of personal data in each whole ``text``, replacing a column of that name.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.llm.frames import valid_text
+from cratewise.llm.frames import draw, valid_text
 from cratewise.llm.pii_candidates import quoted
 
 # What each placeholder in a format stands for.
@@ -57,9 +57,9 @@ def planted_examples(docs: DataFrame, max_examples: int) -> DataFrame:
     The passages come from the texts with the lowest hashes, without their own digits and symbols. If there are too
     few they are used again, and without any the values stand alone. Every eighth example is in upper case.
     """
-    texts = docs.select(valid_text("text").alias("text")).select(F.xxhash64("text").alias("draw"), "text").dropna()
-    passage = "substr(text, int(pmod(draw, greatest(length(text) - 80, 1))) + 1, 80)"
-    drawn = texts.selectExpr("draw", f"{passage} AS passage").orderBy("draw").limit(max_examples)
+    texts = docs.select(F.xxhash64("text").alias("lot"), valid_text("text").alias("text"))
+    passage = "substr(text, int(pmod(lot, greatest(length(text) - 80, 1))) + 1, 80)"
+    drawn = draw(texts.selectExpr("lot", f"{passage} AS passage"), F.col("lot"), max_examples)
     passages = drawn.agg(F.sort_array(F.collect_list(F.regexp_replace("passage", r"[^\p{L}\s.,]", ""))).alias("pool"))
 
     templates = [(kind, lead, form) for kind, leads, forms in _RECIPES for lead in leads for form in forms]
