@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,7 +55,7 @@ def jaccard_join(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> JaccardJ
 
     A family of n different near copies has up to n squared pairs; ``near_duplicate_groups`` avoids listing them.
     """
-    members, sets = _representatives(docs, rule)
+    members, sets = _representatives(_one_row_per_id(docs), rule)
     pairs = _tiles(sets, sets, rule).applyInArrow(lambda tile: verify_tile(rule.percent, tile), LINK_FIELDS)
     return JaccardJoin(members, pairs)
 
@@ -63,27 +63,33 @@ def jaccard_join(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> JaccardJ
 def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), pivots: int = 64) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the lowest id that ``jaccard_join`` links it to.
 
-    Sets are first compared with the most central ``pivots`` of each family only. That settles small families and
+    Sets are first compared with at most ``pivots`` central sets of each family. That settles small families and
     connects most of a huge one in linear time. What is then still apart is compared in full, so the result is exact
     whatever ``pivots`` is. Odd rows are treated as in ``jaccard_join``.
     """
+    return _groups(_one_row_per_id(docs), rule, pivots)
+
+
+def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule(), pivots: int = 64) -> DataFrame:
+    """One row, that of the lowest ``doc_id``, for each of the ``near_duplicate_groups``, and the rows without an id."""
+    docs, copy_id = _one_row_per_id(docs), private_name("copy")
+    copies = _groups(docs, rule, pivots).where("doc_id != component_id").select(F.col("doc_id").alias(copy_id))
+    return docs.join(materialize(copies), F.col("doc_id") == F.col(copy_id), "left_anti")
+
+
+def _groups(docs: DataFrame, rule: JaccardRule, pivots: int) -> DataFrame:
     members, sets = _representatives(docs, rule)
-    hosts = materialize(top_per_group(sets, ["family"], [F.desc("centrality"), "doc_id"], pivots, "rank").drop("rank"))
+    chosen = materialize(_pivots(sets, pivots))
+    hosts = lookup(sets.withColumn("slot", _slot(pivots)), chosen, ["family", "slot"], "left")
+    hosts = hosts.where("pivot_id IS NULL OR pivot_id = doc_id").select(*sets.columns)
     components = _components(_spanning_links(sets, hosts, rule))
-    if hosts.count() < sets.count():
+    if not chosen.isEmpty():
         regrouped = materialize(_regroup(sets, hosts, components, pivots))
         components = _components(_spanning_links(regrouped, regrouped, rule).union(components))
     labelled = lookup(members, components.toDF("class_id", "component"), ["class_id"], "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """The rows of the lowest ``doc_id`` in each of the ``near_duplicate_groups``, and those without an id."""
-    copy_id = private_name("copy")
-    copies = near_duplicate_groups(docs, rule).where("doc_id != component_id").select(F.col("doc_id").alias(copy_id))
-    return docs.join(materialize(copies), F.col("doc_id") == F.col(copy_id), "left_anti")
-
-
 def _representatives(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame]:
     """The class of every document, and one set with its prefixes for each class that could link with another."""
     shingled = shingle_sets(docs, rule.shingle_words)
@@ -102,6 +108,27 @@ def _representatives(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, Dat
     return members, materialize(sets).withColumns({"is_pending": F.lit(True), "is_connected": F.lit(False)})
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, one with the greatest text. Without such rows, nothing is shuffled."""
+    if docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty():
+        return docs
+    rank = private_name("rank")
+    chosen = top_per_group(docs.where("doc_id IS NOT NULL"), ["doc_id"], [F.desc("text")], 1, rank).drop(rank)
+    return materialize(chosen.union(docs.where("doc_id IS NULL")))
+
+
+def _slot(pivots: int) -> Column:
+    return F.pmod(F.hash("doc_id"), pivots).alias("slot")
+
+
+def _pivots(sets: DataFrame, pivots: int) -> DataFrame:
+    """Deal each family of more than ``pivots`` sets into that many slots, and pick the most central set of each."""
+    central = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot_id")
+    slots = sets.groupBy("family", _slot(pivots)).agg(central, F.count("*").alias("sets"))
+    sized = slots.withColumn("sets", F.sum("sets").over(Window.partitionBy("family")))
+    return sized.where(F.col("sets") > pivots).drop("sets")
+
+
 def _regroup(sets: DataFrame, hosts: DataFrame, components: DataFrame, pivots: int) -> DataFrame:
     """Make each large component a family that needs no comparing within. Former hosts needn't meet each other again."""
     large = components.groupBy("component").count().where(F.col("count") > pivots).select("component")

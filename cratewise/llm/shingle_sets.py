@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.functions.catalog import total
 from cratewise.llm.arrays import HashIndex, bounds_of, mix, occurrences, owners, runs
 from cratewise.llm.frames import Shared, shuffle_tasks, valid_text
 from cratewise.llm.texts import Words, in_blocks, struct_of
@@ -55,16 +56,12 @@ class ShingleSets:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> ShingleSets:
-    """Shingle each whole ``text``, with A-Z in lower case and words split at ASCII white space."""
+    """Shingle each whole ``text``, with A-Z in lower case and words split at ASCII white space. Ids must be unique."""
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text")).dropna(subset="doc_id")
     census = materialize(texts.mapInArrow(partial(_census, shingle_words), "key long, count long, is_doc boolean"))
     sizes = census.where("is_doc").select(F.col("key").alias("doc_id"), F.col("count").alias("n_shingles"))
-    rows, ids, postings = sizes.agg(F.count("*"), F.count_distinct("doc_id"), F.sum("n_shingles")).first()
-    if ids < rows:
-        return shingle_sets(materialize(texts.groupBy("doc_id").agg(F.max("text").alias("text"))), shingle_words)
-
     hot = _hot_shingles(census.where("NOT is_doc"))
-    buckets = max(shuffle_tasks(docs), (postings or 0) // _POSTINGS_PER_BUCKET)
+    buckets = max(shuffle_tasks(docs), sizes.agg(total("n_shingles")).first()[0] // _POSTINGS_PER_BUCKET)
     by_shingle = texts.mapInArrow(partial(_scatter, shingle_words, hot, buckets), _PARCELS)
     by_doc = by_shingle.repartitionById(buckets, "bucket").mapInArrow(partial(_name_tokens, hot, buckets), _PARCELS)
     return ShingleSets(sizes, by_doc.repartitionById(buckets, "bucket").mapInArrow(_gather_sets, _SHARED))
@@ -94,8 +91,14 @@ def _census(shingle_words: int, batches: Batches) -> Batches:
 
 
 def _hot_shingles(partial_counts: DataFrame) -> Shared:
+    """The shingles whose counts have the most binary digits, as far as all those of one length fit the bound."""
     totals = partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
-    hottest = totals.orderBy(F.desc("count"), "key").limit(_MAX_HOT_SHINGLES).toArrow()
+    digits = F.length(F.bin("count"))
+    histogram = np.zeros(65, np.int64)
+    for length, shingles in totals.groupBy(digits).count().collect():
+        histogram[length] = shingles
+    too_many = np.cumsum(histogram[::-1]) > _MAX_HOT_SHINGLES
+    hottest = totals.where(digits >= int(too_many.sum())).toArrow()
     index = HashIndex(hottest["key"].to_numpy().view(np.uint64))
     return Shared(partial_counts.sparkSession, (index, hottest["count"].to_numpy()))
 

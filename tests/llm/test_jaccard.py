@@ -73,7 +73,7 @@ def test_odd_rows_and_very_long_texts(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (3, None), (4, None), (6, "b"), (7, "a"), (7, "b")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row.doc_id for row in in_order(kept.select("doc_id"))] == [None, -5, -5, 2, 3, 4, 6]
+    assert [row.doc_id for row in in_order(kept.select("doc_id"))] == [None, -5, 2, 3, 4, 6]
 
 
 def test_no_rows_give_no_rows(spark):
