@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.llm.boosting import BoostedTrees, fit_trees, precise_threshold
+from cratewise.llm.frames import draw
 from cratewise.llm.pii_candidates import FEATURES, GENERATORS, KINDS, by_generator, candidates, let, quoted, running
 from cratewise.llm.pii_examples import planted_examples
 

@@ -76,7 +76,7 @@ def test_context_decides_between_look_alikes(spark, model):
 
 
 def test_odd_rows_and_very_long_texts(spark, model):
-    clean = [*ODD_TEXTS, *(run * 100_000 for run in ("7", "a", "1.", "a@", "+1", "1 ")), "x@" + "a-" * 100_000]
+    clean = [*ODD_TEXTS, *(run * 100_000 for run in ("7", "a", "1..", "a@", "+1", "1 ")), "x@" + "a-" * 100_000]
     docs = with_clashing_columns(documents(spark, [*clean, *[(99, f"{long_text()}{' é a@b.cd' * 3000}")] * 2]))
     redacted = redact_personal_data(docs, model)
     rows = in_order(redacted)
