@@ -13,7 +13,7 @@ from tests.llm.corpus import assert_passed_through, in_order, with_clashing_colu
 
 ENTRY = columns(list_name="string", pattern="string", action="string", listed_at="long", expires_at="long")
 STRENGTH = {"remove": 0, "allow": 1, "block": 2}
-NEVER = 99
+NEVER = float("inf")
 
 
 def captures(spark, rows):
