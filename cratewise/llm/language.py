@@ -21,6 +21,8 @@ from cratewise.algorithms.skew import top_per_group
 from cratewise.llm.arrays import bounds_of, mix, occurrences, owners, ranges
 from cratewise.llm.frames import Shared, valid_text, with_fields
 from cratewise.llm.texts import Words, in_blocks, per_text, struct_of
+from cratewise.schemas import columns
+from cratewise.workspace import small_frame
 
 UNDETERMINED = "und"
 
@@ -81,14 +83,17 @@ def fit_languages(labelled: DataFrame, passages: int = 500, max_languages: int =
     ``ValueError``, since the automata, of about 3 MB each, are broadcast.
     """
     texts = labelled.select(F.col("lang").cast("string"), valid_text("text").alias("text")).dropna()
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))) + 1
-    offered = texts.select("lang", F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage"))
-    offered = offered.distinct().where(F.col("passage").rlike(r"\p{L}"))
-    chosen = top_per_group(offered, ["lang"], [F.xxhash64("passage"), "passage"], passages, "rank")
-    built = chosen.groupBy("lang").applyInArrow(_build, "lang string, size long, edges binary")
-    rows = built.limit(max_languages + 1).collect()
-    if len(rows) > max_languages:
+    texts = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
+    counts = texts.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_languages + 1)
+    if len(counts) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages")
+    sizes = F.broadcast(small_frame(labelled.sparkSession, counts, columns(lang="string", texts="long")))
+    likely = texts.join(sizes, "lang").where(F.col("lot") / 2.0**64 + 0.5 < 2 * passages / F.col("texts"))
+
+    start = F.pmod("lot", F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
+    offered = likely.select("lang", "lot", F.substring("text", start, _PASSAGE_CHARS).alias("passage")).distinct()
+    chosen = top_per_group(offered, ["lang"], ["lot", "passage"], passages, "rank")
+    rows = chosen.groupBy("lang").applyInArrow(_build, "lang string, size long, edges binary").collect()
     return [
         LanguageAutomaton(lang, size, np.frombuffer(edges, np.int32).reshape(-1, 3))
         for lang, size, edges in sorted(rows)
