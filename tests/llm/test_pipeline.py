@@ -4,14 +4,17 @@ import hashlib
 import os
 import random
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cratewise.llm import queries
+from cratewise.llm import queries, queries_sql
 from cratewise.workspace import materialize
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, long_text, prose, with_clashing_columns
 from tests.llm.test_pii import base_spans
 
@@ -53,6 +56,16 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["repetition_report", "near_duplicates"])
+def test_a_query_matches_its_sql(spark, sample_dir, name):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = database.sql(getattr(queries_sql, name.upper()))
+        found = getattr(queries, name)(spark, sample_dir)
+        assert found.columns == expected.columns
+        assert_same_rows(found, expected.fetchall())
+
+
 def test_the_sample_corpus_leaks_what_it_quotes(spark, sample_dir):
     items = [row["text"].casefold() for row in table(sample_dir, "benchmark", "item_id").values()]
     texts = {key: row["text"].casefold() for key, row in table(sample_dir, "documents").items()}
