@@ -96,13 +96,17 @@ def spread_by_bytes(files: DataFrame) -> DataFrame:
     """Deal listed files out for reading, to as many tasks as their number and their bytes call for.
 
     A listing is tiny next to the bytes it stands for, so Spark's own sizing would give it far too few tasks.
-    Files that carry their bytes are already split by size and stay where they are.
+    Files go round the tasks from the largest down, which keeps huge ones apart. Files that carry their bytes are
+    already split by size and stay where they are.
     """
     if "content" in files.columns:
         return files
     count, size = files.agg(F.count("*"), total("size_bytes")).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, count // _FILES_PER_READ_TASK, size // _BYTES_PER_READ_TASK), "full_path")
+    tasks = max(cores, count // _FILES_PER_READ_TASK, size // _BYTES_PER_READ_TASK)
+    turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.lit(tasks)).cast("int")
+    dealt = files.sortWithinPartitions(F.desc("size_bytes"), *files.columns).withColumn("_task", turn)
+    return dealt.repartitionById(tasks, "_task").drop("_task")
 
 
 def _walk(assigned: Iterator[tuple], mount: str, steps: int) -> Iterator[tuple]:

@@ -12,7 +12,7 @@ from cratewise.plans.scanning import ScanOptions
 from cratewise.schemas import ENTRIES_CSV, FLAT_INDEX_CSV, MEMBERS_CSV
 from cratewise.sources.digests import hash_contents
 from cratewise.sources.store import Store
-from cratewise.sources.tree import scan_tree
+from cratewise.sources.tree import scan_tree, spread_by_bytes
 from tests.helpers import assert_same_rows, local_files, stop_before_commit, values
 from tests.packing import MEMBER_EPOCH, tar_bytes, zip_bytes
 
@@ -78,6 +78,13 @@ def test_a_huge_folder_is_handed_on_to_other_tasks(spark, tmp_path):
     assert max(values(listing.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) < 200
 
 
+def test_huge_files_are_read_by_different_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(0, 500, 1, 1).selectExpr("string(id) AS full_path", f"IF(id < {cores}, 1 << 30, 1) size_bytes")
+    dealt = spread_by_bytes(files).selectExpr("size_bytes", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in dealt if row.size_bytes > 1}) == cores
+
+
 def test_one_scan_writes_both_indexes_and_its_reports(spark, root, tmp_path):
     index = scanning.scan_index(spark, [root, root / "nothing here"], tmp_path / "out", ScanOptions("md5"))
     entries = {row.name: row for row in index.read("entries").collect()}
@@ -190,3 +197,17 @@ def test_similar_texts_are_found_in_real_folders(spark, tmp_path):
     (tmp_path / "b.LRC").write_text("One two\nthree four five six seven")
     pairs = texts.similar_files(scan_tree(spark, [tmp_path]))
     assert_same_rows(pairs, [(f"{tmp_path}/a.txt", f"{tmp_path}/b.LRC", 4, 0.8)])
+
+
+def test_clustering_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    content = "binary(array_join(sequence(0, 40 + id), ' ')) AS content"
+    files = spark.range(3).selectExpr("id || '.txt' AS full_path", "'file' AS status", content)
+    assert values(texts.similar_file_clusters(files.mapInArrow(count, files.schema)), "cluster_path") == ["0.txt"] * 3
+    assert reads.value == 3
