@@ -1,6 +1,7 @@
 """Estimates against exact answers, and models against held-out data."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from statistics import mean
 
@@ -16,7 +17,7 @@ from cratewise.queries.cleanup_sql import LATEST_DECISIONS, PLAN_ROWS
 from cratewise.queries.collection import planned_catalog, read_table, working_catalog
 from cratewise.queries.fragments_sql import IS_HASHED
 from cratewise.sources.store import rebuild_table
-from tests.helpers import assert_matches_sql, run_sql, values
+from tests.helpers import NEW_YEAR, assert_matches_sql, entry, make_catalog, member, run_sql, values
 
 
 @pytest.fixture
@@ -135,6 +136,19 @@ def test_unpacked_sizes_beat_the_plain_guess_on_newer_archives(spark, large_dir)
     assert (report["test_error"], report["plain_guess_error"]) == pytest.approx((error, plain))
 
 
+def test_thousands_of_rare_name_words_all_count(spark, tmp_path):
+    rng, archives, members = random.Random(1), [], []
+    for _ in range(3_000):
+        word, ratio = "".join(rng.choices("abcdefgh", k=9)), math.exp(rng.uniform(-2, 2))
+        for mtime in (0.0, 0.0, 0.0, 0.0, 0.0, 2e9):
+            archives.append(entry(len(archives), f"{len(archives)}/{word}.zip", 10**6, is_archive=1, mtime=mtime))
+            members.append(member(len(members), archives[-1]["full_path"], "x", int(ratio * 10**6)))
+    catalog = make_catalog(spark, tmp_path, file_entries=archives, archive_members=members)
+    unpacked_size.estimate_unpacked_sizes(catalog, NEW_YEAR)
+    quality = catalog.marks["unpacked_size_model"]
+    assert quality["test_error"] < 0.3 * quality["plain_guess_error"]
+
+
 def test_without_listed_archives_the_estimate_is_the_packed_size(spark, odd_dir):
     catalog = working_catalog(spark, odd_dir)
     rebuild_table(catalog, "archive_members", catalog.members.limit(0))

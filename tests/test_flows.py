@@ -129,7 +129,7 @@ def test_a_missing_lister_is_an_error_of_each_archive_and_not_of_the_scan(spark,
     options = ScanOptions(mount=str(drive), lister=str(tmp_path / "no such program"))
     index = scan_index(spark, ["/aa"], tmp_path / "index", options)
     (error,) = index.read("scan_errors").collect()
-    assert "/aa/q.rar" in error and "didn't start" in str(error)
+    assert error.full_path == "/aa/q.rar" and "didn't start" in error.cause
     assert index.read("entries").count() == 5
 
 
@@ -176,7 +176,8 @@ def test_an_unhashed_library_gains_hashes_and_its_copies_are_proven(spark, run,
     catalog = create_catalog(spark, tmp_path / "catalog")
     flows.reindex(catalog, ROOTS, ScanOptions(mount=str(drive)))
     ids = values(catalog.entries, "full_path", "id")
-    for options, hashed in (([], ["/aa/x/1", "/aa/x/2", "/cleaned/a/b/song"]), (["--all-files"], sorted(FILES)[:2])):
+    candidates, others = ["/aa/x/1", "/aa/x/2", "/cleaned/a/b/song"], ["/aa/p.zip", "/aa/song.mp3"]
+    for options, hashed in (([], candidates), (["--all-files"], others)):
         assert run("backfill", catalog.path, "--mount", drive, *options) == 0
         catalog.refresh()
         assert values(catalog.read("hash_backfill").where("outcome = 'hashed'"), "full_path") == hashed

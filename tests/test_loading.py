@@ -16,7 +16,17 @@ from cratewise.schemas import FLAT_INDEX_CSV, IMPORT_REQUESTS_CSV, MEMBERS_CSV,
 from cratewise.sources.catalog import Catalog, create_catalog
 from cratewise.sources.csv_records import PIECE_LINES_SETTING, records_from_files, records_from_texts
 from cratewise.workspace import small_frame
-from tests.helpers import entry, frame, library, local_files, make_catalog, settings, stop_before_commit, values
+from tests.helpers import (
+    AS_IF_HUGE,
+    entry,
+    frame,
+    library,
+    local_files,
+    make_catalog,
+    settings,
+    stop_before_commit,
+    values,
+)
 
 SOUND = "full_path,parent_path,name,size_bytes,hash_value\n/r/a,.,a,1,h\n/r/b,.,b,1,h\n"
 MEMBERS = "member_path,archive_full_path,member_size\nx.wav,/r/a,0\n"
@@ -183,6 +193,16 @@ def test_the_import_report_leaves_out_older_orphans(spark, tmp_path):
     assert values(loading.import_report(catalog), "entry_count", "member_count", "total_bytes") == [(2, 0, 2)]
 
 
+def test_libraries_are_stored_one_after_another(spark, tmp_path):
+    write(tmp_path, "e.csv", SOUND)
+    write_requests(tmp_path, *(f"{number},disk,/r,,e.csv," for number in range(12)))
+    catalog = create_catalog(spark, tmp_path / "catalog")
+    with settings(spark, AS_IF_HUGE):
+        loading.load_imports(catalog, loading.read_inbox(spark, tmp_path))
+    stored = values(catalog.entries.select("_metadata.file_name", "library_id"), "file_name", "library_id")
+    assert len(dict(stored)) > 1 and [key for _, key in stored] == sorted(key for _, key in stored)
+
+
 def test_requests_that_share_an_id_are_refused(spark, catalog, tmp_path):
     write(tmp_path, "e.csv", SOUND)
     write_requests(tmp_path, "1,one,/r,,e.csv,", "1,other,/s,,e.csv,")
