@@ -131,7 +131,7 @@ def _is_declared_furniture(element: Element) -> bool:
 def _select(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
     """Which elements belong to the article."""
     best_below = _best_below(elements, trees)
-    path = [best_below[0]]
+    path = [best_below[_scope(elements, trees, best_below)]]
     while path[-1]:
         path.append(elements[path[-1]].parent)
     threshold = min(trees[position].density for position in path)
@@ -146,6 +146,21 @@ def _select(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
     return is_content
 
 
+def _scope(elements: list[Element], trees: list[_Subtree], best_below: list[int]) -> int:
+    """Where to look for the heart: the body, unless the page declares a main part or an article that is no teaser."""
+
+    def best_sum(position: int) -> float:
+        return trees[best_below[position]].density_sum
+
+    declared = [
+        position
+        for position, (element, tree) in enumerate(zip(elements, trees))
+        if element.tag in ("article", "main") and not tree.is_furniture
+        if tree.has_main or tree.has_title or best_sum(position) >= _MIN_SUM_SHARE * best_sum(0)
+    ]
+    return max(declared, key=best_sum, default=0)
+
+
 def _has_no_prose(element: Element, trees: list[_Subtree]) -> bool:
     """Whether the unlinked children hold less than a sentence, such as the heading of a list of links."""
     return sum(trees[child].chars for child in element.children if not trees[child].link_chars) < 40
@@ -164,10 +179,10 @@ def _best_below(elements: list[Element], trees: list[_Subtree]) -> list[int]:
 def _dense_subtrees(
     elements: list[Element], trees: list[_Subtree], best_below: list[int], path: list[int], threshold: float
 ) -> set[int]:
-    """The best subtree, the headings and paragraphs beside it, and the best of each branch that meets the threshold."""
+    """The best subtree, the running text beside it, and the best of each branch that meets the threshold."""
     heart, chosen = path[0], {path[0]}
-    if len(path) > 2:
-        chosen.update(sibling for sibling in elements[path[1]].children if elements[sibling].tag in PARAGRAPHS)
+    if len(path) > 2 and elements[heart].tag != "main":
+        chosen.update(other for other in elements[path[1]].children if _continues(elements[other], elements[heart]))
     waiting = [next((position for position in path if elements[position].tag == "main"), 0)]
     while waiting:
         position = waiting.pop()
@@ -176,3 +191,10 @@ def _dense_subtrees(
                 chosen.add(best_below[position])
             waiting.extend(elements[position].children)
     return chosen
+
+
+def _continues(sibling: Element, heart: Element) -> bool:
+    """Boxes of the layout are told apart by their attributes. Any other element is part of the running text."""
+    return sibling.tag not in ("div", "td", "tr", "section") or (
+        sibling.attribute_text == heart.attribute_text and (bool(heart.attribute_text) or heart.tag == "section")
+    )

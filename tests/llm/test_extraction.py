@@ -19,6 +19,8 @@ LAYOUTS = {
     "nested": f"<div><div>{LINKS}</div><div><h1>Title</h1><div>{BODY}<div><h3>More</h3>{LINKS}</div></div></div></div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{'<br><br>'.join(PARAGRAPHS)}<tr><td>Imprint</table>",
     "semantic": f"<header>Site</header><article><h1>Title</h1>{IN_SECTIONS}<aside>{BODY}</aside></article><footer>x",
+    "sections": f"<div>{LINKS}</div><div><h1>Title</h1>{IN_SECTIONS}{LINKS}</div><div>Buy now</div>",
+    "teasers": f"<div><h1>Title</h1>{BODY}</div>" + f"<article><h2>Next</h2><p>{prose(RNG, 9)}</article>" * 3,
     "long comments": f'<main><div><h1>Title</h1>{BODY}</div><div id="readerComments">{COMMENTS}</div></main>',
     "wrapped": f'<form><div class="has-sidebar"><h1>Title</h1>{BODY}<div class="sidebar">Tags</div></div></form>',
     "interrupted": f'<div><h1>Title</h1><p class="ad">Buy</p><p hidden>x</p>{BODY}<form>Mail <input></form></div>',
@@ -38,6 +40,7 @@ def test_the_article_is_recovered_exactly(layout):
         ('<p title="a>b">see <a href="/x">this</a> page<!-- <p>no</p> --></p></div></b>', "see this page"),
         ("just text", "just text"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
+        ("<div>A notice of far more words than the text</div><article><h1>Hi</h1><p>Ho</article>", "Hi|Ho"),
         ("<p>kept<script>never closed", "kept"),
         ("<div><p>one text</p></div><div><p>two text</p></div>", "one text|two text"),
         pytest.param("<p>&#" + "9" * 5000 + ";", "\ufffd", id="endless reference"),
