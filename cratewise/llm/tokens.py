@@ -44,6 +44,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
                 for part, ids, counts in encoder.encode(batch["text"][block]):
                     ended = np.insert(ids, np.cumsum(counts), end_id)
                     yield _pieces(batch["doc_id"][block][part], ended, counts + 1, max_length)
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text")).mapInArrow(cut, _PIECES)
 
@@ -77,12 +78,15 @@ class _Encoder:
                 yield part, np.fromiter(chain(*encoded), np.uint32), np.array([len(ids) for ids in encoded])
             return
         words, word_bounds = zip(*(_cut_between_tokens(texts[part]) for part in parts))
-        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        ids, id_bounds = self._encode_words(words.dictionary)
-        codes = np.split(words.indices.to_numpy(), np.cumsum([bounds[-1] for bounds in word_bounds]))
-        for part, part_codes, bounds in zip(parts, codes, word_bounds):
-            starts = id_bounds[part_codes]
-            lengths = id_bounds[part_codes + 1] - starts
+        vocabulary = pa.concat_arrays([own.dictionary for own in words]).dictionary_encode()
+        # Arrow would keep the memory of its hash tables for the life of the worker.
+        pa.default_memory_pool().release_unused()
+        ids, id_bounds = self._encode_words(vocabulary.dictionary)
+        places = np.split(vocabulary.indices.to_numpy(), np.cumsum([len(own.dictionary) for own in words]))
+        for part, own, own_places, bounds in zip(parts, words, places, word_bounds):
+            codes = own_places[own.indices.to_numpy()]
+            starts = id_bounds[codes]
+            lengths = id_bounds[codes + 1] - starts
             yield part, ids[ranges(starts, lengths)], np.diff(bounds_of(lengths)[bounds])
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +113,7 @@ def _byte_level_token_sizes(definition: dict) -> np.ndarray | None:
     return sizes
 
 
-def _cut_between_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_between_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts only where no token can reach across, and return the words with the bounds between texts.
 
     That is before white space that follows something else, and between a letter and a full stop or comma.
@@ -122,4 +126,4 @@ def _cut_between_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, bounds)
+    return words.dictionary_encode(), np.searchsorted(cuts, bounds)
