@@ -34,6 +34,7 @@ _QUOTED = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED}"|(?!"))[^,]*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
 _LINE = columns(file="string", line_no="long", line="string", block="long")
+_EMPTY_LINES = ["", "\r"]
 _PIECE = ["file", "piece"]
 
 
@@ -46,7 +47,7 @@ def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     file = F.struct(*sources.drop("text").columns).alias("file")
     split = F.posexplode(F.split(F.regexp_replace("text", "\\A\ufeff", ""), "\n")).alias("line_no", "line")
-    records = _parse(sources.select(file, split, F.lit(0).alias("block")), fields)
+    records, _ = _parse(sources.select(file, split, F.lit(0).alias("block")), fields)
     return materialize(records.select("file.*", *records.columns[1:]))
 
 
@@ -59,19 +60,20 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     locations = _locations(spark, [row.path for row in sources.select("path").distinct().collect()])
     errors: dict[str, str | None] = {}
     try:
-        records = _parse_files(spark, set(locations.values()), fields)
+        records, counts = _parse(_read_lines(spark, set(locations.values())), fields)
     except (AnalysisException, Py4JJavaError):
         # Opening every file from the driver is slow, so it waits until there is a reason.
         errors = {location: SharedPath(spark, location).read_error() for location in set(locations.values())}
         if not any(errors.values()):
             raise
-        records = _parse_files(spark, {location for location, error in errors.items() if not error}, fields)
+        records, counts = _parse(_read_lines(spark, {location for location in errors if not errors[location]}), fields)
 
     named = [(path, location, errors.get(location) or _hidden_error(location)) for path, location in locations.items()]
     named = sources.join(small_frame(spark, named, columns(path="string", location="string", error="string")), "path")
-    folder = F.when(F.col("file").endswith(".csv"), F.regexp_replace("file", r"/[^/]*\z", ""))
-    counts = records.groupBy("file").count().withColumn("location", F.explode(F.array("file", folder)))
-    earlier = F.sum("count").over(Window.partitionBy("location").orderBy("file")) - F.col("count")
+    file = F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), r"\A(\w+:)///", "$1/")
+    folder = F.when(file.endswith(".csv"), F.regexp_replace(file, r"/[^/]*\z", ""))
+    counts = counts.withColumn("location", F.explode(F.array_compact(F.array(file, folder))))
+    earlier = F.sum("count").over(Window.partitionBy("location").orderBy(file)) - F.col("count")
     parts = counts.withColumn("earlier", earlier).join(named, "location").select("file", *keys, "earlier")
     read = lookup(records, materialize(parts), ["file"]).withColumn("record_no", F.col("record_no") + F.col("earlier"))
     failed = named.dropna(subset="error").select(*keys, F.lit(1).alias("record_no"), F.col("error").alias("read_error"))
@@ -111,23 +113,23 @@ def _hidden_error(location: str) -> str | None:
     return None
 
 
-def _parse_files(spark: SparkSession, locations: set[str], fields: Sequence[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, locations: set[str]) -> DataFrame:
     if not locations:
-        return _parse(small_frame(spark, [], _LINE), fields)
+        return small_frame(spark, [], _LINE)
     text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text([*map(literal_path, sorted(locations))])
-    lines = text.select(
+    return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("block"),
     )
-    plain_path = F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), r"\A(\w+:)///", "$1/")
-    return materialize(_parse(lines, fields).withColumn("file", plain_path))
 
 
-def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Turn each ``file``'s lines, which are ordered by ``block`` and ``line_no``, into records of named fields."""
-    records = _whole_records(_place_lines(lines))
+def _parse(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The records of each ``file``'s lines, which are ordered by ``block`` and ``line_no``, and their ``count``."""
+    traced = materialize(_trace_pieces(lines))
+    pieces = materialize(_settle_pieces(traced))
+    records = _whole_records(lookup(traced, pieces, _PIECE))
     text = F.col("text")
     plain_cells, any_cells = F.split(text, ","), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
     cells = F.when(text.contains('"'), F.transform(any_cells, _unquoted)).otherwise(plain_cells)
@@ -138,7 +140,7 @@ def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     headers = materialize(split.where("record_no = 0").select("file", places.alias("places")))
     values = (f"nullif(try_element_at(cells, places[{at}]), '') AS `{name}`" for at, name in enumerate(fields))
     described = lookup(split.where("record_no > 0 OR read_error IS NOT NULL"), headers, ["file"])
-    return described.selectExpr("file", "record_no", "read_error", *values)
+    return described.selectExpr("file", "record_no", "read_error", *values), pieces.select("file", "count").distinct()
 
 
 def _unquoted(cell: Column) -> Column:
@@ -146,8 +148,8 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
-def _place_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, from 0 for the header, and say whether it is all of it. Empty lines go.
+def _trace_pieces(lines: DataFrame) -> DataFrame:
+    """Add the state in which each line ``begins`` and ``ends``, and the ``records`` begun so far in its piece.
 
     A state is 0 outside quotes and 1 inside. An array of two holds a value for each state in which its piece may begin.
     """
@@ -160,24 +162,29 @@ def _place_lines(lines: DataFrame) -> DataFrame:
     in_piece = Window.partitionBy(*_PIECE).orderBy("line_no")
     ended = moved.withColumn("ends", _chained("move", in_piece))
     begun = ended.withColumn("begins", F.coalesce(F.lag("ends").over(in_piece), F.lit(list(states))))
-    is_empty = line.isin("", "\r")
+    is_empty = line.isin(_EMPTY_LINES)
     counts = [F.count_if((F.col("begins")[state] == 0) & ~is_empty).over(in_piece) for state in states]
-    counted = materialize(begun.select(*_PIECE, "line_no", "line", "begins", "ends", F.array(*counts).alias("records")))
+    return begun.select(*_PIECE, "line_no", "line", "begins", "ends", F.array(*counts).alias("records"))
 
-    last_lines = counted.groupBy(*_PIECE).agg(F.max(F.struct("line_no", "ends", "records")).alias("last"))
+
+def _settle_pieces(traced: DataFrame) -> DataFrame:
+    """The ``state`` in which each piece really begins and the records ``before`` it, with its file's ``count``.
+
+    The windows hold one row per piece, which even for a terabyte is some ten thousand rows.
+    """
+    last_lines = traced.groupBy(*_PIECE).agg(F.max(F.struct("line_no", "ends", "records")).alias("last"))
     in_file = Window.partitionBy("file").orderBy("piece")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     settled = last_lines.withColumn("leaves", _chained("last.ends", in_file)[0])
     settled = settled.withColumn("state", F.lag("leaves", 1, 0).over(in_file))
-    state = F.col("state")
-    own = F.col("last.records")[state]
-    cut_off = F.when(F.last("leaves").over(whole_file) == 1, F.sum(own).over(whole_file) - 1)
-    settled = settled.select(*_PIECE, state, (F.sum(own).over(in_file) - own).alias("before"), cut_off.alias("cut_off"))
-
-    begins, ends = F.col("begins")[state], F.col("ends")[state]
-    record_no = F.col("before") + F.col("records")[state] - 1
-    placed = lookup(counted, materialize(settled), _PIECE).where((begins == 1) | ~is_empty)
-    return placed.withColumns({"record_no": record_no, "is_whole": begins + ends == 0})
+    own = F.col("last.records")[F.col("state")]
+    return settled.select(
+        *_PIECE,
+        "state",
+        (F.sum(own).over(in_file) - own).alias("before"),
+        F.greatest(F.sum(own).over(whole_file) - 1, F.lit(0)).alias("count"),
+        (F.last("leaves").over(whole_file) == 1).alias("is_cut_off"),
+    )
 
 
 def _chained(move: str, in_order: WindowSpec) -> Column:
@@ -188,9 +195,13 @@ def _chained(move: str, in_order: WindowSpec) -> Column:
     return F.array(*(((F.coalesce(last_set, F.lit(state)) + flips) % 2).cast("int") for state in (0, 1)))
 
 
-def _whole_records(placed: DataFrame) -> DataFrame:
-    """The ``text`` of each record. It is NULL for one that is cut off, which may have swallowed most of its file."""
-    part = F.when(~F.col("record_no").eqNullSafe(F.col("cut_off")), F.struct("piece", "line_no", "line"))
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each record, numbered from 0 for the header. A last one that is cut off inside quotes is NULL,
+    since it may have swallowed most of its file."""
+    begins, ends, begun = (F.col(name)[F.col("state")] for name in ("begins", "ends", "records"))
+    placed = lines.where((begins == 1) | ~F.col("line").isin(_EMPTY_LINES))
+    placed = placed.withColumns({"record_no": F.col("before") + begun - 1, "is_whole": begins + ends == 0})
+    part = F.when(F.expr("NOT is_cut_off OR record_no < count"), F.struct("piece", "line_no", "line"))
     joined = F.nullif(F.array_join(F.sort_array(F.collect_list(part))["line"], "\n"), F.lit(""))
     long_records = placed.where("NOT is_whole").groupBy("file", "record_no").agg(joined)
     records = placed.where("is_whole").select("file", "record_no", "line").union(long_records)
