@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.algorithms.skew import lookup, per_group
+from cratewise.algorithms.sequences import row_numbers, running_totals
+from cratewise.algorithms.skew import lookup
 from cratewise.llm.frames import private_name, with_fields
 from cratewise.workspace import materialize
 
@@ -26,7 +27,7 @@ _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Turn each history into intervals that don't overlap, numbered by ``version`` from 1.
+    """Turn each history into intervals that don't overlap. ``interval_no`` counts them by list, pattern and time.
 
     An entry holds from ``valid_from``, inclusive, to ``valid_to``: its expiry or the next entry of that list and
     pattern, or NULL if neither comes. At one instant ``block`` beats ``allow`` beats ``remove``, and then the later
@@ -43,12 +44,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     strongest = F.max(F.struct("strength", F.isnull("expires_at"), "expires_at", "action")).alias("entry")
     dated = usable.where("strength > 0 AND valid_from IS NOT NULL").groupBy(*_HISTORY, "valid_from").agg(strongest)
-    numbered = materialize(
-        per_group(materialize(dated), _HISTORY, lambda part, groups: groups.number(part, ["valid_from"], "version"))
-    )
-    successors = numbered.selectExpr(*_HISTORY, "version - 1 AS version", "valid_from AS replaced_at")
-    return lookup(numbered, successors, [*_HISTORY, "version"], "left").selectExpr(
-        *_HISTORY, "version", "entry.action", "valid_from", "least(entry.expires_at, replaced_at) AS valid_to"
+    numbered = row_numbers(dated, [], [*_HISTORY, "valid_from"], "interval_no")
+    successors = numbered.selectExpr(*_HISTORY, "interval_no - 1 AS interval_no", "valid_from AS replaced_at")
+    return lookup(numbered, successors, [*_HISTORY, "interval_no"], "left").selectExpr(
+        *_HISTORY, "interval_no", "entry.action", "valid_from", "least(entry.expires_at, replaced_at) AS valid_to"
     )
 
 
@@ -87,24 +86,22 @@ def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     n_segments = F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(depths[1] or 0))))
     pattern = _pattern(F.slice("labels", -F.col("n_labels"), F.col("n_labels")), F.slice("segments", 1, "n_segments"))
     covering = parsed.withColumn("n_labels", n_labels).withColumn("n_segments", n_segments)
-    histories = materialize(intervals.where("version = 1").select(*_HISTORY))
+    histories = materialize(intervals.select(*_HISTORY).distinct())
     return lookup(covering.select("capture", pattern.alias("pattern")), histories, ["pattern"]).distinct()
 
 
 def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each probe with the interval of its history that contains its time, if that one blocks or allows.
 
-    Probes and interval starts are merged into one timeline per history, where the number of starts so far is the
-    version in force. So no probe meets a second interval, and a hot history is sorted by range over many tasks.
+    Probes and interval starts are sorted together by history and time, so the count of starts before a probe is the
+    number of the only interval that can contain it. The sort is by range, which spreads a hot host over many tasks.
     """
     starts = intervals.selectExpr(*_HISTORY, "valid_from AS at", "1 AS is_start")
     asked = probes.selectExpr(*_HISTORY, "capture.at", "0 AS is_start", "capture")
     timeline = materialize(asked.unionByName(starts, allowMissingColumns=True))
-    order = ["at", F.desc("is_start")]
-    versioned = per_group(
-        timeline, _HISTORY, lambda part, groups: groups.running_totals(part, order, version=F.col("is_start"))
-    )
-    in_force = lookup(versioned.where("is_start = 0"), intervals, [*_HISTORY, "version"])
+    order = [*_HISTORY, "at", F.desc("is_start"), "capture"]
+    counted = running_totals(timeline, [], order, interval_no=F.col("is_start"))
+    in_force = lookup(counted.where("is_start = 0"), intervals, [*_HISTORY, "interval_no"])
     return in_force.where("action != 'remove' AND (valid_to IS NULL OR at < valid_to)")
 
 
