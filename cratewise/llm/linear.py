@@ -1,7 +1,7 @@
 """Logistic regression over a few measurements of a text and its hashed words.
 
-Executors reduce a bounded sample of texts to features, the driver fits those, and the weights, which are of fixed size,
-are broadcast for scoring.
+Executors reduce a bounded sample of texts to features, which are collected and fitted. The weights are of fixed size
+and are broadcast for scoring.
 """
 
 from __future__ import annotations
