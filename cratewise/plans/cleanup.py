@@ -103,6 +103,10 @@ def new_plan_marks(catalog: Catalog, source: str | None = None) -> dict[str, obj
     return {"plan_source": source, "plan_version": catalog.version + 1}
 
 
+def _belongs_to_plan(catalog: Catalog, table: str) -> bool:
+    return table in catalog and catalog.describe(table).version > catalog.marks.get("plan_version", 0)
+
+
 def _commit_plan(catalog: Catalog, policy: CleanupPolicy, source: str | None) -> DataFrame:
     with scratch_scope(catalog.spark):
         plan = policy.plan(catalog.entries, catalog.libraries)
@@ -131,7 +135,7 @@ def merge_decisions(catalog: Catalog, actions: DataFrame) -> DataFrame:
     ``decisions`` keeps the latest one per entry for this plan, so a log may be merged in any pieces and order.
     """
     latest = approvals.latest_decisions(actions)
-    if "decisions" in catalog and catalog.describe("decisions").version > catalog.marks.get("plan_version", 0):
+    if _belongs_to_plan(catalog, "decisions"):
         latest = approvals.latest_decisions(latest.unionByName(catalog.read("decisions")))
     decisions = catalog.stage("decisions", latest)
     catalog.commit(
@@ -173,7 +177,7 @@ def export_deletion_lists(catalog: Catalog, sightings: DataFrame) -> DataFrame:
     with scratch_scope(catalog.spark):
         plan, deleted = catalog.plan, outcomes.deleted_entries(_deletion_events(catalog)).select("entry_id")
         bereft = lookup(plan, deleted.toDF("keeper_entry_id"), ["keeper_entry_id"], "left_semi").select("entry_id")
-        doubted = integrity.plan_violations(plan, catalog.entries).select("entry_id").union(deleted).union(bereft)
+        doubted = _disproved(catalog, integrity.plan_violations(plan, catalog.entries)).union(deleted).union(bereft)
         changes = rescan_changes(catalog.entries, sightings)
         checked = catalog.stage("plan_recheck", outcomes.plan_recheck(plan, changes, doubted))
     catalog.commit(checked, _deletion_lists(checked.read(catalog.spark).where("verdict = 'safe'")))
@@ -194,7 +198,8 @@ def release_deletions(catalog: Catalog, sightings: DataFrame, sep: str | None =
         rotten = silent_corruption(catalog.entries, sightings).select("entry_id")
         suspects = lookup(plan, unreadable, FILE, "left_semi").select("entry_id").union(rotten)
         deleted = outcomes.deleted_entries(_deletion_events(catalog))
-        judged = outcomes.deletion_states(plan, violations.read(catalog.spark), suspects, deleted, sightings)
+        disproved = _disproved(catalog, violations.read(catalog.spark))
+        judged = outcomes.deletion_states(plan, disproved, suspects, deleted, sightings)
         staged = catalog.stage("deletion_states", judged)
     states = staged.read(catalog.spark)
     held_back = Export("held_back", states.where("state IN ('keeper_deleted', 'unsafe', 'unverified')"))
@@ -202,6 +207,15 @@ def release_deletions(catalog: Catalog, sightings: DataFrame, sep: str | None =
     return catalog.read("deletion_states")
 
 
+def _disproved(catalog: Catalog, violations: DataFrame) -> DataFrame:
+    """The entries with a violation, and those for which a comparison on disk found no identical keeper."""
+    entries = violations.select("entry_id")
+    if _belongs_to_plan(catalog, "copy_verdicts"):
+        failed = catalog.read("copy_verdicts").where("verdict IN ('different', 'keeper_unavailable')")
+        entries = entries.union(failed.select("entry_id"))
+    return entries
+
+
 def _deletion_lists(rows: DataFrame) -> Export:
     lists = rows.select("entry_id", "full_path", "keeper_path", "bytes_to_free", "library_id")
     return Export("deletion_lists", lists.hint("rebalance", "library_id"), ["library_id"])

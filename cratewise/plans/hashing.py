@@ -62,7 +62,8 @@ def verify_copies(catalog: Catalog, mount: str = "") -> DataFrame:
     """Compare every copy that the stored plan flags with its keeper on disk, whatever the catalog says about them.
 
     The ``verdict`` is ``copy_unavailable``, ``keeper_unavailable``, ``different`` or ``identical``. All verdicts go
-    to ``copy_verdicts``, and those that need a look to the CSV ``unproven_copies``.
+    to ``copy_verdicts``, and those that need a look to the CSV ``unproven_copies``. From then on, a copy that was
+    found without an identical keeper stays off this plan's deletion lists.
     """
     flagged = catalog.plan.where("delete_flag = 1")
     pairs = flagged.select("entry_id", "full_path", "keeper_entry_id", "keeper_path", *CONTENT)

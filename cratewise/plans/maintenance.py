@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cratewise.algorithms.sequences import assign_ids
 from cratewise.functions.catalog import ARCHIVE, is_file
 from cratewise.operators import integrity, members
+from cratewise.plans.cleanup import new_plan_marks
 from cratewise.schemas import CATALOG_TABLES, columns
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.hadoop import literal_path
@@ -33,7 +34,8 @@ def reset_catalog(catalog: Catalog, library_ids: Sequence[int] | None = None) ->
     else:
         doomed = small_frame(catalog.spark, zip(library_ids), columns(library_id="long"))
         changes = [*_without_libraries(doomed), *(Merge(table, drop=doomed) for table in records)]
-    catalog.commit(*changes, *plans, marks={"last_ids": catalog.last_ids(), "loaded_index": None})
+    marks = {"last_ids": catalog.last_ids(), "loaded_index": None, **new_plan_marks(catalog)}
+    catalog.commit(*changes, *plans, marks=marks)
 
 
 def _emptied(catalog: Catalog, table: str) -> Change:

@@ -54,7 +54,7 @@ def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
 def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The same for the column ``path``: a file, or a folder whose ``.csv`` files continue one another by name.
 
-    A path that can't be read gives one row with ``read_error``. As with any file source, the driver holds the paths.
+    A path that can't be read gives one row with ``read_error``. As for any file source, the paths are collected.
     """
     spark, keys = sources.sparkSession, sources.drop("path").columns
     locations = _locations(spark, [row.path for row in sources.select("path").distinct().collect()])
@@ -62,7 +62,7 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     try:
         records, counts = _parse(_read_lines(spark, set(locations.values())), fields)
     except (AnalysisException, Py4JJavaError):
-        # Opening every file from the driver is slow, so it waits until there is a reason.
+        # Opening the files one by one is slow, so it waits until there is a reason.
         errors = {location: SharedPath(spark, location).read_error() for location in set(locations.values())}
         if not any(errors.values()):
             raise

@@ -8,7 +8,7 @@ import pytest
 from cratewise.operators import duplicates
 from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.preferences import Preference
-from cratewise.plans import cleanup, combining, maintenance, refreshing
+from cratewise.plans import cleanup, combining, hashing, maintenance, refreshing
 from cratewise.plans.cleanup import CleanupPolicy
 from cratewise.sources import known_files
 from cratewise.sources.tasks import READ_CHUNK_BYTES
@@ -53,6 +53,14 @@ def test_a_deleted_keeper_takes_its_copy_off_the_lists(spark, catalog):
     assert values(cleanup.export_deletion_lists(catalog, seen), "verdict") == ["unsafe"]
 
 
+def test_a_copy_that_differs_on_disk_stays_off_the_lists(spark, catalog, tmp_path):
+    (tmp_path / "aa").mkdir()
+    for name in "ab":
+        (tmp_path / "aa" / name).write_text(name)
+    assert values(hashing.verify_copies(catalog, str(tmp_path)), "verdict") == ["different"]
+    assert values(cleanup.release_deletions(catalog, sightings(spark, KEEPER, COPY)), "state") == ["unsafe"]
+
+
 def test_a_reset_withdraws_the_lists(spark, catalog):
     cleanup.export_deletion_lists(catalog, sightings(spark, KEEPER, COPY))
     maintenance.reset_catalog(catalog, [1])
