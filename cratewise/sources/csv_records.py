@@ -28,14 +28,15 @@ from cratewise.sources.hadoop import SharedPath, literal_path
 from cratewise.workspace import materialize, small_frame
 
 PIECE_LINES_SETTING = "spark.cratewise.csvPieceLines"
-DEFAULT_PIECE_LINES = 200_000
+DEFAULT_PIECE_LINES = 20_000
 
 _QUOTED = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED}"|(?!"))[^,]*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
 _LINE = columns(file="string", line_no="long", line="string", block="long")
 _EMPTY_LINES = ["", "\r"]
-_PIECE = ["file", "piece"]
+_PIECE = ["file", "block", "piece"]
+_STATES = ("outside", "inside")
 
 
 def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -47,8 +48,9 @@ def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     file = F.struct(*sources.drop("text").columns).alias("file")
     split = F.posexplode(F.split(F.regexp_replace("text", "\\A\ufeff", ""), "\n")).alias("line_no", "line")
-    records, _ = _parse(sources.select(file, split, F.lit(0).alias("block")), fields)
-    return materialize(records.select("file.*", *records.columns[1:]))
+    records = _parse(sources.select(file, split, F.lit(0).alias("block")))
+    headers = _headers(records, fields).withColumn("earlier", F.lit(0))
+    return materialize(_by_header(records, headers, ["file.*"], fields))
 
 
 def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -60,24 +62,23 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     locations = _locations(spark, [row.path for row in sources.select("path").distinct().collect()])
     errors: dict[str, str | None] = {}
     try:
-        records, counts = _parse(_read_lines(spark, set(locations.values())), fields)
+        records = _parse(_read_lines(spark, set(locations.values())))
     except (AnalysisException, Py4JJavaError):
         # Opening the files one by one is slow, so it waits until there is a reason.
         errors = {location: SharedPath(spark, location).read_error() for location in set(locations.values())}
         if not any(errors.values()):
             raise
-        records, counts = _parse(_read_lines(spark, {location for location in errors if not errors[location]}), fields)
+        records = _parse(_read_lines(spark, {location for location in errors if not errors[location]}))
 
     named = [(path, location, errors.get(location) or _hidden_error(location)) for path, location in locations.items()]
     named = sources.join(small_frame(spark, named, columns(path="string", location="string", error="string")), "path")
     file = F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), r"\A(\w+:)///", "$1/")
     folder = F.when(file.endswith(".csv"), F.regexp_replace(file, r"/[^/]*\z", ""))
-    counts = counts.withColumn("location", F.explode(F.array_compact(F.array(file, folder))))
+    parts = _headers(records, fields).withColumn("location", F.explode(F.array_compact(F.array(file, folder))))
     earlier = F.sum("count").over(Window.partitionBy("location").orderBy(file)) - F.col("count")
-    parts = counts.withColumn("earlier", earlier).join(named, "location").select("file", *keys, "earlier")
-    read = lookup(records, materialize(parts), ["file"]).withColumn("record_no", F.col("record_no") + F.col("earlier"))
+    parts = parts.withColumn("earlier", earlier).join(named, "location").select("file", "places", "earlier", *keys)
     failed = named.dropna(subset="error").select(*keys, F.lit(1).alias("record_no"), F.col("error").alias("read_error"))
-    return materialize(read.select(*keys, *records.columns[1:]).unionByName(failed, allowMissingColumns=True))
+    return materialize(_by_header(records, parts, keys, fields).unionByName(failed, allowMissingColumns=True))
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -125,22 +126,28 @@ def _read_lines(spark: SparkSession, locations: set[str]) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The records of each ``file``'s lines, which are ordered by ``block`` and ``line_no``, and their ``count``."""
+def _parse(lines: DataFrame) -> DataFrame:
+    """The records of each ``file``'s lines, which are ordered by ``block`` and ``line_no``, as ``cells``."""
     traced = materialize(_trace_pieces(lines))
-    pieces = materialize(_settle_pieces(traced))
-    records = _whole_records(lookup(traced, pieces, _PIECE))
+    records = _whole_records(lookup(traced, materialize(_settle_pieces(traced)), _PIECE))
     text = F.col("text")
     plain_cells, any_cells = F.split(text, ","), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
     cells = F.when(text.contains('"'), F.transform(any_cells, _unquoted)).otherwise(plain_cells)
     error = F.when(text.isNull(), "The file ends inside a quoted value").when(~F.is_valid_utf8(text), "Not valid UTF-8")
-    split = records.select("file", "record_no", error.alias("read_error"), F.when(error.isNull(), cells).alias("cells"))
+    return records.withColumns({"read_error": error, "cells": F.when(error.isNull(), cells)})
 
+
+def _headers(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each ``file`` with the ``places`` of the fields in it and its ``count`` of records."""
     places = F.array(*(F.nullif(F.array_position("cells", name), F.lit(0)).cast("int") for name in fields))
-    headers = materialize(split.where("record_no = 0").select("file", places.alias("places")))
-    values = (f"nullif(try_element_at(cells, places[{at}]), '') AS `{name}`" for at, name in enumerate(fields))
-    described = lookup(split.where("record_no > 0 OR read_error IS NOT NULL"), headers, ["file"])
-    return described.selectExpr("file", "record_no", "read_error", *values), pieces.select("file", "count").distinct()
+    return records.where("record_no = 0").select("file", places.alias("places"), "count")
+
+
+def _by_header(records: DataFrame, headers: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Name the cells of the records, and number these on from the ``earlier`` ones of their source."""
+    values = (F.expr(f"nullif(try_element_at(cells, places[{at}]), '')").alias(name) for at, name in enumerate(fields))
+    described = lookup(records.where("record_no > 0 OR read_error IS NOT NULL"), materialize(headers), ["file"])
+    return described.select(*keys, (F.col("record_no") + F.col("earlier")).alias("record_no"), "read_error", *values)
 
 
 def _unquoted(cell: Column) -> Column:
@@ -151,58 +158,68 @@ def _unquoted(cell: Column) -> Column:
 def _trace_pieces(lines: DataFrame) -> DataFrame:
     """Add the state in which each line ``begins`` and ``ends``, and the ``records`` begun so far in its piece.
 
-    A state is 0 outside quotes and 1 inside. An array of two holds a value for each state in which its piece may begin.
+    A state is 0 outside quotes and 1 inside. Each of these columns comes twice, with the suffixes ``_outside`` and
+    ``_inside``, for the two states in which the piece may begin.
     """
     piece_lines = int(lines.sparkSession.conf.get(PIECE_LINES_SETTING, str(DEFAULT_PIECE_LINES)))
-    pieces = lines.withColumn("piece", F.expr(f"struct(block, line_no DIV {piece_lines})")).repartition(*_PIECE)
-    line, states = F.col("line"), (0, 1)
-    with_quotes = F.array(*(flag(text.rlike(_ENDS_INSIDE_QUOTES)) for text in (line, F.concat(F.lit('"'), line))))
-    moved = pieces.withColumn("move", F.when(line.contains('"'), with_quotes).otherwise(F.lit(list(states))))
-
+    pieces = lines.withColumn("piece", F.expr(f"line_no DIV {piece_lines}")).repartition(*_PIECE)
     in_piece = Window.partitionBy(*_PIECE).orderBy("line_no")
-    ended = moved.withColumn("ends", _chained("move", in_piece))
-    begun = ended.withColumn("begins", F.coalesce(F.lag("ends").over(in_piece), F.lit(list(states))))
-    is_empty = line.isin(_EMPTY_LINES)
-    counts = [F.count_if((F.col("begins")[state] == 0) & ~is_empty).over(in_piece) for state in states]
-    return begun.select(*_PIECE, "line_no", "line", "begins", "ends", F.array(*counts).alias("records"))
+    line, traced = F.col("line"), {}
+    moves = {
+        f"move_{name}": F.when(line.contains('"'), flag(text.rlike(_ENDS_INSIDE_QUOTES))).otherwise(state)
+        for state, (name, text) in enumerate(zip(_STATES, (line, F.concat(F.lit('"'), line))))
+    }
+    begun = _with_begins(pieces.withColumns(moves), "move", in_piece)
+    for name in _STATES:
+        starts_record = (F.col(f"begins_{name}") == 0) & ~line.isin(_EMPTY_LINES)
+        traced[f"records_{name}"] = F.count_if(starts_record).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+        traced[f"ends_{name}"] = _given(f"begins_{name}", "move")
+    traced["is_last"] = F.lead("line_no").over(in_piece).isNull()
+    return begun.withColumns(traced).drop(*moves)
 
 
 def _settle_pieces(traced: DataFrame) -> DataFrame:
     """The ``state`` in which each piece really begins and the records ``before`` it, with its file's ``count``.
 
-    The windows hold one row per piece, which even for a terabyte is some ten thousand rows.
+    The windows hold one row per piece, which even for a terabyte is some hundred thousand rows.
     """
-    last_lines = traced.groupBy(*_PIECE).agg(F.max(F.struct("line_no", "ends", "records")).alias("last"))
-    in_file = Window.partitionBy("file").orderBy("piece")
+    in_file = Window.partitionBy("file").orderBy("block", "piece")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    settled = last_lines.withColumn("leaves", _chained("last.ends", in_file)[0])
-    settled = settled.withColumn("state", F.lag("leaves", 1, 0).over(in_file))
-    own = F.col("last.records")[F.col("state")]
+    settled = _with_begins(traced.where("is_last"), "ends", in_file).withColumn("state", F.col("begins_outside"))
+    own = _given("state", "records")
     return settled.select(
         *_PIECE,
         "state",
         (F.sum(own).over(in_file) - own).alias("before"),
         F.greatest(F.sum(own).over(whole_file) - 1, F.lit(0)).alias("count"),
-        (F.last("leaves").over(whole_file) == 1).alias("is_cut_off"),
+        (F.last(_given("state", "ends")).over(whole_file) == 1).alias("is_cut_off"),
     )
 
 
-def _chained(move: str, in_order: WindowSpec) -> Column:
-    """The state after all moves so far. A move either sets the state, or keeps it, or flips it."""
-    from_outside, from_inside = F.col(move)[0], F.col(move)[1]
-    flips = F.count_if(from_outside > from_inside).over(in_order)
-    last_set = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True).over(in_order)
-    return F.array(*(((F.coalesce(last_set, F.lit(state)) + flips) % 2).cast("int") for state in (0, 1)))
+def _with_begins(rows: DataFrame, move: str, in_order: WindowSpec) -> DataFrame:
+    """Set ``begins`` to the state after the moves of all earlier rows. A move sets the state, keeps it or flips it."""
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = (F.col(f"{move}_{name}") for name in _STATES)
+    flips = F.col("flips")
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True).over(earlier)
+    counted = rows.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+    begins = {f"begins_{name}": (F.coalesce("set", F.lit(state)) + flips) % 2 for state, name in enumerate(_STATES)}
+    return counted.withColumn("set", last_set).withColumns(begins).drop("flips", "set")
+
+
+def _given(state: str, column: str) -> Column:
+    """Of the two versions of ``column``, the one for the state that the column ``state`` holds."""
+    return F.expr(f"IF({state} = 0, {column}_outside, {column}_inside)")
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
     """The ``text`` of each record, numbered from 0 for the header. A last one that is cut off inside quotes is NULL,
     since it may have swallowed most of its file."""
-    begins, ends, begun = (F.col(name)[F.col("state")] for name in ("begins", "ends", "records"))
+    begins, ends, begun = (_given("state", name) for name in ("begins", "ends", "records"))
     placed = lines.where((begins == 1) | ~F.col("line").isin(_EMPTY_LINES))
     placed = placed.withColumns({"record_no": F.col("before") + begun - 1, "is_whole": begins + ends == 0})
-    part = F.when(F.expr("NOT is_cut_off OR record_no < count"), F.struct("piece", "line_no", "line"))
+    part = F.when(F.expr("NOT is_cut_off OR record_no < count"), F.struct("block", "line_no", "line"))
     joined = F.nullif(F.array_join(F.sort_array(F.collect_list(part))["line"], "\n"), F.lit(""))
-    long_records = placed.where("NOT is_whole").groupBy("file", "record_no").agg(joined)
-    records = placed.where("is_whole").select("file", "record_no", "line").union(long_records)
+    long_records = placed.where("NOT is_whole").groupBy("file", "count", "record_no").agg(joined)
+    records = placed.where("is_whole").select("file", "count", "record_no", "line").union(long_records)
     return records.withColumn("text", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
