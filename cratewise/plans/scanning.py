@@ -21,7 +21,7 @@ from cratewise.operators import indexes
 from cratewise.operators.indexes import ARCHIVE_VERSION
 from cratewise.schemas import FLAT_INDEX_CSV
 from cratewise.sources.archive_formats import READABLE_EXTENSIONS
-from cratewise.sources.archives import list_archive_members
+from cratewise.sources.archives import hash_and_list, list_archive_members
 from cratewise.sources.csv_records import read_typed_csv
 from cratewise.sources.digests import check_algorithms, hash_contents
 from cratewise.sources.listings import list_with_program
@@ -64,16 +64,16 @@ def find_files(spark: SparkSession, roots: Roots, options: ScanOptions) -> DataF
 
 def read_files(files: DataFrame, options: ScanOptions) -> tuple[DataFrame, DataFrame]:
     """The second half: the files with their hashes, and the archives' members. Both are computed only once."""
+    needs_lister = F.lit(bool(options.lister)) & ~has_extension(F.col("name"), READABLE_EXTENSIONS)
+    is_listed = indexes.is_readable() & (F.col("is_archive") == 1) & ~needs_lister
     if options.hash_algo:
-        files = materialize(_hash(files, options.hash_algo))
+        files, listed = hash_and_list(spread_by_bytes(files), is_listed, options.hash_algo, options.member_hash_algo)
     else:
         files = files.withColumns(dict.fromkeys(["hash_algo", "hash_value"], F.lit(None).cast("string")))
-    archives = spread_by_bytes(indexes.readable_archives(files))
+        listed = materialize(list_archive_members(spread_by_bytes(files.where(is_listed))))
     if not options.lister:
-        return files, materialize(list_archive_members(archives, options.member_hash_algo))
-    is_readable = has_extension(F.col("name"), READABLE_EXTENSIONS)
-    listed = materialize(list_archive_members(archives.where(is_readable), options.member_hash_algo))
-    others = list_with_program(archives.where(~is_readable), options.lister)
+        return files, listed
+    others = list_with_program(spread_by_bytes(indexes.readable_archives(files).where(needs_lister)), options.lister)
     return files, listed.unionByName(others, allowMissingColumns=True)
 
 

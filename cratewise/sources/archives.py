@@ -6,16 +6,20 @@ ZIP, TAR and gzipped TAR are read directly. For RAR and 7z, see ``sources.listin
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cratewise.schemas import columns
 from cratewise.sources.archive_formats import Member, member_reader
-from cratewise.sources.digests import check_algorithms, digest_stream
+from cratewise.sources.digests import DigestingReader, check_algorithms, digest_stream
 from cratewise.sources.tasks import describe_error, open_source, read_each
+from cratewise.workspace import materialize
 
 _MEMBER_ROW = columns(
     member_no="int",
@@ -30,6 +34,8 @@ _MEMBER_ROW = columns(
     member_hash="string",
 )
 _NO_MEMBER = (None,) * 7
+_NO_LISTING = (None,) * len(_MEMBER_ROW)
+_HASHED_ROW = StructType([*columns(read_error="string", hash_value="string"), *_MEMBER_ROW])
 _NESTED_ROW = columns(inner_path="string", nesting_level="int", member_size="long", opened="int")
 
 # What stands between the member paths of successive nesting levels.
@@ -50,6 +56,26 @@ def list_archive_members(archives: DataFrame, hash_algo: str | None = None) -> D
     return read_each(archives, partial(_member_rows, hash_algo=hash_algo), _MEMBER_ROW)
 
 
+def hash_and_list(
+    files: DataFrame, is_listed: Column, hash_algo: str, member_hash_algo: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``files`` with ``hash_algo`` and ``hash_value``, and the members of those that ``is_listed`` picks.
+
+    The results are those of ``hash_contents`` and then ``list_archive_members``, but each file is opened once. That
+    halves the reading of a gzipped TAR, which has to be read to its end just to be listed.
+    """
+    check_algorithms([hash_algo, member_hash_algo or hash_algo])
+    read = partial(_hashed_rows, hash_algo=hash_algo, member_hash_algo=member_hash_algo)
+    outcome = {
+        "status": F.when(F.isnull("read_error"), F.col("status")).otherwise("error"),
+        "error": F.coalesce("read_error", "error"),
+        "hash_algo": F.when(F.isnotnull("hash_value"), hash_algo),
+    }
+    rows = materialize(read_each(files, read, _HASHED_ROW, F.col("status"), is_listed))
+    rows = rows.withColumns(outcome).drop("read_error")
+    return rows.where("member_no IS NULL").drop(*_MEMBER_ROW.names), rows.where("member_no IS NOT NULL")
+
+
 def list_nested_members(archives: DataFrame) -> DataFrame:
     """Repeat each archive's row for every file in it and in the archives within it, to any depth.
 
@@ -59,12 +85,33 @@ def list_nested_members(archives: DataFrame) -> DataFrame:
     return read_each(archives, _nested_rows, _NESTED_ROW)
 
 
+def _hashed_rows(
+    path: str, source: str | bytes, status: str, is_listed: bool, hash_algo: str, member_hash_algo: str | None
+) -> Iterator[tuple]:
+    """One row for the file itself, and one for each of its members."""
+    error, digest, members = None, None, []
+    if status != "error":
+        try:
+            with open_source(source) as stream:
+                hashing = DigestingReader(stream, hash_algo)
+                members = _list_stream(path, lambda: nullcontext(hashing), member_hash_algo) if is_listed else []
+                digest = hashing.finish() if status == "file" else None
+        except OSError as failure:
+            error, members = describe_error(failure), []
+    for member in (_NO_LISTING, *members):
+        yield error, digest, *member
+
+
 def _member_rows(path: str, source: str | bytes, hash_algo: str | None) -> list[tuple]:
+    return _list_stream(path, partial(open_source, source), hash_algo)
+
+
+def _list_stream(path: str, opened: Callable[[], AbstractContextManager], hash_algo: str | None) -> list[tuple]:
     read = member_reader(path)
     if read is None:
         return [(0, "unsupported", "This archive format needs an external lister", *_NO_MEMBER)]
     try:
-        with open_source(source) as stream:
+        with opened() as stream:
             return [
                 (number, "ok", None, *_checked(member)[:-1], _member_digest(member, hash_algo))
                 for number, member in enumerate(read(stream), 1)

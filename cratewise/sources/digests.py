@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
@@ -14,6 +15,9 @@ from cratewise.sources.tasks import READ_CHUNK_BYTES, describe_error, open_sourc
 
 _BUILT_IN = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 
+# Archive readers skip padding and parts of headers. A gap up to this size is read anyway, so that hashing keeps pace.
+_MAX_GAP_BYTES = 1 << 16
+
 
 def check_algorithms(algorithms: Sequence[str]) -> None:
     """Fail before any work starts unless ``hashlib`` has each algorithm, with a fixed digest length."""
@@ -37,6 +41,41 @@ def digest_stream(stream: BinaryIO, algorithms: Sequence[str]) -> list[str]:
     return [digest.hexdigest() for digest in digests]
 
 
+class DigestingReader(io.RawIOBase):
+    """Hashes a seekable stream while something else reads it. Only bytes read out of order are read a second time."""
+
+    def __init__(self, stream: BinaryIO, algorithm: str):
+        self._stream, self._digest, self._hashed = stream, hashlib.new(algorithm), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._stream.seek(offset, whence)
+
+    def read(self, size: int = -1) -> bytes:
+        position = self._stream.tell()
+        if 0 < (gap := position - self._hashed) <= _MAX_GAP_BYTES:
+            self.seek(self._hashed)
+            self.read(gap)
+            self.seek(position)
+        chunk, known = self._stream.read(size), self._hashed - position
+        if 0 <= known < len(chunk):
+            self._digest.update(chunk[known:])
+            self._hashed += len(chunk) - known
+        return chunk
+
+    def finish(self) -> str:
+        """Read whatever is still unhashed, and return the hex digest of the whole stream."""
+        self.seek(self._hashed)
+        while self.read(READ_CHUNK_BYTES):
+            pass
+        return self._digest.hexdigest()
+
+
 def hash_contents(files: DataFrame, algorithms: Sequence[str]) -> DataFrame:
     """Add a lower-case hex digest ``<algorithm>_hex`` per algorithm to the rows of a listing.
 

@@ -51,20 +51,21 @@ def _chunks(rows: Iterable[tuple], schema: StructType) -> Iterator[list[tuple]]:
         yield chunk
 
 
-def read_each(files: DataFrame, read: Callable[[str, str | bytes], Iterable[tuple]], added: StructType) -> DataFrame:
-    """Give each file one row per tuple that ``read(full_path, source)`` yields.
+def read_each(files: DataFrame, read: Callable[..., Iterable[tuple]], added: StructType, *details: Column) -> DataFrame:
+    """Give each file one row per tuple that ``read(full_path, source, *details)`` yields.
 
     The file's other columns ride along, which spares the caller a join; its bytes don't.
     """
     source = "content" if "content" in files.columns else "local_path"
-    carried = files.drop("content")
+    carried, given = files.drop("content"), [files["full_path"], files[source], *details]
+    n_given = len(given)
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for path, bytes_or_path, *values in rows:
-            for result in read(path, bytes_or_path):
-                yield *values, *result
+        for row in rows:
+            for result in read(*row[:n_given]):
+                yield *row[n_given:], *result
 
-    inputs = files.select(files["full_path"].alias("_path"), files[source].alias("_source"), *carried.columns)
+    inputs = files.select(*(column.alias(f"_given_{n}") for n, column in enumerate(given)), *carried.columns)
     return map_rows(inputs, work, StructType([*carried.schema, *added]))
 
 

@@ -59,6 +59,52 @@ def test_a_member_that_cannot_be_unpacked_is_listed_without_a_hash(spark):
     ]
 
 
+class CountedBytes(io.BytesIO):
+    """Counts the bytes read from it, and fails like a bad disk once they exceed ``limit``."""
+
+    def __init__(self, content, limit=float("inf")):
+        super().__init__(content)
+        self.bytes_read, self.limit = 0, limit
+
+    def read(self, size=-1):
+        chunk = super().read(size)
+        self.bytes_read += len(chunk)
+        if self.bytes_read > self.limit:
+            raise OSError("bad sector")
+        return chunk
+
+
+def hashed_rows(path, stream, status="file", member_hash_algo=None):
+    with mock.patch.object(archives, "open_source", lambda source: stream):
+        return list(archives._hashed_rows(path, path, status, True, "md5", member_hash_algo))
+
+
+NOISE = [(f"{number}.wav", random.Random(number).randbytes(300_000)) for number in range(5)]
+PACKED = {"/a.tgz": tar_bytes(*NOISE, mode="w:gz"), "/a.tar": tar_bytes(*NOISE), "/a.zip": zip_bytes(*NOISE)}
+
+
+@pytest.mark.parametrize("member_hash_algo", [None, "sha1"])
+@pytest.mark.parametrize("end", [None, 700_000])
+@pytest.mark.parametrize("path", PACKED)
+def test_one_read_both_hashes_and_lists_an_archive(path, end, member_hash_algo):
+    content = PACKED[path][:end]
+    stream = CountedBytes(content)
+    rows = hashed_rows(path, stream, member_hash_algo=member_hash_algo)
+    assert {row[:2] for row in rows} == {(None, hashlib.md5(content).hexdigest())}
+    assert [row[2:] for row in rows[1:]] == archives._member_rows(path, content, member_hash_algo)
+    assert stream.bytes_read < 1.1 * len(content)
+
+
+def test_a_failed_read_leaves_neither_hash_nor_members():
+    (row,) = hashed_rows("/a.zip", CountedBytes(PACKED["/a.zip"], limit=100_000))
+    assert row[:3] == ("OSError: bad sector", None, None)
+
+
+def test_a_linked_archive_is_listed_but_not_hashed():
+    rows = hashed_rows("/a.zip", CountedBytes(PACKED["/a.zip"]), status="link")
+    assert [row[:3] for row in rows] == [(None, None, number) for number in (None, 1, 2, 3, 4, 5)]
+
+
 def test_zip_names_are_read_as_utf8_even_without_the_flag(spark):
     unflagged = zip_bytes(("@@@.wav", b"")).replace(b"@@@", "雨".encode())
     legacy = zip_bytes(("@.wav", b"")).replace(b"@.wav", b"\x82.wav")
