@@ -27,6 +27,8 @@ _FURNITURE_WORDS = frozenset(
     header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
     sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Class names that tell what an element goes with or is about, such as "has-sidebar" or "tag-cookies", not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)(?:[-_]|(?=[A-Z]))\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _EXTRA_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
@@ -77,6 +79,7 @@ class _Subtree:
     link_tags: int = 0
     has_main: bool = False
     has_title: bool = False
+    has_menu: bool = False
     is_furniture: bool = False
     density: float = 0.0
     density_sum: float = 0.0
@@ -89,7 +92,8 @@ def _measure(page: Page) -> list[_Subtree]:
         trees[position].own_chars += len(text.strip())
     page_chars = sum(tree.own_chars for tree in trees)
     for element, tree in zip(reversed(page.elements), reversed(trees)):
-        tree.chars, tree.has_main, tree.has_title = tree.own_chars, element.tag == "main", element.tag == "h1"
+        tree.chars = tree.own_chars
+        tree.has_main, tree.has_title, tree.has_menu = element.tag == "main", element.tag == "h1", element.tag == "nav"
         for position in element.children:
             child = trees[position]
             tree.chars += child.chars
@@ -98,8 +102,10 @@ def _measure(page: Page) -> list[_Subtree]:
             tree.link_tags += child.link_tags + (child.is_furniture or page.elements[position].tag == "a")
             tree.has_main |= child.has_main
             tree.has_title |= child.has_title
-        # Some sites put the whole page into a form, or into something like class="with-sidebar".
-        may_wrap = element.tag in ("article", "div", "form") and tree.has_title and 2 * tree.chars > page_chars
+            tree.has_menu |= child.has_menu
+        # Some sites put the whole page into a form, or into something like class="sidebar-left".
+        holds_page = (tree.has_title and 2 * tree.chars > page_chars) or (tree.has_menu and tree.chars == page_chars)
+        may_wrap = holds_page and element.tag in ("article", "div", "form")
         tree.is_furniture = not (tree.has_main or may_wrap) and _is_declared_furniture(element)
         if tree.is_furniture or (element.tag == "a" and "href" in element.attribute_text.lower()):
             tree.link_chars, tree.link_tags = tree.chars, tree.tags
@@ -124,7 +130,7 @@ def _is_declared_furniture(element: Element) -> bool:
     # The id of a heading is often made from its words, and inline classes such as "comment" style program code.
     is_block, is_container = element.tag in PARAGRAPHS, element.tag in CONTAINERS
     names = given.get("class", "") * (is_block or is_container) + " " + given.get("id", "") * is_container
-    is_named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    is_named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
     return is_named or given.get("role", "").lower() in _FURNITURE_ROLES
 
 

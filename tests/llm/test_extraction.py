@@ -33,6 +33,18 @@ def test_the_article_is_recovered_exactly(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}").split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "post tag-cookies category-social", "noAds"])
+def test_a_class_that_only_describes_the_article_does_not_hide_it(names):
+    page = f'<div class="{names}"><h2>Title</h2>{BODY}</div><p class=notice>Read this<div id=comments>{COMMENTS}'
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("tag, attributes", [("form", ""), ("div", 'class="sidebar-left"')])
+def test_a_wrapper_around_the_whole_page_needs_no_first_level_title(tag, attributes):
+    page = f"<{tag} {attributes}><nav>{LINKS}</nav><div><h2>Title</h2>{BODY}</div><footer>Imprint</footer></{tag}>"
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
