@@ -3,7 +3,8 @@
 Every element gets a density: its characters per tag, lowered by its links. The container whose children have the
 largest sum of densities is the heart of the article, and the lowest density on its path up to the body is the
 threshold that any further content has to reach. What the markup itself declares to be page furniture counts like a
-link and is never returned.
+link and is never returned. Notices and reader comments are as dense as an article, so unnamed ones are told by their
+place and form: above the box that holds the title, or a row of like, signed boxes below it.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cratewise.llm.dom import CONTAINERS, PARAGRAPHS, Element, Page
+from cratewise.llm.dom import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
 from cratewise.llm.texts import per_text
 
 # Tags, ARIA roles and words of class names and ids by which pages mark what isn't their article.
@@ -29,12 +30,16 @@ _FURNITURE_WORDS = frozenset(
 )
 # Class names that tell what an element goes with or is about, such as "has-sidebar" or "tag-cookies", not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)(?:[-_]|(?=[A-Z]))\S*")
+_SIGNATURE_TAGS = frozenset("a b cite span strong time".split())
+_ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]*header", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _EXTRA_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 
 # A subtree apart from the best one is content only with at least this share of the best density sum.
 _MIN_SUM_SHARE = 0.3
+# Less text than this is a label, such as a name or the heading of a list.
+_SENTENCE_CHARS = 40
 
 
 def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
@@ -116,11 +121,21 @@ def _measure(page: Page) -> list[_Subtree]:
         if element.tag in CONTAINERS:
             own_density = composite_density(tree.own_chars, 0, 0, 0, link_share)
             tree.density_sum = own_density + sum(trees[child].density for child in element.children)
-    for element, tree in zip(page.elements, trees):
-        tree.is_furniture |= trees[element.parent].is_furniture
+    article_headers = set()
+    for position, (element, tree) in enumerate(zip(page.elements, trees)):
+        parent = page.elements[element.parent]
+        if tree.has_title and _heads_article(element, parent):
+            article_headers.add(position)
+        is_headline = element.tag == "h1" and element.parent in article_headers
+        tree.is_furniture |= trees[parent.parent if is_headline else element.parent].is_furniture
     return trees
 
 
+def _heads_article(element: Element, parent: Element) -> bool:
+    """Whether this is the header of an article, whose title is content, and not that of the site."""
+    return (element.tag, parent.tag) == ("header", "article") or bool(_ARTICLE_HEADER.search(element.attribute_text))
+
+
 def _is_declared_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS or not element.attribute_text:
         return element.tag in _FURNITURE_TAGS
@@ -136,13 +151,16 @@ def _is_declared_furniture(element: Element) -> bool:
 
 def _select(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
     """Which elements belong to the article."""
+    title, titled = _titled_box(elements, trees)
+    if titled:
+        _set_aside(elements, trees, [*_notices(elements, trees, titled), *_threads(elements, trees, titled)])
     best_below = _best_below(elements, trees)
-    path = [best_below[_scope(elements, trees, best_below)]]
-    while path[-1]:
-        path.append(elements[path[-1]].parent)
+    path = _path_up(elements, best_below[_scope(elements, trees, best_below)])
     threshold = min(trees[position].density for position in path)
     article = next((position for position in path if elements[position].tag == "article"), None)
-    chosen = {article} if article else _dense_subtrees(elements, trees, best_below, path, threshold)
+    chosen = {article} if article else _dense_subtrees(elements, trees, best_below, path, threshold, titled)
+    if titled and titled in path:
+        chosen.add(title)
 
     is_content = [False] * len(elements)
     for position, (element, tree) in enumerate(zip(elements, trees)):
@@ -152,6 +170,73 @@ def _select(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
     return is_content
 
 
+def _path_up(elements: list[Element], position: int) -> list[int]:
+    """An element and its ancestors, ending with the body."""
+    path = [position]
+    while path[-1]:
+        path.append(elements[path[-1]].parent)
+    return path
+
+
+def _titled_box(elements: list[Element], trees: list[_Subtree]) -> tuple[int, int]:
+    """The page's only title and the smallest element in which a sentence goes with it. Failing that, the body."""
+    titles = [at for at, element in enumerate(elements) if element.tag == "h1" and not trees[at].is_furniture]
+    if len(titles) != 1:
+        return 0, 0
+    title, *around = _path_up(elements, titles[0])
+    counted = 0 if trees[around[0]].is_furniture else trees[title].chars
+    return title, next((at for at in around if trees[at].chars - trees[at].link_chars - counted >= _SENTENCE_CHARS), 0)
+
+
+def _notices(elements: list[Element], trees: list[_Subtree], titled: int) -> list[int]:
+    """The boxes above the ``titled`` one and its article, unless they hold far more text than it does."""
+    path = _path_up(elements, titled)
+    path = path[next((step for step, position in enumerate(path) if elements[position].tag == "article"), 0) :]
+    above = [other for inner, outer in pairwise(path) for other in elements[outer].children if other < inner]
+    above = [position for position in above if elements[position].tag in CONTAINERS]
+    prose = sum(trees[position].chars - trees[position].link_chars for position in above)
+    return above if trees[titled].chars - trees[titled].link_chars >= _MIN_SUM_SHARE * prose else []
+
+
+def _threads(elements: list[Element], trees: list[_Subtree], titled: int) -> list[int]:
+    """The threads of comments below the ``titled`` box."""
+    last = titled
+    while elements[last].children:
+        last = elements[last].children[-1]
+    return [at for at in range(last + 1, len(elements)) if _is_thread(elements, trees, elements[at], trees[at])]
+
+
+def _set_aside(elements: list[Element], trees: list[_Subtree], positions: list[int]) -> None:
+    """Make these subtrees furniture, and take them out of their parents' density sums."""
+    for position in positions:
+        if not trees[position].is_furniture:
+            trees[elements[position].parent].density_sum -= trees[position].density
+            waiting = [position]
+            while waiting:
+                trees[inner := waiting.pop()].is_furniture = True
+                waiting.extend(elements[inner].children)
+
+
+def _is_thread(elements: list[Element], trees: list[_Subtree], element: Element, tree: _Subtree) -> bool:
+    """Whether an element has no sentence outside its posts, which are two or more articles or signed boxes alike."""
+
+    def is_signature(position: int) -> bool:
+        tag, own = elements[position].tag, trees[position]
+        is_name = tag in _SIGNATURE_TAGS or (own.link_chars > 0 and tag not in HEADINGS)
+        return is_name and own.chars < _SENTENCE_CHARS
+
+    def is_post(position: int) -> bool:
+        box = elements[position]
+        if box.tag != "div" or trees[position].own_chars or not trees[position].chars:
+            return box.tag == "article"
+        return is_signature(next(child for child in box.children if trees[child].chars))
+
+    posts = list(filter(is_post, element.children))
+    if len(posts) < 2 or tree.chars - sum(trees[post].chars for post in posts) >= _SENTENCE_CHARS:
+        return False
+    return len({elements[post].attributes().get("class") for post in posts}) == 1
+
+
 def _scope(elements: list[Element], trees: list[_Subtree], best_below: list[int]) -> int:
     """Where to look for the heart: the body, unless the page declares a main part or an article that is no teaser."""
 
@@ -169,7 +254,7 @@ def _scope(elements: list[Element], trees: list[_Subtree], best_below: list[int]
 
 def _has_no_prose(element: Element, trees: list[_Subtree]) -> bool:
     """Whether the unlinked children hold less than a sentence, such as the heading of a list of links."""
-    return sum(trees[child].chars for child in element.children if not trees[child].link_chars) < 40
+    return sum(trees[child].chars for child in element.children if not trees[child].link_chars) < _SENTENCE_CHARS
 
 
 def _best_below(elements: list[Element], trees: list[_Subtree]) -> list[int]:
@@ -183,13 +268,21 @@ def _best_below(elements: list[Element], trees: list[_Subtree]) -> list[int]:
 
 
 def _dense_subtrees(
-    elements: list[Element], trees: list[_Subtree], best_below: list[int], path: list[int], threshold: float
+    elements: list[Element],
+    trees: list[_Subtree],
+    best_below: list[int],
+    path: list[int],
+    threshold: float,
+    titled: int,
 ) -> set[int]:
-    """The best subtree, the running text beside it, and the best of each branch that meets the threshold."""
+    """The best subtree, the running text beside it, and the best of each branch that meets the threshold.
+
+    Only the branches of the main part or the ``titled`` box count, if the best subtree lies in one.
+    """
     heart, chosen = path[0], {path[0]}
     if len(path) > 2 and elements[heart].tag != "main":
         chosen.update(other for other in elements[path[1]].children if _continues(elements[other], elements[heart]))
-    waiting = [next((position for position in path if elements[position].tag == "main"), 0)]
+    waiting = [next((position for position in path if elements[position].tag == "main" or position == titled), 0)]
     while waiting:
         position = waiting.pop()
         if trees[position].density >= threshold and not trees[position].is_furniture:

@@ -22,6 +22,12 @@ LAYOUTS = {
     "sections": f"<div>{LINKS}</div><div><h1>Title</h1>{IN_SECTIONS}{LINKS}</div><div>Buy now</div>",
     "teasers": f"<div><h1>Title</h1>{BODY}</div>" + f"<article><h2>Next</h2><p>{prose(RNG, 9)}</article>" * 3,
     "long comments": f'<main><div><h1>Title</h1>{BODY}</div><div id="readerComments">{COMMENTS}</div></main>',
+    "unnamed comments": f"<div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><div><h3>Replies</h3>{COMMENTS}</div>",
+    "articles as comments": f"<article><h1>Title</h1>{BODY}</article><section>" + f"<article>{BODY * 2}</article>" * 2,
+    "unnamed notice": f"<div><p>{prose(RNG, 300)}</p></div><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div>",
+    "boxed title": f"<div>{LINKS}</div><div><div class=a><h1>Title</h1></div><div class=b>{BODY}</div></div>",
+    "article header": f"<header><h1>Site</h1></header><article><header><h1>Title</h1>By us</header>{BODY}</article>",
+    "named header": f"<div><div class=post-header><h1>Title</h1></div><div>{BODY}</div></div><div>{LINKS}</div>",
     "wrapped": f'<form><div class="has-sidebar"><h1>Title</h1>{BODY}<div class="sidebar">Tags</div></div></form>',
     "interrupted": f'<div><h1>Title</h1><p class="ad">Buy</p><p hidden>x</p>{BODY}<form>Mail <input></form></div>',
 }
@@ -33,6 +39,25 @@ def test_the_article_is_recovered_exactly(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}").split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("part", ["<p>{}</p>", "<div><p>{}</p></div>", "<div><h2>Step</h2><p>{}</p></div>"])
+def test_a_body_after_the_title_and_lead_is_not_taken_for_comments(part):
+    body = "".join(map(part.format, PARAGRAPHS))
+    page = f"<div class=a><h1>Title</h1><p>{prose(random.Random(1), 12)}</p></div><div class=b>{body}</div>"
+    assert set(PARAGRAPHS) <= set(main_text(page).split("\n"))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><div><p>{PARAGRAPHS[0]}</div><div><h1>Title</h1><p>{'<p>'.join(PARAGRAPHS[1:])}</div></article>",
+        f"<div class=a>{BODY}</div><div class=b><h1>About us</h1><p>{prose(RNG, 12)}</p></div>",
+    ],
+    ids=["introduction", "title of a small box"],
+)
+def test_an_article_may_begin_above_the_title(page):
+    assert set(PARAGRAPHS) <= set(main_text(page).split("\n"))
+
+
 @pytest.mark.parametrize("names", ["content has-sidebar", "post tag-cookies category-social", "noAds"])
 def test_a_class_that_only_describes_the_article_does_not_hide_it(names):
     page = f'<div class="{names}"><h2>Title</h2>{BODY}</div><p class=notice>Read this<div id=comments>{COMMENTS}'
