@@ -13,7 +13,7 @@ from cratewise.functions.catalog import succeeded, total
 from cratewise.functions.times import epoch_seconds, utc_date
 from cratewise.operators.outcomes import follow_up_approvals
 from cratewise.sources.store import Change, Overlay, Replace, Store
-from cratewise.streaming.runner import start_commits
+from cratewise.streaming.runner import start_commits, within_span
 from cratewise.workspace import materialize
 
 
@@ -31,7 +31,8 @@ def track_freed_space(log: DataFrame, entries: DataFrame, store: Store, every: s
 
     def changes(updated: DataFrame) -> list[Change]:
         deleted_on = utc_date(epoch_seconds(F.col("ts"))).alias("deleted_on")
-        freed = materialize(updated.join(entries, "id").select("id", "library_id", "size_bytes", deleted_on))
+        deleted = updated.join(within_span(entries, updated, "id"), "id")
+        freed = materialize(deleted.select("id", "library_id", "size_bytes", deleted_on))
         bookings = booked(freed, 1)
         if "freed_space" in store:
             counted = store.read("freed_entries").join(freed, "id", "left_semi")

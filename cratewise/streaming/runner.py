@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,15 @@ def start_commits(
     return start_batches(stream, store, name, apply, every)
 
 
+def within_span(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose ``key`` lies between the lowest and the highest in ``batch``; none for an empty one.
+
+    The bounds reach the scan, so that joining a batch skips the other files of a table stored in that order.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State has a row per file or event, too much for the heap. Use RocksDB unless the session has chosen."""

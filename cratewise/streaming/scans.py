@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import CONTENT, FILE, has_content, has_hash, succeeded, total
 from cratewise.sources.store import Change, Overlay, Store
-from cratewise.streaming.runner import start_commits
+from cratewise.streaming.runner import start_commits, within_span
 from cratewise.workspace import materialize
 
 
@@ -84,7 +84,8 @@ def alert_new_duplicates(
 
     def changes(seen: DataFrame) -> list[Change]:
         copied = materialize(lookup(seen, known, CONTENT))
-        catalogued = lookup(entries.select(*FILE), copied.select(*FILE), FILE, "left_semi").distinct()
+        paths = within_span(entries, copied, "library_id").select(*FILE)
+        catalogued = lookup(paths, copied.select(*FILE), FILE, "left_semi").distinct()
         return [Overlay("duplicate_alerts", copied.join(catalogued, FILE, "left_anti"), keys)]
 
     return start_commits(first_seen, store, "duplicate_alerts", changes, every)

@@ -18,7 +18,7 @@ from cratewise.sources.catalog import create_catalog
 from cratewise.sources.hadoop import SharedPath
 from cratewise.sources.store import Store
 from cratewise.streaming import deletions, imports, scans
-from cratewise.streaming.runner import read_stream
+from cratewise.streaming.runner import read_stream, within_span
 from tests.helpers import NEW_YEAR, Stopped, assert_matches_sql, settings, values
 
 BATCHES = 4
@@ -99,6 +99,16 @@ def test_a_stream_loses_and_doubles_nothing(spark, odd_dir, tmp_path, table):
     assert "RocksDB" in (tmp_path / "store/_streams" / table / "offsets/0").read_text()
 
 
+def test_a_batch_reads_only_its_span_of_the_catalog(spark, odd_dir, capsys):
+    entries = read_table(spark, odd_dir, "file_entries")
+    ids = values(entries, "id")[5:9]
+    span = within_span(entries, entries.where(entries.id.isin(ids[0], ids[-1])), "id")
+    assert values(span, "id") == ids
+    span.explain("formatted")
+    assert f"GreaterThanOrEqual(id,{ids[0]}), LessThanOrEqual(id,{ids[-1]})" in capsys.readouterr().out
+    assert within_span(entries, entries.limit(0), "id").isEmpty()
+
+
 def test_arriving_imports_are_loaded_once(spark, odd_dir, tmp_path):
     def start(feed, catalog):
         return imports.load_arriving_imports(feed.stream("csv_imports"), catalog)
