@@ -161,6 +161,8 @@ def _select(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
     chosen = {article} if article else _dense_subtrees(elements, trees, best_below, path, threshold, titled)
     if titled and titled in path:
         chosen.add(title)
+    elif titled and _is_lead(elements, trees, titled, path):
+        chosen.add(titled)
 
     is_content = [False] * len(elements)
     for position, (element, tree) in enumerate(zip(elements, trees)):
@@ -188,6 +190,13 @@ def _titled_box(elements: list[Element], trees: list[_Subtree]) -> tuple[int, in
     return title, next((at for at in around if trees[at].chars - trees[at].link_chars - counted >= _SENTENCE_CHARS), 0)
 
 
+def _is_lead(elements: list[Element], trees: list[_Subtree], titled: int, path: list[int]) -> bool:
+    """Whether the heart lies in the box right after the ``titled`` one, and begins without a heading of its own."""
+    siblings = elements[elements[titled].parent].children
+    following = next((other for other in siblings if other > titled and not trees[other].is_furniture), None)
+    return following in path and not any(elements[first].tag in HEADINGS for first in elements[path[0]].children[:1])
+
+
 def _notices(elements: list[Element], trees: list[_Subtree], titled: int) -> list[int]:
     """The boxes above the ``titled`` one and its article, unless they hold far more text than it does."""
     path = _path_up(elements, titled)

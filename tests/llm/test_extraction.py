@@ -26,6 +26,7 @@ LAYOUTS = {
     "articles as comments": f"<article><h1>Title</h1>{BODY}</article><section>" + f"<article>{BODY * 2}</article>" * 2,
     "unnamed notice": f"<div><p>{prose(RNG, 300)}</p></div><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div>",
     "boxed title": f"<div>{LINKS}</div><div><div class=a><h1>Title</h1></div><div class=b>{BODY}</div></div>",
+    "lead": f"<div class=a><h1>Title</h1><p>{PARAGRAPHS[0]}</div><div class=b><p>{'<p>'.join(PARAGRAPHS[1:])}</div>",
     "article header": f"<header><h1>Site</h1></header><article><header><h1>Title</h1>By us</header>{BODY}</article>",
     "named header": f"<div><div class=post-header><h1>Title</h1></div><div>{BODY}</div></div><div>{LINKS}</div>",
     "wrapped": f'<form><div class="has-sidebar"><h1>Title</h1>{BODY}<div class="sidebar">Tags</div></div></form>',
