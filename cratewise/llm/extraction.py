@@ -4,7 +4,8 @@ Every element gets a density: its characters per tag, lowered by its links. The
 largest sum of densities is the heart of the article, and the lowest density on its path up to the body is the
 threshold that any further content has to reach. What the markup itself declares to be page furniture counts like a
 link and is never returned. Notices and reader comments are as dense as an article, so unnamed ones are told by their
-place and form: above the box that holds the title, or a row of like, signed boxes below it.
+place and form: above the box that holds the title, or a row of like, signed boxes below it. The heart is sought on the
+whole page; an ``article`` element is a hint that adds to what density finds.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # Class names that tell what an element goes with or is about, such as "has-sidebar" or "tag-cookies", not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)(?:[-_]|(?=[A-Z]))\S*")
+_LAYOUT_TAGS = frozenset("div section td tr".split())
 _SIGNATURE_TAGS = frozenset("a b cite span strong time".split())
 _ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]*header", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -155,10 +157,10 @@ def _select(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
     if titled:
         _set_aside(elements, trees, [*_notices(elements, trees, titled), *_threads(elements, trees, titled)])
     best_below = _best_below(elements, trees)
-    path = _path_up(elements, best_below[_scope(elements, trees, best_below)])
+    path = _path_up(elements, best_below[0])
     threshold = min(trees[position].density for position in path)
-    article = next((position for position in path if elements[position].tag == "article"), None)
-    chosen = {article} if article else _dense_subtrees(elements, trees, best_below, path, threshold, titled)
+    chosen = _dense_subtrees(elements, trees, best_below, path, threshold)
+    chosen |= _hinted_parts(elements, trees, best_below, path, chosen)
     if titled and titled in path:
         chosen.add(title)
     elif titled and _is_lead(elements, trees, titled, path):
@@ -181,13 +183,15 @@ def _path_up(elements: list[Element], position: int) -> list[int]:
 
 
 def _titled_box(elements: list[Element], trees: list[_Subtree]) -> tuple[int, int]:
-    """The page's only title and the smallest element in which a sentence goes with it. Failing that, the body."""
+    """The page's only title and the smallest element that is its article or adds a sentence to it. Else the body."""
     titles = [at for at, element in enumerate(elements) if element.tag == "h1" and not trees[at].is_furniture]
     if len(titles) != 1:
         return 0, 0
     title, *around = _path_up(elements, titles[0])
     counted = 0 if trees[around[0]].is_furniture else trees[title].chars
-    return title, next((at for at in around if trees[at].chars - trees[at].link_chars - counted >= _SENTENCE_CHARS), 0)
+    enough = counted + _SENTENCE_CHARS
+    boxes = (at for at in around if elements[at].tag == "article" or trees[at].chars - trees[at].link_chars >= enough)
+    return title, next(boxes, 0)
 
 
 def _is_lead(elements: list[Element], trees: list[_Subtree], titled: int, path: list[int]) -> bool:
@@ -198,21 +202,25 @@ def _is_lead(elements: list[Element], trees: list[_Subtree], titled: int, path:
 
 
 def _notices(elements: list[Element], trees: list[_Subtree], titled: int) -> list[int]:
-    """The boxes above the ``titled`` one and its article, unless they hold far more text than it does."""
+    """The boxes above the ``titled`` one and its article, unless they hold far more text than it or a sentence."""
     path = _path_up(elements, titled)
     path = path[next((step for step, position in enumerate(path) if elements[position].tag == "article"), 0) :]
     above = [other for inner, outer in pairwise(path) for other in elements[outer].children if other < inner]
     above = [position for position in above if elements[position].tag in CONTAINERS]
     prose = sum(trees[position].chars - trees[position].link_chars for position in above)
-    return above if trees[titled].chars - trees[titled].link_chars >= _MIN_SUM_SHARE * prose else []
+    own_prose = max(trees[titled].chars - trees[titled].link_chars, _SENTENCE_CHARS)
+    return above if own_prose >= _MIN_SUM_SHARE * prose else []
 
 
 def _threads(elements: list[Element], trees: list[_Subtree], titled: int) -> list[int]:
-    """The threads of comments below the ``titled`` box."""
+    """The threads of comments below the ``titled`` box. After a mere lead, unsigned articles are the story itself."""
     last = titled
     while elements[last].children:
         last = elements[last].children[-1]
-    return [at for at in range(last + 1, len(elements)) if _is_thread(elements, trees, elements[at], trees[at])]
+    blocks = (trees[at] for at in range(titled, last + 1) if elements[at].tag not in HEADINGS)
+    after_story = sum(block.own_chars >= _SENTENCE_CHARS and not block.is_furniture for block in blocks) > 1
+    below = range(last + 1, len(elements))
+    return [at for at in below if _is_thread(elements, trees, elements[at], trees[at], after_story)]
 
 
 def _set_aside(elements: list[Element], trees: list[_Subtree], positions: list[int]) -> None:
@@ -226,8 +234,13 @@ def _set_aside(elements: list[Element], trees: list[_Subtree], positions: list[i
                 waiting.extend(elements[inner].children)
 
 
-def _is_thread(elements: list[Element], trees: list[_Subtree], element: Element, tree: _Subtree) -> bool:
-    """Whether an element has no sentence outside its posts, which are two or more articles or signed boxes alike."""
+def _is_thread(
+    elements: list[Element], trees: list[_Subtree], element: Element, tree: _Subtree, after_story: bool
+) -> bool:
+    """Whether an element has no sentence outside its posts, which are two or more signed boxes alike.
+
+    Articles that come ``after_story`` need no signature.
+    """
 
     def is_signature(position: int) -> bool:
         tag, own = elements[position].tag, trees[position]
@@ -236,8 +249,10 @@ def _is_thread(elements: list[Element], trees: list[_Subtree], element: Element,
 
     def is_post(position: int) -> bool:
         box = elements[position]
-        if box.tag != "div" or trees[position].own_chars or not trees[position].chars:
-            return box.tag == "article"
+        if box.tag == "article" and after_story:
+            return True
+        if box.tag not in ("article", "div") or trees[position].own_chars or not trees[position].chars:
+            return False
         return is_signature(next(child for child in box.children if trees[child].chars))
 
     posts = list(filter(is_post, element.children))
@@ -246,19 +261,41 @@ def _is_thread(elements: list[Element], trees: list[_Subtree], element: Element,
     return len({elements[post].attributes().get("class") for post in posts}) == 1
 
 
-def _scope(elements: list[Element], trees: list[_Subtree], best_below: list[int]) -> int:
-    """Where to look for the heart: the body, unless the page declares a main part or an article that is no teaser."""
-
-    def best_sum(position: int) -> float:
-        return trees[best_below[position]].density_sum
+def _hinted_parts(
+    elements: list[Element], trees: list[_Subtree], best_below: list[int], path: list[int], dense: set[int]
+) -> set[int]:
+    """What the markup adds to the ``dense`` subtrees.
 
-    declared = [
-        position
-        for position, (element, tree) in enumerate(zip(elements, trees))
-        if element.tag in ("article", "main") and not tree.is_furniture
-        if tree.has_main or tree.has_title or best_sum(position) >= _MIN_SUM_SHARE * best_sum(0)
-    ]
-    return max(declared, key=best_sum, default=0)
+    That is the articles around them, the best article with a title, any weighty one that is no teaser, what goes on
+    with the story beside these, and a main part that the heart lies outside of.
+    """
+    best_sums = [trees[best].density_sum for best in best_below]
+    min_sum = _MIN_SUM_SHARE * best_sums[0]
+    article_of = [0] * len(elements)
+    for position, element in enumerate(elements):
+        article_of[position] = position if element.tag == "article" else article_of[element.parent]
+    shown = [position for position, tree in enumerate(trees) if not tree.is_furniture]
+    declared = [position for position in shown if elements[position].tag == "article"]
+    titled = max((at for at in declared if trees[at].has_title), key=best_sums.__getitem__, default=0)
+    weighty = (at for at in declared if best_sums[at] >= min_sum and not _is_teaser(elements, trees, at))
+    articles = {titled, *weighty, *(article_of[position] for position in dense)}.intersection(declared)
+    parts = articles | ({position for position in shown if elements[position].tag == "main"} - set(path))
+
+    for parent in {elements[article].parent for article in articles}:
+        row = [position for position in elements[parent].children if not trees[position].is_furniture]
+        siblings = [position for position in row if elements[position].tag == "article"]
+        story = [position for position in siblings if position in articles or best_sums[position] >= min_sum]
+        parts.update(at for at in siblings if story[0] <= at <= story[-1] or not _is_teaser(elements, trees, at))
+        parts.update(body for lead, body in pairwise(row) if lead == titled and best_sums[body] >= min_sum)
+        running_text = [position for position in row if elements[position].tag not in ("article", *_LAYOUT_TAGS)]
+        if sum(trees[position].density for position in running_text) >= min_sum:
+            parts.update(running_text)
+    return parts
+
+
+def _is_teaser(elements: list[Element], trees: list[_Subtree], position: int) -> bool:
+    """Whether an article may stand for another story, by a link or a heading of its own."""
+    return trees[position].link_chars > 0 or any(elements[at].tag in HEADINGS for at in elements[position].children)
 
 
 def _has_no_prose(element: Element, trees: list[_Subtree]) -> bool:
@@ -277,21 +314,16 @@ def _best_below(elements: list[Element], trees: list[_Subtree]) -> list[int]:
 
 
 def _dense_subtrees(
-    elements: list[Element],
-    trees: list[_Subtree],
-    best_below: list[int],
-    path: list[int],
-    threshold: float,
-    titled: int,
+    elements: list[Element], trees: list[_Subtree], best_below: list[int], path: list[int], threshold: float
 ) -> set[int]:
     """The best subtree, the running text beside it, and the best of each branch that meets the threshold.
 
-    Only the branches of the main part or the ``titled`` box count, if the best subtree lies in one.
+    Only the branches of the main part count, if the best subtree lies in one.
     """
     heart, chosen = path[0], {path[0]}
-    if len(path) > 2 and elements[heart].tag != "main":
+    if len(path) > 2 and elements[heart].tag not in ("article", "main"):
         chosen.update(other for other in elements[path[1]].children if _continues(elements[other], elements[heart]))
-    waiting = [next((position for position in path if elements[position].tag == "main" or position == titled), 0)]
+    waiting = [next((position for position in path if elements[position].tag == "main"), 0)]
     while waiting:
         position = waiting.pop()
         if trees[position].density >= threshold and not trees[position].is_furniture:
@@ -303,6 +335,6 @@ def _dense_subtrees(
 
 def _continues(sibling: Element, heart: Element) -> bool:
     """Boxes of the layout are told apart by their attributes. Any other element is part of the running text."""
-    return sibling.tag not in ("div", "td", "tr", "section") or (
+    return sibling.tag not in _LAYOUT_TAGS or (
         sibling.attribute_text == heart.attribute_text and (bool(heart.attribute_text) or heart.tag == "section")
     )

@@ -59,6 +59,38 @@ def test_an_article_may_begin_above_the_title(page):
     assert set(PARAGRAPHS) <= set(main_text(page).split("\n"))
 
 
+@pytest.mark.parametrize("frame", ["{}", f"<div>{LINKS}</div><div>{{}}</div><div>Buy now</div>", "<main>{}</main>"])
+@pytest.mark.parametrize("lead_words", [1, 12, 300])
+@pytest.mark.parametrize("body", [BODY, "<br>".join(PARAGRAPHS), IN_SECTIONS.replace("section", "article")])
+def test_a_body_outside_the_titled_article_is_kept(frame, lead_words, body):
+    lead = prose(random.Random(1), lead_words)
+    page = frame.format(f"<article><h1>Title</h1><p>{lead}</p></article><div>{body}</div>")
+    assert main_text(page).split("\n") == ["Title", lead, *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("frame", ["{}", f"<div>{LINKS}</div><div>{{}}</div><div>Buy now</div>", "<main>{}</main>"])
+@pytest.mark.parametrize("heading", [[], ["Part"]])
+def test_a_story_in_sibling_articles_is_kept_whole(frame, heading):
+    parts = [PARAGRAPHS[:1], PARAGRAPHS[1:2], PARAGRAPHS[2:]]
+    head = "".join(f"<h2>{text}</h2>" for text in heading)
+    rest = "".join(f"<article>{head}<p>{'<p>'.join(part)}</article>" for part in parts)
+    page = frame.format(f"<article><h1>Title</h1>{BODY}</article>{rest}")
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS, *(line for part in parts for line in heading + part)]
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_small_declared_part_does_not_hide_the_dense_one(tag):
+    page = f"<div>{BODY}</div><{tag}><h1>About us</h1><p>{prose(random.Random(1), 12)}</p></{tag}>"
+    assert set(PARAGRAPHS) <= set(main_text(page).split("\n"))
+
+
+@pytest.mark.parametrize("frame", ["{}", "<div>{}</div>", "<main>{}</main>"])
+def test_teasers_and_labels_beside_an_article_stay_out(frame):
+    teasers = f"<article><h2>Next</h2><p>{prose(random.Random(1), 9)}</article>" * 3
+    page = frame.format(f"<article><h1>Title</h1>{BODY}</article><div>Buy now</div><h3>More</h3>{teasers}")
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
 @pytest.mark.parametrize("names", ["content has-sidebar", "post tag-cookies category-social", "noAds"])
 def test_a_class_that_only_describes_the_article_does_not_hide_it(names):
     page = f'<div class="{names}"><h2>Title</h2>{BODY}</div><p class=notice>Read this<div id=comments>{COMMENTS}'
