@@ -8,7 +8,7 @@ shingles. The index goes to the documents, so they are read once and never shuff
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -38,6 +38,10 @@ class LeakRule:
     short, common words count for little. The index finds every fingerprint within the radius. An exact copy has
     distance 0, and at a similarity of 0.8 the distance is about 10 and exceeds 17 in less than 1% of cases.
 
+    A changed word spoils every shingle that covers it, which is most of a short item. So a window that shares a run of
+    ``shingle_words`` with an item is also compared by shingles of equal weight that are short enough to bear ``edits``
+    changed words. At a similarity of 0.8, an item bears one from 10 words on, and two from 18.
+
     At most ``max_index_bytes`` of benchmark text, plus one item, are indexed and broadcast at a time. A larger
     benchmark costs one pass over the documents for each such part, and gives the same result.
     """
@@ -47,13 +51,15 @@ class LeakRule:
     radius: int = 17
     blocks: int = 6
     max_index_bytes: int = 8 << 20
+    edits: int = 2
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add ``contaminated`` and the ``leaks`` of each whole ``text``, replacing columns of those names.
 
     ``benchmark`` has ``item_id`` and ``text``. Each leaked item is listed once, in order of id, with its most similar
-    window, or the first of several: ``first_word`` and ``n_words``, Hamming ``distance`` and ``similarity``.
+    window, or the first of several: ``first_word`` and ``n_words``, Hamming ``distance`` and ``similarity``. These
+    refer to the shorter shingles only if the full ones match no window.
 
     Texts and items that are NULL or have no word match nothing, and neither does an empty benchmark. An item shorter
     than a shingle matches only a text that says nothing else. Repeated documents are each judged alike, and repeated
@@ -92,12 +98,12 @@ def _bounded_parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
 class _WeightedShingles:
     """The shingles of a block of texts, one text after another."""
 
-    def __init__(self, texts: pa.Array, shingle_words: int):
-        words = Words.folded(texts)
+    def __init__(self, words: Words, shingle_words: int, by_bytes: bool = True):
         shingles = words.shingles(shingle_words)
         bytes_before = bounds_of(words.ends - words.starts)
         self.hashes, self.n_words, self.bounds = shingles.hashes, shingles.n_words, bounds_of(shingles.counts)
-        self.weights = bytes_before[shingles.first_word + shingles.n_words] - bytes_before[shingles.first_word]
+        n_bytes = bytes_before[shingles.first_word + shingles.n_words] - bytes_before[shingles.first_word]
+        self.weights = n_bytes if by_bytes else np.ones_like(n_bytes)
 
     def simhashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The fingerprints of any windows, from running sums over the shingles that they cover."""
@@ -155,7 +161,71 @@ class HammingIndex:
 class _ItemIndex:
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
-        self._items = _WeightedShingles(items["text"].combine_chunks(), rule.shingle_words)
+        texts = items["text"].combine_chunks()
+        sizes = _sizes_for_edits(Words.folded(texts).counts, rule)
+        self._full = _Search(texts, np.arange(len(texts)), rule.shingle_words, rule)
+        self._edited = [
+            _Search(texts, np.flatnonzero(sizes == size), size, rule, by_bytes=False)
+            for size in np.unique(sizes[sizes > 0]).tolist()
+        ]
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        full = self._full.shingles(Words.folded(texts))
+        best = _most_similar(self._full.matches(full, self._full.windows(full)))
+        best |= _most_similar(self._edited_matches(texts, self._full.quoting_texts(full), best))
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for (text, item), match in best.items():
+            found[text].append((self._item_ids[item], *match))
+        return found
+
+    def _edited_matches(self, texts: pa.Array, quoting: np.ndarray, found: Container) -> Iterator[tuple]:
+        """The matches by shorter shingles in the ``quoting`` texts, of items that aren't ``found`` there yet."""
+        if not len(quoting):
+            return
+        words = Words.folded(texts.take(quoting))
+        full = self._full.shingles(words)
+        quoted = self._full.known_among(full)
+        for search in self._edited:
+            shingles = search.shingles(words)
+            text_of, starts, ends, _ = windows = search.windows(shingles)
+            first = starts - shingles.bounds[text_of] + full.bounds[text_of]
+            stop = first + ends - starts + search.shingle_words - self._rule.shingle_words
+            has_quote = np.searchsorted(quoted, first) < np.searchsorted(quoted, stop)
+            for text, item, *match in search.matches(shingles, [values[has_quote] for values in windows]):
+                if (quoting[text], item) not in found:
+                    start = full.bounds[text] + match[0]
+                    if full.bag(start, start + match[1] - self._rule.shingle_words + 1) & self._full.bag(item):
+                        yield quoting[text], item, *match
+
+
+def _sizes_for_edits(n_words: np.ndarray, rule: LeakRule) -> np.ndarray:
+    """The longest shingles at which each item bears the edits, or else single words. 0 if it can't bear even one."""
+
+    def bears(edits: int, size: int) -> np.ndarray:
+        count, spoiled = np.maximum(n_words - size + 1, 1), edits * size
+        return (count - spoiled) / (count + spoiled) >= rule.min_similarity
+
+    longest = sum(bears(rule.edits, size) for size in range(1, rule.shingle_words + 1))
+    return np.where(bears(1, 1) & (n_words > rule.shingle_words) & (rule.edits > 0), np.maximum(longest, 1), 0)
+
+
+def _most_similar(matches: Iterable[tuple]) -> dict[tuple, list]:
+    """For each text and item, the first of its most similar windows."""
+    best: dict[tuple, list] = {}
+    for text, item, *match in matches:
+        if (text, item) not in best or match[-1] > best[text, item][-1]:
+            best[text, item] = match
+    return best
+
+
+class _Search:
+    """Finds the items at ``positions`` among ``texts`` by their shingles of one length."""
+
+    def __init__(
+        self, texts: pa.Array, positions: np.ndarray, shingle_words: int, rule: LeakRule, by_bytes: bool = True
+    ):
+        self._positions, self.shingle_words, self._rule, self._by_bytes = positions, shingle_words, rule, by_bytes
+        self._items = self.shingles(Words.folded(texts.take(positions)))
         bounds = self._items.bounds
         sizes, fingerprints = np.diff(bounds), self._items.simhashes(bounds[:-1], bounds[1:])
         self._fingerprints = HammingIndex(fingerprints, sizes, rule.radius, rule.blocks)
@@ -163,24 +233,38 @@ class _ItemIndex:
         _, distinct = np.unique(self._items.hashes + mix(item_size), return_index=True)
         self._known, self._known_in_size = HashIndex(self._items.hashes[distinct]), item_size[distinct]
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        shingles = _WeightedShingles(texts, self._rule.shingle_words)
-        text_of, starts, ends, sizes = self._windows(shingles)
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for window, item, distance in self._fingerprints.near(shingles.simhashes(starts, ends), sizes):
-            text, start, end = text_of[window], starts[window], ends[window]
-            to_beat = best[text][item][-1] if item in best[text] else 0.0
-            if to_beat == 1.0:
+    def shingles(self, words: Words) -> _WeightedShingles:
+        return _WeightedShingles(words, self.shingle_words, self._by_bytes)
+
+    def bag(self, position: int) -> Counter:
+        item = np.searchsorted(self._positions, position)
+        return self._items.bag(*self._items.bounds[item : item + 2])
+
+    def known_among(self, shingles: _WeightedShingles) -> np.ndarray:
+        """The places of the shingles that some item has too, in order."""
+        return self._known.find(shingles.hashes)[0]
+
+    def quoting_texts(self, shingles: _WeightedShingles) -> np.ndarray:
+        return np.unique(np.searchsorted(shingles.bounds, self.known_among(shingles), "right") - 1)
+
+    def matches(self, shingles: _WeightedShingles, windows: Sequence[np.ndarray]) -> Iterator[tuple]:
+        """The text, item, first word, words, distance and similarity of each verified window, up to an exact one."""
+        text_of, starts, ends, sizes = windows
+        exact = set()
+        for window, found, distance in self._fingerprints.near(shingles.simhashes(starts, ends), sizes):
+            text, item, start, end = text_of[window], self._positions[found], starts[window], ends[window]
+            if (text, item) in exact:
                 continue
-            ours, theirs = shingles.bag(start, end), self._items.bag(*self._items.bounds[item : item + 2])
+            ours, theirs = shingles.bag(start, end), self.bag(item)
             common = (ours & theirs).total()
             similarity = common / (ours.total() + theirs.total() - common)
-            if similarity >= self._rule.min_similarity and similarity > to_beat:
+            if similarity >= self._rule.min_similarity:
                 place = start - shingles.bounds[text], end - start - 1 + shingles.n_words[start]
-                best[text][item] = (self._item_ids[item], *place, distance, similarity)
-        return [list(found.values()) for found in best]
+                yield text, item, *place, distance, similarity
+            if similarity == 1.0:
+                exact.add((text, item))
 
-    def _windows(self, shingles: _WeightedShingles) -> tuple[np.ndarray, ...]:
+    def windows(self, shingles: _WeightedShingles) -> tuple[np.ndarray, ...]:
         """The text, start, end and item size of each window that could pass verification.
 
         A window can't be more similar to an item than the share of its weight that items of that size know, so the

@@ -33,6 +33,20 @@ def best_similarity(text, item):
     return max((ours & theirs).total() / (ours | theirs).total() for ours in windows)
 
 
+def best_edited_similarity(text, item):
+    """By the longest shingles that bear two edits, among the windows that quote five words in a row."""
+
+    def bag(words, length):
+        return Counter(zip(*(words[step:] for step in range(length))))
+
+    words, item = text.split(), item.split()
+    length = min(max((len(item) + 1) // 19, 1), 5)
+    windows = (words[start : start + len(item)] for start in range(max(len(words) - len(item), 0) + 1))
+    runs, theirs = bag(item, 5), bag(item, length)
+    quoting = (bag(window, length) for window in windows if bag(window, 5) & runs) if bag(words, 5) & runs else ()
+    return max(((ours & theirs).total() / (ours | theirs).total() for ours in quoting), default=0)
+
+
 @pytest.mark.parametrize("radius, blocks", [(0, 1), (3, 4), (17, 6)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, blocks):
     rng = random.Random(radius)
@@ -58,12 +72,32 @@ def test_leaks_equal_brute_force_however_the_benchmark_is_parted(spark):
     similarities = {(a, b): best_similarity(text, item) for a, text in enumerate(texts) for b, item in enumerate(items)}
     expected = {pair: similarity for pair, similarity in similarities.items() if similarity >= 0.8}
     assert sum(similarity < 1 for similarity in expected.values()) > 20
+    others = {(a, b): best_edited_similarity(texts[a], items[b]) for a, b in similarities.keys() - expected.keys()}
+    expected |= {pair: similarity for pair, similarity in others.items() if similarity >= 0.8}
     for rule in (LeakRule(), LeakRule(max_index_bytes=1500)):
         rows = find_leaks(documents(spark, texts), benchmark(spark, items), rule).collect()
         found = {(row.doc_id, leak.item_id): leak.similarity for row in rows for leak in row.leaks}
         assert found == pytest.approx(expected)
 
 
+def test_a_short_item_is_found_despite_an_edit_but_not_when_scrambled(spark):
+    # The edited and scrambled copies are made up for the test.
+    rng = random.Random(2)
+    items = [prose(rng, size) for size in (10, 15, 24, 33, 48)]
+    copies = []
+    for key, item in enumerate(items):
+        words = item.split()
+        for at in range(len(words)):
+            for replacement in (["somethingelse"], ["also", words[at]], []):
+                copies.append((words[:at] + replacement + words[at + 1 :], [key]))
+        if len(words) >= 18:
+            copies.append(([*words[:6], "one", *words[7:14], "two", *words[15:]], [key]))
+        copies.append((words[::-1], []))
+    texts = [" ".join([prose(rng, 20), *words, prose(rng, 20)]) for words, _ in copies]
+    rows = in_order(find_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [keys for _, keys in copies]
+
+
 def test_odd_rows_and_very_long_texts(spark):
     item = "Weiß, the seventh émigré, asked: why not?"
     items = benchmark(spark, [(7, item), (7, item), (None, item), (8, None), (9, "?!"), (10, "x")])
