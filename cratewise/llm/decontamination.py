@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -27,6 +28,8 @@ from cratewise.schemas import columns
 from cratewise.workspace import materialize
 
 _WINDOWS_PER_PROBE = 1024
+# Scripts that are written without spaces, and the Japanese length marks, which Unicode assigns to no one script.
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{30FC}\x{FF70}]"
 _MATCH_FIELDS = columns(first_word="long", n_words="long", distance="int", similarity="double")
 
 
@@ -62,8 +65,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     refer to the shorter shingles only if the full ones match no window.
 
     Texts and items that are NULL or have no word match nothing, and neither does an empty benchmark. An item shorter
-    than a shingle matches only a text that says nothing else. Repeated documents are each judged alike, and repeated
-    benchmark rows count once.
+    than a shingle matches wherever its words stand in a row. In Chinese, Japanese, Thai, Lao, Khmer and Burmese, each
+    character counts as a word. Repeated documents are each judged alike, and repeated benchmark rows count once.
     """
     return _with_leaks(docs, benchmark, rule, "leaks").withColumn("contaminated", F.size("leaks") > 0)
 
@@ -95,6 +98,10 @@ def _bounded_parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
     return [placed.where(f"(end - 1) DIV {max_bytes} = {part}") for part in range(-(-total // max_bytes))]
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.folded(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 "))
+
+
 class _WeightedShingles:
     """The shingles of a block of texts, one text after another."""
 
@@ -162,16 +169,26 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
         texts = items["text"].combine_chunks()
-        sizes = _sizes_for_edits(Words.folded(texts).counts, rule)
-        self._full = _Search(texts, np.arange(len(texts)), rule.shingle_words, rule)
+        n_words = _words(texts).counts
+        self._full = _Search(texts, np.flatnonzero(n_words >= rule.shingle_words), rule.shingle_words, rule)
+        self._short = [
+            _Search(texts, np.flatnonzero(n_words == size), size, rule)
+            for size in range(1, rule.shingle_words)
+            if size in n_words
+        ]
+        sizes = _sizes_for_edits(n_words, rule)
         self._edited = [
             _Search(texts, np.flatnonzero(sizes == size), size, rule, by_bytes=False)
             for size in np.unique(sizes[sizes > 0]).tolist()
         ]
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        full = self._full.shingles(Words.folded(texts))
+        words = _words(texts)
+        full = self._full.shingles(words)
         best = _most_similar(self._full.matches(full, self._full.windows(full)))
+        for search in self._short:
+            shingles = search.shingles(words)
+            best |= _most_similar(search.matches(shingles, search.windows(shingles)))
         best |= _most_similar(self._edited_matches(texts, self._full.quoting_texts(full), best))
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (text, item), match in best.items():
@@ -182,7 +199,7 @@ class _ItemIndex:
         """The matches by shorter shingles in the ``quoting`` texts, of items that aren't ``found`` there yet."""
         if not len(quoting):
             return
-        words = Words.folded(texts.take(quoting))
+        words = _words(texts.take(quoting))
         full = self._full.shingles(words)
         quoted = self._full.known_among(full)
         for search in self._edited:
@@ -225,7 +242,7 @@ class _Search:
         self, texts: pa.Array, positions: np.ndarray, shingle_words: int, rule: LeakRule, by_bytes: bool = True
     ):
         self._positions, self.shingle_words, self._rule, self._by_bytes = positions, shingle_words, rule, by_bytes
-        self._items = self.shingles(Words.folded(texts.take(positions)))
+        self._items = self.shingles(_words(texts.take(positions)))
         bounds = self._items.bounds
         sizes, fingerprints = np.diff(bounds), self._items.simhashes(bounds[:-1], bounds[1:])
         self._fingerprints = HammingIndex(fingerprints, sizes, rule.radius, rule.blocks)

@@ -98,13 +98,27 @@ def test_a_short_item_is_found_despite_an_edit_but_not_when_scrambled(spark):
     assert [[leak.item_id for leak in row.leaks] for row in rows] == [keys for _, keys in copies]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = ["Zebra", "red fox", "one small step", "who goes there now"]
+    texts = [f"It was said: {item.upper()}! And so it went on." for item in items] + ["fox red zebras one small"]
+    rows = in_order(find_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert [list(map(tuple, row.leaks)) for row in rows] == [*([(key, 3, key + 1, 0, 1.0)] for key in range(4)), []]
+
+
+def test_items_in_unspaced_scripts_are_found_inside_a_run(spark):
+    items = ["天空为什么是蓝色的，请解释", "コーヒー", "ท้องฟ้าสีอะไร"]
+    texts = [f"他问{items[0]}一下", f"朝の{items[1]}です", f"ถามว่า{items[2]}ครับ", "天空是灰色的"]
+    rows = in_order(find_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[0], [1], [2], []]
+
+
 def test_odd_rows_and_very_long_texts(spark):
     item = "Weiß, the seventh émigré, asked: why not?"
     items = benchmark(spark, [(7, item), (7, item), (None, item), (8, None), (9, "?!"), (10, "x")])
     texts = [*ODD_TEXTS, "x and more", f"{long_text()} «{item.upper()}» {item}"]
     docs = with_clashing_columns(documents(spark, [*texts, (7, texts[7])]))
     found = in_order(find_leaks(docs, items))
-    assert [row.doc_id for row in found if row.contaminated] == [3, 7, 7]
+    assert [row.doc_id for row in found if row.contaminated] == [3, 6, 7, 7]
     assert [tuple(leak) for leak in found[-1].leaks] == [(key, 120_000, 7, 0, 1.0) for key in (None, 7)]
     assert_passed_through(found[0], "leaks")
     assert drop_contaminated(docs, items).columns == docs.columns
