@@ -16,7 +16,7 @@ from cratewise.operators import indexes, rescans
 from cratewise.operators.duplicates import eligible_files
 from cratewise.plans.scanning import ScanOptions, find_files, read_files
 from cratewise.sources.catalog import Catalog
-from cratewise.sources.store import Change, Merge, Overlay, Replace, Store
+from cratewise.sources.store import Change, Merge, Overlay, Replace, Store, compact_overlaid
 from cratewise.workspace import concurrently, materialize, scratch_scope
 
 
@@ -114,4 +114,5 @@ def update_file_history(store: Store, sightings: DataFrame) -> DataFrame:
             seen = materialize(rescans.scan_observations(seen.unionByName(earlier)))
         versions = rescans.file_versions(seen)
         store.commit(Overlay("file_observations", seen, FILE), Overlay("file_history", versions, FILE))
+    compact_overlaid(store)
     return store.read("file_history")

@@ -33,10 +33,6 @@ class SharedPath:
         """The qualified paths directly in this folder; none if it doesn't exist."""
         return [child.getPath().toString() for child in self._fs.listStatus(self._path)] if self.exists() else []
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files in this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def read_error(self) -> str | None:
         """Why this file, or a file directly in this folder, can't be opened; None if all can."""
         try:

@@ -18,12 +18,13 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratewise.algorithms.skew import lookup
@@ -34,6 +35,9 @@ from cratewise.workspace import concurrently, small_frame
 
 log = logging.getLogger(__name__)
 
+OVERLAYS_PER_COMPACTION = 32
+_MAX_APPENDED_FOLDERS = 2
+
 
 class MissingTableError(LookupError):
     """The job that writes this table hasn't run yet."""
@@ -48,6 +52,7 @@ class StoredTable:
     """What a commit records about a table. ``version`` is the commit that last changed it.
 
     With ``keys``, the rows in each of the ``paths`` hide those with the same keys in the paths before it.
+    ``overlays`` counts those since the table was last written whole.
     """
 
     format: str
@@ -55,6 +60,7 @@ class StoredTable:
     paths: list[str]
     version: int
     keys: list[str] | None = None
+    overlays: int = 0
 
     @property
     def schema(self) -> StructType:
@@ -91,7 +97,7 @@ class Store:
         stored = self.describe(table)
         if stored.format == "csv":
             return read_index_csv(self.spark, self.location(table), stored.schema)
-        return _read_layers(self.spark, stored.paths, stored.schema, stored.keys)
+        return _read_latest(self.spark, stored.paths, stored.schema, stored.keys)
 
     def register_views(self) -> None:
         """Make every table of this version available to ``spark.sql`` under its name."""
@@ -256,8 +262,7 @@ class Overlay:
     """Put ``rows`` in the place of stored rows with the same ``keys`` by writing only ``rows``. Without keys, append.
 
     This suits frequent small changes whose keys are scattered over all files. Readers take the newest rows of each key.
-    To keep that cheap, the newest layer is folded into the one before once it has grown to half that one's size, so
-    both the layers and the times that a row is rewritten stay logarithmic in the number of changes.
+    The appended rows are kept in few folders, and ``compact_overlaid`` now and then merges them into the table.
     """
 
     table: str
@@ -267,14 +272,11 @@ class Overlay:
     def write(self, store: Store) -> StoredTable:
         spark, keys = store.spark, list(self.keys)
         stored = store.tables.get(self.table) or Attach(self.table, [], self.rows.schema).write(store)
-        layers = stored.paths + store.stage(self.table, conform(self.rows, stored.schema)).paths
-        sizes, first = [SharedPath(spark, layer).size() for layer in layers], len(layers) - 1
-        while first and 2 * sum(sizes[first:]) >= sizes[first - 1]:
-            first -= 1
-        if len(layers[first:]) > 1:
-            folded = _read_layers(spark, layers[first:], stored.schema, keys)
-            layers[first:] = store.stage(self.table, folded.hint("rebalance")).paths
-        return StoredTable("parquet", stored.schema_json, layers, store.version + 1, keys)
+        paths = stored.paths + store.stage(self.table, conform(self.rows, stored.schema)).paths
+        if len(paths[1:]) > _MAX_APPENDED_FOLDERS:
+            appended = _read_latest(spark, paths[1:], stored.schema, keys)
+            paths[1:] = store.stage(self.table, appended.hint("rebalance")).paths
+        return StoredTable("parquet", stored.schema_json, paths, store.version + 1, keys, stored.overlays + 1)
 
 
 Change = Replace | Export | Attach | Merge | Overlay
@@ -296,6 +298,12 @@ def compact_table(store: Store, table: str) -> DataFrame:
     return rebuild_table(store, table, store.read(table).hint("rebalance"))
 
 
+def compact_overlaid(store: Store) -> None:
+    """Compact each table that has taken enough overlays since it was last written whole."""
+    for table in [name for name, stored in store.tables.items() if stored.overlays >= OVERLAYS_PER_COMPACTION]:
+        compact_table(store, table)
+
+
 def export_table(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Replace one CSV report with a query result and return it as written."""
     store.commit(Export(table, rows))
@@ -308,11 +316,14 @@ def _read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
-def _read_layers(spark: SparkSession, paths: Sequence[str], schema: StructType, keys: list[str] | None) -> DataFrame:
+def _read_latest(spark: SparkSession, paths: Sequence[str], schema: StructType, keys: list[str] | None) -> DataFrame:
+    """Each key's rows of its highest batch, which is a place in ``paths``. The large first one isn't aggregated."""
     if not keys or len(paths) < 2:
         return _read_parquet(spark, paths, schema)
-    oldest, newer = _read_parquet(spark, paths[:1], schema), _read_parquet(spark, paths[1:], schema)
-    return lookup(oldest, newer.select(*keys), keys, "left_anti").union(_read_layers(spark, paths[1:], schema, keys))
+    batches = (_read_parquet(spark, [path], schema).withColumn("_batch_id", F.lit(at)) for at, path in enumerate(paths))
+    rows = reduce(lambda earlier, batch: earlier.union(batch), batches)
+    latest = rows.where("_batch_id > 0").groupBy(*keys).agg(F.max("_batch_id").alias("_latest_id"))
+    return lookup(rows, latest, keys, "left").where("_batch_id = coalesce(_latest_id, 0)").select(*schema.names)
 
 
 def _path_of(uri: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cratewise.sources.hadoop import literal_path
-from cratewise.sources.store import Change, Store
+from cratewise.sources.store import Change, Store, compact_overlaid
 from cratewise.workspace import materialize, scratch_scope
 
 _STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -66,6 +66,7 @@ def start_commits(
     def apply(rows: DataFrame, batch_id: int) -> None:
         if batch_id > store.marks.get(mark, -1):
             store.commit(*changes(rows), marks={mark: batch_id})
+            compact_overlaid(store)
 
     return start_batches(stream, store, name, apply, every)
 

@@ -8,6 +8,7 @@ import pytest
 
 from cratewise.schemas import columns
 from cratewise.sources.store import (
+    OVERLAYS_PER_COMPACTION,
     ConcurrentCommitError,
     Export,
     Merge,
@@ -15,6 +16,7 @@ from cratewise.sources.store import (
     Overlay,
     Replace,
     Store,
+    compact_overlaid,
     compact_table,
     export_table,
     upsert,
@@ -98,6 +100,18 @@ def test_overlays_leave_a_large_table_alone_and_stay_few(spark, store):
     assert values(compact_table(store, "a"), "id", "state") == expected
 
 
+def test_a_key_keeps_all_rows_of_its_latest_batch_until_and_after_compaction(spark, store):
+    for batch in range(OVERLAYS_PER_COMPACTION + 1):
+        rows = spark.range(2 * batch, 2 * batch + 4, 1, 1).selectExpr("id DIV 2 AS id", f"{batch} AS state")
+        store.commit(Overlay("a", rows, ["id"]), marks={"batch": batch})
+        compact_overlaid(store)
+        assert (len(store.describe("a").paths) == 1) == (batch in (0, OVERLAYS_PER_COMPACTION - 1))
+        if batch >= OVERLAYS_PER_COMPACTION - 2:
+            expected = sorted([(key, min(key, batch)) for key in range(batch + 2)] * 2)
+            assert values(Store(spark, store.path).read("a"), "id", "state") == expected
+    assert store.marks == {"batch": OVERLAYS_PER_COMPACTION} and store.version == OVERLAYS_PER_COMPACTION + 2
+
+
 def test_awkward_text_survives_csv_for_spark_and_for_other_readers(spark, store):
     texts = ["a,b", '"', 'a""b', "a\\", '\\"', " a ", "\t", "a\nb", "a\r\nb", "\r"]
     texts += ["#a", "\ufeffa", "\0a", "NULL", "雨😀"]
