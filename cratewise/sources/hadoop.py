@@ -19,7 +19,8 @@ class SharedPath:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._as_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -43,6 +44,11 @@ class SharedPath:
             return error.java_exception.toString()
         return None
 
+    def rename(self, target: str) -> None:
+        """Give a file that this job has just written its final name."""
+        if not self._fs.rename(self._path, self._as_path(target)):
+            raise OSError(f"Couldn't rename {self.qualified()} to {target}")
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -19,7 +19,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
