@@ -14,13 +14,13 @@ ROOT_FOLDER = "."
 
 
 def own_separator(path: str) -> str:
-    """A slash for an absolute path that starts with one, and otherwise a backslash."""
-    return "/" if path.startswith("/") else "\\"
+    """A slash for a URI or an absolute path that starts with one, and otherwise a backslash."""
+    return "/" if path.startswith("/") or path.find("://") > 1 else "\\"
 
 
 def separator_of(path: Column, sep: str | None = None) -> Column | str:
     """``sep`` if it is given, or else each path's ``own_separator``."""
-    return sep or F.when(path.startswith("/"), "/").otherwise("\\")
+    return sep or F.when(path.startswith("/") | (F.instr(path, "://") > 2), "/").otherwise("\\")
 
 
 def file_name(path: Column, sep: Column | str = "/") -> Column:

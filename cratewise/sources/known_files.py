@@ -1,7 +1,8 @@
 """Looking at files on the executors by the paths that a catalog has for them.
 
 A file is available only if its path leads to a readable regular file without any symbolic link on the way. Through a
-link, a keeper could turn out to be the very copy that is about to be deleted.
+link, a keeper could turn out to be the very copy that is about to be deleted. So it could through a second mount, which
+is why two names of one physical file are never taken for a copy and its keeper.
 """
 
 from __future__ import annotations
@@ -10,15 +11,23 @@ import errno
 import os
 import stat
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, suppress
 from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratewise.schemas import columns
-from cratewise.sources.tasks import READ_CHUNK_BYTES, describe_error, map_rows, read_each, use_all_cores
+from cratewise.sources import remote
+from cratewise.sources.tasks import READ_CHUNK_BYTES, describe_error, map_rows, open_source, read_each, use_all_cores
+
+
+class _Found(NamedTuple):
+    size: int
+    mtime_ns: int
+    identity: object
 
 
 def inspect_files(files: DataFrame, mount: str = "") -> DataFrame:
@@ -26,8 +35,8 @@ def inspect_files(files: DataFrame, mount: str = "") -> DataFrame:
 
     def inspect(path: str, _: str) -> Iterator[tuple]:
         try:
-            info = _plain_file(mount, path)
-            yield "file", None, info.st_size, info.st_mtime_ns // 1_000_000_000
+            size, mtime_ns, _ = _plain_file(mount, path)
+            yield "file", None, size, mtime_ns // 1_000_000_000
         except OSError as error:
             yield "error", describe_error(error), None, None
 
@@ -49,6 +58,9 @@ def compare_with_keepers(pairs: DataFrame, mount: str = "") -> DataFrame:
 
 
 def _compare(mount: str, copy: str, keeper: str) -> tuple[str, int]:
+    with suppress(OSError):
+        if _plain_file(mount, copy).identity == _plain_file(mount, keeper).identity:
+            return "same_file", 0
     verified = 0
     with closing(_chunks(mount, copy)) as copied, closing(_chunks(mount, keeper)) as kept:
         for ours, theirs in zip_longest(copied, kept, fillvalue=b""):
@@ -64,21 +76,25 @@ def _chunks(mount: str, path: str) -> Iterator[bytes | None]:
     """The bytes of a file, and ``None`` where reading it fails."""
     try:
         _plain_file(mount, path)
-        with open(_base(mount) + path, "rb") as stream:
+        with open_source(_base(mount) + path) as stream:
             while chunk := stream.read(READ_CHUNK_BYTES):
                 yield chunk
     except OSError:
         yield None
 
 
-def _plain_file(mount: str, path: str) -> os.stat_result:
+def _plain_file(mount: str, path: str) -> _Found:
+    if remote.is_uri(location := _base(mount) + path):
+        if not (found := remote.describe(location)).is_file:
+            raise OSError(errno.EINVAL, "Not a readable regular file")
+        return _Found(found.size, found.mtime_ns or 0, remote.canonical(location))
     local_path = os.path.realpath(_base(mount) or "/").rstrip("/") + path
     if "\0" in path or not path.startswith("/") or os.path.realpath(local_path) != local_path:
         raise OSError(errno.EINVAL, "Not a direct path on this machine")
     info = os.lstat(local_path)
     if not stat.S_ISREG(info.st_mode) or not os.access(local_path, os.R_OK):
         raise OSError(errno.EINVAL, "Not a readable regular file")
-    return info
+    return _Found(info.st_size, info.st_mtime_ns, (info.st_dev, info.st_ino or path))
 
 
 def _base(mount: str) -> str:

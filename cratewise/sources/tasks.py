@@ -1,7 +1,7 @@
 """Running file I/O on the executors.
 
 A table of files names each file's bytes in one of two ways: a ``content`` column holds them, or a ``local_path``
-column says where every executor can open them. All readers in this package take either.
+column says where every executor can open them, as a mounted path or a URI. All readers in this package take either.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from cratewise.schemas import columns
+from cratewise.sources import remote
 
 READ_CHUNK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096
@@ -83,7 +84,9 @@ def with_content(files: DataFrame) -> DataFrame:
 
 
 def open_source(source: str | bytes) -> BinaryIO:
-    return open(source, "rb") if isinstance(source, str) else io.BytesIO(source)
+    if not isinstance(source, str):
+        return io.BytesIO(source)
+    return remote.open_file(source) if remote.is_uri(source) else open(source, "rb")
 
 
 def describe_error(error: Exception) -> str:

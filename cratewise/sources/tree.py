@@ -10,27 +10,44 @@ from __future__ import annotations
 
 import errno
 import os
+import re
 import stat
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileInfo
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import is_file, total
 from cratewise.functions.times import epoch_seconds
 from cratewise.schemas import columns
+from cratewise.sources import remote
 from cratewise.sources.tasks import describe_error, map_rows, printable
 from cratewise.workspace import materialize, small_frame
 
-# Absolute folder paths, or a table of them in the column root_path.
+# Absolute folder paths or URIs, or a table of them in the column root_path.
 Roots = Sequence[str] | DataFrame
 
+RANGE_BYTES_SETTING = "spark.cratewise.fileRangeBytes"
+DEFAULT_RANGE_BYTES = 1 << 30
+
 _WALK_ROW = columns(
-    root_path="string", full_path="string", status="string", size_bytes="long", mtime_seconds="long", error="string"
+    root_path="string",
+    full_path="string",
+    status="string",
+    size_bytes="long",
+    mtime_seconds="long",
+    error="string",
+    mtime_micros="long",
+    file_id="string",
+    link_count="long",
 )
+_FILE_SCHEME = r"\Afile:(?://(?:localhost)?)?(?=/)"
 _PENDING = "pending"
+_INVALID_NAME, _IRREGULAR = "The name isn't valid UTF-8", "Not a regular file"
 
 # Early passes are short so that the work fans out soon; each later one may take twice the steps of the last.
 FIRST_PASS_STEPS = 10_000
@@ -41,18 +58,26 @@ _FILES_PER_READ_TASK = 100_000
 
 
 def roots_table(spark: SparkSession, roots: Roots, mount: str = "") -> DataFrame:
-    """The distinct roots as a table.
+    """The distinct roots as a table. A ``file:`` URI becomes its path, and other URIs stay as they are written.
 
-    Roots given as text are resolved first. Otherwise a root that is a link to another would make every file
+    Paths given as text are resolved first. Otherwise a root that is a link to another would make every file
     look like a copy of itself.
     """
     if not isinstance(roots, DataFrame):
         listed = [roots] if isinstance(roots, (str, os.PathLike)) else roots
-        roots = small_frame(spark, [(_resolved(root, mount),) for root in listed], columns(root_path="string"))
-    return roots.select("root_path").distinct()
+        resolved = [_resolved(str(root), str(mount)) for root in listed]
+        roots = small_frame(spark, zip(resolved), columns(root_path="string"))
+    root = F.col("root_path")
+    path = F.regexp_replace(root, _FILE_SCHEME, "")
+    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+    return roots.select(F.when(path != root, decoded).otherwise(root).alias("root_path")).distinct()
 
 
 def _resolved(root: str, mount: str) -> str:
+    if scheme := re.match(_FILE_SCHEME, root):
+        root = unquote(root[scheme.end() :])
+    if remote.is_uri(mount + root):
+        return root
     base = os.path.realpath(mount or "/").rstrip("/")
     real = os.path.realpath(base + os.path.abspath(root))
     return real.removeprefix(base) if real.startswith(f"{base}/") else os.path.abspath(root)
@@ -63,7 +88,11 @@ def scan_tree(spark: SparkSession, roots: Roots, mount: str = "", steps: int = F
 
     ``status`` is ``file``, ``link`` for a symbolic link to a file, or ``error`` for a path that can't be read;
     ``error`` then holds the cause. Links to folders aren't followed. Every executor must see the roots, below
-    the folder ``mount`` if one is given. Reported paths leave ``mount`` out, and ``local_path`` includes it.
+    the folder ``mount`` if one is given. Reported paths leave ``mount`` out, and ``local_path`` includes it. A root or
+    the mount may also be a URI such as ``s3://bucket/music``; see ``sources.remote``.
+
+    Paths with the same ``file_id`` are one physical file, which has ``link_count`` hard links. Under a URI both are
+    NULL.
     """
     mount = str(mount).rstrip("/")
     pending = roots_table(spark, roots, mount).withColumn("full_path", F.col("root_path"))
@@ -92,7 +121,7 @@ def files_from_table(disk_files: DataFrame) -> DataFrame:
     )
 
 
-def spread_by_bytes(files: DataFrame) -> DataFrame:
+def spread_by_bytes(files: DataFrame, size_column: str = "size_bytes") -> DataFrame:
     """Deal listed files out for reading, to as many tasks as their number and their bytes call for.
 
     A listing is tiny next to the bytes it stands for, so Spark's own sizing would give it far too few tasks.
@@ -101,35 +130,91 @@ def spread_by_bytes(files: DataFrame) -> DataFrame:
     """
     if "content" in files.columns:
         return files
-    count, size = files.agg(F.count("*"), total("size_bytes")).first()
+    count, size = files.agg(F.count("*"), total(size_column)).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, count // _FILES_PER_READ_TASK, size // _BYTES_PER_READ_TASK)
     turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.lit(tasks)).cast("int")
-    dealt = files.sortWithinPartitions(F.desc("size_bytes"), *files.columns).withColumn("_task", turn)
+    dealt = files.sortWithinPartitions(F.desc(size_column), *files.columns).withColumn("_task", turn)
     return dealt.repartitionById(tasks, "_task").drop("_task")
 
 
+def range_bytes(spark: SparkSession) -> int:
+    """How much of one large file a task reads, where the work can be split."""
+    return int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+
+
+def in_byte_ranges(files: DataFrame, is_split: Column | bool = True) -> DataFrame:
+    """Deal files out like ``spread_by_bytes``, a large one as a row for each ``range_start`` and ``range_end``.
+
+    The last range of a file has no end. Only the files that ``is_split`` picks get more than one.
+    """
+    step = range_bytes(files.sparkSession)
+    last_start = F.when(F.lit(is_split), F.expr(f"greatest(size_bytes - 1, 0) DIV {step} * {step}")).otherwise(0)
+    start = F.col("range_start")
+    ranges = files.withColumn("range_start", F.explode(F.sequence(F.lit(0).cast("long"), last_start, F.lit(step))))
+    ranges = ranges.withColumn("range_end", F.when(start < last_start, start + step))
+    sized = ranges.withColumn("_bytes", F.coalesce("range_end", "size_bytes") - start)
+    return spread_by_bytes(sized, "_bytes").drop("_bytes")
+
+
 def _walk(assigned: Iterator[tuple], mount: str, steps: int) -> Iterator[tuple]:
     """Visit all assigned paths and up to ``steps`` of the paths found below them."""
+    visit_mounted = partial(_visit_mounted, volumes={})
     for root, start in assigned:
-        queue = deque([start])
+        visit, queue = _visit_remote if remote.is_uri(mount + root) else visit_mounted, deque([start])
         while queue:
             path = queue.popleft()
             try:
-                status, info = _inspect(mount + path, is_root=path == root)
-                if status in ("file", "link"):
-                    yield root, path, status, info.st_size, info.st_mtime_ns // 1_000_000_000, None
-                elif status == "folder":
-                    for child in _children(mount, path):
-                        if child != printable(child):
-                            yield root, printable(child), "error", None, None, "The name isn't valid UTF-8"
-                        elif steps > 0:
-                            steps -= 1
-                            queue.append(child)
-                        else:
-                            yield root, child, _PENDING, None, None, None
+                for found in visit(mount, path, path == root):
+                    steps -= found[0] != path
+                    if found[1] == _PENDING and steps >= 0:
+                        queue.append(found[0])
+                    else:
+                        yield root, *found
             except OSError as error:
-                yield root, path, "error", None, None, describe_error(error)
+                yield root, *_unread(path, "error", describe_error(error))
+
+
+def _visit_mounted(mount: str, path: str, is_root: bool, volumes: dict[int, str]) -> Iterator[tuple]:
+    status, info = _inspect(mount + path, is_root)
+    if status in ("file", "link"):
+        if info.st_dev not in volumes:
+            volumes[info.st_dev] = _volume_name(mount + path)
+        file_id = f"{volumes[info.st_dev]}:{info.st_ino}" if info.st_ino else None
+        yield _file(path, status, info.st_size, info.st_mtime_ns, file_id, info.st_nlink)
+    elif status == "folder":
+        for child in _children(mount, path):
+            is_valid = child == printable(child)
+            yield _unread(child, _PENDING) if is_valid else _unread(printable(child), "error", _INVALID_NAME)
+
+
+def _visit_remote(mount: str, path: str, is_root: bool) -> Iterator[tuple]:
+    def described(own_path: str, info: FileInfo) -> tuple:
+        if info.is_file:
+            return _file(own_path, "file", info.size, info.mtime_ns or 0, None, None)
+        return _unread(own_path, _PENDING) if remote.is_folder(info) else _unread(own_path, "error", _IRREGULAR)
+
+    if is_root and not remote.is_folder(itself := remote.describe(mount + path)):
+        return iter([described(path, itself)])
+    return (described(os.path.join(path, info.base_name), info) for info in remote.children(mount + path))
+
+
+def _file(path: str, status: str, size: int, mtime_ns: int, file_id: str | None, link_count: int | None) -> tuple:
+    return path, status, size, mtime_ns // 1_000_000_000, None, mtime_ns // 1_000, file_id, link_count
+
+
+def _unread(path: str, status: str, error: str | None = None) -> tuple:
+    return path, status, None, None, error, None, None, None
+
+
+def _volume_name(local_path: str) -> str:
+    """The file system's own id, or else where it is mounted. Its device number would differ between executors."""
+    if own_id := os.statvfs(local_path).f_fsid:
+        return f"{own_id:x}"
+    folder = os.path.realpath(local_path)
+    while not os.path.ismount(folder):
+        folder = os.path.dirname(folder)
+    return folder
 
 
 def _children(mount: str, folder: str) -> Iterator[str]:
@@ -147,7 +232,7 @@ def _inspect(local_path: str, is_root: bool) -> tuple[str, os.stat_result]:
         return "folder link" if is_link and not is_root else "folder", info
     if not stat.S_ISREG(info.st_mode):
         # Reading a pipe or a device would never end.
-        raise OSError(errno.EINVAL, "Not a regular file")
+        raise OSError(errno.EINVAL, _IRREGULAR)
     if not os.access(local_path, os.R_OK):
         raise PermissionError(errno.EACCES, os.strerror(errno.EACCES))
     return "link" if is_link else "file", info
