@@ -49,7 +49,7 @@ def skewed_lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str],
     The few rows of ``one_per_key`` that have a hot key are broadcast to them. As in ``per_group``, ``rows`` is
     read more than once.
     """
-    is_hot = _hot_rows(rows, keys)
+    is_hot = hot_rows(rows, keys)
     if is_hot is None:
         return lookup(rows, one_per_key, keys, how)
     one_per_key = materialize(one_per_key)
@@ -158,7 +158,7 @@ def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, G
     ``work`` is called for the ordinary groups and, if there are any, again for the hot ones, each time with the
     steps that suit them. ``rows`` is read more than once, so it should be a scan or a materialized table.
     """
-    is_hot = _hot_rows(rows, keys)
+    is_hot = hot_rows(rows, keys)
     if is_hot is None:
         return work(rows.repartition(*keys), SmallGroups(keys))
     ordinary = work(rows.where(~is_hot).repartition(*keys), SmallGroups(keys))
@@ -175,12 +175,12 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Order, count:
     return numbered.where(F.col(name) <= count)
 
 
-def _hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The condition that picks the rows of hot keys, if any. A probe finds them, and a miss costs only time."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    fraction = min(1.0, _PROBE_HITS / hot_rows)
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    fraction = min(1.0, _PROBE_HITS / limit)
     # Hashes depend on types, and the condition must also hold for a table whose keys are wider or narrower.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hits = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
-    hot = hits.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
+    hot = hits.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
     return key_hash.isin([key.key_hash for key in hot]) if hot else None

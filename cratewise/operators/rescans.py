@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratewise.algorithms.reconciliation import differing_buckets
 from cratewise.algorithms.skew import latest, lookup
 from cratewise.functions.catalog import CONTENT, FILE, flag, has_hash, is_file, is_hashed_file, succeeded
-from cratewise.functions.paths import leading_folders, separator_of
+from cratewise.functions.paths import leading_folders, member_name, separator_of
 from cratewise.functions.text import fold_ascii, null_if_empty
 from cratewise.operators.indexes import classify_archives, path_parts
 from cratewise.schemas import SCAN_SIGHTINGS, conform
@@ -56,10 +57,57 @@ def as_observed(files: DataFrame) -> DataFrame:
 
 def rescan_changes(entries: DataFrame, sightings: DataFrame) -> DataFrame:
     """Label every path of the rescanned libraries by its last sighting in the library's latest scan."""
+    libraries, current = latest_scans(sightings)
+    return incremental_rescan(catalogued_files(entries, libraries), current)
+
+
+def latest_scans(sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rescanned libraries, and the last sighting of each path in its library's latest scan."""
     last_scans = materialize(sightings.groupBy("library_id").agg(F.max("scan_no").alias("scan_no")))
     seen = lookup(sightings, last_scans, ["library_id", "scan_no"], "left_semi")
-    current = latest(seen.select(*FILE, *_SIGHTING_ORDER, *OBSERVED, "error_msg"), FILE, _SIGHTING_ORDER)
-    return incremental_rescan(catalogued_files(entries, last_scans), current)
+    return last_scans, latest(seen.select(*FILE, *_SIGHTING_ORDER, *OBSERVED, "error_msg"), FILE, _SIGHTING_ORDER)
+
+
+class ChangedFolders:
+    """The folders in which a listing differs from the catalog, found by digests without joining the two.
+
+    ``current`` is a stored table with one row per library and path, in the terms of a sighting. In every other folder
+    all files are unchanged, so a small change to a large catalog shuffles little more than a row per folder.
+    """
+
+    def __init__(self, entries: DataFrame, libraries: DataFrame, current: DataFrame):
+        self._files = lookup(entries.where(is_file()), libraries, ["library_id"], "left_semi")
+        self._libraries, self._current = libraries, current
+        # A file that can't be called unchanged must never cancel out against its entry.
+        is_comparable = succeeded() & F.isnotnull("size_bytes") & F.isnotnull("mtime")
+        old, new = self._files.withColumn("_comparable", F.lit(True)), current.withColumn("_comparable", is_comparable)
+        compared = ["full_path", "size_bytes", "mtime", "_comparable"]
+        self._sieve = differing_buckets(self._placed(old), self._placed(new), ["library_id", "_folder"], compared)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``library_id`` and ``full_path`` may lie in a changed folder."""
+        return self._sieve.suspects(self._placed(rows)).drop("_folder")
+
+    def known_files(self) -> DataFrame:
+        """The ``catalogued_files`` in those folders."""
+        return catalogued_files(self.select(self._files), self._libraries)
+
+    def labels(self) -> DataFrame:
+        """The ``change_type`` that ``incremental_rescan`` gives each path, with its ``entry_id`` and both sizes."""
+        changes = incremental_rescan(self.known_files(), self.select(self._current))
+        unchanged = self._sieve.others(self._placed(self._files))
+        return change_report(changes).union(unchanged.selectExpr(*FILE, "'unchanged'", "id", *["size_bytes"] * 2))
+
+    @staticmethod
+    def _placed(rows: DataFrame) -> DataFrame:
+        path = F.col("full_path")
+        return rows.withColumn("_folder", F.xxhash64(F.left(path, F.length(path) - F.length(member_name(path)))))
+
+
+def change_report(changes: DataFrame) -> DataFrame:
+    """Each labelled path with its ``entry_id``, ``old_size`` and ``new_size``."""
+    sizes = "old.size_bytes AS old_size", "new.size_bytes AS new_size"
+    return changes.selectExpr(*FILE, "change_type", "old.id AS entry_id", *sizes)
 
 
 def without_unseen_folders(changes: DataFrame, sep: str = "/") -> DataFrame:

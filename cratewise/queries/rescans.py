@@ -9,17 +9,20 @@ from cratewise.functions.catalog import FILE
 from cratewise.operators import rescans
 from cratewise.plans import refreshing
 from cratewise.queries.collection import SEP, read_table, read_tables, scratch_store, working_catalog
+from cratewise.workspace import materialize
 
 
 def rescan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path of the rescanned libraries, labelled by how it differs from the catalog."""
-    return rescans.rescan_changes(*read_tables(spark, data_dir, "file_entries", "scan_sightings")).select(
-        *FILE,
-        "change_type",
-        F.col("old.id").alias("entry_id"),
-        F.col("old.size_bytes").alias("old_size"),
-        F.col("new.size_bytes").alias("new_size"),
-    )
+    entries, sightings = read_tables(spark, data_dir, "file_entries", "scan_sightings")
+    return rescans.change_report(rescans.rescan_changes(entries, sightings))
+
+
+def reconciled_rescan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same labels, with only the folders joined whose digests differ between the catalog and the latest scans."""
+    entries, sightings = read_tables(spark, data_dir, "file_entries", "scan_sightings")
+    libraries, current = rescans.latest_scans(sightings)
+    return rescans.ChangedFolders(entries, libraries, materialize(current)).labels()
 
 
 def rescan_merge(spark: SparkSession, data_dir: str) -> DataFrame:

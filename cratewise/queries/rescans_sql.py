@@ -21,6 +21,8 @@ FROM known k FULL JOIN seen s USING (library_id, full_path)
 
 RESCAN_CHANGES = f"SELECT library_id, full_path, change_type, entry_id, old_size, new_size FROM ({_CHANGES})"
 
+RECONCILED_RESCAN = RESCAN_CHANGES
+
 RESCAN_MERGE = f"""
 WITH changes AS ({_CHANGES}), labelled AS (
     SELECT *, if(is_dir = 0, coalesce(change_type, ''), '') AS change
