@@ -64,6 +64,8 @@ ARCHIVE_MEMBERS = columns(
     extra_meta="string",
 )
 
+FILE_LINKS = columns(library_id="long", full_path="string", file_id="string", link_count="long")
+
 DELETE_PLAN = columns(
     id="long!",
     entry_id="long!",
