@@ -14,7 +14,7 @@ from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import total
 from cratewise.operators import imports, indexes
 from cratewise.operators.integrity import library_totals
-from cratewise.schemas import CATALOG_TABLES, FLAT_INDEX_CSV, FLAT_INDEX_ROWS, IMPORT_REQUESTS_CSV
+from cratewise.schemas import CATALOG_TABLES, FILE_LINKS, FLAT_INDEX_CSV, FLAT_INDEX_ROWS, IMPORT_REQUESTS_CSV, conform
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.csv_files import read_index_csv
 from cratewise.sources.csv_records import read_typed_csv
@@ -165,9 +165,11 @@ def load_index(catalog: Catalog, index: Store) -> None:
         last_ids = catalog.last_ids()
         roots = assign_ids(index.read("scan_summary").select("root_path"), ["root_path"], last_ids["libraries"] + 1)
 
+        def owned(rows: DataFrame) -> DataFrame:
+            return lookup(rows, roots.withColumnRenamed("id", "library_id"), ["root_path"])
+
         def numbered(table: str, rows: DataFrame) -> DataFrame:
-            owned = lookup(rows, roots.withColumnRenamed("id", "library_id"), ["root_path"])
-            return assign_ids(owned, ["library_id"], last_ids[table] + 1)
+            return assign_ids(owned(rows), ["library_id"], last_ids[table] + 1)
 
         entries, members = concurrently(
             catalog.spark,
@@ -179,6 +181,8 @@ def load_index(catalog: Catalog, index: Store) -> None:
         libraries = roots.withColumns({"name": F.col("root_path"), "created_at": F.current_timestamp()})
         new_rows = {"libraries": libraries, "file_entries": entries, "archive_members": members}
         counts = concurrently(catalog.spark, [rows.count for rows in new_rows.values()])
+        if "file_links" in index and not index.read("file_links").isEmpty():
+            new_rows["file_links"] = conform(owned(index.read("file_links")), FILE_LINKS)
         catalog.commit(
             *(Merge(table, add=rows) for table, rows in new_rows.items()),
             marks={

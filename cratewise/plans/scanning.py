@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,19 @@ from cratewise.algorithms.skew import lookup, per_group, skewed_lookup
 from cratewise.functions.catalog import ARCHIVE_EXTENSIONS
 from cratewise.functions.paths import has_extension
 from cratewise.operators import indexes
+from cratewise.operators.hard_links import linked_files
 from cratewise.operators.indexes import ARCHIVE_VERSION
+from cratewise.operators.shared_bytes import shared_byte_matches
+from cratewise.plans.portions import hash_listing
 from cratewise.schemas import FLAT_INDEX_CSV
 from cratewise.sources.archive_formats import READABLE_EXTENSIONS
-from cratewise.sources.archives import hash_and_list, list_archive_members
+from cratewise.sources.archives import hash_and_list, hash_members_in_ranges, is_zip, list_archive_members
+from cratewise.sources.chunks import ChunkRule
 from cratewise.sources.csv_records import read_typed_csv
 from cratewise.sources.digests import check_algorithms, hash_contents
 from cratewise.sources.listings import list_with_program
 from cratewise.sources.store import Change, Export, Replace, Store
-from cratewise.sources.tree import Roots, roots_table, scan_tree, spread_by_bytes
+from cratewise.sources.tree import Roots, range_bytes, roots_table, scan_tree, spread_by_bytes
 from cratewise.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -46,6 +50,8 @@ class ScanOptions:
     """Also fill in the hashes and times in the member index, which means unpacking every archive in memory."""
     lister: str | None = None
     """A 7-Zip compatible program on the executors. Without one, RAR and 7z archives get no members."""
+    portion_bytes: int | None = field(default=None, repr=False)
+    """Store the hashes after about this many bytes, so that a stopped or repeated scan doesn't read them again."""
 
     def __post_init__(self) -> None:
         check_algorithms([self.hash_algo] if self.hash_algo else [])
@@ -62,15 +68,25 @@ def find_files(spark: SparkSession, roots: Roots, options: ScanOptions) -> DataF
     return indexes.classify_archives(indexes.path_parts(scan_tree(spark, roots, options.mount)), options.archive_exts)
 
 
-def read_files(files: DataFrame, options: ScanOptions) -> tuple[DataFrame, DataFrame]:
-    """The second half: the files with their hashes, and the archives' members. Both are computed only once."""
+def read_files(files: DataFrame, options: ScanOptions, store: Store | None = None) -> tuple[DataFrame, DataFrame]:
+    """The second half: the files with their hashes, and the archives' members. Both are computed only once.
+
+    If the options ask for portions, they are kept in ``store``.
+    """
     needs_lister = F.lit(bool(options.lister)) & ~has_extension(F.col("name"), READABLE_EXTENSIONS)
     is_listed = indexes.is_readable() & (F.col("is_archive") == 1) & ~needs_lister
-    if options.hash_algo:
-        files, listed = hash_and_list(spread_by_bytes(files), is_listed, options.hash_algo, options.member_hash_algo)
-    else:
+    if not options.hash_algo:
         files = files.withColumns(dict.fromkeys(["hash_algo", "hash_value"], F.lit(None).cast("string")))
-        listed = materialize(list_archive_members(spread_by_bytes(files.where(is_listed))))
+        listed = _members(files.where(is_listed), None)
+    elif options.portion_bytes and store:
+        files = materialize(hash_listing(store, files, options.hash_algo, options.portion_bytes))
+        listed = _members(files.where(is_listed), options.member_hash_algo)
+    else:
+        is_split = F.lit(options.hash_members) & is_zip() & (F.col("size_bytes") > range_bytes(files.sparkSession))
+        dealt = spread_by_bytes(files)
+        files, listed = hash_and_list(dealt, is_listed & ~is_split, options.hash_algo, options.member_hash_algo)
+        if options.hash_members:
+            listed = listed.unionByName(_members(files.where(is_listed & is_split), options.hash_algo))
     if not options.lister:
         return files, listed
     others = list_with_program(spread_by_bytes(indexes.readable_archives(files).where(needs_lister)), options.lister)
@@ -93,13 +109,17 @@ def scan_digest(spark: SparkSession, roots: Roots, options: ScanOptions) -> str:
 def scan_index(
     spark: SparkSession, roots: Roots, output: str, options: ScanOptions = ScanOptions(), label: str | None = None
 ) -> Store:
-    """Publish the file index ``entries`` and the member index ``members``, with ``label`` as the mark ``scan``."""
+    """Publish the file index ``entries`` and the member index ``members``, with ``label`` as the mark ``scan``.
+
+    The CSV layout has no place for the paths that are one physical file, so these go to the table ``file_links``.
+    """
     store, roots = Store(spark, output), roots_table(spark, roots, options.mount)
     with scratch_scope(spark):
-        files, listed = read_files(find_files(spark, roots, options), options)
+        files, listed = read_files(find_files(spark, roots, options), options, store)
         store.commit(
             Export("entries", indexes.build_entries(files)),
             Export("members", indexes.build_members(listed, options.member_hash_algo)),
+            Replace("file_links", linked_files(files)),
             *_reports(roots, files, listed),
             marks={"scan": label},
         )
@@ -124,7 +144,7 @@ def scan_flat_index(
         found = indexes.select_scan_scope(find_files(spark, roots, options), include_files)
         if file_exts is not None:
             found = indexes.filter_extensions(found, file_exts)
-        files, listed = read_files(found, options)
+        files, listed = read_files(found, options, store)
         store.commit(Export("flat_index", indexes.flat_index(files, listed)), *_reports(roots, files, listed))
     return store
 
@@ -144,7 +164,7 @@ def resume_flat_index(
         archives = indexes.with_archive_version(indexes.select_scan_scope(find_files(spark, roots, options), False))
         archives = materialize(lookup(archives, known, ARCHIVE_VERSION, "left"))
         unchanged = archives.where("reused")
-        files, listed = read_files(archives.where(F.col("reused").isNull()), options)
+        files, listed = read_files(archives.where(F.col("reused").isNull()), options, store)
         reused = skewed_lookup(earlier, unchanged.select(*ARCHIVE_VERSION).distinct(), ARCHIVE_VERSION, "left_semi")
         store.commit(
             Export("flat_index", reused.union(indexes.flat_index(files, listed))),
@@ -156,7 +176,19 @@ def resume_flat_index(
 
 def hash_members(archives: DataFrame, hash_algo: str = "sha256") -> DataFrame:
     """The files inside archives with their times and digests. A digest equals that of the same bytes as a file."""
-    return indexes.member_files(list_archive_members(spread_by_bytes(archives), hash_algo), hash_algo)
+    read = list_archive_members if "content" in archives.columns else hash_members_in_ranges
+    return indexes.member_files(read(archives, hash_algo), hash_algo)
+
+
+def find_shared_bytes(
+    store: Store, files: DataFrame, min_share: float = 0.5, rule: ChunkRule = ChunkRule()
+) -> DataFrame:
+    """Publish ``shared_bytes`` for each content in a listing, and those with a match as the CSV ``byte_matches``."""
+    with scratch_scope(store.spark):
+        staged = store.stage("shared_bytes", shared_byte_matches(files, min_share, rule))
+    matches = staged.read(store.spark).dropna(subset="match_path").orderBy(F.desc("match_bytes"), "full_path")
+    store.commit(staged, Export("byte_matches", matches))
+    return store.read("shared_bytes")
 
 
 def staged_duplicate_scan(files: DataFrame, hash_algo: str = "sha256") -> DataFrame:
@@ -183,6 +215,12 @@ def _intact_archives(records: DataFrame) -> DataFrame:
     return records.select(*FLAT_INDEX_CSV.names)
 
 
+def _members(archives: DataFrame, hash_algo: str | None) -> DataFrame:
+    if hash_algo:
+        return hash_members_in_ranges(archives, hash_algo)
+    return materialize(list_archive_members(spread_by_bytes(archives)))
+
+
 def _hash(files: DataFrame, algorithm: str) -> DataFrame:
     hashed = hash_contents(spread_by_bytes(files), [algorithm]).withColumnRenamed(f"{algorithm}_hex", "hash_value")
     return hashed.withColumn("hash_algo", F.when(F.col("hash_value").isNotNull(), algorithm))

@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratewise.algorithms.skew import lookup
+from cratewise.functions.paths import file_name, has_extension
 from cratewise.schemas import columns
 from cratewise.sources.archive_formats import Member, member_reader
 from cratewise.sources.digests import DigestingReader, check_algorithms, digest_stream
 from cratewise.sources.tasks import describe_error, open_source, read_each
+from cratewise.sources.tree import in_byte_ranges
 from cratewise.workspace import materialize
 
 _MEMBER_ROW = columns(
@@ -33,6 +36,7 @@ _MEMBER_ROW = columns(
     method="string",
     member_hash="string",
 )
+_ANYWHERE = range(1 << 65)
 _NO_MEMBER = (None,) * 7
 _NO_LISTING = (None,) * len(_MEMBER_ROW)
 _HASHED_ROW = StructType([*columns(read_error="string", hash_value="string"), *_MEMBER_ROW])
@@ -56,6 +60,29 @@ def list_archive_members(archives: DataFrame, hash_algo: str | None = None) -> D
     return read_each(archives, partial(_member_rows, hash_algo=hash_algo), _MEMBER_ROW)
 
 
+def hash_members_in_ranges(archives: DataFrame, hash_algo: str) -> DataFrame:
+    """The rows of ``list_archive_members`` for a walk's archives, with a large ZIP unpacked by many tasks.
+
+    Each task reads the ZIP's directory and takes the members that begin in its own range of the file. A TAR has no
+    directory and can only be read from its start, so it stays in one task.
+    """
+    check_algorithms([hash_algo])
+    ranges = in_byte_ranges(archives, is_zip())
+
+    def read(path: str, source: str, start: int, end: int | None) -> list[tuple]:
+        return _list_stream(path, partial(open_source, source), hash_algo, range(start, end or _ANYWHERE.stop))
+
+    listed = read_each(ranges, read, _MEMBER_ROW, F.col("range_start"), F.col("range_end"))
+    listed = materialize(listed.drop("range_start", "range_end"))
+    # If any task can't list an archive, it is reported once and none of its members count.
+    failed = materialize(listed.where("member_no = 0").dropDuplicates(archives.columns))
+    return lookup(listed, failed.select("local_path"), ["local_path"], "left_anti").union(failed)
+
+
+def is_zip() -> Column:
+    return has_extension(file_name(F.col("full_path")), ["zip"])
+
+
 def hash_and_list(
     files: DataFrame, is_listed: Column, hash_algo: str, member_hash_algo: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -106,15 +133,18 @@ def _member_rows(path: str, source: str | bytes, hash_algo: str | None) -> list[
     return _list_stream(path, partial(open_source, source), hash_algo)
 
 
-def _list_stream(path: str, opened: Callable[[], AbstractContextManager], hash_algo: str | None) -> list[tuple]:
+def _list_stream(
+    path: str, opened: Callable[[], AbstractContextManager], hash_algo: str | None, offsets: range = _ANYWHERE
+) -> list[tuple]:
     read = member_reader(path)
     if read is None:
         return [(0, "unsupported", "This archive format needs an external lister", *_NO_MEMBER)]
     try:
         with opened() as stream:
             return [
-                (number, "ok", None, *_checked(member)[:-1], _member_digest(member, hash_algo))
+                (number, "ok", None, *_checked(member)[:-2], _member_digest(member, hash_algo))
                 for number, member in enumerate(read(stream), 1)
+                if member.offset in offsets
             ]
     except Exception as error:
         # Damage surfaces as almost any exception of the format readers and their decompressors.

@@ -12,8 +12,8 @@ from cratewise.plans.scanning import ScanOptions
 from cratewise.schemas import ENTRIES_CSV, FLAT_INDEX_CSV, MEMBERS_CSV
 from cratewise.sources.digests import hash_contents
 from cratewise.sources.store import Store
-from cratewise.sources.tree import scan_tree, spread_by_bytes
-from tests.helpers import assert_same_rows, local_files, stop_before_commit, values
+from cratewise.sources.tree import RANGE_BYTES_SETTING, scan_tree, spread_by_bytes
+from tests.helpers import assert_same_rows, local_files, settings, stop_before_commit, values
 from tests.packing import MEMBER_EPOCH, tar_bytes, zip_bytes
 
 ABC_MD5 = "900150983cd24fb0d6963f7d28e17f72"
@@ -118,6 +118,20 @@ def test_a_second_scan_replaces_the_first_and_can_hash_members(spark, root, tmp_
     assert Store(spark, tmp_path / "out").read("entries").count() == len(FILES) + 1
 
 
+def test_the_members_of_a_huge_zip_are_hashed_by_many_tasks(spark, root):
+    members = [(f"{number % 150}.wav", os.urandom(300)) for number in range(200)]
+    (root / "huge.zip").write_bytes(zip_bytes(("folder/", b""), *members, encrypted=["7.wav"]))
+    (root / "huge but cut off.zip").write_bytes(zip_bytes(*members)[:-30])
+    options = ScanOptions("md5", hash_members=True)
+    found = scanning.find_files(spark, [root], options)
+    _, in_one_task = scanning.read_files(found, options)
+    with settings(spark, {RANGE_BYTES_SETTING: "5000"}):
+        _, in_ranges = scanning.read_files(found, options)
+    assert_same_rows(in_ranges, in_one_task)
+    written_by = in_ranges.where("name = 'huge.zip'").selectExpr("spark_partition_id() AS task").distinct()
+    assert written_by.count() > 4
+
+
 def test_an_external_lister_covers_the_other_formats(spark, root, tmp_path):
     lister = tmp_path / "lister"
     lister.write_text(
