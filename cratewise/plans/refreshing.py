@@ -14,9 +14,10 @@ from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import ARCHIVE, FILE
 from cratewise.operators import indexes, rescans
 from cratewise.operators.duplicates import eligible_files
+from cratewise.operators.hard_links import linked_files
 from cratewise.plans.scanning import ScanOptions, find_files, read_files
 from cratewise.sources.catalog import Catalog
-from cratewise.sources.store import Change, Merge, Overlay, Replace, Store, compact_overlaid
+from cratewise.sources.store import Change, Merge, Overlay, Replace, Store
 from cratewise.workspace import concurrently, materialize, scratch_scope
 
 
@@ -38,6 +39,7 @@ def refresh_libraries(
 ) -> None:
     """The same from the folders of some or all libraries. Only new and changed files are hashed and listed.
 
+    Folders are compared by digests first, and only the files of those that differ are joined with the catalog.
     A library whose root can't be read stays as it is, and is listed in ``detached_libraries``. So is one whose root
     holds no file, like the mount point of a drive that isn't attached, unless ``allow_emptying`` is set. The files
     below any other folder that can't be read stay too.
@@ -52,7 +54,9 @@ def refresh_libraries(
         if not allow_emptying:
             attached = attached.join(found.select("library_id").distinct(), "library_id", "left_semi")
         attached = materialize(attached)
-        known = materialize(rescans.catalogued_files(catalog.entries, attached))
+        links = materialize(linked_files(found, "library_id"))
+        folders = rescans.ChangedFolders(catalog.entries, attached, rescans.as_observed(found))
+        known, found = materialize(folders.known_files()), materialize(folders.select(found))
         unchanged = materialize(
             rescans.incremental_rescan(known, rescans.as_observed(found))
             .where(F.col("change_type") == "unchanged")
@@ -61,8 +65,10 @@ def refresh_libraries(
         files, listed = read_files(found.join(unchanged, FILE, "left_anti"), options)
         changes = rescans.incremental_rescan(known.join(unchanged, FILE, "left_anti"), rescans.as_observed(files))
         members = indexes.member_files(listed, options.member_hash_algo, owner="library_id")
-        detached = Replace("detached_libraries", roots.join(attached, "library_id", "left_anti"))
-        _merge(catalog, rescans.without_unseen_folders(materialize(changes)), "/", members, detached)
+        reports = [Replace("detached_libraries", roots.join(attached, "library_id", "left_anti"))]
+        if "file_links" in catalog or not links.isEmpty():
+            reports.append(Merge("file_links", add=links, drop=attached.select("library_id")))
+        _merge(catalog, rescans.without_unseen_folders(materialize(changes)), "/", members, *reports)
 
 
 def usual_hash_algo(catalog: Catalog, library_ids: Sequence[int] | None = None) -> str | None:
@@ -78,8 +84,8 @@ def _merge(
     differences = changes.where(F.col("change_type") != "unchanged")
     differences, last_ids = concurrently(catalog.spark, [partial(materialize, differences), catalog.last_ids])
 
-    def numbered(table: str, rows: DataFrame) -> DataFrame:
-        rows = assign_ids(rows, start=last_ids[table] + 1)
+    def numbered(table: str, rows: DataFrame, *order_by: str) -> DataFrame:
+        rows = assign_ids(rows, order_by, last_ids[table] + 1)
         last_ids[table] += rows.count()
         return rows
 
@@ -87,7 +93,7 @@ def _merge(
         catalog.spark,
         [
             lambda: materialize(rescans.changed_entries(catalog.entries, differences)),
-            lambda: numbered("file_entries", rescans.new_entries(differences, catalog.libraries, sep)),
+            lambda: numbered("file_entries", rescans.new_entries(differences, catalog.libraries, sep), *FILE),
             lambda: None if new_members is None else numbered("archive_members", new_members),
         ],
     )
@@ -114,5 +120,4 @@ def update_file_history(store: Store, sightings: DataFrame) -> DataFrame:
             seen = materialize(rescans.scan_observations(seen.unionByName(earlier)))
         versions = rescans.file_versions(seen)
         store.commit(Overlay("file_observations", seen, FILE), Overlay("file_history", versions, FILE))
-    compact_overlaid(store)
     return store.read("file_history")

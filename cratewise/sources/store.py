@@ -17,8 +17,8 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import chain
 from typing import Any
 from urllib.parse import unquote, urlsplit
@@ -35,9 +35,6 @@ from cratewise.workspace import concurrently, small_frame
 
 log = logging.getLogger(__name__)
 
-OVERLAYS_PER_COMPACTION = 32
-_MAX_APPENDED_FOLDERS = 2
-
 
 class MissingTableError(LookupError):
     """The job that writes this table hasn't run yet."""
@@ -138,8 +135,11 @@ class Store:
         names = [change.table for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"A commit can change each table only once: {names}")
-        written = concurrently(self.spark, [partial(change.write, self) for change in changes])
-        tables = {**self.tables, **dict(zip(names, written))}
+        writes = [change for change in changes if not isinstance(change, Snapshot)]
+        written = concurrently(self.spark, [partial(change.write, self) for change in writes])
+        tables = self.tables | {change.table: table for change, table in zip(writes, written)}
+        for snapshot in (change for change in changes if isinstance(change, Snapshot) and change.source in tables):
+            tables[snapshot.table] = replace(tables[snapshot.source], version=self.version + 1)
         marks = {**self.marks, **(marks or {})}
         content = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
         try:
@@ -147,9 +147,9 @@ class Store:
         except FileExistsError as clash:
             raise ConcurrentCommitError(f"{self.path} has changed since version {self.version}") from clash
         self.version, self.tables, self.marks = self.version + 1, tables, marks
-        for name, table in zip(names, written):
-            if table.format == "csv":
-                log.info("Wrote %s to %s", name, self.location(name))
+        for change in changes:
+            if isinstance(change, Export):
+                log.info("Wrote %s to %s", change.table, self.location(change.table))
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{version:010d}.json")
@@ -262,7 +262,7 @@ class Overlay:
     """Put ``rows`` in the place of stored rows with the same ``keys`` by writing only ``rows``. Without keys, append.
 
     This suits frequent small changes whose keys are scattered over all files. Readers take the newest rows of each key.
-    The appended rows are kept in few folders, and ``compact_overlaid`` now and then merges them into the table.
+    Nothing that was written before is written again. ``compact_table`` is the job that drops the outdated rows.
     """
 
     table: str
@@ -270,16 +270,36 @@ class Overlay:
     keys: Sequence[str] = ()
 
     def write(self, store: Store) -> StoredTable:
-        spark, keys = store.spark, list(self.keys)
         stored = store.tables.get(self.table) or Attach(self.table, [], self.rows.schema).write(store)
         paths = stored.paths + store.stage(self.table, conform(self.rows, stored.schema)).paths
-        if len(paths[1:]) > _MAX_APPENDED_FOLDERS:
-            appended = _read_latest(spark, paths[1:], stored.schema, keys)
-            paths[1:] = store.stage(self.table, appended.hint("rebalance")).paths
-        return StoredTable("parquet", stored.schema_json, paths, store.version + 1, keys, stored.overlays + 1)
+        return replace(stored, paths=paths, version=store.version + 1, keys=[*self.keys], overlays=stored.overlays + 1)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Keep the files that ``source`` has after this commit, if it exists, as another table. Nothing is copied."""
+
+    table: str
+    source: str
 
 
-Change = Replace | Export | Attach | Merge | Overlay
+Change = Replace | Export | Attach | Merge | Overlay | Snapshot
+
+
+def emptied(store: Store, table: str) -> Change:
+    """The change that takes all rows out of a table and keeps its columns."""
+    stored = store.describe(table)
+    if stored.format == "csv":
+        return Export(table, small_frame(store.spark, [], stored.schema))
+    return Attach(table, [], stored.schema)
+
+
+def unshared_rows(store: Store, snapshot: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows in the files that only a snapshot has, if there is one, and in those that only its table has."""
+    files = (store.read(name).inputFiles() if name in store else [] for name in (snapshot, table))
+    old, new = (set(map(_path_of, own)) for own in files)
+    schema = store.describe(table).schema
+    return _read_parquet(store.spark, sorted(old - new), schema), _read_parquet(store.spark, sorted(new - old), schema)
 
 
 def upsert(table: str, rows: DataFrame, keys: Sequence[str]) -> Merge:
@@ -298,12 +318,6 @@ def compact_table(store: Store, table: str) -> DataFrame:
     return rebuild_table(store, table, store.read(table).hint("rebalance"))
 
 
-def compact_overlaid(store: Store) -> None:
-    """Compact each table that has taken enough overlays since it was last written whole."""
-    for table in [name for name, stored in store.tables.items() if stored.overlays >= OVERLAYS_PER_COMPACTION]:
-        compact_table(store, table)
-
-
 def export_table(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Replace one CSV report with a query result and return it as written."""
     store.commit(Export(table, rows))
@@ -317,12 +331,14 @@ def _read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
 
 
 def _read_latest(spark: SparkSession, paths: Sequence[str], schema: StructType, keys: list[str] | None) -> DataFrame:
-    """Each key's rows of its highest batch, which is a place in ``paths``. The large first one isn't aggregated."""
+    """Each key's rows of its latest batch. The first of the ``paths``, which may be large, isn't aggregated."""
     if not keys or len(paths) < 2:
         return _read_parquet(spark, paths, schema)
-    batches = (_read_parquet(spark, [path], schema).withColumn("_batch_id", F.lit(at)) for at, path in enumerate(paths))
-    rows = reduce(lambda earlier, batch: earlier.union(batch), batches)
-    latest = rows.where("_batch_id > 0").groupBy(*keys).agg(F.max("_batch_id").alias("_latest_id"))
+    folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    version = F.substring_index(folder, "-", 1).cast("long")
+    appended = _read_parquet(spark, paths[1:], schema).withColumn("_batch_id", version)
+    rows = _read_parquet(spark, paths[:1], schema).withColumn("_batch_id", F.lit(0)).union(appended)
+    latest = appended.groupBy(*keys).agg(F.max("_batch_id").alias("_latest_id"))
     return lookup(rows, latest, keys, "left").where("_batch_id = coalesce(_latest_id, 0)").select(*schema.names)
 
 
