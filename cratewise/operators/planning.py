@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,11 +128,15 @@ def plan_cleanup(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """The same as ``delete_plan(rank_entries(...))``, but detecting, ranking and planning share one shuffle."""
+    plan = partial(plan_in_groups, libraries=libraries, preferences=preferences, sep=sep)
+    return plan_decisions(per_group(eligible_files(entries, library_ids), ["hash_value"], plan), as_of)
 
-    def plan(files: DataFrame, groups: Groups) -> DataFrame:
-        return _with_group_stats(rank_in_groups(files, groups, libraries, preferences, sep), groups)
 
-    return plan_decisions(per_group(eligible_files(entries, library_ids), ["hash_value"], plan), as_of)
+def plan_in_groups(
+    files: DataFrame, groups: Groups, libraries: DataFrame, preferences: Preferences, sep: str | None
+) -> DataFrame:
+    """The input of ``plan_decisions`` for hashed ``files``, as a step inside ``per_group``."""
+    return _with_group_stats(rank_in_groups(files, groups, libraries, preferences, sep), groups)
 
 
 def review_plan(plan: DataFrame) -> DataFrame:

@@ -8,21 +8,24 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.algorithms.sets import fingerprints
-from cratewise.algorithms.skew import lookup
+from cratewise.algorithms.skew import Groups, lookup
 from cratewise.functions.catalog import ARCHIVE, FILE
-from cratewise.operators import approvals, duplicates, integrity, outcomes, planning, ranking
+from cratewise.operators import approvals, duplicates, hard_links, integrity, outcomes, planning, ranking
 from cratewise.operators.approvals import ApprovalRule
+from cratewise.operators.comparisons import unproven_copies
 from cratewise.operators.preferences import Preferences
 from cratewise.operators.rescans import rescan_changes, silent_corruption
 from cratewise.plans.refreshing import merge_rescans
 from cratewise.schemas import DELETION_LOG, conform
-from cratewise.sources.catalog import Catalog
-from cratewise.sources.store import Attach, Export, Merge, Replace, export_table, rebuild_table
+from cratewise.sources.catalog import Catalog, plan_snapshots
+from cratewise.sources.content_index import ContentIndex, current_content_index
+from cratewise.sources.store import Attach, Change, Export, Merge, Replace, export_table, rebuild_table
 from cratewise.workspace import materialize, scratch_scope, small_frame
 
 
@@ -47,8 +50,14 @@ class CleanupPolicy:
     def ranking(self, entries: DataFrame, libraries: DataFrame) -> DataFrame:
         return ranking.rank_entries(self.files(entries), libraries, self.preferences, sep=self.sep)
 
-    def plan(self, entries: DataFrame, libraries: DataFrame) -> DataFrame:
-        plan = planning.plan_cleanup(self.files(entries), libraries, self.preferences, sep=self.sep)
+    def plan(self, entries: DataFrame | ContentIndex, libraries: DataFrame) -> DataFrame:
+        def in_groups(files: DataFrame, groups: Groups) -> DataFrame:
+            return planning.plan_in_groups(self.files(files), groups, libraries, self.preferences, self.sep)
+
+        if isinstance(entries, ContentIndex):
+            plan = planning.plan_decisions(entries.per_hash(in_groups))
+        else:
+            plan = planning.plan_cleanup(self.files(entries), libraries, self.preferences, sep=self.sep)
         return self.approved(plan, libraries)
 
     def approved(self, plan: DataFrame, libraries: DataFrame) -> DataFrame:
@@ -88,7 +97,10 @@ def rebuild_ranking(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -
 
 
 def rebuild_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
-    """Replace ``delete_plan`` as a whole. Earlier approvals and outcomes go with the old plan."""
+    """Replace ``delete_plan`` as a whole. Earlier approvals and outcomes go with the old plan.
+
+    ``updating.update_plan`` keeps them instead. If the catalog has a current content index, no file is shuffled.
+    """
     return _commit_plan(catalog, policy, None)
 
 
@@ -103,14 +115,24 @@ def new_plan_marks(catalog: Catalog, source: str | None = None) -> dict[str, obj
     return {"plan_source": source, "plan_version": catalog.version + 1}
 
 
-def _belongs_to_plan(catalog: Catalog, table: str) -> bool:
+def commit_new_plan(catalog: Catalog, *changes: Change, source: str | None = None, **marks: object) -> None:
+    """Commit changes that include a new plan of the catalog as they leave it."""
+    catalog.commit(*changes, *plan_snapshots(), marks=marks | new_plan_marks(catalog, source))
+
+
+def belongs_to_plan(catalog: Catalog, table: str) -> bool:
     return table in catalog and catalog.describe(table).version > catalog.marks.get("plan_version", 0)
 
 
+def on_disk(catalog: Catalog, plan: DataFrame) -> DataFrame:
+    """A new plan, corrected for the paths that the catalog knows to be one physical file."""
+    return hard_links.spare_hard_links(materialize(plan), catalog.links) if "file_links" in catalog else plan
+
+
 def _commit_plan(catalog: Catalog, policy: CleanupPolicy, source: str | None) -> DataFrame:
     with scratch_scope(catalog.spark):
-        plan = policy.plan(catalog.entries, catalog.libraries)
-        catalog.commit(Replace("delete_plan", plan), marks=new_plan_marks(catalog, source))
+        plan = policy.plan(current_content_index(catalog) or catalog.entries, catalog.libraries)
+        commit_new_plan(catalog, Replace("delete_plan", on_disk(catalog, plan)), source=source)
     return catalog.plan
 
 
@@ -118,12 +140,24 @@ def rebuild_plan_with_edits(catalog: Catalog, actions: DataFrame, policy: Cleanu
     """Replace ``delete_plan`` using hand-edited ranks, and write the blocked groups as the CSV ``unsafe_groups``."""
     with scratch_scope(catalog.spark):
         edited = materialize(ranking.apply_rank_edits(policy.ranking(catalog.entries, catalog.libraries), actions))
-        staged = catalog.stage("delete_plan", policy.approved(planning.delete_plan(edited), catalog.libraries))
-    blocked = Export("unsafe_groups", planning.unsafe_groups(staged.read(catalog.spark)))
-    catalog.commit(staged, blocked, marks=new_plan_marks(catalog))
+        plan = policy.approved(planning.delete_plan(edited), catalog.libraries)
+        staged = catalog.stage("delete_plan", on_disk(catalog, plan))
+    commit_new_plan(catalog, staged, Export("unsafe_groups", planning.unsafe_groups(staged.read(catalog.spark))))
     return catalog.plan
 
 
+def report_physical_files(catalog: Catalog) -> DataFrame:
+    """Publish what each row of the stored plan is on disk as ``physical_plan``.
+
+    The CSV ``physical_savings`` sets the bytes that the plan seems to free beside those that it really does.
+    """
+    with scratch_scope(catalog.spark):
+        roles = hard_links.with_physical_roles(catalog.plan, catalog.links)
+        staged = catalog.stage("physical_plan", hard_links.with_physical_copies(roles))
+    catalog.commit(staged, Export("physical_savings", hard_links.physical_savings(staged.read(catalog.spark))))
+    return catalog.read("physical_plan")
+
+
 def approve(catalog: Catalog, rules: Sequence[ApprovalRule], sep: str | None = None) -> DataFrame:
     """Apply approval rules, in order, to the stored plan."""
     return rebuild_table(catalog, "delete_plan", approvals.apply_approvals(catalog.plan, catalog.libraries, rules, sep))
@@ -135,7 +169,7 @@ def merge_decisions(catalog: Catalog, actions: DataFrame) -> DataFrame:
     ``decisions`` keeps the latest one per entry for this plan, so a log may be merged in any pieces and order.
     """
     latest = approvals.latest_decisions(actions)
-    if _belongs_to_plan(catalog, "decisions"):
+    if belongs_to_plan(catalog, "decisions"):
         latest = approvals.latest_decisions(latest.unionByName(catalog.read("decisions")))
     decisions = catalog.stage("decisions", latest)
     catalog.commit(
@@ -175,7 +209,7 @@ def export_deletion_lists(catalog: Catalog, sightings: DataFrame) -> DataFrame:
     unsafe if it or its keeper is no longer what was planned, or is known to have been deleted.
     """
     with scratch_scope(catalog.spark):
-        plan, deleted = catalog.plan, outcomes.deleted_entries(_deletion_events(catalog)).select("entry_id")
+        plan, deleted = catalog.plan, outcomes.deleted_entries(deletion_events(catalog)).select("entry_id")
         bereft = lookup(plan, deleted.toDF("keeper_entry_id"), ["keeper_entry_id"], "left_semi").select("entry_id")
         doubted = _disproved(catalog, integrity.plan_violations(plan, catalog.entries)).union(deleted).union(bereft)
         changes = rescan_changes(catalog.entries, sightings)
@@ -197,7 +231,7 @@ def release_deletions(catalog: Catalog, sightings: DataFrame, sep: str | None =
         unreadable = rescan_changes(catalog.entries, sightings).where("change_type = 'unreadable'").select(*FILE)
         rotten = silent_corruption(catalog.entries, sightings).select("entry_id")
         suspects = lookup(plan, unreadable, FILE, "left_semi").select("entry_id").union(rotten)
-        deleted = outcomes.deleted_entries(_deletion_events(catalog))
+        deleted = outcomes.deleted_entries(deletion_events(catalog))
         disproved = _disproved(catalog, violations.read(catalog.spark))
         judged = outcomes.deletion_states(plan, disproved, suspects, deleted, sightings)
         staged = catalog.stage("deletion_states", judged)
@@ -208,11 +242,10 @@ def release_deletions(catalog: Catalog, sightings: DataFrame, sep: str | None =
 
 
 def _disproved(catalog: Catalog, violations: DataFrame) -> DataFrame:
-    """The entries with a violation, and those for which a comparison on disk found no identical keeper."""
+    """The entries with a violation, and those that comparisons on disk, under any plan, have put in doubt."""
     entries = violations.select("entry_id")
-    if _belongs_to_plan(catalog, "copy_verdicts"):
-        failed = catalog.read("copy_verdicts").where("verdict IN ('different', 'keeper_unavailable')")
-        entries = entries.union(failed.select("entry_id"))
+    if "comparisons" in catalog:
+        entries = entries.union(unproven_copies(catalog.plan, catalog.read("comparisons"), catalog.entries))
     return entries
 
 
@@ -227,8 +260,7 @@ def merge_outcomes(catalog: Catalog, deletion_log: DataFrame) -> DataFrame:
     ``deletion_events`` keeps every event once, so a log may be merged in any pieces and order, or again.
     """
     with scratch_scope(catalog.spark):
-        merged = conform(deletion_log, DELETION_LOG.toNullable()).union(_deletion_events(catalog)).distinct()
-        events = catalog.stage("deletion_events", merged)
+        events = catalog.stage("deletion_events", deletion_events(catalog, deletion_log).distinct())
         catalog.commit(
             events,
             Replace("delete_plan", outcomes.record_outcomes(catalog.plan, events.read(catalog.spark))),
@@ -237,10 +269,11 @@ def merge_outcomes(catalog: Catalog, deletion_log: DataFrame) -> DataFrame:
     return catalog.plan
 
 
-def _deletion_events(catalog: Catalog) -> DataFrame:
-    if "deletion_events" in catalog:
-        return catalog.read("deletion_events")
-    return small_frame(catalog.spark, [], DELETION_LOG)
+def deletion_events(catalog: Catalog, *logs: DataFrame) -> DataFrame:
+    """The attempts to delete a file that were merged into the catalog, and those in further ``logs``."""
+    is_stored = "deletion_events" in catalog
+    stored = catalog.read("deletion_events") if is_stored else small_frame(catalog.spark, [], DELETION_LOG)
+    return reduce(DataFrame.union, (conform(log, DELETION_LOG.toNullable()) for log in logs), stored)
 
 
 def replan_after_cleanup(
@@ -254,11 +287,13 @@ def replan_after_cleanup(
         deleted_ids = outcomes.deleted_entries(deletion_log).select(F.col("entry_id").alias("id"))
         deleted = materialize(catalog.entries.join(deleted_ids, "id", "left_semi").select("id", *FILE))
         previous = catalog.describe("delete_plan")
-        catalog.commit(
+        plan = policy.plan(catalog.entries.join(deleted, "id", "left_anti"), catalog.libraries)
+        commit_new_plan(
+            catalog,
             Merge("file_entries", drop=deleted.select("id")),
             Merge("archive_members", drop=deleted.select(*FILE).distinct().toDF(*ARCHIVE)),
             Attach("previous_plan", previous.paths, previous.schema),
-            Replace("delete_plan", policy.plan(catalog.entries.join(deleted, "id", "left_anti"), catalog.libraries)),
-            marks={"last_ids": catalog.last_ids(), **new_plan_marks(catalog)},
+            Replace("delete_plan", on_disk(catalog, plan)),
+            last_ids=catalog.last_ids(),
         )
     return catalog.plan

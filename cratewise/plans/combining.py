@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cratewise.algorithms.sequences import assign_ids
 from cratewise.algorithms.skew import lookup
 from cratewise.operators.consolidation import consolidation_plan, consolidation_summary
-from cratewise.plans.cleanup import CleanupPolicy, new_plan_marks
+from cratewise.operators.hard_links import spare_hard_links
+from cratewise.plans.cleanup import CleanupPolicy, commit_new_plan
 from cratewise.schemas import CATALOG_TABLES, conform
 from cratewise.sources.catalog import Catalog, create_catalog
 from cratewise.sources.store import Export, Replace
-from cratewise.workspace import concurrently, scratch_scope
+from cratewise.workspace import concurrently, materialize, scratch_scope
 
 _ORIGIN = ["catalog", "source_id"]
 
@@ -62,11 +63,15 @@ def combine_catalogs(
             for table, rows in zip(tables, (library_ids, entries, members))
         ]
         plan = policy.plan(staged["file_entries"].read(spark), staged["libraries"].read(spark))
-        combined.commit(
+        if any("file_links" in catalog for catalog in (combined, *sources.values())):
+            staged["file_links"] = combined.stage("file_links", _combined_links(sources, library_ids))
+            plan = spare_hard_links(materialize(plan), staged["file_links"].read(spark))
+        commit_new_plan(
+            combined,
             *staged.values(),
             Replace("origins", reduce(DataFrame.union, origins)),
             Replace("delete_plan", plan),
-            marks={"last_ids": last_ids, **new_plan_marks(combined)},
+            last_ids=last_ids,
         )
     return combined
 
@@ -84,6 +89,11 @@ def _mentioned_libraries(catalog: Catalog) -> DataFrame:
     return reduce(DataFrame.union, mentions, catalog.libraries.select("id")).distinct()
 
 
+def _combined_links(sources: Mapping[str, Catalog], library_ids: DataFrame) -> DataFrame:
+    links = [source.links.withColumn("catalog", F.lit(name)) for name, source in sources.items()]
+    return _relinked(reduce(DataFrame.unionByName, links), "library_id", library_ids).drop("catalog")
+
+
 def _relinked(rows: DataFrame, link: str, numbered: DataFrame) -> DataFrame:
     """Replace the old ids in the column ``link`` by the new ones."""
     new_ids = numbered.select(*_ORIGIN, "id").toDF("catalog", link, "new_id")

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import CONTENT, FILE, is_file
+from cratewise.operators.comparisons import PAIR, as_comparisons
 from cratewise.operators.duplicates import candidate_duplicates
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.digests import check_algorithms, has_digest, hash_contents
 from cratewise.sources.known_files import compare_with_keepers, inspect_files
-from cratewise.sources.store import Export, Merge, Replace
+from cratewise.sources.store import Export, Merge, Replace, upsert
 from cratewise.sources.tree import spread_by_bytes
 from cratewise.workspace import materialize, scratch_scope
 
@@ -61,12 +62,16 @@ def backfill_hashes(
 def verify_copies(catalog: Catalog, mount: str = "") -> DataFrame:
     """Compare every copy that the stored plan flags with its keeper on disk, whatever the catalog says about them.
 
-    The ``verdict`` is ``copy_unavailable``, ``keeper_unavailable``, ``different`` or ``identical``. All verdicts go
-    to ``copy_verdicts``, and those that need a look to the CSV ``unproven_copies``. From then on, a copy that was
-    found without an identical keeper stays off this plan's deletion lists.
+    The ``verdict`` is ``copy_unavailable``, ``keeper_unavailable``, ``different``, ``identical``, or ``same_file`` for
+    another name of the keeper. All verdicts go to ``copy_verdicts``, and those that need a look to the CSV
+    ``unproven_copies``. ``comparisons`` keeps them across plans: a copy that was found without an identical keeper
+    stays off the deletion lists until one of the two entries changes or a new comparison clears it.
     """
     flagged = catalog.plan.where("delete_flag = 1")
     pairs = flagged.select("entry_id", "full_path", "keeper_entry_id", "keeper_path", *CONTENT)
     verdicts = catalog.stage("copy_verdicts", compare_with_keepers(spread_by_bytes(pairs), mount).drop(*CONTENT))
-    catalog.commit(verdicts, Export("unproven_copies", verdicts.read(catalog.spark).where("verdict != 'identical'")))
+    judged = verdicts.read(catalog.spark)
+    with scratch_scope(catalog.spark):
+        compared = upsert("comparisons", materialize(as_comparisons(judged, catalog.entries)), PAIR)
+        catalog.commit(verdicts, compared, Export("unproven_copies", judged.where("verdict != 'identical'")))
     return catalog.read("copy_verdicts")

@@ -13,10 +13,10 @@ from cratewise.functions.catalog import ARCHIVE, is_file
 from cratewise.operators import integrity, members
 from cratewise.plans.cleanup import new_plan_marks
 from cratewise.schemas import CATALOG_TABLES, columns
-from cratewise.sources.catalog import Catalog
+from cratewise.sources.catalog import PLAN_INPUTS, Catalog
 from cratewise.sources.hadoop import literal_path
 from cratewise.sources.listings import failed_listings, members_from_listings
-from cratewise.sources.store import Attach, Change, Export, Merge, Replace, Store, rebuild_table, upsert
+from cratewise.sources.store import Attach, Change, Merge, Replace, Store, emptied, rebuild_table, upsert
 from cratewise.sources.tasks import use_all_cores
 from cratewise.workspace import concurrently, materialize, scratch_scope, small_frame
 
@@ -27,24 +27,19 @@ def reset_catalog(catalog: Catalog, library_ids: Sequence[int] | None = None) ->
     Their imports are forgotten, so they can be loaded again. The plan and its deletion lists are emptied, since a
     keeper may be gone.
     """
-    plans = [_emptied(catalog, table) for table in ("delete_plan", "deletion_lists") if table in catalog]
-    records = [table for table in ("imports", "merged_listings") if table in catalog]
+    plans = [emptied(catalog, "delete_plan")] if "delete_plan" in catalog else []
+    records = [table for table in ("imports", "merged_listings", "file_links") if table in catalog]
     if library_ids is None:
-        changes = [_emptied(catalog, table) for table in (*CATALOG_TABLES, *records)]
+        changes = [emptied(catalog, table) for table in (*CATALOG_TABLES, *records)]
     else:
         doomed = small_frame(catalog.spark, zip(library_ids), columns(library_id="long"))
         changes = [*_without_libraries(doomed), *(Merge(table, drop=doomed) for table in records)]
+    # The empty plan is one of no files, so updating it plans all that are left.
+    plans += [emptied(catalog, snapshot) for snapshot in PLAN_INPUTS.values() if snapshot in catalog]
     marks = {"last_ids": catalog.last_ids(), "loaded_index": None, **new_plan_marks(catalog)}
     catalog.commit(*changes, *plans, marks=marks)
 
 
-def _emptied(catalog: Catalog, table: str) -> Change:
-    stored = catalog.describe(table)
-    if stored.format == "csv":
-        return Export(table, small_frame(catalog.spark, [], stored.schema))
-    return Attach(table, [], stored.schema)
-
-
 def drop_repeated_libraries(catalog: Catalog) -> DataFrame:
     """Drop each library whose root was imported before, with its rows, and report on every library."""
     libraries = integrity.repeated_libraries(catalog.libraries)

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.schemas import CATALOG_TABLES
+from cratewise.schemas import CATALOG_TABLES, FILE_LINKS
 from cratewise.sources.hadoop import SharedPath
-from cratewise.sources.store import Attach, Store
+from cratewise.sources.store import Attach, Change, Snapshot, Store, emptied
+from cratewise.workspace import small_frame
+
+# The tables that a plan is made from, and the snapshots of them that are committed with it.
+PLAN_INPUTS = {"libraries": "planned_libraries", "file_entries": "planned_entries", "file_links": "planned_links"}
+
+# The tables whose state the deletion lists vouch for.
+_LIST_INPUTS = {*PLAN_INPUTS, "delete_plan", "comparisons", "deletion_events"}
 
 
 class Catalog(Store):
@@ -32,6 +40,22 @@ class Catalog(Store):
     def plan(self) -> DataFrame:
         return self.read("delete_plan")
 
+    @property
+    def links(self) -> DataFrame:
+        """The paths that scans have found to share a physical file."""
+        return self.read("file_links") if "file_links" in self else small_frame(self.spark, [], FILE_LINKS)
+
+    def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
+        """A commit that changes the plan, the files or what is known of them also empties the deletion lists.
+
+        A listed row may have been rejected, or have become the keeper or the last copy. So whichever job makes the
+        change, current lists are always ones that were checked against the current state.
+        """
+        tables = {change.table for change in changes}
+        if "deletion_lists" in self and "deletion_lists" not in tables and tables & _LIST_INPUTS:
+            changes = (*changes, emptied(self, "deletion_lists"))
+        super().commit(*changes, marks=marks)
+
     def last_ids(self) -> dict[str, int]:
         """The highest id that each catalog table has ever held, 0 if none.
 
@@ -45,6 +69,11 @@ class Catalog(Store):
         return dict.fromkeys(CATALOG_TABLES, 0) | dict(highest)
 
 
+def plan_snapshots() -> list[Snapshot]:
+    """The changes that note from which rows the plan in the same commit was made."""
+    return [Snapshot(snapshot, table) for table, snapshot in PLAN_INPUTS.items()]
+
+
 def create_catalog(spark: SparkSession, path: str, start_from: Mapping[str, str] | None = None) -> Catalog:
     """Open the catalog at ``path``, creating the tables that it lacks and leaving the others alone.
 
