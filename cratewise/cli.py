@@ -13,19 +13,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratewise.operators.approvals import ApprovalRule
-from cratewise.operators.duplicates import top_duplicate_groups
+from cratewise.operators.duplicates import duplicate_savings, top_duplicate_groups
+from cratewise.operators.hard_links import first_names
 from cratewise.operators.integrity import CatalogError, catalog_overview
 from cratewise.operators.planning import approved_totals
 from cratewise.operators.preferences import Preference
-from cratewise.plans import cleanup, combining, flows, hashing, loading, maintenance, refreshing, scanning
+from cratewise.plans import (
+    cleanup,
+    combining,
+    flows,
+    hashing,
+    loading,
+    maintenance,
+    portions,
+    refreshing,
+    restoring,
+    scanning,
+    updating,
+)
 from cratewise.plans.cleanup import CleanupPolicy
 from cratewise.plans.scanning import ScanOptions
 from cratewise.schemas import DELETION_LOG, REVIEW_ACTIONS, SCAN_SIGHTINGS, conform
 from cratewise.session import get_session
 from cratewise.sources.catalog import Catalog, create_catalog
+from cratewise.sources.chunks import ChunkRule
+from cratewise.sources.content_index import build_content_index
 from cratewise.sources.csv_files import read_index_csv, write_index_csv
 from cratewise.sources.hadoop import literal_path
-from cratewise.sources.store import MissingTableError
+from cratewise.sources.store import MissingTableError, Store, compact_table
+from cratewise.sources.tree import scan_tree
 
 Arguments = argparse.Namespace
 
@@ -63,6 +79,20 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return approved_totals(flows.tree_to_plan(spark, args.roots, args.output, args.policy, _scan_options(args)).plan)
 
 
+def _hash(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Hash all files in stored portions. The same command continues a stopped run."""
+    portion = args.portion_bytes, args.mount, args.max_portions
+    store = portions.hash_in_portions(spark, args.roots, args.output, args.hash, *portion)
+    return _totals(store.read("file_hashes"), "status", "run_no")
+
+
+def _shared_bytes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find files of any type whose bytes largely recur in another file."""
+    store, files = Store(spark, args.output), scan_tree(spark, args.roots, args.mount)
+    scanning.find_shared_bytes(store, files, args.min_share, ChunkRule(args.divisor, args.max_chunk_bytes))
+    return store.read("byte_matches")
+
+
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load one scan's CSV files as a new library."""
     catalog = create_catalog(spark, args.catalog)
@@ -138,8 +168,48 @@ def _plan(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _plan_summary(plan: DataFrame) -> DataFrame:
-    state = ["safety_status", "delete_flag", "verify_flag"]
-    return plan.groupBy(*state).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")).orderBy(*state)
+    return _totals(plan, "safety_status", "delete_flag", "verify_flag")
+
+
+def _totals(files: DataFrame, *keys: str) -> DataFrame:
+    return files.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")).orderBy(*keys)
+
+
+def _update_plan(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Plan anew only the groups that have changed, and keep the approvals of all others."""
+    catalog = Catalog(spark, args.catalog)
+    plan = updating.with_group_states(updating.update_plan(catalog, args.policy), catalog)
+    return _totals(plan, "group_state", "delete_flag", "verify_flag")
+
+
+def _index(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the files in buckets by hash, so that further plans shuffle none of them."""
+    index = build_content_index(Catalog(spark, args.catalog), args.buckets)
+    return index.duplicate_keys().agg(F.count("*").alias("duplicated_contents"), F.sum("copies").alias("files"))
+
+
+def _savings(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what keeping one copy of everything would save, counting a file with hard links once."""
+    catalog = Catalog(spark, args.catalog)
+    return duplicate_savings(first_names(catalog.entries, catalog.links))
+
+
+def _hard_links(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Tell the stored plan's further names from its real copies, and show its apparent and its real savings."""
+    catalog = Catalog(spark, args.catalog)
+    cleanup.report_physical_files(catalog)
+    return catalog.read("physical_savings")
+
+
+def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the lists from which to restore wrongly deleted and silently corrupted files."""
+    logs = _read_log(spark, args.log, DELETION_LOG), _read_log(spark, args.sightings, SCAN_SIGHTINGS)
+    return _totals(restoring.plan_recovery(Catalog(spark, args.catalog), *logs), "cause", "remedy")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite a table that many small commits have scattered."""
+    return compact_table(Store(spark, args.catalog), args.table).agg(F.count("*").alias("rows"))
 
 
 def _approve(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -196,7 +266,8 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _scan_options(args: Arguments) -> ScanOptions:
-    return ScanOptions(args.hash, args.mount, hash_members=args.hash_members, lister=args.lister)
+    others = {name: vars(args).get(name) for name in ("hash_members", "lister", "portion_bytes")}
+    return ScanOptions(args.hash, args.mount, **others)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -217,11 +288,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--mount", default="", help="folder below which the executors see the roots")
         return command
 
-    def add_scan(name: str, job: Callable, default_hash: str | None = None) -> argparse.ArgumentParser:
+    def add_walk(name: str, job: Callable) -> argparse.ArgumentParser:
         command = add(name, job)
-        command.add_argument("roots", nargs="+", help="folders that every executor can see")
+        command.add_argument("roots", nargs="+", help="folders that every executor can see, or URIs")
         command.add_argument("--output", required=True, help="folder for the results")
-        return with_scan_options(command, default_hash)
+        return command
+
+    def add_scan(name: str, job: Callable, default_hash: str | None = None) -> argparse.ArgumentParser:
+        command = with_scan_options(add_walk(name, job), default_hash)
+        command.add_argument("--portion-bytes", type=int, help="store the hashes after this many bytes, to resume from")
+        return command
 
     def add_catalog(name: str, job: Callable) -> argparse.ArgumentParser:
         command = add(name, job)
@@ -234,6 +310,14 @@ def build_parser() -> argparse.ArgumentParser:
     flat.add_argument("--file-exts", help="only these plain files, as in .mp3,.wav")
     add_scan("resume", _resume).add_argument("--earlier", required=True, help="the earlier flat index")
 
+    hashes, shared = add_walk("hash", _hash), add_walk("shared-bytes", _shared_bytes)
+    hashes.add_argument("--hash", default="sha256", help="md5, sha1, sha256 or another hashlib algorithm")
+    hashes.add_argument("--portion-bytes", type=int, default=portions.DEFAULT_PORTION_BYTES, help="default: 1 TiB")
+    hashes.add_argument("--max-portions", type=int, help="end this run after so many portions")
+    shared.add_argument("--min-share", type=float, default=0.5, help="how much of a file its match must hold")
+    shared.add_argument("--divisor", type=int, default=ChunkRule.divisor, help="a prime near the wanted chunk size")
+    shared.add_argument("--max-chunk-bytes", type=int, default=ChunkRule.max_bytes)
+
     load = add_catalog("load", _load)
     load.add_argument("--name", required=True, help="name of the new library")
     load.add_argument("--root", required=True, help="the folder that was scanned")
@@ -252,20 +336,28 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--all-files", action="store_true", help="also hash files that can't have a copy")
     for command in (refresh, backfill):
         command.add_argument("--library-ids", nargs="+", type=int, help="default: all")
-    for command in (backfill, verify):
-        command.add_argument("--mount", default="", help="folder below which the executors see the catalog's paths")
+    for command in (backfill, verify, hashes, shared):
+        command.add_argument("--mount", default="", help="folder or URI below which the executors see the paths")
 
     add_catalog("overview", _overview)
     add_catalog("audit", _audit)
+    add_catalog("savings", _savings)
+    add_catalog("index", _index).add_argument("--buckets", type=int, help="default: one per million files")
+    add_catalog("compact", _compact).add_argument("table")
     add_catalog("sql", _sql).add_argument("query")
     add_catalog("reset", _reset).add_argument("--library-ids", nargs="+", type=int, help="default: all")
 
     planning = [add_catalog("duplicates", _duplicates), add_catalog("plan", _plan), add_catalog("approve", _approve)]
+    planning.append(add_catalog("update-plan", _update_plan))
     add_catalog("review", _review)
+    add_catalog("hard-links", _hard_links)
     add_catalog("check-plan", _check_plan)
     add_catalog("decide", _decide).add_argument("actions", help="review actions, as Parquet or .csv")
     add_catalog("deletion-lists", _deletion_lists).add_argument("sightings", help="scan sightings, as Parquet or .csv")
     add_catalog("outcomes", _outcomes).add_argument("log", help="deletion log, as Parquet or .csv")
+    recover = add_catalog("recover", _recover)
+    recover.add_argument("log", help="deletion log, as Parquet or .csv")
+    recover.add_argument("sightings", help="scan sightings, as Parquet or .csv")
     combine, consolidate = add_catalog("combine", _combine), add_catalog("consolidate", _consolidate)
     combine.add_argument("sources", nargs="+", help="folders of the catalogs to combine")
     consolidate.add_argument("--target", required=True, help="root of the library that should hold everything")

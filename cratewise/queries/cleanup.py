@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cratewise.operators import folders, outcomes, planning
 from cratewise.operators.approvals import ApprovalRule, apply_decisions
 from cratewise.operators.ranking import apply_rank_edits, keeper_criteria
-from cratewise.plans import cleanup, combining, refreshing
+from cratewise.plans import cleanup, combining, refreshing, restoring, updating
 from cratewise.queries.collection import (
     APPROVAL_RULES,
     PAIR_RULE,
@@ -25,6 +25,7 @@ from cratewise.queries.collection import (
     tree_catalog,
     working_catalog,
 )
+from cratewise.sources.content_index import build_content_index
 from cratewise.workspace import scratch_path
 
 _FILE = ["entry_id", "hash_value", "library_id", "full_path"]
@@ -168,3 +169,36 @@ def replan_after_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.join(earlier, "entry_id", "left").select(
         "entry_id", "hash_value", "old_rn", "rn", "group_size", "safety_status", "delete_flag", "bytes_to_free"
     )
+
+
+def plan_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the rescans under a reviewed plan, and plan anew only the groups that they changed."""
+    catalog = planned_catalog(spark, data_dir, APPROVAL_RULES)
+    actions, sightings = read_tables(spark, data_dir, "review_actions", "scan_sightings")
+    cleanup.merge_decisions(catalog, actions)
+    last_old_id = catalog.last_ids()["file_entries"]
+    refreshing.merge_rescans(catalog, sightings, SEP)
+    plan = updating.update_plan(catalog, cleanup_policy(spark, data_dir))
+    return updating.with_group_states(plan, catalog).select(
+        "hash_value",
+        "rn",
+        F.when(F.col("entry_id") <= last_old_id, F.col("entry_id")).alias("old_id"),
+        *("library_id", "full_path", "size_bytes", "group_size", "safety_status"),
+        *("delete_flag", "verify_flag", "bytes_to_free", "group_state"),
+    )
+
+
+def recovery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the restoring of wrongly deleted and silently corrupted files from surviving copies and archives."""
+    catalog = planned_catalog(spark, data_dir, APPROVAL_RULES)
+    actions, log, sightings = read_tables(spark, data_dir, "review_actions", "deletion_log", "scan_sightings")
+    cleanup.merge_decisions(catalog, actions)
+    return restoring.plan_recovery(catalog, log, sightings).drop("source_library_id", "member_path")
+
+
+def indexed_delete_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the files in buckets by hash, and build the plan from those without shuffling them again."""
+    catalog = working_catalog(spark, data_dir)
+    build_content_index(catalog)
+    plan = cleanup.rebuild_plan(catalog, cleanup_policy(spark, data_dir))
+    return plan.select(*_FILE, *_ROLE, "verify_flag", "reason", *_GROUP, "bytes_to_free")

@@ -250,3 +250,60 @@ SELECT entry_id, library_id, full_path, size_bytes, hash_value, copies, wanted_p
         OR entry_id > min(entry_id) OVER (PARTITION BY place))::INT AS renamed
 FROM sources
 """
+
+INDEXED_DELETE_PLAN = DELETE_PLAN
+
+PLAN_UPDATE = rf"""
+WITH stored AS MATERIALIZED ({_DECIDED}), merged AS MATERIALIZED ({RESCAN_MERGE}), refreshed AS MATERIALIZED (
+    SELECT id, m.*, parent_path, name, is_dir FROM merged m JOIN file_entries e ON id = old_id
+    UNION ALL BY NAME
+    SELECT (SELECT max(id) FROM file_entries) + row_number() OVER (ORDER BY library_id, full_path) AS id, m.*,
+           string_split(full_path, '\')[-1] AS name, 0 AS is_dir,
+           coalesce(nullif(trim(regexp_replace(
+               if(starts_with(full_path, prefix), full_path[length(prefix) + 1:], ''), '[^\\]*$', ''
+           ), '\'), ''), '.') AS parent_path
+    FROM merged m
+    LEFT JOIN (SELECT id AS library_id, {join_path("root_path", "''")} AS prefix FROM libraries) USING (library_id)
+    WHERE old_id IS NULL
+), rebuilt AS (
+    SELECT p.*, old_id, merge_action
+    FROM (WITH file_entries AS (FROM refreshed) FROM ({PLAN_ROWS})) p JOIN refreshed ON id = entry_id
+), states AS (
+    SELECT hash_value, CASE WHEN earlier.ids IS NULL THEN 'new'
+                            WHEN earlier.ids = later.ids AND all_kept THEN 'untouched'
+                            ELSE 'replanned' END AS group_state
+    FROM (
+        SELECT hash_value, list(entry_id ORDER BY entry_id) AS ids, bool_and(merge_action = 'kept') AS all_kept
+        FROM rebuilt GROUP BY ALL
+    ) later
+    LEFT JOIN (SELECT hash_value, list(entry_id ORDER BY entry_id) AS ids FROM stored GROUP BY ALL) earlier
+    USING (hash_value)
+)
+SELECT r.hash_value, r.rn, old_id, r.library_id, r.full_path, r.size_bytes, r.group_size, r.safety_status,
+       r.delete_flag, if(group_state = 'untouched', s.verify_flag, 0) AS verify_flag, r.bytes_to_free, group_state
+FROM rebuilt r JOIN states USING (hash_value) LEFT JOIN stored s USING (entry_id)
+"""
+
+RECOVERY_PLAN = f"""
+WITH files AS (
+    SELECT *, id IN (SELECT entry_id FROM deletion_log WHERE error_msg IS NULL) AS deleted,
+           id IN (SELECT entry_id FROM ({SILENT_CORRUPTION})) AS corrupt
+    FROM file_entries
+), sound AS (
+    SELECT full_path FROM files WHERE is_dir = 0
+    EXCEPT SELECT full_path FROM files WHERE deleted OR corrupt
+    EXCEPT SELECT full_path FROM ({RESCAN_CHANGES}) WHERE change_type IN ('removed', 'changed', 'unreadable')
+), sources AS (
+    FROM (
+        SELECT 'copy' AS remedy, id, library_id, full_path, size_bytes, hash_value FROM files WHERE is_dir = 0
+        UNION ALL SELECT 'extract', id, library_id, archive_full_path, member_size, hash_value FROM archive_members
+    ) SEMI JOIN sound USING (full_path) WHERE hash_value <> ''
+)
+SELECT f.id AS entry_id, f.library_id, f.full_path, f.size_bytes, if(deleted, 'deleted', 'corrupt') AS cause,
+       coalesce(s.remedy, if(f.size_bytes IS NOT NULL AND f.hash_value <> '', 'lost', 'unknown')) AS remedy,
+       s.id AS source_id, s.full_path AS source_path
+FROM files f
+LEFT JOIN sources s ON s.size_bytes = f.size_bytes AND {fold_ascii("s.hash_value")} = {fold_ascii("f.hash_value")}
+WHERE is_dir = 0 AND if(deleted, f.id IN (SELECT entry_id FROM ({DELETION_AUDIT})), corrupt)
+QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY s.remedy, s.library_id <> f.library_id, s.id) = 1
+"""

@@ -9,6 +9,7 @@ from cratewise.functions.catalog import CONTENT, FILE
 from cratewise.operators import duplicates, ranking
 from cratewise.plans import cleanup
 from cratewise.queries.collection import SEP, cleanup_policy, read_table, read_tables, scratch_store, working_catalog
+from cratewise.sources.content_index import build_content_index
 from cratewise.sources.store import export_table
 
 _RANKING_INPUTS = ("file_entries", "libraries", "folder_preferences")
@@ -85,3 +86,9 @@ def relink_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the duplicate list matched back to catalog entries."""
     entries, libraries = read_tables(spark, data_dir, "file_entries", "libraries")
     return duplicates.relink_entries(duplicates.dup_check(entries, libraries, sep=SEP), entries, SEP)
+
+
+def indexed_known_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sighted files whose content the catalog holds, looked up in its buckets by hash."""
+    sighted = read_table(spark, data_dir, "scan_sightings").select(*FILE, *CONTENT).distinct()
+    return build_content_index(working_catalog(spark, data_dir)).known_copies(sighted)

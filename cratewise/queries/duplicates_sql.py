@@ -116,3 +116,10 @@ LEFT JOIN file_entries e
   ON e.full_path = {join_path("r.folder_path", "r.filename")}
  AND e.size_bytes = r.size_bytes AND e.hash_value = r.hash_value
 """
+
+INDEXED_KNOWN_COPIES = f"""
+SELECT s.*, count(*) AS copies, min(id) AS first_entry_id
+FROM (SELECT DISTINCT library_id, full_path, size_bytes, hash_value FROM scan_sightings) s
+JOIN (FROM file_entries WHERE {IS_HASHED}) USING (size_bytes, hash_value)
+GROUP BY ALL
+"""
