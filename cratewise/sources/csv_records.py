@@ -1,84 +1,88 @@
 """Reading many CSV files at once, each by its own header, into numbered records of text fields.
 
-Spark's CSV source applies one column order to all files, numbers no records, and reads a file with line breaks in its
-values in a single task. Here the files are read as lines, which any number of tasks can do. A line begins either inside
-a quoted value or outside one. Each piece of a file is worked out for both cases, and one row per piece then settles
-which holds. So the records don't depend on where a file is cut, and everything stays in the JVM.
-
-The dialect is lenient: a quote opens a value only at the start of a field, and what follows a closing quote is text.
+Spark's CSV source applies one column order to all files and numbers no records. So ``csv_boundaries`` finds the
+records, and Spark's parser reads their fields through ``from_csv``. Everything stays in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import WindowSpec
 
 from cratewise.algorithms.skew import lookup
-from cratewise.functions.catalog import flag
+from cratewise.functions.paths import separator_count
 from cratewise.functions.text import parse_field
 from cratewise.schemas import columns
+from cratewise.sources.csv_boundaries import records_of_contents, records_of_lines
 from cratewise.sources.hadoop import SharedPath, literal_path
 from cratewise.workspace import materialize, small_frame
 
-PIECE_LINES_SETTING = "spark.cratewise.csvPieceLines"
-DEFAULT_PIECE_LINES = 20_000
+log = logging.getLogger(__name__)
+
+WHOLE_FILE_BYTES_SETTING = "spark.cratewise.csvWholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 16 << 20
 
-_QUOTED = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED}"|(?!"))[^,]*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
-_LINE = columns(file="string", line_no="long", line="string", block="long")
-_EMPTY_LINES = ["", "\r"]
-_PIECE = ["file", "block", "piece"]
-_STATES = ("outside", "inside")
+_BYTES_PER_TASK = 64 << 20
+_FILES_PER_TASK = 1_000
+_MAX_COMMAS = 20_000
+_DIALECT = {"escape": '"', "unescapedQuoteHandling": "BACK_TO_DELIMITER"}
+# The endings by which Hadoop recognizes a compressed file.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)"
+_IS_CSV = re.compile(rf"(?i:\.csv)(?:{_COMPRESSED})?\Z").search
+_HIDDEN = "Spark reads no file whose name starts with a dot or an underscore"
 
 
 def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The records of whole CSV files held in the column ``text``. The other columns identify the source.
 
     Each record has ``record_no``, counted from 1 after the header, and the named ``fields``. An empty or absent
-    field is NULL, and empty lines are no records. A record that isn't UTF-8, or in which the file breaks off inside
-    quotes, has a ``read_error`` instead of fields.
+    field is NULL, and empty lines are no records. A record that isn't UTF-8, in which the file breaks off inside
+    quotes, or that has more commas than Spark's parser takes, has a ``read_error`` instead of fields.
     """
     file = F.struct(*sources.drop("text").columns).alias("file")
-    split = F.posexplode(F.split(F.regexp_replace("text", "\\A\ufeff", ""), "\n")).alias("line_no", "line")
-    records = _parse(sources.select(file, split, F.lit(0).alias("block")))
-    headers = _headers(records, fields).withColumn("earlier", F.lit(0))
+    records = _with_cells(records_of_contents(sources.select(file, F.col("text").cast("binary").alias("content"))))
+    headers = _headers(records, fields).withColumn("earlier", F.lit(0).cast("long"))
     return materialize(_by_header(records, headers, ["file.*"], fields))
 
 
 def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The same for the column ``path``: a file, or a folder whose ``.csv`` files continue one another by name.
+    """The same for the column ``path``: a file, or a folder below which the CSV files continue one another by name.
 
-    A path that can't be read gives one row with ``read_error``. As for any file source, the paths are collected.
+    Those end in ``.csv`` in any case, perhaps compressed, and the folder's other files are logged. A path that can't
+    be read, or can't be read in full, gives one row with ``read_error``. As for any file source, the names of the files
+    are collected.
     """
     spark, keys = sources.sparkSession, sources.drop("path").columns
     locations = _locations(spark, [row.path for row in sources.select("path").distinct().collect()])
-    errors: dict[str, str | None] = {}
+    errors: dict[str, str | None] = dict.fromkeys(locations.values())
     try:
-        records = _parse(_read_lines(spark, set(locations.values())))
+        records, owners = _read_files(spark, errors)
     except (AnalysisException, Py4JJavaError):
         # Opening the files one by one is slow, so it waits until there is a reason.
-        errors = {location: SharedPath(spark, location).read_error() for location in set(locations.values())}
+        errors = {location: SharedPath(spark, location).read_error() for location in errors}
         if not any(errors.values()):
             raise
-        records = _parse(_read_lines(spark, {location for location in errors if not errors[location]}))
+        records, owners = _read_files(spark, {location for location in errors if not errors[location]})
+    for location in errors.keys() - {file for file, _ in owners}:
+        errors[location] = errors[location] or _hidden_error(spark, location)
 
-    named = [(path, location, errors.get(location) or _hidden_error(location)) for path, location in locations.items()]
+    named = [(path, location, errors[location]) for path, location in locations.items()]
     named = sources.join(small_frame(spark, named, columns(path="string", location="string", error="string")), "path")
-    file = F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), r"\A(\w+:)///", "$1/")
-    folder = F.when(file.endswith(".csv"), F.regexp_replace(file, r"/[^/]*\z", ""))
-    parts = _headers(records, fields).withColumn("location", F.explode(F.array_compact(F.array(file, folder))))
-    earlier = F.sum("count").over(Window.partitionBy("location").orderBy(file)) - F.col("count")
-    parts = parts.withColumn("earlier", earlier).join(named, "location").select("file", "places", "earlier", *keys)
+    owned = small_frame(spark, owners, columns(file="string", location="string"))
+    parts = _headers(records, fields).join(owned, "file")
+    earlier = F.sum("count").over(Window.partitionBy("location").orderBy("file")) - F.col("count")
+    parts = parts.withColumn("earlier", earlier).join(named.where("error IS NULL"), "location")
+    read = _by_header(records, parts.select("file", "places", "earlier", *keys), keys, fields)
     failed = named.dropna(subset="error").select(*keys, F.lit(1).alias("record_no"), F.col("error").alias("read_error"))
-    return materialize(_by_header(records, parts, keys, fields).unionByName(failed, allowMissingColumns=True))
+    return materialize(read.unionByName(failed, allowMissingColumns=True))
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -107,34 +111,70 @@ def _locations(spark: SparkSession, paths: Sequence[str]) -> Mapping[str, str]:
     return {path: location(path) for path in paths}
 
 
-def _hidden_error(location: str) -> str | None:
+def _hidden_error(spark: SparkSession, location: str) -> str | None:
     """Spark would pass over such a file in silence, which must not look like an empty one."""
-    if location.rpartition("/")[2].startswith(("_", ".")):
-        return "Spark reads no file whose name starts with a dot or an underscore"
-    return None
-
-
-def _read_lines(spark: SparkSession, locations: set[str]) -> DataFrame:
-    if not locations:
-        return small_frame(spark, [], _LINE)
-    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text([*map(literal_path, sorted(locations))])
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
+    wanted = (file for file in SharedPath(spark, location).files() if file == location or _IS_CSV(file))
+    return next((f"{_HIDDEN}: {file}" for file in wanted if file.rpartition("/")[2].startswith(("_", "."))), None)
+
+
+def _read_files(spark: SparkSession, locations: Collection[str]) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """The records of the files at these locations, and the pairs of a file and a location that it belongs to."""
+    files = small_frame(spark, [], columns(path="string", length="long", content="binary"))
+    if locations:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([*map(literal_path, sorted(locations))])
+    cores = spark.sparkContext.defaultParallelism
+    sizes = dict(files.select("path", "length").coalesce(cores).collect())
+    owners = [(file, location) for file in sizes for location in _owners(file, locations)]
+
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    whole = files.where((F.col("length") <= limit) & ~F.col("path").rlike(rf"{_COMPRESSED}\z"))
+    # Spark reckons some megabytes for opening a file, and would start a task for every few small ones.
+    tasks = cores + len(sizes) // _FILES_PER_TASK + sum(min(size, limit) for size in sizes.values()) // _BYTES_PER_TASK
+    records = records_of_contents(whole.selectExpr("path AS file", "content").coalesce(tasks))
+    if large := {file for file, _ in owners if sizes[file] > limit or re.search(rf"{_COMPRESSED}\Z", file)}:
+        records = records.union(records_of_lines(_read_lines(spark, large)))
+    return _with_cells(records), owners
+
+
+def _owners(file: str, locations: Collection[str]) -> Iterator[str]:
+    if file in locations:
+        yield file
+    elif not _IS_CSV(file):
+        log.warning("Not a CSV file, and not read: %s", file)
+    folder = file if _IS_CSV(file) else ""
+    while folder := folder.rpartition("/")[0]:
+        if folder in locations:
+            yield folder
+
+
+def _read_lines(spark: SparkSession, files: set[str]) -> DataFrame:
+    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    return spark.read.option("lineSep", "\n").text([*map(literal_path, sorted(files))]).select(
+        F.regexp_replace(F.url_decode(uri), r"\A(\w+:)///", "$1/").alias("file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("block"),
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """The records of each ``file``'s lines, which are ordered by ``block`` and ``line_no``, as ``cells``."""
-    traced = materialize(_trace_pieces(lines))
-    records = _whole_records(lookup(traced, materialize(_settle_pieces(traced)), _PIECE))
-    text = F.col("text")
-    plain_cells, any_cells = F.split(text, ","), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    cells = F.when(text.contains('"'), F.transform(any_cells, _unquoted)).otherwise(plain_cells)
-    error = F.when(text.isNull(), "The file ends inside a quoted value").when(~F.is_valid_utf8(text), "Not valid UTF-8")
-    return records.withColumns({"read_error": error, "cells": F.when(error.isNull(), cells)})
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Add each record's ``cells``, as many as the widest header can name, or else its ``read_error``."""
+    records, text = materialize(records), F.col("text")
+    commas = separator_count(text, ",")
+    width = min(records.where("record_no = 0").agg(F.max(commas)).first()[0] or 0, _MAX_COMMAS) + 1
+    error = (
+        F.when(text.isNull(), "The file ends inside a quoted value")
+        .when(~F.is_valid_utf8(text), "Not valid UTF-8")
+        .when((F.octet_length(text) > _MAX_COMMAS) & (commas > _MAX_COMMAS), f"More than {_MAX_COMMAS} commas")
+    )
+    line = F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    # The parser handles a short record by an exception, which is slow, so empty fields fill it up.
+    filled = F.when(F.isnull("read_error"), F.concat(line, F.repeat(F.lit(","), width - 1 - commas)))
+    names = [f"cell_{place}" for place in range(width)]
+    parsed = F.from_csv(filled, ", ".join(f"{name} string" for name in names), _DIALECT)
+    parsed = records.withColumn("read_error", error).withColumn("cells", parsed)
+    return parsed.withColumn("cells", F.array(*(f"cells.{name}" for name in names)))
 
 
 def _headers(records: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
@@ -34,6 +35,16 @@ class SharedPath:
         """The qualified paths directly in this folder; none if it doesn't exist."""
         return [child.getPath().toString() for child in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def files(self) -> Iterator[str]:
+        """This file, or all files below this folder. Folders that Spark takes for hidden are left out."""
+        waiting = [self._path]
+        while waiting:
+            for status in self._fs.listStatus(waiting.pop()):
+                if status.isFile():
+                    yield status.getPath().toString()
+                elif not status.getPath().getName().startswith(("_", ".")):
+                    waiting.append(status.getPath())
+
     def read_error(self) -> str | None:
         """Why this file, or a file directly in this folder, can't be opened; None if all can."""
         try:

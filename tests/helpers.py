@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -11,10 +12,12 @@ from unittest import mock
 import duckdb
 import pytest
 
+from cratewise import cli
 from cratewise.algorithms.skew import HOT_GROUP_ROWS_SETTING
 from cratewise.schemas import CATALOG_TABLES, TABLES
 from cratewise.sources.catalog import create_catalog
-from cratewise.sources.csv_records import PIECE_LINES_SETTING
+from cratewise.sources.csv_boundaries import PIECE_LINES_SETTING
+from cratewise.sources.csv_records import WHOLE_FILE_BYTES_SETTING
 from cratewise.sources.hadoop import SharedPath
 from cratewise.sources.store import Replace
 from cratewise.workspace import small_frame
@@ -25,6 +28,7 @@ NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
 AS_IF_HUGE = {
     HOT_GROUP_ROWS_SETTING: "12",
     PIECE_LINES_SETTING: "2",
+    WHOLE_FILE_BYTES_SETTING: "200",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
@@ -104,6 +108,35 @@ def make_catalog(spark, folder, **tables):
     return catalog
 
 
+def write_files(folder, contents):
+    """Write files by their paths below ``folder``, and return that."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return folder
+
+
+def run_command(spark, *arguments):
+    with mock.patch.object(cli, "get_session", return_value=spark):
+        assert cli.main([str(argument) for argument in arguments]) == 0
+
+
+@contextmanager
+def shuffling_fewer_rows(spark, limit):
+    """Expect all the Spark jobs of the block together to write some rows to shuffles, but fewer than ``limit``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(statuses.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    assert 0 < sum(attempt.shuffleWriteRecords() for attempt in attempts) < limit
+
+
 def values(rows, *names):
     """Some columns of a DataFrame, sorted with NULL first: plain values for one column, otherwise tuples."""
     ordered = rows.select(*names).orderBy(*names).collect()

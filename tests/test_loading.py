@@ -1,6 +1,7 @@
 """Loading scanner files. The faulty files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from contextlib import ExitStack
@@ -14,7 +15,8 @@ from cratewise.plans import flows, loading, maintenance
 from cratewise.plans.loading import ImportFailedError, ingest_library
 from cratewise.schemas import FLAT_INDEX_CSV, IMPORT_REQUESTS_CSV, MEMBERS_CSV, columns
 from cratewise.sources.catalog import Catalog, create_catalog
-from cratewise.sources.csv_records import PIECE_LINES_SETTING, records_from_files, records_from_texts
+from cratewise.sources.csv_boundaries import PIECE_LINES_SETTING
+from cratewise.sources.csv_records import WHOLE_FILE_BYTES_SETTING, records_from_files, records_from_texts
 from cratewise.workspace import small_frame
 from tests.helpers import (
     AS_IF_HUGE,
@@ -58,7 +60,7 @@ def cut_into(spark, piece_bytes, piece_lines):
 
     stack = ExitStack()
     stack.enter_context(mock.patch.object(DataFrameReader, "text", read_in_splits))
-    stack.enter_context(settings(spark, {PIECE_LINES_SETTING: str(piece_lines)}))
+    stack.enter_context(settings(spark, {PIECE_LINES_SETTING: piece_lines, WHOLE_FILE_BYTES_SETTING: piece_bytes}))
     return stack
 
 
@@ -89,13 +91,14 @@ def test_stray_quotes_are_read_alike_at_any_size_as_text_and_as_file(spark, tmp_
     rng = random.Random(0)
     noise = "".join(rng.choices(['"', '"', '""', ",", ",", "\n", "\r\n", "x", " "], k=700))
     text = f'a,b\n12" single,"x"y\n{noise}x"x\nlast,row\n'
-    records = [(*record, "")[:2] for record in csv.reader(io.StringIO(text, newline="\n")) if record][1:]
-    expected = [(number, None, a or None, b or None) for number, (a, b) in enumerate(records, 1)]
+    count = sum(map(bool, csv.reader(io.StringIO(text, newline="\n")))) - 1
     as_file = small_frame(spark, [(1, str(write(tmp_path, "e+.csv", text)))], columns(source="int", path="string"))
     as_text = small_frame(spark, [(1, text)], columns(source="int", text="string"))
+    expected = values(records_from_texts(as_text, ["a", "b"]), "record_no", "read_error", "a", "b")
+    assert [row[:2] for row in expected] == [(number + 1, None) for number in range(count)]
+    assert expected[0][2] == '12" single' and expected[-1][2:] == ("last", "row")
     with cut_into(spark, piece_bytes, piece_lines):
-        for read in (records_from_files(as_file, ["a", "b"]), records_from_texts(as_text, ["a", "b"])):
-            assert values(read, "record_no", "read_error", "a", "b") == expected
+        assert values(records_from_files(as_file, ["a", "b"]), "record_no", "read_error", "a", "b") == expected
 
 
 def test_a_slip_in_an_ignored_column_hides_no_later_fault(spark):
@@ -110,6 +113,30 @@ def test_a_file_that_spark_would_skip_is_not_taken_for_empty(catalog, tmp_path):
         ingest_library(catalog, "disk", "/r", write(tmp_path, "_e.csv", SOUND))
 
 
+def test_no_csv_file_of_a_folder_is_skipped_in_silence(catalog, tmp_path, caplog):
+    folder = write(tmp_path / "in", "notes.txt", "not an index").parent
+    for name, content in {"b.csv": SOUND, "C.CSV": SOUND, "d.csv.gz": gzip.compress(SOUND.encode())}.items():
+        write(folder, name, content)
+    write(folder / "deeper", "e.csv", SOUND)
+    assert ingest_library(catalog, "disk", "/r", folder) == 5
+    assert catalog.entries.where("library_id = 5").count() == 8 and "notes.txt" in caplog.text
+    write(folder / "deeper", "_a.csv", SOUND)
+    with pytest.raises(ImportFailedError, match="underscore.*_a.csv"):
+        ingest_library(catalog, "disk", "/r", folder)
+
+
+def test_a_file_that_is_named_alone_and_by_its_folder_is_read_once_for_each(spark, tmp_path):
+    paths = [(1, str(write(tmp_path, "e.csv", SOUND))), (2, str(tmp_path))]
+    records = records_from_files(small_frame(spark, paths, columns(source="int", path="string")), ["name"])
+    assert values(records, "source", "record_no", "name") == [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, "b")]
+
+
+def test_very_wide_files_are_read_or_reported(spark):
+    texts = [(1, "x," * 300 + "name\n" + "," * 300 + "last,surplus\n"), (2, "name\n" + "," * 30_000)]
+    records = records_from_texts(small_frame(spark, texts, columns(source="int", text="string")), ["name"])
+    assert values(records, "source", "name", "read_error") == [(1, "last", None), (2, None, "More than 20000 commas")]
+
+
 def test_a_reset_lets_the_inbox_load_again_under_new_ids(spark, tmp_path):
     write(tmp_path, "e.csv", SOUND)
     write_requests(tmp_path, "1,one,/r,,e.csv,")
