@@ -5,6 +5,7 @@ import io
 import re
 import tarfile
 import zipfile
+from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -95,3 +96,29 @@ def nested_archive_members(data_dir):
     for row, members in archives(data_dir):
         for found in descend(members, []):
             yield row["full_path"], *found
+
+
+def chunks(content, divisor=61, max_bytes=4096):
+    start = 0
+    for end in range(1, len(content) + 1):
+        is_cut = end >= 8 and int.from_bytes(content[end - 8 : end]) % divisor == 1
+        if is_cut or end in (start + max_bytes, len(content)):
+            yield content[start:end]
+            start = end
+
+
+def shared_byte_matches(files, share=0.5, **rule):
+    """For a dictionary of paths and contents."""
+    paths = {content: path for path, content in sorted(files.items(), reverse=True) if content}
+    bags = {path: Counter(chunks(content, **rule)) for content, path in paths.items()}
+    holders = defaultdict(set)
+    for path, bag in bags.items():
+        for chunk in bag:
+            holders[chunk].add(path)
+    for path, bag in bags.items():
+        overlaps, size = Counter(), len(files[path])
+        for chunk, count in bag.items():
+            overlaps.update({other: len(chunk) * min(count, bags[other][chunk]) for other in holders[chunk] - {path}})
+        enough = (match for match in sorted(overlaps.items()) if match[1] >= share * size)
+        shared = sum(len(chunk) * count for chunk, count in bag.items() if len(holders[chunk]) > 1)
+        yield path, size, bag.total(), shared, *max(enough, key=lambda match: match[1], default=(None, None))

@@ -1,5 +1,6 @@
 """A stored plan outlives the state that it was made from. None of that may put a last copy on a deletion list."""
 
+import random
 import re
 from datetime import timedelta
 
@@ -8,11 +9,11 @@ import pytest
 from cratewise.operators import duplicates
 from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.preferences import Preference
-from cratewise.plans import cleanup, combining, hashing, maintenance, refreshing
+from cratewise.plans import cleanup, combining, hashing, maintenance, refreshing, updating
 from cratewise.plans.cleanup import CleanupPolicy
 from cratewise.sources import known_files
 from cratewise.sources.tasks import READ_CHUNK_BYTES
-from tests.helpers import NEW_YEAR, entry, frame, library, make_catalog, member, values
+from tests.helpers import NEW_YEAR, entry, frame, library, make_catalog, member, values, write_files
 
 KEEPER, COPY = entry(1, "a", mtime=1.0), entry(2, "b", mtime=1.0)
 
@@ -61,6 +62,65 @@ def test_a_copy_that_differs_on_disk_stays_off_the_lists(spark, catalog, tmp_pat
     assert values(cleanup.release_deletions(catalog, sightings(spark, KEEPER, COPY)), "state") == ["unsafe"]
 
 
+def preferring(folder):
+    return CleanupPolicy([Preference(1, f"/aa/{folder}")], [ApprovalRule("all", root="/aa")])
+
+
+def test_a_proven_difference_outlives_plans_until_an_entry_changes_or_is_compared_again(spark, tmp_path):
+    files = [entry(number, f"{folder}/f", mtime=1.0) for number, folder in enumerate("xyz", 1)]
+    write_files(tmp_path / "aa", {"x/f": b"1", "y/f": b"1", "z/f": b"2"})
+    catalog = make_catalog(spark, tmp_path / "catalog", libraries=[library(1, "/aa")], file_entries=files)
+
+    def verdicts():
+        return values(cleanup.export_deletion_lists(catalog, sightings(spark, *files)), "entry_id", "verdict")
+
+    cleanup.rebuild_plan(catalog, preferring("x"))
+    hashing.verify_copies(catalog, str(tmp_path))
+    cleanup.rebuild_plan(catalog, preferring("x"))
+    assert verdicts() == [(2, "safe"), (3, "unsafe")]
+    cleanup.rebuild_plan(catalog, preferring("y"))
+    assert verdicts() == [(1, "safe"), (3, "unsafe")]
+
+    (tmp_path / "aa/z/f").write_bytes(b"1")
+    hashing.verify_copies(catalog, str(tmp_path))
+    assert catalog.read("deletion_lists").isEmpty() and verdicts() == [(1, "safe"), (3, "safe")]
+    files[2]["mtime"] = 2.0
+    refreshing.merge_rescans(catalog, sightings(spark, *files))
+    cleanup.rebuild_plan(catalog, preferring("x"))
+    assert verdicts() == [(2, "safe"), (3, "safe")]
+
+
+def test_after_any_job_the_lists_hold_only_what_the_current_plan_approves(spark, tmp_path):
+    rng = random.Random(4)
+    files = [entry(key, f"{'xyz'[key % 3]}/{key}", digest=f"h{key // 3}", mtime=1.0) for key in range(24)]
+    catalog = make_catalog(spark, tmp_path, libraries=[library(1, "/aa")], file_entries=files)
+
+    def reject(row):
+        action = {"action_id": 1, "entry_id": row.entry_id, "verdict": "reject", "acted_at": NEW_YEAR}
+        cleanup.merge_decisions(catalog, frame(spark, "review_actions", [action]))
+
+    def lose_keeper(row):
+        files[:] = [file for file in files if file["id"] != row.keeper_entry_id]
+        refreshing.merge_rescans(catalog, sightings(spark, *files))
+        assert row.entry_id not in values(catalog.read("deletion_lists"), "entry_id")
+        updating.update_plan(catalog, preferring("x"))
+
+    def make_keeper(row):
+        cleanup.rebuild_plan(catalog, preferring(row.full_path.split("/")[2]))
+
+    def delete_keeper(row):
+        cleanup.merge_outcomes(catalog, event(spark, 1, row.keeper_entry_id))
+
+    cleanup.rebuild_plan(catalog, preferring("x"))
+    for job in rng.sample([reject, lose_keeper, make_keeper, delete_keeper], 4):
+        cleanup.export_deletion_lists(catalog, sightings(spark, *files))
+        listed = set(values(catalog.read("deletion_lists"), "entry_id"))
+        approved = {row.entry_id: row for row in catalog.plan.where("verify_flag = 1 AND is_keep = 0").collect()}
+        assert listed <= set(approved)
+        job(row := approved[rng.choice(sorted(listed))])
+        assert row.entry_id not in values(catalog.read("deletion_lists"), "entry_id")
+
+
 def test_a_reset_withdraws_the_lists(spark, catalog):
     cleanup.export_deletion_lists(catalog, sightings(spark, KEEPER, COPY))
     maintenance.reset_catalog(catalog, [1])

@@ -4,11 +4,11 @@ import csv
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from cratewise.schemas import columns
 from cratewise.sources.store import (
-    OVERLAYS_PER_COMPACTION,
     ConcurrentCommitError,
     Export,
     Merge,
@@ -16,13 +16,12 @@ from cratewise.sources.store import (
     Overlay,
     Replace,
     Store,
-    compact_overlaid,
     compact_table,
     export_table,
     upsert,
 )
 from cratewise.workspace import materialize, scratch_scope, shared_folder, small_frame
-from tests.helpers import local_files, settings, stop_before_commit, values
+from tests.helpers import local_files, run_command, settings, stop_before_commit, values
 
 
 @pytest.fixture
@@ -82,7 +81,7 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, store):
     assert len(store.obsolete_folders()) == 3 and store.location("a") not in store.obsolete_folders()
 
 
-def test_overlays_leave_a_large_table_alone_and_stay_few(spark, store):
+def test_overlays_leave_a_large_table_alone(spark, store):
     def rows(keys, state):
         return keys.selectExpr("nullif(id, 0) AS id", f"{state} AS state", "md5(string(id)) AS filler")
 
@@ -90,7 +89,7 @@ def test_overlays_leave_a_large_table_alone_and_stay_few(spark, store):
     first_files = set(store.read("a").inputFiles())
     for batch in range(1, 7):
         store.commit(Overlay("a", rows(spark.range(0, 30_000, 1_000 * batch, 1), batch), ["id"]))
-        assert first_files < set(store.read("a").inputFiles()) and len(store.describe("a").paths) <= 3
+        assert first_files < set(store.read("a").inputFiles())
     expected = dict.fromkeys(range(20_000), 0)
     expected |= {key: batch for batch in range(1, 7) for key in range(0, 30_000, 1_000 * batch)}
     expected = [(key or None, state) for key, state in sorted(expected.items())]
@@ -100,16 +99,16 @@ def test_overlays_leave_a_large_table_alone_and_stay_few(spark, store):
     assert values(compact_table(store, "a"), "id", "state") == expected
 
 
-def test_a_key_keeps_all_rows_of_its_latest_batch_until_and_after_compaction(spark, store):
-    for batch in range(OVERLAYS_PER_COMPACTION + 1):
-        rows = spark.range(2 * batch, 2 * batch + 4, 1, 1).selectExpr("id DIV 2 AS id", f"{batch} AS state")
-        store.commit(Overlay("a", rows, ["id"]), marks={"batch": batch})
-        compact_overlaid(store)
-        assert (len(store.describe("a").paths) == 1) == (batch in (0, OVERLAYS_PER_COMPACTION - 1))
-        if batch >= OVERLAYS_PER_COMPACTION - 2:
-            expected = sorted([(key, min(key, batch)) for key in range(batch + 2)] * 2)
-            assert values(Store(spark, store.path).read("a"), "id", "state") == expected
-    assert store.marks == {"batch": OVERLAYS_PER_COMPACTION} and store.version == OVERLAYS_PER_COMPACTION + 2
+def test_a_batch_writes_only_its_own_rows_and_a_key_keeps_all_of_its_latest(spark, store):
+    for batch in range(12):
+        rows = spark.range(500 * batch, 500 * batch + 1_000, 1, 1).selectExpr("id DIV 2 AS id", f"{batch} AS state")
+        store.commit(Overlay("a", rows, ["id"]))
+    assert sum(pq.read_metadata(file).num_rows for file in local_files(store.path, "a/*/*.parquet")) == 12_000
+    expected = sorted([(key, min(key // 250, 11)) for key in range(3_250)] * 2)
+    assert values(Store(spark, store.path).read("a"), "id", "state") == expected
+    run_command(spark, "compact", store.path, "a")
+    store.refresh()
+    assert values(store.read("a"), "id", "state") == expected and len(store.describe("a").paths) == 1
 
 
 def test_awkward_text_survives_csv_for_spark_and_for_other_readers(spark, store):
