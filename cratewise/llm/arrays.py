@@ -95,9 +95,13 @@ class HashIndex:
         self._is_taken = np.zeros(1 << bits, bool)
         self._is_taken[keys >> self._shift] = True
 
+    def may_hold(self, probes: np.ndarray) -> np.ndarray:
+        """True for every probe that is in the list, and for a few others."""
+        return self._is_taken[(probes >> self._shift).view(np.int64)]
+
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every match, as its position in ``probes``, ascending, and its position in the list."""
-        likely = np.flatnonzero(self._is_taken[(probes >> self._shift).view(np.int64)])
+        likely = np.flatnonzero(self.may_hold(probes))
         first = np.searchsorted(self._keys, probes[likely], "left")
         counts = np.searchsorted(self._keys, probes[likely], "right") - first
         return np.repeat(likely, counts), self._order[ranges(first, counts)]

@@ -1,16 +1,16 @@
 """Finding benchmark items in training documents, by SimHash over windows of each item's size.
 
 A window's fingerprint (Charikar, STOC 2002) is looked up in a multi-index of the items' fingerprints (Norouzi et al.,
-CVPR 2012), and what lies within the Hamming radius is verified by the exact weighted Jaccard similarity of the
-shingles. The index goes to the documents, so they are read once and never shuffled.
+CVPR 2012), and what lies within the Hamming radius is verified by the exact weighted similarity of the shingles.
+The index goes to the documents, so they are read once and never shuffled.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from cratewise.algorithms.sequences import running_totals
-from cratewise.llm.arrays import HashIndex, bounds_of, mix, ranges
+from cratewise.llm.arrays import HashIndex, bounds_of, mix, owners, ranges
 from cratewise.llm.frames import Shared, private_name, valid_text
 from cratewise.llm.texts import Words, per_text
 from cratewise.schemas import columns
 from cratewise.workspace import materialize
 
 _WINDOWS_PER_PROBE = 1024
+_FULL_WEIGHT = 4
 # Scripts that are written without spaces, and the Japanese length marks, which Unicode assigns to no one script.
 _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{30FC}\x{FF70}]"
 _MATCH_FIELDS = columns(first_word="long", n_words="long", distance="int", similarity="double")
@@ -37,36 +38,33 @@ _MATCH_FIELDS = columns(first_word="long", n_words="long", distance="int", simil
 class LeakRule:
     """A window leaks an item if their fingerprints are within ``radius`` and they reach ``min_similarity``.
 
-    Words are compared without case or punctuation. A shingle weighs as much as its words have bytes, so runs of
-    short, common words count for little. The index finds every fingerprint within the radius. An exact copy has
-    distance 0, and at a similarity of 0.8 the distance is about 10 and exceeds 17 in less than 1% of cases.
+    The shingles of a text are its words and its pairs of neighbouring words, without case or punctuation. Each weighs
+    its bytes up to four, so the shortest and commonest words count for less. The similarity is the weight that window
+    and item have in common, as a share of the heavier one's. Items of every length are measured alike. A changed word
+    spoils three shingles, so at 0.8 an item bears about one in eight words. Words out of order keep half the weight.
 
-    A changed word spoils every shingle that covers it, which is most of a short item. So a window that shares a run of
-    ``shingle_words`` with an item is also compared by shingles of equal weight that are short enough to bear ``edits``
-    changed words. At a similarity of 0.8, an item bears one from 10 words on, and two from 18.
+    The index finds every fingerprint within the radius. An exact copy has distance 0, and at a similarity of 0.8 the
+    distance is about 13 and exceeds 23 in about one case of a thousand.
 
     At most ``max_index_bytes`` of benchmark text, plus one item, are indexed and broadcast at a time. A larger
     benchmark costs one pass over the documents for each such part, and gives the same result.
     """
 
-    shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 17
-    blocks: int = 6
+    radius: int = 23
+    blocks: int = 8
     max_index_bytes: int = 8 << 20
-    edits: int = 2
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add ``contaminated`` and the ``leaks`` of each whole ``text``, replacing columns of those names.
 
     ``benchmark`` has ``item_id`` and ``text``. Each leaked item is listed once, in order of id, with its most similar
-    window, or the first of several: ``first_word`` and ``n_words``, Hamming ``distance`` and ``similarity``. These
-    refer to the shorter shingles only if the full ones match no window.
+    window, or the first of several: ``first_word`` and ``n_words``, Hamming ``distance`` and ``similarity``.
 
-    Texts and items that are NULL or have no word match nothing, and neither does an empty benchmark. An item shorter
-    than a shingle matches wherever its words stand in a row. In Chinese, Japanese, Thai, Lao, Khmer and Burmese, each
-    character counts as a word. Repeated documents are each judged alike, and repeated benchmark rows count once.
+    Texts and items that are NULL or have no word match nothing, and neither does an empty benchmark. In Chinese,
+    Japanese, Thai, Lao, Khmer and Burmese, each character counts as a word. Repeated documents are each judged alike,
+    and repeated benchmark rows count once. A task holds one very long text whole, at some tens of bytes per byte.
     """
     return _with_leaks(docs, benchmark, rule, "leaks").withColumn("contaminated", F.size("leaks") > 0)
 
@@ -103,19 +101,26 @@ def _words(texts: pa.Array) -> Words:
 
 
 class _WeightedShingles:
-    """The shingles of a block of texts, one text after another."""
+    """The shingles of a block of texts: each word, and after it its pair with the next word.
 
-    def __init__(self, words: Words, shingle_words: int, by_bytes: bool = True):
-        shingles = words.shingles(shingle_words)
-        bytes_before = bounds_of(words.ends - words.starts)
-        self.hashes, self.n_words, self.bounds = shingles.hashes, shingles.n_words, bounds_of(shingles.counts)
-        n_bytes = bytes_before[shingles.first_word + shingles.n_words] - bytes_before[shingles.first_word]
-        self.weights = n_bytes if by_bytes else np.ones_like(n_bytes)
+    A window of n words is thus 2n - 1 shingles in a row. The pair that follows a text's last word is in no window.
+    """
+
+    def __init__(self, texts: pa.Array):
+        words = _words(texts)
+        hashes, sizes = words.hashes(), words.ends - words.starts
+        self.hashes = np.column_stack([hashes, mix(mix(hashes) + np.roll(hashes, -1))]).ravel()
+        self.weights = np.minimum(np.column_stack([sizes, sizes + np.roll(sizes, -1)]), _FULL_WEIGHT).ravel()
+        self.n_words, self.starts, self.ends = words.counts, 2 * words.bounds[:-1], 2 * words.bounds[1:] - 1
+
+    def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The shingles that lie in any of these windows."""
+        size = len(self.hashes) + 1
+        return np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)))
 
     def simhashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The fingerprints of any windows, from running sums over the shingles that they cover."""
-        size = len(self.hashes) + 1
-        covered = np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)))
+        covered = self.covered(starts, ends)
         starts, ends = np.searchsorted(covered, starts), np.searchsorted(covered, ends)
         hashes, weights = self.hashes[covered], self.weights[covered]
         fingerprints = np.zeros(len(starts), np.uint64)
@@ -166,143 +171,58 @@ class HammingIndex:
 
 
 class _ItemIndex:
+    """The items' fingerprints, and for each item size and each class of like sizes, the shingles that items have."""
+
     def __init__(self, items: pa.Table, rule: LeakRule):
+        items = items.filter(_words(items["text"].combine_chunks()).counts > 0)
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
-        texts = items["text"].combine_chunks()
-        n_words = _words(texts).counts
-        self._full = _Search(texts, np.flatnonzero(n_words >= rule.shingle_words), rule.shingle_words, rule)
-        self._short = [
-            _Search(texts, np.flatnonzero(n_words == size), size, rule)
-            for size in range(1, rule.shingle_words)
-            if size in n_words
-        ]
-        sizes = _sizes_for_edits(n_words, rule)
-        self._edited = [
-            _Search(texts, np.flatnonzero(sizes == size), size, rule, by_bytes=False)
-            for size in np.unique(sizes[sizes > 0]).tolist()
-        ]
+        own = self._items = _WeightedShingles(items["text"].combine_chunks())
+        self._fingerprints = HammingIndex(own.simhashes(own.starts, own.ends), own.n_words, rule.radius, rule.blocks)
+        sizes, item_size = np.unique(own.n_words).tolist(), np.repeat(own.n_words, 2 * own.n_words)
+        self._classes = [tuple(alike) for _, alike in groupby(sizes, int.bit_length)]
+        self._known = {key: HashIndex(own.hashes[np.isin(item_size, key)]) for key in (*sizes, *self._classes)}
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        words = _words(texts)
-        full = self._full.shingles(words)
-        best = _most_similar(self._full.matches(full, self._full.windows(full)))
-        for search in self._short:
-            shingles = search.shingles(words)
-            best |= _most_similar(search.matches(shingles, search.windows(shingles)))
-        best |= _most_similar(self._edited_matches(texts, self._full.quoting_texts(full), best))
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for (text, item), match in best.items():
-            found[text].append((self._item_ids[item], *match))
-        return found
-
-    def _edited_matches(self, texts: pa.Array, quoting: np.ndarray, found: Container) -> Iterator[tuple]:
-        """The matches by shorter shingles in the ``quoting`` texts, of items that aren't ``found`` there yet."""
-        if not len(quoting):
-            return
-        words = _words(texts.take(quoting))
-        full = self._full.shingles(words)
-        quoted = self._full.known_among(full)
-        for search in self._edited:
-            shingles = search.shingles(words)
-            text_of, starts, ends, _ = windows = search.windows(shingles)
-            first = starts - shingles.bounds[text_of] + full.bounds[text_of]
-            stop = first + ends - starts + search.shingle_words - self._rule.shingle_words
-            has_quote = np.searchsorted(quoted, first) < np.searchsorted(quoted, stop)
-            for text, item, *match in search.matches(shingles, [values[has_quote] for values in windows]):
-                if (quoting[text], item) not in found:
-                    start = full.bounds[text] + match[0]
-                    if full.bag(start, start + match[1] - self._rule.shingle_words + 1) & self._full.bag(item):
-                        yield quoting[text], item, *match
-
-
-def _sizes_for_edits(n_words: np.ndarray, rule: LeakRule) -> np.ndarray:
-    """The longest shingles at which each item bears the edits, or else single words. 0 if it can't bear even one."""
-
-    def bears(edits: int, size: int) -> np.ndarray:
-        count, spoiled = np.maximum(n_words - size + 1, 1), edits * size
-        return (count - spoiled) / (count + spoiled) >= rule.min_similarity
-
-    longest = sum(bears(rule.edits, size) for size in range(1, rule.shingle_words + 1))
-    return np.where(bears(1, 1) & (n_words > rule.shingle_words) & (rule.edits > 0), np.maximum(longest, 1), 0)
-
-
-def _most_similar(matches: Iterable[tuple]) -> dict[tuple, list]:
-    """For each text and item, the first of its most similar windows."""
-    best: dict[tuple, list] = {}
-    for text, item, *match in matches:
-        if (text, item) not in best or match[-1] > best[text, item][-1]:
-            best[text, item] = match
-    return best
-
-
-class _Search:
-    """Finds the items at ``positions`` among ``texts`` by their shingles of one length."""
-
-    def __init__(
-        self, texts: pa.Array, positions: np.ndarray, shingle_words: int, rule: LeakRule, by_bytes: bool = True
-    ):
-        self._positions, self.shingle_words, self._rule, self._by_bytes = positions, shingle_words, rule, by_bytes
-        self._items = self.shingles(_words(texts.take(positions)))
-        bounds = self._items.bounds
-        sizes, fingerprints = np.diff(bounds), self._items.simhashes(bounds[:-1], bounds[1:])
-        self._fingerprints = HammingIndex(fingerprints, sizes, rule.radius, rule.blocks)
-        item_size = np.repeat(sizes, sizes)
-        _, distinct = np.unique(self._items.hashes + mix(item_size), return_index=True)
-        self._known, self._known_in_size = HashIndex(self._items.hashes[distinct]), item_size[distinct]
-
-    def shingles(self, words: Words) -> _WeightedShingles:
-        return _WeightedShingles(words, self.shingle_words, self._by_bytes)
-
-    def bag(self, position: int) -> Counter:
-        item = np.searchsorted(self._positions, position)
-        return self._items.bag(*self._items.bounds[item : item + 2])
-
-    def known_among(self, shingles: _WeightedShingles) -> np.ndarray:
-        """The places of the shingles that some item has too, in order."""
-        return self._known.find(shingles.hashes)[0]
-
-    def quoting_texts(self, shingles: _WeightedShingles) -> np.ndarray:
-        return np.unique(np.searchsorted(shingles.bounds, self.known_among(shingles), "right") - 1)
-
-    def matches(self, shingles: _WeightedShingles, windows: Sequence[np.ndarray]) -> Iterator[tuple]:
-        """The text, item, first word, words, distance and similarity of each verified window, up to an exact one."""
-        text_of, starts, ends, sizes = windows
-        exact = set()
-        for window, found, distance in self._fingerprints.near(shingles.simhashes(starts, ends), sizes):
-            text, item, start, end = text_of[window], self._positions[found], starts[window], ends[window]
-            if (text, item) in exact:
-                continue
-            ours, theirs = shingles.bag(start, end), self.bag(item)
-            common = (ours & theirs).total()
-            similarity = common / (ours.total() + theirs.total() - common)
-            if similarity >= self._rule.min_similarity:
-                place = start - shingles.bounds[text], end - start - 1 + shingles.n_words[start]
-                yield text, item, *place, distance, similarity
-            if similarity == 1.0:
-                exact.add((text, item))
-
-    def windows(self, shingles: _WeightedShingles) -> tuple[np.ndarray, ...]:
-        """The text, start, end and item size of each window that could pass verification.
+        """For each text and each item in it, the first of the most similar windows."""
+        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        shingles = _WeightedShingles(texts)
+        if windows := [found for sizes in self._classes for found in self._windows(shingles, sizes) if len(found[0])]:
+            text_of, starts, ends, sizes = map(np.concatenate, zip(*windows))
+            for window, item, distance in self._fingerprints.near(shingles.simhashes(starts, ends), sizes):
+                text, start, end = text_of[window], starts[window], ends[window]
+                if (to_beat := best[text].get(item, [0])[-1]) == 1:
+                    continue
+                ours = shingles.bag(start, end)
+                theirs = self._items.bag(self._items.starts[item], self._items.ends[item])
+                similarity = (ours & theirs).total() / max(ours.total(), theirs.total())
+                if similarity >= self._rule.min_similarity and similarity > to_beat:
+                    place = (start - shingles.starts[text]) // 2, (end - start + 1) // 2
+                    best[text][item] = self._item_ids[item], *place, distance, similarity
+        return [list(found.values()) for found in best]
+
+    def _windows(self, shingles: _WeightedShingles, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The text, start, end and size of the windows of a class of sizes that could pass verification.
 
         A window can't be more similar to an item than the share of its weight that items of that size know, so the
-        others need no fingerprint. A text shorter than the size is one window.
+        others need no fingerprint. Most starts are ruled out for the whole class. A text shorter than a size is one
+        window.
         """
-        hits, known = self._known.find(shingles.hashes)
-        # Each size has its own stretch of one number line, so that all sizes are handled at once.
-        stretch = len(shingles.hashes) + 1
-        line = np.sort(self._known_in_size[known] * stretch + hits)
-        sizes, hits = np.divmod(line, stretch)
-        text = np.searchsorted(shingles.bounds, hits, "right") - 1
-        first_start, text_end = shingles.bounds[text], shingles.bounds[text + 1]
-        last_start = np.maximum(first_start, text_end - sizes)
-        stop = np.minimum(hits, last_start) + 1 + sizes * stretch
-        begin = np.maximum(np.maximum(hits - sizes + 1, first_start) + sizes * stretch, np.append(0, stop)[:-1])
-        text = np.repeat(text, stop - begin)
-        sizes, starts = np.divmod(ranges(begin, stop - begin), stretch)
-        ends = np.minimum(starts + sizes, shingles.bounds[text + 1])
-
-        edges = np.stack([starts, ends])
-        known_before = bounds_of(shingles.weights[hits])[np.searchsorted(line, edges + sizes * stretch)]
-        weight_before = bounds_of(shingles.weights)[edges]
-        known_share = (known_before[1] - known_before[0]) / (weight_before[1] - weight_before[0])
-        return tuple(values[known_share >= self._rule.min_similarity] for values in (text, starts, ends, sizes))
+        counts = np.maximum(shingles.n_words - sizes[0] + 1, shingles.n_words > 0)
+        text, starts = owners(counts), 2 * ranges(shingles.starts // 2, counts)
+
+        def ends_for(size: int) -> np.ndarray:
+            return np.minimum(starts + 2 * size - 1, shingles.ends[text])
+
+        surplus = self._surplus(sizes, shingles.hashes, shingles.weights)
+        is_open = np.maximum.accumulate(surplus[::-1])[::-1][ends_for(sizes[0])] >= surplus[starts]
+        text, starts = text[is_open], starts[is_open]
+        covered = shingles.covered(starts, ends_for(sizes[-1]))
+        for size in sizes if len(starts) else ():
+            surplus, ends = self._surplus(size, shingles.hashes[covered], shingles.weights[covered]), ends_for(size)
+            fits = (ends - starts == 2 * size - 1) | (starts == shingles.starts[text])
+            fits &= surplus[np.searchsorted(covered, ends)] >= surplus[np.searchsorted(covered, starts)]
+            yield text[fits], starts[fits], ends[fits], np.full(fits.sum(), size)
+
+    def _surplus(self, sizes: int | tuple[int, ...], hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Running totals of the weight that such items may know, less the share that a match needs, in thousandths."""
+        return bounds_of(weights * (1000 * self._known[sizes].may_hold(hashes) - int(1000 * self._rule.min_similarity)))

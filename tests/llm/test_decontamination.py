@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -23,28 +24,12 @@ def benchmark(spark, items):
 
 def best_similarity(text, item):
     def bag(words):
-        shingles = Counter(zip(*(words[step:] for step in range(5))))
-        return Counter({shingle: count * len("".join(shingle)) for shingle, count in shingles.items()})
+        shingles = Counter([*zip(words), *pairwise(words)])
+        return Counter({shingle: count * min(len("".join(shingle)), 4) for shingle, count in shingles.items()})
 
     words, size, theirs = text.split(), len(item.split()), bag(item.split())
-    if not bag(words) & theirs:
-        return 0
     windows = (bag(words[start : start + size]) for start in range(max(len(words) - size, 0) + 1))
-    return max((ours & theirs).total() / (ours | theirs).total() for ours in windows)
-
-
-def best_edited_similarity(text, item):
-    """By the longest shingles that bear two edits, among the windows that quote five words in a row."""
-
-    def bag(words, length):
-        return Counter(zip(*(words[step:] for step in range(length))))
-
-    words, item = text.split(), item.split()
-    length = min(max((len(item) + 1) // 19, 1), 5)
-    windows = (words[start : start + len(item)] for start in range(max(len(words) - len(item), 0) + 1))
-    runs, theirs = bag(item, 5), bag(item, length)
-    quoting = (bag(window, length) for window in windows if bag(window, 5) & runs) if bag(words, 5) & runs else ()
-    return max(((ours & theirs).total() / (ours | theirs).total() for ours in quoting), default=0)
+    return max((ours & theirs).total() / max(ours.total(), theirs.total()) for ours in windows)
 
 
 @pytest.mark.parametrize("radius, blocks", [(0, 1), (3, 4), (17, 6)])
@@ -72,8 +57,6 @@ def test_leaks_equal_brute_force_however_the_benchmark_is_parted(spark):
     similarities = {(a, b): best_similarity(text, item) for a, text in enumerate(texts) for b, item in enumerate(items)}
     expected = {pair: similarity for pair, similarity in similarities.items() if similarity >= 0.8}
     assert sum(similarity < 1 for similarity in expected.values()) > 20
-    others = {(a, b): best_edited_similarity(texts[a], items[b]) for a, b in similarities.keys() - expected.keys()}
-    expected |= {pair: similarity for pair, similarity in others.items() if similarity >= 0.8}
     for rule in (LeakRule(), LeakRule(max_index_bytes=1500)):
         rows = find_leaks(documents(spark, texts), benchmark(spark, items), rule).collect()
         found = {(row.doc_id, leak.item_id): leak.similarity for row in rows for leak in row.leaks}
@@ -92,13 +75,13 @@ def test_a_short_item_is_found_despite_an_edit_but_not_when_scrambled(spark):
                 copies.append((words[:at] + replacement + words[at + 1 :], [key]))
         if len(words) >= 18:
             copies.append(([*words[:6], "one", *words[7:14], "two", *words[15:]], [key]))
-        copies.append((words[::-1], []))
+        copies += [(words[::-1], []), (words[:5] + words[:4:-1], [])]
     texts = [" ".join([prose(rng, 20), *words, prose(rng, 20)]) for words, _ in copies]
     rows = in_order(find_leaks(documents(spark, texts), benchmark(spark, items)))
     assert [[leak.item_id for leak in row.leaks] for row in rows] == [keys for _, keys in copies]
 
 
-def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+def test_items_of_a_few_words_are_found_inside_longer_texts(spark):
     items = ["Zebra", "red fox", "one small step", "who goes there now"]
     texts = [f"It was said: {item.upper()}! And so it went on." for item in items] + ["fox red zebras one small"]
     rows = in_order(find_leaks(documents(spark, texts), benchmark(spark, items)))
