@@ -10,27 +10,30 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cratewise.algorithms.skew import top_per_group
-from cratewise.llm.arrays import bounds_of, mix, occurrences, owners, ranges
-from cratewise.llm.frames import Shared, valid_text, with_fields
+from cratewise.llm.arrays import bounds_of, owners, ranges
+from cratewise.llm.frames import Shared, private_name, shuffle_tasks, valid_text
 from cratewise.llm.texts import Words, in_blocks, per_text, struct_of
-from cratewise.schemas import columns
-from cratewise.workspace import small_frame
+from cratewise.workspace import materialize
 
 UNDETERMINED = "und"
 
-_PASSAGE_CHARS = 200
-# Texts are parsed as lanes of this many bytes, thousands side by side. A lane starts a phrase in every language alike.
+# Texts are parsed as lanes of this many bytes, thousands side by side. The last bytes of a lane tell, nearly always,
+# in which state the next one begins.
 _LANE_BYTES = 256
+_RUN_UP_BYTES = 64
 _PARSE_BLOCK_BYTES = 16 << 20
 _PADDING = 0
+_VERDICT = "bits double, place long, lang string, odds double, size long"
 
 
 @dataclass(frozen=True)
@@ -46,13 +49,33 @@ class LanguageAutomaton:
         """A phrase is a place in the reference, or else a literal byte."""
         return math.log2(self.reference_bytes + 256)
 
-    def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """The number of phrases in each lane, which is a column of ``steps``."""
+    def count_phrases(self, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The phrases that begin in each lane, which is a column of ``steps`` and ``continues`` the one before or not.
+
+        All lanes are parsed at once, each from a guessed state. Where the lane before turns out to end in another,
+        the parse is repeated byte by byte until the two agree, so the counts are those of one parse of the whole text.
+        """
         symbols, table, root = self._transitions()
-        states, phrases = np.full(steps.shape[1], root, np.int32), np.zeros(steps.shape[1], np.int32)
-        for step in steps:
-            states = table.take(states + symbols.take(step))
-            phrases += states < root
+
+        def parse(rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros(len(states), np.int32)
+            for step in rows:
+                states = table.take(states + symbols.take(step))
+                phrases += states < root
+            return phrases, states
+
+        _, guesses = parse(steps[-_RUN_UP_BYTES:], np.full(len(continues), root, np.int32))
+        entries = np.where(continues, np.roll(guesses, 1), root)
+        phrases, exits = parse(steps, entries)
+        moves = memoryview(table)
+        for lane in np.flatnonzero(continues & (entries != np.roll(exits, 1))).tolist():
+            while lane < len(entries) and continues[lane] and entries[lane] != exits[lane - 1]:
+                state, count = int(exits[lane - 1]), 0
+                for symbol in symbols.take(steps[:, lane]).tolist():
+                    state = moves[state + symbol]
+                    count += state < root
+                entries[lane], phrases[lane], exits[lane] = exits[lane - 1], count, state
+                lane += 1
         return phrases
 
     def _transitions(self) -> tuple[np.ndarray, np.ndarray, int]:
@@ -75,25 +98,22 @@ class LanguageAutomaton:
         return symbols, table.ravel(), width * width
 
 
-def fit_languages(labelled: DataFrame, passages: int = 500, max_languages: int = 128) -> list[LanguageAutomaton]:
-    """Build one automaton per ``lang`` from a sample of at most ``passages`` passages of 200 characters.
+def fit_languages(labelled: DataFrame, max_rows: int = 1000, max_bytes: int = 150_000) -> list[LanguageAutomaton]:
+    """Build one automaton, of about 4 MB, for each ``lang`` from a sample of its whole texts.
 
-    Each distinct ``text`` offers one passage from anywhere in it, and hashes choose among them, so neither copies nor
-    row order matter. Rows without a language or a letter are ignored. More than ``max_languages`` raise
-    ``ValueError``, since the automata, of about 3 MB each, are broadcast.
+    The sample has at most ``max_rows`` distinct texts and ends with the one that reaches ``max_bytes``. Hashes choose
+    them, so neither copies nor row order matter. Short texts have the better chance, which keeps one long text from
+    being the whole sample while there are others. Rows without a language or a letter are ignored.
     """
     texts = labelled.select(F.col("lang").cast("string"), valid_text("text").alias("text")).dropna()
-    texts = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
-    counts = texts.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_languages + 1)
-    if len(counts) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages")
-    sizes = F.broadcast(small_frame(labelled.sparkSession, counts, columns(lang="string", texts="long")))
-    likely = texts.join(sizes, "lang").where(F.col("lot") / 2.0**64 + 0.5 < 2 * passages / F.col("texts"))
-
-    start = F.pmod("lot", F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
-    offered = likely.select("lang", "lot", F.substring("text", start, _PASSAGE_CHARS).alias("passage")).distinct()
-    chosen = top_per_group(offered, ["lang"], ["lot", "passage"], passages, "rank")
-    rows = chosen.groupBy("lang").applyInArrow(_build, "lang string, size long, edges binary").collect()
+    texts = texts.withColumn("lot", F.xxhash64("text"))
+    offered = texts.where(F.col("text").rlike(r"\p{L}")).selectExpr("lang", "lot", "octet_length(text) AS size")
+    handicap = (F.col("lot") / 2.0**64 + 0.5) * F.col("size")
+    drawn = top_per_group(offered.distinct(), ["lang"], [F.col("size") > max_bytes, handicap, "lot"], max_rows, "rank")
+    drawn = drawn.withColumn("before", F.sum("size").over(Window.partitionBy("lang").orderBy("rank")) - F.col("size"))
+    chosen = materialize(drawn.where(f"rank = 1 OR before < {max_bytes} AND size <= {max_bytes}"))
+    sample = texts.join(chosen, ["lang", "lot"]).distinct().repartition(shuffle_tasks(texts), "lang")
+    rows = sample.groupBy("lang").applyInArrow(_build, "lang string, size long, edges binary").collect()
     return [
         LanguageAutomaton(lang, size, np.frombuffer(edges, np.int32).reshape(-1, 3))
         for lang, size, edges in sorted(rows)
@@ -101,60 +121,65 @@ def fit_languages(labelled: DataFrame, passages: int = 500, max_languages: int =
     ]
 
 
-def identify_language(docs: DataFrame, automata: Sequence[LanguageAutomaton]) -> DataFrame:
+def identify_language(docs: DataFrame, automata: Sequence[LanguageAutomaton], per_pass: int = 32) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1 and its ``bits_per_byte`` for each whole ``text``.
 
     Columns of those names are replaced, and nothing is shuffled. Case, digits and punctuation are ignored. A tie goes
     to the first automaton. A text that is NULL or has no letter is ``und`` with score 0, as is every text if there are
-    no automata. Repeated rows are each judged alike.
+    no automata. Repeated rows are each judged alike, and a task holds one very long text whole.
+
+    At most ``per_pass`` automata are broadcast for one pass over the texts. More take more passes, with equal results.
     """
-    shared = Shared(docs.sparkSession, list(automata))
-    fields = "lang_pred string, score double, bits_per_byte double"
-    return with_fields(docs, per_text("text", lambda texts: _identify(texts, shared.value), fields, _PARSE_BLOCK_BYTES))
-
-
-def _identify(texts: pa.Array, automata: list[LanguageAutomaton]) -> pa.StructArray:
-    is_known = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-    langs, scores, entropies = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
-    if automata:
-        lanes, sizes = map(np.concatenate, zip(*(_in_lanes(texts[block]) for block in in_blocks(texts))))
-        steps, lane_bounds = np.ascontiguousarray(lanes.T), bounds_of(-(-sizes // _LANE_BYTES))
-        phrases = np.array([np.diff(bounds_of(automaton.count_phrases(steps))[lane_bounds]) for automaton in automata])
-        prices = np.array([[automaton.bits_per_phrase] for automaton in automata])
-        bits = (phrases * prices)[:, is_known]
-        langs[is_known] = np.array([automaton.lang for automaton in automata], object)[bits.argmin(axis=0)]
-        scores[is_known] = 1 / np.exp((bits.min(axis=0) - bits) / prices.mean()).sum(axis=0)
-        entropies[is_known] = bits.min(axis=0) / np.maximum(sizes[is_known], 1)
-    return struct_of({"lang_pred": langs, "score": scores, "bits_per_byte": entropies})
+    name = private_name("verdicts")
+    price = sum(automaton.bits_per_phrase for automaton in automata) / max(len(automata), 1)
+    docs = docs.withColumn(name, F.array().cast(ArrayType(StructType.fromDDL(_VERDICT))))
+    for first in range(0, len(automata), per_pass):
+        judge = partial(_best_of, Shared(docs.sparkSession, automata[first : first + per_pass]), first, price)
+        verdict = per_text("text", judge, _VERDICT, _PARSE_BLOCK_BYTES)
+        docs = (materialize(docs) if first else docs).withColumn(name, F.array_append(name, verdict))
+    best = F.array_min(F.filter(name, lambda verdict: verdict["size"] > 0))
+    odds = F.aggregate(name, F.lit(0.0), lambda total, own: total + own.odds * F.exp((best.bits - own.bits) / price))
+    found = {
+        "lang_pred": F.coalesce(best.lang, F.lit(UNDETERMINED)),
+        "score": F.coalesce(F.try_divide(F.lit(1.0), odds), F.lit(0.0)),
+        "bits_per_byte": F.coalesce(best.bits / best["size"], F.lit(0.0)),
+    }
+    return docs.withColumns(found).drop(name)
+
+
+def _best_of(shared: Shared, first: int, price: float, texts: pa.Array) -> pa.StructArray:
+    """The language among these with the fewest ``bits`` for each text, and the ``odds`` of all of them against it."""
+    automata = shared.value
+    lanes, sizes = map(np.concatenate, zip(*(_in_lanes(texts[block]) for block in in_blocks(texts))))
+    n_lanes = -(-sizes // _LANE_BYTES)
+    steps, continues = np.ascontiguousarray(lanes.T), ranges(np.zeros_like(n_lanes), n_lanes) > 0
+    phrases = [np.diff(bounds_of(own.count_phrases(steps, continues))[bounds_of(n_lanes)]) for own in automata]
+    bits = phrases * np.array([[own.bits_per_phrase] for own in automata])
+    fewest, best = bits.min(axis=0), bits.argmin(axis=0)
+    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+    langs, odds = pa.array([own.lang for own in automata]).take(best), np.exp((fewest - bits) / price).sum(axis=0)
+    return struct_of({"bits": fewest, "place": first + best, "lang": langs, "odds": odds, "size": sizes * has_letter})
 
 
 def _in_lanes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words, each followed by one space, padded to whole lanes; and the bytes of each without padding.
-
-    A word counts only the first time that it follows a given word. What a text repeats of itself says nothing new
-    about its language, and would let one stuttered word outvote the rest.
-    """
+    """Each text's words, each followed by one space, padded to whole lanes; and the bytes of each without padding."""
     words = Words.folded(texts, digits=False)
-    hashes, text_of = words.hashes(), owners(words.counts)
-    previous = np.roll(hashes, 1)
-    previous[words.bounds[:-1][words.counts > 0]] = 0
-    _, is_new = occurrences(hashes + mix(previous + text_of.view(np.uint64)))
-    starts, lengths, text_of = words.starts[is_new], (words.ends - words.starts)[is_new], text_of[is_new]
-
-    sizes = np.bincount(text_of, lengths + 1, len(texts)).astype(np.int64)
+    lengths = words.ends - words.starts
+    unpadded = bounds_of(lengths + 1)
+    sizes = np.diff(unpadded[words.bounds])
     padding_before = bounds_of(-sizes % _LANE_BYTES)
-    places = bounds_of(lengths + 1)[:-1] + padding_before[text_of]
+    places = unpadded[:-1] + padding_before[owners(words.counts)]
     lanes = np.full(sizes.sum() + padding_before[-1], _PADDING, np.uint8)
-    lanes[ranges(places, lengths)] = words.data[ranges(starts, lengths)]
+    lanes[ranges(places, lengths)] = words.data[ranges(words.starts, lengths)]
     lanes[places + lengths] = ord(" ")
     return lanes.reshape(-1, _LANE_BYTES), sizes
 
 
-def _build(passages: pa.Table) -> pa.Table:
-    lanes, _ = _in_lanes(passages.sort_by("rank")["passage"].combine_chunks())
+def _build(sample: pa.Table) -> pa.Table:
+    lanes, _ = _in_lanes(sample.sort_by("rank")["text"].combine_chunks())
     reference = lanes[lanes != _PADDING].tobytes()
     edges = suffix_automaton(reference).tobytes()
-    return pa.table({"lang": passages["lang"][:1], "size": [len(reference)], "edges": [edges]})
+    return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
 
 def suffix_automaton(reference: bytes) -> np.ndarray:

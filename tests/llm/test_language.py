@@ -39,14 +39,29 @@ def greedy_phrases(text, reference):
     return phrases
 
 
+def automaton_of(reference):
+    return LanguageAutomaton("aa", len(reference), suffix_automaton(reference))
+
+
 def test_phrase_counts_equal_brute_force():
     rng = random.Random(8)
     for _ in range(40):
         reference = bytes(rng.choices(b"abc", k=rng.randint(1, 80)))
-        lanes = [bytes(rng.choices(b"aabbcd", k=rng.randrange(50))) for _ in range(10)]
-        steps = np.array([list(lane.ljust(50, b"\0")) for lane in lanes], np.uint8).T
-        counted = LanguageAutomaton("aa", len(reference), suffix_automaton(reference)).count_phrases(steps)
-        assert counted.tolist() == [greedy_phrases(lane, reference) for lane in lanes]
+        texts = [bytes(rng.choices(b"aabbcd", k=rng.randrange(50))) for _ in range(10)]
+        steps = np.array([list(text.ljust(50, b"\0")) for text in texts], np.uint8).reshape(-1, 5).T
+        counted = automaton_of(reference).count_phrases(steps, np.arange(100) % 10 > 0)
+        assert counted.reshape(10, 10).sum(axis=1).tolist() == [greedy_phrases(text, reference) for text in texts]
+
+
+def test_whole_texts_are_parsed_greedily_against_whole_labelled_texts(spark):
+    rng = random.Random(12)
+    reference = prose(rng, 400) + " ka" * 7
+    texts = [reference, prose(rng, 900), "ka " * 2000 + "ka", f"{prose(rng, 99)} {reference} {reference}"]
+    (automaton,) = fit_languages(labelled(spark, [("aa", reference)]))
+    found = in_order(identify_language(documents(spark, texts), [automaton]))
+    phrases = [row.bits_per_byte * (len(text) + 1) / automaton.bits_per_phrase for row, text in zip(found, texts)]
+    assert phrases == pytest.approx([greedy_phrases(f"{text} ", f"{reference} ") for text in texts])
+    assert round(phrases[0]) == 1
 
 
 def test_unseen_texts_are_identified_despite_unequal_references(spark, automata):
@@ -62,15 +77,22 @@ def test_odd_rows_and_whole_texts(spark, automata):
     rng = random.Random(10)
     texts = [None, "", "12 ½ 😀 !", f"{prose(rng, 3000, 'bb')} {long_text()}", prose(rng, 30, "bb") + " kalo" * 900]
     found = in_order(identify_language(with_clashing_columns(documents(spark, [*texts, (4, texts[4])])), automata))
-    assert [row.lang_pred for row in found] == ["und", "und", "und", "aa", "bb", "bb"]
+    assert [row.lang_pred for row in found] == ["und", "und", "und", "aa", "aa", "aa"]
     assert found[0].score == 0 and found[-1] == found[-2]
     assert_passed_through(found[0], "score")
     assert identify_language(documents(spark, []), automata).isEmpty()
 
 
-def test_ties_missing_labels_and_too_many_languages(spark):
+def test_ties_and_missing_labels(spark):
     twins, docs = labelled(spark, [("yy", "same words"), ("xx", "same words")]), documents(spark, ["words"])
     assert identify_language(docs, fit_languages(twins)).select("lang_pred", "score").first() == ("xx", 0.5)
     assert identify_language(docs, fit_languages(labelled(spark, []))).first().lang_pred == "und"
-    with pytest.raises(ValueError, match="more than 1"):
-        fit_languages(twins, max_languages=1)
+
+
+def test_two_hundred_languages_are_told_apart_in_any_number_of_passes(spark):
+    rng = random.Random(13)
+    rows = [(f"l{number:03}", prose(rng, 30)) for number in range(200)]
+    automata, docs = fit_languages(labelled(spark, rows)), documents(spark, [text[20:90] for _, text in rows])
+    at_once, in_passes = (in_order(identify_language(docs, automata, per_pass)) for per_pass in (200, 70))
+    assert [row.lang_pred for row in in_passes] == [lang for lang, _ in rows]
+    assert [row.score for row in in_passes] == pytest.approx([row.score for row in at_once])
