@@ -14,7 +14,7 @@ CONTAINERS = frozenset(
     """article aside blockquote body center details dialog div dl fieldset figure footer form header hgroup main menu
     nav ol section table tbody td tfoot th thead tr ul""".split()
 )
-_BLOCKS = PARAGRAPHS | CONTAINERS
+BLOCKS = PARAGRAPHS | CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _FRAME = frozenset("html head body".split())
@@ -69,7 +69,7 @@ class Page:
             at, (is_end, tag, attribute_text) = found.end(), found.groups()
             if not tag or (tag := tag.lower()) in _FRAME:
                 continue
-            self._line += tag in _BLOCKS or tag in ("br", "hr")
+            self._line += tag in BLOCKS or tag in ("br", "hr")
             if is_end:
                 self._end(tag)
             elif tag in _RAW_TEXT_END:
@@ -88,7 +88,7 @@ class Page:
         if tag == "a":
             self._end(tag)
         position = len(self.elements)
-        if tag in _BLOCKS:
+        if tag in BLOCKS:
             while self.elements[self._open_blocks[-1]].tag in ("p", *_ENDS.get(tag, ())):
                 self._close(self._open_blocks[-1])
             self._open_blocks.append(position)

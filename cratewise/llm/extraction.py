@@ -2,10 +2,11 @@
 
 Every element gets a density: its characters per tag, lowered by its links. The container whose children have the
 largest sum of densities is the heart of the article, and the lowest density on its path up to the body is the
-threshold that any further content has to reach. What the markup itself declares to be page furniture counts like a
-link and is never returned. Notices and reader comments are as dense as an article, so unnamed ones are told by their
-place and form: above the box that holds the title, or a row of like, signed boxes below it. The heart is sought on the
-whole page; an ``article`` element is a hint that adds to what density finds.
+threshold that any further content has to reach. What the markup declares to be page furniture counts like a link and is
+never returned. A name that only contains such a word, as "market-share" does, merely lowers the density. Notices and
+reader comments are as dense as an article, so unnamed ones are told by their place and form: above the box that holds
+the title, or a row of like, signed boxes after a finished story. The heart is sought on the whole page; an ``article``
+element is a hint that adds to what density finds.
 """
 
 from __future__ import annotations
@@ -13,22 +14,29 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cratewise.llm.dom import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
+from cratewise.llm.dom import BLOCKS, CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
 from cratewise.llm.texts import per_text
 
 # Tags, ARIA roles and words of class names and ids by which pages mark what isn't their article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav object select svg template".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
     header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sidebar social sponsor sponsored subscribe widget""".split()
+    sidebar social sponsor sponsored subscribe""".split()
 )
+# Words that say where or what shape a part of the page is, and not what it is about.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons container content entry form global icons
+    inner item items left link links list main page post posts primary reader right secondary section site slot stories
+    story text thread top unit user widget wrap wrapper""".split()
+)
+_SECTIONING_TAGS = frozenset("article main section".split())
 # Class names that tell what an element goes with or is about, such as "has-sidebar" or "tag-cookies", not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)(?:[-_]|(?=[A-Z]))\S*")
 _LAYOUT_TAGS = frozenset("div section td tr".split())
@@ -40,6 +48,8 @@ _EXTRA_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 
 # A subtree apart from the best one is content only with at least this share of the best density sum.
 _MIN_SUM_SHARE = 0.3
+# The share of its density that is left to a box whose name may or may not mean furniture.
+_DOUBTED_SHARE = 0.5
 # Less text than this is a label, such as a name or the heading of a list.
 _SENTENCE_CHARS = 40
 
@@ -50,7 +60,7 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and the trimmed blocks are joined
     in page order by ``separator``. A page that is NULL, empty or all furniture gives an empty text. Of two equally
     dense subtrees the first leads. Broken or deeply nested markup is read as far as it goes, and repeated rows are
-    each treated alike.
+    each treated alike. A task holds one very long page whole, in time and memory linear in its length.
     """
 
     def extract(markups: pa.Array) -> pa.Array:
@@ -87,7 +97,9 @@ class _Subtree:
     has_main: bool = False
     has_title: bool = False
     has_menu: bool = False
+    in_section: bool = False
     is_furniture: bool = False
+    is_doubted: bool = False
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -98,6 +110,11 @@ def _measure(page: Page) -> list[_Subtree]:
     for text, position, _ in page.runs:
         trees[position].own_chars += len(text.strip())
     page_chars = sum(tree.own_chars for tree in trees)
+    for element, tree in zip(page.elements, trees):
+        around = trees[element.parent]
+        tree.in_section = around.in_section or element.tag in _SECTIONING_TAGS
+        tree.is_furniture, is_doubted = _declared_furniture(element, around.in_section)
+        tree.is_doubted = around.is_doubted or is_doubted
     for element, tree in zip(reversed(page.elements), reversed(trees)):
         tree.chars = tree.own_chars
         tree.has_main, tree.has_title, tree.has_menu = element.tag == "main", element.tag == "h1", element.tag == "nav"
@@ -113,42 +130,42 @@ def _measure(page: Page) -> list[_Subtree]:
         # Some sites put the whole page into a form, or into something like class="sidebar-left".
         holds_page = (tree.has_title and 2 * tree.chars > page_chars) or (tree.has_menu and tree.chars == page_chars)
         may_wrap = holds_page and element.tag in ("article", "div", "form")
-        tree.is_furniture = not (tree.has_main or may_wrap) and _is_declared_furniture(element)
+        tree.is_furniture &= not (tree.has_main or may_wrap)
         if tree.is_furniture or (element.tag == "a" and "href" in element.attribute_text.lower()):
             tree.link_chars, tree.link_tags = tree.chars, tree.tags
 
     link_share = trees[0].link_chars / max(page_chars, 1)
     for element, tree in zip(reversed(page.elements), reversed(trees)):
-        tree.density = composite_density(tree.chars, tree.tags, tree.link_chars, tree.link_tags, link_share)
+        share = _DOUBTED_SHARE if tree.is_doubted else 1
+        tree.density = share * composite_density(tree.chars, tree.tags, tree.link_chars, tree.link_tags, link_share)
         if element.tag in CONTAINERS:
-            own_density = composite_density(tree.own_chars, 0, 0, 0, link_share)
+            own_density = share * composite_density(tree.own_chars, 0, 0, 0, link_share)
             tree.density_sum = own_density + sum(trees[child].density for child in element.children)
-    article_headers = set()
-    for position, (element, tree) in enumerate(zip(page.elements, trees)):
-        parent = page.elements[element.parent]
-        if tree.has_title and _heads_article(element, parent):
-            article_headers.add(position)
-        is_headline = element.tag == "h1" and element.parent in article_headers
-        tree.is_furniture |= trees[parent.parent if is_headline else element.parent].is_furniture
+    for element, tree in zip(page.elements, trees):
+        tree.is_furniture |= trees[element.parent].is_furniture
     return trees
 
 
-def _heads_article(element: Element, parent: Element) -> bool:
-    """Whether this is the header of an article, whose title is content, and not that of the site."""
-    return (element.tag, parent.tag) == ("header", "article") or bool(_ARTICLE_HEADER.search(element.attribute_text))
-
+def _declared_furniture(element: Element, in_section: bool) -> tuple[bool, bool]:
+    """Whether the markup says that an element is furniture, and whether one of its names suggests it.
 
-def _is_declared_furniture(element: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS or not element.attribute_text:
-        return element.tag in _FURNITURE_TAGS
+    A header is that of the site only outside the parts that hold content. Inside, it holds a title and a lead.
+    """
+    heads_content = in_section or bool(_ARTICLE_HEADER.search(element.attribute_text))
+    is_tagged = element.tag in _FURNITURE_TAGS or (element.tag == "header" and not heads_content)
+    if is_tagged or not element.attribute_text:
+        return is_tagged, False
     given = element.attributes()
     if "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", "")):
-        return True
+        return True, False
     # The id of a heading is often made from its words, and inline classes such as "comment" style program code.
     is_block, is_container = element.tag in PARAGRAPHS, element.tag in CONTAINERS
     names = given.get("class", "") * (is_block or is_container) + " " + given.get("id", "") * is_container
-    is_named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
-    return is_named or given.get("role", "").lower() in _FURNITURE_ROLES
+    telling = _FURNITURE_WORDS - {"header"} if heads_content else _FURNITURE_WORDS
+    worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in _DESCRIPTIVE_NAME.sub("", names).split())
+    suspects = [words - _LAYOUT_WORDS for words in worded if words & telling]
+    is_named = any(words <= telling for words in suspects)
+    return is_named or given.get("role", "").lower() in _FURNITURE_ROLES, bool(suspects)
 
 
 def _select(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
@@ -166,12 +183,12 @@ def _select(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
     elif titled and _is_lead(elements, trees, titled, path):
         chosen.add(titled)
 
-    is_content = [False] * len(elements)
+    is_kept, is_byline = [False] * len(elements), [False] * len(elements)
     for position, (element, tree) in enumerate(zip(elements, trees)):
-        is_link_list = element.tag in CONTAINERS and tree.density < threshold and 2 * tree.link_chars > tree.chars
-        is_inside = position in chosen or is_content[element.parent]
-        is_content[position] = is_inside and not (tree.is_furniture or (is_link_list and _has_no_prose(element, trees)))
-    return is_content
+        is_filler = element.tag in CONTAINERS and tree.density < threshold and _has_no_prose(elements, trees, position)
+        is_kept[position] = (position in chosen or is_kept[element.parent]) and not (tree.is_furniture or is_filler)
+        is_byline[position] = element.tag == "header" or (element.tag not in BLOCKS and is_byline[element.parent])
+    return [kept and not byline for kept, byline in zip(is_kept, is_byline)]
 
 
 def _path_up(elements: list[Element], position: int) -> list[int]:
@@ -183,15 +200,18 @@ def _path_up(elements: list[Element], position: int) -> list[int]:
 
 
 def _titled_box(elements: list[Element], trees: list[_Subtree]) -> tuple[int, int]:
-    """The page's only title and the smallest element that is its article or adds a sentence to it. Else the body."""
+    """The page's only title, and its article or else the smallest element that adds any prose to it. Else the body."""
     titles = [at for at, element in enumerate(elements) if element.tag == "h1" and not trees[at].is_furniture]
     if len(titles) != 1:
         return 0, 0
     title, *around = _path_up(elements, titles[0])
-    counted = 0 if trees[around[0]].is_furniture else trees[title].chars
-    enough = counted + _SENTENCE_CHARS
-    boxes = (at for at in around if elements[at].tag == "article" or trees[at].chars - trees[at].link_chars >= enough)
-    return title, next(boxes, 0)
+    articles = (at for at in around if elements[at].tag == "article")
+    boxes = (at for at in around if _prose(trees[at]) > _prose(trees[title]))
+    return title, next(chain(articles, boxes), 0)
+
+
+def _prose(tree: _Subtree) -> int:
+    return tree.chars - tree.link_chars
 
 
 def _is_lead(elements: list[Element], trees: list[_Subtree], titled: int, path: list[int]) -> bool:
@@ -202,23 +222,24 @@ def _is_lead(elements: list[Element], trees: list[_Subtree], titled: int, path:
 
 
 def _notices(elements: list[Element], trees: list[_Subtree], titled: int) -> list[int]:
-    """The boxes above the ``titled`` one and its article, unless they hold far more text than it or a sentence."""
+    """The boxes above the ``titled`` one, unless they hold far more text than it or a sentence."""
     path = _path_up(elements, titled)
-    path = path[next((step for step, position in enumerate(path) if elements[position].tag == "article"), 0) :]
     above = [other for inner, outer in pairwise(path) for other in elements[outer].children if other < inner]
     above = [position for position in above if elements[position].tag in CONTAINERS]
-    prose = sum(trees[position].chars - trees[position].link_chars for position in above)
-    own_prose = max(trees[titled].chars - trees[titled].link_chars, _SENTENCE_CHARS)
+    prose = sum(_prose(trees[position]) for position in above)
+    own_prose = max(_prose(trees[titled]), _SENTENCE_CHARS)
     return above if own_prose >= _MIN_SUM_SHARE * prose else []
 
 
 def _threads(elements: list[Element], trees: list[_Subtree], titled: int) -> list[int]:
-    """The threads of comments below the ``titled`` box. After a mere lead, unsigned articles are the story itself."""
+    """The threads of comments below the ``titled`` box. After a mere lead of any length, they are the story."""
     last = titled
     while elements[last].children:
         last = elements[last].children[-1]
-    blocks = (trees[at] for at in range(titled, last + 1) if elements[at].tag not in HEADINGS)
-    after_story = sum(block.own_chars >= _SENTENCE_CHARS and not block.is_furniture for block in blocks) > 1
+    blocks = (at for at in range(titled, last + 1) if elements[at].tag in PARAGRAPHS - HEADINGS)
+    after_story = sum(trees[at].chars > 0 and not trees[at].is_furniture for at in blocks) > 1
+    if elements[titled].tag == "header" or not (after_story or elements[titled].tag == "article"):
+        return []
     below = range(last + 1, len(elements))
     return [at for at in below if _is_thread(elements, trees, elements[at], trees[at], after_story)]
 
@@ -298,9 +319,13 @@ def _is_teaser(elements: list[Element], trees: list[_Subtree], position: int) ->
     return trees[position].link_chars > 0 or any(elements[at].tag in HEADINGS for at in elements[position].children)
 
 
-def _has_no_prose(element: Element, trees: list[_Subtree]) -> bool:
-    """Whether the unlinked children hold less than a sentence, such as the heading of a list of links."""
-    return sum(trees[child].chars for child in element.children if not trees[child].link_chars) < _SENTENCE_CHARS
+def _has_no_prose(elements: list[Element], trees: list[_Subtree], position: int) -> bool:
+    """Whether a box is a list of links with at most a label, or has a doubtful name and no block of text."""
+    box, tree = elements[position], trees[position]
+    if 2 * tree.link_chars > tree.chars:
+        return sum(trees[child].chars for child in box.children if not trees[child].link_chars) < _SENTENCE_CHARS
+    is_named = tree.is_doubted and not trees[box.parent].is_doubted
+    return is_named and not any(elements[child].tag in BLOCKS for child in box.children)
 
 
 def _best_below(elements: list[Element], trees: list[_Subtree]) -> list[int]:

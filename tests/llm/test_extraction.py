@@ -1,9 +1,12 @@
 """The pages here are made up, and some are deliberately broken."""
 
 import random
+import re
 
 import pytest
 
+from cratewise.llm import extraction
+from cratewise.llm.dom import Page
 from cratewise.llm.extraction import composite_density, extract_main_text, main_text
 from tests.llm.corpus import assert_passed_through, documents, in_order, long_text, prose, with_clashing_columns
 
@@ -125,6 +128,78 @@ def test_hostile_markup_takes_linear_time_and_no_stack(junk):
     assert main_text("<p>text</p>" + junk * 50_000).startswith("text")
 
 
+def interview(lead):
+    answers = "".join(f"<div class=qa><b>Kim</b><p>{paragraph}</p></div>" for paragraph in PARAGRAPHS)
+    return f"<div><h1>Title</h1><p>{lead}</p></div><div>{answers}</div>"
+
+
+def sections(attribute):
+    names = ["social-history", "related-work", "market-share", "cookie-recipes"]
+    return "".join(f'<section {attribute}="{name}"><p>{text}</section>' for name, text in zip(names, PARAGRAPHS))
+
+
+@pytest.mark.parametrize("frame", ["{}", f"<header>Site</header><nav>{LINKS}</nav>{{}}<footer>Imprint</footer>"])
+@pytest.mark.parametrize(
+    "story",
+    [
+        *(f"<article><h1>Title</h1>{sections(attribute)}</article>" for attribute in ("id", "class")),
+        f'<main><article><h1>Title</h1><div class="elementor-widget-container">{BODY}</div></article></main>',
+        f'<div class="widget Blog"><h3>Title</h3>{BODY}</div>',
+        f'<div class="post share-enabled"><h3>Title</h3>{BODY}</div>',
+        f"<main><header><h1>Title</h1></header>{BODY}</main>",
+        f"<main><header><h1>Title</h1><p>Lead</p></header><div>{BODY}</div></main>",
+        f"<article><header><h1>Title</h1><p>Lead</header><section><header><h2>Part</h2></header>{BODY}</article>",
+        *(f"<{tag}>{interview('x' * size)}</{tag}>" for tag in ("article", "div") for size in (1, 39, 40, 400)),
+    ],
+    ids=lambda story: str(len(story)),
+)
+def test_no_name_header_or_length_of_lead_costs_a_story_any_text(frame, story):
+    assert main_text(frame.format(story)).split("\n") == re.findall(">([^<]+)", story)
+
+
+@pytest.mark.parametrize("name", ["related-posts", "social_share", "ad-slot", "commentList", "promo-summer"])
+def test_named_furniture_inside_the_article_stays_out(name):
+    page = f'<article><h1>Title</h1>{BODY}<div class="{name}">Only today, and only for you, at half the price</div>'
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
+def random_tree(rng, depth):
+    if not depth or rng.random() < 0.25:
+        return rng.choice(["p", "p", "a"]), prose(rng, rng.randint(1, 60))
+    return "div", [random_tree(rng, depth - 1) for _ in range(rng.randint(1, 4))]
+
+
+def markup_of(tag, inner):
+    content = inner if isinstance(inner, str) else "".join(markup_of(*child) for child in inner)
+    return f"<{tag}{' href=x' * (tag == 'a')}>{content}</{tag}>"
+
+
+def nodes_of(node):
+    return [node, *(inner for child in node[1] if not isinstance(child, str) for inner in nodes_of(child))]
+
+
+def naive_heart(body):
+    """The place in document order of the first box with the largest sum of its children's densities."""
+
+    def chars(node, tags="pa"):
+        return sum(len(inner) for tag, inner in nodes_of(node) if tag in tags)
+
+    def density(node):
+        below, link_share = [tag for tag, _ in nodes_of(node)[1:]], chars(body, "a") / chars(body)
+        return composite_density(chars(node), len(below), chars(node, "a"), below.count("a"), link_share)
+
+    sums = [0 if isinstance(inner, str) else sum(map(density, inner)) for _, inner in nodes_of(body)]
+    return sums.index(max(sums))
+
+
+def test_the_heart_equals_a_naive_recursion_and_of_two_equal_boxes_the_first_leads():
+    rng = random.Random(12)
+    for _ in range(150):
+        body = "body", [random_tree(rng, 3) for _ in range(2)] * rng.randint(1, 2)
+        page = Page(markup_of(*body))
+        assert extraction._best_below(page.elements, extraction._measure(page))[0] == naive_heart(body)
+
+
 def test_links_and_tags_lower_the_density():
     plain = composite_density(500, 5, 0, 0, 0.2)
     assert plain > composite_density(500, 5, 250, 2, 0.2) > composite_density(500, 5, 500, 5, 0.2) == 0
