@@ -2,12 +2,13 @@
 
 A voter fires or stays silent. Given a document's hidden label, each vote depends on at most one other: the voters
 form the tree that carries the most mutual information (Chow and Liu, 1968). So voters that fire together aren't
-counted as independent witnesses. Expectation maximisation fits it to the number of documents with each pattern of
-votes, a table whose size follows the number of voters and not of documents.
+counted as independent witnesses. Expectation maximisation fits it to sums over the documents for every two voters,
+which can be added up anywhere and whose size follows only the number of voters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,16 +50,23 @@ class LabelModel:
         return together / np.sqrt(mass.sum(axis=3).prod(axis=3) * mass.sum(axis=4).prod(axis=3))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 30) -> LabelModel:
-    """Fit patterns of votes with their ``counts``. ``labels`` is NaN where unknown; known ones stay fixed."""
+def pair_masses(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, model: LabelModel | None) -> np.ndarray:
+    """What patterns of votes with their ``counts`` add to ``mass``, going by ``model`` or at first by their votes.
+
+    ``labels`` is NaN where unknown; known ones stay fixed.
+    """
+    beliefs = np.where(np.isnan(labels), model.posterior(votes) if model else 1 - 0.5 ** votes.sum(axis=1), labels)
     fired = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1]).astype(float)
-    beliefs = 1 - 0.5 ** votes.sum(axis=1)
+    mass = np.array([fired.T * (counts * share) @ fired for share in (1 - beliefs, beliefs)])
+    return mass.reshape(2, votes.shape[1], 2, votes.shape[1], 2).swapaxes(2, 3)
+
+
+def fit_label_model(total_masses: Callable[[LabelModel | None], np.ndarray], iterations: int = 30) -> LabelModel:
+    """Fit the documents whose ``pair_masses`` under a model are added up by ``total_masses``."""
+    model = None
     for _ in range(iterations):
-        beliefs = np.where(np.isnan(labels), beliefs, labels)
-        mass = np.array([fired.T * (counts * share) @ fired for share in (1 - beliefs, beliefs)]) + _PSEUDO_COUNT
-        mass = mass.reshape(2, votes.shape[1], 2, votes.shape[1], 2).swapaxes(2, 3)
+        mass = total_masses(model) + _PSEUDO_COUNT
         model = LabelModel(mass, _heaviest_tree(_shared_information(mass)))
-        beliefs = model.posterior(votes)
     return model
 
 

@@ -79,8 +79,11 @@ def listed_lexicon(name: str, words: str) -> Lexicon:
     return Lexicon(name, 0, HashIndex(Vocabulary(Words.folded(pa.array([words]))).hashes))
 
 
-def induce_lexicons(examples: DataFrame, max_terms: int = 50_000) -> list[Lexicon]:
-    """One lexicon per entry of ``STEM_BYTES`` from rows of ``text`` and 0/1 ``label``, of ``max_terms`` in all."""
+def induce_lexicons(examples: DataFrame) -> list[Lexicon]:
+    """One lexicon per entry of ``STEM_BYTES`` from a bounded sample of ``text`` and 0/1 ``label``.
+
+    A toxic example adds at most three terms to each, so the sample's bound is also that of the lexicons.
+    """
     distinct = materialize(examples.groupBy("text").agg(F.max("label").alias("label")).dropna())
     distinct = distinct.withColumn("example", F.xxhash64("text"))
     fields = "example long, is_toxic boolean, stem_bytes int, term long, words long"
@@ -99,7 +102,7 @@ def induce_lexicons(examples: DataFrame, max_terms: int = 50_000) -> list[Lexico
     used = lookup(distinct.where("label > 0").mapInArrow(_terms, fields), suspects, ["stem_bytes", "term"])
     strongest = [F.desc("evidence"), "term"]
     nominated = top_per_group(used, ["example", "stem_bytes"], strongest, _NOMINATIONS, "rank")
-    listed = nominated.select(*suspects.columns).distinct().orderBy(*strongest).limit(max_terms).toArrow()
+    listed = nominated.select(*suspects.columns).distinct().toArrow()
     stem_bytes, terms = listed["stem_bytes"].to_numpy(), listed["term"].to_numpy().view(np.uint64)
     return [Lexicon(f"induced_{size or 'word'}", size, HashIndex(terms[stem_bytes == size])) for size in STEM_BYTES]
 

@@ -7,7 +7,7 @@ classifier is then trained on those labels, and is all that scoring needs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 
 from cratewise.llm.arrays import sigmoid
 from cratewise.llm.frames import Shared, known_labels, labelled_sample
-from cratewise.llm.label_model import LabelModel, fit_label_model
+from cratewise.llm.label_model import LabelModel, fit_label_model, pair_masses
 from cratewise.llm.linear import LinearModel, TextFeatures, fit_linear
 from cratewise.llm.texts import per_text, struct_of
 from cratewise.llm.toxic_voters import SEED_LEXICONS, SEED_PATTERNS, Detectors, induce_lexicons, listed_lexicon
-from cratewise.schemas import columns
-from cratewise.workspace import materialize, scratch_scope, small_frame
+from cratewise.workspace import materialize, scratch_scope
 
 # Each lexicon has a lenient and a strict voter: the hits that it needs, and how surprising they must be, in nats.
 _LEXICON_VOTERS = {"some": (1, 2.0), "many": (2, 6.0)}
-# The patterns of votes are collected, and there are at most 2 to the power of this many.
-_MAX_VOTERS = 20
+# Up to this many patterns of votes are collected once. More stay on the executors, and cost a job per iteration.
+_COLLECTED_PATTERNS = 50_000
 
 
 @dataclass(frozen=True)
@@ -53,8 +52,8 @@ def fit_toxicity_model(
     """Learn from the votes on all of ``docs``, and from ``labels`` of ``doc_id`` and 0/1 ``label``, which may be empty.
 
     Known labels induce further lexicons and anchor the label model. ``max_examples`` bounds the labelled texts for that
-    induction, and with ``max_words`` the texts on which the classifier is trained. More than 20 voters raise
-    ``ValueError``.
+    induction, and with ``max_words`` the texts on which the classifier is trained. A NULL label is no label, of
+    an id's several labels the highest counts, and an empty corpus gives a model that scores every text 0.5.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
@@ -64,11 +63,10 @@ def fit_toxicity_model(
         clean_rates = _clean_rates(found, len(detectors.names))
 
         voters = _voters(detectors, clean_rates)
-        if len(voters) > _MAX_VOTERS:
-            raise ValueError(f"{len(voters)} voters are more than {_MAX_VOTERS}")
-        voted = found.withColumn("votes", sum(fires.cast("long") * (1 << n) for n, fires in enumerate(voters.values())))
-        label_model, posteriors = _posterior_labels(voted, len(voters))
-        believed = voted.join(posteriors, "votes").select("doc_id", F.coalesce("label", "posterior").alias("label"))
+        voted = found.withColumn("votes", F.array(*(fires.cast("byte") for fires in voters.values())))
+        label_model = _fit_votes(materialize(voted.groupBy("votes", "label").count()), len(voters))
+        posterior = F.arrow_udf(lambda votes: _posteriors(label_model, votes), "double")
+        believed = materialize(voted.select("doc_id", F.coalesce("label", posterior("votes")).alias("label")))
         featurize = partial(_features, detectors, clean_rates)
         classifier = fit_linear(labelled_sample(docs, believed, max_examples), featurize, max_words)
     return ToxicityModel(detectors, clean_rates, list(voters), label_model, classifier)
@@ -78,7 +76,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole ``text``'s chance of being toxic as ``score``, replacing a column of that name.
 
     Nothing is shuffled. A NULL text scores like an empty one, which has no evidence against it. Equal texts get equal
-    scores, so repeated rows do.
+    scores, so repeated rows do. No rows give no rows, and a task holds one very long text whole.
     """
     shared = Shared(docs.sparkSession, model)
 
@@ -121,15 +119,36 @@ def _voters(detectors: Detectors, clean_rates: np.ndarray) -> dict[str, Column]:
     return voters
 
 
-def _posterior_labels(voted: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
-    """The label model of all documents' votes, and its ``posterior`` for each pattern of ``votes`` that occurs."""
-    counted = voted.groupBy("votes", "label").count().toArrow()
-    counted = counted.sort_by([("votes", "ascending"), ("label", "ascending")])
-    patterns, labels, counts = (column.to_numpy() for column in counted.columns)
-    model = fit_label_model(patterns[:, None] >> np.arange(n_voters) & 1, counts, labels)
-    patterns = np.unique(patterns)
-    rows = zip(patterns.tolist(), model.posterior(patterns[:, None] >> np.arange(n_voters) & 1).tolist())
-    return model, small_frame(voted.sparkSession, rows, columns(votes="long", posterior="double")).hint("broadcast")
+def _fit_votes(patterns: DataFrame, n_voters: int) -> LabelModel:
+    """The label model for the ``count`` of documents with each pattern of ``votes`` and ``label``."""
+
+    def masses(batch: pa.RecordBatch, model: LabelModel | None) -> np.ndarray:
+        counts, labels = (batch[name].to_numpy(zero_copy_only=False) for name in ("count", "label"))
+        return pair_masses(_matrix(batch["votes"], n_voters), counts, labels, model)
+
+    def summed(model: LabelModel | None, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        return sum((masses(batch, model) for batch in batches), np.zeros((2, n_voters, n_voters, 2, 2)))
+
+    def cells(model: LabelModel | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mass = summed(model, batches).ravel()
+        yield pa.record_batch({"cell": np.arange(len(mass)), "mass": mass})
+
+    def summed_by_spark(model: LabelModel | None) -> np.ndarray:
+        sums = patterns.mapInArrow(partial(cells, model), "cell long, mass double").groupBy("cell").sum("mass")
+        return sums.toArrow().sort_by("cell")[1].to_numpy().reshape(2, n_voters, n_voters, 2, 2)
+
+    if patterns.count() > _COLLECTED_PATTERNS:
+        return fit_label_model(summed_by_spark)
+    collected = patterns.coalesce(1).sortWithinPartitions("votes", "label").toArrow()
+    return fit_label_model(partial(summed, batches=collected.to_batches()))
+
+
+def _posteriors(model: LabelModel, votes: pa.Array) -> pa.Array:
+    return pa.array(model.posterior(_matrix(votes, len(model.parents))))
+
+
+def _matrix(votes: pa.Array, n_voters: int) -> np.ndarray:
+    return votes.flatten().to_numpy().reshape(-1, n_voters)
 
 
 def _features(detectors: Detectors, clean_rates: np.ndarray, texts: pa.Array) -> TextFeatures:

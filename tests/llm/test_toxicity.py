@@ -1,11 +1,15 @@
 """The abusive texts here are made up for the tests, mostly in invented words."""
 
+import math
 import random
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
 
-from cratewise.llm.label_model import fit_label_model
+from cratewise.llm import toxicity
+from cratewise.llm.label_model import fit_label_model, pair_masses
 from cratewise.llm.toxicity import fit_toxicity_model, score_toxicity
 from cratewise.schemas import columns
 from cratewise.workspace import small_frame
@@ -20,6 +24,7 @@ from tests.llm.corpus import (
 )
 
 LABELS = columns(doc_id="long", label="int")
+INSULTS = ["idiot", "Moron!", "scum", "stupid", "pathetic", "loser"]
 
 
 def corpus(size):
@@ -28,7 +33,7 @@ def corpus(size):
     for number in range(size):
         words = prose(rng, rng.randint(20, 200), rng.choice(["aa", "bb"])).split()
         if number % 12 == 0:
-            words += rng.sample(["idiot", "Moron!", "scum", "stupid", "pathetic", "loser"], 3)
+            words += rng.sample(INSULTS, 3)
         elif number % 6 == 0:
             words += [rng.choice(["grubnak", "zorfyx"]) + prose(rng, 1) for _ in range(4)]
         texts.append(" ".join(rng.sample(words, len(words))))
@@ -42,13 +47,44 @@ def test_the_label_model_recovers_accuracies_and_discounts_an_echo():
     votes = np.column_stack([rng.random(len(truth)) < np.where(truth, *own) for own in rates]).astype(int)
     votes = votes[:, [0, 1, 2, 3, 4, 4, 4]]
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = fit_label_model(patterns, counts, np.full(len(counts), np.nan), iterations=200)
+    model = fit_label_model(partial(pair_masses, patterns, counts, np.full(len(counts), np.nan)), iterations=200)
     assert model.accuracies() == pytest.approx([truth[fired == 1].mean() for fired in votes.T], abs=0.1)
     assert model.correlations()[:, 4, 5].min() > 0.99 > 0.2 > abs(model.correlations()[:, 0, 4]).max()
     only_echoes, two_witnesses = model.posterior(np.array([[0, 0, 0, 0, 1, 1, 1], [1, 1, 0, 0, 0, 0, 0]]))
     assert only_echoes < 0.2 < 0.7 < two_witnesses
 
 
+def test_posteriors_equal_a_plain_enumeration():
+    rng = random.Random(17)
+    labels = [int(rng.random() < 0.3) for _ in range(300)]
+    rows = [[int(rng.random() < 0.2 + 0.1 * voter * label) for voter in range(5)] for label in labels]
+    model = fit_label_model(partial(pair_masses, np.array(rows), np.ones(300), np.array(labels, float)))
+
+    def chance(votes, label):
+        def count(voter, vote, parent):
+            alike = (row for row, own in zip(rows, labels) if own == label and row[parent] == votes[parent])
+            return 0.05 + sum(row[voter] == vote for row in alike)
+
+        given_parent = (
+            count(voter, votes[voter], parent) / (count(voter, 0, parent) + count(voter, 1, parent))
+            for voter, parent in enumerate(model.parents[1:], 1)
+        )
+        return count(0, votes[0], 0) * math.prod(given_parent)
+
+    patterns = list(product((0, 1), repeat=5))
+    expected = [chance(votes, 1) / (chance(votes, 0) + chance(votes, 1)) for votes in patterns]
+    assert model.posterior(np.array(patterns)) == pytest.approx(expected)
+
+
+def test_seventy_voters_give_one_model_wherever_their_votes_are_summed(spark, monkeypatch):
+    docs, labels = documents(spark, corpus(240)), small_frame(spark, [(0, 1), (1, 0)], LABELS)
+    lexicons = {f"list_{key}": " ".join(random.Random(key).sample(INSULTS, 3)) for key in range(30)}
+    collected = fit_toxicity_model(docs, labels, lexicons)
+    monkeypatch.setattr(toxicity, "_COLLECTED_PATTERNS", 0)
+    assert len(collected.voters) == 71
+    assert np.allclose(fit_toxicity_model(docs, labels, lexicons).label_model.mass, collected.label_model.mass)
+
+
 def test_unlabelled_texts_are_classified_and_odd_rows_score_low(spark):
     texts = corpus(1500)
     docs = with_clashing_columns(documents(spark, [*texts, *ODD_TEXTS, long_text(), (None, "x"), (1, texts[1])]))
