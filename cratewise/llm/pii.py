@@ -34,7 +34,7 @@ class PiiModel:
 def fit_pii_model(examples: DataFrame, precision: float = 0.97, max_examples: int = 12_000) -> PiiModel:
     """Learn from at most ``max_examples`` rows of ``text`` and its true ``spans`` of ``kind``, ``start`` and ``end``.
 
-    A candidate is positive if it equals a true span. Spark counts the candidates per distinct row of features. Two
+    A candidate is positive if it equals a true or a base span. Spark counts them per distinct row of features. Two
     thirds of the texts fit the trees; the others set each kind's threshold as low as ``precision`` allows. A kind
     without evidence is never selected, so no examples give a model that adds nothing to the base spans.
     """
@@ -47,11 +47,11 @@ def fit_to_corpus(docs: DataFrame, precision: float = 0.97, max_examples: int =
 
 
 def _fit(examples: DataFrame, precision: float) -> PiiModel:
-    proposed = examples.selectExpr(
-        "spans", "pmod(xxhash64(text), 3) = 0 AS calibrates", f"explode({candidates(_TEXT)}) AS candidate"
-    ).where(f"NOT {_is_base('candidate')}")
-    is_same = f"span.kind = {_KIND} AND span.start = candidate.start AND span.end = candidate.end"
-    positive = F.count_if(F.expr(f"exists(spans, span -> {is_same})"))
+    found = examples.selectExpr("spans", "pmod(xxhash64(text), 3) = 0 AS calibrates", f"{candidates(_TEXT)} AS found")
+    proposed = found.selectExpr("*", "explode(found) AS candidate").where(f"NOT {_is_base('candidate')}")
+    is_same = "span.start = candidate.start AND span.end = candidate.end"
+    is_true = F.expr(f"exists(spans, span -> span.kind = {_KIND} AND {is_same})")
+    positive = F.count_if(is_true | F.expr(f"exists(found, span -> {_is_base('span')} AND {is_same})"))
     counted = proposed.groupBy("candidate.generator", "calibrates", "candidate.features").agg(positive, F.count("*"))
     rows = sorted((generator, *counts, calibrates, *own) for generator, calibrates, own, *counts in counted.collect())
     table = np.array(rows, np.int64).reshape(-1, 4 + len(FEATURES))
@@ -72,7 +72,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, ``is_base`` and a ``score``. Well-formed
     e-mail addresses, IPv4 addresses, card numbers and international phone numbers are base spans and always stay,
     with score 1. The model adds others, unless an earlier span already covers them. Spans are ordered by start and
-    then as in ``KINDS``. A NULL or empty text has none, and repeated rows are each treated alike.
+    then as in ``KINDS``. A NULL or empty text has none, and repeated rows are each treated alike. A very long text is
+    searched whole, in time linear in its length.
     """
     return docs.withColumn("spans", F.expr(_spans(model)))
 

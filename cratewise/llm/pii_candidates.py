@@ -67,9 +67,13 @@ _EMAIL_CUES = "e-?mail|mail|contact|write|reach|courriel|correo"
 _IP_CUES = "ip|ipv6|address|host|client|server|from"
 _CARD_CUES = "card|visa|mastercard|amex|payment|karte|kreditkarte|carte|tarjeta"
 _PHONE_CUES = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
-_SECRET_CUES = "token|key|apikey|secret|password|passwd|pwd|bearer|credentials?|passwort|contraseña"
+_PASSWORD_CUES = "password|passphrase|passcode|passwd|pwd|passwort|contraseña"
+_SECRET_CUES = f"token|key|apikey|secret|bearer|credentials?|{_PASSWORD_CUES}"
 _HARMLESS_CUES = "order|invoice|serial|isbn|sku|version|build|commit|checksum|sha|hash|ticket|tracking|total|published"
 
+# The ways in which card numbers are written: in fours, as four, six and the rest, or in one piece.
+_CARD = r"[2-6](?<![0-9].)[0-9]{3}(?:(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{4,5}|[0-9]{9,15})"
+
 GENERATORS = (
     Generator(
         "email",
@@ -148,6 +152,16 @@ GENERATORS = (
         _SECRET_CUES,
         needs="contains(text, '=') OR contains(text, ':')",
     ),
+    Generator(
+        "secret",
+        r"""(?i)(?<=pass(?:wor[dt]|phrase|code) (?:is|was|ist) ["']?)[^\s"']{4,}+""",
+        "value RLIKE " + quoted(r"[^\p{L}.,;!?]|\p{Ll}\p{Lu}"),
+        _SECRET_CUES,
+        needs=" OR ".join(f"contains(text, '{part}')" for part in ("asswor", "assphr", "asscod", "PASS")),
+    ),
+    # A card beside other digits is part of a longer run, which fails as a whole. These look from its two ends.
+    Generator("card", f"{_CARD}(?![0-9])", _LUHN, _CARD_CUES),
+    Generator("card", f"{_CARD}(?![ .-]?[0-9])", _LUHN, _CARD_CUES),
 )
 
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
@@ -173,6 +187,7 @@ FEATURES = {
     "has_upper_case": "value != lower(value)",
     "separators": "least(regexp_count(value, '[ ./:-]'), 8)",
     "has_cue": by_generator("search.generator", lambda generator: _announces(generator.cues)),
+    "has_password_cue": _announces(_PASSWORD_CUES),
     "has_harmless_cue": _announces(_HARMLESS_CUES),
     "is_assigned": "before RLIKE " + quoted(r"""[=:] ?["']?\z"""),
     "continues_left": "before RLIKE " + quoted(r"(?:\w|\w[./-]|[0-9)] )\z"),

@@ -26,12 +26,18 @@ _LONG_NUMBERS = ["#" * 16, "#### #### #### ####", "####-####-####-####", "#### #
 _LOCAL_NUMBERS = ["0## #### ####", "0# ## ## ## ##", "0### ######", "### ### ###", "### ### ####", "###-####"]
 _DATES = ["19##-0%-1#", "1#.0%.19##", "%/1#/19##"]
 _DIGESTS = ["~" * 32, "~" * 40, "~" * 64, "*" * 23 + "#", "~" * 8 + "-~~~~-~~~~-~~~~-" + "~" * 12]
+# Numbers that card networks publish for testing, and look-alikes that fail the check digit.
+_CARDS = ["4242 4242 4242 4242", "5105105105105100", "3714 496353 98431", "6011.0009.9013.9424"]
+_NO_CARDS = [f"{card[:-1]}7" for card in _CARDS]
 
-# Each row has a kind, or None for what is harmless, the phrases that lead up to a value, and its formats.
+# Each row has a kind, or None for what is harmless, the phrases that lead up to a value, and its formats. What follows
+# a bar in a format comes after the value and isn't part of it.
 _RECIPES = [
     ("email", ["", "contact ", "email: "], ["????? [at] ?????? [dot] com", "???.????(at)?????.org"]),
     ("ip", ["", "client ", "IP: "], ["2001:db8:~~~~:~~~~:~~~:~~~~:~~:~~~~", "2001:db8::~~~~:~~", "fe80::~~~:~~~~"]),
     ("card", ["card ", "Visa: ", "card number ", "tarjeta "], _LONG_NUMBERS),
+    ("card", ["", "card ", "12 ", "2025 "], [f"{card}{rest}" for card in _CARDS for rest in ("", "| 737")]),
+    (None, ["", "12 ", "2025 "], [f"{number}{rest}" for number in _NO_CARDS for rest in ("", "| 737")]),
     ("phone", ["", "call ", "Phone: "], ["(%##) ###-####", "%##-###-####", "%##.###.####"]),
     ("phone", ["call me on ", "Tel. ", "mobile: ", "Telefon "], _LOCAL_NUMBERS),
     ("national_id", ["", "SSN: ", "social security number "], ["%##-%#-%###"]),
@@ -40,13 +46,17 @@ _RECIPES = [
     ("secret", ['token = "', "api_key: ", "secret=", "Bearer ", "key "], _DIGESTS),
     ("secret", ["", "key ", "token="], ["AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31]),
     ("secret", ["password: ", 'pwd = "', "password="], ["??????##", "?#*******!", "*?#***********"]),
+    ("secret", ["password: ", "passphrase=", 'pwd = "'], ["???????", "?" * 12, "?" * 22]),
+    ("secret", ["my password is ", 'the passcode was "'], ["??????##", "######", "?#*******!", "???#"]),
+    (None, ["my password is ", "the passphrase was "], ["????", "????????", "???????."]),
+    (None, ["the key: ", "token=", "my secret: "], ["?" * 6, "?" * 8, "?" * 9, "?" * 12]),
     (None, ["", "order ", "invoice: ", "tracking number ", "id="], _LONG_NUMBERS + _LOCAL_NUMBERS),
     (None, ["serial ", "SKU: ", "ticket "], ["%##-###-####", "%##-%#-%###"]),
     (None, ["", "published ", "on ", "Date: "], _DATES),
     (None, ["", "commit ", "checksum: ", 'id = "'], _DIGESTS),
     (None, ["", "version ", "from ", "call ", "card ", "born "], ["%.#", "%.#.##", "19##-20##", "##", "####", "##.##"]),
     (None, ["", "at ", "from ", "ISBN "], ["1#:%#:%#", "978-#-####-####-#", "## ### ###"]),
-    (None, ["note: ", "key: ", "name=", 'class="', "password: ", "see https:"], ["???????", "??????????,"]),
+    (None, ["note: ", "key: ", "name=", 'class="', "see https:"], ["???????", "??????????,"]),
     (None, ["see https:", "path: ", "model: "], ["//????.com/??????/??????-####", "??????##"]),
 ]
 
@@ -76,7 +86,7 @@ def planted_examples(docs: DataFrame, max_examples: int) -> DataFrame:
         "template[0] AS kind",
         "left(passage, 50) || ' ' || template[1] AS head",
         f"array_join(transform(split(template[2], ''), (symbol, n) -> {filled}), '') AS value",
-        """IF(endswith(template[1], '"'), '" ', ' ') || substr(passage, 51) AS tail""",
+        """concat_ws('', get(template, 3), IF(endswith(template[1], '"'), '" ', ' '), substr(passage, 51)) AS tail""",
     )
     shouts = "pmod(xxhash64(example), 8) = 0"
     cased = parts.withColumns({name: F.expr(f"IF({shouts}, upper({name}), {name})") for name in ("head", "value")})

@@ -68,6 +68,14 @@ def test_context_decides_between_look_alikes(spark, model):
         "ring (212) 555-0147 or SSN: 123-45-6789 ok": "ring [PHONE] or SSN: [NATIONAL_ID] ok",
         "pay DE89 3704 0044 0532 0130 00 to kim [at] example [dot] org": "pay [IBAN] to [EMAIL]",
         "the password: hunter42 from 2001:db8::8a2e:370": "the password: [SECRET] from [IP]",
+        "4111 1111 1111 1111 123": "[CARD] 123",
+        "4111111111111111 5500005555555559": "[CARD] [CARD]",
+        "paid 2024 4111-1111-1111-1111 then": "paid 2024 [CARD] then",
+        "4111 1111 1111 1112 123": None,
+        "my password is hunter42": "my password is [SECRET]",
+        "password: correcthorsebattery": "password: [SECRET]",
+        "a password is required": None,
+        "the key: patience": None,
         "Licensed under version 2.0, 1998-2024, at 10:45:12 for 1 250 000": None,
         "\ufeff😀 kim@example.org\ufeffé 10.0.0.1 +1 0000 0000 0008": "\ufeff😀 [EMAIL]\ufeffé [IP] [PHONE]",
     }
@@ -75,6 +83,24 @@ def test_context_decides_between_look_alikes(spark, model):
     assert redacted == [expected or text for text, expected in cases.items()]
 
 
+def test_recall_on_wordings_that_training_has_not_seen(spark, model):
+    unseen = {
+        "amex {} 1234": "3782 822463 10005",
+        "{} 09/27 cvv 123": "5555-5555-5555-4444",
+        "no. 7 {} 0428": "4012888888881881",
+        "diners {} 12": "3056 930902 5904",
+        "Das Passwort ist {} bitte": "Sommer2024",
+        "her passphrase was '{}' then": "Tr0ub4dor&3",
+        "PWD={} next": "opensesame",
+        "the password was {} before": "bigRedDog",
+        "fax {} today": "030 1234 5678",
+        "geboren {} in": "3.11.1975",
+    }
+    docs = documents(spark, [text.format(value) for text, value in unseen.items()])
+    redacted = in_order(redact_personal_data(docs, model))
+    assert sum(value not in row.text for row, value in zip(redacted, unseen.values())) >= 9
+
+
 def test_odd_rows_and_very_long_texts(spark, model):
     clean = [*ODD_TEXTS, *(run * 100_000 for run in ("7", "a", "1..", "a@", "+1", "1 ")), "x@" + "a-" * 100_000]
     docs = with_clashing_columns(documents(spark, [*clean, *[(99, f"{long_text()}{' é a@b.cd' * 3000}")] * 2]))
