@@ -19,6 +19,7 @@ PREFIX_FIELDS = "min_matches long, long_prefix long, short_prefix long, family l
 LINK_FIELDS = "doc_a long, doc_b long, intersection long, similarity double"
 
 _MAX_MATCHES = 16
+_FAMILY_FREQUENCY_RATIO = 4
 _TOKENS_PER_PRODUCT = 2048
 
 
@@ -26,7 +27,9 @@ def choose_prefixes(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     """Append ``PREFIX_FIELDS`` to sets with ``n_shingles`` and ``tokens``. Prefixes are counted in tokens.
 
     ``family`` is a weighted MinHash, which near copies tend to share, and ``centrality`` is highest for the version
-    that the others derive from. These two only decide where and when sets are compared.
+    that the others derive from. These two only decide where and when sets are compared. All sets of a family meet,
+    so it is drawn only from tokens that are about as rare as the short prefix. Pages that share a template beyond
+    their prefixes are thus no family, and a set without a short prefix is a family of its own.
     """
     names = [field.split()[0] for field in PREFIX_FIELDS.split(", ")]
     for batch in batches:
@@ -34,9 +37,12 @@ def choose_prefixes(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         draw = -np.log((mix(token) + 1.0) / 2.0**64) / weight
         ends = np.cumsum(batch["tokens"].value_lengths().to_numpy())
         chosen = []
-        for size, own in zip(batch["n_shingles"].to_pylist(), map(slice, [0, *ends], ends)):
-            prefix = _cheapest_prefix(size, frequency[own], weight[own], percent)
-            chosen.append((*prefix, token[own][draw[own].argmin()], weight[own] @ np.log(frequency[own]) / size))
+        sets = zip(batch["doc_id"].to_pylist(), batch["n_shingles"].to_pylist(), map(slice, [0, *ends], ends))
+        for doc_id, size, own in sets:
+            *_, short = prefix = _cheapest_prefix(size, frequency[own], weight[own], percent)
+            rare = np.searchsorted(frequency[own], _FAMILY_FREQUENCY_RATIO * frequency[own][short - 1], "right")
+            family = token[own][draw[own][:rare].argmin()] if short else doc_id
+            chosen.append((*prefix, family, weight[own] @ np.log(frequency[own]) / size))
         yield pa.record_batch([*batch.columns, *map(np.array, zip(*chosen))], names=[*batch.schema.names, *names])
 
 
@@ -44,7 +50,8 @@ def _cheapest_prefix(size: int, frequency: np.ndarray, weight: np.ndarray, perce
     """The number of matches with the least estimated cost, and the tokens in its long and its short prefix.
 
     The cost is the list entries to read, plus ``size`` for each candidate to verify. No more documents can match
-    ``m`` times than the entries divided by ``m``, or than the plain prefix has entries.
+    ``m`` times than the entries divided by ``m``, or than the plain prefix has entries. Only short prefixes are
+    indexed, so the candidates are estimated from the short prefix if there is one.
     """
     n_shared = weight.sum()
     edges = size - n_shared + np.append(0, np.cumsum(weight))
@@ -52,8 +59,9 @@ def _cheapest_prefix(size: int, frequency: np.ndarray, weight: np.ndarray, perce
     overlaps = np.array([[-(-percent * size // 100)], [-(-2 * percent * size // (100 + percent))]])
     matches = np.arange(1, min(_MAX_MATCHES, overlaps.min()) + 1)
     lengths = np.where(n_shared >= overlaps, size - overlaps + matches, 0)
-    entries = np.interp(lengths, edges, entries_before).sum(axis=0)
-    best = np.argmin(entries + size * np.minimum(entries[0], entries / matches))
+    of_long, of_short = np.interp(lengths, edges, entries_before)
+    indexed = of_short if of_short.any() else of_long
+    best = np.argmin(of_long + of_short + size * np.minimum(indexed[0], indexed / matches))
     return matches[best], *np.searchsorted(edges[:-1], lengths[:, best])
 
 

@@ -5,7 +5,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from cratewise.llm import prefixes
+from cratewise.llm import jaccard, prefixes
 from cratewise.llm.jaccard import JaccardRule, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tests.helpers import AS_IF_HUGE, settings
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, long_text, prose, with_clashing_columns, words_of
@@ -87,3 +87,13 @@ def test_a_prefix_grows_only_while_its_lists_are_cheap():
     assert matches([2] * 21 + [10**6] * 79) == 1
     assert matches([2] * 25 + [10**6] * 75) == 5
     assert matches([50] * 100) > 5
+
+
+def test_pages_that_share_a_template_meet_only_their_partners(spark):
+    rng = random.Random(21)
+    template, tails = prose(rng, 100), [prose(rng, 14) for _ in range(1000)]
+    docs = documents(spark, [f"{template} {tail}{end}" for tail in tails for end in (" end", " end again")])
+    _, sets = jaccard._representatives(docs, JaccardRule())
+    in_tiles = jaccard._tiles(sets, sets, JaccardRule()).count().collect()
+    assert sets.count() == 2000 and sum(tile["count"] for tile in in_tiles) < 3 * 2000
+    assert [row.component_id for row in in_order(near_duplicate_groups(docs))] == [key - key % 2 for key in range(2000)]
