@@ -34,6 +34,7 @@ def fit_quality_classifier(
     """Learn from a sample of the ids in ``labels``, whose ``label`` is 1 for good and 0 for poor.
 
     The sample has at most ``max_examples`` whole texts, and fewer if their distinct words add up to over ``max_words``.
+    A NULL label is no label, and of an id's several labels the highest counts. Without both kinds, all texts tie.
     """
     return fit_linear(labelled_sample(docs, labels, max_examples), _features, max_words)
 
@@ -54,7 +55,7 @@ def score_quality(
     the document itself out, so its evidence counts once. Only these narrow rows are shuffled, after partial sums.
 
     A NULL text is an empty one, and a NULL host or path is a site like any other. Repeated rows each count and get
-    equal scores. Other columns play no part, and no rows give no rows.
+    equal scores. Other columns play no part, and no rows give no rows. A task holds one very long text whole.
     """
     weights = Shared(docs.sparkSession, model)
     log_odds = per_text("text", lambda texts: pa.array(weights.value.log_odds(_features(texts))), "double")

@@ -44,7 +44,8 @@ def apply_quality_rules(docs: DataFrame, rules: RepetitionRules = RepetitionRule
     - ``line_coverage`` and one ``ngram_coverage_<n>`` for each length in the rules;
     - ``base_failed``, and ``kept`` if neither a base rule nor a coverage rule is broken. A value at its limit passes.
 
-    A NULL or empty text measures 0 throughout and so has too few words. Repeated rows are each judged alike.
+    A NULL or empty text measures 0 throughout and so has too few words. Repeated rows are each judged alike. A task
+    holds one very long text whole, at about twenty bytes of memory per byte.
     """
     return with_fields(docs, _verdicts(rules))
 

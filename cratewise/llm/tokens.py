@@ -33,6 +33,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
     One row per piece: ``doc_id``, ``piece`` from 0, ``start`` in the document's ids, ``length``, and the ``ids`` as
     little-endian 32-bit integers. All pieces but a document's first are full. A NULL or empty text is the end id
     alone, a NULL id stays NULL, each of several repeated rows gives its own pieces, and other columns are ignored.
+    A task holds one very long text whole, and its pieces are rows of bounded size.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

@@ -1,8 +1,12 @@
 """The stages and the ready-made queries. The planted address is made up."""
 
 import hashlib
+import html
 import os
 import random
+import re
+import zlib
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -98,3 +102,22 @@ def test_the_personal_data_report_digests_the_base_spans(spark, sample_dir):
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert set(spans) <= set(row.spans.split(","))
+
+
+def test_the_packing_plan_checksums_the_ids_of_every_piece(spark, data_root):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    data_dir, expected = str(data_root / "sf0.001"), []
+    for doc_id, row in table(data_dir, "documents").items():
+        ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, queries.END_ID], "<u4")
+        bounds = pairwise([0, *reversed(range(len(ids), 0, -queries.SEQUENCE_LENGTH))])
+        expected += [(doc_id, start, end - start, zlib.crc32(ids[start:end])) for start, end in bounds]
+    assert_same_rows(queries.packing_plan(spark, data_dir).select("doc_id", "start", "length", "ids_crc32"), expected)
+
+
+def test_the_articles_of_the_sample_pages_and_their_lengths(spark, sample_dir):
+    expected = []
+    for page_id, row in table(sample_dir, "pages", "page_id").items():
+        article = re.search("(?s)<article>(.*)</article>", row["html"])[1]
+        text = " ".join(html.unescape(re.sub("<[^>]*>", "", re.sub("</?(?:h1|p|br)>", " ", article))).split())
+        expected.append((page_id, row["url"], text, len(text)))
+    assert_same_rows(queries.page_articles(spark, sample_dir), expected)

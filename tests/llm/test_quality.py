@@ -1,6 +1,8 @@
 """The poor texts here are deliberately corrupted, and the sites are made up."""
 
 import random
+from itertools import product
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +57,30 @@ def test_sites_are_shrunk_by_their_size_and_move_the_score(spark, model):
         assert logit(row.score) == pytest.approx(evidence + logit(row.path_quality))
 
 
+def test_posteriors_equal_plain_loops(spark, model):
+    rng, n_hosts, n_paths, n_pages = random.Random(19), 6, 4, 12
+    places = list(product(range(n_hosts), range(n_paths), range(n_pages)))
+    rows = [(f"https://h{host}/{path}/", text(rng, rng.random() < (host + path) / 8)) for host, path, _ in places]
+    found = in_order(score_quality(pages(spark, rows), model, *url_levels("url")))
+
+    def scores(*site):
+        return [row.text_score for row, place in zip(found, places) if place[: len(site)] == site]
+
+    def mean_square(depth, freedom):
+        steps = (fmean(scores(*place[:depth])) - fmean(scores(*place[: depth - 1])) for place in places)
+        return sum(step**2 for step in steps) / freedom
+
+    within = mean_square(3, n_hosts * n_paths * (n_pages - 1))
+    by_path, by_host = mean_square(2, n_hosts * (n_paths - 1)), mean_square(1, n_hosts - 1)
+    variances = (by_host - by_path) / (n_paths * n_pages), (by_path - within) / n_pages
+    for row, place in zip(found, places):
+        posteriors = [fmean(scores())]
+        for depth, between in enumerate(variances, 1):
+            site, strength = scores(*place[:depth]), max(within / between, 1)
+            posteriors.append((sum(site) - row.text_score + strength * posteriors[-1]) / (len(site) - 1 + strength))
+        assert [row.host_quality, row.path_quality] == pytest.approx(posteriors[1:])
+
+
 def test_odd_rows_and_very_long_texts(spark, model):
     docs = with_clashing_columns(documents(spark, [(None, "x"), *enumerate([*ODD_TEXTS, long_text()]), (3, "x")]))
     found = in_order(score_quality(docs, model, F.lit(None).cast("string"), F.nullif(F.col("doc_id") % 2, F.lit(0))))
