@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before kept and ``sf_dir`` is the folder
 of the corpus's tables. All but the last return the columns that they were given. NULL, empty and repeated rows are
-treated as the operator of each stage states, and no documents give no rows.
+treated as the operator of each stage states, and no documents give no rows. A very long text is handled whole by one
+task of each stage, at some tens of bytes of memory per byte.
 """
 
 from __future__ import annotations
@@ -41,7 +42,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence and its token ``ids``. A NULL text is an empty one."""
+    """Every piece of every document with its place in a sequence and its token ``ids``.
+
+    A NULL text is an empty one. Of the documents' columns only ``doc_id`` is kept.
+    """
     packed = pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
     return packed.select(*packed.drop("ids").columns, "ids")
 
