@@ -1,14 +1,16 @@
 """Reading many CSV files at once, each by its own header, into numbered records of text fields.
 
 Spark's CSV source applies one column order to all files and numbers no records. So ``csv_boundaries`` finds the
-records, and Spark's parser reads their fields through ``from_csv``. Everything stays in the JVM.
+records, and Spark's parser reads their fields through ``from_csv``. Spark's file sources pass over names that start
+with a dot or an underscore, so the lines of such files are read by Python tasks. Everything else stays in the JVM.
 """
 
 from __future__ import annotations
 
+import codecs
 import logging
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
 from py4j.protocol import Py4JJavaError
@@ -23,6 +25,7 @@ from cratewise.functions.text import parse_field
 from cratewise.schemas import columns
 from cratewise.sources.csv_boundaries import records_of_contents, records_of_lines
 from cratewise.sources.hadoop import SharedPath, literal_path
+from cratewise.sources.tasks import describe_error, map_rows, open_source
 from cratewise.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
@@ -36,8 +39,8 @@ _MAX_COMMAS = 20_000
 _DIALECT = {"escape": '"', "unescapedQuoteHandling": "BACK_TO_DELIMITER"}
 # The endings by which Hadoop recognizes a compressed file.
 _COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)"
+_IS_COMPRESSED = re.compile(rf"{_COMPRESSED}\Z").search
 _IS_CSV = re.compile(rf"(?i:\.csv)(?:{_COMPRESSED})?\Z").search
-_HIDDEN = "Spark reads no file whose name starts with a dot or an underscore"
 
 
 def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -62,19 +65,17 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     spark, keys = sources.sparkSession, sources.drop("path").columns
     locations = _locations(spark, [row.path for row in sources.select("path").distinct().collect()])
-    errors: dict[str, str | None] = dict.fromkeys(locations.values())
     try:
-        records, owners = _read_files(spark, errors)
+        records, owners, errors = _read_files(spark, set(locations.values()))
     except (AnalysisException, Py4JJavaError):
         # Opening the files one by one is slow, so it waits until there is a reason.
-        errors = {location: SharedPath(spark, location).read_error() for location in errors}
+        errors = {location: SharedPath(spark, location).read_error() for location in set(locations.values())}
         if not any(errors.values()):
             raise
-        records, owners = _read_files(spark, {location for location in errors if not errors[location]})
-    for location in errors.keys() - {file for file, _ in owners}:
-        errors[location] = errors[location] or _hidden_error(spark, location)
+        records, owners, further_errors = _read_files(spark, {location for location in errors if not errors[location]})
+        errors |= further_errors
 
-    named = [(path, location, errors[location]) for path, location in locations.items()]
+    named = [(path, location, errors.get(location)) for path, location in locations.items()]
     named = sources.join(small_frame(spark, named, columns(path="string", location="string", error="string")), "path")
     owned = small_frame(spark, owners, columns(file="string", location="string"))
     parts = _headers(records, fields).join(owned, "file")
@@ -111,33 +112,61 @@ def _locations(spark: SparkSession, paths: Sequence[str]) -> Mapping[str, str]:
     return {path: location(path) for path in paths}
 
 
-def _hidden_error(spark: SparkSession, location: str) -> str | None:
-    """Spark would pass over such a file in silence, which must not look like an empty one."""
-    wanted = (file for file in SharedPath(spark, location).files() if file == location or _IS_CSV(file))
-    return next((f"{_HIDDEN}: {file}" for file in wanted if file.rpartition("/")[2].startswith(("_", "."))), None)
-
-
-def _read_files(spark: SparkSession, locations: Collection[str]) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """The records of the files at these locations, and the pairs of a file and a location that it belongs to."""
+def _read_files(
+    spark: SparkSession, locations: set[str]
+) -> tuple[DataFrame, list[tuple[str, str]], dict[str, str | None]]:
+    """The records of all files, the pairs of a file and a location that it belongs to, and the locations' errors."""
     files = small_frame(spark, [], columns(path="string", length="long", content="binary"))
     if locations:
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load([*map(literal_path, sorted(locations))])
     cores = spark.sparkContext.defaultParallelism
     sizes = dict(files.select("path", "length").coalesce(cores).collect())
-    owners = [(file, location) for file in sizes for location in _owners(file, locations)]
+    hidden = {file: _open_error(file) for file in _hidden_files(spark, locations - sizes.keys()) if file not in sizes}
+    owners = [(file, location) for file in {**sizes, **hidden} for location in _owners(file, locations)]
 
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
     whole = files.where((F.col("length") <= limit) & ~F.col("path").rlike(rf"{_COMPRESSED}\z"))
     # Spark reckons some megabytes for opening a file, and would start a task for every few small ones.
     tasks = cores + len(sizes) // _FILES_PER_TASK + sum(min(size, limit) for size in sizes.values()) // _BYTES_PER_TASK
     records = records_of_contents(whole.selectExpr("path AS file", "content").coalesce(tasks))
-    if large := {file for file, _ in owners if sizes[file] > limit or re.search(rf"{_COMPRESSED}\Z", file)}:
+    if large := {file for file, _ in owners if file in sizes and (sizes[file] > limit or _IS_COMPRESSED(file))}:
         records = records.union(records_of_lines(_read_lines(spark, large)))
-    return _with_cells(records), owners
+    if readable := {file for file, _ in owners if file in hidden and not hidden[file]}:
+        records = records.union(records_of_lines(_stream_lines(spark, readable)))
+    return _with_cells(records), owners, {location: hidden[file] for file, location in owners if hidden.get(file)}
+
+
+def _hidden_files(spark: SparkSession, locations: set[str]) -> Iterator[str]:
+    for location in locations:
+        for file in SharedPath(spark, location).files():
+            if file.rpartition("/")[2].startswith(("_", ".")) and (file == location or _IS_CSV(file)):
+                yield file
+
+
+def _open_error(file: str) -> str | None:
+    if _IS_COMPRESSED(file):
+        return f"Spark unpacks no file whose name starts with a dot or an underscore: {file}"
+    try:
+        open_source(file.removeprefix("file:")).close()
+    except OSError as error:
+        return f"{describe_error(error)}: {file}"
+    return None
+
+
+def _stream_lines(spark: SparkSession, files: set[str]) -> DataFrame:
+    def read(named: Iterator[tuple]) -> Iterator[tuple]:
+        for (file,) in named:
+            with open_source(file.removeprefix("file:")) as stream:
+                for number, line in enumerate(stream):
+                    yield file, number, line.removesuffix(b"\n").removeprefix(b"" if number else codecs.BOM_UTF8), 0
+
+    named = small_frame(spark, zip(files), columns(file="string"))
+    lines = map_rows(named, read, columns(file="string", line_no="long", line="binary", block="long"))
+    return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def _owners(file: str, locations: Collection[str]) -> Iterator[str]:
+def _owners(file: str, locations: set[str]) -> Iterator[str]:
     if file in locations:
         yield file
     elif not _IS_CSV(file):

@@ -109,19 +109,20 @@ def test_a_slip_in_an_ignored_column_hides_no_later_fault(spark):
 
 
 def test_a_file_that_spark_would_skip_is_not_taken_for_empty(catalog, tmp_path):
-    with pytest.raises(ImportFailedError, match="underscore"):
-        ingest_library(catalog, "disk", "/r", write(tmp_path, "_e.csv", SOUND))
+    ingest_library(catalog, "disk", "/r", write(tmp_path, "_e.csv", f"\ufeff{SOUND}"), write(tmp_path, ".m", MEMBERS))
+    assert (values(catalog.entries, "name"), values(catalog.members, "member_path")) == (["a", "b", "old"], ["x.wav"])
 
 
 def test_no_csv_file_of_a_folder_is_skipped_in_silence(catalog, tmp_path, caplog):
     folder = write(tmp_path / "in", "notes.txt", "not an index").parent
     for name, content in {"b.csv": SOUND, "C.CSV": SOUND, "d.csv.gz": gzip.compress(SOUND.encode())}.items():
         write(folder, name, content)
-    write(folder / "deeper", "e.csv", SOUND)
+    for name in ("e.csv", "_a.csv"):
+        write(folder / "deeper", name, SOUND)
     assert ingest_library(catalog, "disk", "/r", folder) == 5
-    assert catalog.entries.where("library_id = 5").count() == 8 and "notes.txt" in caplog.text
-    write(folder / "deeper", "_a.csv", SOUND)
-    with pytest.raises(ImportFailedError, match="underscore.*_a.csv"):
+    assert catalog.entries.where("library_id = 5").count() == 10 and "notes.txt" in caplog.text
+    write(folder, "_f.csv.gz", gzip.compress(SOUND.encode()))
+    with pytest.raises(ImportFailedError, match="underscore.*_f.csv.gz"):
         ingest_library(catalog, "disk", "/r", folder)
 
 
