@@ -70,6 +70,12 @@ class CleanupPolicy:
             preferences = fingerprints(preferences, [], [F.to_json(F.struct("*"))]).first()[0]
         return hashlib.sha256(repr(replace(self, preferences=preferences)).encode()).hexdigest()
 
+    def ranking_digest(self) -> str:
+        """The same for the settings that decide the ranks, without reading a table of preferences."""
+        preferences = None if isinstance(self.preferences, DataFrame) else list(self.preferences)
+        library_ids = None if self.library_ids is None else sorted(self.library_ids)
+        return hashlib.sha256(repr((preferences, self.sep, library_ids, self.min_size)).encode()).hexdigest()
+
 
 def rebuild_duplicates(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
     """Replace the duplicate list ``dup_check``."""
@@ -105,19 +111,22 @@ def rebuild_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> D
 
 
 def ensure_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
-    """Rebuild the plan unless this job made it from the same files and policy. Then its approvals are kept."""
-    source = f"{policy.digest()} on version {catalog.describe('file_entries').version}"
-    return catalog.plan if catalog.marks.get("plan_source") == source else _commit_plan(catalog, policy, source)
+    """Rebuild the plan unless this job made it with the same policy and it is up to date. Then approvals are kept."""
+    source = policy.digest()
+    if catalog.marks.get("plan_source") == source and not catalog.changed_since_planning():
+        return catalog.plan
+    return _commit_plan(catalog, policy, source)
 
 
-def new_plan_marks(catalog: Catalog, source: str | None = None) -> dict[str, object]:
+def new_plan_marks(catalog: Catalog) -> dict[str, object]:
     """What a commit that starts a new plan records, so that nothing that belonged to the old plan is reused."""
-    return {"plan_source": source, "plan_version": catalog.version + 1}
+    return {"plan_source": None, "plan_ranking": None, "plan_version": catalog.version + 1}
 
 
-def commit_new_plan(catalog: Catalog, *changes: Change, source: str | None = None, **marks: object) -> None:
-    """Commit changes that include a new plan of the catalog as they leave it."""
-    catalog.commit(*changes, *plan_snapshots(), marks=marks | new_plan_marks(catalog, source))
+def commit_new_plan(catalog: Catalog, policy: CleanupPolicy, *changes: Change, **marks: object) -> None:
+    """Commit changes that include a new plan, by ``policy``, of the catalog as they leave it."""
+    marks = new_plan_marks(catalog) | {"plan_ranking": policy.ranking_digest()} | marks
+    catalog.commit(*changes, *plan_snapshots(), marks=marks)
 
 
 def belongs_to_plan(catalog: Catalog, table: str) -> bool:
@@ -132,7 +141,7 @@ def on_disk(catalog: Catalog, plan: DataFrame) -> DataFrame:
 def _commit_plan(catalog: Catalog, policy: CleanupPolicy, source: str | None) -> DataFrame:
     with scratch_scope(catalog.spark):
         plan = policy.plan(current_content_index(catalog) or catalog.entries, catalog.libraries)
-        commit_new_plan(catalog, Replace("delete_plan", on_disk(catalog, plan)), source=source)
+        commit_new_plan(catalog, policy, Replace("delete_plan", on_disk(catalog, plan)), plan_source=source)
     return catalog.plan
 
 
@@ -142,7 +151,8 @@ def rebuild_plan_with_edits(catalog: Catalog, actions: DataFrame, policy: Cleanu
         edited = materialize(ranking.apply_rank_edits(policy.ranking(catalog.entries, catalog.libraries), actions))
         plan = policy.approved(planning.delete_plan(edited), catalog.libraries)
         staged = catalog.stage("delete_plan", on_disk(catalog, plan))
-    commit_new_plan(catalog, staged, Export("unsafe_groups", planning.unsafe_groups(staged.read(catalog.spark))))
+    blocked = Export("unsafe_groups", planning.unsafe_groups(staged.read(catalog.spark)))
+    commit_new_plan(catalog, policy, staged, blocked)
     return catalog.plan
 
 
@@ -290,6 +300,7 @@ def replan_after_cleanup(
         plan = policy.plan(catalog.entries.join(deleted, "id", "left_anti"), catalog.libraries)
         commit_new_plan(
             catalog,
+            policy,
             Merge("file_entries", drop=deleted.select("id")),
             Merge("archive_members", drop=deleted.select(*FILE).distinct().toDF(*ARCHIVE)),
             Attach("previous_plan", previous.paths, previous.schema),

@@ -68,6 +68,7 @@ def combine_catalogs(
             plan = spare_hard_links(materialize(plan), staged["file_links"].read(spark))
         commit_new_plan(
             combined,
+            policy,
             *staged.values(),
             Replace("origins", reduce(DataFrame.union, origins)),
             Replace("delete_plan", plan),

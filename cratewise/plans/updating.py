@@ -27,6 +27,10 @@ _MEMBER = ["hash_value", "entry_id"]
 _WITHDRAWN = ["entry_id", *FILE, "hash_value", "keeper_path", "decided_by", "reviewer", "deleted_at", "group_state"]
 
 
+class PolicyChangedError(ValueError):
+    """An update would rank its groups by other rules than the rest of the plan."""
+
+
 def update_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
     """Plan the groups anew whose entries have changed since the stored plan was made with the same ``policy``.
 
@@ -38,9 +42,9 @@ def update_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> Da
     has no duplicates left. The CSV ``withdrawn_approvals`` lists what was approved in them. All this is one commit,
     which also withdraws the deletion lists. If the catalog hasn't changed, there is none.
     """
-    plan = catalog.plan
-    paths = {name: stored.paths for name, stored in catalog.tables.items()}
-    tables = [table for table, snapshot in PLAN_INPUTS.items() if paths.get(table) != paths.get(snapshot)]
+    plan, tables = catalog.plan, catalog.changed_since_planning()
+    if catalog.marks.get("plan_ranking") not in (None, policy.ranking_digest()):
+        raise PolicyChangedError("The stored plan ranks by another policy. Give that one, or rebuild the plan.")
     if not tables:
         return plan
     with scratch_scope(catalog.spark):
@@ -66,7 +70,7 @@ def update_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> Da
         if belongs_to_plan(catalog, "decisions"):
             # Merging the next piece of a log applies the stored decisions again.
             changes.append(Merge("decisions", drop=dropped.select("entry_id").union(added.select("entry_id"))))
-        catalog.commit(*changes, *plan_snapshots())
+        catalog.commit(*changes, *plan_snapshots(), marks={"plan_ranking": policy.ranking_digest()})
     return catalog.plan
 
 

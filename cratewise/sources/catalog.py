@@ -56,6 +56,11 @@ class Catalog(Store):
             changes = (*changes, emptied(self, "deletion_lists"))
         super().commit(*changes, marks=marks)
 
+    def changed_since_planning(self) -> list[str]:
+        """The tables among ``PLAN_INPUTS`` whose files aren't those that the plan was made or last updated from."""
+        paths = {name: stored.paths for name, stored in self.tables.items()}
+        return [table for table, snapshot in PLAN_INPUTS.items() if paths.get(table) != paths.get(snapshot)]
+
     def last_ids(self) -> dict[str, int]:
         """The highest id that each catalog table has ever held, 0 if none.
 

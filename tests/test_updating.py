@@ -74,7 +74,7 @@ def test_untouched_groups_keep_their_review_and_changed_ones_lose_it(spark, tmp_
     digests = ["same", "same", "same", "grown", "grown", "touched", "touched", "ended", "ended", "single"]
     files = [entry(key, f"f{key}", digest=digest, mtime=1.0) for key, digest in enumerate(digests, 1)]
     catalog = make_catalog(spark, tmp_path, libraries=[library(1, "/aa")], file_entries=files)
-    cleanup.rebuild_plan(catalog, POLICY)
+    cleanup.ensure_plan(catalog, POLICY)
     decide(catalog, 3, "reject")
     decide(catalog, 5, "approve")
     cleanup.merge_outcomes(catalog, frame(spark, "deletion_log", [{"event_id": 1, "entry_id": 2, "error_msg": "busy"}]))
@@ -96,7 +96,11 @@ def test_untouched_groups_keep_their_review_and_changed_ones_lose_it(spark, tmp_
     assert_equals_a_rebuild(catalog)
 
     version = catalog.version
-    run_command(spark, "update-plan", catalog.path)
+    (tmp_path / "policy.json").write_text('{"preferences": [{"rank": 1, "folder": "/aa/3"}]}')
+    run_command(spark, "update-plan", catalog.path, "--policy", tmp_path / "policy.json")
+    cleanup.ensure_plan(catalog, POLICY)
+    with pytest.raises(updating.PolicyChangedError):
+        updating.update_plan(catalog)
     assert Catalog(spark, catalog.path).version == version
     decide(catalog, 7, "approve")
     assert values(catalog.plan.where("verify_flag = 1"), "entry_id") == [2, 7]
