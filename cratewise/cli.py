@@ -120,8 +120,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give possible duplicates one common hash, reading only the files that lack it."""
     catalog = Catalog(spark, args.catalog)
-    report = hashing.backfill_hashes(catalog, args.library_ids, args.hash, args.all_files, args.mount)
-    return report.groupBy("outcome").count()
+    chosen = args.library_ids, args.hash, args.all_files
+    return hashing.backfill_hashes(catalog, *chosen, args.mount, args.portion_bytes).groupBy("outcome").count()
 
 
 def _combine(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -312,7 +312,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     hashes, shared = add_walk("hash", _hash), add_walk("shared-bytes", _shared_bytes)
     hashes.add_argument("--hash", default="sha256", help="md5, sha1, sha256 or another hashlib algorithm")
-    hashes.add_argument("--portion-bytes", type=int, default=portions.DEFAULT_PORTION_BYTES, help="default: 1 TiB")
     hashes.add_argument("--max-portions", type=int, help="end this run after so many portions")
     shared.add_argument("--min-share", type=float, default=0.5, help="how much of a file its match must hold")
     shared.add_argument("--divisor", type=int, default=ChunkRule.divisor, help="a prime near the wanted chunk size")
@@ -334,6 +333,8 @@ def build_parser() -> argparse.ArgumentParser:
     backfill, verify = add_catalog("backfill", _backfill), add_catalog("verify", _verify)
     backfill.add_argument("--hash", default="md5", help="the common algorithm")
     backfill.add_argument("--all-files", action="store_true", help="also hash files that can't have a copy")
+    for command in (hashes, backfill):
+        command.add_argument("--portion-bytes", type=int, default=portions.DEFAULT_PORTION_BYTES, help="default: 1 TiB")
     for command in (refresh, backfill):
         command.add_argument("--library-ids", nargs="+", type=int, help="default: all")
     for command in (backfill, verify, hashes, shared):
@@ -372,7 +373,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.job(get_session(), args)
-    except (loading.ImportFailedError, CatalogError, MissingTableError) as error:
+    except (loading.ImportFailedError, updating.PolicyChangedError, CatalogError, MissingTableError) as error:
         log.error("%s", error)
         return 1
     if not args.save:

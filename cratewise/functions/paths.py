@@ -35,6 +35,11 @@ def member_name(path: Column) -> Column:
     return file_name(file_name(path, "/"), "\\")
 
 
+def folder_hash(path: Column) -> Column:
+    """A number that the paths in one folder have in common, with either kind of slash."""
+    return F.xxhash64(F.left(path, F.length(path) - F.length(member_name(path))))
+
+
 def extension(name: Column) -> Column:
     """The lower-cased text after a name's last dot; NULL without a dot or if that dot comes first or last."""
     suffix = F.substring_index(name, ".", -1)

@@ -8,12 +8,15 @@ file system gives, and the ``link_count`` of all the file's names, below the roo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratewise.algorithms.reconciliation import split_by_keys
 from cratewise.algorithms.skew import lookup
 from cratewise.functions.catalog import FILE, flag, total
+from cratewise.functions.paths import folder_hash
 from cratewise.operators.planning import OK
 from cratewise.workspace import materialize
 
@@ -21,15 +24,40 @@ IDENTITY = ["file_id", "link_count"]
 KEEPER_LINK_REASON = "auto: another name of the kept file"
 
 _PHYSICAL_FILE = ["hash_value", "file_id"]
+_SAME_BYTES = ["file_id", "size_bytes", "mtime_micros"]
 
 
 def linked_files(listing: DataFrame, owner: str = "root_path") -> DataFrame:
-    """The ``owner``, path and identity of the listed files that have more than one name."""
+    """The ``owner``, path and identity of the listed files that have more than one name.
+
+    A second mount raises no link count, but it repeats whole folders. So only one row per folder is compared.
+    """
     files = listing.where("status = 'file' AND file_id IS NOT NULL").select(owner, "full_path", *IDENTITY)
-    single = files.where("link_count < 2")
-    name = F.xxhash64("full_path")
-    remounted = single.groupBy("file_id").agg((F.min(name) < F.max(name)).alias("has_two_paths")).where("has_two_paths")
-    return files.where("link_count > 1").union(lookup(single, materialize(remounted), ["file_id"], "left_semi"))
+    single = files.where("link_count < 2").withColumn("folder", folder_hash(F.col("full_path")))
+    folders = single.groupBy("folder").agg(F.min(F.xxhash64("file_id")).alias("witness"))
+    repeated = folders.withColumn("mounts", F.count("*").over(Window.partitionBy("witness"))).where("mounts > 1")
+    return files.where("link_count > 1").union(lookup(single, materialize(repeated), ["folder"], "semi").drop("folder"))
+
+
+def split_names(listing: DataFrame, may_skip: Column | bool = True) -> tuple[DataFrame, DataFrame]:
+    """The listed rows that have to be read, and the further hard links of those among the rows that ``may_skip``.
+
+    A tree of backups can have a hundred names for each file. ``inherit`` gives the skipped ones their results.
+    """
+    is_linked = F.lit(may_skip) & F.expr("status = 'file' AND file_id IS NOT NULL AND link_count > 1")
+    linked = listing.where(is_linked)
+    if linked.isEmpty():
+        return listing, listing.limit(0)
+    firsts = linked.groupBy(*_SAME_BYTES).agg(F.min("full_path").alias("_first_path"))
+    named = materialize(lookup(linked, firsts, _SAME_BYTES))
+    first, further = (named.where(f"full_path {test} _first_path").select(*listing.columns) for test in ("=", "!="))
+    return listing.where(~is_linked).union(first), further
+
+
+def inherit(read: DataFrame, further: DataFrame, results: Sequence[str]) -> DataFrame:
+    """The stored rows that were ``read``, and their ``further`` names with the same ``results``."""
+    known = read.where("status != 'link' AND link_count > 1").select(*_SAME_BYTES, *results).dropDuplicates(_SAME_BYTES)
+    return read.unionByName(lookup(further.drop(*results), known, _SAME_BYTES))
 
 
 def first_names(entries: DataFrame, links: DataFrame) -> DataFrame:

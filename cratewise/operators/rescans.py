@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cratewise.algorithms.reconciliation import differing_buckets
 from cratewise.algorithms.skew import latest, lookup
 from cratewise.functions.catalog import CONTENT, FILE, flag, has_hash, is_file, is_hashed_file, succeeded
-from cratewise.functions.paths import leading_folders, member_name, separator_of
+from cratewise.functions.paths import folder_hash, leading_folders, separator_of
 from cratewise.functions.text import fold_ascii, null_if_empty
 from cratewise.operators.indexes import classify_archives, path_parts
 from cratewise.schemas import SCAN_SIGHTINGS, conform
@@ -100,8 +100,7 @@ class ChangedFolders:
 
     @staticmethod
     def _placed(rows: DataFrame) -> DataFrame:
-        path = F.col("full_path")
-        return rows.withColumn("_folder", F.xxhash64(F.left(path, F.length(path) - F.length(member_name(path)))))
+        return rows.withColumn("_folder", folder_hash(F.col("full_path")))
 
 
 def change_report(changes: DataFrame) -> DataFrame:

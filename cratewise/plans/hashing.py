@@ -1,6 +1,6 @@
 """Jobs that read catalogued files on disk: giving them a common hash, and proving planned deletions byte for byte.
 
-Each is one commit and is safe to run again. Files are only ever read.
+Each is safe to stop and to run again. Files are only ever read.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cratewise.functions.catalog import CONTENT, FILE, is_file
 from cratewise.operators.comparisons import PAIR, as_comparisons
 from cratewise.operators.duplicates import candidate_duplicates
+from cratewise.plans.portions import DEFAULT_PORTION_BYTES, in_portions
 from cratewise.sources.catalog import Catalog
 from cratewise.sources.digests import check_algorithms, has_digest, hash_contents
 from cratewise.sources.known_files import compare_with_keepers, inspect_files
@@ -27,12 +28,14 @@ def backfill_hashes(
     hash_algo: str = "md5",
     all_files: bool = False,
     mount: str = "",
+    portion_bytes: int = DEFAULT_PORTION_BYTES,
 ) -> DataFrame:
     """Give the files of some or all libraries a ``hash_algo`` hash, so that they can be compared. Ids don't change.
 
     Unless ``all_files`` is set, only files that share size and extension with another, in any library, are worth it.
     The table ``hash_backfill`` has the ``outcome`` of each of those: its hash was ``present`` already, the file is
     ``unavailable``, its entry is ``stale`` and needs a refresh first, or it was ``hashed``. Only the last are read.
+    The hashes are committed after about ``portion_bytes`` each, so a run after a stop finds those ``present``.
     """
     check_algorithms([hash_algo])
     with scratch_scope(catalog.spark):
@@ -47,15 +50,20 @@ def backfill_hashes(
         obstacle = F.when(F.col("status") != "file", "unavailable").when(is_stale, "stale")
         lacking = inspect_files(wanted.where(~has_digest(hash_algo)), mount)
         lacking = materialize(lacking.withColumn("outcome", obstacle))
-        read = hash_contents(spread_by_bytes(lacking.where(F.isnull("outcome"))), [hash_algo])
-        read = materialize(read.withColumn("outcome", F.coalesce(obstacle, F.lit("hashed"))))
-
-        hashed = read.where("outcome = 'hashed'")
-        updated = hashed.withColumns({"hash_algo": F.lit(hash_algo), "hash_value": F.col(f"{hash_algo}_hex")})
         reported = ["id", *FILE, "outcome", "error"]
         present = wanted.where(has_digest(hash_algo)).select("id", *FILE, F.lit("present"), F.lit(None))
-        report = read.select(*reported).union(lacking.dropna(subset="outcome").select(*reported)).union(present)
-        catalog.commit(Merge("file_entries", add=updated, drop=hashed.select("id")), Replace("hash_backfill", report))
+        unread = lacking.dropna(subset="outcome").select(*reported).union(present)
+        readable = lacking.where(F.isnull("outcome"))
+
+        for number, files in enumerate(in_portions(readable, portion_bytes, ["library_id", "id"]) or [readable]):
+            read = hash_contents(spread_by_bytes(files), [hash_algo])
+            read = materialize(read.withColumn("outcome", F.coalesce(obstacle, F.lit("hashed"))))
+            hashed, report = read.where("outcome = 'hashed'"), read.select(*reported)
+            updated = hashed.withColumns({"hash_algo": F.lit(hash_algo), "hash_value": F.col(f"{hash_algo}_hex")})
+            catalog.commit(
+                Merge("file_entries", add=updated, drop=hashed.select("id")),
+                Merge("hash_backfill", add=report) if number else Replace("hash_backfill", report.union(unread)),
+            )
     return catalog.read("hash_backfill")
 
 

@@ -8,13 +8,16 @@ listing with the table, and whatever the table lacks is what is left to do.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.algorithms.sequences import running_totals
 from cratewise.algorithms.skew import lookup
+from cratewise.functions.catalog import total
 from cratewise.functions.paths import leading_folders
+from cratewise.operators.hard_links import inherit, split_names
 from cratewise.schemas import columns, conform
 from cratewise.sources.digests import check_algorithms, hash_contents
 from cratewise.sources.store import Merge, Store
@@ -57,7 +60,8 @@ def hash_in_portions(
 
     A stored file whose size and time are unchanged isn't opened again. New and changed files are hashed, as are those
     stored with another algorithm, and vanished ones are dropped, unless a folder above them can't be read. Links and
-    unreadable paths get a row without a hash, and the latter are tried again by every run.
+    unreadable paths get a row without a hash, and the latter are tried again by every run. Hard links lie next to each
+    other in the order of the portions, and a portion reads their file once.
 
     A portion holds less than ``portion_bytes`` plus one file, which is the most that a stop can cost. A hashed file
     has its ``portion_no`` and ``run_no``, both counted from 1. With ``max_portions`` the run ends early, as at the end
@@ -74,39 +78,48 @@ def hash_listing(
 ) -> DataFrame:
     """The same for the rows of a walk. Returns them with their stored status, error and hash."""
     check_algorithms([hash_algo])
-    if portion_bytes < 1:
-        raise ValueError(f"A portion needs at least one byte, not {portion_bytes}.")
     wanted = listing.withColumn("hash_algo", F.when(F.col("status") == "file", hash_algo))
-    pending = _start_run(store, wanted.select(*_STATE, "local_path"))
-    placed = running_totals(pending, [], _PATH, end=F.col("size_bytes"))
-    placed = materialize(placed.withColumn("slot", F.expr(f"(end - size_bytes) DIV {portion_bytes}")))
-    slots = sorted(row.slot for row in placed.select("slot").distinct().collect())
-    store.commit(marks={"portions_left": len(slots)})
-    for slot in slots[:max_portions]:
-        _store_portion(store, placed.where(F.col("slot") == slot), hash_algo)
+    wanted = wanted.selectExpr(*_STATE, "local_path", "link_count", "IF(link_count > 1, file_id, NULL) AS file_id")
+    missing, outdated = _compare(store.read(_TABLE), wanted) if _TABLE in store else (wanted, None)
+    portions = in_portions(missing.where("status = 'file'"), portion_bytes, ["file_id", *_PATH])
+    store.commit(
+        Merge(_TABLE, add=conform(missing.where("status != 'file'"), FILE_HASHES), drop=outdated),
+        marks={"run_no": store.marks.get("run_no", 0) + 1, "portions_left": len(portions)},
+    )
+    for files in portions[:max_portions]:
+        _store_portion(store, files, hash_algo)
     outcome = ["status", "error", "hash_algo", "hash_value"]
     return listing.drop(*outcome).join(store.read(_TABLE).select(*_PATH, *outcome), _PATH)
 
 
-def _start_run(store: Store, listing: DataFrame) -> DataFrame:
-    """Drop the rows that no longer hold, store those that need no reading, and return the files that do."""
-    outdated = None
-    if _TABLE in store:
-        stored = store.read(_TABLE)
-        unmatched = materialize(lookup(stored, listing, _STATE, "left_anti").select(*_PATH))
-        unreadable = listing.where("status = 'error'").select(F.expr("rtrim('/', full_path) AS folder"))
-        ancestry = unmatched.withColumn("folder", F.explode(leading_folders(F.col("full_path"))))
-        unseen = lookup(ancestry, unreadable, ["folder"], "left_semi")
-        outdated = materialize(unmatched.join(unseen, _PATH, "left_anti"))
-        listing = materialize(lookup(listing, stored, _STATE, "left_anti"))
-    unread = conform(listing.where("status != 'file'"), FILE_HASHES)
-    store.commit(Merge(_TABLE, add=unread, drop=outdated), marks={"run_no": store.marks.get("run_no", 0) + 1})
-    return listing.where("status = 'file'")
+def in_portions(files: DataFrame, portion_bytes: int, order_by: Sequence[str]) -> list[DataFrame]:
+    """Cut a stored table of files, in this order, into portions of less than ``portion_bytes`` plus one file."""
+    if portion_bytes < 1:
+        raise ValueError(f"A portion needs at least one byte, not {portion_bytes}.")
+    count, size = files.agg(F.count("*"), total("size_bytes")).first()
+    if size <= portion_bytes:
+        return [files] if count else []
+    own_size = F.coalesce("size_bytes", F.lit(0))
+    slot_of_start = F.call_function("div", F.col("_end") - own_size, F.lit(portion_bytes))
+    placed = materialize(running_totals(files, [], order_by, _end=own_size).withColumn("_slot", slot_of_start))
+    slots = sorted(slot for (slot,) in placed.select("_slot").distinct().collect())
+    return [placed.where(F.col("_slot") == slot).select(*files.columns) for slot in slots]
+
+
+def _compare(stored: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed rows that aren't stored as they are, and the paths of the stored rows that no longer hold."""
+    unmatched = materialize(lookup(stored, listing, _STATE, "left_anti").select(*_PATH))
+    unreadable = listing.where("status = 'error'").select(F.regexp_replace("full_path", r"/\z", "").alias("folder"))
+    ancestry = unmatched.withColumn("folder", F.explode(leading_folders(F.col("full_path"))))
+    outdated = unmatched.join(lookup(ancestry, unreadable, ["folder"], "left_semi"), _PATH, "left_anti")
+    return materialize(lookup(listing, stored, _STATE, "left_anti")), materialize(outdated)
 
 
 def _store_portion(store: Store, files: DataFrame, hash_algo: str) -> None:
     portion_no, left = store.marks.get("portion_no", 0) + 1, store.marks["portions_left"] - 1
+    files, further = split_names(files)
     read = hash_contents(spread_by_bytes(files), [hash_algo]).withColumnRenamed(f"{hash_algo}_hex", "hash_value")
+    read = inherit(materialize(read), further, ["status", "error", "hash_value"])
     stamps = {"hash_algo": hash_algo, "portion_no": portion_no, "run_no": store.marks["run_no"]}
     stamped = read.withColumns({name: F.when(F.isnotnull("hash_value"), value) for name, value in stamps.items()})
     # Reading takes many tasks for few rows. Without the shuffle each would leave a tiny file.

@@ -18,7 +18,7 @@ from cratewise.algorithms.skew import lookup, per_group, skewed_lookup
 from cratewise.functions.catalog import ARCHIVE_EXTENSIONS
 from cratewise.functions.paths import has_extension
 from cratewise.operators import indexes
-from cratewise.operators.hard_links import linked_files
+from cratewise.operators.hard_links import inherit, linked_files, split_names
 from cratewise.operators.indexes import ARCHIVE_VERSION
 from cratewise.operators.shared_bytes import shared_byte_matches
 from cratewise.plans.portions import hash_listing
@@ -83,8 +83,10 @@ def read_files(files: DataFrame, options: ScanOptions, store: Store | None = Non
         listed = _members(files.where(is_listed), options.member_hash_algo)
     else:
         is_split = F.lit(options.hash_members) & is_zip() & (F.col("size_bytes") > range_bytes(files.sparkSession))
+        files, further = split_names(files, ~is_listed)
         dealt = spread_by_bytes(files)
         files, listed = hash_and_list(dealt, is_listed & ~is_split, options.hash_algo, options.member_hash_algo)
+        files = inherit(files, further, ["status", "error", "hash_algo", "hash_value"])
         if options.hash_members:
             listed = listed.unionByName(_members(files.where(is_listed & is_split), options.hash_algo))
     if not options.lister:

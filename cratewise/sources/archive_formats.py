@@ -23,8 +23,8 @@ class Member(NamedTuple):
     is_dir: int
     is_encrypted: int
     method: str | None
-    offset: int
     open: Callable[[], BinaryIO]
+    offset: int = 0
 
 
 def member_reader(path: str) -> Callable[[BinaryIO], Iterator[Member]] | None:
@@ -51,8 +51,8 @@ def _zip_members(stream: BinaryIO) -> Iterator[Member]:
             is_dir=int(name.endswith("/")),
             is_encrypted=info.flag_bits & _ZIP_ENCRYPTED_BIT,
             method=_ZIP_METHODS.get(info.compress_type, "Other"),
-            offset=max(info.header_offset, 0),
             open=partial(archive.open, info),
+            offset=max(info.header_offset, 0),
         )
 
 
@@ -87,7 +87,6 @@ def _tar_members(stream: BinaryIO, mode: str) -> Iterator[Member]:
             is_dir=int(info.isdir()),
             is_encrypted=0,
             method=None,
-            offset=info.offset,
             open=partial(_open_tar_member, archive, info),
         )
 

@@ -1,5 +1,6 @@
 """Paths that are one physical file free no bytes, and are never taken for a copy and its keeper."""
 
+import hashlib
 import os
 from unittest import mock
 
@@ -7,11 +8,12 @@ import pytest
 
 from cratewise.operators import duplicates, hard_links
 from cratewise.operators.approvals import ApprovalRule
-from cratewise.plans import cleanup, combining, flows, hashing, refreshing, updating
+from cratewise.plans import cleanup, combining, flows, hashing, refreshing, scanning, updating
 from cratewise.plans.cleanup import CleanupPolicy
 from cratewise.plans.scanning import ScanOptions
 from cratewise.schemas import columns
 from cratewise.sources import tree
+from cratewise.sources.store import Store
 from cratewise.workspace import small_frame
 from tests.helpers import entry, frame, library, make_catalog, run_command, values, write_files
 
@@ -62,6 +64,16 @@ def test_a_plan_counts_only_the_bytes_that_deleting_frees(spark, drive, tmp_path
     assert decisions(catalog) == [*PLAN[:4], ("e", 1, 5), ("f", 1, 5), ("g", 1, 0)]
 
 
+def test_the_bytes_of_a_file_are_read_under_only_one_of_its_names(spark, drive, tmp_path):
+    options = ScanOptions("md5", str(drive), portion_bytes=100)
+    found = scanning.find_files(spark, ["/aa"], options)
+    for name in "bd":
+        (drive / "aa" / name).unlink()
+    for store in (None, Store(spark, tmp_path / "portions")):
+        files, _ = scanning.read_files(found, options, store)
+        assert values(files, "name", "hash_value") == [(name, hashlib.md5(b"sound").hexdigest()) for name in "abcdef"]
+
+
 def test_a_comparison_sees_through_a_name_that_the_catalog_takes_for_a_copy(spark, drive, tmp_path):
     files = [entry(number, name, 5, mtime=1.0) for number, name in enumerate("abc", 1)]
     catalog = make_catalog(spark, tmp_path / "catalog", libraries=[library(1, "/aa")], file_entries=files)

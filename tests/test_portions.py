@@ -10,7 +10,7 @@ from cratewise.plans.portions import hash_in_portions
 from cratewise.plans.scanning import ScanOptions
 from cratewise.sources.store import Store
 from cratewise.sources.tree import scan_tree
-from tests.helpers import assert_same_rows, run_command, stop_before_commit, values, write_files
+from tests.helpers import assert_same_rows, entry, make_catalog, run_command, stop_before_commit, values, write_files
 from tests.packing import tar_bytes, zip_bytes
 
 FILES = {".hidden": b"h" * 60, "_d/a": b"a" * 60, "_d/empty": b"", "b %20+#?音": b"b" * 250, "c/c/c": b"c" * 30}
@@ -37,7 +37,7 @@ def alter_unnoticeably(path):
     os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
-@pytest.mark.parametrize("commit, finished", [(1, 0), (3, 0), (4, 2), (5, 4)])
+@pytest.mark.parametrize("commit, finished", [(1, 0), (2, 0), (3, 2), (4, 4)])
 def test_wherever_a_run_stops_the_next_reads_only_what_is_missing(spark, root, tmp_path, commit, finished):
     with stop_before_commit(commit):
         hash_in_portions(spark, [root], tmp_path / "out", portion_bytes=100)
@@ -76,7 +76,7 @@ def test_a_scan_in_portions_resumes_and_gives_the_plain_index(spark, root, tmp_p
     write_files(root, {"p.zip": zip_bytes(("m", b"abc"))})
     plain = scanning.scan_index(spark, [root], tmp_path / "plain", ScanOptions("md5", hash_members=True))
     options = ScanOptions("md5", hash_members=True, portion_bytes=300)
-    with stop_before_commit(4):
+    with stop_before_commit(3):
         scanning.scan_index(spark, [root], tmp_path / "out", options)
     alter_unnoticeably(root / ".hidden")
     resumed = scanning.scan_index(spark, [root], tmp_path / "out", options)
@@ -84,6 +84,17 @@ def test_a_scan_in_portions_resumes_and_gives_the_plain_index(spark, root, tmp_p
         assert_same_rows(resumed.read(table), plain.read(table))
 
 
+def test_a_stopped_backfill_keeps_the_hashes_of_its_finished_portions(spark, root, tmp_path):
+    files = [entry(key, name, len(FILES[name]), None, root=str(root)) for key, name in enumerate(FILES)]
+    catalog = make_catalog(spark, tmp_path / "catalog", file_entries=files)
+    with stop_before_commit(2):
+        hashing.backfill_hashes(catalog, all_files=True, portion_bytes=100)
+    alter_unnoticeably(root / ".hidden")
+    report = hashing.backfill_hashes(catalog, all_files=True, portion_bytes=100)
+    assert values(report, "id", "outcome") == list(enumerate(["present"] * 2 + ["hashed"] * 3))
+    assert values(catalog.entries, "hash_value") == sorted(digest for _, digest in expected_hashes(FILES, "md5"))
+
+
 def test_a_uri_needs_no_mount_and_gives_the_rows_of_the_mounted_walk(spark, root):
     # PyArrow's scheme "local" takes the route of a cloud store without needing a server.
     found = ["status", "size_bytes", "mtime_micros"]
