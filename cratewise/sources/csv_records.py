@@ -51,7 +51,8 @@ def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     quotes, or that has more commas than Spark's parser takes, has a ``read_error`` instead of fields.
     """
     file = F.struct(*sources.drop("text").columns).alias("file")
-    records = _with_cells(records_of_contents(sources.select(file, F.col("text").cast("binary").alias("content"))))
+    contents = sources.select(file, F.col("text").cast("binary").alias("content"))
+    records = _with_cells(materialize(records_of_contents(contents)), fields)
     headers = _headers(records, fields).withColumn("earlier", F.lit(0).cast("long"))
     return materialize(_by_header(records, headers, ["file.*"], fields))
 
@@ -75,6 +76,7 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
         records, owners, further_errors = _read_files(spark, {location for location in errors if not errors[location]})
         errors |= further_errors
 
+    records = _with_cells(records, fields)
     named = [(path, location, errors.get(location)) for path, location in locations.items()]
     named = sources.join(small_frame(spark, named, columns(path="string", location="string", error="string")), "path")
     owned = small_frame(spark, owners, columns(file="string", location="string"))
@@ -134,7 +136,7 @@ def _read_files(
         records = records.union(records_of_lines(_read_lines(spark, large)))
     if readable := {file for file, _ in owners if file in hidden and not hidden[file]}:
         records = records.union(records_of_lines(_stream_lines(spark, readable)))
-    return _with_cells(records), owners, {location: hidden[file] for file, location in owners if hidden.get(file)}
+    return materialize(records), owners, {location: hidden[file] for file, location in owners if hidden.get(file)}
 
 
 def _hidden_files(spark: SparkSession, locations: set[str]) -> Iterator[str]:
@@ -187,11 +189,12 @@ def _read_lines(spark: SparkSession, files: set[str]) -> DataFrame:
     )
 
 
-def _with_cells(records: DataFrame) -> DataFrame:
-    """Add each record's ``cells``, as many as the widest header can name, or else its ``read_error``."""
-    records, text = materialize(records), F.col("text")
+def _with_cells(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add each record's ``read_error``, or as many ``cells`` as the widest header with any of ``fields`` has."""
+    text = F.col("text")
     commas = separator_count(text, ",")
-    width = min(records.where("record_no = 0").agg(F.max(commas)).first()[0] or 0, _MAX_COMMAS) + 1
+    headers = records.where("record_no = 0").where(text.rlike("|".join(map(re.escape, fields))))
+    width = min(headers.agg(F.max(commas)).first()[0] or 0, _MAX_COMMAS) + 1
     error = (
         F.when(text.isNull(), "The file ends inside a quoted value")
         .when(~F.is_valid_utf8(text), "Not valid UTF-8")
@@ -217,78 +220,3 @@ def _by_header(records: DataFrame, headers: DataFrame, keys: Sequence[str], fiel
     values = (F.expr(f"nullif(try_element_at(cells, places[{at}]), '')").alias(name) for at, name in enumerate(fields))
     described = lookup(records.where("record_no > 0 OR read_error IS NOT NULL"), materialize(headers), ["file"])
     return described.select(*keys, (F.col("record_no") + F.col("earlier")).alias("record_no"), "read_error", *values)
-
-
-def _unquoted(cell: Column) -> Column:
-    inside, after = (F.regexp_extract(cell, f'(?s)"({_QUOTED})"(.*)', group) for group in (1, 2))
-    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
-
-
-def _trace_pieces(lines: DataFrame) -> DataFrame:
-    """Add the state in which each line ``begins`` and ``ends``, and the ``records`` begun so far in its piece.
-
-    A state is 0 outside quotes and 1 inside. Each of these columns comes twice, with the suffixes ``_outside`` and
-    ``_inside``, for the two states in which the piece may begin.
-    """
-    piece_lines = int(lines.sparkSession.conf.get(PIECE_LINES_SETTING, str(DEFAULT_PIECE_LINES)))
-    pieces = lines.withColumn("piece", F.expr(f"line_no DIV {piece_lines}")).repartition(*_PIECE)
-    in_piece = Window.partitionBy(*_PIECE).orderBy("line_no")
-    line, traced = F.col("line"), {}
-    moves = {
-        f"move_{name}": F.when(line.contains('"'), flag(text.rlike(_ENDS_INSIDE_QUOTES))).otherwise(state)
-        for state, (name, text) in enumerate(zip(_STATES, (line, F.concat(F.lit('"'), line))))
-    }
-    begun = _with_begins(pieces.withColumns(moves), "move", in_piece)
-    for name in _STATES:
-        starts_record = (F.col(f"begins_{name}") == 0) & ~line.isin(_EMPTY_LINES)
-        traced[f"records_{name}"] = F.count_if(starts_record).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
-        traced[f"ends_{name}"] = _given(f"begins_{name}", "move")
-    traced["is_last"] = F.lead("line_no").over(in_piece).isNull()
-    return begun.withColumns(traced).drop(*moves)
-
-
-def _settle_pieces(traced: DataFrame) -> DataFrame:
-    """The ``state`` in which each piece really begins and the records ``before`` it, with its file's ``count``.
-
-    The windows hold one row per piece, which even for a terabyte is some hundred thousand rows.
-    """
-    in_file = Window.partitionBy("file").orderBy("block", "piece")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    settled = _with_begins(traced.where("is_last"), "ends", in_file).withColumn("state", F.col("begins_outside"))
-    own = _given("state", "records")
-    return settled.select(
-        *_PIECE,
-        "state",
-        (F.sum(own).over(in_file) - own).alias("before"),
-        F.greatest(F.sum(own).over(whole_file) - 1, F.lit(0)).alias("count"),
-        (F.last(_given("state", "ends")).over(whole_file) == 1).alias("is_cut_off"),
-    )
-
-
-def _with_begins(rows: DataFrame, move: str, in_order: WindowSpec) -> DataFrame:
-    """Set ``begins`` to the state after the moves of all earlier rows. A move sets the state, keeps it or flips it."""
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = (F.col(f"{move}_{name}") for name in _STATES)
-    flips = F.col("flips")
-    last_set = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True).over(earlier)
-    counted = rows.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
-    begins = {f"begins_{name}": (F.coalesce("set", F.lit(state)) + flips) % 2 for state, name in enumerate(_STATES)}
-    return counted.withColumn("set", last_set).withColumns(begins).drop("flips", "set")
-
-
-def _given(state: str, column: str) -> Column:
-    """Of the two versions of ``column``, the one for the state that the column ``state`` holds."""
-    return F.expr(f"IF({state} = 0, {column}_outside, {column}_inside)")
-
-
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each record, numbered from 0 for the header. A last one that is cut off inside quotes is NULL,
-    since it may have swallowed most of its file."""
-    begins, ends, begun = (_given("state", name) for name in ("begins", "ends", "records"))
-    placed = lines.where((begins == 1) | ~F.col("line").isin(_EMPTY_LINES))
-    placed = placed.withColumns({"record_no": F.col("before") + begun - 1, "is_whole": begins + ends == 0})
-    part = F.when(F.expr("NOT is_cut_off OR record_no < count"), F.struct("block", "line_no", "line"))
-    joined = F.nullif(F.array_join(F.sort_array(F.collect_list(part))["line"], "\n"), F.lit(""))
-    long_records = placed.where("NOT is_whole").groupBy("file", "count", "record_no").agg(joined)
-    records = placed.where("is_whole").select("file", "count", "record_no", "line").union(long_records)
-    return records.withColumn("text", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
