@@ -176,16 +176,20 @@ def approve(catalog: Catalog, rules: Sequence[ApprovalRule], sep: str | None = N
 def merge_decisions(catalog: Catalog, actions: DataFrame) -> DataFrame:
     """Merge people's decisions into the stored plan. Those that can't apply go to ``unusable_decisions``.
 
-    ``decisions`` keeps the latest one per entry for this plan, so a log may be merged in any pieces and order.
+    ``decisions`` keeps the latest one per entry for this plan, so a log may be merged in any pieces and order. An
+    approval that an update of the plan has withdrawn stays withdrawn.
     """
     latest = approvals.latest_decisions(actions)
     if belongs_to_plan(catalog, "decisions"):
         latest = approvals.latest_decisions(latest.unionByName(catalog.read("decisions")))
     decisions = catalog.stage("decisions", latest)
+    standing = decisions.read(catalog.spark)
+    if belongs_to_plan(catalog, "spent_approvals"):
+        standing = lookup(standing, catalog.read("spent_approvals"), ["entry_id", "action_id"], "left_anti")
     catalog.commit(
         decisions,
-        Replace("delete_plan", approvals.apply_decisions(catalog.plan, decisions.read(catalog.spark))),
-        Replace("unusable_decisions", approvals.unusable_decisions(catalog.plan, decisions.read(catalog.spark))),
+        Replace("delete_plan", approvals.apply_decisions(catalog.plan, standing)),
+        Replace("unusable_decisions", approvals.unusable_decisions(catalog.plan, standing)),
     )
     return catalog.plan
 

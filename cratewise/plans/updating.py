@@ -20,7 +20,7 @@ from cratewise.functions.catalog import FILE, FOLDER, has_hash
 from cratewise.operators.planning import is_approved
 from cratewise.plans.cleanup import CleanupPolicy, belongs_to_plan, on_disk
 from cratewise.sources.catalog import PLAN_INPUTS, Catalog, plan_snapshots
-from cratewise.sources.store import Export, Merge, Replace, unshared_rows
+from cratewise.sources.store import Export, Replace, unshared_rows
 from cratewise.workspace import concurrently, materialize, scratch_scope
 
 _MEMBER = ["hash_value", "entry_id"]
@@ -68,8 +68,7 @@ def update_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> Da
         withdrawn = dropped.where(is_approved()).select(*_WITHDRAWN)
         changes = [staged, Replace("delete_plan", kept.unionByName(added)), Export("withdrawn_approvals", withdrawn)]
         if belongs_to_plan(catalog, "decisions"):
-            # Merging the next piece of a log applies the stored decisions again.
-            changes.append(Merge("decisions", drop=dropped.select("entry_id").union(added.select("entry_id"))))
+            changes.append(_spend_approvals(catalog, dropped.select("entry_id").union(added.select("entry_id"))))
         catalog.commit(*changes, *plan_snapshots(), marks={"plan_ranking": policy.ranking_digest()})
     return catalog.plan
 
@@ -86,12 +85,20 @@ def changed_groups(earlier: DataFrame, fresh: DataFrame, changed: DataFrame) ->
     sources = (earlier, fresh, changed)
     marked = (rows.select(*_MEMBER, F.lit(source).alias("source")) for source, rows in enumerate(sources))
     seen = (F.bool_or(F.col("source") == source) for source in range(len(sources)))
-    members = reduce(DataFrame.union, marked).groupBy(*_MEMBER).agg(*seen).toDF(*_MEMBER, "was", "is", "has_changed")
-    state = """CASE WHEN NOT any(was != is OR is AND has_changed) THEN NULL
-        WHEN NOT any(was) THEN 'new' WHEN any(is) THEN 'replanned' ELSE 'dissolved' END AS group_state"""
+    members = reduce(DataFrame.union, marked).groupBy(*_MEMBER).agg(*seen).toDF(*_MEMBER, "in_old", "in_new", "changed")
+    state = """CASE WHEN NOT any(in_old != in_new OR in_new AND changed) THEN NULL
+        WHEN NOT any(in_old) THEN 'new' WHEN any(in_new) THEN 'replanned' ELSE 'dissolved' END AS group_state"""
     return members.groupBy("hash_value").agg(F.expr(state)).dropna()
 
 
+def _spend_approvals(catalog: Catalog, entries: DataFrame) -> Replace:
+    """Note people's approvals of these entries as spent, so that merging their log again doesn't revive them."""
+    approvals = catalog.read("decisions").where("verdict = 'approve'").join(entries, "entry_id", "left_semi")
+    if belongs_to_plan(catalog, "spent_approvals"):
+        approvals = approvals.union(catalog.read("spent_approvals")).distinct()
+    return Replace("spent_approvals", approvals)
+
+
 def _changed_entries(catalog: Catalog, tables: list[str]) -> DataFrame:
     """Each entry that the changes of these tables since planning concern, with its old and with its new hash."""
 

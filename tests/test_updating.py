@@ -102,7 +102,8 @@ def test_untouched_groups_keep_their_review_and_changed_ones_lose_it(spark, tmp_
     with pytest.raises(updating.PolicyChangedError):
         updating.update_plan(catalog)
     assert Catalog(spark, catalog.path).version == version
-    decide(catalog, 7, "approve")
+    for entry_id in (5, 7):
+        decide(catalog, entry_id, "approve")
     assert values(catalog.plan.where("verify_flag = 1"), "entry_id") == [2, 7]
 
 
