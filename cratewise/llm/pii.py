@@ -48,7 +48,8 @@ def fit_to_corpus(docs: DataFrame, precision: float = 0.97, max_examples: int =
 
 def _fit(examples: DataFrame, precision: float) -> PiiModel:
     found = examples.selectExpr("spans", "pmod(xxhash64(text), 3) = 0 AS calibrates", f"{candidates(_TEXT)} AS found")
-    proposed = found.selectExpr("*", "explode(found) AS candidate").where(f"NOT {_is_base('candidate')}")
+    # For a plain explode, Spark infers a filter that repeats the search below the steps that make the examples.
+    proposed = found.selectExpr("*", "explode_outer(found) AS candidate").where(f"NOT {_is_base('candidate')}")
     is_same = "span.start = candidate.start AND span.end = candidate.end"
     is_true = F.expr(f"exists(spans, span -> span.kind = {_KIND} AND {is_same})")
     positive = F.count_if(is_true | F.expr(f"exists(found, span -> {_is_base('span')} AND {is_same})"))
