@@ -7,7 +7,6 @@ end in a length, then that many bytes, then a line break.
 from __future__ import annotations
 
 import re
-from urllib.parse import quote_from_bytes
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +16,11 @@ from cratewise.schemas import columns
 VERSION_BLOCK_SCHEME = "filedesc:"
 
 # The header lines of the two versions. Crawlers let spaces into URLs and media types, so the date anchors the fields.
-_CAPTURE = rb"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:-]+) (?P<date>[0-9]{8,17}) (?P<media_type>.*?)"
-_OUTCOME = rb" (?P<result_code>[0-9]{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) [0-9]+ \S+"
-_LENGTH = rb" (?P<length>[0-9]{1,18})\r?\n"
+_CAPTURE = r"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:-]+) (?P<date>[0-9]{8,17}) (?P<media_type>.*?)"
+_OUTCOME = r" (?P<result_code>[0-9]{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) [0-9]+ \S+"
+_LENGTH = r" (?P<length>[0-9]{1,18})\r?\n"
 _HEADERS = {1: re.compile(_CAPTURE + _LENGTH), 2: re.compile(_CAPTURE + _OUTCOME + _LENGTH)}
-_PRINTABLE = bytes(range(0x20, 0x7F))
+_UNPRINTABLE = re.compile(rb"[^ -~\n](?<!\r(?=\n))")
 
 _TEXT_FIELDS = ["url", "ip", "date", "media_type", "result_code", "checksum", "location"]
 _RECORD = columns(version="int", **dict.fromkeys(_TEXT_FIELDS, "string"), http_head="binary", payload="binary")
@@ -51,12 +50,13 @@ def _record(stream: RecordStream, line: bytes, previous: dict) -> dict:
     else:
         header = _header(line, version := previous.get("version", 1))
         content = stream.block(int(header["length"]))
-    fields = {name: quote_from_bytes(value, _PRINTABLE) for name, value in header.items() if value not in (b"", b"-")}
+    fields = {name: value for name, value in header.items() if value not in ("", "-")}
     http_head, payload = split_http(content) if line[:4].lower() == b"http" else (b"", content)
     return {**fields, "version": version, "http_head": http_head, "payload": payload}
 
 
-def _header(line: bytes, version: int) -> dict[str, bytes]:
-    if found := _HEADERS[version].fullmatch(line):
+def _header(line: bytes, version: int) -> dict[str, str]:
+    escaped = _UNPRINTABLE.sub(lambda byte: b"%%%02X" % ord(byte[0]), line)
+    if found := _HEADERS[version].fullmatch(escaped.decode()):
         return found.groupdict()
     raise ValueError(f"Not a header line of ARC version {version}")
