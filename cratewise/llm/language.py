@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cratewise.algorithms.skew import top_per_group
 from cratewise.llm.arrays import bounds_of, owners, ranges
 from cratewise.llm.frames import Shared, private_name, shuffle_tasks, valid_text
 from cratewise.llm.texts import Words, in_blocks, per_text, struct_of
@@ -108,9 +107,12 @@ def fit_languages(labelled: DataFrame, max_rows: int = 1000, max_bytes: int = 15
     texts = labelled.select(F.col("lang").cast("string"), valid_text("text").alias("text")).dropna()
     texts = texts.withColumn("lot", F.xxhash64("text"))
     offered = texts.where(F.col("text").rlike(r"\p{L}")).selectExpr("lang", "lot", "octet_length(text) AS size")
-    handicap = (F.col("lot") / 2.0**64 + 0.5) * F.col("size")
-    drawn = top_per_group(offered.distinct(), ["lang"], [F.col("size") > max_bytes, handicap, "lot"], max_rows, "rank")
-    drawn = drawn.withColumn("before", F.sum("size").over(Window.partitionBy("lang").orderBy("rank")) - F.col("size"))
+    priority = F.expr(f"struct(size > {max_bytes}, (lot / pow(2, 64) + 0.5) * size, lot, size)")
+    # An aggregate keeps the best text of each slot, so that no more than ``max_rows`` of a language meet in one task.
+    slots = offered.groupBy("lang", F.pmod("lot", max_rows)).agg(F.min(priority).alias("best"))
+    in_order, size = Window.partitionBy("lang").orderBy("best"), F.col("best.size")
+    placed = slots.withColumns({"rank": F.row_number().over(in_order), "before": F.sum(size).over(in_order) - size})
+    drawn = placed.select("lang", "best.lot", "best.size", "rank", "before")
     chosen = materialize(drawn.where(f"rank = 1 OR before < {max_bytes} AND size <= {max_bytes}"))
     sample = texts.join(chosen, ["lang", "lot"]).distinct().repartition(shuffle_tasks(texts), "lang")
     rows = sample.groupBy("lang").applyInArrow(_build, "lang string, size long, edges binary").collect()
