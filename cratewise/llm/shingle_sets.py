@@ -4,7 +4,8 @@ A shingle that only one document has can't add to any intersection, so it is jus
 exactly the same documents always match together, so they become one *token* whose weight is their number. The
 intersection of two documents is then exactly the weight of their common tokens, and a long near copy is a few tokens.
 
-Every shingle is shuffled once, packed in arrays. Texts are read twice and never shuffled.
+Every shingle is shuffled once, packed in arrays. Texts are read twice and never shuffled. Spark sorts a task's arrays
+by bucket and spills them if need be, and Python holds one bucket at a time.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +30,17 @@ from cratewise.workspace import materialize
 
 _CHUNK_BYTES = 3 << 20
 _POSTINGS_PER_BUCKET = 1_000_000
+_BUCKETS_PER_TASK = 8
 
 # A shingle in this many documents of one chunk may be hot. The most frequent of those are broadcast and salted by
 # document instead of being gathered. That changes their route and never the result.
 _HOT_IN_CHUNK = 4
 _MAX_HOT_SHINGLES = 200_000
 
+# Any other shingle is common once its bucket has seen this many holders, and has this number as its frequency. Nothing
+# about it then depends on the holders still to come, or on their order, so they are passed on as they arrive.
+_COMMON_HOLDERS = 1 << 16
+
 # A shingle is known by its bucket and by these bits of its hash. Buckets multiply with the corpus, so the chance that
 # one of them confuses any two of its shingles stays at about one in five hundred.
 _SENT_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
@@ -63,8 +71,13 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> ShingleSets:
     hot = _hot_shingles(census.where("NOT is_doc"))
     buckets = max(shuffle_tasks(docs), sizes.agg(total("n_shingles")).first()[0] // _POSTINGS_PER_BUCKET)
     by_shingle = texts.mapInArrow(partial(_scatter, shingle_words, hot, buckets), _PARCELS)
-    by_doc = by_shingle.repartitionById(buckets, "bucket").mapInArrow(partial(_name_tokens, hot, buckets), _PARCELS)
-    return ShingleSets(sizes, by_doc.repartitionById(buckets, "bucket").mapInArrow(_gather_sets, _SHARED))
+    by_doc = _deliver(by_shingle, buckets).mapInArrow(partial(_name_tokens, hot, buckets), _PARCELS)
+    return ShingleSets(sizes, _deliver(by_doc, buckets).mapInArrow(_gather_sets, _SHARED))
+
+
+def _deliver(parcels: DataFrame, buckets: int) -> DataFrame:
+    tasks = max(shuffle_tasks(parcels), -(-buckets // _BUCKETS_PER_TASK))
+    return parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
 
 
 def _distinct_shingles(shingle_words: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -113,27 +126,50 @@ def _scatter(shingle_words: int, hot: Shared, buckets: int, batches: Batches) ->
 
 
 def _name_tokens(hot: Shared, buckets: int, batches: Batches) -> Batches:
-    """Name each shingle of one bucket by its set of documents. A hot one is seen only in part and keeps its hash."""
-    docs, high, low = _unpack(batches, _POSTING)
-    shingles = high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64) << np.uint64(16)
-    order = np.argsort(shingles)
-    shingles, docs = shingles[order], docs[order]
+    for parcels in _each_bucket(batches):
+        for named in _bucket_tokens(*hot.value, _unpack(parcels, _POSTING, 2 * _POSTINGS_PER_BUCKET)):
+            yield _parcels(mix(named["doc"]), buckets, _TOKEN, **named)
+
+
+def _bucket_tokens(
+    hot_index: HashIndex, hot_counts: np.ndarray, loads: Iterator[list[np.ndarray]]
+) -> Iterator[dict[str, np.ndarray]]:
+    """The tokens of one bucket's postings. Only those of shingles that are neither hot nor common are held."""
+    docs, shingles, common = np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+    for new_docs, high, low in loads:
+        new = high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64) << np.uint64(16)
+        salted, which = hot_index.find(new)
+        yield _named_by_hash(new_docs[salted], new[salted], np.minimum(hot_counts[which], 2**32 - 1))
+
+        docs, shingles = np.append(docs, np.delete(new_docs, salted)), np.append(shingles, np.delete(new, salted))
+        order = np.argsort(shingles)
+        docs, shingles = docs[order], shingles[order]
+        starts, holders = runs(shingles)
+        common = np.union1d(common, shingles[starts[holders >= _COMMON_HOLDERS]])
+        is_common = np.isin(shingles, common)
+        yield _named_by_hash(docs[is_common], shingles[is_common], np.full(is_common.sum(), _COMMON_HOLDERS))
+        docs, shingles = docs[~is_common], shingles[~is_common]
+    yield _named_by_holders(docs, shingles)
+
+
+def _named_by_hash(docs: np.ndarray, shingles: np.ndarray, frequencies: np.ndarray) -> dict[str, np.ndarray]:
+    return {"doc": docs, "frequency": frequencies, "token": shingles, "weight": np.ones(len(docs), np.int64)}
+
+
+def _named_by_holders(docs: np.ndarray, shingles: np.ndarray) -> dict[str, np.ndarray]:
+    """Name each shared one of the sorted ``shingles`` by its set of documents."""
     starts, holders = runs(shingles)
-    tokens, frequencies = np.add.reduceat(mix(docs), starts), holders.copy()
-    hot_index, hot_counts = hot.value
-    salted, which = hot_index.find(shingles[starts])
-    tokens[salted], frequencies[salted] = shingles[starts[salted]], hot_counts[which]
-
-    is_shared = np.repeat(frequencies > 1, holders)
+    tokens, is_shared = np.add.reduceat(mix(docs), starts), np.repeat(holders > 1, holders)
     docs, shingle = docs[is_shared], owners(holders)[is_shared]
     kept, weights = _merge_equal(docs, tokens[shingle], np.ones(len(docs), np.int64))
-    docs, shingle = docs[kept], shingle[kept]
-    described = {"token": tokens[shingle], "frequency": np.minimum(frequencies[shingle], 2**32 - 1)}
-    yield _parcels(mix(docs), buckets, _TOKEN, doc=docs, weight=weights, **described)
+    return {"doc": docs[kept], "frequency": holders[shingle[kept]], "token": tokens[shingle[kept]], "weight": weights}
 
 
 def _gather_sets(batches: Batches) -> Batches:
-    docs, frequencies, tokens, weights = _unpack(batches, _TOKEN)
+    return (_sets_of(*whole) for parcels in _each_bucket(batches) for whole in _unpack(parcels, _TOKEN))
+
+
+def _sets_of(docs: np.ndarray, frequencies: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
     kept, weights = _merge_equal(docs, tokens, weights.astype(np.int64))
     entries = {"frequency": frequencies[kept].astype(np.int64), "token": tokens[kept].view(np.int64), "weight": weights}
     order = np.lexsort([entries["token"], entries["frequency"], docs[kept]])
@@ -141,7 +177,8 @@ def _gather_sets(batches: Batches) -> Batches:
     starts, lengths = runs(docs)
     ordered = struct_of({name: values[order] for name, values in entries.items()})
     sets = pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), ordered)
-    yield pa.record_batch({"doc_id": docs[starts], "n_shared": np.add.reduceat(weights[order], starts), "tokens": sets})
+    n_shared = np.add.reduceat(weights[order], starts)
+    return pa.record_batch({"doc_id": docs[starts], "n_shared": n_shared, "tokens": sets})
 
 
 def _merge_equal(docs: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,13 +203,21 @@ def _parcels(route: np.ndarray, buckets: int, layout: Layout, **columns: np.ndar
     return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), "entries": entries})
 
 
-def _unpack(batches: Batches, layout: Layout) -> list[np.ndarray]:
-    """The columns of all parcels of a task's bucket."""
+def _each_bucket(batches: Batches) -> Iterator[Iterator[bytes]]:
+    """The parcels of each bucket in turn, from rows that are sorted by bucket."""
+    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["entries"]))
+    return ((entries.as_py() for _, entries in own) for _, own in groupby(rows, itemgetter(0)))
+
+
+def _unpack(parcels: Iterator[bytes], layout: Layout, load: float = np.inf) -> Iterator[list[np.ndarray]]:
+    """The columns of the parcels, each time that they hold ``load`` entries, and then the rest."""
     edges = bounds_of(np.array([np.dtype(kind).itemsize for kind in layout.values()])).tolist()
     columns = [bytearray() for _ in layout]
-    for batch in batches:
-        for parcel in batch["entries"].to_pylist():
-            count = len(parcel) // edges[-1]
-            for column, start, end in zip(columns, edges, edges[1:]):
-                column += parcel[count * start : count * end]
-    return [np.frombuffer(column, kind) for column, kind in zip(columns, layout.values())]
+    for parcel in parcels:
+        if len(columns[0]) >= load * edges[1]:
+            yield [*map(np.frombuffer, columns, layout.values())]
+            columns = [bytearray() for _ in layout]
+        count = len(parcel) // edges[-1]
+        for column, start, end in zip(columns, edges, edges[1:]):
+            column += parcel[count * start : count * end]
+    yield [*map(np.frombuffer, columns, layout.values())]

@@ -5,7 +5,8 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from cratewise.llm import jaccard, prefixes
+from cratewise.llm import jaccard, prefixes, shingle_sets
+from cratewise.llm.arrays import HashIndex
 from cratewise.llm.jaccard import JaccardRule, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tests.helpers import AS_IF_HUGE, settings
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, long_text, prose, with_clashing_columns, words_of
@@ -67,6 +68,40 @@ def test_classes_and_their_pairs_spell_out_every_link(spark, texts, rule):
     assert sorted(links) == sorted(brute_force_links(texts, rule))
 
 
+def test_groups_are_the_same_with_many_buckets_to_a_task_and_no_room_for_hot_shingles(spark, texts, monkeypatch):
+    for name, value in {"_MAX_HOT_SHINGLES": 0, "_COMMON_HOLDERS": 30, "_POSTINGS_PER_BUCKET": 400}.items():
+        monkeypatch.setattr(shingle_sets, name, value)
+    docs = documents(spark, texts)
+    shared = shingle_sets.shingle_sets(docs, 5).shared
+    assert shared.selectExpr("max(array_max(tokens.frequency))").first()[0] == 30
+    assert [tuple(row) for row in in_order(near_duplicate_groups(docs))] == brute_force_groups(texts)
+
+
+def test_a_common_shingle_is_passed_on_as_it_arrives_and_alike_in_any_order(monkeypatch):
+    monkeypatch.setattr(shingle_sets, "_COMMON_HOLDERS", 100)
+    holders = {1: 50_000, 2: 100, 3: 99, 4: 99, 5: 1}
+    high = np.repeat(np.array([*holders], np.uint32), [*holders.values()])
+    docs, no_hot = np.concatenate([*map(np.arange, holders.values())]), np.empty(0, np.uint64)
+
+    def tokens(order):
+        passed_on = []
+
+        def loads():
+            for start in range(0, len(order), 500):
+                assert start - len(passed_on) < 4 * 100
+                some = order[start : start + 500]
+                yield [docs[some], high[some], np.zeros(len(some), np.uint16)]
+
+        for named in shingle_sets._bucket_tokens(HashIndex(no_hot), no_hot, loads()):
+            passed_on += zip(*(named[name].tolist() for name in ("doc", "frequency", "weight", "token")))
+        return sorted(passed_on)
+
+    expected = tokens(np.arange(len(docs)))
+    assert [token[1:3] for token in expected if token[0] == 0] == [(99, 2), (100, 1), (100, 1)]
+    assert len(expected) == 50_000 + 100 + 99
+    assert tokens(np.random.default_rng(1).permutation(len(docs))) == expected
+
+
 def test_odd_rows_and_very_long_texts(spark):
     text = long_text()
     rows = [(None, text), (-5, text), (-5, text), (1, text + " more"), (2, text[: len(text) // 2])]
