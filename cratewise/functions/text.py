@@ -31,12 +31,12 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def parse_field(text: Column, data_type: str) -> Column:
-    """``text`` as a value of a string or number type. A number is NULL unless it is plain ASCII notation that fits.
+def parse_field(column: str, data_type: str) -> str:
+    """SQL for a text column as a string or number type. A number is NULL unless it is plain ASCII notation that fits.
 
     A bare cast would also let through surrounding spaces, ``NaN`` and suffixes such as ``1d``.
     """
     if data_type == "string":
-        return text
+        return f"`{column}`"
     pattern = _DECIMAL_NUMBER if data_type == "double" else _WHOLE_NUMBER
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    return f"IF(`{column}` RLIKE r'{pattern}', try_cast(`{column}` AS {data_type}), NULL)"

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.algorithms.sequences import running_totals
 from cratewise.algorithms.skew import lookup
-from cratewise.functions.catalog import flag
 from cratewise.functions.text import parse_field
 from cratewise.functions.times import epoch_from_iso
 from cratewise.sources.csv_records import records_from_files, records_from_texts
@@ -25,13 +24,13 @@ class Field(NamedTuple):
     data_type: str = "string"
     required: bool = False
 
-    def typed(self) -> Column:
-        return parse_field(F.col(self.name), self.data_type)
+    def typed(self) -> str:
+        return parse_field(self.name, self.data_type)
 
-    def problem(self) -> Column:
-        """``missing``, ``malformed``, or NULL for a sound field."""
-        absent = F.col(self.name).isNull()
-        return F.when(absent, "missing" if self.required else None).when(self.typed().isNull(), "malformed")
+    def problem(self) -> str:
+        """SQL that gives ``missing``, ``malformed``, or NULL for a sound field."""
+        if_absent = "'missing'" if self.required else "NULL"
+        return f"CASE WHEN {self.name} IS NULL THEN {if_absent} WHEN {self.typed()} IS NULL THEN 'malformed' END"
 
 
 # The fields that are read from each kind of file. Any other column is ignored.
@@ -73,22 +72,16 @@ def read_import_records(requests: DataFrame) -> DataFrame:
 def bad_fields(records: DataFrame) -> DataFrame:
     """One row per field that is ``missing`` or ``malformed``, and per file that is ``unreadable``."""
 
-    def fault(column_name: str | None, problem: Column, raw_value: str) -> Column:
-        details = F.struct(
-            F.lit(column_name).cast("string").alias("column_name"),
-            problem.alias("problem"),
-            F.col(raw_value).alias("raw_value"),
-        )
-        return F.when(problem.isNotNull(), details)
+    def fault(column_name: str, problem: str, raw_value: str) -> str:
+        return f"struct(string({column_name}) AS column_name, {problem} AS problem, {raw_value} AS raw_value)"
 
-    faults = F.when(F.col("read_error").isNotNull(), F.array(fault(None, F.lit("unreadable"), "read_error")))
+    cases = {"read_error IS NOT NULL": [fault("NULL", "'unreadable'", "read_error")]}
     for kind, fields in FIELDS.items():
-        checked = [field for field in fields if field.required or field.data_type != "string"]
-        found = F.array(*(fault(field.name, field.problem(), field.name) for field in checked))
-        faults = faults.when(F.col("file_kind") == kind, found)
-    record = ["import_id", "file_kind", "record_no"]
-    exploded = records.select(*record, F.explode_outer(faults).alias("fault"))
-    return exploded.where(F.col("fault").isNotNull()).select(*record, "fault.*")
+        checked = (field for field in fields if field.required or field.data_type != "string")
+        cases[f"file_kind = '{kind}'"] = [fault(f"'{field.name}'", field.problem(), field.name) for field in checked]
+    faults = " ".join(f"WHEN {case} THEN array({', '.join(found)})" for case, found in cases.items())
+    exploded = records.selectExpr("import_id", "file_kind", "record_no", f"inline(CASE {faults} END)")
+    return exploded.where("problem IS NOT NULL")
 
 
 def sound_records(records: DataFrame, faults: DataFrame) -> DataFrame:
@@ -97,8 +90,8 @@ def sound_records(records: DataFrame, faults: DataFrame) -> DataFrame:
 
 
 def _typed(records: DataFrame, kind: str) -> DataFrame:
-    typed = (field.typed().alias(field.name) for field in FIELDS[kind])
-    return records.where(F.col("file_kind") == kind).select("import_id", "record_no", *typed)
+    typed = (f"{field.typed()} AS {field.name}" for field in FIELDS[kind])
+    return records.where(F.col("file_kind") == kind).selectExpr("import_id", "record_no", *typed)
 
 
 def with_epoch_mtime(entries: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -124,29 +117,28 @@ def import_outcomes(requests: DataFrame, records: DataFrame, faults: DataFrame,
     A loaded import gets the next library id and a block of entry ids and of member ids. Only the requests are
     sorted for that: a record's id is the start of its block plus its number.
     """
-    kinds = records.select("import_id", "file_kind").union(faults.select("import_id", F.lit("fault")))
+    kinds = records.select("import_id", "file_kind").union(faults.selectExpr("import_id", "'fault'"))
     tallies = kinds.groupBy("import_id").agg(
-        *(F.count_if(F.col("file_kind") == kind).alias(kind) for kind in ("entries", "members", "fault"))
+        *(F.expr(f"count_if(file_kind = '{kind}') AS {kind}") for kind in ("entries", "members", "fault"))
     )
-    loaded = F.col("fault_count") == 0
-    decided = (
-        requests.select("import_id", "library_name", "root_path", "note")
-        .join(tallies.toDF("import_id", "entry_count", "member_count", "fault_count"), "import_id", "left")
-        .fillna(0, ["entry_count", "member_count", "fault_count"])
-        .withColumns({count: F.col(count) * flag(loaded) for count in ("entry_count", "member_count")})
-    )
-    summed = running_totals(
-        decided, [], ["import_id"], libraries=flag(loaded), entries=F.col("entry_count"), members=F.col("member_count")
+    request = ["import_id", "library_name", "root_path", "note"]
+    tallied = requests.select(*request).join(tallies, "import_id", "left").fillna(0, tallies.columns[1:])
+    decided = tallied.selectExpr(
+        *request,
+        "IF(fault = 0, entries, 0) AS entry_count",
+        "IF(fault = 0, members, 0) AS member_count",
+        "fault AS fault_count",
+        "IF(fault = 0, 'loaded', 'failed') AS status",
     )
+    amounts = {"libraries": "int(fault_count = 0)", "entries": "entry_count", "members": "member_count"}
+    summed = running_totals(decided, [], ["import_id"], **{name: F.expr(amount) for name, amount in amounts.items()})
     ids = {
-        "library_id": F.col("libraries") + last_ids["libraries"],
-        "first_entry_id": F.col("entries") - F.col("entry_count") + (last_ids["file_entries"] + 1),
-        "first_member_id": F.col("members") - F.col("member_count") + (last_ids["archive_members"] + 1),
+        "library_id": f"libraries + {last_ids['libraries']}",
+        "first_entry_id": f"entries - entry_count + {last_ids['file_entries'] + 1}",
+        "first_member_id": f"members - member_count + {last_ids['archive_members'] + 1}",
     }
-    status = F.when(loaded, "loaded").otherwise("failed")
-    return summed.select(
-        *decided.columns, status.alias("status"), *(F.when(loaded, value).alias(name) for name, value in ids.items())
-    )
+    reserved = (f"IF(status = 'loaded', {value}, NULL) AS {name}" for name, value in ids.items())
+    return summed.selectExpr(*decided.columns, *reserved)
 
 
 def with_catalog_ids(typed: DataFrame, outcomes: DataFrame, first_id: str) -> DataFrame:

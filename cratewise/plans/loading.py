@@ -71,21 +71,16 @@ def load_imports(catalog: Catalog, requests: DataFrame, time_zone: str = "UTC")
     with scratch_scope(catalog.spark):
         if "imports" in catalog:
             requests = requests.join(catalog.read("imports").where(_is_loaded()), "import_id", "left_anti")
-        read_records = partial(imports.read_import_records, requests)
-        records, last_ids = concurrently(catalog.spark, [read_records, catalog.last_ids])
-        faults = materialize(imports.bad_fields(records))
-        outcomes = materialize(imports.import_outcomes(requests, records, faults, last_ids))
-        added = outcomes.agg(
-            F.count("*").alias("requests"),
-            F.count_distinct("import_id").alias("import_ids"),
-            F.count("library_id").alias("libraries"),
-            total("entry_count").alias("file_entries"),
-            total("member_count").alias("archive_members"),
-        ).first()
-        if added.import_ids < added.requests:
+        counted = requests.agg(F.count("*"), F.count_distinct("import_id"))
+        first_steps = [partial(imports.read_import_records, requests), catalog.last_ids, counted.first]
+        records, last_ids, (waiting, import_ids) = concurrently(catalog.spark, first_steps)
+        if import_ids < waiting:
             raise ImportFailedError("Every request needs an import_id of its own; nothing was loaded.")
-        if not added.requests and "imports" in catalog:
+        if not waiting and "imports" in catalog:
             return
+        decided = imports.import_outcomes(requests, records, imports.bad_fields(records), last_ids)
+        sums = decided.agg(F.count_if(_is_loaded()), total("entry_count"), total("member_count")).toDF(*CATALOG_TABLES)
+        outcomes, added = concurrently(catalog.spark, [partial(materialize, decided), sums.first])
         libraries = outcomes.where(_is_loaded()).withColumnsRenamed({"library_id": "id", "library_name": "name"})
         entries, members = imports.import_entries(records, time_zone), imports.import_members(records)
         new_rows = {
@@ -93,13 +88,14 @@ def load_imports(catalog: Catalog, requests: DataFrame, time_zone: str = "UTC")
             "file_entries": _by_library(imports.with_catalog_ids(entries, outcomes, "first_entry_id")),
             "archive_members": _by_library(imports.with_catalog_ids(members, outcomes, "first_member_id")),
         }
+        faults = imports.bad_fields(records if added.libraries < waiting else records.limit(0))
         catalog.commit(
             *(Merge(table, add=rows) for table, rows in new_rows.items() if added[table]),
             upsert("imports", outcomes, ["import_id"]),
             Merge("import_faults", add=faults, drop=outcomes.select("import_id")),
             marks={"last_ids": {table: last_ids[table] + added[table] for table in CATALOG_TABLES}},
         )
-    log.info("Loaded %d of %d imports with %d files", added.libraries, added.requests, added.file_entries)
+    log.info("Loaded %d of %d imports with %d files", added.libraries, waiting, added.file_entries)
 
 
 def import_report(catalog: Catalog) -> DataFrame:

@@ -38,7 +38,8 @@ def records_of_contents(files: DataFrame) -> DataFrame:
     content = F.regexp_replace(F.decode("content", "ISO-8859-1"), _BYTE_ORDER_MARK, "")
     found = files.select("file", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("texts"))
     records = found.selectExpr("file", "size(texts) - 1L AS count", "texts")
-    records = records.select("file", "count", F.posexplode("texts").alias("record_no", "text"))
+    # From a plain explode, Spark would infer a filter on the array and run the search twice more for it.
+    records = records.selectExpr("file", "count", "posexplode_outer(texts) AS (record_no, text)").dropna(subset="text")
     text = F.col("text")
     is_cut_off = (F.col("record_no") == F.col("count")) & text.rlike(_ENDS_INSIDE_QUOTES)
     return records.withColumn("text", F.when(~is_cut_off, F.encode(text, "ISO-8859-1").cast("string")))

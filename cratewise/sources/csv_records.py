@@ -10,6 +10,7 @@ from __future__ import annotations
 import codecs
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
@@ -53,8 +54,7 @@ def records_from_texts(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     file = F.struct(*sources.drop("text").columns).alias("file")
     contents = sources.select(file, F.col("text").cast("binary").alias("content"))
     records = _with_cells(materialize(records_of_contents(contents)), fields)
-    headers = _headers(records, fields).withColumn("earlier", F.lit(0).cast("long"))
-    return materialize(_by_header(records, headers, ["file.*"], fields))
+    return materialize(_by_header(records, _headers(records, fields), ["file.*"], fields))
 
 
 def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -67,25 +67,27 @@ def records_from_files(sources: DataFrame, fields: Sequence[str]) -> DataFrame:
     spark, keys = sources.sparkSession, sources.drop("path").columns
     locations = _locations(spark, [row.path for row in sources.select("path").distinct().collect()])
     try:
-        records, owners, errors = _read_files(spark, set(locations.values()))
+        records, files_of, errors = _read_files(spark, set(locations.values()))
     except (AnalysisException, Py4JJavaError):
         # Opening the files one by one is slow, so it waits until there is a reason.
         errors = {location: SharedPath(spark, location).read_error() for location in set(locations.values())}
         if not any(errors.values()):
             raise
-        records, owners, further_errors = _read_files(spark, {location for location in errors if not errors[location]})
-        errors |= further_errors
+        records, files_of, more_errors = _read_files(spark, {location for location in errors if not errors[location]})
+        errors |= more_errors
 
     records = _with_cells(records, fields)
-    named = [(path, location, errors.get(location)) for path, location in locations.items()]
-    named = sources.join(small_frame(spark, named, columns(path="string", location="string", error="string")), "path")
-    owned = small_frame(spark, owners, columns(file="string", location="string"))
-    parts = _headers(records, fields).join(owned, "file")
-    earlier = F.sum("count").over(Window.partitionBy("location").orderBy("file")) - F.col("count")
-    parts = parts.withColumn("earlier", earlier).join(named.where("error IS NULL"), "location")
-    read = _by_header(records, parts.select("file", "places", "earlier", *keys), keys, fields)
-    failed = named.dropna(subset="error").select(*keys, F.lit(1).alias("record_no"), F.col("error").alias("read_error"))
-    return materialize(read.unionByName(failed, allowMissingColumns=True))
+    failures = {path: errors[location] for path, location in locations.items() if errors.get(location)}
+    owned = [(path, file) for path in locations if path not in failures for file in files_of[locations[path]]]
+    parts = _headers(records, fields).join(small_frame(spark, owned, columns(path="string", file="string")), "file")
+    if any(len(files) > 1 for files in files_of.values()):
+        so_far = F.sum("count").over(Window.partitionBy("path").orderBy("file"))
+        parts = parts.withColumn("earlier", so_far - F.col("count"))
+    read = _by_header(records, parts.join(sources, "path").select("file", "places", "earlier", *keys), keys, fields)
+    if failures:
+        failed = sources.join(small_frame(spark, failures.items(), columns(path="string", read_error="string")), "path")
+        read = read.unionByName(failed.drop("path").withColumn("record_no", F.lit(1)), allowMissingColumns=True)
+    return materialize(read)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -97,7 +99,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     values, is_sound = [], F.isnull("read_error")
     for field in schema:
         text = F.col(field.name)
-        value = parse_field(text, field.dataType.simpleString())
+        value = F.expr(parse_field(field.name, field.dataType.simpleString()))
         values.append(value.alias(field.name))
         is_sound &= value.isNotNull() | (text.isNull() & field.nullable)
     return records_from_files(source, schema.names).select(*values, "record_no", is_sound.alias("is_sound"))
@@ -116,8 +118,8 @@ def _locations(spark: SparkSession, paths: Sequence[str]) -> Mapping[str, str]:
 
 def _read_files(
     spark: SparkSession, locations: set[str]
-) -> tuple[DataFrame, list[tuple[str, str]], dict[str, str | None]]:
-    """The records of all files, the pairs of a file and a location that it belongs to, and the locations' errors."""
+) -> tuple[DataFrame, defaultdict[str, list[str]], dict[str, str | None]]:
+    """The records of all files, the files that belong to each location, and the locations' errors."""
     files = small_frame(spark, [], columns(path="string", length="long", content="binary"))
     if locations:
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -136,7 +138,10 @@ def _read_files(
         records = records.union(records_of_lines(_read_lines(spark, large)))
     if readable := {file for file, _ in owners if file in hidden and not hidden[file]}:
         records = records.union(records_of_lines(_stream_lines(spark, readable)))
-    return materialize(records), owners, {location: hidden[file] for file, location in owners if hidden.get(file)}
+    files_of = defaultdict(list)
+    for file, location in owners:
+        files_of[location].append(file)
+    return materialize(records), files_of, {location: hidden[file] for file, location in owners if hidden.get(file)}
 
 
 def _hidden_files(spark: SparkSession, locations: set[str]) -> Iterator[str]:
@@ -206,17 +211,17 @@ def _with_cells(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     names = [f"cell_{place}" for place in range(width)]
     parsed = F.from_csv(filled, ", ".join(f"{name} string" for name in names), _DIALECT)
     parsed = records.withColumn("read_error", error).withColumn("cells", parsed)
-    return parsed.withColumn("cells", F.array(*(f"cells.{name}" for name in names)))
+    return parsed.withColumn("cells", F.expr(f"array({', '.join(f'cells.{name}' for name in names)})"))
 
 
 def _headers(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each ``file`` with the ``places`` of the fields in it and its ``count`` of records."""
-    places = F.array(*(F.nullif(F.array_position("cells", name), F.lit(0)).cast("int") for name in fields))
-    return records.where("record_no = 0").select("file", places.alias("places"), "count")
+    """Each ``file`` with the ``places`` of the fields in it, its ``count`` of records, and no ``earlier`` ones."""
+    places = ", ".join(f"int(nullif(array_position(cells, {name!r}), 0))" for name in fields)
+    return records.where("record_no = 0").selectExpr("file", f"array({places}) AS places", "count", "0L AS earlier")
 
 
 def _by_header(records: DataFrame, headers: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Name the cells of the records, and number these on from the ``earlier`` ones of their source."""
-    values = (F.expr(f"nullif(try_element_at(cells, places[{at}]), '')").alias(name) for at, name in enumerate(fields))
+    values = (f"nullif(try_element_at(cells, places[{at}]), '') AS `{name}`" for at, name in enumerate(fields))
     described = lookup(records.where("record_no > 0 OR read_error IS NOT NULL"), materialize(headers), ["file"])
-    return described.select(*keys, (F.col("record_no") + F.col("earlier")).alias("record_no"), "read_error", *values)
+    return described.selectExpr(*keys, "record_no + earlier AS record_no", "read_error", *values)

@@ -67,7 +67,7 @@ def members_from_listings(listings: DataFrame) -> DataFrame:
     )
     return fields.withColumns(
         {
-            "member_size": F.coalesce(parse_field(F.col("member_size"), "long"), F.lit(0)),
+            "member_size": F.coalesce(F.expr(parse_field("member_size", "long")), F.lit(0)),
             "method": null_if_empty(F.col("method")),
             "member_ext": F.when(F.col("is_dir") == 0, dotted_extension(member_name(F.col("member_path")))),
         }
