@@ -79,7 +79,9 @@ class _StrictTarInfo(tarfile.TarInfo):
 
 def _tar_members(stream: BinaryIO, mode: str) -> Iterator[Member]:
     archive = tarfile.open(fileobj=stream, mode=mode, tarinfo=_StrictTarInfo, encoding="utf-8", errors="replace")
-    for info in archive:
+    while info := archive.next():
+        # ``tarfile`` would keep every header that it has read.
+        archive.members.clear()
         yield Member(
             path=info.name.rstrip("/"),
             size=info.size,

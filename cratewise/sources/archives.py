@@ -6,9 +6,10 @@ ZIP, TAR and gzipped TAR are read directly. For RAR and 7z, see ``sources.listin
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterable, Iterator
+from contextlib import nullcontext
 from functools import partial
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,10 @@ NESTING_SEPARATOR = "!/"
 # An inner archive up to this size is unpacked into memory. A larger one is read in place, which is slower.
 _MAX_BUFFERED_BYTES = 64 << 20
 
+# No member is reported until its archive's list has proved whole. This many wait in memory for that, and any further
+# ones are streamed by a second pass.
+_MAX_HELD_MEMBERS = 100_000
+
 
 def list_archive_members(archives: DataFrame, hash_algo: str | None = None) -> DataFrame:
     """Repeat each archive's row for every member it stores, numbered from 1, with ``listing_status`` ``ok``.
@@ -69,8 +74,8 @@ def hash_members_in_ranges(archives: DataFrame, hash_algo: str) -> DataFrame:
     check_algorithms([hash_algo])
     ranges = in_byte_ranges(archives, is_zip())
 
-    def read(path: str, source: str, start: int, end: int | None) -> list[tuple]:
-        return _list_stream(path, partial(open_source, source), hash_algo, range(start, end or _ANYWHERE.stop))
+    def read(path: str, source: str, start: int, end: int | None) -> Iterable[tuple]:
+        return _member_rows(path, source, hash_algo, range(start, end or _ANYWHERE.stop))
 
     listed = read_each(ranges, read, _MEMBER_ROW, F.col("range_start"), F.col("range_end"))
     listed = materialize(listed.drop("range_start", "range_end"))
@@ -88,8 +93,8 @@ def hash_and_list(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``files`` with ``hash_algo`` and ``hash_value``, and the members of those that ``is_listed`` picks.
 
-    The results are those of ``hash_contents`` and then ``list_archive_members``, but each file is opened once. That
-    halves the reading of a gzipped TAR, which has to be read to its end just to be listed.
+    The results are those of ``hash_contents`` and then ``list_archive_members``, but one pass over a file serves both.
+    That halves the reading of a gzipped TAR, which has to be read to its end just to be listed.
     """
     check_algorithms([hash_algo, member_hash_algo or hash_algo])
     read = partial(_hashed_rows, hash_algo=hash_algo, member_hash_algo=member_hash_algo)
@@ -121,7 +126,7 @@ def _hashed_rows(
         try:
             with open_source(source) as stream:
                 hashing = DigestingReader(stream, hash_algo)
-                members = _list_stream(path, lambda: nullcontext(hashing), member_hash_algo) if is_listed else []
+                members = _member_rows(path, source, member_hash_algo, opened=hashing) if is_listed else []
                 digest = hashing.finish() if status == "file" else None
         except OSError as failure:
             error, members = describe_error(failure), []
@@ -129,26 +134,33 @@ def _hashed_rows(
         yield error, digest, *member
 
 
-def _member_rows(path: str, source: str | bytes, hash_algo: str | None) -> list[tuple]:
-    return _list_stream(path, partial(open_source, source), hash_algo)
-
-
-def _list_stream(
-    path: str, opened: Callable[[], AbstractContextManager], hash_algo: str | None, offsets: range = _ANYWHERE
-) -> list[tuple]:
+def _member_rows(
+    path: str, source: str | bytes, hash_algo: str | None, offsets: range = _ANYWHERE, opened: BinaryIO | None = None
+) -> Iterable[tuple]:
+    """The rows of the members that begin at these ``offsets``. The first pass reads ``opened``, if that is given."""
     read = member_reader(path)
     if read is None:
         return [(0, "unsupported", "This archive format needs an external lister", *_NO_MEMBER)]
+
+    def numbered(stream: BinaryIO) -> Iterator[tuple[int, Member]]:
+        return ((number, _checked(member)) for number, member in enumerate(read(stream), 1) if member.offset in offsets)
+
+    def rows(members: Iterator[tuple[int, Member]]) -> Iterator[tuple]:
+        return ((number, "ok", None, *member[:-2], _member_digest(member, hash_algo)) for number, member in members)
+
+    def further_rows() -> Iterator[tuple]:
+        # An archive that has broken since the first pass fails the task, whose retry then reports the damage.
+        with open_source(source) as stream:
+            yield from rows(islice(numbered(stream), _MAX_HELD_MEMBERS, None))
+
     try:
-        with opened() as stream:
-            return [
-                (number, "ok", None, *_checked(member)[:-2], _member_digest(member, hash_algo))
-                for number, member in enumerate(read(stream), 1)
-                if member.offset in offsets
-            ]
+        with open_source(source) if opened is None else nullcontext(opened) as stream:
+            members = numbered(stream)
+            held, further = list(rows(islice(members, _MAX_HELD_MEMBERS))), sum(1 for _ in members)
     except Exception as error:
         # Damage surfaces as almost any exception of the format readers and their decompressors.
         return [(0, "damaged", describe_error(error), *_NO_MEMBER)]
+    return chain(held, further_rows()) if further else held
 
 
 def _checked(member: Member) -> Member:

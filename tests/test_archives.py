@@ -4,15 +4,17 @@ import hashlib
 import io
 import random
 import tarfile
+import tracemalloc
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from cratewise.queries import files
 from cratewise.schemas import columns
 from cratewise.sources import archives
 from cratewise.sources.archive_formats import Member
-from cratewise.sources.archives import list_archive_members, list_nested_members
+from cratewise.sources.archives import hash_and_list, list_archive_members, list_nested_members
 from cratewise.sources.listings import failed_listings, members_from_listings
 from cratewise.workspace import small_frame
 from tests import brute_force
@@ -50,6 +52,33 @@ def test_an_archive_that_breaks_off_gives_only_one_row(spark):
     assert all(values(listed, "listing_error"))
 
 
+def test_members_beyond_those_that_a_task_holds_give_the_same_rows(spark, monkeypatch):
+    members = [(f"track {number}", b"%d" % number * 300) for number in range(7)]
+    contents = {"/a.zip": zip_bytes(*members), "/b.tgz": tar_bytes(*members, mode="w:gz")}
+    contents |= {f"/{count}.tar": tar_bytes(*members[:count]) for count in (2, 3, 4, 7)}
+    packed = held(spark, contents | {"/cut.tar": contents["/7.tar"][: 5 * 1024 + 100]})
+    expected = list_archive_members(packed, "md5").collect()
+
+    monkeypatch.setattr(archives, "_MAX_HELD_MEMBERS", 3)
+    listed = list_archive_members(packed, "md5")
+    assert_same_rows(listed, expected)
+    assert values(listed.where("full_path = '/cut.tar'"), "listing_status") == ["damaged"]
+    walked = packed.selectExpr("*", "'file' AS status", "string(NULL) AS error")
+    assert_same_rows(hash_and_list(walked, F.lit(True), "sha1", "md5")[1].select(*listed.columns), expected)
+
+
+def test_the_memory_for_listing_a_tar_does_not_grow_with_its_members(monkeypatch):
+    monkeypatch.setattr(archives, "_MAX_HELD_MEMBERS", 100)
+    packed = tar_bytes(*((f"track {number}", b"") for number in range(5000)))
+    tracemalloc.start()
+    try:
+        count = sum(1 for _ in archives._member_rows("/many.tar", packed, None))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == 5000 and peak_bytes < 300_000
+
+
 def test_a_member_that_cannot_be_unpacked_is_listed_without_a_hash(spark):
     packed = zip_bytes(("good", b"sound bytes"), ("bad", b"rotten bytes"), method=0).replace(b"rotten", b"ROTTEN")
     listed = list_archive_members(held(spark, {"/a.zip": packed}), "md5")
