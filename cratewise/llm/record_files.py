@@ -19,6 +19,10 @@ from cratewise.sources.tasks import READ_CHUNK_BYTES, describe_error, open_sourc
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 31
 _MAX_LINE_BYTES = 16 << 20
+_UNREADABLE = (OSError, EOFError, zlib.error)
+
+# A damaged length may span the rest of a huge file. So the end of a longer block is looked at before the block is read.
+_MAX_UNPROBED_BYTES = 32 << 20
 
 
 class RecordStream:
@@ -37,9 +41,11 @@ class RecordStream:
 
     def block(self, length: int, ends_line: bool = True) -> bytes:
         """The next ``length`` bytes. Raise ``ValueError`` and stay put if fewer are left or no line ends there."""
+        complaint = f"The record doesn't have its declared length of {length} bytes"
+        if length > _MAX_UNPROBED_BYTES and not self._has_end(length, ends_line):
+            raise ValueError(complaint)
         chunks = [self._returned.read(length)]
         missing = length - len(chunks[0])
-        # A damaged length may be absurd, so no memory is reserved for it in advance.
         while missing and (chunk := self._stream.read(min(missing, READ_CHUNK_BYTES))):
             chunks.append(chunk)
             missing -= len(chunk)
@@ -47,10 +53,22 @@ class RecordStream:
         if missing or rest_of_line.strip():
             self._returned = io.BytesIO(b"".join([*chunks, rest_of_line, self._returned.read()]))
             self.offset -= len(rest_of_line)
-            raise ValueError(f"The record doesn't have its declared length of {length} bytes")
+            raise ValueError(complaint)
         self.offset += length
         return b"".join(chunks)
 
+    def _has_end(self, length: int, ends_line: bool) -> bool:
+        position = self._stream.tell()
+        try:
+            self._stream.seek(self.offset + length - 1)
+            return bool(self._stream.read(1)) and not (ends_line and self._stream.readline(_MAX_LINE_BYTES).strip())
+        except _UNREADABLE:
+            # After a failed read, only a rewind puts a decompressor back into a known state.
+            self._stream.seek(0)
+            return False
+        finally:
+            self._stream.seek(position)
+
 
 # Takes the stream, a record's first line and the record before it. Raises ``ValueError`` unless a sound record follows.
 Parser = Callable[[RecordStream, bytes, dict], dict]
@@ -84,7 +102,7 @@ def read_records(files: DataFrame, parse: Parser, fields: StructType) -> DataFra
                 stream = RecordStream(gzip.GzipFile(fileobj=stored) if is_packed else stored)
                 for record in _each_record(stream, parse):
                     yield tuple(map(record.get, names))
-        except (OSError, EOFError, zlib.error) as error:
+        except _UNREADABLE as error:
             yield stream.offset, describe_error(error), *(None for _ in fields)
 
     return read_each(files.select("full_path", "content" if "content" in files.columns else "local_path"), read, schema)

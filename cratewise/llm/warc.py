@@ -135,6 +135,24 @@ def read_warc(files: DataFrame) -> DataFrame:
     return records.withColumn("error", F.when(is_altered, "The block doesn't fit its digest").otherwise(F.col("error")))
 
 
+def resolve_revisits(records: DataFrame, carried: Sequence[str] = ("payload",)) -> DataFrame:
+    """Add ``original``: the ``carried`` columns of the record that a revisit ``refers_to``, as a struct.
+
+    That gives deduplicated captures their payloads back. It is NULL for every other record, and for a revisit whose
+    original isn't among the ``records`` or is a revisit too. Every row is returned once, with its other columns; of
+    originals that share an id the least counts. ``records`` is read more than once. Only the ``carried`` columns are
+    joined, and the revisits of one original may make up any share of the rows.
+    """
+    records = records.drop("original")
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits, others = records.where(is_revisit), records.where(~is_revisit)
+    wanted = materialize(revisits.select("refers_to").dropna().distinct())
+    offered = others.select(F.col("record_id").alias("refers_to"), F.struct(*carried).alias("original"))
+    originals = lookup(offered, wanted, ["refers_to"], "left_semi").groupBy("refers_to")
+    resolved = lookup(revisits, originals.agg(F.min("original").alias("original")), ["refers_to"], "left")
+    return resolved.union(others.withColumn("original", F.lit(None)))
+
+
 def _sha256(data: Column) -> Column:
     return F.concat(F.lit("sha256:"), F.sha2(data, 256))
 

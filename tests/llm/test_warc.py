@@ -2,16 +2,28 @@
 
 import gzip
 import hashlib
+import io
 import random
+import tracemalloc
 import uuid
 import zlib
 from email.parser import BytesHeaderParser
 
 import pytest
 
+from cratewise.llm import arc, record_files
 from cratewise.llm.arc import read_arc
 from cratewise.llm.record_files import archive_files
-from cratewise.llm.warc import RECORD, UNKNOWN_DATE, convert_arc, find_revisits, from_arc, read_warc, write_warc
+from cratewise.llm.warc import (
+    RECORD,
+    UNKNOWN_DATE,
+    convert_arc,
+    find_revisits,
+    from_arc,
+    read_warc,
+    resolve_revisits,
+    write_warc,
+)
 from cratewise.schemas import columns
 from cratewise.sources.tree import scan_tree
 from cratewise.workspace import small_frame
@@ -91,6 +103,9 @@ def test_converted_files_hold_every_capture_as_the_standard_has_it(spark, tmp_pa
     for files in (archive_files(spark, tmp_path / "warc"), listing):
         read = read_warc(files).selectExpr("record_id", "record_type", "error", "http_head || payload")
         assert_same_rows(read, expected)
+    resolved = resolve_revisits(read_warc(listing)).where("target_uri IS NOT NULL")
+    restored = resolved.selectExpr("target_uri", "coalesce(original.payload, payload)")
+    assert_same_rows(restored, [(url, payload) for url, (_, payload) in captures.items()])
 
 
 def test_header_lines_are_read_by_the_version_before_them(spark):
@@ -129,6 +144,41 @@ def test_damage_is_reported_once_and_hides_no_later_record(spark, version):
     assert values(rows, "full_path", "url") == expected
 
 
+@pytest.mark.parametrize("storage", ["plain", "gzipped", "cut off"])
+@pytest.mark.parametrize("sound_before", [0, 50])
+@pytest.mark.parametrize("length", [7_000_003, 10**17])
+def test_a_damaged_length_does_not_draw_the_file_into_memory(monkeypatch, storage, sound_before, length):
+    monkeypatch.setattr(record_files, "_MAX_UNPROBED_BYTES", 50_000)
+    sizes = [60_000, *[40_000] * 300, 70_000]
+    sound = [arc_record(1, "http://a/", b"x" * size) for size in sizes]
+    damaged = arc_record(1, "http://x/", b"text", length=length)
+    content = b"".join([*sound[:sound_before], damaged, *sound[sound_before:]])
+    packed = gzip.compress(content) + gzip.compress(sound[0])[:12] * (storage == "cut off")
+    stream = io.BytesIO(content) if storage == "plain" else gzip.GzipFile(fileobj=io.BytesIO(packed))
+    tracemalloc.start()
+    try:
+        records = record_files._each_record(record_files.RecordStream(stream), arc._record)
+        found = [len(next(records).get("payload", b"")) for _ in range(len(sizes) + 1)]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [*sizes[:sound_before], 0, *sizes[sound_before:]]
+    assert peak_bytes < len(content) / 10
+
+
+def test_each_revisit_is_resolved_once_or_not_at_all(spark):
+    originals = [("a", b"2"), ("a", b"1"), (None, b"0")]
+    rows = [{"record_type": "response", "record_id": name, "payload": payload} for name, payload in originals]
+    revisits = {"b": "a", "c": "b", "d": "gone", "e": None}
+    rows += [{"record_type": "revisit", "record_id": name, "refers_to": first} for name, first in revisits.items()] * 2
+    records = with_clashing_columns(records_of(spark, [*rows, {}])).selectExpr("*", "1 AS original")
+    resolved = resolve_revisits(records)
+    assert resolved.columns == records.columns and resolved.count() == len(rows) + 1
+    found = resolved.where("original IS NOT NULL").select("record_id", "original.payload")
+    assert_same_rows(found, [("b", b"1")] * 2)
+    assert resolve_revisits(records_of(spark, [])).isEmpty()
+
+
 def test_the_warc_of_other_writers_is_read_and_checked(spark):
     sound = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n  a:b\r\n"
     sound += b"X: y\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
