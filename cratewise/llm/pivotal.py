@@ -7,6 +7,10 @@ one whose prefix ends first has a pivot in the other's prefix, at most one place
 There are only a few thousand bigrams, so their lists would grow with the vocabulary and the join with its square. The
 join therefore also aligns the two words around the gram. The edit lies in the near or the far half of the text on one
 side of it, which fixes the gram's position and leaves the other three stretches equal.
+
+Words that differ only inside one stretch, such as generated names, would still all meet. A probe finds the alignments
+that many words have, and for those the stretch is narrowed to each of its code points in turn. Words that meet there
+are all but equal. Narrowing loses no pair, so the probe changes the work and never the result.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.llm.arrays import RollingHash, bounds_of, mix, owners, ranges
+from cratewise.llm.arrays import HashIndex, RollingHash, bounds_of, mix, owners, ranges
 from cratewise.llm.frames import Shared, shuffle_tasks
 from cratewise.llm.texts import in_blocks, utf8
 from cratewise.workspace import materialize
@@ -36,6 +40,12 @@ _CODE_POINT_BITS = 21
 _KEY = ["gram", "position", "alignment"]
 _ENTRY = "word string, prefix_end long, gram long, position long, alignment long"
 
+# One word in ``_PROBE_STEP`` is probed, and a key of the join is crowded if ``_CROWDED_HITS`` of those have it. The
+# most crowded ones are broadcast.
+_PROBE_STEP = 16
+_CROWDED_HITS = 4
+_MAX_CROWDED = 200_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -55,8 +65,9 @@ def candidate_pairs(words: DataFrame) -> DataFrame:
     words = materialize(long_enough.repartition(shuffle_tasks(words), "word").distinct())
     counted = words.mapInArrow(_count_grams, "slot long, count long").groupBy("slot").sum("count").toArrow()
     frequencies = Shared(words.sparkSession, np.bincount(*(column.to_numpy() for column in counted.columns), _SLOTS))
-    pivots = words.mapInArrow(partial(_entries, frequencies, True), _ENTRY)
-    prefixes = words.mapInArrow(partial(_entries, frequencies, False), _ENTRY).toDF("other", "other_end", *_KEY)
+    entries = partial(_entries, frequencies, _crowded_alignments(words, frequencies))
+    pivots = words.mapInArrow(partial(entries, True), _ENTRY)
+    prefixes = words.mapInArrow(partial(entries, False), _ENTRY).toDF("other", "other_end", *_KEY)
     met = pivots.join(prefixes.hint("merge"), _KEY).where("prefix_end <= other_end AND word != other")
     return met.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"))
 
@@ -105,7 +116,17 @@ def _count_grams(batches: Batches) -> Batches:
     yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def _entries(frequencies: Shared, of_pivots: bool, batches: Batches) -> Batches:
+def _crowded_alignments(words: DataFrame, frequencies: Shared) -> Shared:
+    def shared(alignments: np.ndarray) -> Shared:
+        return Shared(words.sparkSession, HashIndex(np.unique(alignments).view(np.uint64)))
+
+    probed = words.where(F.xxhash64("word") % _PROBE_STEP == 0)
+    entries = probed.mapInArrow(partial(_entries, frequencies, shared(np.empty(0, np.int64)), False), _ENTRY)
+    crowded = entries.groupBy(*_KEY).count().where(F.col("count") >= _CROWDED_HITS)
+    return shared(crowded.orderBy(F.desc("count"), *_KEY).limit(_MAX_CROWDED).toArrow()["alignment"].to_numpy())
+
+
+def _entries(frequencies: Shared, crowded: Shared, of_pivots: bool, batches: Batches) -> Batches:
     """The join's rows for the pivots of each word, or for its prefix."""
     slot_ranks = np.argsort(np.argsort(frequencies.value, kind="stable"))
     for words in _blocks(batches):
@@ -123,28 +144,40 @@ def _entries(frequencies: Shared, of_pivots: bool, batches: Batches) -> Batches:
             # An edit makes up to two new grams, which can push a repeat of the prefix's last gram that far beyond it.
             chosen = ordered[(position < PREFIX + GRAM) & (rarity[ordered] <= prefix_end[word])]
         growths = (-1, 0, 1) if of_pivots else (0,)
-        for fits, place, alignment in _alignments(spellings, word[chosen], position[chosen], growths):
+        for fits, place, alignment in _alignments(spellings, word[chosen], position[chosen], growths, crowded.value):
             own = word[chosen[fits]]
             columns = [words.take(own), prefix_end[own], grams[chosen[fits]], place, alignment]
             yield pa.record_batch(columns, names=["word", "prefix_end", *_KEY])
 
 
 def _alignments(
-    spellings: _Spellings, word: np.ndarray, position: np.ndarray, growths: tuple[int, ...]
+    spellings: _Spellings, word: np.ndarray, position: np.ndarray, growths: tuple[int, ...], crowded: HashIndex
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each way to match grams in a word that is longer by one of ``growths`` and edited in one of four stretches.
 
     A way is the grams that it fits, their positions in that other word, and a hash of all that the edit leaves alone.
     """
     hashes, start, own_length = RollingHash(mix(spellings.points)), spellings.starts[word], spellings.lengths[word]
+
+    def outside(fits: np.ndarray, length: np.ndarray, head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+        first, after = start[fits], (start + own_length)[fits]
+        return mix(hashes.of(first, head) + mix(length[fits])) + hashes.of(after - np.maximum(tail, 1), tail)
+
+    def way(fits: np.ndarray, length: np.ndarray, head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept = outside(fits, length, head, tail)
+        busy, _ = crowded.find(kept)
+        widths = (length[fits] - head - tail)[busy]
+        narrowed, edit = np.repeat(fits[busy], widths), ranges(head[busy], widths)
+        around_edit = outside(narrowed, length, edit, length[narrowed] - edit - 1)
+        return np.append(np.delete(fits, busy), narrowed), np.append(np.delete(kept, busy), around_edit)
+
     for growth in growths:
         length, shifted = own_length + growth, position + growth
         for place, begin, end in ((shifted, np.zeros_like(length), shifted), (position, position + GRAM, length)):
             middle = (begin + end) // 2
             for head, tail, exists in ((begin, length - middle, middle > begin), (middle, length - end, end >= begin)):
-                fits = exists & (head + tail < np.maximum(length, own_length))
-                head, tail, first, after = head[fits], tail[fits], start[fits], (start + own_length)[fits]
-                kept = mix(hashes.of(first, head) + mix(length[fits])) + hashes.of(after - np.maximum(tail, 1), tail)
+                fits = np.flatnonzero(exists & (head + tail < np.maximum(length, own_length)))
+                fits, kept = way(fits, length, head[fits], tail[fits])
                 yield fits, place[fits], kept.view(np.int64)
 
 

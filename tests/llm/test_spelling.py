@@ -7,6 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from cratewise.llm import pivotal
 from cratewise.llm.pivotal import candidate_pairs, cheapest_disjoint, near_words
 from cratewise.llm.spelling import group_variants, letter_runs
 from cratewise.schemas import columns
@@ -81,6 +82,24 @@ def test_words_that_share_their_grams_and_their_start_are_not_all_compared(spark
     assert candidate_pairs(table_of(spark, words)).count() < 2 * len(words)
 
 
+def test_words_that_differ_only_in_one_stretch_are_not_all_compared(spark):
+    rng = random.Random(3)
+    words = {"xyzq" + "a" * 18 + "".join(rng.choices("ab", k=rng.randint(13, 15))) for _ in range(3000)}
+    expected = [(word, other) for word, others in neighbours(words).items() for other in others if word < other]
+    assert_same_rows(near_words(table_of(spark, words)), expected)
+    assert candidate_pairs(table_of(spark, words)).count() < 20 * len(expected)
+
+
+@pytest.mark.parametrize("hits", [1, 3])
+def test_narrowing_all_or_some_stretches_loses_no_pair(spark, monkeypatch, hits):
+    monkeypatch.setattr(pivotal, "_PROBE_STEP", 1)
+    monkeypatch.setattr(pivotal, "_CROWDED_HITS", hits)
+    rng = random.Random(hits)
+    words = {"".join(rng.choices(rng.choice(["ab", "aé😀"]), k=rng.randint(4, 10))) for _ in range(5000)}
+    expected = [(word, other) for word, others in neighbours(words).items() for other in others if word < other]
+    assert_same_rows(near_words(table_of(spark, words)), expected)
+
+
 def test_odd_rows_ties_and_very_long_words(spark):
     long = "ab" * 100_000
     texts = [*ODD_TEXTS, "Hallo,HELLO;hullo " * 3, (9, "hallo hullo " * 2), (9, "hallo hullo " * 2), "ÉCLAT éclat " * 3]
