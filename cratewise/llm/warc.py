@@ -153,6 +153,36 @@ def resolve_revisits(records: DataFrame, carried: Sequence[str] = ("payload",))
     return resolved.union(others.withColumn("original", F.lit(None)))
 
 
+def audit_conversion(arc_files: DataFrame, warc_files: DataFrame) -> DataFrame:
+    """Whether each ARC record can be restored from the WARC files, to be asked before a legacy crawl is given up.
+
+    Each ``full_path`` and ``offset`` gets one row, with its ``record_id`` and a ``verdict``. It is ``restorable`` if a
+    WARC record has that id and the same date, address, media type, HTTP headers and payload, its own or that of the
+    record it revisits. Otherwise it is ``altered``, ``dangling`` for a revisit whose original is gone, or ``missing``.
+    A stretch of damage in an ARC file is ``unreadable``. Of several records with one id, the best counts.
+
+    The ARC files need the paths that they were converted under, which are part of the ids. WARC records of other
+    origin are ignored, and odd files are treated as in ``read_arc``. Both sides are read once. No declared digest is
+    trusted: the stored bytes are hashed, and only those hashes are shuffled.
+    """
+
+    def digested(records: DataFrame, *kept: str) -> DataFrame:
+        fields = (F.trim(name).alias(name) for name in ("date", "target_uri", "ip_address", "content_type"))
+        capture = F.xxhash64(F.to_json(F.struct(*fields)), "http_head").alias("capture")
+        return materialize(records.select(*kept, capture, F.unhex(F.sha2("payload", 256)).alias("payload")))
+
+    stored = digested(read_warc(warc_files).dropna(subset="record_id"), "record_id", "record_type", "refers_to")
+    restored = resolve_revisits(stored).selectExpr(
+        "record_id", "capture AS new_capture", "IF(record_type = 'revisit', original.payload, payload) AS new_payload"
+    )
+    expected = digested(from_arc(read_arc(arc_files)), "full_path", "offset", "record_id")
+    verdict = """CASE WHEN record_id IS NULL THEN 'unreadable' WHEN count(new_capture) = 0 THEN 'missing'
+        WHEN any(capture = new_capture AND payload = new_payload) THEN 'restorable'
+        WHEN count(new_payload) = 0 THEN 'dangling' ELSE 'altered' END AS verdict"""
+    compared = lookup(expected, restored, ["record_id"], "left")
+    return compared.groupBy("full_path", "offset", "record_id").agg(F.expr(verdict))
+
+
 def _sha256(data: Column) -> Column:
     return F.concat(F.lit("sha256:"), F.sha2(data, 256))
 

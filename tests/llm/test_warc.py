@@ -17,6 +17,7 @@ from cratewise.llm.record_files import archive_files
 from cratewise.llm.warc import (
     RECORD,
     UNKNOWN_DATE,
+    audit_conversion,
     convert_arc,
     find_revisits,
     from_arc,
@@ -108,6 +109,28 @@ def test_converted_files_hold_every_capture_as_the_standard_has_it(spark, tmp_pa
     assert_same_rows(restored, [(url, payload) for url, (_, payload) in captures.items()])
 
 
+def test_an_audit_names_each_capture_that_cannot_be_restored(spark, tmp_path):
+    payloads = {"a1": b"A", "a2": b"A", "b1": b"B", "b2": b"B", "c1": b"C", "c2": b"C", "d1": b"D", "e1": b""}
+    captures = [
+        arc_record(1, f"http://{name}/", HEAD + payload * 200, f"1999010{name[1]}", "text/html ")
+        for name, payload in payloads.items()
+    ]
+    crawl = files_of(spark, b"".join([version_block(1), *captures, b"junk\n"]), None)
+    convert_arc(crawl, tmp_path / "warc")
+    sound = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "warc").glob("*.warc.gz"))
+    kept = [record for record in sound.split(b"WARC/1.1") if b"WARC-Target-URI: http://c1/" not in record]
+    spoiled = b"WARC/1.1".join(kept).replace(b"B" * 200, b"?" * 200).replace(b"http://d1/", b"http://dd/")
+
+    def verdicts(*contents):
+        audit = audit_conversion(with_clashing_columns(crawl.union(crawl)), files_of(spark, *contents))
+        return [verdict for _, verdict in values(audit, "offset", "verdict")]
+
+    lost = ["altered", "altered", "missing", "dangling", "altered"]
+    assert verdicts(spoiled) == [*["restorable"] * 3, *lost, "restorable", "unreadable"]
+    assert verdicts(sound, sound) == [*["restorable"] * 9, "unreadable"]
+    assert verdicts() == [*["missing"] * 9, "unreadable"]
+
+
 def test_header_lines_are_read_by_the_version_before_them(spark):
     second = b"http://b.example/ 192.0.2.8 20010203040506 text/html 302 abc123 http://c.example/ 77 x.arc 2\nhi\n"
     counted_blank_line = b"filedesc://x.arc 0.0.0.0 20010203040506 text/plain 200 - - 0 x.arc 12\n2 0 Test\nU\n\n"
