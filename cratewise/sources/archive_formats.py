@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
+from cratewise.sources.zip_directory import ZipDirectory
+
 READABLE_EXTENSIONS = ("zip", "tar", "tgz", "tar.gz")
 
 _ZIP_METHODS = {zipfile.ZIP_STORED: "Store", zipfile.ZIP_DEFLATED: "Deflate"}
@@ -24,7 +26,6 @@ class Member(NamedTuple):
     is_encrypted: int
     method: str | None
     open: Callable[[], BinaryIO]
-    offset: int = 0
 
 
 def member_reader(path: str) -> Callable[[BinaryIO], Iterator[Member]] | None:
@@ -41,7 +42,14 @@ def member_reader(path: str) -> Callable[[BinaryIO], Iterator[Member]] | None:
 
 
 def _zip_members(stream: BinaryIO) -> Iterator[Member]:
-    archive = zipfile.ZipFile(stream)
+    directory = ZipDirectory(stream)
+    for page in directory.pages():
+        yield from page_members(directory, page)
+
+
+def page_members(directory: ZipDirectory, page: range) -> Iterator[Member]:
+    """The members on one page of a ZIP's directory."""
+    archive = directory.open(page)
     for info in archive.infolist():
         name = _zip_name(info)
         yield Member(
@@ -52,7 +60,6 @@ def _zip_members(stream: BinaryIO) -> Iterator[Member]:
             is_encrypted=info.flag_bits & _ZIP_ENCRYPTED_BIT,
             method=_ZIP_METHODS.get(info.compress_type, "Other"),
             open=partial(archive.open, info),
-            offset=max(info.header_offset, 0),
         )
 
 

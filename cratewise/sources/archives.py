@@ -6,6 +6,7 @@ ZIP, TAR and gzipped TAR are read directly. For RAR and 7z, see ``sources.listin
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import nullcontext
 from functools import partial
@@ -19,13 +20,14 @@ from pyspark.sql.types import StructType
 from cratewise.algorithms.skew import lookup
 from cratewise.functions.paths import file_name, has_extension
 from cratewise.schemas import columns
-from cratewise.sources.archive_formats import Member, member_reader
+from cratewise.sources.archive_formats import READABLE_EXTENSIONS, Member, member_reader, page_members
 from cratewise.sources.digests import DigestingReader, check_algorithms, digest_stream
 from cratewise.sources.tasks import describe_error, open_source, read_each
-from cratewise.sources.tree import in_byte_ranges
+from cratewise.sources.tree import range_bytes, spread_by_bytes
+from cratewise.sources.zip_directory import ZipDirectory
 from cratewise.workspace import materialize
 
-_MEMBER_ROW = columns(
+MEMBER_ROW = columns(
     member_no="int",
     listing_status="string",
     listing_error="string",
@@ -37,12 +39,15 @@ _MEMBER_ROW = columns(
     method="string",
     member_hash="string",
 )
-_ANYWHERE = range(1 << 65)
 _NO_MEMBER = (None,) * 7
-_NO_LISTING = (None,) * len(_MEMBER_ROW)
-_HASHED_ROW = StructType([*columns(read_error="string", hash_value="string"), *_MEMBER_ROW])
+_NO_LISTING = (None,) * len(MEMBER_ROW)
+_HASHED_ROW = StructType([*columns(read_error="string", hash_value="string"), *MEMBER_ROW])
 _NESTED_ROW = columns(inner_path="string", nesting_level="int", member_size="long", opened="int")
 
+# A run of a ZIP's members: their page of the directory, how many on it are ``skipped``, the first one's number in the
+# archive, and how many there are, with how many bytes. It is all NULL for an archive that one task reads.
+_RUN = columns(page_start="long", page_stop="long", skipped="int", first_no="int", members="int", run_bytes="long")
+
 # What stands between the member paths of successive nesting levels.
 NESTING_SEPARATOR = "!/"
 
@@ -62,23 +67,27 @@ def list_archive_members(archives: DataFrame, hash_algo: str | None = None) -> D
     ``member_hash`` is the digest of each file's unpacked bytes, or NULL if they can't be unpacked.
     """
     check_algorithms([hash_algo] if hash_algo else [])
-    return read_each(archives, partial(_member_rows, hash_algo=hash_algo), _MEMBER_ROW)
+    return read_each(archives, partial(_member_rows, hash_algo=hash_algo), MEMBER_ROW)
 
 
 def hash_members_in_ranges(archives: DataFrame, hash_algo: str) -> DataFrame:
     """The rows of ``list_archive_members`` for a walk's archives, with a large ZIP unpacked by many tasks.
 
-    Each task reads the ZIP's directory and takes the members that begin in its own range of the file. A TAR has no
-    directory and can only be read from its start, so it stays in one task.
+    Its directory is streamed once and cut into runs of members that unpack to about ``range_bytes``. A task then
+    reads only its own run and that run's page of the directory. A TAR has no directory and can only be read from its
+    start, so it stays in one task.
     """
     check_algorithms([hash_algo])
-    ranges = in_byte_ranges(archives, is_zip())
-
-    def read(path: str, source: str, start: int, end: int | None) -> Iterable[tuple]:
-        return _member_rows(path, source, hash_algo, range(start, end or _ANYWHERE.stop))
-
-    listed = read_each(ranges, read, _MEMBER_ROW, F.col("range_start"), F.col("range_end"))
-    listed = materialize(listed.drop("range_start", "range_end"))
+    step = range_bytes(archives.sparkSession)
+    is_split = F.coalesce(is_zip() & (F.col("size_bytes") > step), F.lit(False))
+    if archives.where(is_split).isEmpty():
+        return materialize(list_archive_members(spread_by_bytes(archives), hash_algo))
+    runs = materialize(read_each(spread_by_bytes(archives.where(is_split)), partial(_zip_runs, step=step), _RUN))
+    runs = runs.unionByName(archives.where(~is_split), allowMissingColumns=True)
+    # A directory may claim any size for a member, which mustn't decide the number of tasks.
+    dealt = spread_by_bytes(runs.withColumn("run_bytes", F.least("run_bytes", "size_bytes")), "run_bytes")
+    listed = read_each(dealt, partial(_run_rows, hash_algo), MEMBER_ROW, *map(F.col, _RUN.names))
+    listed = materialize(listed.drop(*_RUN.names))
     # If any task can't list an archive, it is reported once and none of its members count.
     failed = materialize(listed.where("member_no = 0").dropDuplicates(archives.columns))
     return lookup(listed, failed.select("local_path"), ["local_path"], "left_anti").union(failed)
@@ -88,6 +97,12 @@ def is_zip() -> Column:
     return has_extension(file_name(F.col("full_path")), ["zip"])
 
 
+def archive_format() -> Column:
+    """The extension that decides how a ``full_path`` is listed, or an empty text if it can't be."""
+    extensions = "|".join(map(re.escape, READABLE_EXTENSIONS))
+    return F.regexp_extract(F.lower("full_path"), rf"[^/]\.({extensions})\z", 1)
+
+
 def hash_and_list(
     files: DataFrame, is_listed: Column, hash_algo: str, member_hash_algo: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +120,7 @@ def hash_and_list(
     }
     rows = materialize(read_each(files, read, _HASHED_ROW, F.col("status"), is_listed))
     rows = rows.withColumns(outcome).drop("read_error")
-    return rows.where("member_no IS NULL").drop(*_MEMBER_ROW.names), rows.where("member_no IS NOT NULL")
+    return rows.where("member_no IS NULL").drop(*MEMBER_ROW.names), rows.where("member_no IS NOT NULL")
 
 
 def list_nested_members(archives: DataFrame) -> DataFrame:
@@ -130,39 +145,73 @@ def _hashed_rows(
                 digest = hashing.finish() if status == "file" else None
         except OSError as failure:
             error, members = describe_error(failure), []
-    for member in (_NO_LISTING, *members):
+    for member in chain([_NO_LISTING], members):
         yield error, digest, *member
 
 
 def _member_rows(
-    path: str, source: str | bytes, hash_algo: str | None, offsets: range = _ANYWHERE, opened: BinaryIO | None = None
+    path: str, source: str | bytes, hash_algo: str | None, opened: BinaryIO | None = None
 ) -> Iterable[tuple]:
-    """The rows of the members that begin at these ``offsets``. The first pass reads ``opened``, if that is given."""
+    """The rows of all members. The first pass reads ``opened``, if that is given."""
     read = member_reader(path)
     if read is None:
         return [(0, "unsupported", "This archive format needs an external lister", *_NO_MEMBER)]
 
-    def numbered(stream: BinaryIO) -> Iterator[tuple[int, Member]]:
-        return ((number, _checked(member)) for number, member in enumerate(read(stream), 1) if member.offset in offsets)
-
-    def rows(members: Iterator[tuple[int, Member]]) -> Iterator[tuple]:
-        return ((number, "ok", None, *member[:-2], _member_digest(member, hash_algo)) for number, member in members)
-
     def further_rows() -> Iterator[tuple]:
         # An archive that has broken since the first pass fails the task, whose retry then reports the damage.
         with open_source(source) as stream:
-            yield from rows(islice(numbered(stream), _MAX_HELD_MEMBERS, None))
+            members = islice(map(_checked, read(stream)), _MAX_HELD_MEMBERS, None)
+            yield from _listed(members, _MAX_HELD_MEMBERS + 1, hash_algo)
 
     try:
         with open_source(source) if opened is None else nullcontext(opened) as stream:
-            members = numbered(stream)
-            held, further = list(rows(islice(members, _MAX_HELD_MEMBERS))), sum(1 for _ in members)
+            members = map(_checked, read(stream))
+            held, further = list(_listed(islice(members, _MAX_HELD_MEMBERS), 1, hash_algo)), sum(1 for _ in members)
     except Exception as error:
         # Damage surfaces as almost any exception of the format readers and their decompressors.
-        return [(0, "damaged", describe_error(error), *_NO_MEMBER)]
+        return [_damaged(error)]
     return chain(held, further_rows()) if further else held
 
 
+def _zip_runs(_: str, source: str | bytes, step: int) -> list[tuple]:
+    """The runs of a ZIP. One whose directory can't be read is left whole, for its task to report."""
+    runs, earlier = [], 0
+    try:
+        with open_source(source) as stream:
+            directory = ZipDirectory(stream)
+            for page in directory.pages():
+                sizes, first, held = [_checked(member).size for member in page_members(directory, page)], 0, 0
+                for stop, size in enumerate(sizes, 1):
+                    if (held := held + size) >= step or stop == len(sizes):
+                        runs.append((page.start, page.stop, first, earlier + first + 1, stop - first, min(held, 2**62)))
+                        first, held = stop, 0
+                earlier += len(sizes)
+    except Exception:
+        return [(None,) * len(_RUN)]
+    return runs
+
+
+def _run_rows(hash_algo: str, path: str, source: str | bytes, *run: int | None) -> Iterable[tuple]:
+    page_start, page_stop, skipped, first_no, count, _ = run
+    if count is None:
+        return _member_rows(path, source, hash_algo)
+    try:
+        with open_source(source) as stream:
+            members = page_members(ZipDirectory(stream), range(page_start, page_stop))
+            return list(_listed(map(_checked, islice(members, skipped, skipped + count)), first_no, hash_algo))
+    except Exception as error:
+        return [_damaged(error)]
+
+
+def _listed(members: Iterable[Member], first_no: int, hash_algo: str | None) -> Iterator[tuple]:
+    for number, member in enumerate(members, first_no):
+        yield number, "ok", None, *member[:-1], _member_digest(member, hash_algo)
+
+
+def _damaged(error: Exception) -> tuple:
+    return 0, "damaged", describe_error(error), *_NO_MEMBER
+
+
 def _checked(member: Member) -> Member:
     if not 0 <= member.size < 1 << 63:
         raise ValueError(f"impossible member size {member.size}")
@@ -196,7 +245,7 @@ def _nested_rows(path: str, source: str | bytes) -> Iterator[tuple]:
     with outermost:
         size = outermost.seek(0, io.SEEK_END)
         outermost.seek(0)
-        levels = [_Level(outermost, size, "", iter(_files_in(path, outermost) or []))]
+        levels = [_Level(outermost, size, "", _files_in(path, outermost) or iter([]))]
         while levels:
             if (member := next(levels[-1].remaining, None)) is None:
                 levels.pop()
@@ -204,16 +253,25 @@ def _nested_rows(path: str, source: str | bytes) -> Iterator[tuple]:
             inner_path, inner = levels[-1].prefix + member.path, _open_inner(member, levels)
             files = None if inner is None else _files_in(member.path, inner)
             yield inner_path, len(levels), member.size, int(files is not None)
-            if files:
-                levels.append(_Level(inner, member.size, inner_path + NESTING_SEPARATOR, iter(files)))
+            if files is not None:
+                levels.append(_Level(inner, member.size, inner_path + NESTING_SEPARATOR, files))
 
 
-def _files_in(path: str, stream: BinaryIO) -> list[Member] | None:
-    read = member_reader(path)
+def _files_in(path: str, stream: BinaryIO) -> Iterator[Member] | None:
+    """The files of an archive whose list is whole. If they are too many to hold, it is listed a second time."""
+    if (read := member_reader(path)) is None:
+        return None
+
+    def files() -> Iterator[Member]:
+        stream.seek(0)
+        yield from (_checked(member) for member in read(stream) if not member.is_dir)
+
     try:
-        return read and [_checked(member) for member in read(stream) if not member.is_dir]
+        members = files()
+        held, further = list(islice(members, _MAX_HELD_MEMBERS)), sum(1 for _ in members)
     except Exception:
         return None
+    return files() if further else iter(held)
 
 
 def _open_inner(member: Member, enclosing: list[_Level]) -> BinaryIO | None:

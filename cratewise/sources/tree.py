@@ -18,7 +18,7 @@ from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyarrow.fs import FileInfo
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.functions.catalog import is_file, total
@@ -143,13 +143,13 @@ def range_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
 
 
-def in_byte_ranges(files: DataFrame, is_split: Column | bool = True) -> DataFrame:
+def in_byte_ranges(files: DataFrame) -> DataFrame:
     """Deal files out like ``spread_by_bytes``, a large one as a row for each ``range_start`` and ``range_end``.
 
-    The last range of a file has no end. Only the files that ``is_split`` picks get more than one.
+    The last range of a file has no end.
     """
     step = range_bytes(files.sparkSession)
-    last_start = F.when(F.lit(is_split), F.expr(f"greatest(size_bytes - 1, 0) DIV {step} * {step}")).otherwise(0)
+    last_start = F.expr(f"greatest(size_bytes - 1, 0) DIV {step} * {step}")
     start = F.col("range_start")
     ranges = files.withColumn("range_start", F.explode(F.sequence(F.lit(0).cast("long"), last_start, F.lit(step))))
     ranges = ranges.withColumn("range_end", F.when(start < last_start, start + step))
