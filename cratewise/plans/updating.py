@@ -2,7 +2,8 @@
 
 A plan's commit also notes which files its input tables had. Whatever jobs have changed them since, only the files that
 were rewritten or added are compared, and of those only the folders whose digests differ. The hashes of the changed
-entries name the groups that are planned again. The other groups are copied as they are, and never shuffled.
+entries name the groups that are planned again. Only the plan's files that hold such a group are rewritten, and the
+other groups in them are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from cratewise.functions.catalog import FILE, FOLDER, has_hash
 from cratewise.operators.planning import is_approved
 from cratewise.plans.cleanup import CleanupPolicy, belongs_to_plan, on_disk
 from cratewise.sources.catalog import PLAN_INPUTS, Catalog, plan_snapshots
-from cratewise.sources.store import Export, Replace, unshared_rows
+from cratewise.sources.store import Export, Merge, Replace, unshared_rows
 from cratewise.workspace import concurrently, materialize, scratch_scope
 
 _MEMBER = ["hash_value", "entry_id"]
@@ -56,17 +57,17 @@ def update_plan(catalog: Catalog, policy: CleanupPolicy = CleanupPolicy()) -> Da
             entries = materialize(split_by_keys(catalog.entries, hashes)[0])
             return materialize(on_disk(catalog, unapproved.plan(entries, catalog.libraries)))
 
-        earlier, unaffected = split_by_keys(plan, hashes)
+        earlier, _ = split_by_keys(plan, hashes)
         steps = [plan_afresh, lambda: materialize(earlier), lambda: plan.agg(F.max("id")).first()[0] or 0]
         fresh, earlier, last_id = concurrently(catalog.spark, steps)
         staged = catalog.stage("changed_groups", changed_groups(earlier, fresh, changed))
         groups = staged.read(catalog.spark)
 
         added = assign_ids(lookup(fresh, groups, ["hash_value"], "left_semi").drop("id"), start=last_id + 1)
-        kept = unaffected.union(lookup(earlier, groups, ["hash_value"], "left_anti"))
+        replanned = Merge("delete_plan", add=added, drop=groups.select("hash_value"), sieved=True)
         dropped = lookup(earlier, groups, ["hash_value"])
         withdrawn = dropped.where(is_approved()).select(*_WITHDRAWN)
-        changes = [staged, Replace("delete_plan", kept.unionByName(added)), Export("withdrawn_approvals", withdrawn)]
+        changes = [staged, replanned, Export("withdrawn_approvals", withdrawn)]
         if belongs_to_plan(catalog, "decisions"):
             changes.append(_spend_approvals(catalog, dropped.select("entry_id").union(added.select("entry_id"))))
         catalog.commit(*changes, *plan_snapshots(), marks={"plan_ranking": policy.ranking_digest()})

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratewise.algorithms.reconciliation import split_by_keys
 from cratewise.algorithms.skew import lookup
 from cratewise.schemas import conform
 from cratewise.sources.csv_files import read_index_csv, write_index_csv
@@ -221,12 +222,14 @@ class Merge:
     """Drop the rows that equal a row of ``drop`` in all its columns, then append ``add``.
 
     Only files that hold a dropped row are rewritten, so a small change to a large table stays cheap. A missing
-    table is created with the schema of ``add``.
+    table is created with the schema of ``add``. If ``sieved``, the rows that stay aren't shuffled even where ``drop``,
+    which must then be a stored table, is too large to broadcast.
     """
 
     table: str
     add: DataFrame | None = None
     drop: DataFrame | None = None
+    sieved: bool = False
 
     def write(self, store: Store) -> StoredTable:
         if self.table not in store and self.add is not None:
@@ -239,18 +242,23 @@ class Merge:
             return stored
         rows = _read_parquet(store.spark, touched, stored.schema)
         if touched:
-            rows = lookup(rows, self.drop, self.drop.columns, "left_anti")
+            _, rows = self._split_rows(rows)
         if self.add is not None:
             rows = rows.unionByName(conform(self.add, stored.schema))
         written = Replace(self.table, rows).write(store)
         return Attach(self.table, untouched + written.paths, stored.schema).write(store)
 
+    def _split_rows(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if self.sieved:
+            return split_by_keys(rows, self.drop)
+        return tuple(lookup(rows, self.drop, self.drop.columns, how) for how in ("left_semi", "left_anti"))
+
     def _split_files(self, store: Store) -> tuple[list[str], list[str]]:
         paths = store.tables[self.table].paths
         if self.drop is None or not paths:
             return [], paths
         rows, keys = store.read(self.table), self.drop.columns
-        hits = lookup(rows.select(*keys, "_metadata.file_path"), self.drop, keys, "left_semi")
+        hits, _ = self._split_rows(rows.select(*keys, "_metadata.file_path"))
         touched = {_path_of(hit.file_path) for hit in hits.select("file_path").distinct().collect()}
         if not touched:
             return [], paths

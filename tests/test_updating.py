@@ -142,6 +142,15 @@ def test_an_update_shuffles_no_untouched_group(spark, large_catalog):
     assert_equals_a_rebuild(large_catalog)
 
 
+def test_an_update_rewrites_only_the_files_of_changed_groups(spark, large_catalog):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        before = set(cleanup.rebuild_plan(large_catalog, POLICY).inputFiles())
+    large_catalog.commit(Merge("file_entries", drop=spark.range(1, 2)))
+    after = set(updating.update_plan(large_catalog, POLICY).inputFiles())
+    assert len(before) >= 8 and len(before - after) == 1
+    assert_equals_a_rebuild(large_catalog)
+
+
 def test_a_rescan_shuffles_only_the_folders_that_differ(spark, large_catalog):
     entries, libraries = large_catalog.entries, large_catalog.libraries.selectExpr("id AS library_id").hint("broadcast")
     changes = {
