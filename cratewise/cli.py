@@ -16,6 +16,7 @@ from cratewise.operators.approvals import ApprovalRule
 from cratewise.operators.duplicates import duplicate_savings, top_duplicate_groups
 from cratewise.operators.hard_links import first_names
 from cratewise.operators.integrity import CatalogError, catalog_overview
+from cratewise.operators.linking import DEFAULT_MAX_LINKS
 from cratewise.operators.planning import approved_totals
 from cratewise.operators.preferences import Preference
 from cratewise.plans import (
@@ -29,6 +30,7 @@ from cratewise.plans import (
     refreshing,
     restoring,
     scanning,
+    unpacking,
     updating,
 )
 from cratewise.plans.cleanup import CleanupPolicy
@@ -86,6 +88,20 @@ def _hash(spark: SparkSession, args: Arguments) -> DataFrame:
     return _totals(store.read("file_hashes"), "status", "run_no")
 
 
+def _hash_members(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Hash the files inside all archives in stored portions. The same command continues a stopped run."""
+    portion = args.portion_bytes, args.mount, args.max_portions
+    store = unpacking.hash_members_in_portions(spark, args.roots, args.output, args.hash, *portion)
+    return _totals(store.read("listed_archives"), "is_sound")
+
+
+def _link_plan(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the copies that can become hard links, which frees their space and keeps every path."""
+    store, files = Store(spark, args.output), scan_tree(spark, args.roots, args.mount)
+    scanning.plan_links(store, files, args.hash, args.max_links, args.min_size)
+    return store.read("link_savings")
+
+
 def _shared_bytes(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find files of any type whose bytes largely recur in another file."""
     store, files = Store(spark, args.output), scan_tree(spark, args.roots, args.mount)
@@ -296,7 +312,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add_scan(name: str, job: Callable, default_hash: str | None = None) -> argparse.ArgumentParser:
         command = with_scan_options(add_walk(name, job), default_hash)
-        command.add_argument("--portion-bytes", type=int, help="store the hashes after this many bytes, to resume from")
+        command.add_argument("--portion-bytes", type=int, help="store what was read after this many bytes, to resume")
         return command
 
     def add_catalog(name: str, job: Callable) -> argparse.ArgumentParser:
@@ -311,8 +327,13 @@ def build_parser() -> argparse.ArgumentParser:
     add_scan("resume", _resume).add_argument("--earlier", required=True, help="the earlier flat index")
 
     hashes, shared = add_walk("hash", _hash), add_walk("shared-bytes", _shared_bytes)
-    hashes.add_argument("--hash", default="sha256", help="md5, sha1, sha256 or another hashlib algorithm")
-    hashes.add_argument("--max-portions", type=int, help="end this run after so many portions")
+    members, links = add_walk("hash-members", _hash_members), add_walk("link-plan", _link_plan)
+    for command in (hashes, members, links):
+        command.add_argument("--hash", default="sha256", help="md5, sha1, sha256 or another hashlib algorithm")
+    for command in (hashes, members):
+        command.add_argument("--max-portions", type=int, help="end this run after so many portions")
+    links.add_argument("--max-links", type=int, default=DEFAULT_MAX_LINKS, help="the most names that a file may have")
+    links.add_argument("--min-size", type=int, default=1, help="leave smaller files alone")
     shared.add_argument("--min-share", type=float, default=0.5, help="how much of a file its match must hold")
     shared.add_argument("--divisor", type=int, default=ChunkRule.divisor, help="a prime near the wanted chunk size")
     shared.add_argument("--max-chunk-bytes", type=int, default=ChunkRule.max_bytes)
@@ -333,11 +354,11 @@ def build_parser() -> argparse.ArgumentParser:
     backfill, verify = add_catalog("backfill", _backfill), add_catalog("verify", _verify)
     backfill.add_argument("--hash", default="md5", help="the common algorithm")
     backfill.add_argument("--all-files", action="store_true", help="also hash files that can't have a copy")
-    for command in (hashes, backfill):
+    for command in (hashes, members, backfill):
         command.add_argument("--portion-bytes", type=int, default=portions.DEFAULT_PORTION_BYTES, help="default: 1 TiB")
     for command in (refresh, backfill):
         command.add_argument("--library-ids", nargs="+", type=int, help="default: all")
-    for command in (backfill, verify, hashes, shared):
+    for command in (backfill, verify, hashes, members, links, shared):
         command.add_argument("--mount", default="", help="folder or URI below which the executors see the paths")
 
     add_catalog("overview", _overview)

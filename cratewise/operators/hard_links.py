@@ -39,25 +39,29 @@ def linked_files(listing: DataFrame, owner: str = "root_path") -> DataFrame:
     return files.where("link_count > 1").union(lookup(single, materialize(repeated), ["folder"], "semi").drop("folder"))
 
 
-def split_names(listing: DataFrame, may_skip: Column | bool = True) -> tuple[DataFrame, DataFrame]:
-    """The listed rows that have to be read, and the further hard links of those among the rows that ``may_skip``.
+def split_names(listing: DataFrame, kind: Column | str = "") -> tuple[DataFrame, DataFrame]:
+    """The listed rows that have to be read, and their further hard links of the same ``kind``, which needn't be.
 
     A tree of backups can have a hundred names for each file. ``inherit`` gives the skipped ones their results.
     """
-    is_linked = F.lit(may_skip) & F.expr("status = 'file' AND file_id IS NOT NULL AND link_count > 1")
-    linked = listing.where(is_linked)
+    is_linked = F.expr("status = 'file' AND file_id IS NOT NULL AND link_count > 1")
+    linked, alike = listing.where(is_linked).withColumn("_kind", F.lit(kind)), [*_SAME_BYTES, "_kind"]
     if linked.isEmpty():
-        return listing, listing.limit(0)
-    firsts = linked.groupBy(*_SAME_BYTES).agg(F.min("full_path").alias("_first_path"))
-    named = materialize(lookup(linked, firsts, _SAME_BYTES))
-    first, further = (named.where(f"full_path {test} _first_path").select(*listing.columns) for test in ("=", "!="))
-    return listing.where(~is_linked).union(first), further
+        return listing, listing.limit(0).withColumn("_first_path", F.col("full_path"))
+    firsts = linked.groupBy(*alike).agg(F.min("full_path").alias("_first_path"))
+    named = materialize(lookup(linked, firsts, alike).drop("_kind"))
+    first = named.where("full_path = _first_path").select(*listing.columns)
+    return listing.where(~is_linked).union(first), named.where("full_path != _first_path")
 
 
-def inherit(read: DataFrame, further: DataFrame, results: Sequence[str]) -> DataFrame:
-    """The stored rows that were ``read``, and their ``further`` names with the same ``results``."""
-    known = read.where("status != 'link' AND link_count > 1").select(*_SAME_BYTES, *results).dropDuplicates(_SAME_BYTES)
-    return read.unionByName(lookup(further.drop(*results), known, _SAME_BYTES))
+def inherit(read: DataFrame, further: DataFrame, results: Sequence[str], numbered_by: Sequence[str] = ()) -> DataFrame:
+    """The stored rows that were ``read``, and their ``further`` names with the same ``results``.
+
+    Where reading a file gives many rows, as for the members of an archive, they differ in ``numbered_by``.
+    """
+    known = read.where("link_count > 1").select(F.col("full_path").alias("_first_path"), *results)
+    known = known.dropDuplicates(["_first_path", *numbered_by])
+    return read.unionByName(lookup(further.drop(*results), known, ["_first_path"]).drop("_first_path"))
 
 
 def first_names(entries: DataFrame, links: DataFrame) -> DataFrame:

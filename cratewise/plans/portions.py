@@ -41,10 +41,11 @@ FILE_HASHES = columns(
     run_no="int",
 )
 
+PATH = ["root_path", "full_path"]
+
 _TABLE = "file_hashes"
-_PATH = ["root_path", "full_path"]
 # A stored row holds for as long as a listing agrees with it in these columns.
-_STATE = [*_PATH, "status", "size_bytes", "mtime_micros", "error", "hash_algo"]
+_STATE = [*PATH, "status", "size_bytes", "mtime_micros", "error", "hash_algo"]
 
 
 def hash_in_portions(
@@ -80,8 +81,10 @@ def hash_listing(
     check_algorithms([hash_algo])
     wanted = listing.withColumn("hash_algo", F.when(F.col("status") == "file", hash_algo))
     wanted = wanted.selectExpr(*_STATE, "local_path", "link_count", "IF(link_count > 1, file_id, NULL) AS file_id")
-    missing, outdated = _compare(store.read(_TABLE), wanted) if _TABLE in store else (wanted, None)
-    portions = in_portions(missing.where("status = 'file'"), portion_bytes, ["file_id", *_PATH])
+    missing, outdated = wanted, None
+    if _TABLE in store:
+        missing, outdated = compare_with_stored(store.read(_TABLE), wanted, _STATE, listing)
+    portions = in_portions(missing.where("status = 'file'"), portion_bytes, ["file_id", *PATH])
     store.commit(
         Merge(_TABLE, add=conform(missing.where("status != 'file'"), FILE_HASHES), drop=outdated),
         marks={"run_no": store.marks.get("run_no", 0) + 1, "portions_left": len(portions)},
@@ -89,7 +92,7 @@ def hash_listing(
     for files in portions[:max_portions]:
         _store_portion(store, files, hash_algo)
     outcome = ["status", "error", "hash_algo", "hash_value"]
-    return listing.drop(*outcome).join(store.read(_TABLE).select(*_PATH, *outcome), _PATH)
+    return listing.drop(*outcome).join(store.read(_TABLE).select(*PATH, *outcome), PATH)
 
 
 def in_portions(files: DataFrame, portion_bytes: int, order_by: Sequence[str]) -> list[DataFrame]:
@@ -106,13 +109,18 @@ def in_portions(files: DataFrame, portion_bytes: int, order_by: Sequence[str]) -
     return [placed.where(F.col("_slot") == slot).select(*files.columns) for slot in slots]
 
 
-def _compare(stored: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The listed rows that aren't stored as they are, and the paths of the stored rows that no longer hold."""
-    unmatched = materialize(lookup(stored, listing, _STATE, "left_anti").select(*_PATH))
+def compare_with_stored(
+    stored: DataFrame, wanted: DataFrame, state: Sequence[str], listing: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``wanted`` rows that aren't stored with their ``state``, and the paths of stored rows that no longer hold.
+
+    A stored row still holds if it lies below a folder that the ``listing`` couldn't read.
+    """
+    unmatched = materialize(lookup(stored, wanted, state, "left_anti").select(*PATH))
     unreadable = listing.where("status = 'error'").select(F.regexp_replace("full_path", r"/\z", "").alias("folder"))
     ancestry = unmatched.withColumn("folder", F.explode(leading_folders(F.col("full_path"))))
-    outdated = unmatched.join(lookup(ancestry, unreadable, ["folder"], "left_semi"), _PATH, "left_anti")
-    return materialize(lookup(listing, stored, _STATE, "left_anti")), materialize(outdated)
+    outdated = unmatched.join(lookup(ancestry, unreadable, ["folder"], "left_semi"), PATH, "left_anti")
+    return materialize(lookup(wanted, stored, state, "left_anti")), materialize(outdated)
 
 
 def _store_portion(store: Store, files: DataFrame, hash_algo: str) -> None:

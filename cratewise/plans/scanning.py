@@ -10,7 +10,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.algorithms.sets import fingerprints
@@ -20,11 +20,20 @@ from cratewise.functions.paths import has_extension
 from cratewise.operators import indexes
 from cratewise.operators.hard_links import inherit, linked_files, split_names
 from cratewise.operators.indexes import ARCHIVE_VERSION
+from cratewise.operators.linking import DEFAULT_MAX_LINKS, link_plan, link_savings
 from cratewise.operators.shared_bytes import shared_byte_matches
 from cratewise.plans.portions import hash_listing
+from cratewise.plans.unpacking import list_in_portions, read_members
 from cratewise.schemas import FLAT_INDEX_CSV
 from cratewise.sources.archive_formats import READABLE_EXTENSIONS
-from cratewise.sources.archives import hash_and_list, hash_members_in_ranges, is_zip, list_archive_members
+from cratewise.sources.archives import (
+    MEMBER_ROW,
+    archive_format,
+    hash_and_list,
+    hash_members_in_ranges,
+    is_zip,
+    list_archive_members,
+)
 from cratewise.sources.chunks import ChunkRule
 from cratewise.sources.csv_records import read_typed_csv
 from cratewise.sources.digests import check_algorithms, hash_contents
@@ -35,6 +44,8 @@ from cratewise.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+_HASHED = ["status", "error", "hash_algo", "hash_value"]
+
 
 @dataclass(frozen=True)
 class ScanOptions:
@@ -51,7 +62,7 @@ class ScanOptions:
     lister: str | None = None
     """A 7-Zip compatible program on the executors. Without one, RAR and 7z archives get no members."""
     portion_bytes: int | None = field(default=None, repr=False)
-    """Store the hashes after about this many bytes, so that a stopped or repeated scan doesn't read them again."""
+    """Store hashes and members after about this many bytes, so that a later scan doesn't read them again."""
 
     def __post_init__(self) -> None:
         check_algorithms([self.hash_algo] if self.hash_algo else [])
@@ -75,20 +86,18 @@ def read_files(files: DataFrame, options: ScanOptions, store: Store | None = Non
     """
     needs_lister = F.lit(bool(options.lister)) & ~has_extension(F.col("name"), READABLE_EXTENSIONS)
     is_listed = indexes.is_readable() & (F.col("is_archive") == 1) & ~needs_lister
-    if not options.hash_algo:
-        files = files.withColumns(dict.fromkeys(["hash_algo", "hash_value"], F.lit(None).cast("string")))
-        listed = _members(files.where(is_listed), None)
-    elif options.portion_bytes and store:
-        files = materialize(hash_listing(store, files, options.hash_algo, options.portion_bytes))
-        listed = _members(files.where(is_listed), options.member_hash_algo)
+    is_stored = bool(options.portion_bytes and store)
+    if options.hash_algo and not is_stored:
+        files, listed = _read_in_one_pass(files, is_listed, options)
     else:
-        is_split = F.lit(options.hash_members) & is_zip() & (F.col("size_bytes") > range_bytes(files.sparkSession))
-        files, further = split_names(files, ~is_listed)
-        dealt = spread_by_bytes(files)
-        files, listed = hash_and_list(dealt, is_listed & ~is_split, options.hash_algo, options.member_hash_algo)
-        files = inherit(files, further, ["status", "error", "hash_algo", "hash_value"])
-        if options.hash_members:
-            listed = listed.unionByName(_members(files.where(is_listed & is_split), options.hash_algo))
+        if options.hash_algo:
+            files = materialize(hash_listing(store, files, options.hash_algo, options.portion_bytes))
+        else:
+            files = files.withColumns(dict.fromkeys(["hash_algo", "hash_value"], F.lit(None).cast("string")))
+        if is_stored:
+            listed = list_in_portions(store, files, is_listed, options.member_hash_algo, options.portion_bytes)
+        else:
+            listed = read_members(files.where(is_listed), None)
     if not options.lister:
         return files, listed
     others = list_with_program(spread_by_bytes(indexes.readable_archives(files).where(needs_lister)), options.lister)
@@ -193,6 +202,26 @@ def find_shared_bytes(
     return store.read("shared_bytes")
 
 
+def plan_links(
+    store: Store, files: DataFrame, hash_algo: str = "sha256", max_links: int = DEFAULT_MAX_LINKS, min_size: int = 1
+) -> DataFrame:
+    """Publish the ``link_plan`` of a walk, sorted as the CSV ``link_list``, and its ``link_savings`` per volume.
+
+    Only files whose size another physical file has too are hashed, each under one of its names. No link is made.
+    """
+    regular = files.where("status = 'file' AND file_id IS NOT NULL").where(F.col("size_bytes") >= min_size)
+    sizes = regular.groupBy("size_bytes").agg((F.min("file_id") < F.max("file_id")).alias("is_repeated"))
+    with scratch_scope(store.spark):
+        candidates = materialize(lookup(regular, materialize(sizes.where("is_repeated")), ["size_bytes"], "left_semi"))
+        first, further = split_names(candidates)
+        hashed = inherit(materialize(_hash(first, hash_algo)), further, _HASHED)
+        staged = store.stage("link_plan", link_plan(hashed, max_links, min_size))
+    plan = staged.read(store.spark)
+    in_order = plan.orderBy("volume", "target_path", "full_path")
+    store.commit(staged, Export("link_list", in_order), Export("link_savings", link_savings(plan)))
+    return store.read("link_plan")
+
+
 def staged_duplicate_scan(files: DataFrame, hash_algo: str = "sha256") -> DataFrame:
     """Find identical files in an unhashed listing, reading only those whose size occurs more than once.
 
@@ -217,10 +246,15 @@ def _intact_archives(records: DataFrame) -> DataFrame:
     return records.select(*FLAT_INDEX_CSV.names)
 
 
-def _members(archives: DataFrame, hash_algo: str | None) -> DataFrame:
-    if hash_algo:
-        return hash_members_in_ranges(archives, hash_algo)
-    return materialize(list_archive_members(spread_by_bytes(archives)))
+def _read_in_one_pass(files: DataFrame, is_listed: Column, options: ScanOptions) -> tuple[DataFrame, DataFrame]:
+    is_split = F.lit(bool(options.hash_members)) & is_zip() & (F.col("size_bytes") > range_bytes(files.sparkSession))
+    files, further = split_names(files, F.when(is_listed, archive_format()))
+    dealt = spread_by_bytes(files)
+    files, listed = hash_and_list(dealt, is_listed & ~is_split, options.hash_algo, options.member_hash_algo)
+    if options.hash_members:
+        listed = listed.unionByName(hash_members_in_ranges(files.where(is_listed & is_split), options.hash_algo))
+    listed = inherit(listed, further.where(is_listed), [*_HASHED, *MEMBER_ROW.names], ["member_no"])
+    return inherit(files, further, _HASHED), listed
 
 
 def _hash(files: DataFrame, algorithm: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 _TYPES = {
     "binary": T.BinaryType(),
+    "boolean": T.BooleanType(),
     "double": T.DoubleType(),
     "int": T.IntegerType(),
     "long": T.LongType(),
