@@ -11,7 +11,7 @@ import errno
 import os
 import stat
 from collections.abc import Iterator
-from contextlib import closing, suppress
+from contextlib import closing
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -35,7 +35,7 @@ def inspect_files(files: DataFrame, mount: str = "") -> DataFrame:
 
     def inspect(path: str, _: str) -> Iterator[tuple]:
         try:
-            size, mtime_ns, _ = _plain_file(mount, path)
+            size, mtime_ns, _ = _plain_file(_resolved(mount), path)
             yield "file", None, size, mtime_ns // 1_000_000_000
         except OSError as error:
             yield "error", describe_error(error), None, None
@@ -52,17 +52,18 @@ def compare_with_keepers(pairs: DataFrame, mount: str = "") -> DataFrame:
     copy, keeper = pairs.columns.index("full_path"), pairs.columns.index("keeper_path")
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((*row, *_compare(mount, row[copy], row[keeper])) for row in rows)
+        base = _resolved(mount)
+        return ((*row, *_compare(base, row[copy], row[keeper])) for row in rows)
 
     return map_rows(pairs, compare, StructType([*pairs.schema, *columns(verdict="string", verified_bytes="long")]))
 
 
-def _compare(mount: str, copy: str, keeper: str) -> tuple[str, int]:
-    with suppress(OSError):
-        if _plain_file(mount, copy).identity == _plain_file(mount, keeper).identity:
-            return "same_file", 0
+def _compare(base: str, copy: str, keeper: str) -> tuple[str, int]:
+    copy_file, kept_file = _if_available(base, copy), _if_available(base, keeper)
+    if copy_file and kept_file and copy_file.identity == kept_file.identity:
+        return "same_file", 0
     verified = 0
-    with closing(_chunks(mount, copy)) as copied, closing(_chunks(mount, keeper)) as kept:
+    with closing(_chunks(base, copy, copy_file)) as copied, closing(_chunks(base, keeper, kept_file)) as kept:
         for ours, theirs in zip_longest(copied, kept, fillvalue=b""):
             if ours is None or theirs is None:
                 return "copy_unavailable" if ours is None else "keeper_unavailable", 0
@@ -72,23 +73,32 @@ def _compare(mount: str, copy: str, keeper: str) -> tuple[str, int]:
     return "identical", verified
 
 
-def _chunks(mount: str, path: str) -> Iterator[bytes | None]:
-    """The bytes of a file, and ``None`` where reading it fails."""
+def _if_available(base: str, path: str) -> _Found | None:
     try:
-        _plain_file(mount, path)
-        with open_source(_base(mount) + path) as stream:
+        return _plain_file(base, path)
+    except OSError:
+        return None
+
+
+def _chunks(base: str, path: str, found: _Found | None) -> Iterator[bytes | None]:
+    """The bytes of a file, and ``None`` if it wasn't found or where reading it fails."""
+    if not found:
+        yield None
+        return
+    try:
+        with open_source(base + path) as stream:
             while chunk := stream.read(READ_CHUNK_BYTES):
                 yield chunk
     except OSError:
         yield None
 
 
-def _plain_file(mount: str, path: str) -> _Found:
-    if remote.is_uri(location := _base(mount) + path):
+def _plain_file(base: str, path: str) -> _Found:
+    if remote.is_uri(location := base + path):
         if not (found := remote.describe(location)).is_file:
             raise OSError(errno.EINVAL, "Not a readable regular file")
         return _Found(found.size, found.mtime_ns or 0, remote.canonical(location))
-    local_path = os.path.realpath(_base(mount) or "/").rstrip("/") + path
+    local_path = base + path
     if "\0" in path or not path.startswith("/") or os.path.realpath(local_path) != local_path:
         raise OSError(errno.EINVAL, "Not a direct path on this machine")
     info = os.lstat(local_path)
@@ -99,3 +109,9 @@ def _plain_file(mount: str, path: str) -> _Found:
 
 def _base(mount: str) -> str:
     return str(mount).rstrip("/")
+
+
+def _resolved(mount: str) -> str:
+    """The mount without any link on the way, as this machine sees it. A task needs to ask only once."""
+    base = _base(mount)
+    return base if remote.is_uri(base) else os.path.realpath(base or "/").rstrip("/")
