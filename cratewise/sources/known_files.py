@@ -32,10 +32,13 @@ class _Found(NamedTuple):
 
 def inspect_files(files: DataFrame, mount: str = "") -> DataFrame:
     """Add ``local_path``, ``status`` and ``error`` as in a listing, and the ``disk_size`` and ``disk_mtime`` found."""
+    resolved: dict[str, str] = {}
 
     def inspect(path: str, _: str) -> Iterator[tuple]:
+        if mount not in resolved:
+            resolved[mount] = _resolved(mount)
         try:
-            size, mtime_ns, _ = _plain_file(_resolved(mount), path)
+            size, mtime_ns, _ = _plain_file(resolved[mount], path)
             yield "file", None, size, mtime_ns // 1_000_000_000
         except OSError as error:
             yield "error", describe_error(error), None, None

@@ -19,3 +19,15 @@ def test_a_comparison_resolves_each_of_its_paths_once(spark, tmp_path):
         verdicts = [row[2:] for row in compare(iter(rows))]
     assert verdicts == [("identical", 4), ("different", 0), ("copy_unavailable", 0), ("keeper_unavailable", 0)]
     assert resolve.call_count == 1 + 2 * len(rows)
+
+
+def test_an_inspection_resolves_the_mount_once_for_all_its_files(spark, tmp_path):
+    write_files(tmp_path, {"a/one": b"1", "a/two": b"22"})
+    paths = ["/a/one", "/a/two", "/a/gone"]
+    files = small_frame(spark, zip(paths), columns(full_path="string"))
+    with mock.patch.object(known_files, "read_each", lambda _, read, schema: read):
+        inspect = known_files.inspect_files(files, str(tmp_path))
+    with mock.patch("os.path.realpath", wraps=os.path.realpath) as resolve:
+        found = [(status, size) for path in paths for status, _, size, _ in inspect(path, "")]
+    assert found == [("file", 1), ("file", 2), ("error", None)]
+    assert resolve.call_count == 1 + len(paths)
