@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,11 @@ _ROWS_PER_TASK = 25_000
 _SLOTS_PER_TRAIT = 16
 _SLOT_RANGE = (1 << 12, 1 << 22)
 
+# SQL reaches the indices of a sparse vector only by way of its JSON form.
+_WITH_SLOTS = """
+    SELECT *, from_json(to_json(struct(hashed)), 'hashed struct<indices: array<string>>').hashed.indices AS slots
+    FROM __THIS__"""
+
 
 def trait(name: str, *values: Column | str) -> Column:
     """A categorical feature such as ``ext=mp3``."""
@@ -39,9 +44,20 @@ def fit_and_save(rows: DataFrame, train_rows: int, estimator: Estimator, path: s
         .repartition(1 + train_rows // _ROWS_PER_TASK, "entry_id")
         .sortWithinPartitions("entry_id")
     )
-    traits = train.select(F.explode("traits")).distinct().count()
-    slots = min(max(1 << (traits * _SLOTS_PER_TRAIT).bit_length(), _SLOT_RANGE[0]), _SLOT_RANGE[1])
-    vectorizer = HashingTF(numFeatures=slots, binary=True, inputCol="traits", outputCol="features")
     estimator.setParams(regParam=ridge / train_rows, standardization=False)
-    Pipeline(stages=[vectorizer, estimator]).fit(train).write().save(path)
+    Pipeline(stages=[*_vectorizers(train), estimator]).fit(train).write().save(path)
     return PipelineModel.load(path)
+
+
+def _vectorizers(train: DataFrame) -> list[Transformer]:
+    """The stages from ``traits`` to ``features``, with a feature only for each slot that a training row fills.
+
+    The other slots would keep a weight of zero, yet travel with the weights and the gradient in every iteration.
+    """
+    traits = train.select(F.explode("traits")).distinct().count()
+    slots = min(max(1 << (traits * _SLOTS_PER_TRAIT).bit_length(), _SLOT_RANGE[0]), _SLOT_RANGE[1])
+    hashing = HashingTF(numFeatures=slots, binary=True, inputCol="traits", outputCol="hashed")
+    naming = SQLTransformer(statement=_WITH_SLOTS)
+    filled = naming.transform(hashing.transform(train)).select(F.explode("slots")).distinct()
+    vocabulary = sorted((slot for (slot,) in filled.collect()), key=int) or ["0"]
+    return [hashing, naming, CountVectorizerModel.from_vocabulary(vocabulary, "slots", "features")]

@@ -6,10 +6,12 @@ from bisect import bisect_left, bisect_right
 from statistics import mean
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from cratewise.models import approval, unpacked_size
+from cratewise.models import approval, linear, unpacked_size
 from cratewise.operators import estimates
 from cratewise.operators.duplicates import duplicate_savings
 from cratewise.queries import estimates as queries
@@ -108,6 +110,23 @@ def test_suggestions_predict_later_decisions_without_seeing_them(spark, large_di
     assert values(rescored, "entry_id", "score") == values(scored, "entry_id", "score")
 
 
+def test_a_model_has_weights_only_for_filled_slots_and_scores_as_with_all(spark, tmp_path):
+    rows = spark.range(900).select(
+        F.col("id").alias("entry_id"),
+        F.array(linear.trait("folder", F.expr("id DIV 2")), linear.trait("ext", F.expr("id % 3"))).alias("traits"),
+        F.expr("int(id % 3 = 0 OR id % 7 = 0) AS label"),
+        F.expr("IF(id < 400, 'train', 'test') AS data_split"),
+    )
+    regression = LogisticRegression(maxIter=10)
+    model = linear.fit_and_save(rows, 400, regression, str(tmp_path / "model"), ridge=1.0)
+    assert model.stages[-1].numFeatures <= 203
+
+    all_slots = HashingTF(numFeatures=4096, binary=True, inputCol="traits", outputCol="features")
+    padded = Pipeline(stages=[all_slots, regression]).fit(rows.where("data_split = 'train'"))
+    scores, expected = (dict(values(approval.score(rows, fitted), "entry_id", "score")) for fitted in (model, padded))
+    assert scores == pytest.approx(expected, abs=1e-9)
+
+
 def test_suggestions_are_constant_until_both_verdicts_occur(spark, odd_dir):
     approvals = read_table(spark, odd_dir, "review_actions").where("verdict = 'approve'")
     scored = approval.suggest_approvals(planned_catalog(spark, odd_dir), approvals, queries.DECISIONS_HELD_OUT_FROM)
