@@ -27,3 +27,9 @@ def test_the_names_of_small_mounted_files_are_not_collected(spark, tmp_path):
         assert values(records.where("source < 40"), "source", "a", "b") == [(n, str(n), "x\ny") for n in range(40)]
         with mock.patch.object(csv_records, "_FEW_PATHS", len(paths)):
             assert_same_rows(records, csv_records.records_from_files(sources, ["a", "b"]))
+
+
+def test_only_the_start_of_a_file_can_be_a_byte_order_mark(spark):
+    sources = small_frame(spark, [(1, "\ufeffa,b\n\ufeff,1\n\ufeffx,2\n")], columns(source="int", text="string"))
+    records = csv_records.records_from_texts(sources, ["a", "b"])
+    assert values(records, "record_no", "a", "b") == [(1, "\ufeff", "1"), (2, "\ufeffx", "2")]
