@@ -124,8 +124,9 @@ def scan_index(
 
     The CSV layout has no place for the paths that are one physical file, so these go to the table ``file_links``.
     """
-    store, roots = Store(spark, output), roots_table(spark, roots, options.mount)
+    store = Store(spark, output)
     with scratch_scope(spark):
+        roots = _fixed_roots(spark, roots, options)
         files, listed = read_files(find_files(spark, roots, options), options, store)
         store.commit(
             Export("entries", indexes.build_entries(files)),
@@ -150,8 +151,9 @@ def scan_flat_index(
     It holds the members of all archives and, with ``include_files``, the plain files too. ``file_exts``, such
     as ``".mp3,.wav"``, narrows those to some types before anything is hashed.
     """
-    store, roots = Store(spark, output), roots_table(spark, roots, options.mount)
+    store = Store(spark, output)
     with scratch_scope(spark):
+        roots = _fixed_roots(spark, roots, options)
         found = indexes.select_scan_scope(find_files(spark, roots, options), include_files)
         if file_exts is not None:
             found = indexes.filter_extensions(found, file_exts)
@@ -168,8 +170,9 @@ def resume_flat_index(
     An archive whose path, size and time are in the earlier index keeps its rows and is neither opened nor
     hashed; the table ``reused_archives`` names these. The earlier index is left as it is.
     """
-    store, roots = Store(spark, output), roots_table(spark, roots, options.mount)
+    store = Store(spark, output)
     with scratch_scope(spark):
+        roots = _fixed_roots(spark, roots, options)
         earlier = _intact_archives(read_typed_csv(spark, earlier_csv, FLAT_INDEX_CSV))
         known = earlier.select(*ARCHIVE_VERSION).distinct().withColumn("reused", F.lit(True))
         archives = indexes.with_archive_version(indexes.select_scan_scope(find_files(spark, roots, options), False))
@@ -235,6 +238,12 @@ def staged_duplicate_scan(files: DataFrame, hash_algo: str = "sha256") -> DataFr
     return per_group(digests, ["hash_value"], lambda rows, groups: groups.aggregate(rows, copies=F.count("*")))
 
 
+def _fixed_roots(spark: SparkSession, roots: Roots, options: ScanOptions) -> DataFrame:
+    """Both the walk and the summary need the roots. A table that names them may be large, so it is read once."""
+    distinct = roots_table(spark, roots, options.mount)
+    return materialize(distinct) if isinstance(roots, DataFrame) else distinct
+
+
 def _intact_archives(records: DataFrame) -> DataFrame:
     """Flat rows, less those of the archives at and just before a broken record, which may be incomplete."""
     broken = records.where(~F.col("is_sound"))

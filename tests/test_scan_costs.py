@@ -2,7 +2,21 @@
 
 import pytest
 
+from cratewise.plans import scanning
 from cratewise.sources.tree import spread_by_bytes
+from tests.helpers import values, write_files
+from tests.packing import zip_bytes
+
+FILES = {"a.mp3": b"abc", "b.txt": b"de", "p.zip": zip_bytes(("in.wav", b"abc"))}
+
+
+def counted(rows, reads):
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
 
 
 @pytest.mark.parametrize("further_tasks, waves", [(0, 1), (1, 2)])
@@ -12,3 +26,14 @@ def test_files_are_read_in_whole_waves_of_tasks(spark, further_tasks, waves):
     files = spark.range(0, count, 1, 1).selectExpr("string(id) AS full_path", "1L << 26 AS size_bytes")
     tasks = [task for (task,) in spread_by_bytes(files).selectExpr("spark_partition_id()").collect()]
     assert len(tasks) == count and len(set(tasks)) == waves * cores
+
+
+def test_a_table_of_roots_is_read_once_by_each_scan(spark, tmp_path):
+    root, reads = write_files(tmp_path / "root", FILES), spark.sparkContext.accumulator(0)
+    roots = counted(spark.range(50).selectExpr(f"'{root}' AS root_path"), reads)
+    normalized = scanning.scan_index(spark, roots, tmp_path / "index")
+    flat = scanning.scan_flat_index(spark, roots, tmp_path / "flat")
+    resumed = scanning.resume_flat_index(spark, roots, flat.location("flat_index"), tmp_path / "resumed")
+    assert reads.value == 3 * 50
+    for store in (normalized, flat, resumed):
+        assert values(store.read("scan_summary"), "root_path", "archive_count") == [(str(root), 1)]
