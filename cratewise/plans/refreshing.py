@@ -56,13 +56,13 @@ def refresh_libraries(
         attached = materialize(attached)
         links = materialize(linked_files(found, "library_id"))
         folders = rescans.ChangedFolders(catalog.entries, attached, rescans.as_observed(found))
-        known, found = materialize(folders.known_files()), materialize(folders.select(found))
+        known, found = materialize(folders.known_files()), folders.select(found)
         unchanged = materialize(
             rescans.incremental_rescan(known, rescans.as_observed(found))
             .where(F.col("change_type") == "unchanged")
             .select(*FILE)
         )
-        files, listed = read_files(found.join(unchanged, FILE, "left_anti"), options)
+        files, listed = read_files(materialize(found.join(unchanged, FILE, "left_anti")), options)
         changes = rescans.incremental_rescan(known.join(unchanged, FILE, "left_anti"), rescans.as_observed(files))
         members = indexes.member_files(listed, options.member_hash_algo, owner="library_id")
         reports = [Replace("detached_libraries", roots.join(attached, "library_id", "left_anti"))]

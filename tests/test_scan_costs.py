@@ -1,10 +1,12 @@
 """A scan keeps all cores busy, and does each piece of its work once."""
 
+from unittest import mock
+
 import pytest
 
-from cratewise.plans import scanning
+from cratewise.plans import refreshing, scanning
 from cratewise.sources.tree import spread_by_bytes
-from tests.helpers import values, write_files
+from tests.helpers import library, make_catalog, values, write_files
 from tests.packing import zip_bytes
 
 FILES = {"a.mp3": b"abc", "b.txt": b"de", "p.zip": zip_bytes(("in.wav", b"abc"))}
@@ -37,3 +39,14 @@ def test_a_table_of_roots_is_read_once_by_each_scan(spark, tmp_path):
     assert reads.value == 3 * 50
     for store in (normalized, flat, resumed):
         assert values(store.read("scan_summary"), "root_path", "archive_count") == [(str(root), 1)]
+
+
+def test_a_refresh_does_not_join_again_for_each_pass_over_the_changed_files(spark, tmp_path, capsys):
+    root = write_files(tmp_path / "root", FILES)
+    catalog = make_catalog(spark, tmp_path / "catalog", libraries=[library(1, str(root))])
+    with mock.patch.object(refreshing, "read_files", wraps=scanning.read_files) as read_files:
+        refreshing.refresh_libraries(catalog, options=scanning.ScanOptions("md5"))
+    read_files.call_args.args[0].explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Join" not in plan
+    assert values(catalog.entries, "name") == sorted(FILES)
