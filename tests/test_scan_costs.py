@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from cratewise.plans import refreshing, scanning
-from cratewise.sources.tree import spread_by_bytes
+from cratewise.sources.tree import scan_tree, spread_by_bytes
 from tests.helpers import library, make_catalog, values, write_files
 from tests.packing import zip_bytes
 
@@ -50,3 +50,12 @@ def test_a_refresh_does_not_join_again_for_each_pass_over_the_changed_files(spar
     plan = capsys.readouterr().out
     assert "FileScan parquet" in plan and "Join" not in plan
     assert values(catalog.entries, "name") == sorted(FILES)
+
+
+@pytest.mark.parametrize("scope, names", [({}, ["p.zip"])])
+def test_a_narrowed_flat_index_goes_over_the_whole_listing_once(spark, tmp_path, scope, names):
+    root, reads = write_files(tmp_path / "root", FILES), spark.sparkContext.accumulator(0)
+    with mock.patch.object(scanning, "scan_tree", lambda *given: counted(scan_tree(*given), reads)):
+        store = scanning.scan_flat_index(spark, [root], tmp_path / "flat", **scope)
+    assert values(store.read("flat_index"), "archive_path") == [f"{root}/{name}" for name in names]
+    assert reads.value == len(FILES)
