@@ -157,7 +157,7 @@ def scan_flat_index(
         found = indexes.select_scan_scope(find_files(spark, roots, options), include_files)
         if file_exts is not None:
             found = indexes.filter_extensions(found, file_exts)
-        if not include_files:
+        if not include_files or file_exts is not None:
             # Several steps go over the listing, and each would otherwise take all the other names apart again.
             found = materialize(found)
         files, listed = read_files(found, options, store)

@@ -52,7 +52,9 @@ def test_a_refresh_does_not_join_again_for_each_pass_over_the_changed_files(spar
     assert values(catalog.entries, "name") == sorted(FILES)
 
 
-@pytest.mark.parametrize("scope, names", [({}, ["p.zip"])])
+@pytest.mark.parametrize(
+    "scope, names", [({}, ["p.zip"]), ({"include_files": True, "file_exts": ".mp3"}, ["a.mp3", "p.zip"])]
+)
 def test_a_narrowed_flat_index_goes_over_the_whole_listing_once(spark, tmp_path, scope, names):
     root, reads = write_files(tmp_path / "root", FILES), spark.sparkContext.accumulator(0)
     with mock.patch.object(scanning, "scan_tree", lambda *given: counted(scan_tree(*given), reads)):
