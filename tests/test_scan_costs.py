@@ -1,5 +1,7 @@
 """A scan keeps all cores busy, and does each piece of its work once."""
 
+from collections import Counter
+from itertools import groupby
 from unittest import mock
 
 import pytest
@@ -61,3 +63,14 @@ def test_a_narrowed_flat_index_goes_over_the_whole_listing_once(spark, tmp_path,
         store = scanning.scan_flat_index(spark, [root], tmp_path / "flat", **scope)
     assert values(store.read("flat_index"), "archive_path") == [f"{root}/{name}" for name in names]
     assert reads.value == len(FILES)
+
+
+def test_small_files_are_read_folder_by_folder_and_a_wide_folder_by_all_tasks(spark):
+    cores, albums, tracks = spark.sparkContext.defaultParallelism, 2_000, 10
+    count = 2 * albums * tracks
+    files = spark.range(0, count, 1, 2).selectExpr("id", f"least(id DIV {tracks}, {albums}) AS folder")
+    files = files.selectExpr("hash(id) & 1023 AS size_bytes", "concat('/', folder, '/', id) AS full_path", "folder")
+    dealt = spread_by_bytes(files).selectExpr("spark_partition_id() AS task", "folder").collect()
+    assert len(dealt) == count and len(list(groupby(dealt))) < 1.2 * albums
+    assert len({row.task for row in dealt if row.folder == albums}) == cores
+    assert max(Counter(row.task for row in dealt).values()) < 1.1 * count / cores
