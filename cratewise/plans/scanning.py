@@ -97,7 +97,7 @@ def read_files(files: DataFrame, options: ScanOptions, store: Store | None = Non
         if is_stored:
             listed = list_in_portions(store, files, is_listed, options.member_hash_algo, options.portion_bytes)
         else:
-            listed = read_members(files.where(is_listed), None)
+            listed = read_members(materialize(files.where(is_listed)), None)
     if not options.lister:
         return files, listed
     others = list_with_program(spread_by_bytes(indexes.readable_archives(files).where(needs_lister)), options.lister)

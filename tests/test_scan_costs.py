@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from cratewise.plans import refreshing, scanning
+from cratewise.plans.scanning import ScanOptions
 from cratewise.sources.tree import scan_tree, spread_by_bytes
 from tests.helpers import library, make_catalog, values, write_files
 from tests.packing import zip_bytes
@@ -74,3 +75,10 @@ def test_small_files_are_read_folder_by_folder_and_a_wide_folder_by_all_tasks(sp
     assert len(dealt) == count and len(list(groupby(dealt))) < 1.2 * albums
     assert len({row.task for row in dealt if row.folder == albums}) == cores
     assert max(Counter(row.task for row in dealt).values()) < 1.1 * count / cores
+
+
+def test_a_scan_without_hashes_picks_its_archives_out_of_the_listing_once(spark, tmp_path):
+    root, reads = write_files(tmp_path / "root", FILES), spark.sparkContext.accumulator(0)
+    _, listed = scanning.read_files(counted(scanning.find_files(spark, [root], ScanOptions()), reads), ScanOptions())
+    assert values(listed, "name", "member_path") == [("p.zip", "in.wav")]
+    assert reads.value == len(FILES)
