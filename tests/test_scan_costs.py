@@ -1,13 +1,15 @@
 """A scan keeps all cores busy, and does each piece of its work once."""
 
+import os
 from collections import Counter
 from itertools import groupby
 from unittest import mock
 
 import pytest
 
-from cratewise.plans import refreshing, scanning
+from cratewise.plans import flows, refreshing, scanning
 from cratewise.plans.scanning import ScanOptions
+from cratewise.sources.tasks import open_source
 from cratewise.sources.tree import scan_tree, spread_by_bytes
 from tests.helpers import library, make_catalog, values, write_files
 from tests.packing import zip_bytes
@@ -82,3 +84,20 @@ def test_a_scan_without_hashes_picks_its_archives_out_of_the_listing_once(spark,
     _, listed = scanning.read_files(counted(scanning.find_files(spark, [root], ScanOptions()), reads), ScanOptions())
     assert values(listed, "name", "member_path") == [("p.zip", "in.wav")]
     assert reads.value == len(FILES)
+
+
+def test_a_reindex_writes_no_access_times(spark, tmp_path):
+    root, catalog = write_files(tmp_path / "root", FILES), make_catalog(spark, tmp_path / "catalog")
+    for name in FILES:
+        os.utime(root / name, (1, 1))
+    flows.reindex(catalog, [root])
+    assert values(catalog.entries.dropna(subset="hash_value"), "name") == sorted(FILES)
+    assert {(root / name).stat().st_atime for name in FILES} == {1}
+
+
+def test_a_file_of_another_owner_is_read_all_the_same(tmp_path):
+    path = write_files(tmp_path, FILES) / "a.mp3"
+    with mock.patch("os.open", side_effect=[PermissionError, os.open(path, os.O_RDONLY)]) as opened:
+        with open_source(str(path)) as stream:
+            assert stream.read() == FILES["a.mp3"]
+    assert [call.args[1] & os.O_NOATIME for call in opened.call_args_list] == [os.O_NOATIME, 0]
