@@ -6,7 +6,7 @@ settings are the same, so running a stopped flow again continues after the last
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.plans.cleanup import CleanupPolicy, ensure_plan, export_review_report
 from cratewise.plans.loading import load_imports, load_index, read_inbox
@@ -15,6 +15,7 @@ from cratewise.plans.scanning import ScanOptions, scan_digest, scan_index
 from cratewise.sources.catalog import Catalog, create_catalog
 from cratewise.sources.store import Store
 from cratewise.sources.tree import Roots
+from cratewise.workspace import materialize, scratch_scope
 
 _HASHED_SCAN = ScanOptions(hash_algo="sha256")
 
@@ -33,9 +34,12 @@ def tree_to_plan(
     if not options.hash_algo:
         raise ValueError("Duplicates can only be found by a scan that hashes.")
     index = Store(spark, f"{folder}/index")
-    scan = scan_digest(spark, roots, options)
-    if index.marks.get("scan") != scan:
-        index = scan_index(spark, roots, index.path, options, scan)
+    with scratch_scope(spark):
+        if isinstance(roots, DataFrame):
+            roots = materialize(roots.select("root_path").distinct())
+        scan = scan_digest(spark, roots, options)
+        if index.marks.get("scan") != scan:
+            index = scan_index(spark, roots, index.path, options, scan)
     catalog = create_catalog(spark, f"{folder}/catalog")
     if catalog.marks.get("loaded_index") not in (None, index.location("entries")):
         reset_catalog(catalog)

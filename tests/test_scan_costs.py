@@ -101,3 +101,11 @@ def test_a_file_of_another_owner_is_read_all_the_same(tmp_path):
         with open_source(str(path)) as stream:
             assert stream.read() == FILES["a.mp3"]
     assert [call.args[1] & os.O_NOATIME for call in opened.call_args_list] == [os.O_NOATIME, 0]
+
+
+def test_a_flow_reads_its_table_of_roots_once(spark, tmp_path):
+    root, reads = write_files(tmp_path / "100%25", FILES), spark.sparkContext.accumulator(0)
+    roots = counted(spark.range(50).selectExpr(f"'{root.as_uri()}' AS root_path"), reads)
+    catalog = flows.tree_to_plan(spark, roots, tmp_path / "flow")
+    assert values(catalog.entries, "full_path") == [f"{root}/{name}" for name in sorted(FILES)]
+    assert reads.value == 50
