@@ -193,8 +193,11 @@ def resume_flat_index(
 
 def hash_members(archives: DataFrame, hash_algo: str = "sha256") -> DataFrame:
     """The files inside archives with their times and digests. A digest equals that of the same bytes as a file."""
-    read = list_archive_members if "content" in archives.columns else hash_members_in_ranges
-    return indexes.member_files(read(archives, hash_algo), hash_algo)
+    if "content" in archives.columns:
+        return indexes.member_files(list_archive_members(archives, hash_algo), hash_algo)
+    check_algorithms([hash_algo])
+    # Dealing the archives out takes several passes, each of which would pick them out of the whole listing again.
+    return indexes.member_files(hash_members_in_ranges(materialize(archives), hash_algo), hash_algo)
 
 
 def find_shared_bytes(

@@ -1,5 +1,6 @@
 """A scan keeps all cores busy, and does each piece of its work once."""
 
+import hashlib
 import os
 from collections import Counter
 from itertools import groupby
@@ -10,8 +11,8 @@ import pytest
 from cratewise.plans import flows, refreshing, scanning
 from cratewise.plans.scanning import ScanOptions
 from cratewise.sources.tasks import open_source
-from cratewise.sources.tree import scan_tree, spread_by_bytes
-from tests.helpers import library, make_catalog, values, write_files
+from cratewise.sources.tree import RANGE_BYTES_SETTING, scan_tree, spread_by_bytes
+from tests.helpers import library, make_catalog, settings, values, write_files
 from tests.packing import zip_bytes
 
 FILES = {"a.mp3": b"abc", "b.txt": b"de", "p.zip": zip_bytes(("in.wav", b"abc"))}
@@ -109,3 +110,12 @@ def test_a_flow_reads_its_table_of_roots_once(spark, tmp_path):
     catalog = flows.tree_to_plan(spark, roots, tmp_path / "flow")
     assert values(catalog.entries, "full_path") == [f"{root}/{name}" for name in sorted(FILES)]
     assert reads.value == 50
+
+
+def test_splitting_zips_goes_over_the_whole_listing_once(spark, tmp_path):
+    root, reads = write_files(tmp_path / "root", FILES), spark.sparkContext.accumulator(0)
+    archives = counted(scanning.find_files(spark, [root], ScanOptions()), reads).where("is_archive = 1")
+    with settings(spark, {RANGE_BYTES_SETTING: "1"}):
+        members = scanning.hash_members(archives, "md5")
+    assert values(members, "member_path", "hash_value") == [("in.wav", hashlib.md5(b"abc").hexdigest())]
+    assert reads.value == len(FILES)
