@@ -77,7 +77,7 @@ def list_in_portions(
     """The same for the rows of a walk that ``is_wanted`` picks. Returns each once for every stored member."""
     archives = listing.where(is_wanted)
     wanted = archives.select(*PATH, "local_path", "status", "size_bytes", "mtime_micros", "link_count", "file_id")
-    wanted = wanted.withColumns(
+    wanted = materialize(wanted).withColumns(
         {
             "hash_algo": F.lit(hash_algo).cast("string"),
             "is_sound": F.lit(True),

@@ -8,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from cratewise.plans import flows, refreshing, scanning
+from cratewise.plans import flows, refreshing, scanning, unpacking
 from cratewise.plans.scanning import ScanOptions
 from cratewise.sources.tasks import open_source
 from cratewise.sources.tree import RANGE_BYTES_SETTING, scan_tree, spread_by_bytes
@@ -119,3 +119,12 @@ def test_splitting_zips_goes_over_the_whole_listing_once(spark, tmp_path):
         members = scanning.hash_members(archives, "md5")
     assert values(members, "member_path", "hash_value") == [("in.wav", hashlib.md5(b"abc").hexdigest())]
     assert reads.value == len(FILES)
+
+
+def test_cutting_archives_into_portions_goes_over_the_whole_listing_once(spark, tmp_path):
+    contents = FILES | {"q.zip": zip_bytes(("other.wav", b"de"))}
+    root, reads = write_files(tmp_path / "root", contents), spark.sparkContext.accumulator(0)
+    with mock.patch.object(unpacking, "scan_tree", lambda *given: counted(scan_tree(*given), reads)):
+        store = unpacking.hash_members_in_portions(spark, [root], tmp_path / "members", portion_bytes=1)
+    assert values(store.read("listed_members"), "member_path") == ["in.wav", "other.wav"]
+    assert reads.value == len(contents)
